@@ -1,0 +1,42 @@
+"""Small files and listings on any file system that Spark can reach."""
+
+import uuid
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path on it."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    file_system, located = locate(spark, folder)
+    if not file_system.exists(located):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(located))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, located = locate(spark, path)
+    stream = file_system.open(located)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, folder: str, name: str, text: str) -> bool:
+    """Make a small file appear whole, by writing a draft and renaming it. False if the name is taken."""
+    file_system, target = locate(spark, f"{folder}/{name}")
+    _, draft = locate(spark, f"{folder}/_draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    return not file_system.exists(target) and file_system.rename(draft, target)
