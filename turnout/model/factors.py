@@ -58,8 +58,8 @@ def encode_factors(sessions: DataFrame, codes: Mapping[str, Sequence[str]] = FAC
 def impute_median(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill null, NaN and infinite values with their column's exact median, and count them in ``missing_values``."""
     rows = rows.withColumns({column: finite_or_null(f"double({column})") for column in columns})
-    stacked = stack_columns(rows, columns, "name", "value", carry=["session_id"])
-    medians = dict(exact_quantiles(stacked, ["name"], "value", {"median": 0.5}).collect())
+    stacked = stack_columns(rows, columns, "name", "value")
+    medians = dict(exact_quantiles(stacked, ["name"], "value", {"median": 0.5}).select("name", "median").collect())
     missing = F.expr(" + ".join(f"int({column} IS NULL)" for column in columns))
     filled = {column: F.coalesce(column, F.lit(median)) for column, median in medians.items()}
     return rows.withColumns(filled | {"missing_values": missing})

@@ -71,7 +71,7 @@ def holdout_week_accuracy(sessions: DataFrame, week_key: str) -> DataFrame:
     held_out = F.col("week_key") == week_key
     training = sessions.where(~held_out)
     predicted = predict(sessions.where(held_out), checkpoint(model_table(fit_poisson(training))))
-    averages = training.groupBy("branch_id").agg(F.expr("avg(head_count) AS average"))
+    averages = checkpoint(training.groupBy("branch_id").agg(F.expr("avg(head_count) AS average")))
     return (
         lookup_join(predicted, averages, ["branch_id"], "left")
         .selectExpr("*", "head_count - expected AS error")

@@ -9,6 +9,7 @@ from turnout.functions.numbers import is_finite
 from turnout.operators.features import add_business_day, add_calendar_keys, add_time_slots
 from turnout.operators.keyword_rules import add_matched_rules, apply_keyword_rules
 from turnout.scale.joins import lookup_join
+from turnout.scale.workspace import checkpoint
 from turnout.settings import RunSettings, RunWindow, WeekMode
 
 LIVE = "canceled IS NOT TRUE AND deleted IS NOT TRUE AND sub_for IS NULL"
@@ -77,8 +78,8 @@ def drop_closed_day_zeros(sessions: DataFrame) -> DataFrame:
 
 
 def scan_excluded_classes(catalog: DataFrame) -> DataFrame:
-    """The exact class names that at least one catalogue entry bars from rating."""
-    return catalog.where("NOT cal_performance AND class_name IS NOT NULL").select("class_name").distinct()
+    """The exact class names that at least one catalogue entry bars from rating, stored."""
+    return checkpoint(catalog.where("NOT cal_performance AND class_name IS NOT NULL").select("class_name").distinct())
 
 
 def _flag_classes(sessions: DataFrame, classes: DataFrame, flag: str) -> DataFrame:

@@ -80,7 +80,7 @@ def keyword_rule_impact(sessions: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _matches(rule: Row) -> Column:
-    return F.expr(f"lower({rule.target_column})").rlike(rule.rule_key)
+    return F.expr(f"_lowered.{rule.target_column}").rlike(rule.rule_key)
 
 
 def _for_each_page(
@@ -95,7 +95,9 @@ def _for_each_page(
     for number, page in enumerate(pages):
         if number and not sessions.isStreaming:
             sessions = checkpoint(sessions)
-        sessions = step(sessions, page)
+        # The generator makes Spark lower-case each column once rather than once for every rule.
+        lowered = ", ".join(f"lower({column}) AS {column}" for column in sorted({rule.target_column for rule in page}))
+        sessions = step(sessions.selectExpr("*", f"explode(array(struct({lowered}))) AS _lowered"), page).drop("_lowered")
     return sessions
 
 

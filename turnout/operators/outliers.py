@@ -6,10 +6,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.scale.concurrency import side_by_side
 from turnout.scale.joins import lookup_join
 from turnout.scale.quantiles import exact_quantiles, has_few_values
 from turnout.scale.ranking import running_total
 from turnout.scale.stacking import stack_columns
+from turnout.scale.workspace import checkpoint
 from turnout.settings import VoteRule
 
 PEER_GROUP = ("dimension", "peer_value")
@@ -32,33 +34,29 @@ def cumulative_share_tail(shares: DataFrame, cutoff: float) -> DataFrame:
 
     The running count is divided once, so no rounding error builds up towards the cutoff.
     """
-    counted = running_total(shares, "running_sessions", "sessions", [F.desc("sessions"), "name_lower"])
+    counted = running_total(shares, "sessions", [F.desc("sessions"), "name_lower"])
     return counted.selectExpr(
-        "name_lower", "sessions", "share", "try_divide(running_sessions, all_sessions) AS running_share"
+        "name_lower", "sessions", "share", "try_divide(running_total, all_sessions) AS running_share"
     ).selectExpr("*", f"running_share > {cutoff!r}D AS in_tail")
 
 
 def select_tail_sessions(sessions: DataFrame, names: DataFrame) -> DataFrame:
     """The sessions whose name, in any case, is in the tail, each with that name's ``running_share``."""
-    tail = names.where("in_tail").select("name_lower", "running_share")
+    tail = checkpoint(names.where("in_tail").select("name_lower", "running_share"))
     named = sessions.selectExpr("*", "lower(class_name) AS name_lower")
     return lookup_join(named, tail, ["name_lower"], "inner").drop("name_lower")
 
 
 def _by_peer_group(sessions: DataFrame, dimensions: Sequence[str], *carry: str) -> DataFrame:
-    return stack_columns(sessions, dimensions, *PEER_GROUP, carry=["session_id", "head_count", *carry])
+    return stack_columns(sessions, dimensions, *PEER_GROUP, carry=["head_count", *carry])
 
 
 def peer_quantile_band(sessions: DataFrame, rule: VoteRule, few_values: bool | None = None) -> DataFrame:
     """The usual attendance, ``band_low`` to ``band_high``, of every value of every voting dimension."""
-    return exact_quantiles(
-        _by_peer_group(sessions, rule.dimensions),
-        PEER_GROUP,
-        "head_count",
-        {"band_low": rule.lower, "band_high": rule.upper},
-        also=[F.expr("count(*) AS sessions")],
-        few_values=few_values,
-    )
+    band = {"band_low": rule.lower, "band_high": rule.upper}
+    peers = _by_peer_group(sessions, rule.dimensions)
+    bands = exact_quantiles(peers, PEER_GROUP, "head_count", band, few_values=few_values)
+    return bands.selectExpr(*PEER_GROUP, "size AS sessions", *band)
 
 
 def peer_quantile_band_approx(sessions: DataFrame, rule: VoteRule) -> DataFrame:
@@ -74,14 +72,9 @@ def peer_quantile_band_approx(sessions: DataFrame, rule: VoteRule) -> DataFrame:
 
 def tail_class_medians(tail_sessions: DataFrame, rule: VoteRule, few_values: bool | None = None) -> DataFrame:
     """The median head count of each exact tail name within each of its peer groups."""
-    return exact_quantiles(
-        _by_peer_group(tail_sessions, rule.dimensions, "class_name"),
-        [*PEER_GROUP, "class_name"],
-        "head_count",
-        {"median_head_count": 0.5},
-        also=[F.expr("count(*) AS sessions")],
-        few_values=few_values,
-    )
+    keys, peers = [*PEER_GROUP, "class_name"], _by_peer_group(tail_sessions, rule.dimensions, "class_name")
+    medians = exact_quantiles(peers, keys, "head_count", {"median_head_count": 0.5}, few_values=few_values)
+    return medians.selectExpr(*keys, "size AS sessions", "median_head_count")
 
 
 def attach_peer_band(medians: DataFrame, bands: DataFrame) -> DataFrame:
@@ -95,24 +88,31 @@ def flag_band_outliers(banded: DataFrame) -> DataFrame:
     return banded.selectExpr("*", f"{median} <= round(band_low, 9) OR {median} >= round(band_high, 9) AS nominated")
 
 
-def tail_sessions_of(sessions: DataFrame, rule: VoteRule) -> DataFrame:
-    """The sessions of rare classes."""
-    return select_tail_sessions(sessions, cumulative_share_tail(class_frequency_share(sessions), rule.cutoff))
+def _tail_and_nominations(sessions: DataFrame, rule: VoteRule) -> tuple[DataFrame, DataFrame]:
+    def find_tail() -> DataFrame:
+        return select_tail_sessions(sessions, cumulative_share_tail(class_frequency_share(sessions), rule.cutoff))
 
+    def find_bands() -> tuple[DataFrame, bool]:
+        few_values = has_few_values(sessions, "head_count")
+        return checkpoint(peer_quantile_band(sessions, rule, few_values)), few_values
 
-def nominate_tail_classes(sessions: DataFrame, tail_sessions: DataFrame, rule: VoteRule) -> DataFrame:
-    """Compare every rare class with its peers in all dimensions at once. Peers include the rare classes."""
-    few_values = has_few_values(sessions, "head_count")
+    tail_sessions, (bands, few_values) = side_by_side(sessions.sparkSession, [find_tail, find_bands])
     medians = tail_class_medians(tail_sessions, rule, few_values)
-    return flag_band_outliers(attach_peer_band(medians, peer_quantile_band(sessions, rule, few_values)))
+    return tail_sessions, flag_band_outliers(attach_peer_band(medians, bands))
+
+
+def nominate_tail_classes(sessions: DataFrame, rule: VoteRule) -> DataFrame:
+    """Compare every rare class with its peers in all dimensions at once. Peers include the rare classes."""
+    return _tail_and_nominations(sessions, rule)[1]
 
 
 def vote_removal(sessions: DataFrame, rule: VoteRule) -> DataFrame:
     """Per exact tail name: its ``sessions``, ``running_share``, ``votes`` and whether it is ``removed``."""
-    tail_sessions = tail_sessions_of(sessions, rule)
-    nominations = nominate_tail_classes(sessions, tail_sessions, rule).where("nominated")
-    ballots = nominations.select("class_name", "dimension").unionByName(
-        tail_sessions.select("class_name", "running_share"), allowMissingColumns=True
+    tail_sessions, nominations = _tail_and_nominations(sessions, rule)
+    ballots = (
+        nominations.where("nominated")
+        .select("class_name", "dimension")
+        .unionByName(tail_sessions.select("class_name", "running_share"), allowMissingColumns=True)
     )
     votes = " + ".join(f"max(IF(dimension = {dimension!r}, 1, 0))" for dimension in rule.dimensions)
     return (

@@ -11,7 +11,7 @@ The measures of a group:
 
 There are a hundred residuals to a session, so they are not shuffled. Ordinary groups are hashed into
 shards; a shard receives its sessions and one copy of each prediction they need, and a task works out
-the residuals and the measures together. Groups too large for a task go through Spark's aggregates.
+the residuals and the measures together. Groups too large for a task are summarised in parts.
 """
 
 import math
@@ -22,11 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.model.fit import PoissonFit, attach_expected, explode_residuals
+from turnout.model.fit import PoissonFit, attach_expected
 from turnout.model.totals import key_schema, with_all_factors
+from turnout.operators.large_groups import summarise_large_groups
 from turnout.scale.batches import run_starts, to_matrix
 from turnout.scale.joins import lookup_join
-from turnout.scale.quantiles import exact_quantiles
 from turnout.scale.stacking import Grains, grain_keys, stack_grains
 from turnout.scale.workspace import checkpoint, task_count
 from turnout.schemas import DOUBLE, REPORT_MEASURES, declare
@@ -62,12 +62,12 @@ def summarise_residuals(sessions: DataFrame, fit: PoissonFit, grains: Grains) ->
         return _summarise_in_shards(members, fit, keys, rows)
     members = lookup_join(members, crowded, ["_home"], "left")
     ordinary = _summarise_in_shards(members.where("_crowded IS NULL"), fit, keys, rows)
-    return ordinary.unionByName(_summarise_large_groups(members.where("_crowded"), fit, keys))
+    return ordinary.unionByName(_summarise_across_tasks(members.where("_crowded"), fit, keys))
 
 
 def _crowded_homes(members: DataFrame, limit: int) -> tuple[int, DataFrame | None]:
     """The number of rows, and the homes with more than ``limit`` of them, if there are any."""
-    sizes = members.groupBy("_home").count()
+    sizes = checkpoint(members.groupBy("_home").count())
     rows, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").collect()[0]
     return rows, sizes.where(f"count > {limit}").selectExpr("_home", "true AS _crowded") if largest > limit else None
 
@@ -140,44 +140,12 @@ def _quantiles(values: np.ndarray, shares: Sequence[float]) -> list[np.ndarray]:
     return list((below + (above - below) * np.mod(ranks, 1)).T)
 
 
-def _summarise_large_groups(members: DataFrame, fit: PoissonFit, keys: Sequence[str]) -> DataFrame:
+def _summarise_across_tasks(members: DataFrame, fit: PoissonFit, keys: Sequence[str]) -> DataFrame:
     """Groups get a number first, so that no text is repeated for every resample."""
     members = members.withColumn("_keys", F.struct(*keys))
     groups = checkpoint(members.select("_keys").distinct().withColumn("group_no", F.monotonically_increasing_id()))
     sessions = lookup_join(members, groups, ["_keys"], "inner").selectExpr(
         "group_no", "session_id", "head_count", *(f"_{key} AS {key}" for key in fit.spec.keys)
     )
-    scored = attach_expected(sessions, fit).select("group_no", "session_id", "head_count", "expected")
-    summary = weekly_summary(checkpoint(scored.repartition("session_id")), ["group_no"])
+    summary = summarise_large_groups(attach_expected(sessions, fit), INTERVAL)
     return summary.join(groups, "group_no").selectExpr("_keys.*", *MEASURES.names)
-
-
-def weekly_summary(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The measures of groups of any size, from stored sessions that carry their ``expected`` array."""
-    scored = scored.dropna(subset=list(keys))
-    residuals = explode_residuals(scored)
-    attendance = exact_quantiles(
-        scored,
-        keys,
-        "head_count",
-        {"median_attendance": 0.5},
-        also=[F.expr("count(*) AS num_classes"), F.expr("sum(head_count) AS total_attendance")],
-    )
-    medians = exact_quantiles(residuals, keys, "residual", {"mar": 0.5}, few_values=False)
-    spread = (
-        residuals.groupBy(*keys, "iteration")
-        .agg(
-            F.expr("avg(residual) AS mean"),
-            F.expr("max(residual) - min(residual) AS width"),
-            F.expr("sum(expected) AS expected"),
-        )
-        .groupBy(*keys)
-        .agg(
-            F.expr("avg(mean) AS mar_mean"),
-            F.expr(f"percentile(mean, {INTERVAL[0]}D) AS mar_p05"),
-            F.expr(f"percentile(mean, {INTERVAL[1]}D) AS mar_p95"),
-            F.expr("avg(width) AS mar_range"),
-            F.expr("avg(expected) AS expected_total"),
-        )
-    )
-    return attendance.join(medians, list(keys)).join(spread, list(keys))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from turnout.functions.timeslots import day_name
 from turnout.scale.joins import lookup_join
+from turnout.scale.workspace import checkpoint
 
 SAME_SESSION = ("branch_id", "classroom", "class_name", "instructor", "start_time_local")
 
@@ -22,7 +23,7 @@ PROBLEMS = {
 
 def validate_schedule(schedule: DataFrame) -> DataFrame:
     """A row per session and ``problem``. Of a session entered several times, all but the smallest id are listed."""
-    repeated = (
+    repeated = checkpoint(
         schedule.dropna(subset=list(SAME_SESSION))
         .groupBy(*SAME_SESSION)
         .agg(F.expr("min(session_id) AS first_entry"), F.expr("count(*) AS entries"))

@@ -32,14 +32,10 @@ def add_counted_week(sessions: DataFrame) -> DataFrame:
 def weekly_volume(schedule: DataFrame) -> DataFrame:
     """Classes, attendance and median attendance per week for the chain, branches, instructors and classes."""
     counted = add_counted_week(schedule).where("week_key IS NOT NULL")
-    return exact_quantiles(
-        stack_grains(counted, VOLUME_GRAINS, carry=["session_id", "head_count"]),
-        ["grain", *grain_keys(VOLUME_GRAINS)],
-        "head_count",
-        {"median_attendance": 0.5},
-        also=[F.expr("count(*) AS num_classes"), F.expr("sum(head_count) AS total_attendance")],
-        few_values=has_few_values(schedule, "head_count"),
-    )
+    stacked, keys = stack_grains(counted, VOLUME_GRAINS, carry=["head_count"]), ["grain", *grain_keys(VOLUME_GRAINS)]
+    few_values = has_few_values(schedule, "head_count")
+    medians = exact_quantiles(stacked, keys, "head_count", {"median_attendance": 0.5}, few_values=few_values)
+    return medians.selectExpr(*keys, "size AS num_classes", "total AS total_attendance", "median_attendance")
 
 
 def late_update_impact(schedule: DataFrame, updates: DataFrame, noise: float = 1e-6) -> DataFrame:

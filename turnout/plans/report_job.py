@@ -11,6 +11,8 @@ import logging
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, replace
 from enum import StrEnum
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,46 +77,55 @@ def run_report(
 
     The report changes in one commit at the very end, so a stopped run can simply be started again.
     """
-    window = settings.window
-    week_key = window.replaceable_week(settings.week_mode) if PublishMode(mode) == PublishMode.WEEK else None
-    schedule = read_schedule(spark, locations.schedule, locations.file_format)
-    controls = locations.controls(spark, window)
-
-    model_input = select_model_input(schedule, controls, settings)
-    counts = model_input.describe()
-    if counts["modelled_sessions"] == 0:
-        raise NoSessionsError(f"no session between {window.start} and {window.end} can be modelled")
-    analysis = analyse(model_input.sessions, settings)
-
-    notes = {"mode": mode, "settings": asdict(settings), **counts, "refit_decision": analysis.decision}
-    locations.run_record(spark, window.run_date).replace(_findings(controls, model_input, analysis), notes)
+    week_key = settings.window.replaceable_week(settings.week_mode) if PublishMode(mode) == PublishMode.WEEK else None
+    analysis = _analyse_and_record(spark, locations, settings)
     store = locations.report_store(spark, settings)
     if week_key is None:
         store.write_report_full(analysis.report())
     else:
-        store.write_report_week(analysis.report(week_key), week_key, window.run_date)
-    log.info("published %s for run date %s", f"week {week_key}" if week_key else "all weeks", window.run_date)
+        store.write_report_week(analysis.report(week_key), week_key, settings.window.run_date)
     return store.read()
 
 
-def catch_up(spark: SparkSession, locations: Locations, settings: RunSettings, run_dates: Iterable[str]) -> DataFrame:
+def catch_up(
+    spark: SparkSession, locations: Locations, settings: RunSettings, run_dates: Iterable[str], at_once: int = 3
+) -> DataFrame:
     """Refresh the week of each run date from that date's own window, and return the report.
 
-    A date is skipped if it, or a later date of its week, is already published, so a restart does only
-    what is left. All dates are checked before the first is run.
+    All dates are checked before the first is run. Up to ``at_once`` windows are modelled side by side,
+    and their weeks are published one by one in date order. A date is skipped if it, or a later date of
+    its week, is already published, so a restart does only what is left.
     """
     windows = [replace(settings.window, run_date=run_date) for run_date in sorted(set(run_dates))]
     latest_of_week = {window.replaceable_week(settings.week_mode): window for window in windows}
     store = locations.report_store(spark, settings)
     finished = store.run_date_by_week()
-    for week_key, window in latest_of_week.items():
-        if finished.get(week_key, "") >= window.run_date:
-            log.info("run date %s is already published", window.run_date)
-        else:
-            run_report(spark, locations, replace(settings, window=window), PublishMode.WEEK)
+    due = [(week, window) for week, window in latest_of_week.items() if window.run_date > finished.get(week, "")]
+    log.info("%d of %d weeks are still to be published", len(due), len(latest_of_week))
+
+    for runs in batched(due, at_once):
+        steps = [partial(_analyse_and_record, spark, locations, replace(settings, window=window)) for _, window in runs]
+        for (week_key, window), analysis in zip(runs, side_by_side(spark, steps), strict=True):
+            store.write_report_week(analysis.report(week_key), week_key, window.run_date)
     return store.read()
 
 
+def _analyse_and_record(spark: SparkSession, locations: Locations, settings: RunSettings) -> Analysis:
+    window = settings.window
+    schedule = read_schedule(spark, locations.schedule, locations.file_format)
+    controls = locations.controls(spark, window)
+
+    model_input = select_model_input(schedule, controls, settings)
+    counts = model_input.describe()
+    if counts["modelled_sessions"] == 0:
+        raise NoSessionsError(f"no session between {window.start} and {window.end} can be modelled")
+    analysis = analyse(model_input.sessions, settings)
+
+    notes = {"settings": asdict(settings), **counts, "refit_decision": analysis.decision}
+    locations.run_record(spark, window.run_date).replace(_findings(controls, model_input, analysis), notes)
+    return analysis
+
+
 def _findings(controls: Controls, model_input: ModelInput, analysis: Analysis) -> DataFrame:
     """The ignored rules, removed classes and flagged classes of a run, each with its evidence as JSON."""
 

@@ -39,19 +39,21 @@ def scan_excluded_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_keyword_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions that no exclusion pattern matches."""
-    kept = keyword_rules.apply_keyword_rules(read(spark, folder, "class_sessions"), read(spark, folder, "cleaning_rules"))
+    data = DataFolder(spark, folder)
+    kept = keyword_rules.apply_keyword_rules(data.schedule(), data.read("cleaning_rules"))
     return kept.select("session_id", "class_name", "instructor", "classroom", "class_type")
 
 
 def keyword_rule_impact(spark: SparkSession, folder: str) -> DataFrame:
     """What each exclusion pattern removes, which exposes dead, redundant and greedy ones."""
-    return keyword_rules.keyword_rule_impact(read(spark, folder, "class_sessions"), read(spark, folder, "cleaning_rules"))
+    data = DataFolder(spark, folder)
+    return keyword_rules.keyword_rule_impact(data.schedule(), data.read("cleaning_rules"))
 
 
 def prepare_sessions(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
     """A run's cleaned sessions with their features."""
     data = DataFolder(spark, folder)
-    return cleaning.prepare_sessions(data.read("class_sessions"), data.controls(), settings)
+    return cleaning.prepare_sessions(data.schedule(), data.controls(), settings)
 
 
 def model_sessions(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
@@ -66,5 +68,5 @@ def cleaning_funnel(spark: SparkSession, folder: str, settings: RunSettings = DE
     """Per branch, how many sessions each cleaning step takes out and how many reach the model."""
     data = DataFolder(spark, folder)
     removed = removed_classes(data.prepared(settings), settings)
-    outcomes = cleaning.session_outcomes(data.read("class_sessions"), data.controls(), removed, settings.window)
+    outcomes = cleaning.session_outcomes(data.schedule(), data.controls(), removed, settings.window)
     return cleaning.cleaning_funnel(outcomes)

@@ -10,6 +10,7 @@ from turnout.plans.modelling import ModelInput, select_model_input, stored_prepa
 from turnout.plans.report_job import Locations
 from turnout.scale.workspace import fresh_folder
 from turnout.settings import RunSettings, RunWindow
+from turnout.sources.schedule import read_schedule
 from turnout.sources.streams import replay_table
 from turnout.sources.tables import read_table
 
@@ -43,14 +44,18 @@ class DataFolder:
         """A table as a stream of several batches."""
         return replay_table(self.spark, self.path(table), TABLES[table], fresh_folder(self.spark, "arrivals"))
 
+    def schedule(self) -> DataFrame:
+        """The sessions as the report job reads them."""
+        return read_schedule(self.spark, self.path("class_sessions"))
+
     def controls(self) -> Controls:
         return Controls(self.read("class_catalog"), self.read("cleaning_rules"), self.read("holiday_calendar"))
 
     def prepared(self, settings: RunSettings) -> DataFrame:
-        return stored_prepared_sessions(self.read("class_sessions"), self.controls(), settings)
+        return stored_prepared_sessions(self.schedule(), self.controls(), settings)
 
     def model_input(self, settings: RunSettings) -> ModelInput:
-        return select_model_input(self.read("class_sessions"), self.controls(), settings)
+        return select_model_input(self.schedule(), self.controls(), settings)
 
     def locations(self) -> Locations:
         """This folder's inputs, with a new output folder."""

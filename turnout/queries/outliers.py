@@ -31,8 +31,7 @@ def peer_quantile_band_approx(spark: SparkSession, folder: str, rule: VoteRule =
 
 def nominate_tail_classes(spark: SparkSession, folder: str, rule: VoteRule = DEFAULT_RUN.vote) -> DataFrame:
     """Each rare class's median attendance beside the band of each of its peer groups."""
-    sessions = _history(spark, folder)
-    return outliers.nominate_tail_classes(sessions, outliers.tail_sessions_of(sessions, rule), rule).select(
+    return outliers.nominate_tail_classes(_history(spark, folder), rule).select(
         *PEER_GROUP, "class_name", "sessions", "median_head_count", "band_low", "band_high", "nominated"
     )
 

@@ -19,10 +19,9 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``: by broadcast if the lookup measures small enough, otherwise salted.
 
-    ``how`` is inner, left, left_semi or left_anti. A stream cannot be searched for hot keys, so it gets
-    a plain shuffle join, whose tasks are bounded by the size of a micro-batch.
+    ``how`` is inner, left, left_semi or left_anti. The lookup is read twice, so store a costly one first.
+    A stream cannot be searched for hot keys; it gets a plain shuffle join, bounded by its micro-batch.
     """
-    lookup = checkpoint(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if rows.isStreaming:

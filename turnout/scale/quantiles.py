@@ -1,102 +1,60 @@
-"""Exact, linearly interpolated quantiles over groups of any size.
+"""Exact quantiles over groups of any size.
 
-Spark's ``percentile`` pre-aggregates, but holds a group's distinct values in memory. That suits head
-counts and not residuals. A group with too many values is therefore narrowed first: histograms close in
-on a bracket around the wanted ranks, and values outside it are clamped to its ends. Clamping keeps the
-order, so the quantile stays the same while the number of distinct values becomes small.
+Rows are first counted per group and value, which tasks do before the shuffle. For a column with few
+distinct values, such as head counts, that leaves even the largest group a short list for one window.
+Otherwise the counts are ranked across tasks.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.scale.joins import lookup_join
-from turnout.scale.workspace import checkpoint
+from turnout.scale.ranking import running_total
 
-VALUES_IN_MEMORY = 50_000
-HISTOGRAM_BINS = 4_096
+FEW_VALUES = 100_000
 
 
 def has_few_values(rows: DataFrame, value: str) -> bool:
-    """Whether the whole column has so few distinct values that no group of it needs narrowing."""
-    return rows.selectExpr(f"approx_count_distinct({value}, 0.1)").collect()[0][0] <= VALUES_IN_MEMORY
+    """Whether the whole column has so few distinct values that one task can rank those of any group."""
+    return rows.selectExpr(f"approx_count_distinct({value}, 0.2)").collect()[0][0] <= FEW_VALUES
 
 
-def exact_quantiles(
+def order_statistics(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
-    quantiles: Mapping[str, float],
-    also: Sequence[Column] = (),
+    ranks: Mapping[str, str],
+    weight: str = "1",
     few_values: bool | None = None,
-    spread_by: Sequence[str] = ("session_id",),
 ) -> DataFrame:
-    """One row per group, with a column for each named quantile and each aggregate in ``also``.
+    """Per group: its ``size``, the ``total`` of its values, and the value at each named rank.
 
-    Values must be finite or null, and keys may be null. ``few_values`` is the answer of
-    ``has_few_values``, for callers that know it already. ``spread_by`` tells a group's rows apart.
+    A rank counts from 0 and is SQL in terms of ``size``. A row stands for ``weight`` equal values. Keys
+    may be null; null values are skipped. ``few_values`` is the answer of ``has_few_values``, if known.
     """
-    if few_values is None:
-        few_values = has_few_values(rows, value)
-    if few_values:
-        shares = ", ".join(f"{share!r}D" for share in quantiles.values())
-        columns = [f"percentile({value}, array({shares}))[{place}] AS {name}" for place, name in enumerate(quantiles)]
-        return rows.groupBy(*keys).agg(*also, *map(F.expr, columns))
-
-    rows = rows.withColumn("_group", F.struct(*keys))
-    values = rows.selectExpr("_group", f"{value} AS _value", *spread_by).where("_value IS NOT NULL")
-    crowded = checkpoint(
-        values.groupBy("_group")
-        .agg(F.expr("count(*) AS _size"), F.expr("min(_value) AS _low"), F.expr("max(_value) AS _high"))
-        .where(f"_size > {VALUES_IN_MEMORY} AND _low < _high")
-    )
-    clamped = F.expr(f"IF({value} IS NULL, NULL, least(greatest({value}, _low), _high))")
-    for name, share in quantiles.items():
-        bracketed = lookup_join(rows, _brackets(values, crowded, share, spread_by), ["_group"], "left", spread_by)
-        rows = bracketed.withColumn(f"_{name}_input", clamped).drop("_low", "_high")
-    columns = [f"percentile(_{name}_input, {share!r}D) AS {name}" for name, share in quantiles.items()]
-    return rows.groupBy(*keys).agg(*also, *map(F.expr, columns))
-
-
-def _brackets(values: DataFrame, crowded: DataFrame, share: float, spread_by: Sequence[str]) -> DataFrame:
-    """For each crowded group, bounds that hold the quantile and have few values strictly between them."""
-    narrow_enough = f"_inside <= {VALUES_IN_MEMORY} OR _low = _high"
-    settled = crowded.limit(0)
-    while not crowded.isEmpty():
-        narrowed = checkpoint(_narrow(lookup_join(values, crowded, ["_group"], "inner", spread_by), share))
-        settled = settled.unionByName(narrowed.where(narrow_enough).drop("_inside"))
-        crowded = narrowed.where(f"NOT ({narrow_enough})").drop("_inside")
-    return settled.drop("_size")
-
+    counts = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(F.expr(f"sum({weight}) AS times"))
+    if has_few_values(rows, value) if few_values is None else few_values:
+        frame = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {value} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+        ranked = counts.selectExpr(
+            "*", f"sum(times) {frame} CURRENT ROW) AS running_total", f"sum(times) {frame} UNBOUNDED FOLLOWING) AS size"
+        )
+    else:
+        ranked = running_total(counts, "times", [value], keys).withColumnRenamed("group_total", "size")
+    picks = [f"min(IF(running_total > {rank}, {value}, NULL)) AS {name}" for name, rank in ranks.items()]
+    return ranked.groupBy(*keys, "size").agg(*map(F.expr, [f"sum(times * {value}) AS total", *picks]))
 
-def _narrow(bracketed: DataFrame, share: float) -> DataFrame:
-    """Shrink each bracket to the histogram bin that holds the two ranks next to the quantile.
 
-    If the ranks fall in two bins they are the last value of one and the first of the next, and nothing
-    lies between them.
-    """
-    scale = "greatest(abs(_low), abs(_high), 1)"
-    unit = f"IF({scale} > 1e300, 4, 1)"
-    position = f"(_value / {unit} - _low / {unit}) / (_high / {unit} - _low / {unit})"
-    histogram = (
-        bracketed.withColumn("_value", F.expr("least(greatest(_value, _low), _high)"))
-        .groupBy("_group", "_size", F.expr(f"floor({position} * {HISTOGRAM_BINS}) AS _bin"))
-        .agg(
-            F.expr("count(*) AS _count"),
-            F.expr("count_if(_value > _low AND _value < _high) AS _inside"),
-            F.expr("min(_value) AS _first"),
-            F.expr("max(_value) AS _last"),
-        )
-    )
-    rank = f"(_size - 1) * {share!r}D"
-    return (
-        histogram.withColumn("_through", F.sum("_count").over(Window.partitionBy("_group").orderBy("_bin")))
-        .where(f"_through > floor({rank}) AND _through - _count <= ceil({rank})")
-        .groupBy("_group", "_size")
-        .agg(
-            F.expr("IF(count(*) = 1, min(_first), min(_last)) AS _low"),
-            F.expr("IF(count(*) = 1, max(_last), max(_first)) AS _high"),
-            F.expr("IF(count(*) = 1, sum(_inside), 0) AS _inside"),
-        )
-    )
+def exact_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    weight: str = "1",
+    few_values: bool | None = None,
+) -> DataFrame:
+    """Per group: its ``size``, the ``total`` of its values, and each named quantile, interpolated linearly."""
+    positions = {name: f"(size - 1) * {share!r}D" for name, share in quantiles.items()}
+    ranks = {f"{name}_{side}": f"{side}({position})" for name, position in positions.items() for side in ("floor", "ceil")}
+    between = [f"{name}_floor + ({name}_ceil - {name}_floor) * ({at} % 1) AS {name}" for name, at in positions.items()]
+    return order_statistics(rows, keys, value, ranks, weight, few_values).selectExpr(*keys, "size", "total", *between)

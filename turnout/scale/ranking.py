@@ -8,36 +8,47 @@ from pyspark.sql import functions as F
 from turnout.scale.workspace import checkpoint
 
 
-def running_total(
-    rows: DataFrame, name: str, amount: str, order: Sequence[Column | str], within: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``name``, the sum of ``amount`` up to and including each row, restarting for each ``within`` group.
-
-    A plain window would sort a whole group in one task. Here the rows are cut into sorted slices, each
-    slice is summed on its own, and a group that spans slices carries its earlier total forward. Only a
-    slice's first group can have begun earlier, so there are fewer carries to broadcast than slices.
+def running_total(rows: DataFrame, amount: str, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
+    """Add ``running_total``, the sum of ``amount`` up to and including each row, and ``group_total``.
+
+    A plain window would sort a whole ``within`` group in one task. Here the rows are cut into sorted
+    slices, each slice is summed on its own, and a group that spans slices adds what its other slices
+    hold. Only a slice's first and last group can do so, which bounds the broadcast to two rows a slice.
     ``order`` must leave no ties.
     """
     slices = checkpoint(
-        rows.repartitionByRange(*within, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_group": F.struct(*within) if within else F.lit(0)}
+        rows.repartitionByRange(*within, *order).selectExpr(
+            "*", "spark_partition_id() AS _slice", f"struct({', '.join(within) or 0}) AS _group", f"{amount} AS _amount"
         )
     )
-    earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carries = (
+    other_slices = "OVER (PARTITION BY _group ORDER BY _slice ROWS BETWEEN {})"
+    spanning = (
         slices.groupBy("_group", "_slice")
-        .agg(F.expr(f"sum({amount}) AS _amount"))
-        .select("_group", "_slice", F.sum("_amount").over(earlier_slices).alias("_carry"))
-        .where("_carry IS NOT NULL")
+        .agg(F.expr("sum(_amount) AS _amount"))
+        .selectExpr(
+            "_group",
+            "_slice",
+            f"sum(_amount) {other_slices.format('UNBOUNDED PRECEDING AND 1 PRECEDING')} AS _before",
+            f"sum(_amount) {other_slices.format('1 FOLLOWING AND UNBOUNDED FOLLOWING')} AS _after",
+        )
+        .where("_before IS NOT NULL OR _after IS NOT NULL")
     )
-    so_far = Window.partitionBy("_slice", "_group").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = Window.partitionBy("_slice", "_group").orderBy(*order)
+    sums = {
+        "_so_far": F.sum("_amount").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)),
+        "_here": F.sum("_amount").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    }
     return (
-        slices.join(F.broadcast(carries), ["_group", "_slice"], "left")
-        .withColumn(name, F.expr(f"sum({amount})").over(so_far) + F.expr("coalesce(_carry, 0)"))
-        .drop("_slice", "_group", "_carry")
+        slices.withColumns(sums)
+        .join(F.broadcast(spanning), ["_group", "_slice"], "left")
+        .selectExpr(
+            *rows.columns,
+            "coalesce(_before, 0) + _so_far AS running_total",
+            "coalesce(_before, 0) + _here + coalesce(_after, 0) AS group_total",
+        )
     )
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
     """Add ``name``, which numbers the rows of each ``within`` group from 1."""
-    return running_total(rows, name, "1", order, within)
+    return running_total(rows, "1", order, within).selectExpr(*rows.columns, f"running_total AS {name}")

@@ -1,5 +1,7 @@
 """The published report. Each week is a part of its own, so replacing one neither reads nor rewrites the rest."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,6 +10,8 @@ from turnout.errors import SchemaError
 from turnout.schemas import REPORT
 from turnout.sources.snapshots import Snapshot, SnapshotTable
 
+log = logging.getLogger(__name__)
+
 RUN_DATES = "run_date_by_week"
 COLUMNS = "columns"
 
@@ -28,6 +32,7 @@ class ReportStore:
     def write_report_full(self, report: DataFrame) -> None:
         """Replace the whole report. No earlier row survives, whatever its week."""
         self.table.replace(report, {COLUMNS: self.table.schema.names}, split_by="week_key")
+        log.info("replaced the whole report in %s", self.table.root)
 
     def write_report_week(self, report: DataFrame, week_key: str, run_date: str) -> None:
         """Replace one week in all branches and row types; without new rows the week is cleared.
@@ -38,6 +43,7 @@ class ReportStore:
         (folder,) = self.table.stage(report.where(F.col("week_key") == week_key)).values()
         notes = {COLUMNS: self.table.schema.names, RUN_DATES: base.notes.get(RUN_DATES, {}) | {week_key: run_date}}
         self.table.commit(base, base.parts | {week_key: folder}, notes)
+        log.info("replaced week %s in %s for run date %s", week_key, self.table.root, run_date)
 
     def _matching_snapshot(self) -> Snapshot:
         snapshot, wanted = self.table.snapshot(), self.table.schema.names

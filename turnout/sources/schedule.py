@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnout.schemas import DOCUMENT_LINES, LONG, SESSION_DOCUMENT, SESSION_UPDATES, declare
 from turnout.sources.snapshots import SnapshotTable
-from turnout.sources.tables import read_table
+from turnout.sources.tables import read_table, spread_out
 from turnout.sources.upserts import UpsertTable
 
 VERSIONED_SESSIONS = declare(SESSION_UPDATES, line_no=LONG)
@@ -39,4 +39,4 @@ def read_schedule(spark: SparkSession, path: str, file_format: str = "parquet")
     maintained = schedule_table(spark, path)
     if maintained.exists():
         return maintained.read().selectExpr(*SESSION_DOCUMENT.names)
-    return read_table(spark, path, SESSION_DOCUMENT, file_format)
+    return spread_out(read_table(spark, path, SESSION_DOCUMENT, file_format), "session_id")

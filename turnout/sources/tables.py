@@ -48,3 +48,12 @@ def read_table(
     if file_format in SELF_DESCRIBING_FORMATS:
         check_schema(reader.load(path).schema, schema, path)
     return reader.schema(schema).load(path)
+
+
+def spread_out(table: DataFrame, key: str) -> DataFrame:
+    """Deal a freshly read table to all cores if it has too few splits for them, ahead of costly work per row.
+
+    A large table is left as it is, and so is one small enough for a single split.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, key) if 1 < table.rdd.getNumPartitions() <= cores // 2 else table
