@@ -4,11 +4,14 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from turnout.queries.folder import TABLES
 
+Rows = DataFrame | pd.DataFrame | pa.Table
+
 
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
@@ -20,14 +23,17 @@ def run_sql(statement: str, folder: str | Path) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def _in_order(table: pa.Table) -> pa.Table:
+def _in_order(rows: Rows) -> pa.Table:
+    if isinstance(rows, pd.DataFrame):
+        rows = pa.Table.from_pandas(rows, preserve_index=False)
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table, tolerance: float = 1e-7) -> None:
+def assert_same_rows(actual: Rows, wanted: Rows, tolerance: float = 1e-7) -> None:
     """Same columns, types and rows. Floats may differ by ``tolerance``, but null and NaN are told apart."""
-    actual, wanted = (_in_order(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, wanted))
+    actual, wanted = _in_order(actual), _in_order(wanted)
     assert actual.schema.names == wanted.schema.names
     assert actual.schema.types == wanted.schema.types
     assert actual.num_rows == wanted.num_rows
@@ -37,5 +43,5 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table,
             assert ours.is_null().equals(theirs.is_null()), name
             np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), tolerance, tolerance, err_msg=name)
         else:
-            differences = [pair for pair in zip(ours.to_pylist(), theirs.to_pylist(), strict=True) if pair[0] != pair[1]]
-            assert not differences[:5], name
+            pairs = zip(ours.to_pylist(), theirs.to_pylist(), strict=True)
+            assert not [(one, other) for one, other in pairs if one != other][:5], name

@@ -1,0 +1,82 @@
+"""The resampled queries on the sample tables: they rest on the same draws and agree with the single fit."""
+
+import numpy as np
+import pytest
+
+from tests import brute_force
+from tests.comparing import assert_same_rows
+from turnout.operators.reports import REPORT_GRAINS
+from turnout.queries import bias, cleaning, fitting, publishing, resampling
+from turnout.schemas import REPORT_KEYS, REPORT_MEASURES
+
+UNAFFECTED_BY_DRAWS = [*REPORT_KEYS.names, "median_attendance", "num_classes", "total_attendance"]
+
+
+def per_session_and_iteration(rows, column):
+    return rows.toArrow().to_pandas().pivot(index="session_id", columns="iteration", values=column).to_numpy()
+
+
+@pytest.fixture(scope="module")
+def sessions(spark, medium_tables):
+    """The modelled sessions in order of id, with their values under the single fit."""
+    fitted = fitting.expected_attendance(spark, medium_tables).drop("head_count")
+    joined = cleaning.model_sessions(spark, medium_tables).join(fitted, "session_id")
+    return joined.orderBy("session_id").toPandas()
+
+
+@pytest.fixture(scope="module")
+def expected(spark, medium_tables):
+    return per_session_and_iteration(resampling.score_residuals(spark, medium_tables), "expected")
+
+
+def test_weighted_totals_agree_in_every_month_and_cell_of_every_resample(spark, medium_tables, sessions, expected):
+    weights = per_session_and_iteration(resampling.bootstrap_weights(spark, medium_tables), "weight")
+    assert weights.shape == expected.shape == (len(sessions), 100)
+    gaps = weights * (sessions.head_count.to_numpy()[:, None] - expected)
+    for factor in (sessions.model_month, brute_force.cell_names(sessions)):
+        assert max(np.abs(gaps[rows].sum(axis=0)).max() for rows in sessions.groupby(factor).indices.values()) < 1e-5
+
+
+def test_resampled_means_scatter_around_the_single_fit_by_their_standard_error(sessions, expected):
+    cells = (sessions.residual**2).groupby(brute_force.cell_names(sessions))
+    size = cells.transform("size")
+    error = np.sqrt(cells.transform("sum")) / size
+    centred = np.abs(expected.mean(axis=1) - sessions.expected) < error / 2
+    assert (centred & (expected.std(axis=1) / error).between(0.5, 2))[size >= 10].mean() > 0.95
+
+
+def test_saved_coefficients_reproduce_the_scores(spark, medium_tables, sessions, expected):
+    terms = resampling.fit_poisson_replicates(spark, medium_tables).toArrow().to_pandas()
+    logs = terms.pivot(index="term", columns="iteration", values="coefficient")
+    means = np.exp(logs.loc[brute_force.cell_names(sessions)].to_numpy() + logs.loc[sessions.model_month].to_numpy())
+    np.testing.assert_allclose(np.nan_to_num(means), expected, rtol=1e-8)
+
+
+def test_a_selected_replicate_is_that_iteration_of_all(spark, medium_tables, sessions, expected):
+    selected = resampling.select_replicate(spark, medium_tables).orderBy("session_id").toPandas()
+    np.testing.assert_allclose(selected.residual, sessions.head_count - expected[:, 0], atol=1e-8)
+
+
+def test_reports_summarise_the_scores(spark, medium_tables, sessions, expected):
+    stacked = resampling.bootstrap_reports(spark, medium_tables).toPandas()
+    overall = resampling.report_overall(spark, medium_tables).toPandas()
+    reports = [(stacked[stacked.report_type == kind], keys) for kind, keys in REPORT_GRAINS.items()]
+    for report, keys in [*reports, (overall, ["week_key"])]:
+        columns = [*keys, *REPORT_MEASURES.names]
+        assert_same_rows(report[columns], brute_force.summary(sessions, expected, keys)[columns])
+
+
+def test_adjusted_intervals_hold_the_adjusted_single_fit(spark, medium_tables, sessions):
+    residuals = bias.adjusted_attendance(spark, medium_tables).orderBy("session_id").toPandas().residual
+    keys = list(REPORT_GRAINS["class"])
+    report = bias.refit_with_adjustment(spark, medium_tables).where("report_type = 'class'").toPandas()
+    both = report.merge(sessions.assign(residual=residuals).groupby(keys, as_index=False).residual.mean())
+    assert len(both) == len(report)
+    assert both.residual.between(both.mar_p05 - 1e-6, both.mar_p95 + 1e-6).mean() > 0.95
+
+
+def test_the_rebuilt_report_has_the_groups_and_volumes_of_the_single_fit(spark, small_tables):
+    rebuilt = publishing.attendance_report_rebuild(spark, small_tables)
+    single = publishing.attendance_report_single_fit(spark, small_tables)
+    assert_same_rows(rebuilt.select(UNAFFECTED_BY_DRAWS), single.select(UNAFFECTED_BY_DRAWS))
+    assert rebuilt.where("mar_p05 > mar_p95 OR (num_classes = 1 AND mar_range != 0)").isEmpty()

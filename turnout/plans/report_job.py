@@ -21,7 +21,8 @@ from turnout.errors import NoSessionsError
 from turnout.operators.cleaning import Controls
 from turnout.operators.keyword_rules import scan_cleaning_rules
 from turnout.plans.modelling import Analysis, ModelInput, analyse, select_model_input
-from turnout.settings import RunSettings, RunWindow
+from turnout.scale.concurrency import side_by_side
+from turnout.settings import RunSettings
 from turnout.sources.holidays import us_federal_holidays
 from turnout.sources.report_store import ReportStore
 from turnout.sources.schedule import read_schedule
@@ -51,9 +52,9 @@ class Locations:
     holidays: str | None = None
     file_format: str = "parquet"
 
-    def controls(self, spark: SparkSession, window: RunWindow) -> Controls:
+    def controls(self, spark: SparkSession) -> Controls:
         if self.holidays is None:
-            holidays = us_federal_holidays(spark, window.start.year, window.end.year)
+            holidays = us_federal_holidays(spark)
         else:
             holidays = read_table(spark, self.holidays, schemas.HOLIDAYS, self.file_format)
         return Controls(
@@ -113,7 +114,7 @@ def catch_up(
 def _analyse_and_record(spark: SparkSession, locations: Locations, settings: RunSettings) -> Analysis:
     window = settings.window
     schedule = read_schedule(spark, locations.schedule, locations.file_format)
-    controls = locations.controls(spark, window)
+    controls = locations.controls(spark)
 
     model_input = select_model_input(schedule, controls, settings)
     counts = model_input.describe()

@@ -21,7 +21,7 @@ FLOATING_HOLIDAYS = {
 }
 
 
-def us_federal_holidays(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
+def us_federal_holidays(spark: SparkSession, first_year: int = 1986, last_year: int = 2100) -> DataFrame:
     """Each ``holiday_date`` in the given years, under today's rules.
 
     A holiday on a Saturday is also observed on the Friday before, and one on a Sunday on the Monday
