@@ -1,3 +1,4 @@
+from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -65,7 +66,7 @@ def test_weighted_quantiles_equal_those_of_the_repeated_values(skewed, as_if_hug
 
 def cut_up(keys, size):
     columns = {"key": pa.array(keys, pa.string()), "n": np.ones(len(keys), np.int64)}
-    return pa.table(columns | {"array": batches.to_arrays(np.ones((len(keys), 2)))}).to_batches(size)
+    return pa.table(columns | {"vector": batches.to_packed(np.ones((len(keys), 2)))}).to_batches(size)
 
 
 SORTED_KEYS = st.lists(st.sampled_from(["a", "b", "c", None])).map(lambda keys: sorted(keys, key=lambda key: key or "z"))
@@ -80,7 +81,7 @@ def test_groups_come_whole_wherever_the_batches_end(keys, size):
 @given(SORTED_KEYS, st.integers(1, 5))
 def test_holding_back_the_last_sum_adds_up_a_sorted_stream(keys, size):
     sums = batches.add_up_stream(cut_up(keys, size), ["key"], lambda rows: np.array([rows.num_rows - 1]))
-    wanted = [{"key": key, "n": keys.count(key), "array": [keys.count(key)] * 2} for key in dict.fromkeys(keys)]
+    wanted = [{"key": key, "n": n, "vector": np.full(2, float(n)).tobytes()} for key, n in Counter(keys).items()]
     assert [row for batch in sums for row in batch.to_pylist()] == wanted
 
 

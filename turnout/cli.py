@@ -19,11 +19,11 @@ from turnout.plans.report_job import Locations, PublishMode
 from turnout.session import build_session
 from turnout.settings import Resampling, RunSettings, RunWindow, WeekMode
 from turnout.sources.export import export_report
+from turnout.sources.inputs import Source
 from turnout.sources.report_store import ReportStore
-from turnout.sources.schedule import read_schedule, schedule_table
+from turnout.sources.schedule import schedule_table
 from turnout.sources.snapshots import publish
 from turnout.sources.streams import read_arrivals
-from turnout.sources.tables import read_table
 from turnout.streaming import preparation, schedule, scoring, volume
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,10 @@ OPTIONS = {
     "catalog": {"required": True, "help": "the class catalogue"},
     "rules": {"required": True, "help": "the exclusion patterns"},
     "holidays": {"help": "the days off (default: US federal holidays)"},
-    "format": {"default": "parquet", "help": "file format of the inputs (default: parquet)"},
+    "format": {"default": "parquet", "help": "the Spark data source of the inputs (default: parquet)"},
+    "option": {"nargs": 2, "action": "append", "default": [], "metavar": ("KEY", "VALUE"), "help": "a reader option"},
+    "located-by": {"help": "the reader option that names a table, such as collection (default: inputs are paths)"},
+    "store-fields": {"action": "store_true", "help": "the inputs have the document store's field names"},
     "output": {"required": True, "help": "where the job writes"},
     "run-date": {"required": True, "help": "last day of the window, as yyyyMMdd"},
     "run-dates": {"required": True, "nargs": "+", "help": "the missed run dates, as yyyyMMdd"},
@@ -45,7 +48,7 @@ OPTIONS = {
     "mode": {"type": PublishMode, "choices": list(PublishMode), "required": True, "help": "what to replace"},
     "resamples": {"type": int, "default": Resampling.replicates, "help": "0 fits once (default: %(default)s)"},
     "seed": {"type": int, "default": Resampling.seed},
-    "lines": {"required": True, "help": "an export as a table of line_no and line_text"},
+    "lines": {"required": True, "help": "an export: a table of line_no and line_text, or files in the format text"},
     "updates": {"required": True, "help": "whole session versions with saved_at and update_id"},
     "table": {"required": True, "help": "the maintained schedule table"},
     "quarantine": {"required": True, "help": "the table for lines that cannot be read"},
@@ -59,7 +62,8 @@ OPTIONS = {
     "name": {"required": True, "help": "a function of turnout.queries, such as history.instructor_ranking"},
     "data": {"required": True, "help": "a folder with the input tables as <name>.parquet"},
 }
-INPUTS = "schedule catalog rules holidays format"
+SOURCE = "format option located-by store-fields"
+INPUTS = f"schedule catalog rules holidays {SOURCE}"
 MODELLING = "weeks week-mode resamples seed"
 STREAM = "arrivals progress every files-per-batch format"
 
@@ -76,8 +80,14 @@ def command(options: str) -> Callable[[Job], Job]:
     return register
 
 
+def _source(args: Arguments) -> Source:
+    if "option" not in args:
+        return Source(args.format)
+    return Source(args.format, dict(args.option), args.located_by, args.store_fields)
+
+
 def _locations(args: Arguments, sessions: str) -> Locations:
-    return Locations(sessions, args.catalog, args.rules, args.output, args.holidays, args.format)
+    return Locations(sessions, args.catalog, args.rules, args.output, args.holidays, _source(args))
 
 
 def _settings(args: Arguments, run_date: str) -> RunSettings:
@@ -102,10 +112,10 @@ def catch_up(spark: SparkSession, args: Arguments) -> None:
     report_job.catch_up(spark, _locations(args, args.schedule), _settings(args, args.run_dates[0]), args.run_dates)
 
 
-@command("stored format report")
+@command(f"stored {SOURCE} report")
 def adopt_report(spark: SparkSession, args: Arguments) -> None:
     """Take over an existing report, so that its weeks can be refreshed."""
-    ReportStore(spark, args.report).write_report_full(read_table(spark, args.stored, schemas.REPORT, args.format))
+    ReportStore(spark, args.report).write_report_full(_source(args).read(spark, args.stored, schemas.REPORT))
 
 
 @command("report output")
@@ -118,27 +128,28 @@ def export(spark: SparkSession, args: Arguments) -> None:
 def fit(spark: SparkSession, args: Arguments) -> None:
     """Fit the model once and save it, for scoring head counts as they arrive."""
     settings, locations = RunSettings(RunWindow(args.run_date, args.weeks)), _locations(args, args.schedule)
-    sessions = read_schedule(spark, args.schedule, args.format)
+    sessions = _source(args).read_schedule(spark, args.schedule)
     save_model(fit_poisson(select_model_input(sessions, locations.controls(spark), settings).sessions), args.output)
 
 
-@command("schedule format output")
+@command(f"schedule {SOURCE} output")
 def validate(spark: SparkSession, args: Arguments) -> None:
     """Write the faults of a schedule as a table."""
-    publish(validate_schedule(read_schedule(spark, args.schedule, args.format)), args.output)
+    publish(validate_schedule(_source(args).read_schedule(spark, args.schedule)), args.output)
 
 
-@command("lines format table quarantine")
+@command(f"lines {SOURCE} table quarantine")
 def load_documents(spark: SparkSession, args: Arguments) -> None:
     """Replace the schedule table with the sessions of an export."""
-    ingest.load_documents(read_table(spark, args.lines, schemas.DOCUMENT_LINES, args.format), args.table, args.quarantine)
+    ingest.load_documents(_source(args).read_lines(spark, args.lines), args.table, args.quarantine)
 
 
-@command("schedule updates format table")
+@command(f"schedule updates {SOURCE} table")
 def merge_updates(spark: SparkSession, args: Arguments) -> None:
     """Upsert session versions into the schedule table, which starts as the given schedule."""
-    sessions = read_table(spark, args.schedule, schemas.SCHEDULE, args.format)
-    ingest.merge_session_updates(sessions, read_table(spark, args.updates, schemas.SESSION_UPDATES, args.format), args.table)
+    sessions = _source(args).read(spark, args.schedule, schemas.SCHEDULE)
+    updates = _source(args).read(spark, args.updates, schemas.SESSION_UPDATES)
+    ingest.merge_session_updates(sessions, updates, args.table)
 
 
 @command("table")
@@ -164,14 +175,17 @@ def stream_updates(spark: SparkSession, args: Arguments) -> None:
 @command(f"{STREAM} catalog rules holidays week-mode output")
 def stream_prepare(spark: SparkSession, args: Arguments) -> None:
     """Clean arriving sessions and append them to a table."""
-    sessions, controls = _arrivals(spark, args, schemas.SESSION_DOCUMENT), _locations(args, args.arrivals).controls(spark)
-    preparation.prepare_arrivals(sessions, controls, args.output, args.progress, args.every, args.week_mode).awaitTermination()
+    sessions = _arrivals(spark, args, schemas.SESSION_DOCUMENT)
+    controls = _locations(args, args.arrivals).controls(spark)
+    stream = preparation.prepare_arrivals(sessions, controls, args.output, args.progress, args.every, args.week_mode)
+    stream.awaitTermination()
 
 
 @command(f"{STREAM} schedule output")
 def stream_volume(spark: SparkSession, args: Arguments) -> None:
     """Keep weekly totals per branch current from arriving session versions."""
-    sessions, updates = read_schedule(spark, args.schedule, args.format), _arrivals(spark, args, schemas.SESSION_UPDATES)
+    sessions = _source(args).read_schedule(spark, args.schedule)
+    updates = _arrivals(spark, args, schemas.SESSION_UPDATES)
     volume.track_weekly_volume(sessions, updates, args.output, args.progress, args.every).awaitTermination()
 
 

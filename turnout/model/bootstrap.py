@@ -19,14 +19,13 @@ from pyspark.sql.types import ArrayType
 
 from turnout.errors import ResamplingError
 from turnout.model.design import BASE_MODEL
-from turnout.model.draws import Sampler, session_weights
+from turnout.model.draws import WEIGHT_TYPE, Sampler, session_weights
 from turnout.model.factors import factor_levels
-from turnout.model.totals import PER_RESAMPLE, key_schema
-from turnout.scale.batches import Batches, run_starts, single_groups, to_arrays, to_matrix
+from turnout.scale.batches import Batches, run_starts, single_groups, to_arrays, to_matrix, to_packed
 from turnout.scale.joins import lookup_join
 from turnout.scale.stacking import stack_columns
 from turnout.scale.workspace import checkpoint, task_count
-from turnout.schemas import INT, LONG, declare
+from turnout.schemas import DOUBLES, INT, LONG, PACKED, declare, pick
 from turnout.settings import Resampling
 
 BLOCK_SESSIONS = 4_096
@@ -50,12 +49,13 @@ class Candidate:
 
 
 def bootstrap_weights(
-    sessions: DataFrame, resampling: Resampling, factors: Sequence[str] = BASE_MODEL.keys
+    sessions: DataFrame, resampling: Resampling, factors: Sequence[str] = BASE_MODEL.keys, packed: bool = False
 ) -> DataFrame:
     """Add ``weights``: how often the session is drawn in each resample. Every resample holds every factor level.
 
     The first factor, the room, may have any number of levels. ``sessions`` is read several times and
-    should be stored. Fewer resamples under the same seed are the first of more.
+    should be stored. Fewer resamples under the same seed are the first of more. The weights are an
+    array, or with ``packed`` the bytes of one, which is faster if they only go on into a fit.
     """
     sessions = sessions.where(" AND ".join(f"{factor} IS NOT NULL" for factor in factors))
     levels = checkpoint(factor_levels(sessions, factors))
@@ -86,7 +86,7 @@ def bootstrap_weights(
     if len(accepted) < resampling.replicates:
         found = f"only {len(accepted)} of {resampling.max_tries} resamples held every factor level"
         raise _give_up(found, thin if watch else rooms)
-    return lanes.draw(accepted)
+    return lanes.draw(accepted, packed)
 
 
 @dataclass(frozen=True)
@@ -133,7 +133,7 @@ class Lanes:
                 yield pa.record_batch({"lane": [lane], "last_block": [block], "exposure": to_arrays(exposure[None])})
 
         room_sizes = self._in_order(self.sessions.groupBy(*LAYOUT).count())
-        measured = room_sizes.mapInArrow(measure, declare(lane=LONG, last_block=LONG, exposure=PER_RESAMPLE)).toArrow()
+        measured = room_sizes.mapInArrow(measure, declare(lane=LONG, last_block=LONG, exposure=DOUBLES)).toArrow()
         measured = measured.sort_by("lane")
         used = measured["lane"].to_numpy()
 
@@ -149,9 +149,10 @@ class Lanes:
             if (draws := sampler.share_out(number, exposure)) is not None
         ]
 
-    def draw(self, candidates: Sequence[Candidate]) -> DataFrame:
+    def draw(self, candidates: Sequence[Candidate], packed: bool = False) -> DataFrame:
         """The sessions with their ``weights`` under each candidate."""
         sampler = self.sampler
+        encode, weights_type = (to_packed, PACKED) if packed else (to_arrays, ArrayType(INT))
         columns = tuple(column for column in self.sessions.columns if column not in LAYOUT)
 
         def weigh(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -161,7 +162,7 @@ class Lanes:
                 for block, rows in blocks:
                     starts = run_starts(rows, ["_room"])
                     sizes, guarded = np.diff(starts, append=rows.num_rows), np.asarray(rows["_guarded"])[starts]
-                    weights = np.empty((len(candidates), rows.num_rows), np.int32)
+                    weights = np.empty((len(candidates), rows.num_rows), WEIGHT_TYPE)
                     for place, candidate in enumerate(candidates):
                         stream = sampler.stream(candidate.number, block)
                         exposure = sampler.room_exposure(stream, sizes, guarded)
@@ -171,9 +172,9 @@ class Lanes:
                         draws_left[place] -= free
                         exposure_left[place] -= own
                         weights[place] = session_weights(stream, stream.multinomial(free, exposure / own) + guarded, sizes)
-                    yield rows.select(columns).append_column("weights", to_arrays(weights.T))
+                    yield rows.select(columns).append_column("weights", encode(weights.T))
 
-        schema = declare(key_schema(self.sessions, columns), weights=ArrayType(INT))
+        schema = declare(pick(self.sessions.schema, columns), weights=weights_type)
         return self._in_order(self.sessions, "session_id").mapInArrow(weigh, schema)
 
 

@@ -47,7 +47,7 @@ def fit_poisson_by_branch(sessions: DataFrame) -> DataFrame:
         effects = effects.unionByName(sessions.sparkSession.createDataFrame(fitted))
 
     volumes = totals.groupBy("branch_id", "model_month").agg(
-        F.expr("sum(sessions) AS sessions"), F.expr("sum(observed[0]) AS observed_total")
+        F.expr("sum(sessions) AS sessions"), F.expr("sum(observed) AS observed_total")
     )
     return volumes.join(effects.withColumnRenamed("effect", "month_effect").hint("merge"), ["branch_id", "model_month"])
 

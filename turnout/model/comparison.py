@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.model.design import ModelSpec
-from turnout.model.fit import fit_poisson
+from turnout.model.design import BASE_MODEL, ModelSpec
+from turnout.model.fit import fit_totals
+from turnout.model.totals import clustered, plain_totals
 from turnout.scale.joins import salted_join
+from turnout.scale.workspace import checkpoint
 
 TIME = "concat_ws('|', hour_group, weekday_group)"
 NONE = "''"
@@ -22,20 +24,32 @@ SIDE_BY_SIDE = ModelSpec(cell=("unit",), shared=("season", "time_group"), by="mo
 
 
 def compare_models(sessions: DataFrame) -> DataFrame:
-    """Deviance, Pearson chi-square and mean absolute error of each nested model. All are fitted in the same passes."""
+    """Deviance, Pearson chi-square and mean absolute error of each nested model.
+
+    All models are fitted in the same passes. Their means are gathered per cell and month, the finest
+    grain that any of them has, so the sessions are joined only once.
+    """
+    finest, keys = BASE_MODEL.keys, SIDE_BY_SIDE.keys
     variants = ", ".join(f"{name!r}, {', '.join(terms)}" for name, terms in NESTED_MODELS.items())
-    keys = SIDE_BY_SIDE.keys
-    stacked = sessions.selectExpr("head_count", f"stack({len(NESTED_MODELS)}, {variants}) AS ({', '.join(keys)})")
-    means = fit_poisson(stacked, SIDE_BY_SIDE).expected().selectExpr(*keys, "expected[0] AS mean")
-    alike = stacked.groupBy(*keys, "head_count").agg(F.expr("count(*) AS times"))
+    stacked = checkpoint(plain_totals(sessions, BASE_MODEL)).selectExpr(
+        "*", f"stack({len(NESTED_MODELS)}, {variants}) AS ({', '.join(keys)})"
+    )
+    totals = stacked.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("sessions", "drawn", "observed")))
+    fit = fit_totals(checkpoint(clustered(totals, SIDE_BY_SIDE)), SIDE_BY_SIDE, width=1)
+    means = (
+        salted_join(stacked, fit.expected(), keys, "inner", spread_by=finest)
+        .groupBy(*finest)
+        .agg(*(F.expr(f"max(IF(model = {name!r}, expected[0], NULL)) AS {name}") for name in NESTED_MODELS))
+    )
     unit_deviance = "IF(head_count > 0, head_count * ln(head_count / mean), 0) - (head_count - mean)"
     return (
-        salted_join(alike, means, keys, "inner", spread_by=["head_count"])
+        salted_join(sessions, means, finest, "inner")
+        .unpivot("head_count", list(NESTED_MODELS), "model", "mean")
         .groupBy("model")
         .agg(
-            F.expr("sum(times) AS sessions"),
-            F.expr(f"2 * sum(times * ({unit_deviance})) AS deviance"),
-            F.expr("sum(IF(mean > 0, times * pow(head_count - mean, 2) / mean, 0)) AS pearson_chi2"),
-            F.expr("sum(times * abs(head_count - mean)) / sum(times) AS mean_abs_error"),
+            F.expr("count(*) AS sessions"),
+            F.expr(f"2 * sum({unit_deviance}) AS deviance"),
+            F.expr("sum(IF(mean > 0, pow(head_count - mean, 2) / mean, 0)) AS pearson_chi2"),
+            F.expr("avg(abs(head_count - mean)) AS mean_abs_error"),
         )
     )

@@ -76,6 +76,7 @@ class Design:
             fit=positions(self.spec.by) if self.spec.by else np.zeros(batch.num_rows, np.int64),
             cell=run_numbers(batch, self.spec.cell_keys),
             terms=np.column_stack([positions(factor) + span.start for factor, span in spans]),
+            sessions=batch["sessions"].to_numpy(),
             drawn=to_matrix(batch["drawn"]),
             observed=to_matrix(batch["observed"]),
         )

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 
 BISECTIONS = 50
+WEIGHT_TYPE = np.int32
 
 
 @dataclass(frozen=True)

@@ -4,8 +4,9 @@ Each Newton pass is one scan of the totals table that serves every resample. Onl
 their information matrix are ever collected; cell rates stay distributed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,11 @@ from pyspark.sql import functions as F
 from turnout.errors import ConvergenceError, SettingsError
 from turnout.model import likelihood
 from turnout.model.design import BASE_MODEL, Design, ModelSpec
-from turnout.model.totals import PER_RESAMPLE, clustered, key_schema, plain_totals, resampled_totals
-from turnout.scale.batches import Batches, to_arrays, whole_groups
+from turnout.model.totals import clustered, plain_totals, resampled_totals
+from turnout.scale.batches import Batches, to_arrays, to_packed, whole_groups
 from turnout.scale.joins import salted_join
 from turnout.scale.workspace import checkpoint
-from turnout.schemas import DOUBLE, LONG, declare
+from turnout.schemas import DOUBLE, DOUBLES, LONG, PACKED, declare, pick
 
 MAX_MOMENTS = 20_000_000
 
@@ -40,18 +41,19 @@ class PoissonFit:
     def width(self) -> int:
         return self.log_effects.shape[2]
 
-    def expected(self) -> DataFrame:
+    def expected(self, packed: bool = False) -> DataFrame:
         """Per combination of the model's keys, ``expected``: one session's mean under each resample's fit."""
         design, log_effects, keys = self.design, self.log_effects, self.spec.keys
+        encode, vector_type = (to_packed, PACKED) if packed else (to_arrays, DOUBLES)
 
         def predict(batches: Batches) -> Iterator[pa.RecordBatch]:
             for batch in whole_groups(batches, design.spec.pool_keys):
                 totals = design.encode(batch)
                 multipliers = totals.multipliers(log_effects)
                 means = design.row_rates(batch, totals, multipliers) * multipliers
-                yield batch.select(keys).append_column("expected", to_arrays(means))
+                yield batch.select(keys).append_column("expected", encode(means))
 
-        return self.totals.mapInArrow(predict, declare(key_schema(self.totals, keys), expected=PER_RESAMPLE))
+        return self.totals.mapInArrow(predict, declare(pick(self.totals.schema, keys), expected=vector_type))
 
 
 def fit_poisson(sessions: DataFrame, spec: ModelSpec = BASE_MODEL) -> PoissonFit:
@@ -76,48 +78,46 @@ def fit_totals(totals: DataFrame, spec: ModelSpec, width: int, must_converge: bo
     if np.prod(shape) * term_count > MAX_MOMENTS:
         raise SettingsError(f"{term_count} levels of {', '.join(spec.shared)} are too many for shared effects")
 
-    log_effects, converged = likelihood.maximise(
-        lambda estimate: summed_moments(totals, design, estimate), shape, len(spec.shared)
-    )
+    log_effects, converged = likelihood.maximise(partial(summed_moments, totals, design), shape, len(spec.shared))
     if must_converge and not converged:
         raise ConvergenceError(f"the fit on {', '.join(spec.keys)} did not converge in {likelihood.MAX_PASSES} passes")
     return PoissonFit(totals, design, design.rebased(log_effects))
 
 
 def summed_moments(totals: DataFrame, design: Design, log_effects: np.ndarray) -> np.ndarray:
-    """One pass: the moments of all cells. Spark adds the tasks' parts, so the result's size is fixed."""
+    """One Newton pass: the moments of all cells."""
     fits, terms, width = log_effects.shape
+    summand = partial(likelihood.moments, log_effects=log_effects)
+    return sum_over_cells(totals, design, summand, (fits, terms, terms + 2, width))
 
-    def task_moments(batches: Batches) -> Iterator[pa.RecordBatch]:
+
+def sum_over_cells(
+    totals: DataFrame, design: Design, summand: Callable[[likelihood.Totals], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Sum an array of fixed ``shape`` over all batches of cells. Spark adds the tasks' parts before they are collected."""
+
+    def task_sum(batches: Batches) -> Iterator[pa.RecordBatch]:
         cells = whole_groups(batches, design.spec.cell_keys)
-        flat = np.ravel(sum(likelihood.moments(design.encode(batch), log_effects) for batch in cells))
+        flat = sum((summand(design.encode(batch)) for batch in cells), np.zeros(shape)).ravel()
         places = np.flatnonzero(flat)
-        yield pa.record_batch({"place": places, "value": flat[places].astype(np.float64)})
+        yield pa.record_batch({"place": places, "value": flat[places]})
 
-    parts = totals.mapInArrow(task_moments, declare(place=LONG, value=DOUBLE))
+    parts = totals.mapInArrow(task_sum, declare(place=LONG, value=DOUBLE))
     sums = parts.groupBy("place").agg(F.expr("sum(value) AS value")).toArrow()
-    flat = np.zeros(fits * terms * (terms + 2) * width)
-    flat[sums["place"].to_numpy()] = sums["value"].to_numpy()
-    if not np.isfinite(flat).all():
-        raise ConvergenceError("the fit overflowed; look for impossible head counts")
-    return flat.reshape(fits, terms, terms + 2, width)
-
+    summed = np.zeros(shape)
+    summed.flat[sums["place"].to_numpy()] = sums["value"].to_numpy()
+    return summed
 
-def attach_expected(sessions: DataFrame, fit: PoissonFit) -> DataFrame:
-    """Add ``expected``, an array with the session's mean under each resample's fit, drawn or not."""
-    return salted_join(sessions, fit.expected(), fit.spec.keys, "inner")
 
-
-def explode_residuals(scored: DataFrame) -> DataFrame:
-    """A row per session and ``iteration``, with ``expected`` and ``residual``, observed minus expected."""
-    others = [column for column in scored.columns if column != "expected"]
-    per_iteration = scored.selectExpr(*others, "posexplode(expected) AS (iteration, expected)")
-    return per_iteration.selectExpr("*", "head_count - expected AS residual")
+def attach_expected(sessions: DataFrame, fit: PoissonFit, packed: bool = False) -> DataFrame:
+    """Add ``expected``, a vector with the session's mean under each resample's fit, drawn or not."""
+    return salted_join(sessions, fit.expected(packed), fit.spec.keys, "inner")
 
 
 def score_residuals(sessions: DataFrame, fit: PoissonFit) -> DataFrame:
-    """Score every session under every resample's fit."""
-    return explode_residuals(attach_expected(sessions, fit))
+    """A row per session and ``iteration``, with ``expected`` and ``residual``, observed minus expected."""
+    scored = attach_expected(sessions, fit).selectExpr(*sessions.columns, "posexplode(expected) AS (iteration, expected)")
+    return scored.selectExpr("*", "head_count - expected AS residual")
 
 
 def select_replicate(sessions: DataFrame, fit: PoissonFit, iteration: int = 0) -> DataFrame:

@@ -30,7 +30,7 @@ def model_table(fit: PoissonFit) -> DataFrame:
         fit.totals.withColumn("effect", _month_effect(effects))
         .groupingSets([list(CELL), ["room"], ["model_month"]], *CELL, "model_month")
         .agg(
-            F.expr("coalesce(try_divide(sum(observed[0]), sum(sessions * effect)), 0) AS rate"),
+            F.expr("coalesce(try_divide(sum(observed), sum(sessions * effect)), 0) AS rate"),
             F.expr("max(effect) AS effect"),
         )
         .selectExpr(

@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.model import likelihood
-from turnout.model.fit import PoissonFit, summed_moments
-from turnout.model.totals import PER_RESAMPLE, key_schema
+from turnout.model.fit import PoissonFit, sum_over_cells, summed_moments
 from turnout.scale.batches import Batches, run_starts, to_arrays, whole_groups
-from turnout.scale.stacking import stack_columns
-from turnout.schemas import DOUBLE, INT, LONG, TEXT, declare
+from turnout.schemas import DOUBLE, DOUBLES, INT, LONG, TEXT, declare, pick
 
 TERM_KINDS = {"model_month": "month"}
 ESTIMATES = ("coefficient", "std_error", "p_value")
+PER_RESAMPLE = ("drawn", *ESTIMATES)
 COEFFICIENTS = declare(
     iteration=INT, term_kind=TEXT, term=TEXT, sessions=LONG, drawn=LONG, **dict.fromkeys(ESTIMATES, DOUBLE)
 )
@@ -39,7 +38,14 @@ def coefficients(fit: PoissonFit) -> DataFrame:
     observed, _, information = likelihood.unpack(summed_moments(fit.totals, fit.design, fit.log_effects))
     free = ~fit.design.baselines(fit.log_effects).swapaxes(1, 2)
     (covariance,) = likelihood.invert(information, observed * free)
-    return _cell_terms(fit, covariance).unionByName(_shared_terms(fit, covariance)).selectExpr(*COEFFICIENTS.names)
+    entries = f"posexplode(arrays_zip({', '.join(PER_RESAMPLE)})) AS (iteration, entry)"
+    return (
+        _cell_terms(fit, covariance)
+        .unionByName(_shared_terms(fit, covariance))
+        .selectExpr("term_kind", "term", "sessions", entries)
+        .selectExpr("iteration", "term_kind", "term", "sessions", "entry.*")
+        .withColumn("drawn", F.expr("bigint(drawn)"))
+    )
 
 
 def coefficient_summary(replicate_coefficients: DataFrame) -> DataFrame:
@@ -58,12 +64,6 @@ def _estimates(coefficient: np.ndarray, variance: np.ndarray) -> dict[str, pa.Ar
     return dict(zip(ESTIMATES, map(to_arrays, (coefficient, std_error, p_value)), strict=True))
 
 
-def _per_iteration(terms: DataFrame, arrays: tuple[str, ...]) -> DataFrame:
-    others = [column for column in terms.columns if column not in arrays]
-    zipped = terms.selectExpr(*others, f"posexplode(arrays_zip({', '.join(arrays)})) AS (iteration, entry)")
-    return zipped.selectExpr(*others, "iteration", "entry.*")
-
-
 def _cell_terms(fit: PoissonFit, covariance: np.ndarray) -> DataFrame:
     design, log_effects, cell = fit.design, fit.log_effects, fit.spec.cell
 
@@ -78,28 +78,29 @@ def _cell_terms(fit: PoissonFit, covariance: np.ndarray) -> DataFrame:
             with np.errstate(divide="ignore"):
                 estimates = _estimates(np.log(rates), variance)
             volumes = {
-                "sessions": np.add.reduceat(batch["sessions"].to_numpy(), firsts),
+                "sessions": np.add.reduceat(totals.sessions, firsts),
                 "drawn": to_arrays(likelihood.sum_by(totals.cell, totals.drawn)),
             }
             yield pa.record_batch({key: batch[key].take(firsts) for key in cell} | volumes | estimates)
 
-    arrays = ("drawn", *ESTIMATES)
-    schema = declare(key_schema(fit.totals, cell), sessions=LONG, **dict.fromkeys(arrays, PER_RESAMPLE))
-    terms = fit.totals.mapInArrow(estimate, schema).selectExpr(
-        "'cell' AS term_kind", f"concat_ws('|', {', '.join(cell)}) AS term", "sessions", *arrays
+    schema = declare(pick(fit.totals.schema, cell), sessions=LONG, **dict.fromkeys(PER_RESAMPLE, DOUBLES))
+    return fit.totals.mapInArrow(estimate, schema).selectExpr(
+        "'cell' AS term_kind", f"concat_ws('|', {', '.join(cell)}) AS term", "sessions", *PER_RESAMPLE
     )
-    return _per_iteration(terms, arrays).withColumn("drawn", F.expr("bigint(drawn)"))
 
 
 def _shared_terms(fit: PoissonFit, covariance: np.ndarray) -> DataFrame:
     factors, levels = zip(*fit.design.terms, strict=True)
-    labels = {"factor": factors, "term": levels, "term_kind": [TERM_KINDS.get(factor, factor) for factor in factors]}
-    estimates = pa.table(labels | _estimates(fit.log_effects[0], np.einsum("btt->tb", covariance)))
-    volumes = (
-        stack_columns(fit.totals, fit.spec.shared, "factor", "term", carry=["sessions", "drawn"])
-        .selectExpr("factor", "term", "sessions", "posexplode(drawn) AS (iteration, drawn)")
-        .groupBy("factor", "term", "iteration")
-        .agg(F.expr("sum(sessions) AS sessions"), F.expr("bigint(sum(drawn)) AS drawn"))
-    )
-    per_iteration = _per_iteration(fit.totals.sparkSession.createDataFrame(estimates), ESTIMATES)
-    return volumes.join(per_iteration, ["factor", "term", "iteration"]).drop("factor")
+
+    def volume(totals: likelihood.Totals) -> np.ndarray:
+        return totals.by_term(totals.fit, np.column_stack([totals.sessions, totals.drawn]), 1, len(levels))[0]
+
+    volumes = sum_over_cells(fit.totals, fit.design, volume, (len(levels), 1 + fit.width))
+    terms = {
+        "term_kind": [TERM_KINDS.get(factor, factor) for factor in factors],
+        "term": levels,
+        "sessions": volumes[:, 0].astype(np.int64),
+        "drawn": to_arrays(volumes[:, 1:]),
+    }
+    estimates = _estimates(fit.log_effects[0], np.einsum("btt->tb", covariance))
+    return fit.totals.sparkSession.createDataFrame(pa.table(terms | estimates))

@@ -30,6 +30,7 @@ class Totals:
     fit: np.ndarray
     cell: np.ndarray
     terms: np.ndarray
+    sessions: np.ndarray
     drawn: np.ndarray
     observed: np.ndarray
 
@@ -66,19 +67,22 @@ def ratio(numerator: np.ndarray | float, denominator: np.ndarray) -> np.ndarray:
 
 
 def moments(totals: Totals, log_effects: np.ndarray) -> np.ndarray:
-    """Per fit and term: observed attendance, fitted attendance, then a row of the information matrix."""
+    """Per fit and term: observed attendance, fitted attendance, then a row of the information matrix.
+
+    The information is that of the shared terms, less the part that the cells' own rates absorb.
+    """
     fits, terms, width = log_effects.shape
     fitted = totals.fitted(log_effects)
-    information = sum(totals.by_term(totals.fit * terms + term, fitted, fits * terms, terms) for term in totals.terms.T)
-    information = information.reshape(fits, terms, terms, width)
-    margins = np.stack([totals.by_term(totals.fit, totals.observed, fits, terms), np.einsum("fttb->ftb", information)], 2)
+    pairs = (totals.by_term(totals.fit * terms + term, fitted, fits * terms, terms) for term in totals.terms.T)
+    information = sum(pairs).reshape(fits, terms, terms, width)
+    margins = [totals.by_term(totals.fit, totals.observed, fits, terms), np.einsum("fttb->ftb", information).copy()]
 
     absorbed = totals.by_term(totals.cell, fitted, totals.cell[-1] + 1, terms)
     absorbed = ratio(absorbed, np.sqrt(sum_by(totals.cell, fitted))[:, None])
     first_rows = np.flatnonzero(np.diff(totals.fit, prepend=-1))
     for fit, cells in zip(totals.fit[first_rows], np.split(absorbed, totals.cell[first_rows[1:]]), strict=True):
         information[fit] -= np.einsum("csb,ctb->stb", cells, cells)
-    return np.concatenate([margins, information], axis=2)
+    return np.concatenate([np.stack(margins, axis=2), information], axis=2)
 
 
 def unpack(summed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -91,7 +95,7 @@ def invert(information: np.ndarray, observed: np.ndarray) -> np.ndarray:
     """Pseudo-inverse over the terms with attendance. Directions that the data leave open count as 0."""
     scale = ratio(1.0, np.sqrt(observed))
     scale = scale[..., :, None] * scale[..., None, :]
-    curvatures, directions = np.linalg.eigh(information * scale)
+    curvatures, directions = np.linalg.eigh(np.nan_to_num(information * scale))
     reciprocals = ratio(1.0, np.where(curvatures > FLAT_CURVATURE, curvatures, 0.0))
     return (directions * reciprocals[..., None, :]) @ directions.swapaxes(-1, -2) * scale
 
@@ -99,7 +103,10 @@ def invert(information: np.ndarray, observed: np.ndarray) -> np.ndarray:
 def maximise(
     summed_moments: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int, int], factors: int
 ) -> tuple[np.ndarray, bool]:
-    """The maximum-likelihood log effects of all fits and resamples at once, and whether all converged."""
+    """The maximum-likelihood log effects of all fits and resamples at once, and whether all converged.
+
+    A fit whose sums overflow ends as NaN and unconverged, without disturbing the others.
+    """
     observed, fitted, _ = unpack(summed_moments(np.zeros(shape)))
     with np.errstate(divide="ignore"):
         estimate = np.log(ratio(observed, fitted))

@@ -1,7 +1,7 @@
 """Reduce sessions to the totals that a Poisson likelihood depends on.
 
 A totals table has a row per combination of the model's keys, with the number of ``sessions`` and two
-arrays with an entry per resample: how often these sessions were ``drawn``, and the attendance
+vectors with an entry per resample: how often these sessions were ``drawn``, and the attendance
 ``observed`` in those draws. Each pool (room) lies in one partition, sorted by the keys. However busy a
 room is, it has only as many rows as there are time groups and shared levels.
 """
@@ -12,22 +12,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from turnout.model.design import ModelSpec
-from turnout.scale.batches import Batches, add_up_stream, to_arrays, to_matrix
+from turnout.model.draws import WEIGHT_TYPE
+from turnout.scale.batches import Batches, add_up_stream, to_matrix, to_packed
 from turnout.scale.workspace import checkpoint
-from turnout.schemas import DOUBLE, LONG, declare
+from turnout.schemas import LONG, PACKED, declare, pick
 
-PER_RESAMPLE = ArrayType(DOUBLE)
 HEAVY_KEYS_PER_TASK = 512
 
 
-def key_schema(rows: DataFrame, keys: tuple[str, ...]) -> StructType:
-    """The named columns of ``rows`` as a nullable schema."""
-    return declare(**{key: rows.schema[key].dataType for key in keys})
-
-
 def with_all_factors(sessions: DataFrame, spec: ModelSpec) -> DataFrame:
     """The sessions that have a level of every factor; the others cannot be fitted or scored."""
     return sessions.where(" AND ".join(f"{key} IS NOT NULL" for key in spec.keys))
@@ -40,8 +34,8 @@ def plain_totals(sessions: DataFrame, spec: ModelSpec) -> DataFrame:
         .groupBy(*spec.keys)
         .agg(
             F.expr("count(*) AS sessions"),
-            F.expr("array(double(count(*))) AS drawn"),
-            F.expr("array(sum(head_count)) AS observed"),
+            F.expr("double(count(*)) AS drawn"),
+            F.expr("sum(head_count) AS observed"),
         )
     )
 
@@ -52,21 +46,21 @@ def clustered(totals: DataFrame, spec: ModelSpec) -> DataFrame:
 
 
 def resampled_totals(weighted: DataFrame, spec: ModelSpec) -> DataFrame:
-    """Stored totals of sessions that carry an array of ``weights``.
+    """Stored totals of sessions that carry ``weights``, as an array or packed.
 
     Tasks add up before the shuffle and keep their heaviest keys in hand from batch to batch, so a hot
     cell leaves each task as one row.
     """
     keys = spec.keys
-    schema = declare(key_schema(weighted, keys), sessions=LONG, drawn=PER_RESAMPLE, observed=PER_RESAMPLE)
+    schema = declare(pick(weighted.schema, keys), sessions=LONG, drawn=PACKED, observed=PACKED)
 
     def weigh(batch: pa.RecordBatch) -> pa.RecordBatch:
-        drawn = to_matrix(batch["weights"]).astype(np.float64)
+        drawn = to_matrix(batch["weights"], WEIGHT_TYPE).astype(np.float64)
         return (
             batch.select(keys)
             .append_column("sessions", pa.array(np.ones(batch.num_rows, np.int64)))
-            .append_column("drawn", to_arrays(drawn))
-            .append_column("observed", to_arrays(drawn * batch["head_count"].to_numpy()[:, None]))
+            .append_column("drawn", to_packed(drawn))
+            .append_column("observed", to_packed(drawn * batch["head_count"].to_numpy()[:, None]))
         )
 
     def heaviest(sums: pa.RecordBatch) -> np.ndarray:

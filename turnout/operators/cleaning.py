@@ -112,6 +112,13 @@ def prepare_sessions(schedule: DataFrame, controls: Controls, settings: RunSetti
     return clean_sessions(in_window, controls, settings.week_mode).selectExpr(*PREPARED_COLUMNS)
 
 
+def stand_in_sessions(schedule: DataFrame, controls: Controls, settings: RunSettings) -> DataFrame:
+    """The sessions of a run that only a stand-in keeps out of the model, with ``stood_in_for``."""
+    covered = scan_schedule_window(schedule, settings.window).where("sub_for IS NOT NULL")
+    as_planned = covered.withColumnRenamed("sub_for", "stood_in_for").selectExpr("*", "string(NULL) AS sub_for")
+    return clean_sessions(as_planned, controls, settings.week_mode).where(SCORABLE)
+
+
 def excluded_class_impact(catalog: DataFrame, schedule: DataFrame) -> DataFrame:
     """Per barred class name: the catalogue entries for and against rating it, and its sessions."""
     barred = (

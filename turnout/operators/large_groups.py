@@ -7,7 +7,7 @@ with its count. Clamping keeps the order, so the median of these is the group's,
 residual in a hundred is ever shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from turnout.model.totals import PER_RESAMPLE
 from turnout.scale.batches import Batches, single_groups, to_arrays, to_matrix
 from turnout.scale.joins import lookup_join
 from turnout.scale.quantiles import exact_quantiles, order_statistics
 from turnout.scale.workspace import checkpoint
-from turnout.schemas import DOUBLE, LONG, declare
+from turnout.schemas import DOUBLE, DOUBLES, LONG, declare, pick
 
 SAMPLES_PER_PART = 512
 
@@ -28,15 +27,16 @@ MERGEABLE = ("residual_sum", "expected_sum", "lowest", "highest")
 PART_SUMMARY = declare(
     group_no=LONG,
     sessions=LONG,
-    **dict.fromkeys(MERGEABLE, PER_RESAMPLE),
-    residual=ArrayType(DOUBLE),
+    **dict.fromkeys(MERGEABLE, DOUBLES),
+    residual=DOUBLES,
     stands_for=ArrayType(LONG),
 )
-CLAMPED = declare(group_no=LONG, residual=DOUBLE, stands_for=LONG)
+WEIGHTED = declare(residual=DOUBLE, stands_for=LONG)
+CLAMPED = declare(declare(group_no=LONG), WEIGHTED)
 
 
 def summarise_large_groups(scored: DataFrame, interval: tuple[float, float]) -> DataFrame:
-    """The measures per ``group_no`` of sessions with a ``head_count`` and an ``expected`` array."""
+    """The measures per ``group_no`` of sessions with a ``head_count`` and an ``expected`` vector."""
     scored = checkpoint(scored.select("group_no", "head_count", "expected"))
     parts = checkpoint(scored.mapInArrow(_summarise_parts, PART_SUMMARY))
     attendance = exact_quantiles(scored, ["group_no"], "head_count", {"median_attendance": 0.5}).selectExpr(
@@ -45,24 +45,40 @@ def summarise_large_groups(scored: DataFrame, interval: tuple[float, float]) ->
     return attendance.join(_medians(scored, parts), "group_no").join(_spread(parts, interval), "group_no")
 
 
-def _parts(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def estimate_residual_quantiles(scored: DataFrame, key: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """Quantiles per ``key`` from the samples alone: one scan, with a rank error under 1 / ``SAMPLES_PER_PART``."""
+
+    def sample_parts(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for rows, residuals in _parts(batches, key):
+            samples = _samples(residuals)
+            yield pa.record_batch({key: pa.repeat(rows[key][0], len(samples["residual"]))} | samples)
+
+    samples = checkpoint(scored.mapInArrow(sample_parts, declare(pick(scored.schema, [key]), WEIGHTED)))
+    return exact_quantiles(samples, [key], "residual", quantiles, "stands_for", few_values=False).select(key, *quantiles)
+
+
+def _parts(batches: Batches, key: str = "group_no") -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """The rows that one batch holds of one group, with their residuals as sessions x resamples."""
     for batch in batches:
-        for rows in single_groups([batch.sort_by("group_no")], ["group_no"]):
+        for rows in single_groups([batch.sort_by(key)], [key]):
             yield rows, rows["head_count"].to_numpy()[:, None] - to_matrix(rows["expected"])
 
 
+def _samples(residuals: np.ndarray) -> dict[str, np.ndarray]:
+    """Cut the sorted residuals into equal runs, and let the largest of each stand for its run."""
+    step = -(-residuals.size // SAMPLES_PER_PART)
+    run_ends = np.minimum(np.arange(step, residuals.size + step, step), residuals.size)
+    return {"residual": np.sort(residuals, axis=None)[run_ends - 1], "stands_for": np.diff(run_ends, prepend=0)}
+
+
 def _summarise_parts(batches: Batches) -> Iterator[pa.RecordBatch]:
     for rows, residuals in _parts(batches):
-        step = -(-residuals.size // SAMPLES_PER_PART)
-        run_ends = np.minimum(np.arange(step, residuals.size + step, step), residuals.size)
         arrays = {
             "residual_sum": residuals.sum(axis=0),
             "expected_sum": to_matrix(rows["expected"]).sum(axis=0),
             "lowest": residuals.min(axis=0),
             "highest": residuals.max(axis=0),
-            "residual": np.sort(residuals, axis=None)[run_ends - 1],
-            "stands_for": np.diff(run_ends, prepend=0),
+            **_samples(residuals),
         }
         counts = {"group_no": rows["group_no"][:1], "sessions": [rows.num_rows]}
         yield pa.record_batch(counts | {name: to_arrays(values[None]) for name, values in arrays.items()})

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.numbers import lift
-from turnout.model.fit import PoissonFit, score_residuals
+from turnout.model.fit import PoissonFit, attach_expected
+from turnout.operators.large_groups import estimate_residual_quantiles
 from turnout.operators.summaries import summarise_residuals
 
-SKETCH_ACCURACY = 1_000
-
 
 def class_slot_performance(sessions: DataFrame, fit: PoissonFit) -> DataFrame:
     """Per class and time slot across the chain: attendance, its lift over expectation and the median residual."""
@@ -28,11 +27,11 @@ def class_slot_performance(sessions: DataFrame, fit: PoissonFit) -> DataFrame:
     )
 
 
-def instructor_lift(scored: DataFrame) -> DataFrame:
-    """Per branch and instructor: observed and expected attendance, and their ratio."""
+def instructor_lift(scored: DataFrame, instructor: str = "instructor") -> DataFrame:
+    """Per branch and instructor: observed and expected attendance of the scored sessions, and their ratio."""
     return (
-        scored.where("instructor IS NOT NULL")
-        .groupBy("branch_id", "instructor")
+        scored.where(f"{instructor} IS NOT NULL AND expected IS NOT NULL")
+        .groupBy("branch_id", instructor)
         .agg(
             F.expr("count(*) AS sessions"),
             F.expr("sum(head_count) AS observed_total"),
@@ -43,14 +42,10 @@ def instructor_lift(scored: DataFrame) -> DataFrame:
 
 
 def report_overall_approx(sessions: DataFrame, fit: PoissonFit) -> DataFrame:
-    """Per week: exact volumes, and residual quantiles from one pass with a rank error of 1 / ``SKETCH_ACCURACY``."""
+    """Per week: exact volumes, and residual quantiles estimated in one pass that stores no residuals."""
     volumes = sessions.groupBy("week_key").agg(
         F.expr("count(*) AS num_classes"), F.expr("sum(head_count) AS total_attendance")
     )
-    spread = (
-        score_residuals(sessions, fit)
-        .groupBy("week_key")
-        .agg(F.expr(f"percentile_approx(residual, array(0.1D, 0.5D, 0.9D), {SKETCH_ACCURACY}) AS spread"))
-        .selectExpr("week_key", "spread[0] AS residual_p10", "spread[1] AS mar", "spread[2] AS residual_p90")
-    )
+    scored = attach_expected(sessions, fit, packed=True).select("week_key", "head_count", "expected")
+    spread = estimate_residual_quantiles(scored, "week_key", {"residual_p10": 0.1, "mar": 0.5, "residual_p90": 0.9})
     return volumes.join(spread, "week_key")

@@ -16,20 +16,22 @@ the residuals and the measures together. Groups too large for a task are summari
 
 import math
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.model.fit import PoissonFit, attach_expected
-from turnout.model.totals import key_schema, with_all_factors
+from turnout.model.totals import with_all_factors
 from turnout.operators.large_groups import summarise_large_groups
 from turnout.scale.batches import run_starts, to_matrix
 from turnout.scale.joins import lookup_join
 from turnout.scale.stacking import Grains, grain_keys, stack_grains
 from turnout.scale.workspace import checkpoint, task_count
-from turnout.schemas import DOUBLE, REPORT_MEASURES, declare
+from turnout.schemas import DOUBLE, REPORT_MEASURES, declare, pick
 
 INTERVAL = (0.05, 0.95)
 MEASURES = declare(REPORT_MEASURES, mar_mean=DOUBLE, expected_total=DOUBLE)
@@ -44,77 +46,96 @@ def summarise_residuals(sessions: DataFrame, fit: PoissonFit, grains: Grains) ->
     A session that lacks a key is left out of that grain only. ``sessions`` may be any part of the
     fitted sessions; it is read several times and should be stored.
     """
-    keys = ["grain", *grain_keys(grains)]
-    carried = ["session_id", "head_count", "branch_id AS _branch", *(f"{key} AS _{key}" for key in fit.spec.keys)]
-    members = stack_grains(with_all_factors(sessions, fit.spec), grains, carried)
-
-    # A branch's groups share their predictions, so they stay together unless the branch is large.
-    within_branch = all("branch_id" in grain for grain in grains.values())
-    by_group = f"xxhash64({', '.join(keys)})"
-    members = members.withColumn("_home", F.expr("xxhash64(_branch)" if within_branch else by_group))
-    rows, crowded = _crowded_homes(members, MAX_SESSIONS_TOGETHER * (len(grains) if within_branch else 1))
-    if crowded is not None and within_branch:
-        members = lookup_join(members, crowded, ["_home"], "left")
-        members = members.withColumn("_home", F.expr(f"IF(_crowded, {by_group}, _home)"))
-        _, crowded = _crowded_homes(members.where("_crowded"), MAX_SESSIONS_TOGETHER)
-        members = members.drop("_crowded")
-    if crowded is None:
-        return _summarise_in_shards(members, fit, keys, rows)
-    members = lookup_join(members, crowded, ["_home"], "left")
-    ordinary = _summarise_in_shards(members.where("_crowded IS NULL"), fit, keys, rows)
-    return ordinary.unionByName(_summarise_across_tasks(members.where("_crowded"), fit, keys))
-
-
-def _crowded_homes(members: DataFrame, limit: int) -> tuple[int, DataFrame | None]:
-    """The number of rows, and the homes with more than ``limit`` of them, if there are any."""
-    sizes = checkpoint(members.groupBy("_home").count())
-    rows, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").collect()[0]
-    return rows, sizes.where(f"count > {limit}").selectExpr("_home", "true AS _crowded") if largest > limit else None
-
-
-def _summarise_in_shards(members: DataFrame, fit: PoissonFit, keys: Sequence[str], rows: int) -> DataFrame:
-    factors = [f"_{key}" for key in fit.spec.keys]
+    factors = _factor_columns(fit)
+    copies = [f"{key} AS {factor}" for key, factor in zip(fit.spec.keys, factors, strict=True)]
+    left = with_all_factors(sessions, fit.spec).selectExpr(*grain_keys(grains), "session_id", "head_count", *copies)
+    sharded, rows = [], 0
+
+    # An ordinary branch goes to one shard as a whole: each session is sent once for all grains, with a
+    # null grain, and so is each prediction. Other sessions are sent once per grain, group by group.
+    if all("branch_id" in keys for keys in grains.values()):
+        branches, rows, left = _set_crowded_aside(left, ["branch_id"])
+        sharded.append(branches.selectExpr("*", "string(NULL) AS grain"))
+    if left is not None:
+        stacked = stack_grains(left, grains, carry=["session_id", "head_count", *factors])
+        groups, more_rows, left = _set_crowded_aside(stacked, ["grain", *grain_keys(grains)])
+        sharded.append(groups)
+        rows += more_rows
+
+    summary = _summarise_in_shards(reduce(DataFrame.unionByName, sharded), fit, grains, rows)
+    return summary if left is None else summary.unionByName(_summarise_across_tasks(left, fit, grains))
+
+
+def _factor_columns(fit: PoissonFit) -> list[str]:
+    """Names for the model's keys that cannot clash with those of a grain."""
+    return [f"_{key}" for key in fit.spec.keys]
+
+
+def _set_crowded_aside(members: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int, DataFrame | None]:
+    """Hash ``keys`` into ``_home``. Returns the rows of homes that fit a shard, their number, and any others."""
+    members = members.withColumn("_home", F.expr(f"xxhash64({', '.join(keys)})"))
+    sizes = checkpoint(members.groupBy("_home").count().selectExpr("*", f"count > {MAX_SESSIONS_TOGETHER} AS crowded"))
+    rows, any_crowded = sizes.selectExpr("coalesce(sum(IF(crowded, 0, count)), 0)", "bool_or(crowded)").collect()[0]
+    if not any_crowded:
+        return members, rows, None
+    flagged = lookup_join(members, sizes.where("crowded").drop("count"), ["_home"], "left")
+    return flagged.where("crowded IS NULL").drop("crowded"), rows, flagged.where("crowded").drop("crowded")
+
+
+def _summarise_in_shards(members: DataFrame, fit: PoissonFit, grains: Grains, rows: int) -> DataFrame:
+    keys, factors = ["grain", *grain_keys(grains)], _factor_columns(fit)
+    schema = declare(pick(members.schema, keys), MEASURES)
+    if rows == 0:
+        return members.sparkSession.createDataFrame([], schema)
+
     tasks = task_count(members.sparkSession, rows)
-    shards = tasks * max(1, math.ceil(rows / (tasks * SHARD_ROWS)))
-    shard = f"int(pmod(_home, {shards}L))"
+    shard = f"int(pmod(_home, {tasks * math.ceil(rows / (tasks * SHARD_ROWS))}L))"
     predictions = (
         members.selectExpr(f"{shard} AS _for_shard", *factors)
         .distinct()
-        .join(fit.expected().toDF(*factors, "expected").hint("merge"), factors)
-        .selectExpr("_for_shard", *(f"{factor} AS {factor}" for factor in factors), "expected")
+        .join(fit.expected(packed=True).toDF(*factors, "expected").hint("merge"), factors)
+        .toDF(*factors, "_for_shard", "expected")
     )
-    sessions = members.selectExpr(f"{shard} AS _shard", *keys, *factors, "head_count")
     return (
-        sessions.repartitionById(tasks, "_shard")
+        members.selectExpr(f"{shard} AS _shard", *keys, *factors, "head_count")
+        .repartitionById(tasks, "_shard")
         .groupBy("_shard")
         .cogroup(predictions.repartitionById(tasks, "_for_shard").groupBy("_for_shard"))
-        .applyInArrow(_shard_summary(keys, factors), declare(key_schema(sessions, tuple(keys)), MEASURES))
+        .applyInArrow(_shard_summary(grains, factors), schema)
     )
 
 
-def _shard_summary(keys: Sequence[str], factors: list[str]) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    names = MEASURES.names
-
+def _shard_summary(grains: Grains, factors: list[str]) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def summarise(sessions: pa.Table, predictions: pa.Table) -> pa.Table:
         numbered = predictions.select(factors).append_column("prediction", pa.array(np.arange(predictions.num_rows)))
-        sessions = sessions.join(numbered, factors, use_threads=False).sort_by([(key, "ascending") for key in keys])
-        (sessions,) = sessions.combine_chunks().to_batches()
-        expected, prediction = to_matrix(predictions["expected"]), sessions["prediction"].to_numpy()
-        head_counts = sessions["head_count"].to_numpy()
-
-        starts = run_starts(sessions, keys)
-        sizes = np.diff(starts, append=sessions.num_rows)
-        measures = {name: np.empty(len(starts)) for name in names} | {"num_classes": sizes}
-        for size in np.unique(sizes):
-            groups = np.flatnonzero(sizes == size)
-            rows = starts[groups, None] + np.arange(size)
-            for name, values in _measures(head_counts[rows], expected[prediction[rows]]).items():
-                measures[name][groups] = values
-        return pa.table({key: sessions[key].take(starts) for key in keys} | measures)
+        sessions, expected = sessions.join(numbered, factors, use_threads=False), to_matrix(predictions["expected"])
+        summaries = []
+        for grain, keys in grains.items():
+            sent_for_grain = pc.equal(sessions["grain"], grain).fill_null(True)
+            members = sessions.select([*keys, "head_count", "prediction"]).filter(sent_for_grain).drop_null()
+            summary = _summarise_groups(members, keys, expected)
+            summaries.append(summary.append_column("grain", pa.repeat(grain, len(summary)).cast(sessions["grain"].type)))
+        return pa.concat_tables(summaries, promote_options="default")
 
     return summarise
 
 
+def _summarise_groups(members: pa.Table, keys: Sequence[str], expected: np.ndarray) -> pa.Table:
+    """The keys and measures of whole groups. Groups of equal size are worked out together."""
+    members = members.sort_by([(key, "ascending") for key in keys])
+    members = pa.record_batch({name: members[name].combine_chunks() for name in members.column_names})
+    head_counts, prediction = members["head_count"].to_numpy(), members["prediction"].to_numpy()
+    starts = run_starts(members, keys)
+    sizes = np.diff(starts, append=members.num_rows)
+    measures = {name: np.empty(len(starts)) for name in MEASURES.names} | {"num_classes": sizes}
+    for size in np.unique(sizes):
+        groups = np.flatnonzero(sizes == size)
+        rows = starts[groups, None] + np.arange(size)
+        for name, values in _measures(head_counts[rows], expected[prediction[rows]]).items():
+            measures[name][groups] = values
+    return pa.table({key: members[key].take(starts) for key in keys} | measures)
+
+
 def _measures(head_counts: np.ndarray, expected: np.ndarray) -> dict[str, np.ndarray]:
     """The measures of equally large groups. ``expected`` is groups x sessions x resamples."""
     residuals = head_counts[:, :, None] - expected
@@ -140,12 +161,14 @@ def _quantiles(values: np.ndarray, shares: Sequence[float]) -> list[np.ndarray]:
     return list((below + (above - below) * np.mod(ranks, 1)).T)
 
 
-def _summarise_across_tasks(members: DataFrame, fit: PoissonFit, keys: Sequence[str]) -> DataFrame:
-    """Groups get a number first, so that no text is repeated for every resample."""
-    members = members.withColumn("_keys", F.struct(*keys))
+def _summarise_across_tasks(members: DataFrame, fit: PoissonFit, grains: Grains) -> DataFrame:
+    """Groups get a number first, so that their keys, some of them null, stay out of the joins."""
+    members = members.withColumn("_keys", F.struct("grain", *grain_keys(grains)))
     groups = checkpoint(members.select("_keys").distinct().withColumn("group_no", F.monotonically_increasing_id()))
-    sessions = lookup_join(members, groups, ["_keys"], "inner").selectExpr(
-        "group_no", "session_id", "head_count", *(f"_{key} AS {key}" for key in fit.spec.keys)
+    sessions = (
+        lookup_join(members, groups, ["_keys"], "inner")
+        .selectExpr("group_no", "session_id", "head_count", *_factor_columns(fit))
+        .toDF("group_no", "session_id", "head_count", *fit.spec.keys)
     )
-    summary = summarise_large_groups(attach_expected(sessions, fit), INTERVAL)
+    summary = summarise_large_groups(attach_expected(sessions, fit, packed=True), INTERVAL)
     return summary.join(groups, "group_no").selectExpr("_keys.*", *MEASURES.names)

@@ -58,7 +58,8 @@ def fit_model(sessions: DataFrame, resampling: Resampling | None, spec: ModelSpe
     """Fit once per resample, or just once if there is no resampling."""
     if resampling is None:
         return fit_poisson(sessions, spec)
-    weighted = bootstrap_weights(sessions.selectExpr("session_id", "head_count", *spec.keys), resampling, spec.keys)
+    needed = sessions.selectExpr("session_id", "head_count", *spec.keys)
+    weighted = bootstrap_weights(needed, resampling, spec.keys, packed=True)
     return fit_poisson_replicates(weighted, resampling.replicates, spec)
 
 

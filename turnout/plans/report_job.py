@@ -9,7 +9,7 @@ A job writes under its output folder::
 
 import logging
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from enum import StrEnum
 from functools import partial
 from itertools import batched
@@ -24,10 +24,9 @@ from turnout.plans.modelling import Analysis, ModelInput, analyse, select_model_
 from turnout.scale.concurrency import side_by_side
 from turnout.settings import RunSettings
 from turnout.sources.holidays import us_federal_holidays
+from turnout.sources.inputs import Source
 from turnout.sources.report_store import ReportStore
-from turnout.sources.schedule import read_schedule
 from turnout.sources.snapshots import SnapshotTable
-from turnout.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -50,16 +49,16 @@ class Locations:
     rules: str
     output: str
     holidays: str | None = None
-    file_format: str = "parquet"
+    source: Source = field(default_factory=Source)
 
     def controls(self, spark: SparkSession) -> Controls:
         if self.holidays is None:
             holidays = us_federal_holidays(spark)
         else:
-            holidays = read_table(spark, self.holidays, schemas.HOLIDAYS, self.file_format)
+            holidays = self.source.read(spark, self.holidays, schemas.HOLIDAYS)
         return Controls(
-            catalog=read_table(spark, self.catalog, schemas.CATALOG, self.file_format),
-            rules=read_table(spark, self.rules, schemas.CLEANING_RULES, self.file_format),
+            catalog=self.source.read(spark, self.catalog, schemas.CATALOG),
+            rules=self.source.read(spark, self.rules, schemas.CLEANING_RULES),
             holidays=holidays,
         )
 
@@ -113,7 +112,7 @@ def catch_up(
 
 def _analyse_and_record(spark: SparkSession, locations: Locations, settings: RunSettings) -> Analysis:
     window = settings.window
-    schedule = read_schedule(spark, locations.schedule, locations.file_format)
+    schedule = locations.source.read_schedule(spark, locations.schedule)
     controls = locations.controls(spark)
 
     model_input = select_model_input(schedule, controls, settings)

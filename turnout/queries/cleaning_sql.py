@@ -28,15 +28,15 @@ matches AS MATERIALIZED (
 )"""
 
 PREPARED = f"""{FEATURED}, {RULE_MATCHES},
-judged AS MATERIALIZED (
+tested AS (
     SELECT *,
-        CASE WHEN NOT ({LIVE}) THEN 'live'
-             WHEN head_count = 0 AND NOT ({BUSINESS_DAY}) THEN 'closed_day'
+        CASE WHEN head_count = 0 AND NOT ({BUSINESS_DAY}) THEN 'closed_day'
              WHEN class_name IN (SELECT class_name FROM class_catalog WHERE NOT cal_performance) THEN 'catalog'
              WHEN isfinite(head_count) IS NOT TRUE THEN 'head_count'
-             WHEN session_id IN (SELECT session_id FROM matches) THEN 'keyword' END AS failed
+             WHEN session_id IN (SELECT session_id FROM matches) THEN 'keyword' END AS failed_if_live
     FROM featured
 ),
+judged AS MATERIALIZED (SELECT *, CASE WHEN {LIVE} THEN failed_if_live ELSE 'live' END AS failed FROM tested),
 prepared AS MATERIALIZED (SELECT session_id, {SESSION_COLUMNS} FROM judged WHERE failed IS NULL AND {IN_WINDOW})"""
 
 

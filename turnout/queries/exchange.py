@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.plans import ingest
-from turnout.queries.folder import read
+from turnout.queries.folder import DataFolder, read
 from turnout.scale.workspace import fresh_folder
 from turnout.schemas import SCHEDULE, SESSION_DOCUMENT
 from turnout.sources import documents, export
@@ -11,14 +11,14 @@ from turnout.sources import documents, export
 
 def scan_collection(spark: SparkSession, folder: str) -> DataFrame:
     """Load the schedule export into a typed table, quarantine its bad lines, and return the table."""
-    output = fresh_folder(spark, "output")
-    table = ingest.load_documents(read(spark, folder, "schedule_documents"), f"{output}/schedule", f"{output}/quarantine")
+    lines, output = DataFolder(spark, folder).export_lines(), fresh_folder(spark, "output")
+    table = ingest.load_documents(lines, f"{output}/schedule", f"{output}/quarantine")
     return table.read().selectExpr(*SESSION_DOCUMENT.names)
 
 
 def document_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The fields and value types that the export really holds, to catch schema drift."""
-    return documents.document_field_profile(read(spark, folder, "schedule_documents"))
+    return documents.document_field_profile(DataFolder(spark, folder).export_lines())
 
 
 def merge_session_updates(spark: SparkSession, folder: str) -> DataFrame:

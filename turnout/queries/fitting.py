@@ -6,11 +6,12 @@ from turnout.model import branches, comparison, factors, fit, forecast
 from turnout.model.class_effects import fit_class_effects
 from turnout.model.design import BASE_MODEL
 from turnout.model.inference import ESTIMATES, coefficients
-from turnout.operators import performance
-from turnout.operators.cleaning import upcoming_sessions
+from turnout.operators import diagnostics, performance
+from turnout.operators.cleaning import stand_in_sessions, upcoming_sessions
 from turnout.operators.features import add_calendar_keys, add_time_slots
-from turnout.queries.folder import DEFAULT_RUN, modelled, read
-from turnout.scale.workspace import fresh_folder
+from turnout.operators.outliers import drop_removed_classes
+from turnout.queries.folder import DEFAULT_RUN, DataFolder, modelled, read
+from turnout.scale.workspace import checkpoint, fresh_folder
 from turnout.settings import RunSettings
 from turnout.sources.snapshots import publish
 
@@ -74,3 +75,24 @@ def forecast_upcoming_sessions(spark: SparkSession, folder: str, settings: RunSe
     upcoming = upcoming_sessions(read(spark, folder, "class_sessions"), settings.window)
     predicted = forecast.predict(add_time_slots(add_calendar_keys(upcoming)), forecast.load_model(spark, model_path))
     return predicted.select("session_id", "basis", "expected")
+
+
+def stand_in_attendance(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
+    """How attendance holds up when each instructor is away: the sessions that the report leaves out, scored."""
+    data = DataFolder(spark, folder)
+    model_input = data.model_input(settings)
+    model = checkpoint(forecast.model_table(fit.fit_poisson(model_input.sessions)))
+    covered = drop_removed_classes(stand_in_sessions(data.schedule(), data.controls(), settings), model_input.removed)
+    return performance.instructor_lift(forecast.predict(checkpoint(covered), model), instructor="stood_in_for")
+
+
+def branch_dispersion(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
+    """How much each branch's attendance scatters beyond the model, and so how far p-values overstate."""
+    sessions = modelled(spark, folder, settings)
+    return diagnostics.branch_dispersion(fit.select_replicate(sessions, fit.fit_poisson(sessions)))
+
+
+def suspect_head_counts(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
+    """Likely typos among the modelled head counts, to be corrected before a report is published."""
+    sessions = modelled(spark, folder, settings)
+    return diagnostics.suspect_head_counts(fit.select_replicate(sessions, fit.fit_poisson(sessions)))

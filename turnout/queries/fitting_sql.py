@@ -1,6 +1,6 @@
 """The single-fit queries in DuckDB SQL. These fit by iterative proportional fitting, not by Newton's method."""
 
-from turnout.queries.cleaning_sql import LIVE, MODELLED, WINDOW_END
+from turnout.queries.cleaning_sql import IN_WINDOW, LIVE, MODELLED, WINDOW_END
 
 SWEEPS = 200
 TIME = "hour_group || '|' || weekday_group"
@@ -115,3 +115,37 @@ WITH {FITTED}, upcoming AS (SELECT * FROM featured WHERE start_time_local > {WIN
 {predicted("fitted", "upcoming")}
 SELECT session_id, basis, expected FROM predicted
 """
+
+STAND_IN_ATTENDANCE = f"""
+WITH {FITTED},
+covered AS (
+    SELECT * FROM judged ANTI JOIN removed USING (class_name)
+    WHERE {IN_WINDOW} AND sub_for IS NOT NULL AND canceled IS NOT TRUE AND deleted IS NOT TRUE
+        AND failed_if_live IS NULL AND head_count >= 0
+),
+{predicted("fitted", "covered")}
+SELECT branch_id, sub_for AS stood_in_for, count(*) AS sessions,
+    sum(head_count) AS observed_total, sum(expected) AS expected_total,
+    CASE WHEN expected_total >= 1e-6 THEN observed_total / expected_total END AS lift
+FROM predicted WHERE basis != 'none' GROUP BY branch_id, sub_for
+"""
+
+BRANCH_DISPERSION = f"""
+WITH {FITTED}
+SELECT branch_id, count(*) AS sessions, count(DISTINCT {CELL}) AS cells,
+    sum(pow(residual, 2) / expected) AS pearson_chi2, pearson_chi2 / nullif(sessions - cells, 0) AS dispersion
+FROM fitted WHERE expected >= 1e-6 GROUP BY branch_id
+"""
+
+SUSPECT_HEAD_COUNTS = f"""
+WITH {FITTED}
+SELECT session_id, branch_id, week_key, class_name, instructor, head_count,
+    second_effect * sum(head_count) OVER rest / nullif(sum(second_effect) OVER rest, 0) AS usual,
+    count(*) OVER rest AS peers
+FROM fitted
+WINDOW rest AS (
+    PARTITION BY {CELL}
+    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
+)
+QUALIFY peers >= 3 AND head_count > 4 * usual AND head_count > usual + 20
+"""

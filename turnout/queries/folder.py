@@ -10,7 +10,7 @@ from turnout.plans.modelling import ModelInput, select_model_input, stored_prepa
 from turnout.plans.report_job import Locations
 from turnout.scale.workspace import fresh_folder
 from turnout.settings import RunSettings, RunWindow
-from turnout.sources.schedule import read_schedule
+from turnout.sources.inputs import Source
 from turnout.sources.streams import replay_table
 from turnout.sources.tables import read_table
 
@@ -46,7 +46,10 @@ class DataFolder:
 
     def schedule(self) -> DataFrame:
         """The sessions as the report job reads them."""
-        return read_schedule(self.spark, self.path("class_sessions"))
+        return Source().read_schedule(self.spark, self.path("class_sessions"))
+
+    def export_lines(self) -> DataFrame:
+        return Source().read_lines(self.spark, self.path("schedule_documents"))
 
     def controls(self) -> Controls:
         return Controls(self.read("class_catalog"), self.read("cleaning_rules"), self.read("holiday_calendar"))

@@ -1,7 +1,9 @@
 """Helpers for tasks that work on Arrow batches.
 
-Resampled quantities travel as one array per row, with an entry for each resample, rather than as one
-row per resample. That keeps keys out of the shuffles and lets a task treat a batch as a matrix.
+Resampled quantities travel as one vector per row, with an entry for each resample, rather than as one
+row per resample. That keeps keys out of the shuffles and lets a task treat a batch as a matrix. Vectors
+that Spark must look into are arrays. Those it only carries from task to task are packed into bytes,
+which it copies in one piece instead of entry by entry.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -18,11 +20,27 @@ cloudpickle.register_pickle_by_value(turnout)
 Batches = Iterable[pa.RecordBatch]
 
 
-def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long arrays as a rows x entries matrix."""
+def to_matrix(column: pa.Array | pa.ChunkedArray, packed_as: type = np.float64) -> np.ndarray:
+    """A non-empty column of arrays, packed vectors or single numbers as a rows x entries matrix."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    return column.flatten().to_numpy().reshape(len(column), -1)
+    if _is_packed(column):
+        width = len(column[0].as_py())
+        fixed = column.cast(pa.binary(width))
+        entries = np.frombuffer(fixed.buffers()[1].slice(fixed.offset * width, len(fixed) * width), packed_as)
+    else:
+        entries = (column.flatten() if pa.types.is_list(column.type) else column).to_numpy()
+    return entries.reshape(len(column), -1)
+
+
+def to_packed(matrix: np.ndarray) -> pa.BinaryArray:
+    """A matrix as a column with one packed vector per row."""
+    data = pa.py_buffer(np.ascontiguousarray(matrix))
+    return pa.Array.from_buffers(pa.binary(matrix.shape[1] * matrix.itemsize), len(matrix), [None, data]).cast("binary")
+
+
+def _is_packed(column: pa.Array) -> bool:
+    return pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type)
 
 
 def to_arrays(matrix: np.ndarray) -> pa.ListArray:
@@ -69,7 +87,7 @@ def single_groups(batches: Batches, keys: Sequence[str]) -> Iterator[pa.RecordBa
 
 
 def add_up(batch: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
-    """One row per key, in key order, with every other column summed; arrays are summed entry by entry."""
+    """One row per key, in key order, with every other column summed; packed vectors entry by entry."""
     batch = batch.sort_by([(key, "ascending") for key in keys])
     starts = run_starts(batch, keys)
 
@@ -77,8 +95,8 @@ def add_up(batch: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
         column = batch[name]
         if name in keys:
             return column.take(starts)
-        if pa.types.is_list(column.type):
-            return to_arrays(np.add.reduceat(to_matrix(column), starts))
+        if _is_packed(column):
+            return to_packed(np.add.reduceat(to_matrix(column), starts))
         return pa.array(np.add.reduceat(column.to_numpy(), starts))
 
     return pa.record_batch([reduced(name) for name in batch.schema.names], schema=batch.schema)

@@ -1,6 +1,10 @@
 """Declared schemas of the tables that the library reads and publishes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -20,6 +24,8 @@ LONG = LongType()
 DOUBLE = DoubleType()
 DATE = DateType()
 LOCAL_TIME = TimestampNTZType()
+DOUBLES = ArrayType(DOUBLE)
+PACKED = BinaryType()
 
 
 def declare(*bases: StructType, **columns: DataType) -> StructType:
@@ -28,6 +34,11 @@ def declare(*bases: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def pick(schema: StructType, names: Sequence[str]) -> StructType:
+    """The named columns of a schema, all nullable."""
+    return declare(**{name: schema[name].dataType for name in names})
+
+
 SESSION_DOCUMENT = declare(
     session_id=TEXT,
     start_time_local=LOCAL_TIME,

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnout.schemas import DOCUMENT_LINES, LONG, SESSION_DOCUMENT, SESSION_UPDATES, declare
 from turnout.sources.snapshots import SnapshotTable
-from turnout.sources.tables import read_table, spread_out
 from turnout.sources.upserts import UpsertTable
 
 VERSIONED_SESSIONS = declare(SESSION_UPDATES, line_no=LONG)
@@ -32,11 +31,3 @@ def as_versions(sessions: DataFrame) -> DataFrame:
 def quarantine_table(spark: SparkSession, path: str) -> UpsertTable:
     """The unreadable lines of an export, each once."""
     return UpsertTable(SnapshotTable(spark, path, DOCUMENT_LINES), ("line_no",), ("line_no",))
-
-
-def read_schedule(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """The sessions at ``path``, be it a maintained schedule table or plain files."""
-    maintained = schedule_table(spark, path)
-    if maintained.exists():
-        return maintained.read().selectExpr(*SESSION_DOCUMENT.names)
-    return spread_out(read_table(spark, path, SESSION_DOCUMENT, file_format), "session_id")

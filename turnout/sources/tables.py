@@ -34,20 +34,22 @@ def check_schema(found: StructType, declared: StructType, table: str) -> None:
 
 def read_table(
     spark: SparkSession,
-    path: str,
+    location: str,
     schema: StructType,
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
+    located_by: str | None = None,
 ) -> DataFrame:
     """Read the declared columns of a table in any format that Spark has a reader for.
 
     Spark would fill a missing column with nulls, which here would silently empty the report. So formats
     that carry a schema are checked first. In schemaless ones, such as JSON, an absent field is null.
+    ``location`` is a path, or the value of the reader option ``located_by``.
     """
-    reader = spark.read.format(file_format).options(**(options or {}))
+    reader = spark.read.format(file_format).options(**(options or {})).option(located_by or "path", location)
     if file_format in SELF_DESCRIBING_FORMATS:
-        check_schema(reader.load(path).schema, schema, path)
-    return reader.schema(schema).load(path)
+        check_schema(reader.load().schema, schema, location)
+    return reader.schema(schema).load()
 
 
 def spread_out(table: DataFrame, key: str) -> DataFrame:
