@@ -13,11 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from turnout import schemas
-from turnout.operators.cleaning import PREPARED_COLUMNS, Controls
+from turnout.operators.cleaning import Controls
 from turnout.queries.folder import TABLES
-from turnout.streaming.preparation import PREPARED_HISTORY
 
-MODELLED = StructType([PREPARED_HISTORY[name] for name in PREPARED_COLUMNS])
 A_TUESDAY = datetime(2025, 1, 14, 9)
 
 
@@ -114,17 +112,18 @@ def chain(size: int = 600, seed: int = 0) -> pd.DataFrame:
             "slot": pick("Weekday Morning", "Sunday"),
         }
     )
-    sessions.loc[: size // 3, ["branch_id", "classroom", "hour_group", "weekday_group"]] = [1, "Studio", "Evening", "M-W"]
+    hot_cell = {"branch_id": 1, "classroom": "Studio", "hour_group": "Evening", "weekday_group": "M-W"}
+    sessions.loc[: size // 3, list(hot_cell)] = list(hot_cell.values())
     sessions.loc[size - 6 :, ["branch_id", "classroom"]] = [[2, "Roof"], [3, "Yard"], [3, "Yard"], *[[2, "Cellar"]] * 3]
     sessions["room"] = sessions.branch_id.astype(str) + "_" + sessions.classroom
     mean = (4 + 3 * sessions.branch_id) * np.array([1, 0.7, 1.4])[(week - 1) // 2]
     sessions["head_count"] = random.poisson(mean * np.where(sessions.class_name == "Spin", 2, 1)) + pick(0.0, 0.0, 0.5)
     sessions["head_count"] = sessions.head_count.where(sessions.classroom != "Cellar", 0).astype(float)
-    return sessions[list(PREPARED_COLUMNS)]
+    return sessions[schemas.PREPARED.names]
 
 
 def modelled(spark: SparkSession, sessions: pd.DataFrame) -> DataFrame:
-    return frame(spark, sessions.to_dict("records"), MODELLED)
+    return frame(spark, sessions.to_dict("records"), schemas.PREPARED)
 
 
 def timetable(weeks: int = 6, popular: float = 1.0) -> list[dict]:

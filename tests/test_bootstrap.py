@@ -7,7 +7,7 @@ import pytest
 
 from tests.building import by_id, chain, modelled, table
 from turnout.errors import ResamplingError
-from turnout.model import bootstrap
+from turnout.model import bootstrap, lanes
 from turnout.model.bootstrap import bootstrap_weights
 from turnout.model.design import BASE_MODEL
 from turnout.settings import Resampling
@@ -20,14 +20,15 @@ def weights_of(weighted):
 
 def placed(spark, rooms, months=None):
     rows = zip(rooms, months or ["one"] * len(rooms), strict=True)
-    return table(spark, "session_id string, room string, month string", *((f"{n:05d}", *row) for n, row in enumerate(rows)))
+    numbered = ((f"{number:05d}", *row) for number, row in enumerate(rows))
+    return table(spark, "session_id string, room string, month string", *numbered)
 
 
 @pytest.fixture
 def small_blocks(monkeypatch):
     """Many blocks to a lane, and rooms that must be cut into pieces."""
-    monkeypatch.setattr(bootstrap, "BLOCK_SESSIONS", 45)
-    monkeypatch.setattr(bootstrap, "MAX_LANES", 4)
+    monkeypatch.setattr(lanes, "BLOCK_SESSIONS", 45)
+    monkeypatch.setattr(lanes, "MAX_LANES", 4)
 
 
 def test_resamples_are_full_size_and_hold_every_level(spark, small_blocks):
@@ -38,7 +39,8 @@ def test_resamples_are_full_size_and_hold_every_level(spark, small_blocks):
     assert (weights.sum(axis=0) == len(sessions)).all()
     for factor in BASE_MODEL.keys:
         assert all(weights[rows].sum(axis=0).min() > 0 for rows in sessions.groupby(factor).indices.values())
-    assert [(weights == count).mean() for count in range(3)] == pytest.approx([1 / math.e] * 2 + [0.5 / math.e], abs=0.01)
+    shares = [(weights == count).mean() for count in range(3)]
+    assert shares == pytest.approx([1 / math.e] * 2 + [0.5 / math.e], abs=0.01)
     assert np.abs(np.corrcoef(weights.T) - np.eye(100)).max() < 0.25
 
 
@@ -55,9 +57,9 @@ def test_a_seed_fixes_the_draws_under_any_order_partitioning_and_number_of_resam
     ("rooms", "months", "block_sessions"),
     [("abbccc", "xxxxxx", 3), ("aabbbb", "xyxxxx", 2), ("abcdee", "xxxxxx", 6)],
 )
-def test_draws_have_the_distribution_of_trying_until_every_level_is_hit(spark, monkeypatch, rooms, months, block_sessions):
-    monkeypatch.setattr(bootstrap, "BLOCK_SESSIONS", block_sessions)
-    monkeypatch.setattr(bootstrap, "MAX_LANES", 2)
+def test_draws_are_distributed_as_if_retried_until_complete(spark, monkeypatch, rooms, months, block_sessions):
+    monkeypatch.setattr(lanes, "BLOCK_SESSIONS", block_sessions)
+    monkeypatch.setattr(lanes, "MAX_LANES", 2)
     monkeypatch.setattr(bootstrap, "CANDIDATES_PER_PASS", 30_000)
     complete = [
         picks

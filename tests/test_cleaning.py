@@ -71,7 +71,8 @@ def test_prepared_sessions_are_those_that_reach_the_vote(judged):
 def test_patterns_are_searched_for_in_the_lower_case_text(spark, pattern, kept):
     names = {"power": "Power Yoga", "tango": "Über Tango", "nameless": None}
     sessions = frame(spark, [session(key, class_name=name) for key, name in names.items()])
-    assert ids(keyword_rules.apply_keyword_rules(sessions, controls(spark, rules=[("classname", pattern)]).rules)) == kept
+    rules = controls(spark, rules=[("classname", pattern)]).rules
+    assert ids(keyword_rules.apply_keyword_rules(sessions, rules)) == kept
 
 
 def test_unusable_rules_are_logged_and_drop_nothing(spark, caplog):
@@ -84,8 +85,9 @@ def test_unusable_rules_are_logged_and_drop_nothing(spark, caplog):
 @pytest.mark.parametrize("page_size", [100, 2])
 def test_rule_impact_is_the_same_however_the_rules_are_paged(spark, monkeypatch, page_size):
     monkeypatch.setattr(keyword_rules, "RULES_PER_PASS", page_size)
-    sessions = frame(spark, [session("a"), session("b", instructor="Bo"), session("c", class_name="Box", instructor="Cy")])
-    listed = [("classname", "yoga"), ("instructor", "bo"), ("colour", "red"), ("instructor", "bo"), ("classroom", "pool")]
+    sessions = frame(spark, [session("a"), session("b", instructor="Bo"), session("c", class_name="Box")])
+    twice = ("instructor", "bo")
+    listed = [("classname", "yoga"), twice, ("colour", "red"), twice, ("classroom", "pool")]
     rules = controls(spark, rules=listed).rules
     impact = keyword_rules.keyword_rule_impact(sessions, rules).orderBy("rule_id")
     assert [tuple(row[2:]) for row in impact.collect()] == [
@@ -112,4 +114,5 @@ def test_schedule_faults(spark):
     rows = [session(name, classroom=name, **changes) for name, (changes, _) in faulty.items()]
     found = validate_schedule(frame(spark, rows + [session(name) for name in ("copy2", "copy1", "copy3")]))
     wanted = [(name, problem) for name, (_, problems) in faulty.items() for problem in problems]
-    assert sorted(row[:2] for row in found.collect()) == sorted([*wanted, ("copy2", "double_entry"), ("copy3", "double_entry")])
+    wanted += [("copy2", "double_entry"), ("copy3", "double_entry")]
+    assert sorted(row[:2] for row in found.collect()) == sorted(wanted)

@@ -27,7 +27,7 @@ NOT_ONE_OBJECT = [
     "{'_id': 'a'}",
     '{"_id": "a", "HeadCount": NaN}',
 ]
-WITHOUT_TEXT_ID = ["{}", '{"_id": 7}', '{"_id": null}', '{"_id": {"$oid": "a"}}', '{"_ID": "a"}', '{"inner": {"_id": "a"}}']
+WITHOUT_TEXT_ID = ["{}", '{"_id": 7}', '{"_id": null}', '{"_id": {"a": 1}}', '{"_ID": "a"}', '{"in": {"_id": "a"}}']
 
 
 def lines(spark, texts):
@@ -37,8 +37,8 @@ def lines(spark, texts):
 def test_a_value_that_does_not_fit_is_null_in_its_own_column_only(spark):
     cases = [
         ("StartTimeLocal", '"2025-03-09T02:30:00"', datetime(2025, 3, 9, 2, 30)),
-        *[("StartTimeLocal", text, None) for text in ('"2025-02-30T09:00:00"', '"2025-01-31T09:00:00Z"', '"2025-01-31"', "5")],
-        *[("EndTimeLocal", text, None) for text in ('"2025-01-31T24:00:00"', '"2025-01-31T09:00:60"')],
+        *[("StartTimeLocal", text, None) for text in ('"2025-02-30T09:00:00"', '"2025-01-31T09:00:00Z"', "5")],
+        *[("EndTimeLocal", text, None) for text in ('"2025-01-31"', '"2025-01-31T24:00:00"', '"2025-01-31T09:00:60"')],
         *[("StartHour", text, 9) for text in ("9", '"9"', "9.0")],
         *[("StartHour", text, None) for text in ("9.5", '"noon"', "true", "3000000000", '""')],
         ("BelongToBranchId", '"9007199254740993"', 9007199254740993),
@@ -65,7 +65,8 @@ def test_the_last_good_line_counts_and_a_rerun_replaces_both_tables(spark, tmp_p
     load_documents(lines(spark, ['{"_id": "stale"}', "stale"]), *paths)
     schedule = load_documents(lines(spark, good + bad), *paths)
     assert by_id(schedule.read(), "head_count") == {"a": 2, "": None}
-    assert by_id(quarantine_table(spark, paths[1]).read(), "line_text", key="line_no") == dict(enumerate(bad, len(good)))
+    quarantined = quarantine_table(spark, paths[1]).read()
+    assert by_id(quarantined, "line_text", key="line_no") == dict(enumerate(bad, len(good)))
 
 
 def test_field_profile_counts_top_level_fields_by_their_last_value(spark):
@@ -76,7 +77,8 @@ def test_field_profile_counts_top_level_fields_by_their_last_value(spark):
         "{}",
     ]
     profile = document_field_profile(lines(spark, objects + NOT_ONE_OBJECT))
-    singles = [("a", "number"), ("A", "null"), ("b", "object"), ("b", "array"), ("b", "string"), ('say "#"', "boolean"), ("", "number")]
+    singles = [("a", "number"), ("A", "null"), ("b", "object"), ("b", "array"), ("b", "string")]
+    singles += [('say "#"', "boolean"), ("", "number")]
     assert set(map(tuple, profile.collect())) == {("a", "string", 2, 0.5), *((*pair, 1, 0.25) for pair in singles)}
 
 
@@ -88,7 +90,8 @@ def test_export_survives_a_round_trip_and_replaces_the_one_before(spark, tmp_pat
     export_report(frame(spark, rows, STORED_REPORT), str(tmp_path))
 
     exported = by_id(read_export(spark, str(tmp_path)), "week_key", "mar", "field_count", "document", key="report_id")
-    assert {key: found[:3] for key, found in exported.items()} == {"a": ("202501", 0.1 + 0.2, 17), "b": ("000001", None, 13)}
+    parsed = {key: found[:3] for key, found in exported.items()}
+    assert parsed == {"a": ("202501", 0.1 + 0.2, 17), "b": ("000001", None, 13)}
     assert json.loads(exported["a"][3], parse_constant=pytest.fail) == {
         "_id": "a",
         "type": "classDetail",

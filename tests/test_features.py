@@ -69,7 +69,8 @@ def test_weekday_labels_need_exact_names(spark):
 
 
 def test_a_holiday_listed_twice_does_not_repeat_a_session(spark):
-    days = {"holiday": datetime(2019, 7, 4), "friday": datetime(2019, 7, 5, 23), "saturday": datetime(2019, 7, 6), "no": None}
+    days = {"holiday": datetime(2019, 7, 4), "friday": datetime(2019, 7, 5, 23), "saturday": datetime(2019, 7, 6)}
+    days["no"] = None
     holidays = controls(spark, holidays=[date(2019, 7, 4)] * 2).holidays
     marked = features.add_business_day(frame(spark, [session(*item) for item in days.items()]), holidays)
     assert by_id(marked, "is_business_day") == {"holiday": False, "friday": True, "saturday": False, "no": None}
@@ -112,7 +113,7 @@ def test_durations_ignore_daylight_saving(spark):
 
 def test_gaps_take_the_median_and_a_column_without_values_stays_empty(spark):
     values = [1.0, -4.0, 2.0, 9.0, None, math.nan, math.inf]
-    rows = table(spark, "session_id string, a double, b int", *((str(n), value, None) for n, value in enumerate(values)))
+    rows = table(spark, "session_id int, a double, b int", *((n, value, None) for n, value in enumerate(values)))
     filled = by_id(impute_median(rows, ["a", "b"]), "a", "b", "missing_values")
     assert list(filled.values()) == [(value, None, 1) for value in values[:4]] + [(1.5, None, 2)] * 3
 

@@ -36,7 +36,7 @@ def fitted(sessions):
 @pytest.mark.parametrize(
     ("rows", "wanted"),
     [
-        pytest.param([("a", "1", 10), ("a", "2", 20), ("b", "1", 30), ("b", "2", 40)], [12, 18, 28, 42], id="two by two"),
+        pytest.param([("a", "1", 10), ("a", "2", 20), ("b", "1", 30), ("b", "2", 40)], [12, 18, 28, 42], id="plain"),
         pytest.param([("a", "1", 7.5)], [7.5], id="one session"),
         pytest.param([("a", "1", 0), ("b", "2", 0)], [0, 0], id="nobody came"),
         pytest.param([("a", "1", 0), ("a", "2", 4), ("a", "2", 6), ("b", "1", 0)], [0, 5, 5, 0], id="empty month"),
@@ -98,7 +98,8 @@ def test_every_resample_equals_a_weighted_dense_fit(spark, as_if_huge):
         assert found.drawn[drawn.index].tolist() == drawn.tolist()
 
     summary = coefficient_summary(coefficients(fit)).toPandas().set_index("term").sort_index()
-    np.testing.assert_allclose(summary[["mean_coefficient", "mean_p_value"]], terms.groupby("term")[["coefficient", "p_value"]].mean())
+    averages = terms.groupby("term")[["coefficient", "p_value"]].mean()
+    np.testing.assert_allclose(summary[["mean_coefficient", "mean_p_value"]], averages)
 
 
 @pytest.mark.parametrize("huge", [False, True])
@@ -106,10 +107,12 @@ def test_each_branch_gets_the_fit_it_would_get_alone(spark, request, huge):
     if huge:
         request.getfixturevalue("as_if_huge")
     sessions = chain()
-    found = fit_poisson_by_branch(modelled(spark, sessions)).toPandas().set_index(["branch_id", "model_month"]).sort_index()
+    found = fit_poisson_by_branch(modelled(spark, sessions)).toPandas()
+    found = found.set_index(["branch_id", "model_month"]).sort_index()
     for branch, own in sessions.groupby("branch_id"):
         _, estimates = dense_fit(own)
-        assert found.month_effect[branch].tolist() == pytest.approx([1, *np.exp(estimates.coefficient[["202412", "202501"]])])
+        later_months = np.exp(estimates.coefficient[["202412", "202501"]])
+        assert found.month_effect[branch].tolist() == pytest.approx([1, *later_months])
         assert found.observed_total[branch].tolist() == own.groupby("model_month").head_count.sum().tolist()
 
 
@@ -139,7 +142,8 @@ def test_class_effects_come_close_to_a_dense_fit(spark, request, huge):
 def test_a_saved_model_predicts_by_cell_then_room_then_not_at_all(spark, tmp_path):
     known = tiny(spark, ("a", "Noon", "1", 10), ("a", "Noon", "2", 20), ("a", "Night", "2", 60))
     save_model(fit_poisson(known), str(tmp_path))
-    asked = [("a", "Night", "1"), ("a", "Noon", "9"), ("a", "Noon", "0"), ("a", "Morning", "1"), ("b", "Noon", "1"), (None,) * 3]
+    asked = [("a", "Night", "1"), ("a", "Noon", "9"), ("a", "Noon", "0"), ("a", "Morning", "1")]
+    asked += [("b", "Noon", "1"), (None, None, None)]
     predicted = predict(tiny(spark, *((*row, None) for row in asked)), load_model(spark, str(tmp_path)))
     assert in_id_order(predicted, "basis").tolist() == ["cell", "cell", "cell", "room", "none", "none"]
     assert in_id_order(predicted).tolist() == pytest.approx([30, 20, 20, 18, None, None])

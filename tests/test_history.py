@@ -13,8 +13,13 @@ def stored(spark, *rows):
 
 
 def test_audit_finds_missing_repeated_and_blank_rows(spark):
-    whole = [report_row(f"{week}{kind}", kind, week) for week in "abc" for kind in ("classDetail", "instructor", "class")]
-    damage = [report_row("x", "class", "b"), report_row("y", "class", "c", class_name="Box", mar=math.nan), report_row("z", "class", "d")]
+    kinds = ("classDetail", "instructor", "class")
+    whole = [report_row(f"{week}{kind}", kind, week) for week in "abc" for kind in kinds]
+    damage = [
+        report_row("repeated", "class", "b"),
+        report_row("blank", "class", "c", class_name="Box", mar=math.nan),
+        report_row("lonely", "class", "d"),
+    ]
     audit = history.audit_stored_report(stored(spark, *whole, *damage))
     assert by_id(audit, "class_rows", "repeated_rows", "blank_rows", "sound", key="week_key") == {
         "a": (1, 0, 0, True),
@@ -26,7 +31,8 @@ def test_audit_finds_missing_repeated_and_blank_rows(spark):
 
 def test_ranking_weighs_by_classes_and_breaks_ties_by_name(spark, as_if_huge):
     def row(report_id, instructor, week, mar, classes=1, branch=1):
-        return report_row(report_id, "instructor", week, instructor=instructor, mar=mar, num_classes=classes, branch_id=branch)
+        figures = {"instructor": instructor, "mar": mar, "num_classes": classes, "branch_id": branch}
+        return report_row(report_id, "instructor", week, **figures)
 
     report = stored(
         spark,
@@ -43,7 +49,8 @@ def test_ranking_weighs_by_classes_and_breaks_ties_by_name(spark, as_if_huge):
 
 def test_trend_skips_missing_weeks_instead_of_reaching_further_back(spark):
     scores = {"202452": 1.0, "202501": 3.0, "202503": 8.0, "202505": 2.0, "202553": 9.0}
-    report = stored(spark, *(report_row(week, "instructor", week, instructor="Ada", mar=mar) for week, mar in scores.items()))
+    rows = (report_row(week, "instructor", week, instructor="Ada", mar=mar) for week, mar in scores.items())
+    report = stored(spark, *rows)
     trend = history.instructor_weekly_trend(report)
     assert by_id(trend, "week_start", "mar_change", "mar_4_weeks", "weeks_in_mean", key="week_key") == {
         "202452": (date(2024, 12, 23), None, 1, 1),
@@ -54,7 +61,9 @@ def test_trend_skips_missing_weeks_instead_of_reaching_further_back(spark):
 
 
 def test_streaks_cross_the_new_year_and_end_at_a_gap(spark):
-    bounds = {"202401": -1, "202452": -1, "202501": -1, "202502": math.nan, "202503": -1, "202505": -1, "202506": -2, "202507": 0}
-    report = stored(spark, *(report_row(week, "class", week, class_name="Box", mar_p95=high) for week, high in bounds.items()))
+    bounds = {"202401": -1, "202452": -1, "202501": -1, "202502": math.nan, "202503": -1}
+    bounds |= {"202505": -1, "202506": -2, "202507": 0}
+    rows = (report_row(week, "class", week, class_name="Box", mar_p95=high) for week, high in bounds.items())
+    report = stored(spark, *rows)
     streaks = by_id(history.weak_class_streaks(report), "last_week", "weeks", key="first_week")
     assert streaks == {"202452": ("202501", 2), "202505": ("202506", 2)}

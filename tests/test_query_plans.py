@@ -8,9 +8,9 @@ from tests.building import frame, session, update
 from turnout.plans.ingest import merge_session_updates
 from turnout.queries import cleaning, features
 from turnout.queries.folder import read
+from turnout.scale.ranking import latest_versions
 from turnout.schemas import SESSION_UPDATES
 from turnout.sources.documents import parse_documents, split_lines
-from turnout.sources.upserts import latest_versions
 
 
 @pytest.fixture
@@ -49,4 +49,5 @@ def test_filters_on_a_merged_schedule_reach_its_base(spark, tmp_path, plan_of):
     updates = frame(spark, [update(1, 0, "a")], SESSION_UPDATES)
     table = merge_session_updates(frame(spark, [session("a")]), updates, str(tmp_path))
     base = next(iter(table.storage.snapshot().parts.values()))
-    assert re.search(rf"{base}\]\nPushedFilters: .*EqualTo\(branch_id,7\)", plan_of(table.read().where("branch_id = 7")))
+    plan = plan_of(table.read().where("branch_id = 7"))
+    assert re.search(rf"{base}\]\nPushedFilters: .*EqualTo\(branch_id,7\)", plan)

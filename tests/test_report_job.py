@@ -6,6 +6,7 @@ from tests.building import frame, report_row, session, timetable, write_folder
 from tests.comparing import assert_same_rows
 from turnout.errors import NoSessionsError, SettingsError
 from turnout.plans import report_job
+from turnout.plans.modelling import attendance_report
 from turnout.plans.report_job import PublishMode, catch_up, run_report
 from turnout.queries.folder import DataFolder
 from turnout.schemas import REPORT
@@ -59,11 +60,12 @@ def test_a_refresh_publishes_the_rebuilt_figures_for_its_week_only(spark, data,
 
 
 def test_the_paths_for_large_tables_give_the_same_report(spark, data, rebuilt, as_if_huge):
-    assert_same_rows(run_report(spark, data.locations(), SETTINGS), rebuilt[1])
+    assert_same_rows(attendance_report(data.schedule(), data.controls(), SETTINGS), rebuilt[1])
 
 
 def test_even_classes_need_no_refit_and_iso_keys_join_the_new_year_week(spark, tmp_path):
-    locations = replace(DataFolder(spark, write_folder(tmp_path, class_sessions=timetable(8))).locations(), holidays=None)
+    data = DataFolder(spark, write_folder(tmp_path, class_sessions=timetable(8)))
+    locations = replace(data.locations(), holidays=None)
     report = run_report(spark, locations, RunSettings(RunWindow("20250216", 7), WeekMode.ISO, resampling=None))
     weeks = report.where("report_type = 'class'").groupBy("week_key", "refitted").sum("num_classes")
     assert sorted(map(tuple, weeks.collect())) == [(f"20250{week}", False, 42) for week in range(1, 8)]

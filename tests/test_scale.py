@@ -69,7 +69,7 @@ def cut_up(keys, size):
     return pa.table(columns | {"vector": batches.to_packed(np.ones((len(keys), 2)))}).to_batches(size)
 
 
-SORTED_KEYS = st.lists(st.sampled_from(["a", "b", "c", None])).map(lambda keys: sorted(keys, key=lambda key: key or "z"))
+SORTED_KEYS = st.lists(st.sampled_from(["a", "b", "c", None])).map(lambda keys: sorted(keys, key=lambda k: k or "z"))
 
 
 @given(SORTED_KEYS, st.integers(1, 5))

@@ -11,7 +11,9 @@ def test_window_ends_with_the_run_date_and_spans_whole_weeks():
     assert (window.start, window.end) == (datetime(2024, 11, 10, 23, 59, 59), datetime(2025, 2, 16, 23, 59, 59))
 
 
-@pytest.mark.parametrize("run_date", ["2025-02-16", "20250230", "2025216", "20250216\n", "２０２５０２１６", "", None, 20250216])
+@pytest.mark.parametrize(
+    "run_date", ["2025-02-16", "20250230", "2025216", "20250216\n", "２０２５０２１６", "", None, 20250216]
+)
 def test_invalid_run_dates_are_refused(run_date):
     with pytest.raises(SettingsError):
         RunWindow(run_date)

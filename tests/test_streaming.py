@@ -4,15 +4,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.building import by_id, controls, frame, ids, session, update, write_rows
+from tests.comparing import assert_same_rows
 from turnout.model.fit import fit_poisson
 from turnout.model.forecast import save_model
+from turnout.operators.cleaning import prepare_sessions
 from turnout.operators.features import add_calendar_keys, add_time_slots
 from turnout.plans.ingest import open_schedule
 from turnout.schemas import DOCUMENT_LINES, SCHEDULE, SESSION_UPDATES
+from turnout.settings import RunSettings, RunWindow
 from turnout.sources.schedule import quarantine_table, schedule_table
 from turnout.sources.streams import read_arrivals, replay_table
 from turnout.sources.upserts import UpsertTable
-from turnout.streaming.preparation import prepare_arrivals
+from turnout.streaming.preparation import prepare_arrivals, read_prepared
 from turnout.streaming.schedule import ingest_documents, upsert_sessions
 from turnout.streaming.scoring import score_updates
 from turnout.streaming.volume import WeeklyTotals, track_weekly_volume
@@ -66,7 +69,8 @@ def test_ingest_resumes_between_its_two_writes(spark, tmp_path, monkeypatch):
     # The cut-off line is made up for the test.
     inbox.deliver({"line_no": 9, "line_text": '{"_id": "a", "HeadCount": 9}'}, {"line_no": 3, "line_text": '{"_id": "'})
     stop_at_upsert_into(monkeypatch, "quarantine", run)
-    inbox.deliver({"line_no": 1, "line_text": '{"_id": "a", "HeadCount": 1}'}, {"line_no": 2, "line_text": '{"_id": "b"}'})
+    inbox.deliver({"line_no": 1, "line_text": '{"_id": "a", "HeadCount": 1}'})
+    inbox.deliver({"line_no": 2, "line_text": '{"_id": "b"}'})
     inbox.deliver({"line_no": 4, "line_text": None}, {"line_no": 3, "line_text": '{"_id": "'})
     run()
     assert by_id(schedule_table(spark, inbox.output).read(), "head_count", "line_no") == {"a": (9, 9), "b": (None, 2)}
@@ -92,7 +96,11 @@ def test_sessions_of_any_date_are_prepared_once_across_restarts(spark, tmp_path,
     for delivery in deliveries:
         inbox.deliver(*delivery)
         prepare_arrivals(inbox.stream(), steering, inbox.output, inbox.progress).awaitTermination()
-    assert by_id(spark.read.parquet(inbox.output), "week_key") == {"recent": "202503", "ancient": "200101"}
+    assert by_id(read_prepared(spark, inbox.output), "week_key") == {"recent": "202503", "ancient": "200101"}
+
+    settings = RunSettings(RunWindow("20250216"))
+    in_one_go = prepare_sessions(frame(spark, sum(deliveries, [])), steering, settings)
+    assert_same_rows(read_prepared(spark, inbox.output, settings.window), in_one_go)
 
 
 def test_each_version_is_scored_once_however_often_it_is_delivered(spark, tmp_path):

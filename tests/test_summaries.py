@@ -36,9 +36,13 @@ def test_measures_equal_a_direct_computation(resampled, request, huge, grains):
         assert own.drop(columns=["grain", *keys, *MEASURES.names]).isna().all(axis=None)
 
 
+def grouped(spark, rows):
+    schema = "session_id int, group_no long, head_count double, expected array<double>"
+    return table(spark, schema, *((number, *row) for number, row in enumerate(rows)))
+
+
 def test_measures_of_a_hand_worked_group(spark):
-    rows = [(1, 10, [12, 11]), (1, 12, [12, 10]), (1, 20, [12, 9])]
-    scored = table(spark, "group_no long, head_count double, expected array<double>", *rows)
+    scored = grouped(spark, [(1, 10, [12, 11]), (1, 12, [12, 10]), (1, 20, [12, 9])])
     found = summarise_large_groups(scored, INTERVAL).select(*MEASURES.names).first()
     assert tuple(found) == pytest.approx((12, 1, 2.1, 3.9, 11, 3, 42, 3, 33))
 
@@ -52,8 +56,7 @@ def test_medians_of_large_groups_are_exact_for_awkward_distributions(spark, as_i
         random.integers(0, 3, (150, 7)).astype(float),
         10.0 ** random.uniform(-100, 100, (150, 7)),
     ]
-    rows = [(group, 0, (-row).tolist()) for group, residuals in enumerate(shapes) for row in residuals]
-    scored = table(spark, "group_no long, head_count double, expected array<double>", *rows)
+    scored = grouped(spark, [(group, 0, (-row).tolist()) for group, rows in enumerate(shapes) for row in rows])
     medians = by_id(summarise_large_groups(scored, INTERVAL), "mar", key="group_no")
     assert medians == {group: pytest.approx(np.median(residuals), rel=1e-12) for group, residuals in enumerate(shapes)}
 

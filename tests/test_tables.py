@@ -24,7 +24,8 @@ def test_missing_and_mistyped_columns_stop_the_read(spark, tmp_path):
 
 
 def test_narrower_numbers_are_widened_and_extra_columns_left_out(spark, tmp_path):
-    path = write_rows(tmp_path / "n.parquet", [{"n": 3, "extra": "x"}], schemas.declare(extra=schemas.TEXT, n=schemas.INT))
+    stored = schemas.declare(extra=schemas.TEXT, n=schemas.INT)
+    path = write_rows(tmp_path / "n.parquet", [{"n": 3, "extra": "x"}], stored)
     assert read_table(spark, path, schemas.declare(n=schemas.DOUBLE)).collect() == [(3.0,)]
 
 

@@ -8,7 +8,8 @@ from turnout.schemas import SESSION_UPDATES
 
 
 def test_a_session_without_a_name_is_left_out_of_that_grain_only(spark):
-    rows = [session("a", head_count=-1.0), session("b", instructor=None), session("c", branch_id=None), session("d", None)]
+    rows = [session("a", head_count=-1.0), session("b", instructor=None)]
+    rows += [session("unplaced", branch_id=None), session("undated", None)]
     weekly = volume.weekly_volume(frame(spark, rows))
     assert by_id(weekly, "num_classes", "total_attendance", "median_attendance", key="grain") == {
         "chain": (2, 9, 4.5),
@@ -28,6 +29,10 @@ def test_a_moved_session_changes_two_weeks_and_a_harmless_save_none(spark):
 
 def test_estimated_reach_is_close_and_exact_at_zero(spark):
     wide = [session(str(number), instructor=f"coach{number}", branch_id=number % 900) for number in range(30_000)]
-    odd = [session("a", class_name="Unstaffed", instructor=None, branch_id=None), session("b", class_name="Blank", instructor="")]
-    reach = by_id(volume.instructors_per_class_approx(frame(spark, wide + odd)), "instructors", "branches", key="class_name")
+    odd = [
+        session("a", class_name="Unstaffed", instructor=None, branch_id=None),
+        session("b", class_name="Blank", instructor=""),
+    ]
+    estimates = volume.instructors_per_class_approx(frame(spark, wide + odd))
+    reach = by_id(estimates, "instructors", "branches", key="class_name")
     assert reach == {"Yoga": pytest.approx((30_000, 900), rel=0.03), "Unstaffed": (0, 0), "Blank": (1, 1)}

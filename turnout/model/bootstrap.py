@@ -1,210 +1,115 @@
-"""Exact bootstrap resamples of a distributed table.
+"""Bootstrap resamples that hold every factor level, so that each one's fit can score every session.
 
-Rooms are hashed into blocks of a few thousand sessions, and blocks into a bounded number of lanes. The
-draws of a resample are shared out among the lanes; a task then walks a lane and hands them on to its
-blocks, rooms and sessions. Sessions are shuffled once however many resamples there are, and the layout
-depends only on the data, so a seed gives the same weights under any partitioning.
+Rooms, of which there may be any number, are hit by construction (see ``draws``). The few other levels
+are checked: a candidate that loses a thinly used month or time group is discarded.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import groupby
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from turnout.errors import ResamplingError
+from turnout.model import lanes
 from turnout.model.design import BASE_MODEL
-from turnout.model.draws import WEIGHT_TYPE, Sampler, session_weights
+from turnout.model.draws import Sampler
 from turnout.model.factors import factor_levels
-from turnout.scale.batches import Batches, run_starts, single_groups, to_arrays, to_matrix, to_packed
+from turnout.model.lanes import LAYOUT, Candidate, Lanes
 from turnout.scale.joins import lookup_join
 from turnout.scale.stacking import stack_columns
-from turnout.scale.workspace import checkpoint, task_count
-from turnout.schemas import DOUBLES, INT, LONG, PACKED, declare, pick
+from turnout.scale.workspace import checkpoint
 from turnout.settings import Resampling
 
-BLOCK_SESSIONS = 4_096
-MAX_LANES = 16_384
 CANDIDATES_PER_PASS = 256
+NAMED_LEVELS = 20
 
 # A level that expects this many draws is missed less than once in 10^21 resamples and is not checked.
 SAFE_DRAWS = 50
-NAMED_LEVELS = 20
-LAYOUT = ("_lane", "_block", "_room", "_guarded")
-
-
-@dataclass(frozen=True)
-class Candidate:
-    """A possible resample: the exposure and free draws of every lane, and each lane's last block."""
-
-    number: int
-    exposure: np.ndarray
-    draws: np.ndarray
-    last_block: np.ndarray
 
 
 def bootstrap_weights(
     sessions: DataFrame, resampling: Resampling, factors: Sequence[str] = BASE_MODEL.keys, packed: bool = False
 ) -> DataFrame:
-    """Add ``weights``: how often the session is drawn in each resample. Every resample holds every factor level.
+    """Add ``weights``: how often the session is drawn in each resample.
 
-    The first factor, the room, may have any number of levels. ``sessions`` is read several times and
-    should be stored. Fewer resamples under the same seed are the first of more. The weights are an
-    array, or with ``packed`` the bytes of one, which is faster if they only go on into a fit.
+    The first of ``factors`` is the room. ``sessions`` is read several times and should be stored. Under
+    one seed, fewer resamples are the first of more. The weights are an array, or with ``packed`` the bytes
+    of one, which is faster if they only go on into a fit.
     """
-    sessions = sessions.where(" AND ".join(f"{factor} IS NOT NULL" for factor in factors))
-    levels = checkpoint(factor_levels(sessions, factors))
-    rooms = levels.where(f"factor = {factors[0]!r}")
-    by_size = levels.groupBy("factor", F.expr(f"least(sessions, {BLOCK_SESSIONS + 1}) AS size")).agg(
-        F.expr("count(*) AS levels"), F.expr("sum(sessions) AS sessions")
+    sessions = sessions.dropna(subset=list(factors))
+    levels = factor_levels(sessions, factors).selectExpr(
+        "*", f"factor = {factors[0]!r} AS is_room", f"is_room AND sessions <= {lanes.BLOCK_SESSIONS} AS guarded"
     )
-    sizes = by_size.collect()
-    room_sizes = [row for row in sizes if row.factor == factors[0]]
-    total = sum(row.sessions for row in room_sizes)
-    if total == 0:
+    census = Census.take(levels)
+    if census.sessions == 0:
         return sessions.selectExpr("*", "CAST(NULL AS ARRAY<INT>) AS weights")
+    draws = int(census.sessions * resampling.fraction)
+    if draws < census.rooms:
+        raise _give_up(f"{draws} draws are fewer than the levels of {factors[0]}", levels)
 
-    draws = int(total * resampling.fraction)
-    if draws < sum(row.levels for row in room_sizes):
-        raise _give_up(f"{draws} draws are fewer than the levels of {factors[0]}", rooms)
-    guarded = {row.size: row.levels for row in room_sizes if row.size <= BLOCK_SESSIONS}
-    split_sessions = sum(row.sessions for row in room_sizes if row.size > BLOCK_SESSIONS)
-    sampler = Sampler.for_rooms(resampling.seed, draws, guarded, split_sessions)
-    lanes = Lanes.lay_out(sessions, factors[0], rooms if split_sessions else None, total, sampler)
+    sampler = Sampler.for_rooms(resampling.seed, draws, census.guarded_rooms, census.in_large_rooms)
+    laid_out = Lanes.lay_out(sessions, factors[0], census.sessions, census.in_large_rooms > 0, sampler)
+    safe_size = math.ceil(SAFE_DRAWS / sampler.intensity)
+    thin = levels.where(f"NOT guarded AND sessions < {safe_size}")
+    watch = Watch.over(laid_out, thin, factors) if census.smallest_unguarded < safe_size else None
 
-    safe_size = SAFE_DRAWS / sampler.intensity
-    unguarded = [row.size for row in sizes if row.factor != factors[0] or row.size > BLOCK_SESSIONS]
-    thin = levels.where(f"sessions < {safe_size!r}D AND (factor != {factors[0]!r} OR sessions > {BLOCK_SESSIONS})")
-    watch = Watch.over(lanes, thin, factors) if min(unguarded, default=safe_size) < safe_size else None
-
-    accepted = accept_replicates(lanes, watch, resampling)
+    accepted = accept_replicates(laid_out, watch, resampling)
     if len(accepted) < resampling.replicates:
         found = f"only {len(accepted)} of {resampling.max_tries} resamples held every factor level"
-        raise _give_up(found, thin if watch else rooms)
-    return lanes.draw(accepted, packed)
+        raise _give_up(found, thin if watch else levels)
+    return laid_out.draw(accepted, packed)
 
 
 @dataclass(frozen=True)
-class Lanes:
-    """Sessions with their place in the layout."""
+class Census:
+    """What must be known about the levels before drawing. ``guarded_rooms`` counts such rooms by size."""
 
-    sessions: DataFrame
-    count: int
-    tasks: int
-    sampler: Sampler
+    sessions: int
+    rooms: int
+    guarded_rooms: dict[int, int]
+    in_large_rooms: int
+    smallest_unguarded: float
 
     @classmethod
-    def lay_out(cls, sessions: DataFrame, room: str, rooms: DataFrame | None, total: int, sampler: Sampler) -> "Lanes":
-        """Place each room whole in a block. Larger rooms, which no resample misses, are cut into pieces."""
-        blocks = math.ceil(total / BLOCK_SESSIONS)
-        count = min(blocks, MAX_LANES)
-        placed = sessions.selectExpr("*", f"{room} AS _room")
-        if rooms is None:
-            placed = placed.selectExpr("*", "CAST(NULL AS BIGINT) AS _pieces")
-        else:
-            large = rooms.where(f"sessions > {BLOCK_SESSIONS}")
-            pieces = large.selectExpr("level_value AS _room", f"ceil(sessions / {BLOCK_SESSIONS}) AS _pieces")
-            placed = lookup_join(placed, pieces, ["_room"], "left")
-        block = f"pmod(xxhash64(_room, pmod(xxhash64(session_id), coalesce(_pieces, 1L))), {blocks}L)"
-        placed = placed.selectExpr(
-            *sessions.columns, f"{block} % {count} AS _lane", f"{block} AS _block", "_room", "_pieces IS NULL AS _guarded"
+    def take(cls, levels: DataFrame) -> "Census":
+        """Guarded rooms are no larger than a block, which bounds the number of sizes to collect."""
+        kinds = (
+            levels.groupBy("is_room", "guarded", F.expr("IF(guarded, sessions, 0)"))
+            .agg(F.expr("count(*) AS levels"), F.expr("sum(sessions) AS sessions"), F.expr("min(sessions) AS smallest"))
+            .collect()
+        )
+        rooms = [kind for kind in kinds if kind.is_room]
+        return cls(
+            sessions=sum(kind.sessions for kind in rooms),
+            rooms=sum(kind.levels for kind in rooms),
+            guarded_rooms={kind.smallest: kind.levels for kind in rooms if kind.guarded},
+            in_large_rooms=sum(kind.sessions for kind in rooms if not kind.guarded),
+            smallest_unguarded=min((kind.smallest for kind in kinds if not kind.guarded), default=math.inf),
         )
-        return cls(placed, count, min(count, task_count(sessions.sparkSession, total)), sampler)
-
-    def _in_order(self, rows: DataFrame, *within_room: str) -> DataFrame:
-        by_lane = rows.repartitionById(self.tasks, F.expr("CAST(_lane AS INT)"))
-        return by_lane.sortWithinPartitions("_lane", "_block", "_room", *within_room)
-
-    def propose(self, numbers: Sequence[int]) -> list[Candidate]:
-        """Measure the lanes' exposure for each candidate, and share out the draws of those that pass."""
-        sampler = self.sampler
-
-        def measure(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for lane, blocks in _walk(batches):
-                exposure = np.zeros(len(numbers))
-                for block, rooms in blocks:
-                    sizes, guarded = rooms["count"].to_numpy(), np.asarray(rooms["_guarded"])
-                    exposure += [sampler.room_exposure(sampler.stream(n, block), sizes, guarded).sum() for n in numbers]
-                yield pa.record_batch({"lane": [lane], "last_block": [block], "exposure": to_arrays(exposure[None])})
-
-        room_sizes = self._in_order(self.sessions.groupBy(*LAYOUT).count())
-        measured = room_sizes.mapInArrow(measure, declare(lane=LONG, last_block=LONG, exposure=DOUBLES)).toArrow()
-        measured = measured.sort_by("lane")
-        used = measured["lane"].to_numpy()
-
-        def per_lane(values: np.ndarray) -> np.ndarray:
-            spread = np.zeros(self.count, values.dtype)
-            spread[used] = values
-            return spread
-
-        last_block = per_lane(measured["last_block"].to_numpy())
-        return [
-            Candidate(number, per_lane(exposure), per_lane(draws), last_block)
-            for number, exposure in zip(numbers, to_matrix(measured["exposure"]).T, strict=True)
-            if (draws := sampler.share_out(number, exposure)) is not None
-        ]
-
-    def draw(self, candidates: Sequence[Candidate], packed: bool = False) -> DataFrame:
-        """The sessions with their ``weights`` under each candidate."""
-        sampler = self.sampler
-        encode, weights_type = (to_packed, PACKED) if packed else (to_arrays, ArrayType(INT))
-        columns = tuple(column for column in self.sessions.columns if column not in LAYOUT)
-
-        def weigh(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for lane, blocks in _walk(batches):
-                draws_left = [candidate.draws[lane] for candidate in candidates]
-                exposure_left = [candidate.exposure[lane] for candidate in candidates]
-                for block, rows in blocks:
-                    starts = run_starts(rows, ["_room"])
-                    sizes, guarded = np.diff(starts, append=rows.num_rows), np.asarray(rows["_guarded"])[starts]
-                    weights = np.empty((len(candidates), rows.num_rows), WEIGHT_TYPE)
-                    for place, candidate in enumerate(candidates):
-                        stream = sampler.stream(candidate.number, block)
-                        exposure = sampler.room_exposure(stream, sizes, guarded)
-                        own = exposure.sum()
-                        share = 1.0 if block == candidate.last_block[lane] else own / max(exposure_left[place], own)
-                        free = stream.binomial(draws_left[place], share)
-                        draws_left[place] -= free
-                        exposure_left[place] -= own
-                        weights[place] = session_weights(stream, stream.multinomial(free, exposure / own) + guarded, sizes)
-                    yield rows.select(columns).append_column("weights", encode(weights.T))
-
-        schema = declare(pick(self.sessions.schema, columns), weights=weights_type)
-        return self._in_order(self.sessions, "session_id").mapInArrow(weigh, schema)
-
-
-def _walk(batches: Batches) -> Iterator[tuple[int, Iterator[tuple[int, pa.RecordBatch]]]]:
-    """Sorted batches as lanes, and each lane as its numbered blocks."""
-    blocks = single_groups(batches, ["_block"])
-    for lane, members in groupby(blocks, lambda rows: rows["_lane"][0].as_py()):
-        yield lane, ((rows["_block"][0].as_py(), rows) for rows in members)
 
 
 @dataclass(frozen=True)
 class Watch:
-    """The sessions of thin months and time groups, and the few lanes that must be drawn to see if they are hit."""
+    """The sessions of thin levels, and the few lanes that must be drawn to see whether they are hit."""
 
     members: DataFrame
-    lanes: Lanes
+    trial: Lanes
 
     @classmethod
-    def over(cls, lanes: Lanes, thin_levels: DataFrame, factors: Sequence[str]) -> "Watch":
-        stacked = stack_columns(lanes.sessions, factors, "factor", "level_value", carry=["session_id", "_lane"])
-        members = checkpoint(lookup_join(stacked, thin_levels, ["factor", "level_value"], "left_semi"))
-        needed = lookup_join(
-            lanes.sessions.select("session_id", *LAYOUT), members.select("_lane").distinct(), ["_lane"], "left_semi"
-        )
-        return cls(members, Lanes(checkpoint(needed), lanes.count, lanes.tasks, lanes.sampler))
+    def over(cls, laid_out: Lanes, thin_levels: DataFrame, factors: Sequence[str]) -> "Watch":
+        level = ["factor", "level_value"]
+        stacked = stack_columns(laid_out.sessions, factors, *level, carry=["session_id", "_lane"])
+        members = checkpoint(lookup_join(stacked, checkpoint(thin_levels), level, "left_semi"))
+        places = laid_out.sessions.select("session_id", *LAYOUT)
+        in_their_lanes = lookup_join(places, members.select("_lane").distinct(), ["_lane"], "left_semi")
+        return cls(members, replace(laid_out, sessions=checkpoint(in_their_lanes)))
 
     def complete(self, candidates: Sequence[Candidate]) -> list[Candidate]:
         """The candidates that hit every watched level."""
-        lacking = (
-            self.lanes.draw(candidates)
+        lacking = set(
+            self.trial.draw(candidates)
             .join(self.members.hint("shuffle_hash"), "session_id")
             .selectExpr("factor", "level_value", "posexplode(weights) AS (place, weight)")
             .groupBy("factor", "level_value", "place")
@@ -216,16 +121,19 @@ class Watch:
         return [candidate for place, candidate in enumerate(candidates) if place not in lacking]
 
 
-def accept_replicates(lanes: Lanes, watch: Watch | None, resampling: Resampling) -> list[Candidate]:
-    """The first candidates that hold every level, up to the number wanted and within the allowed tries."""
-    accepted, tried = [], 0
+def accept_replicates(laid_out: Lanes, watch: Watch | None, resampling: Resampling) -> list[Candidate]:
+    """The first candidates that hold every level, up to the number wanted and within the allowed tries.
+
+    Each pass tries somewhat more candidates than the pass rate so far calls for, so one is usually enough.
+    """
+    accepted, tried, pass_rate = [], 0, 0.5 if watch else 1.0
     while len(accepted) < resampling.replicates and tried < resampling.max_tries:
-        pass_rate = (len(accepted) + 1) / (tried + 1) if tried else 0.5 if watch else 1.0
         wanted = math.ceil(1.2 * (resampling.replicates - len(accepted)) / pass_rate) + 4
         numbers = range(tried, min(tried + min(wanted, CANDIDATES_PER_PASS), resampling.max_tries))
-        candidates = lanes.propose(numbers)
+        candidates = laid_out.propose(numbers)
         accepted += watch.complete(candidates) if watch and candidates else candidates
         tried = numbers.stop
+        pass_rate = (len(accepted) + 1) / (tried + 1)
     return accepted[: resampling.replicates]
 
 

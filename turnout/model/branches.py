@@ -19,7 +19,7 @@ from turnout.scale.workspace import checkpoint
 from turnout.schemas import DOUBLE, LONG, TEXT, declare
 
 PER_BRANCH = ModelSpec(by="branch_id")
-MONTH_EFFECTS = declare(branch_id=LONG, model_month=TEXT, effect=DOUBLE)
+MONTH_EFFECTS = declare(branch_id=LONG, model_month=TEXT, month_effect=DOUBLE)
 
 MAX_TOTALS_IN_TASK = 100_000
 LARGE_BRANCHES_PER_FIT = 1_000
@@ -49,12 +49,13 @@ def fit_poisson_by_branch(sessions: DataFrame) -> DataFrame:
     volumes = totals.groupBy("branch_id", "model_month").agg(
         F.expr("sum(sessions) AS sessions"), F.expr("sum(observed) AS observed_total")
     )
-    return volumes.join(effects.withColumnRenamed("effect", "month_effect").hint("merge"), ["branch_id", "model_month"])
+    return volumes.join(effects.hint("merge"), ["branch_id", "model_month"])
 
 
 def _fit_whole_branches(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, ["branch_id"]):
-        design = Design(PER_BRANCH, {key: sorted(batch[key].unique().to_pylist()) for key in ("branch_id", "model_month")})
+        levels = {key: sorted(batch[key].unique().to_pylist()) for key in ("branch_id", "model_month")}
+        design = Design(PER_BRANCH, levels)
         shape = (design.fit_count, len(design.terms), 1)
         log_effects, _ = likelihood.maximise(partial(likelihood.moments, design.encode(batch)), shape, factors=1)
         yield _month_effects(design, design.rebased(log_effects))
@@ -68,6 +69,6 @@ def _month_effects(design: Design, log_effects: np.ndarray) -> pa.RecordBatch:
         {
             "branch_id": pa.array(design.levels["branch_id"], pa.int64()).take(branch),
             "model_month": pa.array(design.levels["model_month"]).take(month),
-            "effect": pa.array(effects.ravel(), mask=~effects.any(axis=1)[branch]),
+            "month_effect": pa.array(effects.ravel(), mask=~effects.any(axis=1)[branch]),
         }
     )

@@ -52,7 +52,7 @@ class ClassFit:
 
 
 def fit_class_effects(sessions: DataFrame, tolerance: float = 1e-3) -> ClassFit:
-    """Fit until expected and observed totals of every class and month agree within ``tolerance``. Cells agree exactly."""
+    """Fit until every class's and month's expected total is within ``tolerance`` of the observed one."""
     pairs = checkpoint(_cell_class_pairs(sessions))
     terms = checkpoint(_starting_terms(pairs))
     join_classes = _measured_join(terms, ["level"], spread_by=CELL)
@@ -113,10 +113,11 @@ def _progress(terms: DataFrame) -> tuple[float, Column]:
 
 def _rate_cells(pairs: DataFrame, terms: DataFrame, seasons: Column, join_classes: Join, join_cells: Join) -> DataFrame:
     """Give each pair its class's effect and the cell rate that goes with the current effects."""
+    seasonal_sessions = "aggregate(months, 0D, (sum, m) -> sum + m.sessions * seasons[m.model_month])"
     exposed = (
         join_classes(pairs, terms.where("factor = 'class'").selectExpr("level", "effect"))
         .withColumn("seasons", seasons)
-        .selectExpr("*", "effect * aggregate(months, 0D, (sum, m) -> sum + m.sessions * seasons[m.model_month]) AS exposure")
+        .selectExpr("*", f"effect * {seasonal_sessions} AS exposure")
     )
     cells = exposed.groupBy(*CELL).agg(
         F.expr("sum(observed) AS cell_total"), F.expr("coalesce(try_divide(sum(observed), sum(exposure)), 0) AS rate")

@@ -6,7 +6,7 @@ time. The draws are therefore made from the conditional distribution directly.
 
 Let each session be hit by a Poisson process. Given that a room is hit, its first hit comes after a
 truncated exponential wait, and what is left of its time, its *exposure*, is hit without condition. So
-every room gets one draw for certain, and the free draws are shared out in proportion to exposure.
+every *guarded* room gets one draw for certain, and the *free* draws are shared out by exposure.
 Accepting a candidate by how well its total exposure suits the number of free draws makes the result
 exact (Arratia and DeSalvo 2016, "Probabilistic divide-and-conquer"); most candidates pass.
 """
@@ -20,6 +20,25 @@ BISECTIONS = 50
 WEIGHT_TYPE = np.int32
 
 
+@dataclass(frozen=True)
+class Block:
+    """Rooms that are drawn together: the ``sizes`` of their runs of sessions, and which of them are ``guarded``."""
+
+    number: int
+    sizes: np.ndarray
+    guarded: np.ndarray
+
+
+@dataclass
+class Budget:
+    """What a candidate resample still has to hand to the blocks of one lane."""
+
+    candidate: int
+    draws: int
+    exposure: float
+    last_block: int
+
+
 @dataclass(frozen=True)
 class Sampler:
     """Random streams are keyed by seed, candidate and block, so a retried task repeats its draws."""
@@ -30,7 +49,7 @@ class Sampler:
 
     @classmethod
     def for_rooms(cls, seed: int, draws: int, guarded_rooms: Mapping[int, int], other_sessions: int) -> "Sampler":
-        """Choose the hits per session at which ``draws`` hits are expected. ``guarded_rooms`` counts rooms by size."""
+        """Find the hits per session at which ``draws`` hits are expected. ``guarded_rooms`` counts rooms by size."""
         sizes, counts = np.array(sorted(guarded_rooms.items()), np.float64).reshape(-1, 2).T
         low, high = 0.0, 1.0
         for _ in range(BISECTIONS):
@@ -39,25 +58,38 @@ class Sampler:
             low, high = (middle, high) if hits < draws else (low, middle)
         return cls(seed, high, draws - sum(guarded_rooms.values()))
 
-    def stream(self, candidate: int, block: int) -> np.random.Generator:
-        return np.random.default_rng(np.random.SeedSequence(self.seed, spawn_key=(candidate, block + 1)))
-
-    def room_exposure(self, stream: np.random.Generator, sizes: np.ndarray, guarded: np.ndarray) -> np.ndarray:
-        """The exposure of a block's rooms. This must be the first use of the block's stream."""
-        full = self.intensity * sizes
-        wait = -np.log1p(stream.random(len(sizes)) * np.expm1(-full))
-        return np.maximum(full - wait * guarded, np.finfo(np.float64).tiny)
+    def exposure(self, candidate: int, block: Block) -> float:
+        """A block's total exposure under one candidate."""
+        return self._room_exposure(self._stream(candidate, block.number), block).sum()
 
     def share_out(self, candidate: int, exposure: np.ndarray) -> np.ndarray | None:
         """The free draws of each lane, given the lanes' exposure; None if the candidate is turned down."""
-        stream = self.stream(candidate, block=-1)
+        stream = self._stream(candidate)
         total, free = exposure.sum(), self.free_draws
         log_chance = free * np.log1p((total - free) / free) - (total - free) if free else -total
         return stream.multinomial(free, exposure / total) if stream.random() < np.exp(log_chance) else None
 
+    def spend(self, budget: Budget, block: Block) -> np.ndarray:
+        """Take a block's share out of its lane's budget, and return how often each of its sessions is drawn."""
+        stream = self._stream(budget.candidate, block.number)
+        exposure = self._room_exposure(stream, block)
+        own = exposure.sum()
+        share = 1.0 if block.number == budget.last_block else own / max(budget.exposure, own)
+        free = stream.binomial(budget.draws, share)
+        budget.draws -= free
+        budget.exposure -= own
+
+        room_draws = stream.multinomial(free, exposure / own) + block.guarded
+        room_starts = np.cumsum(block.sizes) - block.sizes
+        offsets = (stream.random(room_draws.sum()) * np.repeat(block.sizes, room_draws)).astype(np.int64)
+        hits = np.bincount(np.repeat(room_starts, room_draws) + offsets, minlength=block.sizes.sum())
+        return hits.astype(WEIGHT_TYPE)
+
+    def _stream(self, *key: int) -> np.random.Generator:
+        return np.random.default_rng(np.random.SeedSequence(self.seed, spawn_key=key))
 
-def session_weights(stream: np.random.Generator, room_draws: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """How often each session is drawn, when each room's draws fall evenly on its run of sessions."""
-    firsts = np.cumsum(sizes) - sizes
-    offsets = (stream.random(room_draws.sum()) * np.repeat(sizes, room_draws)).astype(np.int64)
-    return np.bincount(np.repeat(firsts, room_draws) + offsets, minlength=sizes.sum())
+    def _room_exposure(self, stream: np.random.Generator, block: Block) -> np.ndarray:
+        """Always the first use of a block's stream, so that measuring and spending see the same values."""
+        full = self.intensity * block.sizes
+        wait = -np.log1p(stream.random(len(full)) * np.expm1(-full))
+        return np.maximum(full - wait * block.guarded, np.finfo(np.float64).tiny)

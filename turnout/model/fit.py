@@ -94,7 +94,7 @@ def summed_moments(totals: DataFrame, design: Design, log_effects: np.ndarray) -
 def sum_over_cells(
     totals: DataFrame, design: Design, summand: Callable[[likelihood.Totals], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Sum an array of fixed ``shape`` over all batches of cells. Spark adds the tasks' parts before they are collected."""
+    """Sum an array of fixed ``shape`` over all batches of cells. Spark adds up the tasks' parts."""
 
     def task_sum(batches: Batches) -> Iterator[pa.RecordBatch]:
         cells = whole_groups(batches, design.spec.cell_keys)
@@ -116,8 +116,11 @@ def attach_expected(sessions: DataFrame, fit: PoissonFit, packed: bool = False)
 
 def score_residuals(sessions: DataFrame, fit: PoissonFit) -> DataFrame:
     """A row per session and ``iteration``, with ``expected`` and ``residual``, observed minus expected."""
-    scored = attach_expected(sessions, fit).selectExpr(*sessions.columns, "posexplode(expected) AS (iteration, expected)")
-    return scored.selectExpr("*", "head_count - expected AS residual")
+    return (
+        attach_expected(sessions, fit)
+        .selectExpr(*sessions.columns, "posexplode(expected) AS (iteration, expected)")
+        .selectExpr("*", "head_count - expected AS residual")
+    )
 
 
 def select_replicate(sessions: DataFrame, fit: PoissonFit, iteration: int = 0) -> DataFrame:

@@ -34,7 +34,7 @@ def model_table(fit: PoissonFit) -> DataFrame:
             F.expr("max(effect) AS effect"),
         )
         .selectExpr(
-            "CASE WHEN hour_group IS NOT NULL THEN 'cell' WHEN room IS NOT NULL THEN 'room' ELSE 'month' END AS term_kind",
+            "CASE WHEN room IS NULL THEN 'month' WHEN hour_group IS NULL THEN 'room' ELSE 'cell' END AS term_kind",
             *CELL,
             "model_month",
             "IF(room IS NULL, effect, rate) AS value",

@@ -72,5 +72,6 @@ def resampled_totals(weighted: DataFrame, spec: ModelSpec) -> DataFrame:
     def add_across_tasks(batches: Batches) -> Iterator[pa.RecordBatch]:
         return add_up_stream(batches, keys, lambda sums: np.array([sums.num_rows - 1]))
 
-    partial = with_all_factors(weighted, spec).selectExpr(*keys, "head_count", "weights").mapInArrow(add_in_task, schema)
+    needed = with_all_factors(weighted, spec).selectExpr(*keys, "head_count", "weights")
+    partial = needed.mapInArrow(add_in_task, schema)
     return checkpoint(clustered(partial, spec).mapInArrow(add_across_tasks, schema))

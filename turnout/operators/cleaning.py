@@ -10,29 +10,13 @@ from turnout.operators.features import add_business_day, add_calendar_keys, add_
 from turnout.operators.keyword_rules import add_matched_rules, apply_keyword_rules
 from turnout.scale.joins import lookup_join
 from turnout.scale.workspace import checkpoint
+from turnout.schemas import PREPARED
 from turnout.settings import RunSettings, RunWindow, WeekMode
 
 LIVE = "canceled IS NOT TRUE AND deleted IS NOT TRUE AND sub_for IS NULL"
 CLOSED_DAY_ZERO = "is_business_day <=> false AND head_count <=> 0D"
 SCORABLE = "room IS NOT NULL AND head_count >= 0"
 
-PREPARED_COLUMNS = (
-    "session_id",
-    "branch_id",
-    "classroom",
-    "class_name",
-    "class_type",
-    "instructor",
-    "head_count",
-    "model_month",
-    "week_key",
-    "report_month",
-    "hour_group",
-    "weekday_group",
-    "slot",
-    "room",
-)
-
 
 @dataclass(frozen=True)
 class Controls:
@@ -109,7 +93,7 @@ def clean_sessions(sessions: DataFrame, controls: Controls, week_mode: WeekMode
 def prepare_sessions(schedule: DataFrame, controls: Controls, settings: RunSettings) -> DataFrame:
     """A run's cleaned sessions with their calendar and time-slot features."""
     in_window = scan_schedule_window(schedule, settings.window)
-    return clean_sessions(in_window, controls, settings.week_mode).selectExpr(*PREPARED_COLUMNS)
+    return clean_sessions(in_window, controls, settings.week_mode).selectExpr(*PREPARED.names)
 
 
 def stand_in_sessions(schedule: DataFrame, controls: Controls, settings: RunSettings) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from turnout.functions.dates import iso_week_start
 from turnout.functions.numbers import is_finite
 from turnout.operators.reports import CLASS, DETAIL, INSTRUCTOR
-from turnout.scale.ranking import number_rows
-from turnout.sources.upserts import latest_versions
+from turnout.scale.ranking import latest_versions, number_rows
 
 
 def rows_of_type(report: DataFrame, report_type: str) -> DataFrame:

@@ -97,7 +97,8 @@ def _for_each_page(
             sessions = checkpoint(sessions)
         # The generator makes Spark lower-case each column once rather than once for every rule.
         lowered = ", ".join(f"lower({column}) AS {column}" for column in sorted({rule.target_column for rule in page}))
-        sessions = step(sessions.selectExpr("*", f"explode(array(struct({lowered}))) AS _lowered"), page).drop("_lowered")
+        searchable = sessions.selectExpr("*", f"explode(array(struct({lowered}))) AS _lowered")
+        sessions = step(searchable, page).drop("_lowered")
     return sessions
 
 

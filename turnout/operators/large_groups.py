@@ -36,8 +36,8 @@ CLAMPED = declare(declare(group_no=LONG), WEIGHTED)
 
 
 def summarise_large_groups(scored: DataFrame, interval: tuple[float, float]) -> DataFrame:
-    """The measures per ``group_no`` of sessions with a ``head_count`` and an ``expected`` vector."""
-    scored = checkpoint(scored.select("group_no", "head_count", "expected"))
+    """The measures per ``group_no`` of sessions with their ``head_count`` and ``expected`` vector."""
+    scored = checkpoint(scored.select("group_no", "session_id", "head_count", "expected"))
     parts = checkpoint(scored.mapInArrow(_summarise_parts, PART_SUMMARY))
     attendance = exact_quantiles(scored, ["group_no"], "head_count", {"median_attendance": 0.5}).selectExpr(
         "group_no", "median_attendance", "size AS num_classes", "total AS total_attendance"
@@ -54,7 +54,8 @@ def estimate_residual_quantiles(scored: DataFrame, key: str, quantiles: Mapping[
             yield pa.record_batch({key: pa.repeat(rows[key][0], len(samples["residual"]))} | samples)
 
     samples = checkpoint(scored.mapInArrow(sample_parts, declare(pick(scored.schema, [key]), WEIGHTED)))
-    return exact_quantiles(samples, [key], "residual", quantiles, "stands_for", few_values=False).select(key, *quantiles)
+    estimates = exact_quantiles(samples, [key], "residual", quantiles, "stands_for", few_values=False)
+    return estimates.select(key, *quantiles)
 
 
 def _parts(batches: Batches, key: str = "group_no") -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -96,7 +97,8 @@ def _medians(scored: DataFrame, parts: DataFrame) -> DataFrame:
     samples = parts.selectExpr("group_no", "inline(arrays_zip(residual, stands_for))")
     ranks = {"low": f"(size - 1) DIV 2 - size DIV {SAMPLES_PER_PART}", "high": "size DIV 2"}
     brackets = order_statistics(samples, ["group_no"], "residual", ranks, "stands_for", few_values=False)
-    bracketed = lookup_join(scored, checkpoint(brackets.select("group_no", *ranks)), ["group_no"], "inner", ["expected"])
+    brackets = checkpoint(brackets.select("group_no", *ranks))
+    bracketed = lookup_join(scored, brackets, ["group_no"], "inner", spread_by=["session_id"])
     clamped = checkpoint(bracketed.mapInArrow(_clamp_parts, CLAMPED))
     medians = exact_quantiles(clamped, ["group_no"], "residual", {"mar": 0.5}, "stands_for", few_values=False)
     return medians.select("group_no", "mar")

@@ -128,7 +128,8 @@ def vote_removal(sessions: DataFrame, rule: VoteRule) -> DataFrame:
 
 def drop_removed_classes(sessions: DataFrame, removed: DataFrame) -> DataFrame:
     """Drop the sessions of the given exact class names, in every branch."""
-    return lookup_join(sessions, removed.select("class_name"), ["class_name"], "left_anti").selectExpr(*sessions.columns)
+    kept = lookup_join(sessions, removed.select("class_name"), ["class_name"], "left_anti")
+    return kept.selectExpr(*sessions.columns)
 
 
 def tail_cutoff_sweep(

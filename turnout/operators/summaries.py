@@ -111,10 +111,11 @@ def _shard_summary(grains: Grains, factors: list[str]) -> Callable[[pa.Table, pa
         sessions, expected = sessions.join(numbered, factors, use_threads=False), to_matrix(predictions["expected"])
         summaries = []
         for grain, keys in grains.items():
-            sent_for_grain = pc.equal(sessions["grain"], grain).fill_null(True)
+            label = pa.scalar(grain, sessions["grain"].type)
+            sent_for_grain = pc.equal(sessions["grain"], label).fill_null(True)
             members = sessions.select([*keys, "head_count", "prediction"]).filter(sent_for_grain).drop_null()
             summary = _summarise_groups(members, keys, expected)
-            summaries.append(summary.append_column("grain", pa.repeat(grain, len(summary)).cast(sessions["grain"].type)))
+            summaries.append(summary.append_column("grain", pa.repeat(label, len(summary))))
         return pa.concat_tables(summaries, promote_options="default")
 
     return summarise

@@ -7,9 +7,9 @@ from turnout.functions.dates import week_key
 from turnout.functions.numbers import is_finite
 from turnout.operators.cleaning import LIVE, filter_live_sessions
 from turnout.scale.quantiles import exact_quantiles, has_few_values
+from turnout.scale.ranking import latest_versions
 from turnout.scale.stacking import grain_keys, stack_grains
 from turnout.schemas import UPDATE_VERSION
-from turnout.sources.upserts import latest_versions
 
 BRANCH_WEEK = ("branch_id", "week_key")
 VOLUME_GRAINS = {

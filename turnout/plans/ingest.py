@@ -4,10 +4,11 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from turnout.scale.ranking import latest_versions
 from turnout.scale.workspace import scratch_table
 from turnout.sources.documents import parse_documents, split_lines
 from turnout.sources.schedule import as_versions, quarantine_table, schedule_table
-from turnout.sources.upserts import UpsertTable, latest_versions
+from turnout.sources.upserts import UpsertTable
 
 log = logging.getLogger(__name__)
 

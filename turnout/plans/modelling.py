@@ -48,8 +48,12 @@ def removed_classes(prepared: DataFrame, settings: RunSettings) -> DataFrame:
 
 
 def select_model_input(schedule: DataFrame, controls: Controls, settings: RunSettings) -> ModelInput:
-    """Clean the schedule, vote once on all cleaned sessions, then drop those that cannot be scored."""
-    prepared = stored_prepared_sessions(schedule, controls, settings)
+    """Clean the schedule and take the vote."""
+    return prune_sessions(stored_prepared_sessions(schedule, controls, settings), settings)
+
+
+def prune_sessions(prepared: DataFrame, settings: RunSettings) -> ModelInput:
+    """Vote once on all of a run's cleaned sessions, then drop those voted out and those that cannot be scored."""
     removed = removed_classes(prepared, settings)
     return ModelInput(scratch_table(drop_removed_classes(prepared.where(SCORABLE), removed), "modelled"), removed)
 

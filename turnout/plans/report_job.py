@@ -130,7 +130,7 @@ def _findings(controls: Controls, model_input: ModelInput, analysis: Analysis) -
     """The ignored rules, removed classes and flagged classes of a run, each with its evidence as JSON."""
 
     def findings(rows: DataFrame, finding: str, subject: str, evidence: str) -> DataFrame:
-        return rows.selectExpr(f"{finding} AS finding", f"{subject} AS subject", f"to_json(struct({evidence})) AS detail")
+        return rows.selectExpr(finding, subject, f"to_json(struct({evidence}))").toDF(*FINDINGS.names)
 
     ignored = scan_cleaning_rules(controls.rules).where("status != 'ok'")
     flagged = analysis.profile.where("bias IS NOT NULL")

@@ -32,7 +32,7 @@ def scored(name: str, sessions: str, first: str = CELL, second: str = "model_mon
 
 
 def predicted(fitted: str, sessions: str) -> str:
-    """Defines ``predicted``: the table ``sessions`` with ``basis`` and ``expected`` from the scored table ``fitted``."""
+    """Defines ``predicted``: the table ``sessions`` with ``basis`` and ``expected`` by the fit in ``fitted``."""
     rate = "coalesce(sum(head_count) / nullif(sum(second_effect), 0), 0)"
     return f"""cells AS (SELECT room, hour_group, weekday_group, {rate} AS cell_rate FROM {fitted} GROUP BY ALL),
 rooms AS (SELECT room, {rate} AS room_rate FROM {fitted} GROUP BY ALL),

@@ -31,7 +31,8 @@ scores AS (
         sum(mar * num_classes) / sum(num_classes) AS score
     FROM weekly WHERE isfinite(mar) AND num_classes > 0 GROUP BY ALL
 )
-SELECT *, CAST(row_number() OVER (PARTITION BY branch_id ORDER BY round(score, 6) DESC, instructor) AS INT) AS branch_rank
+SELECT *,
+    CAST(row_number() OVER (PARTITION BY branch_id ORDER BY round(score, 6) DESC, instructor) AS INT) AS branch_rank
 FROM scores
 """
 

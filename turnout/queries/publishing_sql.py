@@ -13,9 +13,11 @@ stacked AS (
     SELECT 'classDetail' AS report_type, * FROM chosen
     WHERE class_name IS NOT NULL AND class_type IS NOT NULL AND instructor IS NOT NULL
     UNION ALL BY NAME
-    SELECT 'instructor' AS report_type, * EXCLUDE (slot, class_name, class_type) FROM chosen WHERE instructor IS NOT NULL
+    SELECT 'instructor' AS report_type, * EXCLUDE (slot, class_name, class_type) FROM chosen
+    WHERE instructor IS NOT NULL
     UNION ALL BY NAME
-    SELECT 'class' AS report_type, * EXCLUDE (slot, class_type, instructor) FROM chosen WHERE class_name IS NOT NULL
+    SELECT 'class' AS report_type, * EXCLUDE (slot, class_type, instructor) FROM chosen
+    WHERE class_name IS NOT NULL
 )
 SELECT report_type, branch_id, CAST(branch_id AS VARCHAR) AS branch_name, report_month, week_key,
     slot, class_name, class_type, instructor,

@@ -10,7 +10,7 @@ from turnout.scale.workspace import fresh_folder
 from turnout.schemas import SCHEDULE, SESSION_DOCUMENT
 from turnout.settings import RunSettings
 from turnout.sources.schedule import schedule_table
-from turnout.streaming.preparation import PREPARED_HISTORY, prepare_arrivals
+from turnout.streaming.preparation import prepare_arrivals, read_prepared
 from turnout.streaming.schedule import ingest_documents, upsert_sessions
 from turnout.streaming.scoring import SCORES, score_updates
 from turnout.streaming.volume import WeeklyTotals, track_weekly_volume
@@ -37,7 +37,7 @@ def stream_prepare_sessions(spark: SparkSession, folder: str) -> DataFrame:
     data, output = DataFolder(spark, folder), fresh_folder(spark, "stream")
     sessions = data.replay("class_sessions")
     prepare_arrivals(sessions, data.controls(), f"{output}/prepared", f"{output}/progress").awaitTermination()
-    return spark.read.schema(PREPARED_HISTORY).parquet(f"{output}/prepared")
+    return read_prepared(spark, f"{output}/prepared")
 
 
 def stream_weekly_volume(spark: SparkSession, folder: str) -> DataFrame:

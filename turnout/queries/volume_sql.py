@@ -36,6 +36,7 @@ UPDATE_IMPACT = f"""
 SELECT branch_id, week_key,
     coalesce(earlier.num_classes, 0) AS classes_before, coalesce(later.num_classes, 0) AS classes_after,
     coalesce(earlier.total_attendance, 0) AS attendance_before, coalesce(later.total_attendance, 0) AS attendance_after
-FROM ({branch_weeks("class_sessions")}) AS earlier FULL JOIN ({UPDATED_BRANCH_WEEKS}) AS later USING (branch_id, week_key)
+FROM ({branch_weeks("class_sessions")}) AS earlier
+FULL JOIN ({UPDATED_BRANCH_WEEKS}) AS later USING (branch_id, week_key)
 WHERE classes_before != classes_after OR abs(attendance_before - attendance_after) > 1e-6
 """

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from turnout.scale.workspace import checkpoint
-
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SALT = 20_000
 MAX_SALTS = 4_096

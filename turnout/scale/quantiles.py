@@ -55,6 +55,6 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group: its ``size``, the ``total`` of its values, and each named quantile, interpolated linearly."""
     positions = {name: f"(size - 1) * {share!r}D" for name, share in quantiles.items()}
-    ranks = {f"{name}_{side}": f"{side}({position})" for name, position in positions.items() for side in ("floor", "ceil")}
+    ranks = {f"{name}_{side}": f"{side}({at})" for name, at in positions.items() for side in ("floor", "ceil")}
     between = [f"{name}_floor + ({name}_ceil - {name}_floor) * ({at} % 1) AS {name}" for name, at in positions.items()]
     return order_statistics(rows, keys, value, ranks, weight, few_values).selectExpr(*keys, "size", "total", *between)

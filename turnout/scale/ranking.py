@@ -1,4 +1,4 @@
-"""Running totals and row numbers over groups of any size."""
+"""Running totals, row numbers and newest rows over groups of any size."""
 
 from collections.abc import Sequence
 
@@ -52,3 +52,12 @@ def running_total(rows: DataFrame, amount: str, order: Sequence[Column | str], w
 def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
     """Add ``name``, which numbers the rows of each ``within`` group from 1."""
     return running_total(rows, "1", order, within).selectExpr(*rows.columns, f"running_total AS {name}")
+
+
+def latest_versions(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Per key, the row with the greatest version; null is older than any value.
+
+    Spark keeps only each task's best row before the shuffle, so a key saved very often does no harm.
+    """
+    newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, version))
+    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")

@@ -31,6 +31,8 @@ def stack_grains(rows: DataFrame, grains: Grains, carry: Sequence[str]) -> DataF
     )
 
 
-def stack_columns(rows: DataFrame, columns: Sequence[str], name: str, value: str, carry: Sequence[str] = ()) -> DataFrame:
+def stack_columns(
+    rows: DataFrame, columns: Sequence[str], name: str, value: str, carry: Sequence[str] = ()
+) -> DataFrame:
     """One row per non-null value of ``columns``, with the column's name in ``name`` and its value in ``value``."""
     return rows.unpivot(list(carry), list(columns), name, value).where(f"{value} IS NOT NULL")

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.errors import SettingsError
-from turnout.sources.files import locate
+from turnout.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MIN_TASK_ROWS = 5_000

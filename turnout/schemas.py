@@ -61,6 +61,17 @@ UPDATE_VERSION = declare(saved_at=LOCAL_TIME, update_id=LONG)
 SESSION_UPDATES = declare(SCHEDULE, UPDATE_VERSION)
 DOCUMENT_LINES = declare(line_no=LONG, line_text=TEXT)
 
+PREPARED = declare(
+    pick(SCHEDULE, ["session_id", "branch_id", "classroom", "class_name", "class_type", "instructor", "head_count"]),
+    model_month=TEXT,
+    week_key=TEXT,
+    report_month=TEXT,
+    hour_group=TEXT,
+    weekday_group=TEXT,
+    slot=TEXT,
+    room=TEXT,
+)
+
 CATALOG = declare(class_name=TEXT, cal_performance=FLAG)
 CLEANING_RULES = declare(rule_id=TEXT, category=TEXT, rule_key=TEXT)
 HOLIDAYS = declare(holiday_date=DATE)

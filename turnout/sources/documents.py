@@ -42,9 +42,9 @@ def _add_document(lines: DataFrame, text: Column, object_type: str) -> DataFrame
     listed = F.expr("""concat('[', _text, ',{"_id":"', _marker, '"}]')""")
     parsed = F.from_json(listed, f"array<{object_type}>", STRICT_JSON)
     # The generator keeps the optimizer from copying the parse into every column and filter that uses it.
-    return marked.withColumn("_items", F.explode(F.array(parsed))).selectExpr(
-        *lines.columns, "IF(size(_items) = 2 AND string(get(_items, 1)._id) = _marker, get(_items, 0), NULL) AS document"
-    )
+    items = marked.withColumn("_items", F.explode(F.array(parsed)))
+    stands_alone = "size(_items) = 2 AND string(get(_items, 1)._id) = _marker"
+    return items.selectExpr(*lines.columns, f"IF({stands_alone}, get(_items, 0), NULL) AS document")
 
 
 def _keeps_json_type(field: str) -> bool:

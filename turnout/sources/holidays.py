@@ -27,9 +27,11 @@ def us_federal_holidays(spark: SparkSession, first_year: int = 1986, last_year:
     A holiday on a Saturday is also observed on the Friday before, and one on a Sunday on the Monday
     after; ``is_observed`` marks these days.
     """
-    fixed = [f"IF(year >= {since}, make_date(year, {month}, {day}), NULL)" for month, day, since in FIXED_HOLIDAYS.values()]
+    fixed = [
+        f"IF(year >= {since}, make_date(year, {month}, {day}), NULL)" for month, day, since in FIXED_HOLIDAYS.values()
+    ]
     floating = [
-        f"next_day(make_date(year, {month}, {day}) - 1, '{weekday}')" for month, day, weekday in FLOATING_HOLIDAYS.values()
+        f"next_day(make_date(year, {month}, {day}) - 1, '{name}')" for month, day, name in FLOATING_HOLIDAYS.values()
     ]
     stand_in = "CASE weekday(holiday) WHEN 5 THEN holiday - 1 WHEN 6 THEN holiday + 1 END"
     return (

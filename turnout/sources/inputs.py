@@ -66,7 +66,8 @@ def number_lines(text_files: DataFrame) -> DataFrame:
     itself is neither sorted nor shuffled.
     """
     split = ["file_path", "file_block_start"]
-    lines = text_files.selectExpr("value", *(f"_metadata.{key}" for key in split), "monotonically_increasing_id() AS place")
+    origin = [f"_metadata.{key}" for key in split]
+    lines = text_files.selectExpr("value", *origin, "monotonically_increasing_id() AS place")
     sizes = lines.groupBy(*split).agg(F.expr("count(*) AS lines"), F.expr("max(place) AS last_place"))
     shifts = checkpoint(running_total(sizes, "lines", split).selectExpr(*split, "running_total - last_place AS shift"))
     numbered = lookup_join(lines, shifts, split, "left", spread_by=["place"])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnout.schemas import DOCUMENT_LINES, LONG, SESSION_DOCUMENT, SESSION_UPDATES, declare
 from turnout.sources.snapshots import SnapshotTable
+from turnout.sources.tables import check_schema
 from turnout.sources.upserts import UpsertTable
 
 VERSIONED_SESSIONS = declare(SESSION_UPDATES, line_no=LONG)
@@ -19,13 +20,8 @@ def schedule_table(spark: SparkSession, path: str) -> UpsertTable:
 
 def as_versions(sessions: DataFrame) -> DataFrame:
     """Sessions in the schedule table's layout. Version columns that their source does not have are null."""
-    present = {*sessions.columns, *SESSION_DOCUMENT.names}
-    return sessions.selectExpr(
-        *(
-            field.name if field.name in present else f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in VERSIONED_SESSIONS
-        )
-    )
+    check_schema(sessions.schema, SESSION_DOCUMENT, "sessions")
+    return sessions.to(VERSIONED_SESSIONS)
 
 
 def quarantine_table(spark: SparkSession, path: str) -> UpsertTable:

@@ -19,8 +19,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from turnout import files
 from turnout.errors import ConcurrentWriteError
-from turnout.sources import files
 from turnout.sources.tables import check_schema
 
 log = logging.getLogger(__name__)

@@ -12,7 +12,7 @@ def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1_000, file_format: str = "parquet"
 ) -> DataFrame:
     """The files that arrive in ``folder``, at most ``files_per_batch`` to a micro-batch."""
-    return spark.readStream.format(file_format).schema(schema).option("maxFilesPerTrigger", files_per_batch).load(folder)
+    return spark.readStream.format(file_format).schema(schema).load(folder, maxFilesPerTrigger=files_per_batch)
 
 
 def replay_table(spark: SparkSession, path: str, schema: StructType, spare_folder: str, batches: int = 3) -> DataFrame:

@@ -1,25 +1,16 @@
 """Tables that hold the newest version of each key."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.scale.ranking import latest_versions
 from turnout.sources.snapshots import SnapshotTable
 
 MAX_CHANGE_PARTS = 16
 
 
-def latest_versions(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Per key, the row with the greatest version; null is older than any value.
-
-    Spark keeps only each task's best row before the shuffle, so a key saved very often does no harm.
-    """
-    newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, version))
-    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
-
-
 @dataclass(frozen=True)
 class UpsertTable:
     """A base part followed by parts of changes, merged when the table is read.

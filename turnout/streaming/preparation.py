@@ -1,17 +1,20 @@
 """Clean sessions as they arrive, so that a later run finds its window ready-made."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from turnout.operators.cleaning import PREPARED_COLUMNS, Controls, clean_sessions
-from turnout.schemas import SESSION_DOCUMENT, TEXT, declare
-from turnout.settings import WeekMode
+from turnout.operators.cleaning import Controls, clean_sessions, scan_schedule_window
+from turnout.schemas import PREPARED, SESSION_DOCUMENT, declare, pick
+from turnout.settings import RunWindow, WeekMode
 from turnout.streaming.runner import start
 
-_COLUMNS = ("session_id", "start_time_local", "end_time_local", *PREPARED_COLUMNS[1:])
-PREPARED_HISTORY = declare(
-    **{name: SESSION_DOCUMENT[name].dataType if name in SESSION_DOCUMENT.names else TEXT for name in _COLUMNS}
-)
+PREPARED_HISTORY = declare(pick(SESSION_DOCUMENT, ["session_id", "start_time_local", "end_time_local"]), PREPARED[1:])
+
+
+def read_prepared(spark: SparkSession, path: str, window: RunWindow | None = None) -> DataFrame:
+    """Everything prepared so far, or one window's sessions just as a run would have prepared them."""
+    history = spark.read.schema(PREPARED_HISTORY).parquet(path)
+    return history if window is None else scan_schedule_window(history, window).selectExpr(*PREPARED.names)
 
 
 def prepare_arrivals(

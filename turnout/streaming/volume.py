@@ -14,17 +14,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from turnout.operators.volume import BRANCH_WEEK, add_counted_week
 from turnout.scale.joins import lookup_join
+from turnout.scale.ranking import latest_versions
 from turnout.scale.workspace import checkpoint
 from turnout.schemas import DOUBLE, LONG, TEXT, UPDATE_VERSION, declare
 from turnout.sources.schedule import as_versions
 from turnout.sources.snapshots import SnapshotTable
-from turnout.sources.upserts import UpsertTable, latest_versions
+from turnout.sources.upserts import UpsertTable
 from turnout.streaming.runner import start
 
 ENTRY = declare(UPDATE_VERSION, session_id=TEXT, branch_id=LONG, week_key=TEXT, head_count=DOUBLE)
 LEDGER = declare(ENTRY, sign=LONG)
 TOTALS = declare(branch_id=LONG, week_key=TEXT, num_classes=LONG, total_attendance=DOUBLE, revision=LONG)
 
+MAX_LEDGER_PARTS = 64
+
 
 @dataclass(frozen=True)
 class WeeklyTotals:
@@ -49,7 +52,7 @@ class WeeklyTotals:
         """Count the starting schedule, unless an earlier run has done so."""
         if not self.totals.exists():
             self.ledger.replace(_entries(starting_sessions).where("week_key IS NOT NULL").selectExpr("*", "1L AS sign"))
-            self.totals.replace(_count(self.ledger.read(), revision=0))
+            self.totals.replace(self._count(self.ledger.read()))
 
     def apply(self, updates: DataFrame) -> None:
         """Enter a batch of versions in the ledger, and recount every week that their sessions have been in."""
@@ -59,32 +62,36 @@ class WeeklyTotals:
 
         should_count = latest_versions(known, ["session_id"], UPDATE_VERSION.names).withColumn("sign", F.lit(1))
         corrections = should_count.unionByName(known.withColumn("sign", F.expr("-sign")))
-        self.ledger.append(corrections.groupBy(*ENTRY.names).agg(F.expr("sum(sign) AS sign")).where("sign != 0"))
+        self.ledger.append(_netted(corrections))
 
-        recounted = _count(self.ledger.read(), revision=self.ledger.snapshot().version)
-        self.totals.upsert(lookup_join(recounted, known.select(*BRANCH_WEEK).distinct(), BRANCH_WEEK, "left_semi", BRANCH_WEEK))
+        touched = known.where("week_key IS NOT NULL").select(*BRANCH_WEEK).distinct()
+        self.totals.upsert(self._count(lookup_join(self.ledger.read(), touched, BRANCH_WEEK, "left_semi")))
+        if len(self.ledger.snapshot().parts) > MAX_LEDGER_PARTS:
+            self.compact()
 
     def compact(self) -> None:
-        """Drop the ledger entries that cancel out, and fold the totals into one part. Run it between batches."""
-        standing = self.ledger.read().groupBy(*ENTRY.names).agg(F.expr("sum(sign) AS sign")).where("sign != 0")
-        self.ledger.replace(standing)
-        self.totals.compact()
+        """Recount everything into one part, then drop the ledger entries that cancel out."""
+        self.totals.replace(self._count(self.ledger.read()))
+        self.ledger.replace(_netted(self.ledger.read()))
+
+    def _count(self, entries: DataFrame) -> DataFrame:
+        """Signs are netted per head count in whole numbers before anything is multiplied."""
+        return (
+            entries.where("week_key IS NOT NULL")
+            .groupBy(*BRANCH_WEEK, "head_count")
+            .agg(F.expr("sum(sign) AS sessions"))
+            .groupBy(*BRANCH_WEEK)
+            .agg(F.expr("sum(sessions) AS num_classes"), F.expr("sum(sessions * head_count) AS total_attendance"))
+            .selectExpr("*", f"{self.ledger.snapshot().version}L AS revision")
+        )
 
 
 def _entries(versions: DataFrame) -> DataFrame:
     return add_counted_week(as_versions(versions)).selectExpr(*ENTRY.names)
 
 
-def _count(ledger: DataFrame, revision: int) -> DataFrame:
-    """Signs are netted per head count in whole numbers before anything is multiplied."""
-    return (
-        ledger.where("week_key IS NOT NULL")
-        .groupBy(*BRANCH_WEEK, "head_count")
-        .agg(F.expr("sum(sign) AS sessions"))
-        .groupBy(*BRANCH_WEEK)
-        .agg(F.expr("sum(sessions) AS num_classes"), F.expr("sum(sessions * head_count) AS total_attendance"))
-        .selectExpr("*", f"{revision}L AS revision")
-    )
+def _netted(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*ENTRY.names).agg(F.expr("sum(sign) AS sign")).where("sign != 0")
 
 
 def track_weekly_volume(
