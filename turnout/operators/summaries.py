@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from turnout.model.fit import PoissonFit, attach_expected
 from turnout.model.totals import with_all_factors
@@ -101,22 +102,21 @@ def _summarise_in_shards(members: DataFrame, fit: PoissonFit, grains: Grains, ro
         .repartitionById(tasks, "_shard")
         .groupBy("_shard")
         .cogroup(predictions.repartitionById(tasks, "_for_shard").groupBy("_for_shard"))
-        .applyInArrow(_shard_summary(grains, factors), schema)
+        .applyInArrow(_shard_summary(grains, factors, to_arrow_schema(schema)), schema)
     )
 
 
-def _shard_summary(grains: Grains, factors: list[str]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _shard_summary(grains: Grains, factors: list[str], schema: pa.Schema) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def summarise(sessions: pa.Table, predictions: pa.Table) -> pa.Table:
         numbered = predictions.select(factors).append_column("prediction", pa.array(np.arange(predictions.num_rows)))
         sessions, expected = sessions.join(numbered, factors, use_threads=False), to_matrix(predictions["expected"])
         summaries = []
         for grain, keys in grains.items():
-            label = pa.scalar(grain, sessions["grain"].type)
-            sent_for_grain = pc.equal(sessions["grain"], label).fill_null(True)
+            sent_for_grain = pc.equal(sessions["grain"], grain).fill_null(True)
             members = sessions.select([*keys, "head_count", "prediction"]).filter(sent_for_grain).drop_null()
             summary = _summarise_groups(members, keys, expected)
-            summaries.append(summary.append_column("grain", pa.repeat(label, len(summary))))
-        return pa.concat_tables(summaries, promote_options="default")
+            summaries.append(summary.append_column("grain", pa.repeat(grain, len(summary))))
+        return pa.concat_tables(summaries, promote_options="default").select(schema.names).cast(schema)
 
     return summarise
 
