@@ -49,7 +49,7 @@ def test_readers_keep_their_snapshot_and_retention_learns_what_is_unused(spark,
     earlier, (folder,) = numbers.read(), numbers.snapshot().parts.values()
     numbers.replace(table(spark, "n long", (2,)))
     assert (earlier.collect(), numbers.read().collect()) == ([(1,)], [(2,)])
-    assert numbers.unused_folders() == [f"{tmp_path}/{folder}"]
+    assert numbers.unused_paths() == [f"{tmp_path}/commits/000000001.json", f"{tmp_path}/{folder}"]
 
 
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):

@@ -21,7 +21,7 @@ from turnout.schemas import DOUBLE, LONG, TEXT, declare
 PER_BRANCH = ModelSpec(by="branch_id")
 MONTH_EFFECTS = declare(branch_id=LONG, model_month=TEXT, month_effect=DOUBLE)
 
-MAX_TOTALS_IN_TASK = 100_000
+MAX_TOTALS_IN_TASK = 20_000
 LARGE_BRANCHES_PER_FIT = 1_000
 
 

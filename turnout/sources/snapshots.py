@@ -7,7 +7,7 @@ the table::
     <root>/data/<random>/...      written once, never changed
     <root>/commits/000000007.json {"parts": {name: folder}, "notes": {...}}
 
-Nothing is deleted. ``unused_folders`` tells a retention job what may go.
+Nothing is deleted. ``unused_paths`` tells a retention job what may go.
 """
 
 import json
@@ -46,7 +46,7 @@ class SnapshotTable:
 
     def snapshot(self) -> Snapshot:
         """The latest committed state."""
-        commits = [name for name in files.list_names(self.spark, f"{self.root}/commits") if name.endswith(".json")]
+        commits = self._commit_names()
         if not commits:
             return Snapshot()
         content = json.loads(files.read_text(self.spark, f"{self.root}/commits/{commits[-1]}"))
@@ -90,11 +90,15 @@ class SnapshotTable:
         base = self.snapshot()
         self.commit(base, base.parts | self.stage(rows), base.notes)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced snapshots and of stopped writes. Ask only while no job is writing."""
+    def unused_paths(self) -> list[str]:
+        """Earlier commits, and the folders of replaced parts and stopped writes. Ask only while no job is writing."""
         used = {folder.split("/")[1] for folder in self.snapshot().parts.values()}
-        names = files.list_names(self.spark, f"{self.root}/data")
-        return [f"{self.root}/data/{name}" for name in names if name not in used]
+        folders = [f"data/{name}" for name in files.list_names(self.spark, f"{self.root}/data") if name not in used]
+        commits = [f"commits/{name}" for name in self._commit_names()[:-1]]
+        return [f"{self.root}/{path}" for path in commits + folders]
+
+    def _commit_names(self) -> list[str]:
+        return [name for name in files.list_names(self.spark, f"{self.root}/commits") if name.endswith(".json")]
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
