@@ -2,11 +2,14 @@
 
 import os
 from collections.abc import Iterator
+from functools import cache
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import write_awkward_folder
+from turnout.queries.folder import DataFolder
 from turnout.session import build_session
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -19,6 +22,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -36,6 +40,19 @@ def medium_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="module")
+def cleaned_once() -> Iterator[None]:
+    """Lets a module's queries share the cleaning and the vote of each data folder, which they all begin with."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFolder, "model_input", cache(DataFolder.model_input))
+        yield
+
+
 @pytest.fixture
 def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Shrink every size limit that does not bear on the draws, so that small tables take the large tables' paths."""
