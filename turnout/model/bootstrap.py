@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.errors import ResamplingError
@@ -16,10 +16,8 @@ from turnout.model import lanes
 from turnout.model.design import BASE_MODEL
 from turnout.model.draws import Sampler
 from turnout.model.factors import factor_levels
-from turnout.model.lanes import LAYOUT, Candidate, Lanes
-from turnout.scale.joins import lookup_join
+from turnout.model.lanes import Candidate, Lanes
 from turnout.scale.stacking import stack_columns
-from turnout.scale.workspace import checkpoint
 from turnout.settings import Resampling
 
 CANDIDATES_PER_PASS = 256
@@ -39,78 +37,86 @@ def bootstrap_weights(
     of one, which is faster if they only go on into a fit.
     """
     sessions = sessions.dropna(subset=list(factors))
-    levels = factor_levels(sessions, factors).selectExpr(
-        "*", f"factor = {factors[0]!r} AS is_room", f"is_room AND sessions <= {lanes.BLOCK_SESSIONS} AS guarded"
-    )
-    census = Census.take(levels)
+    room, levels = factors[0], factor_levels(sessions, factors)
+    census = Census.take(levels, room)
     if census.sessions == 0:
         return sessions.selectExpr("*", "CAST(NULL AS ARRAY<INT>) AS weights")
     draws = int(census.sessions * resampling.fraction)
     if draws < census.rooms:
-        raise _give_up(f"{draws} draws are fewer than the levels of {factors[0]}", levels)
+        raise _give_up(f"{draws} draws are fewer than the levels of {room}", levels)
 
     sampler = Sampler.for_rooms(resampling.seed, draws, census.guarded_rooms, census.in_large_rooms)
-    laid_out = Lanes.lay_out(sessions, factors[0], census.sessions, census.in_large_rooms > 0, sampler)
-    safe_size = math.ceil(SAFE_DRAWS / sampler.intensity)
-    thin = levels.where(f"NOT guarded AND sessions < {safe_size}")
-    watch = Watch.over(laid_out, thin, factors) if census.smallest_unguarded < safe_size else None
+    laid_out = Lanes.lay_out(sessions, room, census.sessions, census.in_large_rooms > 0, sampler)
+    at_risk = census.levels_under(SAFE_DRAWS / sampler.intensity, room)
+    watch = None if at_risk is None else Watch.over(laid_out, factors, at_risk)
 
     accepted = accept_replicates(laid_out, watch, resampling)
     if len(accepted) < resampling.replicates:
         found = f"only {len(accepted)} of {resampling.max_tries} resamples held every factor level"
-        raise _give_up(found, thin if watch else levels)
+        raise _give_up(found, levels if at_risk is None else levels.where(at_risk))
     return laid_out.draw(accepted, packed)
 
 
 @dataclass(frozen=True)
 class Census:
-    """What must be known about the levels before drawing. ``guarded_rooms`` counts such rooms by size."""
+    """What must be known before drawing: guarded rooms counted by size, and the size of each level of other factors."""
 
     sessions: int
     rooms: int
-    guarded_rooms: dict[int, int]
     in_large_rooms: int
-    smallest_unguarded: float
+    guarded_rooms: dict[int, int]
+    other_levels: dict[tuple[str, str], int]
 
     @classmethod
-    def take(cls, levels: DataFrame) -> "Census":
-        """Guarded rooms are no larger than a block, which bounds the number of sizes to collect."""
-        kinds = (
-            levels.groupBy("is_room", "guarded", F.expr("IF(guarded, sessions, 0)"))
-            .agg(F.expr("count(*) AS levels"), F.expr("sum(sessions) AS sessions"), F.expr("min(sessions) AS smallest"))
-            .collect()
-        )
-        rooms = [kind for kind in kinds if kind.is_room]
+    def take(cls, levels: DataFrame, room: str) -> "Census":
+        """Rooms are collected only as counts per size, with all those larger than a block lumped together."""
+        name = F.expr(f"IF(factor = {room!r}, NULL, level_value) AS name")
+        size = F.expr(f"IF(factor = {room!r} AND sessions > {lanes.BLOCK_SESSIONS}, NULL, sessions) AS size")
+        counts = (F.expr("count(*) AS levels"), F.expr("sum(sessions) AS sessions"))
+        kinds = levels.groupBy("factor", name, size).agg(*counts).collect()
+        rooms = [kind for kind in kinds if kind.factor == room]
         return cls(
             sessions=sum(kind.sessions for kind in rooms),
             rooms=sum(kind.levels for kind in rooms),
-            guarded_rooms={kind.smallest: kind.levels for kind in rooms if kind.guarded},
-            in_large_rooms=sum(kind.sessions for kind in rooms if not kind.guarded),
-            smallest_unguarded=min((kind.smallest for kind in kinds if not kind.guarded), default=math.inf),
+            in_large_rooms=sum(kind.sessions for kind in rooms if kind.size is None),
+            guarded_rooms={kind.size: kind.levels for kind in rooms if kind.size is not None},
+            other_levels={(kind.factor, kind.name): kind.size for kind in kinds if kind.factor != room},
         )
 
+    def levels_under(self, safe_size: float, room: str) -> Column | None:
+        """A test on ``factor`` and ``level_value`` that finds every unguarded level this small; None if there is none.
+
+        Rooms are among them only if draws are so scarce that even one larger than a block could be missed.
+        """
+        tests = [
+            (F.col("factor") == factor) & (F.col("level_value") == level)
+            for (factor, level), size in self.other_levels.items()
+            if size < safe_size
+        ]
+        if self.in_large_rooms and lanes.BLOCK_SESSIONS < safe_size:
+            tests.append(F.col("factor") == room)
+        return F.array_contains(F.array(*tests), True) if tests else None
+
 
 @dataclass(frozen=True)
 class Watch:
-    """The sessions of thin levels, and the few lanes that must be drawn to see whether they are hit."""
+    """The levels ``at_risk``, and the few lanes that must be drawn on ``trial`` to see whether they are hit."""
 
-    members: DataFrame
     trial: Lanes
+    factors: Sequence[str]
+    at_risk: Column
 
     @classmethod
-    def over(cls, laid_out: Lanes, thin_levels: DataFrame, factors: Sequence[str]) -> "Watch":
-        level = ["factor", "level_value"]
-        stacked = stack_columns(laid_out.sessions, factors, *level, carry=["session_id", "_lane"])
-        members = checkpoint(lookup_join(stacked, checkpoint(thin_levels), level, "left_semi"))
-        places = laid_out.sessions.select("session_id", *LAYOUT)
-        in_their_lanes = lookup_join(places, members.select("_lane").distinct(), ["_lane"], "left_semi")
-        return cls(members, replace(laid_out, sessions=checkpoint(in_their_lanes)))
+    def over(cls, laid_out: Lanes, factors: Sequence[str], at_risk: Column) -> "Watch":
+        members = stack_columns(laid_out.sessions, factors, "factor", "level_value", carry=["_lane"]).where(at_risk)
+        their_lanes = members.selectExpr("array_join(collect_set(string(_lane)), ', ')").collect()[0][0]
+        return cls(replace(laid_out, sessions=laid_out.sessions.where(f"_lane IN ({their_lanes})")), factors, at_risk)
 
     def complete(self, candidates: Sequence[Candidate]) -> list[Candidate]:
-        """The candidates that hit every watched level."""
+        """The candidates that hit every level at risk."""
         lacking = set(
-            self.trial.draw(candidates)
-            .join(self.members.hint("shuffle_hash"), "session_id")
+            stack_columns(self.trial.draw(candidates), self.factors, "factor", "level_value", carry=["weights"])
+            .where(self.at_risk)
             .selectExpr("factor", "level_value", "posexplode(weights) AS (place, weight)")
             .groupBy("factor", "level_value", "place")
             .agg(F.expr("sum(weight) AS hits"))
