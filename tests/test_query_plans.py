@@ -29,6 +29,13 @@ def test_the_window_reaches_the_scan_and_each_text_is_lower_cased_once(spark, sm
     assert not re.search("NestedLoop|Cartesian|Python|SortMergeJoin", plan)
 
 
+def test_descriptions_are_read_once_and_not_shuffled_for_a_large_catalogue(spark, small_tables, plan_of, as_if_huge):
+    plan = plan_of(cleaning.prepare_sessions(spark, small_tables))
+    assert "SortMergeJoin" in plan
+    assert len(re.findall("ReadSchema: .*class_description", plan)) == 1
+    assert not re.search(r"\) Exchange\nInput .*(class_description|_lowered)", plan)
+
+
 def test_features_read_only_their_columns_and_shuffle_nothing(spark, small_tables, plan_of):
     plan = plan_of(features.add_calendar_keys(spark, small_tables))
     assert "ReadSchema: struct<session_id:string,start_time_local:timestamp_ntz>" in plan

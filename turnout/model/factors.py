@@ -49,10 +49,11 @@ def encode_factors(sessions: DataFrame, codes: Mapping[str, Sequence[str]] = FAC
     sessions = sessions.dropna(subset=keys)
     levels = stack_grains(sessions, codes, carry=[]).distinct()
     numbered = checkpoint(number_rows(levels, "place", order=keys, within=["grain"]))
+    coded = sessions
     for code, columns in codes.items():
         lookup = numbered.where(f"grain = {code!r}").selectExpr(*columns, f"place - 1 AS {code}")
-        sessions = lookup_join(sessions, lookup, columns, "inner")
-    return sessions
+        coded = lookup_join(coded, lookup, columns, "inner", key_counts=sessions.groupBy(*columns).count())
+    return coded
 
 
 def impute_median(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -60,7 +60,8 @@ def predict(sessions: DataFrame, model: DataFrame) -> DataFrame:
     effects = dict(model.where("term_kind = 'month'").select("model_month", "value").collect())
     cells = model.where("term_kind = 'cell'").selectExpr(*CELL, "value AS cell_rate")
     rooms = model.where("term_kind = 'room'").selectExpr("room", "value AS room_rate")
-    rated = lookup_join(lookup_join(sessions, cells, CELL, "left"), rooms, ["room"], "left")
+    rated = lookup_join(sessions, cells, CELL, "left")
+    rated = lookup_join(rated, rooms, ["room"], "left", key_counts=sessions.groupBy("room").count())
     basis = "CASE WHEN cell_rate IS NOT NULL THEN 'cell' WHEN room_rate IS NOT NULL THEN 'room' ELSE 'none' END"
     expected = F.expr("coalesce(cell_rate, room_rate)") * _month_effect(effects)
     return rated.withColumns({"basis": F.expr(basis), "expected": expected}).drop("cell_rate", "room_rate")

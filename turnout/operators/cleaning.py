@@ -66,25 +66,33 @@ def scan_excluded_classes(catalog: DataFrame) -> DataFrame:
     return checkpoint(catalog.where("NOT cal_performance AND class_name IS NOT NULL").select("class_name").distinct())
 
 
-def _flag_classes(sessions: DataFrame, classes: DataFrame, flag: str) -> DataFrame:
-    return lookup_join(sessions, classes.selectExpr("class_name", f"true AS {flag}"), ["class_name"], "left")
+def _flag_classes(sessions: DataFrame, classes: DataFrame, flag: str, name_counts: DataFrame | None) -> DataFrame:
+    flags = classes.selectExpr("class_name", f"true AS {flag}")
+    return lookup_join(sessions, flags, ["class_name"], "left", key_counts=name_counts)
 
 
-def mask_excluded_headcount(sessions: DataFrame, excluded: DataFrame) -> DataFrame:
+def mask_excluded_headcount(
+    sessions: DataFrame, excluded: DataFrame, name_counts: DataFrame | None = None
+) -> DataFrame:
     """Blank the head count of excluded classes, so that they stay on the schedule but are not rated."""
-    flagged = _flag_classes(sessions, excluded, "_excluded")
+    flagged = _flag_classes(sessions, excluded, "_excluded", name_counts)
     return flagged.withColumn("head_count", F.expr("IF(_excluded, NULL, head_count)")).drop("_excluded")
 
 
 def clean_sessions(sessions: DataFrame, controls: Controls, week_mode: WeekMode = WeekMode.CALENDAR) -> DataFrame:
-    """Apply every test but the window, and add the features. Rows are judged one by one, so streams work too."""
+    """Apply every test but the window, and add the features. Rows are judged one by one, so streams work too.
+
+    The catalogue comes after the patterns: it may be too large to broadcast, and by then the long
+    descriptions are no longer needed and stay out of the shuffle.
+    """
+    name_counts = sessions.groupBy("class_name").count()
     return (
         sessions.transform(filter_live_sessions)
         .transform(add_business_day, controls.holidays)
         .transform(drop_closed_day_zeros)
-        .transform(mask_excluded_headcount, scan_excluded_classes(controls.catalog))
-        .transform(drop_missing_headcount)
         .transform(apply_keyword_rules, controls.rules)
+        .transform(mask_excluded_headcount, scan_excluded_classes(controls.catalog), name_counts)
+        .transform(drop_missing_headcount)
         .transform(add_calendar_keys, week_mode)
         .transform(add_time_slots)
     )
@@ -120,26 +128,30 @@ def excluded_class_impact(catalog: DataFrame, schedule: DataFrame) -> DataFrame:
 
 def session_outcomes(schedule: DataFrame, controls: Controls, removed: DataFrame, window: RunWindow) -> DataFrame:
     """Add ``outcome``: the first test that keeps a session out of the model, or modelled."""
+    held = f"({_inside(window)}) IS TRUE AND {LIVE}"
+    candidates = schedule.where(held)
+    name_counts = candidates.groupBy("class_name").count()
     judged = (
-        schedule.transform(add_business_day, controls.holidays)
+        candidates.transform(add_business_day, controls.holidays)
         .transform(add_time_slots)
-        .transform(_flag_classes, scan_excluded_classes(controls.catalog), "excluded")
-        .transform(_flag_classes, removed, "removed")
         .transform(add_matched_rules, controls.rules)
+        .transform(_flag_classes, scan_excluded_classes(controls.catalog), "excluded", name_counts)
+        .transform(_flag_classes, removed, "removed", name_counts)
         .withColumn("counted", is_finite("head_count"))
+        .selectExpr(
+            *schedule.columns,
+            f"""CASE WHEN {CLOSED_DAY_ZERO} THEN 'closed_day'
+                     WHEN excluded THEN 'catalog'
+                     WHEN NOT counted THEN 'head_count'
+                     WHEN size(matched_rules) > 0 THEN 'keyword'
+                     WHEN removed THEN 'rare_class'
+                     WHEN NOT ({SCORABLE}) THEN 'unscorable'
+                     ELSE 'modelled' END AS outcome""",
+        )
     )
-    return judged.selectExpr(
-        *schedule.columns,
-        f"""CASE WHEN ({_inside(window)}) IS NOT TRUE THEN 'window'
-                 WHEN NOT ({LIVE}) THEN 'live'
-                 WHEN {CLOSED_DAY_ZERO} THEN 'closed_day'
-                 WHEN excluded THEN 'catalog'
-                 WHEN NOT counted THEN 'head_count'
-                 WHEN size(matched_rules) > 0 THEN 'keyword'
-                 WHEN removed THEN 'rare_class'
-                 WHEN NOT ({SCORABLE}) THEN 'unscorable'
-                 ELSE 'modelled' END AS outcome""",
-    )
+    # Most of a long history fails at once, and is neither searched nor joined.
+    not_held = schedule.where(f"NOT ({held})").selectExpr("*", f"IF({_inside(window)}, 'live', 'window') AS outcome")
+    return judged.unionByName(not_held)
 
 
 def cleaning_funnel(outcomes: DataFrame) -> DataFrame:

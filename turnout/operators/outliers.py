@@ -90,7 +90,9 @@ def flag_band_outliers(banded: DataFrame) -> DataFrame:
 
 def _tail_and_nominations(sessions: DataFrame, rule: VoteRule) -> tuple[DataFrame, DataFrame]:
     def find_tail() -> DataFrame:
-        return select_tail_sessions(sessions, cumulative_share_tail(class_frequency_share(sessions), rule.cutoff))
+        names = cumulative_share_tail(class_frequency_share(sessions), rule.cutoff)
+        needed = ["class_name", "running_share", "head_count", *rule.dimensions]
+        return checkpoint(select_tail_sessions(sessions, names).selectExpr(*needed))
 
     def find_bands() -> tuple[DataFrame, bool]:
         few_values = has_few_values(sessions, "head_count")

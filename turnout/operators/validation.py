@@ -26,12 +26,12 @@ def validate_schedule(schedule: DataFrame) -> DataFrame:
     repeated = checkpoint(
         schedule.dropna(subset=list(SAME_SESSION))
         .groupBy(*SAME_SESSION)
-        .agg(F.expr("min(session_id) AS first_entry"), F.expr("count(*) AS entries"))
-        .where("entries > 1")
+        .agg(F.expr("min(session_id) AS first_entry"), F.expr("count(*) AS count"))
+        .where("count > 1")
     )
     found = ", ".join(f"IF({test}, {problem!r}, NULL)" for problem, test in PROBLEMS.items())
     return (
-        lookup_join(schedule, repeated, SAME_SESSION, "left")
+        lookup_join(schedule, repeated, SAME_SESSION, "left", key_counts=repeated)
         .withColumn("true_weekday", day_name("start_time_local"))
         .selectExpr("session_id", f"explode(array({found})) AS problem", "branch_id")
         .where("problem IS NOT NULL")

@@ -76,7 +76,7 @@ def refit_with_adjustment(
     sessions: DataFrame, profile: DataFrame, resampling: Resampling | None
 ) -> tuple[DataFrame, PoissonFit]:
     """Label the sessions by the bias of their class, and fit with that factor on fresh resamples."""
-    labelled = assign_adjustment_group(sessions, profile)
+    labelled = scratch_table(assign_adjustment_group(sessions, profile), "labelled")
     fresh = resampling and replace(resampling, seed=resampling.seed + 1)
     return labelled, fit_model(labelled, fresh, ADJUSTED_MODEL)
 

@@ -13,7 +13,12 @@ SALTED_KEYS = 10_000
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str] = ("session_id",)
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str] = ("session_id",),
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``: by broadcast if the lookup measures small enough, otherwise salted.
 
@@ -24,7 +29,7 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), list(keys), how)
     if rows.isStreaming:
         return rows.join(lookup.hint("merge"), list(keys), how)
-    return salted_join(rows, lookup, keys, how, spread_by)
+    return salted_join(rows, lookup, keys, how, spread_by, key_counts)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -43,19 +48,28 @@ def _field_bytes(field: StructField, prefix: str) -> str:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str] = ("session_id",)
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str] = ("session_id",),
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Shuffle join that deals the rows of each hot key to many tasks and copies its lookup row to each.
 
     Rows are dealt by a hash of ``spread_by``, so a retried task deals them the same way. The hottest
     ``SALTED_KEYS`` keys are salted, which bounds their broadcast list. Any other key holds under
     1 / ``SALTED_KEYS`` of the rows and is joined as it is.
+
+    Finding the hot keys takes a pass over ``rows``. Where that is costly, give ``key_counts``: the keys
+    with a rough ``count`` of their rows. It bears on the spread only, never on the result.
     """
     key_hash = F.xxhash64(*keys)
     hot = F.broadcast(
-        rows.groupBy(key_hash.alias("_key"))
-        .count()
+        (rows.groupBy(*keys).count() if key_counts is None else key_counts)
         .where(f"count > {ROWS_PER_SALT}")
+        .groupBy(key_hash.alias("_key"))
+        .agg(F.expr("sum(count) AS count"))
         .orderBy(F.desc("count"), "_key")
         .limit(SALTED_KEYS)
         .selectExpr("_key", f"least(ceil(count / {ROWS_PER_SALT}), {MAX_SALTS}) AS _salts")
