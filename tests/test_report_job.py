@@ -2,13 +2,14 @@ from dataclasses import replace
 
 import pytest
 
-from tests.building import frame, report_row, session, timetable, write_folder
+from tests.building import frame, report_row, session, timetable, update, write_folder
 from tests.comparing import assert_same_rows
 from turnout.errors import NoSessionsError, SettingsError
 from turnout.plans import report_job
 from turnout.plans.modelling import attendance_report
 from turnout.plans.report_job import PublishMode, catch_up, run_report
 from turnout.queries.folder import DataFolder
+from turnout.queries.publishing import attendance_report_stale_weeks
 from turnout.schemas import REPORT
 from turnout.settings import Resampling, RunSettings, RunWindow, WeekMode
 from turnout.sources.report_store import ReportStore
@@ -59,6 +60,21 @@ def test_a_refresh_publishes_the_rebuilt_figures_for_its_week_only(spark, data,
     assert_same_rows(refreshed, rebuilt[1].where("week_key = '202507'").union(frame(spark, STALE[:3], REPORT)))
 
 
+def test_late_updates_republish_only_the_weeks_they_change(spark, tmp_path):
+    schedule = timetable()
+    by_name = {row["session_id"]: row for row in schedule}
+    changes = {"0211-1-Box": {}, "0204-1-Box": {"instructor": "Di"}, "0107-1-Box": {"head_count": 1.0}}
+    updates = [update(number, 0, **by_name[name] | change) for number, (name, change) in enumerate(changes.items())]
+    stored = [*STALE, report_row("", "class", "202502", branch_id=99)]
+    folder = write_folder(tmp_path, class_sessions=schedule, session_updates=updates, stored_report=stored)
+
+    report = attendance_report_stale_weeks(spark, folder, SETTINGS)
+    assert_same_rows(report.where("week_key != '202506'"), frame(spark, stored, REPORT).where("week_key != '202506'"))
+    taught = dict(report.where("report_type = 'instructor'").groupBy("instructor").sum("num_classes").collect())
+    assert (taught["Di"], sum(taught.values())) == (1, 42)
+    assert report.where("week_key = '202506' AND branch_id = 99").isEmpty()
+
+
 def test_the_paths_for_large_tables_give_the_same_report(spark, data, rebuilt, as_if_huge):
     assert_same_rows(attendance_report(data.schedule(), data.controls(), SETTINGS), rebuilt[1])
 
@@ -84,15 +100,15 @@ def test_a_refused_run_leaves_the_report_unchanged(spark, data, run_date, mode,
 
 def test_catching_up_resumes_after_a_stop(spark, data, rebuilt, monkeypatch):
     locations, run_dates = over_stale_report(data), ["20250216", "20250215", "20250209"]
-    publish_week = ReportStore.write_report_week
+    publish_week = ReportStore.write_report_weeks
 
-    def stop_before_the_last_week(store, report, week_key, run_date):
-        if week_key == "202507":
+    def stop_before_the_last_week(store, report, week_keys, run_date):
+        if week_keys == ["202507"]:
             raise InterruptedError
-        publish_week(store, report, week_key, run_date)
+        publish_week(store, report, week_keys, run_date)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(ReportStore, "write_report_week", stop_before_the_last_week)
+        patch.setattr(ReportStore, "write_report_weeks", stop_before_the_last_week)
         catch_up(spark, locations, SETTINGS, run_dates)
     halfway = locations.report_store(spark, SETTINGS).read()
     assert sorted(row.week_key for row in halfway.where("branch_id = 99").collect()) == ["202430", "202430", "202507"]

@@ -32,6 +32,11 @@ def test_a_week_whose_key_points_a_year_away_cannot_be_replaced():
         RunWindow("20241230").replaceable_week()
 
 
+def test_a_week_cut_by_the_start_of_the_window_is_not_whole():
+    assert RunWindow("20250105", 2).whole_weeks() == ["202452", "202501"]
+    assert RunWindow("20250108", 2).whole_weeks() == ["202501", "202502"]
+
+
 @pytest.mark.parametrize(
     "build",
     [

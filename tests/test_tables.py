@@ -7,10 +7,11 @@ from pyspark.errors import PySparkException
 
 from tests.building import by_id, frame, report_row, session, table, update, write_rows
 from turnout import schemas
-from turnout.errors import ConcurrentWriteError, SchemaError
+from turnout.errors import ConcurrentWriteError, MissingTableError, SchemaError
 from turnout.plans.ingest import merge_session_updates
 from turnout.sources import upserts
 from turnout.sources.report_store import ReportStore
+from turnout.sources.schedule import schedule_table
 from turnout.sources.snapshots import SnapshotTable
 from turnout.sources.tables import read_table
 
@@ -71,9 +72,9 @@ def test_replacing_a_week_is_repeatable_and_leaves_the_others_alone(spark, tmp_p
     store, others = ReportStore(spark, str(tmp_path)), [("", 1.0), ("2025/[6]*", 1.0), ("202506", 1.0), ("202506", 1.0)]
     store.write_report_full(report(*others, ("202507", 1.0)))
     for _ in range(2):
-        store.write_report_week(report(("202507", 2.0), ("202506", 2.0)), "202507", "20250216")
+        store.write_report_weeks(report(("202507", 2.0), ("202506", 2.0)), ["202507"], "20250216")
         assert stored() == [*others, ("202507", 2.0)]
-    store.write_report_week(report(), "202507", "20250216")
+    store.write_report_weeks(report(), ["202507"], "20250216")
     assert (stored(), store.run_date_by_week()) == (others, {"202507": "20250216"})
 
     with pytest.raises(SchemaError):
@@ -82,6 +83,11 @@ def test_replacing_a_week_is_repeatable_and_leaves_the_others_alone(spark, tmp_p
     assert (stored(), store.run_date_by_week()) == ([("202508", 3.0)], {})
 
 
+def test_compacting_does_not_create_a_table(spark, tmp_path):
+    with pytest.raises(MissingTableError):
+        schedule_table(spark, str(tmp_path)).compact()
+
+
 BATCHES = [
     [update(5, 10, "a", head_count=None), update(6, 0, "new")],
     [update(9, 5, "a", head_count=99.0), update(1, 7, "b", head_count=1.0)],

@@ -10,11 +10,8 @@ from pyspark.sql.types import StructType
 
 from turnout import schemas
 from turnout.errors import SettingsError, TurnoutError
-from turnout.model.fit import fit_poisson
-from turnout.model.forecast import save_model
 from turnout.operators.validation import validate_schedule
 from turnout.plans import ingest, report_job
-from turnout.plans.modelling import select_model_input
 from turnout.plans.report_job import Locations, PublishMode
 from turnout.session import build_session
 from turnout.settings import Resampling, RunSettings, RunWindow, WeekMode
@@ -43,6 +40,7 @@ OPTIONS = {
     "output": {"required": True, "help": "where the job writes"},
     "run-date": {"required": True, "help": "last day of the window, as yyyyMMdd"},
     "run-dates": {"required": True, "nargs": "+", "help": "the missed run dates, as yyyyMMdd"},
+    "week-keys": {"required": True, "nargs": "+", "help": "the weeks to republish, as yyyyww"},
     "weeks": {"type": int, "default": RunWindow.weeks, "help": "length of the window (default: %(default)s)"},
     "week-mode": {"type": WeekMode, "choices": list(WeekMode), "default": WeekMode.CALENDAR},
     "mode": {"type": PublishMode, "choices": list(PublishMode), "required": True, "help": "what to replace"},
@@ -112,6 +110,12 @@ def catch_up(spark: SparkSession, args: Arguments) -> None:
     report_job.catch_up(spark, _locations(args, args.schedule), _settings(args, args.run_dates[0]), args.run_dates)
 
 
+@command(f"run-date week-keys {INPUTS} output {MODELLING}")
+def refresh_weeks(spark: SparkSession, args: Arguments) -> None:
+    """Republish chosen weeks of a window, such as those that late updates have changed."""
+    report_job.refresh_weeks(spark, _locations(args, args.schedule), _settings(args, args.run_date), args.week_keys)
+
+
 @command(f"stored {SOURCE} report")
 def adopt_report(spark: SparkSession, args: Arguments) -> None:
     """Take over an existing report, so that its weeks can be refreshed."""
@@ -121,15 +125,16 @@ def adopt_report(spark: SparkSession, args: Arguments) -> None:
 @command("report output")
 def export(spark: SparkSession, args: Arguments) -> None:
     """Write a published report as JSON documents."""
-    export_report(ReportStore(spark, args.report).read(), args.output)
+    store = ReportStore(spark, args.report)
+    store.table.require()
+    export_report(store.read(), args.output)
 
 
 @command(f"run-date weeks {INPUTS} output")
 def fit(spark: SparkSession, args: Arguments) -> None:
     """Fit the model once and save it, for scoring head counts as they arrive."""
-    settings, locations = RunSettings(RunWindow(args.run_date, args.weeks)), _locations(args, args.schedule)
-    sessions = _source(args).read_schedule(spark, args.schedule)
-    save_model(fit_poisson(select_model_input(sessions, locations.controls(spark), settings).sessions), args.output)
+    settings = RunSettings(RunWindow(args.run_date, args.weeks))
+    report_job.publish_model(spark, _locations(args, args.schedule), settings)
 
 
 @command(f"schedule {SOURCE} output")

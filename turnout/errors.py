@@ -13,6 +13,10 @@ class SchemaError(TurnoutError):
     """A table lacks a declared column or holds it with another type."""
 
 
+class MissingTableError(TurnoutError):
+    """A job needs a table that no earlier job has published."""
+
+
 class NoSessionsError(TurnoutError):
     """Cleaning left nothing to model, so there is no report to publish."""
 

@@ -50,8 +50,7 @@ def save_model(fit: PoissonFit, path: str) -> None:
 def load_model(spark: SparkSession, path: str) -> DataFrame:
     """The model last saved under ``path``."""
     table = SnapshotTable(spark, path, SAVED_MODEL)
-    if not table.exists():
-        raise FileNotFoundError(f"no model has been saved under {path}")
+    table.require()
     return table.read()
 
 

@@ -9,7 +9,8 @@ from turnout.operators.cleaning import LIVE, filter_live_sessions
 from turnout.scale.quantiles import exact_quantiles, has_few_values
 from turnout.scale.ranking import latest_versions
 from turnout.scale.stacking import grain_keys, stack_grains
-from turnout.schemas import UPDATE_VERSION
+from turnout.schemas import SESSION_DOCUMENT, UPDATE_VERSION
+from turnout.settings import WeekMode
 
 BRANCH_WEEK = ("branch_id", "week_key")
 VOLUME_GRAINS = {
@@ -62,6 +63,15 @@ def late_update_impact(schedule: DataFrame, updates: DataFrame, noise: float = 1
     )
 
 
+def weeks_changed_by(schedule: DataFrame, updates: DataFrame, week_mode: WeekMode = WeekMode.CALENDAR) -> list[str]:
+    """The weeks that held, or now hold, a session which its latest version changes. The calendar bounds the list."""
+    columns = SESSION_DOCUMENT.names
+    latest = latest_versions(updates, ["session_id"], UPDATE_VERSION.names).selectExpr(*columns)
+    replaced = schedule.join(updates.select("session_id").distinct(), "session_id", "left_semi").selectExpr(*columns)
+    changed = latest.union(replaced).groupBy(*columns).count().where("count = 1")
+    return changed.select(F.sort_array(F.collect_set(week_key("start_time_local", week_mode)))).collect()[0][0]
+
+
 def instructors_per_class_approx(schedule: DataFrame) -> DataFrame:
     """Per class: its live sessions, and estimates of how many instructors and branches offer it.
 

@@ -1,6 +1,7 @@
 """From a raw schedule to a fitted model and its report."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -91,16 +92,16 @@ class Analysis:
     profile: DataFrame
     decision: dict
 
-    def report(self, week_key: str | None = None) -> DataFrame:
-        """The report rows of all weeks, or of one. The other weeks' residuals are then never worked out."""
-        sessions = self.sessions if week_key is None else filter_current_week(self.sessions, week_key)
+    def report(self, week_keys: Sequence[str] | None = None) -> DataFrame:
+        """The report rows of all weeks, or of some. The other weeks' residuals are then never worked out."""
+        sessions = self.sessions if week_keys is None else filter_weeks(self.sessions, week_keys)
         rows = union_reports(sessions, self.fit).withColumn("refitted", F.lit(self.decision["refit"]))
         return rows.selectExpr(*(REPORT if self.settings.resampling else SINGLE_FIT_REPORT).names)
 
 
-def filter_current_week(rows: DataFrame, week_key: str) -> DataFrame:
-    """The sessions or report rows of one week."""
-    return rows.where(F.col("week_key") == week_key)
+def filter_weeks(rows: DataFrame, week_keys: Sequence[str]) -> DataFrame:
+    """The sessions or report rows of the given weeks."""
+    return rows.where(F.col("week_key").isin(*week_keys))
 
 
 def analyse(sessions: DataFrame, settings: RunSettings) -> Analysis:

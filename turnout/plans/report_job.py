@@ -1,4 +1,4 @@
-"""The publishing jobs: a full rebuild, the weekly refresh, and catching up on missed weeks.
+"""The publishing jobs: a full rebuild, the weekly refresh, and making good missed or stale weeks.
 
 A job writes under its output folder::
 
@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnout import schemas
 from turnout.errors import NoSessionsError
+from turnout.model.fit import fit_poisson
+from turnout.model.forecast import save_model
 from turnout.operators.cleaning import Controls
 from turnout.operators.keyword_rules import scan_cleaning_rules
 from turnout.plans.modelling import Analysis, ModelInput, analyse, select_model_input
@@ -83,7 +85,7 @@ def run_report(
     if week_key is None:
         store.write_report_full(analysis.report())
     else:
-        store.write_report_week(analysis.report(week_key), week_key, settings.window.run_date)
+        store.write_report_weeks(analysis.report([week_key]), [week_key], settings.window.run_date)
     return store.read()
 
 
@@ -106,23 +108,50 @@ def catch_up(
     for runs in batched(due, at_once):
         steps = [partial(_analyse_and_record, spark, locations, replace(settings, window=window)) for _, window in runs]
         for (week_key, window), analysis in zip(runs, side_by_side(spark, steps), strict=True):
-            store.write_report_week(analysis.report(week_key), week_key, window.run_date)
+            store.write_report_weeks(analysis.report([week_key]), [week_key], window.run_date)
     return store.read()
 
 
-def _analyse_and_record(spark: SparkSession, locations: Locations, settings: RunSettings) -> Analysis:
-    window = settings.window
-    schedule = locations.source.read_schedule(spark, locations.schedule)
-    controls = locations.controls(spark)
+def refresh_weeks(
+    spark: SparkSession, locations: Locations, settings: RunSettings, week_keys: Iterable[str]
+) -> DataFrame:
+    """Model the window once and replace those of ``week_keys`` that it fully covers, in one commit.
+
+    This republishes the weeks that late updates have made stale, and leaves every other week as it is.
+    """
+    asked, covered = set(week_keys), set(settings.window.whole_weeks())
+    if asked - covered:
+        log.warning("the weeks %s lie outside the window and stay as they are", sorted(asked - covered))
+    stale = sorted(asked & covered)
+    store = locations.report_store(spark, settings)
+    if stale:
+        analysis = _analyse_and_record(spark, locations, settings)
+        store.write_report_weeks(analysis.report(stale), stale, settings.window.run_date)
+    return store.read()
+
 
-    model_input = select_model_input(schedule, controls, settings)
+def publish_model(spark: SparkSession, locations: Locations, settings: RunSettings) -> None:
+    """Fit the window once and save the model as the output, for scoring sessions between runs."""
+    model_input, _ = _checked_input(spark, locations, locations.controls(spark), settings)
+    save_model(fit_poisson(model_input.sessions), locations.output)
+
+
+def _checked_input(
+    spark: SparkSession, locations: Locations, controls: Controls, settings: RunSettings
+) -> tuple[ModelInput, dict[str, int]]:
+    model_input = select_model_input(locations.source.read_schedule(spark, locations.schedule), controls, settings)
     counts = model_input.describe()
     if counts["modelled_sessions"] == 0:
-        raise NoSessionsError(f"no session between {window.start} and {window.end} can be modelled")
-    analysis = analyse(model_input.sessions, settings)
+        raise NoSessionsError(f"no session between {settings.window.start} and {settings.window.end} can be modelled")
+    return model_input, counts
+
 
+def _analyse_and_record(spark: SparkSession, locations: Locations, settings: RunSettings) -> Analysis:
+    controls = locations.controls(spark)
+    model_input, counts = _checked_input(spark, locations, controls, settings)
+    analysis = analyse(model_input.sessions, settings)
     notes = {"settings": asdict(settings), **counts, "refit_decision": analysis.decision}
-    locations.run_record(spark, window.run_date).replace(_findings(controls, model_input, analysis), notes)
+    locations.run_record(spark, settings.window.run_date).replace(_findings(controls, model_input, analysis), notes)
     return analysis
 
 

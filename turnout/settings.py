@@ -27,6 +27,10 @@ class WeekMode(StrEnum):
     CALENDAR = "calendar"
     ISO = "iso"
 
+    def key_of(self, day: date) -> str:
+        iso = day.isocalendar()
+        return f"{iso.year if self == WeekMode.ISO else day.year:04d}{iso.week:02d}"
+
 
 @dataclass(frozen=True)
 class RunWindow:
@@ -61,9 +65,11 @@ class RunWindow:
 
     def week_key(self, week_mode: WeekMode = WeekMode.CALENDAR) -> str:
         """Key of the week that holds the run date."""
-        iso = self.day.isocalendar()
-        year = iso.year if week_mode == WeekMode.ISO else self.day.year
-        return f"{year:04d}{iso.week:02d}"
+        return WeekMode(week_mode).key_of(self.day)
+
+    def whole_weeks(self) -> list[str]:
+        """The ISO keys of the weeks that the window covers from their Monday on. These are safe to replace."""
+        return [WeekMode.ISO.key_of(self.day - timedelta(weeks=back)) for back in reversed(range(self.weeks))]
 
     def replaceable_week(self, week_mode: WeekMode = WeekMode.CALENDAR) -> str:
         """The run date's week key, refused where replacing it would wipe a week a year away."""

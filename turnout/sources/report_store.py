@@ -1,6 +1,7 @@
 """The published report. Each week is a part of its own, so replacing one neither reads nor rewrites the rest."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,16 +35,17 @@ class ReportStore:
         self.table.replace(report, {COLUMNS: self.table.schema.names}, split_by="week_key")
         log.info("replaced the whole report in %s", self.table.root)
 
-    def write_report_week(self, report: DataFrame, week_key: str, run_date: str) -> None:
-        """Replace one week in all branches and row types; without new rows the week is cleared.
+    def write_report_weeks(self, report: DataFrame, week_keys: Sequence[str], run_date: str) -> None:
+        """Replace the given weeks in all branches and row types; a week without new rows is cleared.
 
         The run date is recorded in the same commit as the rows, so neither can be there without the other.
         """
         base = self._matching_snapshot()
-        (folder,) = self.table.stage(report.where(F.col("week_key") == week_key)).values()
-        notes = {COLUMNS: self.table.schema.names, RUN_DATES: base.notes.get(RUN_DATES, {}) | {week_key: run_date}}
-        self.table.commit(base, base.parts | {week_key: folder}, notes)
-        log.info("replaced week %s in %s for run date %s", week_key, self.table.root, run_date)
+        kept = {week: folder for week, folder in base.parts.items() if week not in week_keys}
+        new = self.table.stage(report.where(F.col("week_key").isin(*week_keys)), split_by="week_key")
+        run_dates = base.notes.get(RUN_DATES, {}) | dict.fromkeys(week_keys, run_date)
+        self.table.commit(base, kept | new, {COLUMNS: self.table.schema.names, RUN_DATES: run_dates})
+        log.info("replaced the weeks %s in %s for run date %s", week_keys, self.table.root, run_date)
 
     def _matching_snapshot(self) -> Snapshot:
         snapshot, wanted = self.table.snapshot(), self.table.schema.names

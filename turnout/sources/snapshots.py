@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from turnout import files
-from turnout.errors import ConcurrentWriteError
+from turnout.errors import ConcurrentWriteError, MissingTableError
 from turnout.sources.tables import check_schema
 
 log = logging.getLogger(__name__)
@@ -55,6 +55,11 @@ class SnapshotTable:
     def exists(self) -> bool:
         return self.snapshot().version > 0
 
+    def require(self) -> None:
+        """Stop unless the table exists. A mistyped path would otherwise pass for an empty table."""
+        if not self.exists():
+            raise MissingTableError(f"nothing has been published under {self.root}")
+
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
         """The table as it is now, or only the given folders. Later commits do not change the result."""
         folders = self.snapshot().parts.values() if folders is None else folders

@@ -61,4 +61,6 @@ class UpsertTable:
 
     def compact(self) -> None:
         """Fold all changes into the base, so that reads are plain scans again."""
-        self.storage.commit(self.storage.snapshot(), self.storage.stage(self.read()), {})
+        self.storage.require()
+        base = self.storage.snapshot()
+        self.storage.commit(base, self.storage.stage(self.read()), base.notes)
