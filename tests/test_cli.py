@@ -28,7 +28,9 @@ def test_from_updates_to_exported_documents(spark, tmp_path, run):
     job = f"--schedule @/merged {CONTROLS} --output @/out --resamples 5"
     assert run(f"report --run-date 20250216 --mode week {job}") == 0
     assert run(f"catch-up --run-dates 20250215 20250216 {job}") == 0
+    assert run(f"refresh-weeks --run-date 20250216 --week-keys 202401 {job}") == 0
     assert run("export --report @/out/report --output @/export") == 0
+    assert run("export --report @/mistyped --output @/export") == 1
 
     documents = [json.loads(row.document) for row in read_export(spark, f"{tmp_path}/export").collect()]
     assert len({document["_id"] for document in documents}) == len(documents)

@@ -119,7 +119,9 @@ def test_each_branch_gets_the_fit_it_would_get_alone(spark, request, huge):
 def test_hopeless_branches_do_not_stop_the_others(spark):
     rows = [("a", "Noon", "1", 0), ("a", "Noon", "2", 4), ("a", "Noon", "3", 6), ("b", "Noon", "1", 0)]
     unbounded = [("c", "Noon", "1", 0), ("c", "Noon", "2", 8), ("c", "Night", "1", 5)]
-    effects = fit_poisson_by_branch(tiny(spark, *rows, *unbounded)).orderBy("branch_id", "model_month").collect()
+    overflowing = [("d", "Noon", "1", 1e308), ("d", "Noon", "1", 1e308), ("d", "Noon", "2", 3)]
+    sessions = tiny(spark, *rows, *unbounded, *overflowing)
+    effects = fit_poisson_by_branch(sessions).orderBy("branch_id", "model_month").collect()
     assert [row.month_effect for row in effects[:5]] == [0, 1, pytest.approx(1.5), None, 1]
 
 

@@ -135,5 +135,7 @@ def test_totals_follow_moves_and_corrections_and_survive_a_stop(spark, tmp_path,
     assert run() == {"202503": (2, 3.5)}
 
     totals.compact()
+    monkeypatch.setattr("turnout.streaming.volume.MAX_LEDGER_PARTS", 1)
     inbox.deliver(update(5, 15, "a"), update(4, 20, "c", head_count=3.0))
     assert run() == {"202503": (2, 3.5)}
+    assert len(totals.ledger.snapshot().parts) == 1

@@ -55,8 +55,8 @@ def fit_class_effects(sessions: DataFrame, tolerance: float = 1e-3) -> ClassFit:
     """Fit until every class's and month's expected total is within ``tolerance`` of the observed one."""
     pairs = checkpoint(_cell_class_pairs(sessions))
     terms = checkpoint(_starting_terms(pairs))
-    join_classes = _measured_join(terms, ["level"], spread_by=CELL)
-    join_cells = _measured_join(pairs.groupBy(*CELL).sum("observed"), CELL, spread_by=["level"])
+    join_classes = _measured_join(pairs, terms, ["level"], spread_by=CELL)
+    join_cells = _measured_join(pairs, pairs.groupBy(*CELL).sum("observed"), CELL, spread_by=["level"])
 
     _, month_effects = _progress(terms)
     for number in range(1, MAX_PASSES + 1):
@@ -72,11 +72,12 @@ def fit_class_effects(sessions: DataFrame, tolerance: float = 1e-3) -> ClassFit:
     raise ConvergenceError(f"class effects still leave a gap of {gap:.2%} after {MAX_PASSES} passes")
 
 
-def _measured_join(lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> Join:
-    """A lookup keeps its size from pass to pass, so how to join it is decided once."""
+def _measured_join(pairs: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> Join:
+    """Sizes and hot keys stay the same from pass to pass, so how to join a lookup is worked out once."""
     if fits_broadcast(lookup):
         return lambda rows, current: rows.join(F.broadcast(current), list(keys))
-    return lambda rows, current: salted_join(rows, current, keys, "inner", spread_by)
+    key_counts = checkpoint(pairs.groupBy(*keys).count())
+    return lambda rows, current: salted_join(rows, current, keys, "inner", spread_by, key_counts)
 
 
 def _cell_class_pairs(sessions: DataFrame) -> DataFrame:
