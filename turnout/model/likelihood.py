@@ -12,15 +12,17 @@ from dataclasses import dataclass
 
 import numpy as np
 
-MAX_PASSES = 100
+# Ordinary data need about five passes. Sparse data with zeros can drive effects towards infinity, step by step.
+MAX_PASSES = 400
 STEP_TOLERANCE = 1e-5
 GAIN_TOLERANCE = 1e-9
 GAP_TOLERANCE = 1e-4
 FLAT_CURVATURE = 1e-12
 
-# The likelihood is sure to rise under a Newton step that moves no two log means further apart than this
-# (Bach 2010, "Self-concordant analysis for logistic regression"), so no pass is spent on a line search.
-SAFE_STEP = 1.5
+# If a Newton step would move two log means ``reach`` apart, the likelihood is sure to rise along the first
+# SAFE_MARGIN + log(1 + reach) of that (after Bach 2010, "Self-concordant analysis for logistic regression").
+# So no pass is spent on a line search.
+SAFE_MARGIN = 0.7
 
 
 @dataclass(frozen=True)
@@ -115,8 +117,11 @@ def maximise(
         gap = observed - fitted
         step = np.einsum("...st,...t->...s", invert(information, observed), gap)
         reach = factors * np.ptp(step, axis=-1)
-        estimate += step * (SAFE_STEP / np.maximum(reach, SAFE_STEP))[..., None]
+        safe_reach = SAFE_MARGIN + np.log1p(reach)
+        estimate += step * (safe_reach / np.maximum(reach, safe_reach))[..., None]
+
         settled = (reach < STEP_TOLERANCE) | ((gap * step).sum(axis=-1) < GAIN_TOLERANCE)
-        if settled.all() and (np.abs(gap) <= GAP_TOLERANCE * np.maximum(observed, 1)).all():
-            return estimate.swapaxes(1, 2), True
-    return estimate.swapaxes(1, 2), False
+        converged = settled & (np.abs(gap) <= GAP_TOLERANCE * np.maximum(observed, 1)).all(axis=-1)
+        if (converged | np.isnan(reach)).all():
+            break
+    return estimate.swapaxes(1, 2), bool(converged.all())
