@@ -39,16 +39,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
-def scratch_table(rows: DataFrame, label: str) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: for wide tables that are read again a few columns at a time.
-
-    The table gets a new folder of its own, which is removed when the application ends.
-    """
-    spark = rows.sparkSession
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder in the shared one. It is removed when the application ends."""
     folder = fresh_folder(spark, label)
-    rows.write.mode("errorifexists").parquet(folder)
     file_system, made_here = locate(spark, folder)
+    file_system.mkdirs(made_here)
     file_system.deleteOnExit(made_here)
+    return folder
+
+
+def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: for wide tables that are read again a few columns at a time."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, label)
+    rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
