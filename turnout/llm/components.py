@@ -1,0 +1,62 @@
+"""Connected components of a graph of any size."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from turnout.scale.batches import Batches, whole_groups
+from turnout.scale.joins import lookup_join
+from turnout.scale.workspace import checkpoint
+
+EDGES_AT_ONCE = 1_000_000
+STAR_COLUMNS = "node long, root long"
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node that it reaches, for every end of ``edges``, two columns of longs.
+
+    Each task shrinks the edges that it holds to stars. Stars that share a node then meet and shrink further, and
+    every node skips to its root's root, until no node has two roots. Rows meet by node and never by root, so even a
+    component with most of the graph stays spread over all tasks.
+    """
+    stars = edges.toDF("node", "root").mapInArrow(_contract, STAR_COLUMNS)
+    while True:
+        by_node = stars.repartition("node").sortWithinPartitions("node")
+        stars = checkpoint(by_node.mapInArrow(lambda batches: _contract(whole_groups(batches, ["node"])), STAR_COLUMNS))
+        roots = stars.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("rival"))
+        if roots.where("root < rival").count() == 0:
+            return roots.drop("rival")
+        skips = roots.selectExpr("node AS root", "root AS next")
+        stars = lookup_join(stars, skips, ["root"], "inner", ["node"]).selectExpr("node", "next AS root")
+
+
+def smallest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``size`` - 1, the smallest one that the edges from ``left`` to ``right`` lead to."""
+    roots = np.arange(size)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(skipped := roots[roots], roots):
+            roots = skipped
+        apart = roots[left] != roots[right]
+        left, right = roots[left[apart]], roots[right[apart]]
+    return roots
+
+
+def _contract(batches: Batches) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(np.stack([batch["node"], batch["root"]]))
+        size += batch.num_rows
+        if size >= EDGES_AT_ONCE:
+            yield _stars(np.hstack(held))
+            held, size = [], 0
+    if held:
+        yield _stars(np.hstack(held))
+
+
+def _stars(edges: np.ndarray) -> pa.RecordBatch:
+    nodes, ends = np.unique(edges, return_inverse=True)
+    return pa.record_batch({"node": nodes, "root": nodes[smallest_reachable(len(nodes), *ends.reshape(2, -1))]})
