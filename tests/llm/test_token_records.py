@@ -10,12 +10,12 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, values
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose
 from turnout.errors import SettingsError
 from turnout.llm.checksums import crc32c
 from turnout.llm.queries import tokenizer_path
 from turnout.llm.records import RecordStore
-from turnout.llm.token_ids import PROBE, Vocabulary, packed_ids, write_token_records
+from turnout.llm.token_ids import PROBE, Vocabulary, write_token_records
 
 
 def bitwise_crc32c(message: bytes) -> int:
@@ -73,7 +73,8 @@ def test_files_hold_the_tokenizers_ids_in_order_of_id(spark, tmp_path, scattered
 def test_tokens_that_span_words_and_wide_ids(spark, tmp_path):
     Tokenizer(BPE({"a": 0, " ": 2, "a ": 70_000}, [("a", " ")])).save(str(tmp_path / "spanning.json"))
     vocabulary = Vocabulary.load(str(tmp_path / "spanning.json"), end_id=1)
-    assert values(documents(spark, ["a a"]), packed_ids("text", vocabulary)) == [struct.pack("<3I", 70_000, 0, 1)]
+    write_token_records(documents(spark, ["a a"]), vocabulary, str(tmp_path / "store"))
+    assert stream_payloads(tmp_path / "store") == [struct.pack("<3I", 70_000, 0, 1)]
 
 
 def test_repeated_rows_null_keys_and_no_rows(spark, tmp_path):

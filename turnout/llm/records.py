@@ -12,7 +12,7 @@ Tasks open the files through ``pyarrow.fs``, so the folder must be one that it r
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, pairwise
@@ -50,16 +50,19 @@ class RecordStore:
     spark: SparkSession
     folder: str
 
-    def write(self, rows: DataFrame) -> None:
+    def write(self, rows: DataFrame, serialise: Callable[[Batches], Batches] = iter) -> None:
         """Write rows of ``key`` and ``payload`` into an unused folder: one shard per partition, in row order.
 
-        A null payload is an empty one. A task writes a hidden draft and renames it when it is whole, and the index
-        is committed last, so a lost executor or a second attempt leaves no half or doubled shard.
+        The key is a long, and a null payload is an empty one. Rows of another kind need ``serialise``, which turns
+        their batches into such rows inside the writing task.
+
+        A task writes a hidden draft and renames it when it is whole, and the index is committed last, so a lost
+        executor or a second attempt leaves no half or doubled shard.
         """
         if list_names(self.spark, self.folder):
             raise SettingsError(f"{self.folder} is not empty")
-        payloads = rows.selectExpr("CAST(key AS long)", "coalesce(payload, X'') AS payload")
-        index = payloads.mapInArrow(partial(_write_shard, folder=self._records_uri()), INDEX_COLUMNS)
+        folder = self._records_uri()
+        index = rows.mapInArrow(lambda batches: _write_shard(serialise(batches), folder), INDEX_COLUMNS)
         index.write.parquet(f"{self.folder}/index")
 
     def index(self) -> DataFrame:
@@ -110,7 +113,8 @@ def _write_shard(batches: Batches, folder: str) -> Iterator[pa.RecordBatch]:
     draft, payload_bytes = f"{path}/.draft-{uuid.uuid4().hex}", 0
     with file_system.open_output_stream(draft, compression=None) as file:
         for batch in chain([first], batches):
-            lengths = pc.binary_length(batch["payload"]).to_numpy().astype(np.int64)
+            payloads = batch["payload"].fill_null(b"")
+            lengths = pc.binary_length(payloads).to_numpy().astype(np.int64)
             ahead = np.cumsum(lengths) - lengths
             entries = {
                 "key": batch["key"],
@@ -120,7 +124,7 @@ def _write_shard(batches: Batches, folder: str) -> Iterator[pa.RecordBatch]:
                 "preceding": payload_bytes + ahead,
             }
             for part in chunk_slices(lengths + FRAME_BYTES, TRANSFER_BYTES):
-                file.write(b"".join(frame(batch["payload"][part].to_pylist())))
+                file.write(b"".join(frame(payloads[part].to_pylist())))
             payload_bytes += int(lengths.sum())
             yield pa.record_batch(entries)
     file_system.move(draft, f"{path}/{_shard_name(shard)}")

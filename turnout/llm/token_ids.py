@@ -1,26 +1,28 @@
 """Encode a corpus with a ``tokenizers`` vocabulary and store the ids as binary records, one per document."""
 
 import math
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from turnout.errors import SettingsError
 from turnout.llm.records import RecordStore
-from turnout.llm.text import chunk_slices, classify, text_chunks, whole_text
-from turnout.llm.words import join_words, split_words
+from turnout.llm.text import classify, text_chunks, whole_text
+from turnout.llm.words import code_words, join_words, split_words
+from turnout.scale.batches import Batches
 
 SHARD_TEXT_BYTES = 256 << 20
 MIN_SHARD_TEXT_BYTES = 1 << 20
-LOOKUP_BYTES = 16 << 20
 MAX_REMEMBERED_WORDS = 2_000_000
 
 # A made-up text that shows whether a vocabulary treats words apart from their neighbours.
@@ -60,20 +62,14 @@ def write_token_records(docs: DataFrame, vocabulary: Vocabulary, folder: str) ->
     # Texts are sorted before they are encoded, because finding the ranges evaluates the input a second time.
     shards = rows.repartitionByRange(max(cores_with_work, math.ceil(size / SHARD_TEXT_BYTES)), *order)
     store = RecordStore(spark, folder)
-    store.write(shards.sortWithinPartitions(*order).select("key", packed_ids("text", vocabulary).alias("payload")))
+    store.write(shards.sortWithinPartitions(*order), partial(_serialise, vocabulary=vocabulary))
     return store
 
 
-def packed_ids(text: Column | str, vocabulary: Vocabulary) -> Column:
-    """The ids of each text, without special tokens but for the end id, as bytes of the vocabulary's ``id_type``."""
-
-    @F.arrow_udf("binary")
-    def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(vocabulary)
-        for texts in batches:
-            yield pa.concat_arrays([_pack(ids, vocabulary) for ids in encoder.encode(texts)])
-
-    return packed(whole_text(text))
+def _serialise(batches: Batches, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    encoder = _Encoder(vocabulary)
+    for batch in batches:
+        yield pa.record_batch({"key": batch["key"], "payload": _pack(encoder.encode(batch["text"]), vocabulary)})
 
 
 def _pack(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.BinaryArray:
@@ -95,6 +91,8 @@ class _Encoder:
     """Encodes texts word by word and remembers the words, unless the vocabulary has tokens that span words."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
+        # A task has one core, so the library must not start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(vocabulary.definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -102,16 +100,13 @@ class _Encoder:
         probe_words = split_words([PROBE], _word_boundaries)[0].to_pylist()
         self.by_word = self._pre_tokens([PROBE]) == self._pre_tokens(probe_words)
 
-    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
-        for part in chunk_slices(pc.binary_length(texts).to_numpy(), LOOKUP_BYTES):
-            chunks = (chunk for _, chunk in text_chunks(texts[part]))
-            if self.by_word:
-                words, counts = zip(*(split_words(chunk, _word_boundaries) for chunk in chunks), strict=True)
-                coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-                slots = self._slots(coded.dictionary)[coded.indices.to_numpy()]
-                yield join_words(self.ids, slots, np.concatenate(counts))
-            else:
-                yield from map(self._encode_each, chunks)
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        chunks = (chunk for _, chunk in text_chunks(texts))
+        if not self.by_word:
+            return pa.concat_arrays(list(map(self._encode_each, chunks)))
+        words, counts = code_words(chunks, _word_boundaries)
+        slots = self._slots(words.dictionary)[words.indices.to_numpy()]
+        return join_words(self.ids, slots, counts)
 
     def _slots(self, distinct: pa.StringArray) -> np.ndarray:
         """Where each word stands among the remembered ones, after encoding those that are new."""

@@ -1,6 +1,6 @@
 """Cut texts where no token can cross, so that a tokenizer need see each distinct word only once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,12 @@ def split_words(texts: Sequence[str], boundaries: Boundaries) -> tuple[pa.String
     return words, np.diff(np.searchsorted(starts, text_ends))
 
 
+def code_words(chunks: Iterable[Sequence[str]], boundaries: Boundaries) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """``split_words`` over several chunks of texts, with the words as positions in a list of the distinct ones."""
+    words, counts = zip(*(split_words(texts, boundaries) for texts in chunks), strict=True)
+    return pa.concat_arrays(words).dictionary_encode(), np.concatenate(counts)
+
+
 def join_words(ids_by_slot: pa.ListArray, slots: np.ndarray, words_per_text: np.ndarray) -> pa.ListArray:
     """The token ids of texts whose words are given as ``slots`` of a table of encoded words."""
     encoded = ids_by_slot.take(slots)
