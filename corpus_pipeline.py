@@ -15,8 +15,8 @@ from turnout.llm.queries import PIECE_MODEL, SOURCE_MIX, learn_languages, tokeni
 from turnout.llm.secret_scan import redact_secrets
 from turnout.llm.sentence_pieces import encode_pieces
 from turnout.llm.simhash import drop_near_duplicates
+from turnout.llm.text import ready_for_tasks
 from turnout.scale.workspace import scratch_table
-from turnout.sources.tables import spread_out
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,18 +25,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The languages are learned from the documents' own ``lang``. A row without one is judged like any other; if no row
     has one, no language is known and nothing stays.
     """
-    docs = spread_out(docs, "doc_id")
+    docs = ready_for_tasks(docs)
     return keep_identified(docs, learn_languages(docs))
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest ``doc_id`` of each group whose three-word SimHash fingerprints link at two bits, once."""
-    return drop_near_duplicates(spread_out(docs, "doc_id"))
+    return drop_near_duplicates(ready_for_tasks(docs))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret and bring ``n_chars`` of the changed texts up to date. All rows stay; null texts stay null."""
-    rows = spread_out(docs, "doc_id").select(F.struct("*").alias("row"), redact_secrets("text").alias("masked"))
+    rows = ready_for_tasks(docs).select(F.struct("*").alias("row"), redact_secrets("text").alias("masked"))
     masked = F.col("row").withField("text", F.col("masked"))
     if "n_chars" in docs.columns:
         length = F.when(F.col("masked") != F.col("row.text"), F.length("masked")).otherwise(F.col("row.n_chars"))
@@ -46,12 +46,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out or repeat each source to its target. A repeat keeps its ``doc_id``; texts without words go."""
-    return mix_documents(spread_out(docs, "doc_id"), SOURCE_MIX)
+    return mix_documents(ready_for_tasks(docs), SOURCE_MIX)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its SentencePiece ``ids`` and their number, ``n_tokens``. A null text has none."""
-    encoded = encode_pieces(spread_out(docs, "doc_id"), PieceModel.load(tokenizer_path(PIECE_MODEL)))
+    encoded = encode_pieces(ready_for_tasks(docs), PieceModel.load(tokenizer_path(PIECE_MODEL)))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 

@@ -16,60 +16,66 @@ from pyspark.sql import functions as F
 
 from turnout.llm.piece_model import PieceModel
 
-# The cost of the empty path, and of a path extended by an edge. The large number that closes a list of merges
-# makes a path with one more merge the cheaper one.
-SUMMED_SCORES = ("0F", "best[edge.start].cost + edge.cost")
-SORTED_MERGES = (
-    f"array({2**63 - 1}L)",
-    "sort_array(concat(best[edge.start].cost, transform(edge.cost, merge -> merge + edge.start)))",
-)
+# An edge is an array of longs: a label that packs its stop, start and piece id, and then its cost. A path is one
+# such array too, with its cost ahead of the labels of its edges, so the cheaper path is the lesser array. Labels
+# exceed all costs, which makes a path with one more merge the cheaper one.
+FIRST_LABEL = 1 << 62
+LABEL = f"{FIRST_LABEL}L + shiftleft(bigint(stop), 48) + shiftleft(bigint(start), 40) + shiftleft(bigint(id), 8)"
+STOP, START = "int(shiftright(edge[0], 48) & 255)", "int(shiftright(edge[0], 40) & 255)"
+PIECE_ID = "int(shiftright(label, 8) & 16777215)"
+MAX_WORD = 128
 
+# The cheapest path to an edge's start, extended by that edge.
+WITH_SUMMED_SCORES = f"concat(array(best[{START}][0] + edge[1], edge[0]), slice(best[{START}], 2, {MAX_WORD}))"
+WITH_SORTED_MERGES = f"sort_array(concat(best[{START}], transform(edge, merge -> merge + {START})))"
 
-def segment_words(words: DataFrame, model: PieceModel, pieces: pa.Table) -> DataFrame:
-    """Add ``ids`` to rows of ``word``, ``lane`` and ``places``, of which the first two are the key.
 
-    Words are normalised, not empty, and cut by ``piece_boundaries``, so a character that is no piece is a word of
-    its own. It becomes its UTF-8 bytes, or the unknown id if the model has no bytes. Rows that are partitioned by
-    their key are not shuffled.
+def segment_words(requests: DataFrame, model: PieceModel, pieces: pa.Table, tasks: int) -> DataFrame:
+    """Turn rows of ``word``, ``lane`` and ``place`` into the ``places`` and ``ids`` of each word and lane.
+
+    Words are normalised, have 1 to ``MAX_WORD`` characters, and are cut by ``piece_boundaries``, so a character that
+    is no piece is a word of its own. It becomes its UTF-8 bytes, or the unknown id if the model has no bytes. The
+    requests are shuffled once; the far more numerous edges never leave their task.
     """
+    home = F.xxhash64("word", "lane")
+    words = (
+        requests.repartition(tasks, home)
+        .groupBy(home.alias("home"), "word", "lane")
+        .agg(F.collect_list("place").alias("places"))
+        .withColumn("number", F.monotonically_increasing_id())
+    )
     longest = pc.max(pc.utf8_length(pieces["piece"])).as_py()
     substrings = (
         words.selectExpr("*", "explode(sequence(1, length(word))) AS stop")
         .selectExpr("*", f"explode(sequence(greatest(0, stop - {longest}), stop - 1)) AS start")
         .selectExpr("*", "substring(word, start + 1, stop - start) AS piece")
     )
-    piece_table = F.broadcast(words.sparkSession.createDataFrame(pieces))
-    # A word's first character always stays, and it alone carries the places through the grouping.
-    edges = substrings.join(piece_table, "piece", "left").where("id IS NOT NULL OR stop = 1")
-    lattices = (
-        edges.selectExpr(
-            "xxhash64(word) AS sort_prefix",
-            "word",
-            "lane",
-            "IF(stop = 1, places, NULL) AS places",
-            "struct(stop, start, id, cost) AS edge",
+    # A word's first character stays even if it is no piece, and it alone carries the word through the grouping.
+    edges = (
+        substrings.join(F.broadcast(requests.sparkSession.createDataFrame(pieces)), "piece", "left")
+        .where("id IS NOT NULL OR stop = 1")
+        .selectExpr(
+            "number",
+            "home",
+            "IF(stop = 1, struct(word, places), NULL) AS owner",
+            f"concat(array({LABEL}), cost) AS edge",
         )
-        .groupBy("sort_prefix", "word", "lane")
-        .agg(F.expr("any_value(places, true) AS places"), F.expr("sort_array(collect_list(edge)) AS edges"))
     )
-    ids = f"IF(edges[0].id IS NULL, {_unknown_character(model)}, {_cheapest_path(model)})"
-    return lattices.selectExpr("word", "lane", "places", f"{ids} AS ids")
+    lattices = edges.groupBy("number", "home").agg(
+        F.expr("collect_list(owner)[0] AS owner"), F.expr("sort_array(collect_list(edge)) AS edges")
+    )
+    ids = f"IF(size(edges) = 0, {_unknown_character(model)}, {_cheapest_path(model)})"
+    return lattices.selectExpr("owner.places", f"{ids} AS ids")
 
 
 def _cheapest_path(model: PieceModel) -> str:
-    """The Viterbi fold. Edges come in order of their end, and ``best[i]`` is the cheapest path to position i."""
-    empty, extended = SORTED_MERGES if model.is_bpe else SUMMED_SCORES
+    """The Viterbi fold. Edges come in order of their stop, and ``best[i]`` is the cheapest path to position i."""
+    extended = WITH_SORTED_MERGES if model.is_bpe else WITH_SUMMED_SCORES
     return f"""aggregate(
         edges,
-        array(struct({empty} AS cost, 0 AS start, CAST(array() AS ARRAY<INT>) AS ids)),
-        (best, edge) -> array_append(
-            slice(best, 1, edge.stop),
-            least(
-                get(best, edge.stop),
-                struct({extended} AS cost, edge.start AS start, array_append(best[edge.start].ids, edge.id) AS ids)
-            )
-        ),
-        best -> element_at(best, -1).ids
+        array(array(0L)),
+        (best, edge) -> array_append(slice(best, 1, {STOP}), least(get(best, {STOP}), {extended})),
+        best -> transform(sort_array(filter(element_at(best, -1), n -> n >= {FIRST_LABEL}L)), label -> {PIECE_ID})
     )"""
 
 
@@ -77,4 +83,4 @@ def _unknown_character(model: PieceModel) -> str:
     first_byte = model.first_byte_id()
     if first_byte is None:
         return f"array({model.processor().unk_id()})"
-    return f"transform(regexp_extract_all(hex(word), '..', 0), byte -> {first_byte} + int(conv(byte, 16, 10)))"
+    return f"transform(regexp_extract_all(hex(owner.word), '..', 0), byte -> {first_byte} + int(conv(byte, 16, 10)))"

@@ -56,16 +56,16 @@ class PieceModel:
         return {model.id_to_piece(number): (number, model.get_score(number)) for number in ordinary}
 
     def piece_table(self) -> pa.Table:
-        """``piece``, ``id`` and ``cost``: the negated score, or for byte pairs the merges that build the piece."""
+        """``piece``, ``id`` and the array ``cost``: a piece's merges, or its negated score in fixed point."""
         pieces = self.pieces()
         ids, scores = zip(*pieces.values(), strict=True)
         if self.is_bpe:
             ranks = dict(zip(pieces, np.unique(np.negative(scores), return_inverse=True)[1].tolist(), strict=True))
-            costs = pa.array([_merges(piece, ranks) for piece in pieces], pa.list_(pa.int64()))
+            costs = [_merges(piece, ranks) for piece in pieces]
         else:
-            costs = pa.array(np.negative(scores), pa.float32())
-        table = pa.table({"piece": list(pieces), "id": pa.array(ids, pa.int32()), "cost": costs})
-        return table.drop_null()
+            costs = [[round(-score * 2**24)] for score in scores]
+        schema = pa.schema({"piece": pa.string(), "id": pa.int32(), "cost": pa.list_(pa.int64())})
+        return pa.table([list(pieces), list(ids), costs], schema=schema).drop_null()
 
     def first_byte_id(self) -> int | None:
         """The id of the piece for byte 0, if the model spells unknown characters in bytes."""

@@ -21,13 +21,12 @@ from turnout.llm.quality import quality_score, train_quality
 from turnout.llm.secret_scan import BASE_RULES, find_secrets
 from turnout.llm.sentence_pieces import decode_pieces, encode_pieces
 from turnout.llm.simhash import near_duplicate_groups
-from turnout.llm.text import whole_text
+from turnout.llm.text import ready_for_tasks, whole_text
 from turnout.llm.token_ids import Vocabulary, write_token_records
 from turnout.llm.toxicity import toxicity_score, train_toxicity
 from turnout.llm.training import labelled_sample
 from turnout.llm.voronoi_join import quantise, top_k_join
 from turnout.scale.workspace import scratch_folder
-from turnout.sources.tables import spread_out
 
 PIECE_MODEL = "piece_bpe_32k.model"
 RECORD_VOCABULARY = "word_bpe_49k.json"
@@ -48,7 +47,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_out(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id")
+    return ready_for_tasks(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -73,8 +72,7 @@ def sentence_piece_round_trip(spark: SparkSession, folder: str, tokenizers: str
 def token_records(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Write all documents as binary records of token ids, and describe each record as read back from the files."""
     vocabulary = Vocabulary.load(tokenizer_path(RECORD_VOCABULARY, tokenizers), END_ID)
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    store = write_token_records(docs, vocabulary, scratch_folder(spark, "records"))
+    store = write_token_records(read_documents(spark, folder), vocabulary, scratch_folder(spark, "records"))
     id_type = vocabulary.id_type
 
     @F.arrow_udf("long")

@@ -19,16 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.llm.lattice import segment_words
+from turnout.llm.lattice import MAX_WORD, segment_words
 from turnout.llm.piece_model import SPACE_MARK, PieceModel, piece_boundaries
 from turnout.llm.text import as_lists, chunk_slices, span_sums, text_chunks, whole_text
-from turnout.llm.words import Boundaries, join_words, split_words
-from turnout.scale.batches import Batches
+from turnout.llm.words import Boundaries, code_words, join_words
+from turnout.scale.batches import Batches, single_groups
 from turnout.scale.workspace import scratch_folder
 
-BLOCK_BYTES = 96 << 20
-BATCH_WORDS = 1 << 18
-MAX_LATTICE_WORD = 128
+BLOCK_BYTES = 48 << 20
+BATCH_WORDS = 1 << 17
 WORDS_PER_TASK = 200_000
 MAX_BUCKETS = 100_000
 
@@ -36,8 +35,8 @@ MAX_BUCKETS = 100_000
 # once per lane, which bounds the list of places that even the commonest word gathers.
 LANE_SHIFT = 33 + 10
 
-BLOCK_COLUMNS = "rows binary, slots binary, n_words long, words array<string>, answers array<array<int>>"
-Part = tuple[pa.RecordBatch, pa.StringArray]
+BLOCK_COLUMNS = "rows array<binary>, slots array<binary>, n_words long, words array<string>, answers binary"
+ANSWERS = pa.schema({"slot": pa.int32(), "ids": pa.list_(pa.int32())})
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
@@ -45,106 +44,118 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text") -> Dat
 
     Every row comes back once, repeated rows included, with its other columns; one called ``ids`` is replaced. A
     null or empty text has no ids. Texts of any length are encoded whole. The fold is quadratic in the length of a
-    word, so a run of over ``MAX_LATTICE_WORD`` characters that offers no cut is left to the library's own search,
-    which gives the same ids.
+    word, so a run of over ``MAX_WORD`` characters that offers no cut is left to the library's own search, which
+    gives the same ids.
     """
-    spark = docs.sparkSession
     pieces = model.piece_table()
     carried = docs.drop(text, "ids").columns
     rows = docs.select(F.struct(*(docs[f"`{name}`"] for name in carried), F.lit(0)).alias("row"), whole_text(text))
     pack = partial(_pack_blocks, model=model, boundaries=piece_boundaries(pieces["piece"].to_pylist()))
-    blocks = _store_blocks(rows.toDF("row", "text").mapInArrow(pack, BLOCK_COLUMNS))
+    blocks, buckets = _store_blocks(rows.toDF("row", "text").mapInArrow(pack, BLOCK_COLUMNS))
 
     n_words = blocks.selectExpr("coalesce(sum(n_words), 0)").first()[0]
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_words / WORDS_PER_TASK))
-    words = (
-        blocks.selectExpr("block", f"shiftright(block, {LANE_SHIFT}) AS lane", "posexplode(words) AS (slot, word)")
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(n_words / WORDS_PER_TASK))
+    requests = (
+        blocks.selectExpr("block", "posexplode(words) AS (slot, word)")
         .where("word IS NOT NULL")
-        .repartition(tasks, "word", "lane")
-        .groupBy("word", "lane")
-        .agg(F.expr("collect_list(struct(block, slot)) AS places"))
+        .selectExpr("word", f"shiftright(block, {LANE_SHIFT}) AS lane", "struct(block, slot) AS place")
     )
-    answers = (
-        segment_words(words, model, pieces)
-        .selectExpr("inline_outer(places)", "ids")
+    replies = (
+        segment_words(requests, model, pieces, tasks)
+        .mapInArrow(_address_replies, "block long, reply binary")
+        .repartition(buckets, "block")
         .groupBy("block")
-        .agg(F.expr("collect_list(array_prepend(ids, slot)) AS found"))
+        .agg(F.collect_list("reply").alias("replies"))
     )
-    answered = blocks.join(answers.hint("merge"), "block", "left").selectExpr(
-        "rows", "slots", "concat(answers, coalesce(found, array())) AS answers"
+    answered = blocks.join(replies.hint("merge"), "block", "left").selectExpr(
+        "rows", "slots", "array_append(coalesce(replies, array()), answers) AS answers"
     )
     schema = rows.select("row", F.lit(None).cast("array<int>").alias("ids")).schema
-    encoded = answered.mapInArrow(partial(_unpack_blocks, model=model), schema)
+    unknown = model.processor().unk_id() if model.first_byte_id() is None else None
+    encoded = answered.mapInArrow(partial(_unpack_blocks, unknown=unknown), schema)
     return encoded.select(*(encoded["row"][name].alias(name) for name in carried), "ids")
 
 
 def _pack_blocks(batches: Batches, model: PieceModel, boundaries: Boundaries) -> Iterator[pa.RecordBatch]:
     normalise = model.processor().normalize
-    parts, size = [], 0
+    rows, coded, size = [], [], 0
     for batch in batches:
-        for rows, texts in text_chunks(batch["text"]):
-            words, counts = split_words([normalise(text) for text in texts], boundaries)
-            carried = batch["row"].take(np.arange(rows.start, rows.stop))
-            parts.append((pa.record_batch({"row": carried, "n_words": counts}), words))
-            size += words.nbytes + parts[-1][0].nbytes
-            if size >= BLOCK_BYTES:
-                yield _block(parts, model)
-                parts, size = [], 0
-    if parts:
-        yield _block(parts, model)
-
-
-def _block(parts: list[Part], model: PieceModel) -> pa.RecordBatch:
+        chunks = (list(map(normalise, texts)) for _, texts in text_chunks(batch["text"]))
+        words, counts = code_words(chunks, boundaries)
+        rows.append(_compress(pa.record_batch({"row": batch["row"], "n_words": counts})))
+        coded.append(words)
+        size += words.nbytes + len(rows[-1])
+        if size >= BLOCK_BYTES:
+            yield _block(rows, coded, model)
+            rows, coded, size = [], [], 0
+    if rows:
+        yield _block(rows, coded, model)
+
+
+def _block(rows: list[bytes], coded: list[pa.DictionaryArray], model: PieceModel) -> pa.RecordBatch:
     """One row of ``BLOCK_COLUMNS``. Frequent words get low slots, so that the slots' high bytes compress well."""
-    coded = pa.chunked_array([words for _, words in parts]).dictionary_encode().combine_chunks()
-    by_frequency = np.argsort(-np.bincount(coded.indices.to_numpy()), kind="stable")
-    slots = np.argsort(by_frequency).astype("<u4")[coded.indices.to_numpy()]
-    byte_planes = pa.record_batch(list(slots.view(np.uint8).reshape(-1, 4).T), names=list("0123"))
-    words = coded.dictionary.take(by_frequency)
-
-    overlong = pc.greater(pc.utf8_length(words), MAX_LATTICE_WORD)
-    answers = []
-    if overlong.true_count:
-        processor = model.word_processor()
-        answers = [[slot, *processor.encode(words[slot].as_py())] for slot in pc.indices_nonzero(overlong).to_pylist()]
+    merged = pa.concat_arrays([part.dictionary for part in coded]).dictionary_encode()
+    uses = np.concatenate([np.bincount(part.indices.to_numpy()) for part in coded])
+    by_frequency = np.argsort(-np.bincount(merged.indices.to_numpy(), uses), kind="stable")
+    slots = np.argsort(by_frequency).astype("<u4")[merged.indices.to_numpy()]
+    slots_by_part = np.split(slots, np.cumsum([len(part.dictionary) for part in coded[:-1]], dtype=int))
+    words = merged.dictionary.take(by_frequency)
+
+    def byte_planes(part: pa.DictionaryArray, own_slots: np.ndarray) -> bytes:
+        planes = own_slots[part.indices.to_numpy()].view(np.uint8).reshape(-1, 4).T
+        return _compress(pa.record_batch(list(planes), names=list("0123")))
+
+    overlong = pc.greater(pc.utf8_length(words), MAX_WORD)
+    ids = list(map(model.word_processor().encode, words.filter(overlong).to_pylist())) if overlong.true_count else []
     return pa.record_batch(
         {
-            "rows": [_compress(pa.concat_batches([rows for rows, _ in parts]))],
-            "slots": [_compress(byte_planes)],
+            "rows": [rows],
+            "slots": [list(map(byte_planes, coded, slots_by_part))],
             "n_words": [len(words)],
             "words": as_lists(pc.if_else(overlong, None, words), [len(words)]),
-            "answers": pa.array([answers], pa.list_(pa.list_(pa.int32()))),
+            "answers": [_compress(pa.record_batch([pc.indices_nonzero(overlong).to_pylist(), ids], schema=ANSWERS))],
         }
     )
 
 
-def _store_blocks(blocks: DataFrame) -> DataFrame:
-    """Number the blocks and store them bucketed by number, so that a join on it moves only the other side."""
+def _store_blocks(blocks: DataFrame) -> tuple[DataFrame, int]:
+    """Number the blocks and store them in buckets by number, so that a join on it moves only the other side."""
     spark = blocks.sparkSession
     table = f"turnout_blocks_{uuid.uuid4().hex}"
-    buckets = min(MAX_BUCKETS, 4 * max(1, blocks.rdd.getNumPartitions()))
+    buckets = min(MAX_BUCKETS, 2 * max(1, blocks.rdd.getNumPartitions()))
     writer = blocks.withColumn("block", F.monotonically_increasing_id()).write.bucketBy(buckets, "block")
     writer.saveAsTable(table, format="parquet", path=scratch_folder(spark, "blocks"), compression="zstd")
     stored = spark.table(table)
     # The frame keeps the layout of the files, so the catalogue entry has served its purpose.
     spark.sql(f"DROP TABLE {table}")
-    return stored
-
-
-def _unpack_blocks(batches: Batches, model: PieceModel) -> Iterator[pa.RecordBatch]:
-    unknown = model.processor().unk_id() if model.first_byte_id() is None else None
-    for batch in batches:
-        for packed_rows, packed_slots, answers in zip(*batch.columns, strict=True):
-            rows = _decompress(packed_rows)
-            slots = np.column_stack(_decompress(packed_slots).columns).view("<u4").ravel()
-            in_slot_order = answers.values.take(pc.sort_indices(pc.list_element(answers.values, 0)))
-            ids_by_slot = pc.list_slice(in_slot_order, 1)
-            counts = rows["n_words"].to_numpy()
-            starts = np.append(0, np.cumsum(counts))
-            for part in chunk_slices(counts, BATCH_WORDS):
-                ids = join_words(ids_by_slot, slots[starts[part.start] : starts[part.stop]], counts[part])
-                ids = ids if unknown is None else _fuse(ids, unknown)
-                yield pa.record_batch({"row": rows["row"][part], "ids": ids})
+    return stored, buckets
+
+
+def _address_replies(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Pack a task's segmented words, of which ``WORDS_PER_TASK`` bounds the number, into one reply per block."""
+    if segmented := list(batches):
+        words = pa.concat_batches(segmented)
+        block, slot = words["places"].flatten().flatten()
+        ids = words["ids"].take(words["places"].value_parent_indices())
+        answers = pa.record_batch({"block": block, "slot": slot, "ids": ids})
+        for own in single_groups([answers.sort_by([("block", "ascending"), ("slot", "ascending")])], ["block"]):
+            reply = _compress(own.select(ANSWERS.names).cast(ANSWERS))
+            yield pa.record_batch({"block": own["block"][:1], "reply": [reply]})
+
+
+def _unpack_blocks(batches: Batches, unknown: int | None) -> Iterator[pa.RecordBatch]:
+    # A bucket's few blocks are all taken in before any ids go out, as a socket that is full both ways can stall.
+    for batch in list(batches):
+        for block in zip(*batch.columns, strict=True):
+            parts, slot_parts, answers = (map(_decompress, column.values) for column in block)
+            ids_by_slot = pa.concat_batches(list(answers)).sort_by("slot")["ids"]
+            for rows, byte_planes in zip(parts, slot_parts, strict=True):
+                slots, counts = np.column_stack(byte_planes.columns).view("<u4").ravel(), rows["n_words"].to_numpy()
+                starts = np.append(0, np.cumsum(counts))
+                for part in chunk_slices(counts, BATCH_WORDS):
+                    ids = join_words(ids_by_slot, slots[starts[part.start] : starts[part.stop]], counts[part])
+                    ids = ids if unknown is None else _fuse(ids, unknown)
+                    yield pa.record_batch({"row": rows["row"][part], "ids": ids})
 
 
 def _fuse(ids: pa.ListArray, unknown: int) -> pa.ListArray:
@@ -173,13 +184,12 @@ def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
     Control ids spell nothing, and bytes that form no character become U+FFFD. An empty array gives the empty text.
     An array that is null, or holds a null or an id that the model lacks, gives null.
     """
+    decoder = _Decoder(model)
 
     @F.arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = _Decoder(model)
-        for batch in batches:
-            parts = chunk_slices(batch.value_lengths().fill_null(0).to_numpy(), BATCH_WORDS)
-            yield pa.concat_arrays([decoder.decode(batch[part]) for part in parts])
+    def decoded(batch: pa.Array) -> pa.Array:
+        parts = chunk_slices(batch.value_lengths().fill_null(0).to_numpy(), BATCH_WORDS)
+        return pa.concat_arrays([decoder.decode(batch[part]) for part in parts])
 
     return decoded(ids)
 
@@ -188,7 +198,7 @@ class _Decoder:
     """Spells whole batches by table lookup, and asks the library about the rows that encoding would not give."""
 
     def __init__(self, model: PieceModel) -> None:
-        self.processor = processor = model.processor()
+        self.model, processor = model, model.processor()
         pieces = processor.id_to_piece(list(range(len(processor))))
         ordinary, first_byte = model.pieces(), model.first_byte_id()
         spellings = [piece.replace(SPACE_MARK, " ").encode() if piece in ordinary else None for piece in pieces]
@@ -206,13 +216,15 @@ class _Decoder:
         unusual = pc.starts_with(texts, "  ").fill_null(True)
         if self.prefixed:
             texts = pc.if_else(pc.starts_with(texts, " "), pc.utf8_replace_slice(texts, 0, 1, ""), texts)
-        return pc.replace_with_mask(texts, unusual, self._one_by_one(ids.filter(unusual)))
+        if unusual.true_count:
+            return pc.replace_with_mask(texts, unusual, self._one_by_one(ids.filter(unusual)))
+        return texts
 
     def _one_by_one(self, ids: pa.ListArray) -> pa.StringArray:
-        size = len(self.processor)
+        processor, size = self.model.processor(), len(self.spellings)
 
         def is_valid(row: list[int | None] | None) -> bool:
             return row is not None and all(number is not None and 0 <= number < size for number in row)
 
-        texts = [(self.processor.decode(row) or "") if is_valid(row) else None for row in ids.to_pylist()]
+        texts = [(processor.decode(row) or "") if is_valid(row) else None for row in ids.to_pylist()]
         return pa.array(texts, pa.string())

@@ -7,13 +7,29 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.sources.tables import spread_out
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
 CHUNK_BYTES = 1 << 18
 HASH_BASE = 0x9E3779B97F4A7C15
 
 
+def ready_for_tasks(docs: DataFrame) -> DataFrame:
+    """Spread a freshly read corpus over the cores, and have the session hand it to tasks in small batches.
+
+    Spark's default batch of texts takes several hundred megabytes on its way through an executor. A batch size that
+    the session names itself is left alone, and no result depends on it.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+    return spread_out(docs, "doc_id")
+
+
 def whole_text(text: Column | str) -> Column:
     """A text column as tasks expect it: null is empty, and broken UTF-8 holds replacement characters."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
