@@ -10,6 +10,7 @@ from turnout.errors import ResamplingError
 from turnout.model import bootstrap, lanes
 from turnout.model.bootstrap import bootstrap_weights
 from turnout.model.design import BASE_MODEL
+from turnout.model.totals import require_every_level, resampled_totals
 from turnout.settings import Resampling
 
 
@@ -55,7 +56,7 @@ def test_a_seed_fixes_the_draws_under_any_order_partitioning_and_number_of_resam
 
 @pytest.mark.parametrize(
     ("rooms", "months", "block_sessions"),
-    [("abbccc", "xxxxxx", 3), ("aabbbb", "xyxxxx", 2), ("abcdee", "xxxxxx", 6)],
+    [("abbccc", "xxxxxx", 3), ("aabbbb", "xyxxxx", 2), ("abcdee", "xxxxxx", 6), ("aabbbb", "xyyzzx", 4)],
 )
 def test_draws_are_distributed_as_if_retried_until_complete(spark, monkeypatch, rooms, months, block_sessions):
     monkeypatch.setattr(lanes, "BLOCK_SESSIONS", block_sessions)
@@ -87,8 +88,8 @@ def test_hundreds_of_one_session_rooms_do_not_stall_the_draws(spark, busy_sessio
 
 def test_giving_up_names_the_rare_levels(spark):
     sessions = placed(spark, ["room"] * 200, [f"stray{number:02d}" for number in range(40)] + ["usual"] * 160)
-    with pytest.raises(ResamplingError, match=r"0 of 300 resamples.*month='stray00' \(1 sessions\)"):
-        bootstrap_weights(sessions, Resampling(max_tries=300), ["room", "month"])
+    with pytest.raises(ResamplingError, match=r"0 of 300 resamples.*40 levels.*month='stray00' \(1 sessions\)"):
+        bootstrap_weights(sessions, Resampling(fraction=0.1, max_tries=300), ["room", "month"])
 
 
 def test_a_fraction_shrinks_the_resamples(spark):
@@ -96,3 +97,21 @@ def test_a_fraction_shrinks_the_resamples(spark):
     assert (weights.sum(axis=0) == 25).all()
     with pytest.raises(ResamplingError, match="fewer than the levels of room"):
         bootstrap_weights(placed(spark, "abcd"), Resampling(fraction=0.5), ["room"])
+
+
+@pytest.mark.parametrize("thin_months", [30, 500])
+def test_any_number_of_thin_months_is_hit(spark, small_blocks, thin_months):
+    months = [f"m{number % thin_months}" for number in range(thin_months * 3 // 2)] + ["usual"] * 400
+    rooms = [f"r{number}" for number in np.random.default_rng(0).zipf(1.3, len(months))]
+    weights = weights_of(bootstrap_weights(placed(spark, rooms, months), Resampling(max_tries=400), ["room", "month"]))
+    assert (weights.sum(axis=0) == len(months)).all()
+    for factor in map(np.array, (rooms, months)):
+        assert all(weights[factor == level].sum(axis=0).min() > 0 for level in set(factor))
+
+
+def test_totals_that_lack_a_level_are_refused(spark):
+    weighted = modelled(spark, chain()).selectExpr(
+        "*", "array(int(room != '2_Roof'), int(hour_group != 'null')) AS weights"
+    )
+    with pytest.raises(ResamplingError, match="2 times, for example hour_group=null"):
+        require_every_level(resampled_totals(weighted, BASE_MODEL), BASE_MODEL)

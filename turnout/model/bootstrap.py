@@ -1,12 +1,14 @@
 """Bootstrap resamples that hold every factor level, so that each one's fit can score every session.
 
-Rooms, of which there may be any number, are hit by construction (see ``draws``). The few other levels
-are checked: a candidate that loses a thinly used month or time group is discarded.
+Rooms, of which there may be any number, are hit by construction (see ``draws``), and so are thinly used
+months and time groups (see ``knots``). Only where draws are so scarce that even a well-used level could be
+missed are candidates checked for it and discarded.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +18,16 @@ from turnout.model import lanes
 from turnout.model.design import BASE_MODEL
 from turnout.model.draws import Sampler
 from turnout.model.factors import factor_levels
+from turnout.model.knots import LEAST_INTENSITY, tie_knots
 from turnout.model.lanes import Candidate, Lanes
 from turnout.scale.stacking import stack_columns
 from turnout.settings import Resampling
 
-CANDIDATES_PER_PASS = 256
+CANDIDATES_PER_PASS = 4_096
+ENTRIES_PER_PASS = 4_000_000
 NAMED_LEVELS = 20
 
-# A level that expects this many draws is missed less than once in 10^21 resamples and is not checked.
+# A level that expects this many draws is missed less than once in 10^21 resamples and needs no help.
 SAFE_DRAWS = 50
 
 
@@ -45,15 +49,22 @@ def bootstrap_weights(
     if draws < census.rooms:
         raise _give_up(f"{draws} draws are fewer than the levels of {room}", levels)
 
-    sampler = Sampler.for_rooms(resampling.seed, draws, census.guarded_rooms, census.in_large_rooms)
+    sampler_for = partial(Sampler.for_rooms, resampling.seed, draws, census.guarded_rooms, census.in_large_rooms)
+    thin_size = SAFE_DRAWS / max(sampler_for().intensity, LEAST_INTENSITY)
+    if thin := census.levels_between(0, thin_size):
+        sessions, knots = tie_knots(sessions, room, thin, lanes.BLOCK_SESSIONS)
+    else:
+        sessions, knots = sessions.selectExpr("*", "-1L AS _knot"), None
+
+    sampler = sampler_for(knots)
     laid_out = Lanes.lay_out(sessions, room, census.sessions, census.in_large_rooms > 0, sampler)
-    at_risk = census.levels_under(SAFE_DRAWS / sampler.intensity, room)
+    at_risk = census.at_risk(thin_size, SAFE_DRAWS / sampler.intensity, room)
     watch = None if at_risk is None else Watch.over(laid_out, factors, at_risk)
 
     accepted = accept_replicates(laid_out, watch, resampling)
     if len(accepted) < resampling.replicates:
         found = f"only {len(accepted)} of {resampling.max_tries} resamples held every factor level"
-        raise _give_up(found, levels if at_risk is None else levels.where(at_risk))
+        raise _give_up(found, levels)
     return laid_out.draw(accepted, packed)
 
 
@@ -83,15 +94,22 @@ class Census:
             other_levels={(kind.factor, kind.name): kind.size for kind in kinds if kind.factor != room},
         )
 
-    def levels_under(self, safe_size: float, room: str) -> Column | None:
-        """A test on ``factor`` and ``level_value`` that finds every unguarded level this small; None if there is none.
+    def levels_between(self, low: float, high: float) -> dict[str, list[str]]:
+        """Per factor but the room, the levels of at least ``low`` and under ``high`` sessions that can be missed."""
+        found = {}
+        for (factor, level), size in sorted(self.other_levels.items()):
+            if low <= size < min(high, self.sessions):
+                found.setdefault(factor, []).append(level)
+        return found
+
+    def at_risk(self, thin_size: float, safe_size: float, room: str) -> Column | None:
+        """A test on ``factor`` and ``level_value`` for the levels that are neither helped nor safe; None if none is.
 
         Rooms are among them only if draws are so scarce that even one larger than a block could be missed.
         """
         tests = [
-            (F.col("factor") == factor) & (F.col("level_value") == level)
-            for (factor, level), size in self.other_levels.items()
-            if size < safe_size
+            (F.col("factor") == factor) & F.col("level_value").isin(levels)
+            for factor, levels in self.levels_between(thin_size, safe_size).items()
         ]
         if self.in_large_rooms and lanes.BLOCK_SESSIONS < safe_size:
             tests.append(F.col("factor") == room)
@@ -132,10 +150,13 @@ def accept_replicates(laid_out: Lanes, watch: Watch | None, resampling: Resampli
 
     Each pass tries somewhat more candidates than the pass rate so far calls for, so one is usually enough.
     """
-    accepted, tried, pass_rate = [], 0, 0.5 if watch else 1.0
+    knots = laid_out.sampler.knots
+    accepted, tried, pass_rate = [], 0, 0.5 if watch or knots else 1.0
+    entries = max(min(lanes.MAX_LANES, laid_out.sampler.free_draws + 1), len(knots.sizes) if knots else 0)
+    at_once = min(CANDIDATES_PER_PASS, math.ceil(ENTRIES_PER_PASS / entries))
     while len(accepted) < resampling.replicates and tried < resampling.max_tries:
         wanted = math.ceil(1.2 * (resampling.replicates - len(accepted)) / pass_rate) + 4
-        numbers = range(tried, min(tried + min(wanted, CANDIDATES_PER_PASS), resampling.max_tries))
+        numbers = range(tried, min(tried + min(wanted, at_once), resampling.max_tries))
         candidates = laid_out.propose(numbers)
         accepted += watch.complete(candidates) if watch and candidates else candidates
         tried = numbers.stop
@@ -146,4 +167,5 @@ def accept_replicates(laid_out: Lanes, watch: Watch | None, resampling: Resampli
 def _give_up(reason: str, levels: DataFrame) -> ResamplingError:
     rarest = levels.orderBy("sessions", "factor", "level_value").take(NAMED_LEVELS)
     named = ", ".join(f"{row.factor}={row.level_value!r} ({row.sessions} sessions)" for row in rarest)
-    return ResamplingError(f"{reason}; the rarest levels are {named}")
+    thin = levels.where(f"sessions < {SAFE_DRAWS}").count()
+    return ResamplingError(f"{reason}; {thin} levels have under {SAFE_DRAWS} sessions, the rarest being {named}")

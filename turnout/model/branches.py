@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 
 from turnout.model import likelihood
 from turnout.model.design import Design, ModelSpec
-from turnout.model.fit import fit_totals
+from turnout.model.fit import attempt_fit
 from turnout.model.totals import clustered, plain_totals
-from turnout.scale.batches import Batches, whole_groups
+from turnout.scale.batches import Batches, single_groups, whole_groups
 from turnout.scale.joins import lookup_join
 from turnout.scale.workspace import checkpoint
-from turnout.schemas import DOUBLE, LONG, TEXT, declare
+from turnout.schemas import DOUBLE, FLAG, LONG, TEXT, declare
 
 PER_BRANCH = ModelSpec(by="branch_id")
-MONTH_EFFECTS = declare(branch_id=LONG, model_month=TEXT, month_effect=DOUBLE)
+MONTH_EFFECTS = declare(branch_id=LONG, model_month=TEXT, month_effect=DOUBLE, converged=FLAG)
 
 MAX_TOTALS_IN_TASK = 20_000
-LARGE_BRANCHES_PER_FIT = 1_000
+USUAL_PASSES = 12
 
 
 def fit_poisson_by_branch(sessions: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def fit_poisson_by_branch(sessions: DataFrame) -> DataFrame:
 
     Ordinary branches are fitted inside the task that holds them, many at a time. A branch with too many
     cells for that goes through the distributed fit. A branch whose data settle no finite effect keeps its
-    last estimate and does not stop the others.
+    last estimate and does not stop the others; ``converged`` is false where that estimate was still moving.
     """
     totals = checkpoint(plain_totals(sessions, PER_BRANCH))
     large = checkpoint(totals.groupBy("branch_id").count().where(f"count > {MAX_TOTALS_IN_TASK}").select("branch_id"))
@@ -40,11 +40,12 @@ def fit_poisson_by_branch(sessions: DataFrame) -> DataFrame:
         .sortWithinPartitions(*PER_BRANCH.keys)
         .mapInArrow(_fit_whole_branches, MONTH_EFFECTS)
     )
-    for page in batched(large.toLocalIterator(), LARGE_BRANCHES_PER_FIT):
+    months = totals.select("model_month").distinct().count()
+    for page in batched(large.toLocalIterator(), max(1, likelihood.DENSE_ENTRIES // max(months, 64) ** 2)):
         chosen = totals.where(F.col("branch_id").isin([row.branch_id for row in page]))
-        fit = fit_totals(checkpoint(clustered(chosen, PER_BRANCH)), PER_BRANCH, width=1, must_converge=False)
-        fitted = pa.Table.from_batches([_month_effects(fit.design, fit.log_effects)])
-        effects = effects.unionByName(sessions.sparkSession.createDataFrame(fitted))
+        fit, converged = attempt_fit(checkpoint(clustered(chosen, PER_BRANCH)), PER_BRANCH, width=1)
+        fitted = pa.Table.from_batches([_month_effects(fit.design, fit.log_effects, converged)])
+        effects = checkpoint(effects.unionByName(sessions.sparkSession.createDataFrame(fitted)))
 
     volumes = totals.groupBy("branch_id", "model_month").agg(
         F.expr("sum(sessions) AS sessions"), F.expr("sum(observed) AS observed_total")
@@ -54,14 +55,26 @@ def fit_poisson_by_branch(sessions: DataFrame) -> DataFrame:
 
 def _fit_whole_branches(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, ["branch_id"]):
-        levels = {key: sorted(batch[key].unique().to_pylist()) for key in ("branch_id", "model_month")}
-        design = Design(PER_BRANCH, levels)
-        shape = (design.fit_count, len(design.terms), 1)
-        log_effects, _ = likelihood.maximise(partial(likelihood.moments, design.encode(batch)), shape, factors=1)
-        yield _month_effects(design, design.rebased(log_effects))
+        yield from _fit_together(batch)
 
 
-def _month_effects(design: Design, log_effects: np.ndarray) -> pa.RecordBatch:
+def _fit_together(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Fit a batch's branches side by side. Slow ones go on alone, as do all if they have very many months."""
+    levels = {key: sorted(batch[key].unique().to_pylist()) for key in ("branch_id", "model_month")}
+    design = Design(PER_BRANCH, levels)
+    fits, terms = design.fit_count, len(design.terms)
+    finished = np.zeros(fits, bool)
+    if fits == 1 or fits * terms * terms <= likelihood.DENSE_ENTRIES:
+        moments = partial(likelihood.moments, design.encode(batch))
+        log_effects, converged = likelihood.maximise(moments, (fits, terms, 1), 1, USUAL_PASSES if fits > 1 else 0)
+        finished = converged | (fits == 1)
+        yield _month_effects(design, design.rebased(log_effects), converged).filter(finished.repeat(terms))
+    for branch, done in zip(single_groups([batch], ["branch_id"]), finished, strict=True):
+        if not done:
+            yield from _fit_together(branch)
+
+
+def _month_effects(design: Design, log_effects: np.ndarray, converged: np.ndarray) -> pa.RecordBatch:
     """Effects as rows; null throughout for a branch without any attendance."""
     effects = np.exp(log_effects[:, :, 0])
     branch, month = np.indices(effects.shape).reshape(2, -1)
@@ -70,5 +83,6 @@ def _month_effects(design: Design, log_effects: np.ndarray) -> pa.RecordBatch:
             "branch_id": pa.array(design.levels["branch_id"], pa.int64()).take(branch),
             "model_month": pa.array(design.levels["model_month"]).take(month),
             "month_effect": pa.array(effects.ravel(), mask=~effects.any(axis=1)[branch]),
+            "converged": converged[branch],
         }
     )

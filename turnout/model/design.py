@@ -45,10 +45,14 @@ ADJUSTED_MODEL = ModelSpec(shared=("model_month", "adjustment"))
 
 @dataclass(frozen=True)
 class Design:
-    """A model together with the sorted ``levels`` that its shared and ``by`` columns have in the data."""
+    """A model together with the sorted ``levels`` that its shared and ``by`` columns have in the data.
+
+    It looks at the given ``resamples`` of the totals only.
+    """
 
     spec: ModelSpec
     levels: Mapping[str, Sequence]
+    resamples: slice = slice(None)
 
     @property
     def terms(self) -> list[tuple[str, str]]:
@@ -77,8 +81,8 @@ class Design:
             cell=run_numbers(batch, self.spec.cell_keys),
             terms=np.column_stack([positions(factor) + span.start for factor, span in spans]),
             sessions=batch["sessions"].to_numpy(),
-            drawn=to_matrix(batch["drawn"]),
-            observed=to_matrix(batch["observed"]),
+            drawn=to_matrix(batch["drawn"])[:, self.resamples],
+            observed=to_matrix(batch["observed"])[:, self.resamples],
         )
 
     def row_rates(self, batch: pa.RecordBatch, totals: Totals, multipliers: np.ndarray) -> np.ndarray:

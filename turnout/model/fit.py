@@ -5,7 +5,7 @@ their information matrix are ever collected; cell rates stay distributed.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -18,20 +18,22 @@ from turnout.model import likelihood
 from turnout.model.design import BASE_MODEL, Design, ModelSpec
 from turnout.model.totals import clustered, plain_totals, resampled_totals
 from turnout.scale.batches import Batches, to_arrays, to_packed, whole_groups
-from turnout.scale.joins import salted_join
+from turnout.scale.joins import is_small, lookup_join, row_bytes
 from turnout.scale.workspace import checkpoint
 from turnout.schemas import DOUBLE, DOUBLES, LONG, PACKED, declare, pick
 
-MAX_MOMENTS = 20_000_000
-
 
 @dataclass(frozen=True)
 class PoissonFit:
-    """A model fitted to each of ``width`` resamples; a plain fit has width 1."""
+    """A model fitted to each of ``width`` resamples; a plain fit has width 1.
+
+    ``small`` says whether its predictions measure small enough to broadcast.
+    """
 
     totals: DataFrame
     design: Design
     log_effects: np.ndarray
+    small: bool
 
     @property
     def spec(self) -> ModelSpec:
@@ -41,6 +43,19 @@ class PoissonFit:
     def width(self) -> int:
         return self.log_effects.shape[2]
 
+    def parts(self) -> Iterator["PoissonFit"]:
+        """The fit in runs of resamples whose information matrices can be held together; usually just one run."""
+        fits, terms, width = self.log_effects.shape
+        step = max(1, likelihood.DENSE_ENTRIES // (fits * terms * terms))
+        for first in range(0, width, step):
+            run = slice(first, first + step)
+            yield replace(self, design=replace(self.design, resamples=run), log_effects=self.log_effects[:, :, run])
+
+    def join_to(self, sessions: DataFrame, predictions: DataFrame) -> DataFrame:
+        """Join sessions to rows of ``expected``. The totals tell which keys are hot, so that takes no pass."""
+        counts = self.totals.selectExpr(*self.spec.keys, "sessions AS count")
+        return lookup_join(sessions, predictions, self.spec.keys, "inner", key_counts=counts, small=self.small)
+
     def expected(self, packed: bool = False) -> DataFrame:
         """Per combination of the model's keys, ``expected``: one session's mean under each resample's fit."""
         design, log_effects, keys = self.design, self.log_effects, self.spec.keys
@@ -66,22 +81,29 @@ def fit_poisson_replicates(weighted: DataFrame, replicates: int, spec: ModelSpec
     return fit_totals(resampled_totals(weighted, spec), spec, replicates)
 
 
-def fit_totals(totals: DataFrame, spec: ModelSpec, width: int, must_converge: bool = True) -> PoissonFit:
+def fit_totals(totals: DataFrame, spec: ModelSpec, width: int) -> PoissonFit:
     """Fit a stored, clustered totals table."""
-    columns = [*spec.shared, spec.by] if spec.by else spec.shared
-    levels = totals.selectExpr(*(f"sort_array(collect_set({column})) AS {column}" for column in columns)).collect()[0]
-    design = Design(spec, levels.asDict())
-    term_count = len(design.terms)
-    shape = (design.fit_count, term_count, width)
-    if term_count == 0:
-        return PoissonFit(totals, design, np.zeros(shape))
-    if np.prod(shape) * term_count > MAX_MOMENTS:
-        raise SettingsError(f"{term_count} levels of {', '.join(spec.shared)} are too many for shared effects")
-
-    log_effects, converged = likelihood.maximise(partial(summed_moments, totals, design), shape, len(spec.shared))
-    if must_converge and not converged:
+    fit, converged = attempt_fit(totals, spec, width)
+    if not converged.all():
         raise ConvergenceError(f"the fit on {', '.join(spec.keys)} did not converge in {likelihood.MAX_PASSES} passes")
-    return PoissonFit(totals, design, design.rebased(log_effects))
+    return fit
+
+
+def attempt_fit(totals: DataFrame, spec: ModelSpec, width: int) -> tuple[PoissonFit, np.ndarray]:
+    """The last estimate, and for each value of the model's ``by`` column whether it converged."""
+    columns = [*spec.shared, spec.by] if spec.by else spec.shared
+    size = f"sum({row_bytes(totals.select(*spec.keys))} + {8 * width})"
+    *levels, size = totals.selectExpr(*(f"sort_array(collect_set({column}))" for column in columns), size).first()
+    design = Design(spec, dict(zip(columns, levels, strict=True)))
+    start = PoissonFit(totals, design, np.zeros((design.fit_count, len(design.terms), width)), is_small(size))
+    if not design.terms:
+        return start, np.ones(design.fit_count, bool)
+    outcomes = [
+        likelihood.maximise(partial(summed_moments, totals, part.design), part.log_effects.shape, len(spec.shared))
+        for part in start.parts()
+    ]
+    estimates, converged = zip(*outcomes, strict=True)
+    return replace(start, log_effects=design.rebased(np.concatenate(estimates, axis=2))), np.all(converged, axis=0)
 
 
 def summed_moments(totals: DataFrame, design: Design, log_effects: np.ndarray) -> np.ndarray:
@@ -111,7 +133,7 @@ def sum_over_cells(
 
 def attach_expected(sessions: DataFrame, fit: PoissonFit, packed: bool = False) -> DataFrame:
     """Add ``expected``, a vector with the session's mean under each resample's fit, drawn or not."""
-    return salted_join(sessions, fit.expected(packed), fit.spec.keys, "inner")
+    return fit.join_to(sessions, fit.expected(packed))
 
 
 def score_residuals(sessions: DataFrame, fit: PoissonFit) -> DataFrame:
@@ -128,4 +150,4 @@ def select_replicate(sessions: DataFrame, fit: PoissonFit, iteration: int = 0) -
     if not 0 <= iteration < fit.width:
         raise SettingsError(f"there is no iteration {iteration} among {fit.width}")
     expected = fit.expected().withColumn("expected", F.expr(f"expected[{iteration}]"))
-    return salted_join(sessions, expected, fit.spec.keys, "inner").selectExpr("*", "head_count - expected AS residual")
+    return fit.join_to(sessions, expected).selectExpr("*", "head_count - expected AS residual")

@@ -7,6 +7,7 @@ cell's own rows. The whole matrix, with a row for every cell, is never formed.
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,10 @@ def coefficients(fit: PoissonFit) -> DataFrame:
     """
     if not fit.design.terms:
         return fit.totals.sparkSession.createDataFrame([], COEFFICIENTS)
+    return reduce(DataFrame.unionByName, map(_coefficients_of_part, fit.parts()))
+
+
+def _coefficients_of_part(fit: PoissonFit) -> DataFrame:
     observed, _, information = likelihood.unpack(summed_moments(fit.totals, fit.design, fit.log_effects))
     free = ~fit.design.baselines(fit.log_effects).swapaxes(1, 2)
     (covariance,) = likelihood.invert(information, observed * free)
@@ -43,7 +48,9 @@ def coefficients(fit: PoissonFit) -> DataFrame:
         _cell_terms(fit, covariance)
         .unionByName(_shared_terms(fit, covariance))
         .selectExpr("term_kind", "term", "sessions", entries)
-        .selectExpr("iteration", "term_kind", "term", "sessions", "entry.*")
+        .selectExpr(
+            f"iteration + {fit.design.resamples.start} AS iteration", "term_kind", "term", "sessions", "entry.*"
+        )
         .withColumn("drawn", F.expr("bigint(drawn)"))
     )
 
@@ -72,9 +79,10 @@ def _cell_terms(fit: PoissonFit, covariance: np.ndarray) -> DataFrame:
             totals, firsts = design.encode(batch), run_starts(batch, cell)
             rates = design.row_rates(batch, totals, totals.multipliers(log_effects))[firsts]
             attendance = likelihood.sum_by(totals.cell, totals.observed)
-            by_term = totals.by_term(totals.cell, totals.fitted(log_effects), len(firsts), log_effects.shape[1])
-            shares = likelihood.ratio(by_term, attendance[:, None])
-            variance = likelihood.ratio(1.0, attendance) + np.einsum("csb,bst,ctb->cb", shares, covariance, shares)
+            variance = likelihood.ratio(1.0, attendance)
+            for _, cells, own, sums in totals.by_cell_and_term(totals.fitted(log_effects)):
+                shares = likelihood.ratio(sums, attendance[cells, None]).T.copy()
+                variance[cells] += (covariance[:, own[:, None], own] @ shares * shares).sum(axis=1).T
             with np.errstate(divide="ignore"):
                 estimates = _estimates(np.log(rates), variance)
             volumes = {

@@ -26,7 +26,7 @@ from turnout.schemas import DOUBLES, INT, LONG, PACKED, declare, pick
 BLOCK_SESSIONS = 4_096
 MAX_LANES = 16_384
 
-LAYOUT = ("_lane", "_block", "_room", "_guarded")
+LAYOUT = ("_lane", "_block", "_room", "_knot", "_guarded")
 LANE_EXPOSURE = declare(lane=LONG, last_block=LONG, exposure=DOUBLES)
 
 
@@ -39,10 +39,11 @@ class Candidate:
     draws: np.ndarray
     exposure: np.ndarray
     last_block: np.ndarray
+    hit_knots: np.ndarray
 
     def budget(self, lane: int) -> Budget:
         place = np.searchsorted(self.lanes, lane)
-        return Budget(self.number, self.draws[place], self.exposure[place], self.last_block[place])
+        return Budget(self.number, self.draws[place], self.exposure[place], self.last_block[place], self.hit_knots)
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,10 @@ class Lanes:
 
     @classmethod
     def lay_out(cls, sessions: DataFrame, room: str, total: int, large_rooms: bool, sampler: Sampler) -> "Lanes":
-        """Guard each room and place it whole in a block. A room too large for that is cut into pieces."""
+        """Guard each room and place it whole in a block. A room too large for that is cut into pieces.
+
+        The sessions come with their ``_knot``, and a knot always stays in one piece.
+        """
         blocks = math.ceil(total / BLOCK_SESSIONS)
         lanes = min(blocks, MAX_LANES)
         if large_rooms:
@@ -64,29 +68,31 @@ class Lanes:
             sized = lookup_join(sessions, pieces, [room], "left")
         else:
             sized = sessions.selectExpr("*", "bigint(NULL) AS _pieces")
-        block = f"pmod(xxhash64({room}, pmod(xxhash64(session_id), coalesce(_pieces, 1))), {blocks}L)"
-        placed = sized.selectExpr(*sessions.columns, f"{block} % {lanes}", block, room, "_pieces IS NULL")
-        return cls(placed.toDF(*sessions.columns, *LAYOUT), min(lanes, task_count(sized.sparkSession, total)), sampler)
+        piece = "pmod(IF(_knot < 0, xxhash64(session_id), _knot), coalesce(_pieces, 1))"
+        block, columns = f"pmod(xxhash64({room}, {piece}), {blocks}L)", sessions.drop("_knot").columns
+        placed = sized.selectExpr(*columns, f"{block} % {lanes}", block, room, "_knot", "_pieces IS NULL")
+        return cls(placed.toDF(*columns, *LAYOUT), min(lanes, task_count(sized.sparkSession, total)), sampler)
 
     def propose(self, numbers: Sequence[int]) -> list[Candidate]:
         """Measure the lanes' exposure under each candidate, and share out the draws of those that pass."""
         sampler = self.sampler
+        trials = list(zip(numbers, sampler.hit_knots(numbers), strict=True))
 
         def measure(batches: Batches) -> Iterator[pa.RecordBatch]:
             for lane, blocks in _walk(batches):
                 exposure = np.zeros((1, len(numbers)))
                 for rooms in blocks:
-                    block = Block(rooms["_block"][0].as_py(), rooms["count"].to_numpy(), np.asarray(rooms["_guarded"]))
-                    exposure += [sampler.exposure(number, block) for number in numbers]
+                    block = _block(rooms, rooms["count"].to_numpy())
+                    exposure += [sampler.exposure(*trial, block) for trial in trials]
                 yield pa.record_batch({"lane": [lane], "last_block": [block.number], "exposure": to_arrays(exposure)})
 
         room_sizes = self._in_order(self.sessions.groupBy(*LAYOUT).count())
         measured = room_sizes.mapInArrow(measure, LANE_EXPOSURE).toArrow().sort_by("lane")
         lanes, last_block = measured["lane"].to_numpy(), measured["last_block"].to_numpy()
         return [
-            Candidate(number, lanes, draws, exposure, last_block)
-            for number, exposure in zip(numbers, to_matrix(measured["exposure"]).T.copy(), strict=True)
-            if (draws := sampler.share_out(number, exposure)) is not None
+            Candidate(number, lanes, draws, exposure, last_block, hit_knots)
+            for (number, hit_knots), exposure in zip(trials, to_matrix(measured["exposure"]).T.copy(), strict=True)
+            if (draws := sampler.share_out(number, hit_knots, exposure)) is not None
         ]
 
     def draw(self, candidates: Sequence[Candidate], packed: bool = False) -> DataFrame:
@@ -99,9 +105,8 @@ class Lanes:
             for lane, blocks in _walk(batches):
                 budgets = [candidate.budget(lane) for candidate in candidates]
                 for rows in blocks:
-                    starts = run_starts(rows, ["_room"])
-                    sizes = np.diff(starts, append=rows.num_rows)
-                    block = Block(rows["_block"][0].as_py(), sizes, np.asarray(rows["_guarded"])[starts])
+                    starts = run_starts(rows, ["_room", "_knot"])
+                    block = _block(rows.select(LAYOUT).take(starts), np.diff(starts, append=rows.num_rows))
                     weights = np.array([sampler.spend(budget, block) for budget in budgets])
                     yield rows.select(columns).append_column("weights", encode(weights.T))
 
@@ -110,7 +115,11 @@ class Lanes:
 
     def _in_order(self, rows: DataFrame, *within_room: str) -> DataFrame:
         by_lane = rows.repartitionById(self.tasks, F.expr("int(_lane)"))
-        return by_lane.sortWithinPartitions("_lane", "_block", "_room", *within_room)
+        return by_lane.sortWithinPartitions("_lane", "_block", "_room", "_knot", *within_room)
+
+
+def _block(runs: pa.RecordBatch, sizes: np.ndarray) -> Block:
+    return Block(runs["_block"][0].as_py(), sizes, np.asarray(runs["_guarded"]), runs["_knot"].to_numpy())
 
 
 def _walk(batches: Batches) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:

@@ -7,8 +7,9 @@ the shared terms alone. Their gradient and curvature are sums over cells, which
 Shapes: ``log_effects`` is fits x terms x resamples. A term without attendance has log effect -inf.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -19,6 +20,9 @@ GAIN_TOLERANCE = 1e-9
 GAP_TOLERANCE = 1e-4
 FLAT_CURVATURE = 1e-12
 
+# Work is divided so that a dense array has about this many entries at most.
+DENSE_ENTRIES = 4_000_000
+
 # If a Newton step would move two log means ``reach`` apart, the likelihood is sure to rise along the first
 # SAFE_MARGIN + log(1 + reach) of that (after Bach 2010, "Self-concordant analysis for logistic regression").
 # So no pass is spent on a line search.
@@ -55,6 +59,17 @@ class Totals:
         sums = sum(sum_by(groups * term_count + term, values, size) for term in self.terms.T)
         return sums.reshape(group_count, term_count, -1)
 
+    def by_cell_and_term(self, values: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
+        """For runs of one fit's cells: the fit, the cells, the terms that they have, and ``values`` summed by both."""
+        run_cells = max(1, DENSE_ENTRIES // ((self.terms.max() + 1) * values.shape[1]))
+        starts = np.flatnonzero(np.diff(self.fit, prepend=-1) | np.diff(self.cell // run_cells, prepend=-1))
+        for start, end in pairwise([*starts, len(values)]):
+            terms, places = np.unique(self.terms[start:end], return_inverse=True)
+            first, last = self.cell[start], self.cell[end - 1] + 1
+            groups = (self.cell[start:end, None] - first) * len(terms) + places.reshape(end - start, -1)
+            sums = sum(sum_by(group, values[start:end], (last - first) * len(terms)) for group in groups.T)
+            yield self.fit[start], slice(first, last), terms, sums.reshape(last - first, len(terms), -1)
+
 
 def sum_by(groups: np.ndarray, values: np.ndarray, size: int = 0) -> np.ndarray:
     """Sum the rows of a matrix by group number."""
@@ -79,11 +94,10 @@ def moments(totals: Totals, log_effects: np.ndarray) -> np.ndarray:
     information = sum(pairs).reshape(fits, terms, terms, width)
     margins = [totals.by_term(totals.fit, totals.observed, fits, terms), np.einsum("fttb->ftb", information).copy()]
 
-    absorbed = totals.by_term(totals.cell, fitted, totals.cell[-1] + 1, terms)
-    absorbed = ratio(absorbed, np.sqrt(sum_by(totals.cell, fitted))[:, None])
-    first_rows = np.flatnonzero(np.diff(totals.fit, prepend=-1))
-    for fit, cells in zip(totals.fit[first_rows], np.split(absorbed, totals.cell[first_rows[1:]]), strict=True):
-        information[fit] -= np.einsum("csb,ctb->stb", cells, cells)
+    scales = np.sqrt(sum_by(totals.cell, fitted))
+    for fit, cells, own, sums in totals.by_cell_and_term(fitted):
+        absorbed = ratio(sums, scales[cells, None]).T.copy()
+        information[fit, own[:, None], own] -= (absorbed @ absorbed.swapaxes(1, 2)).T
     return np.concatenate([np.stack(margins, axis=2), information], axis=2)
 
 
@@ -103,16 +117,17 @@ def invert(information: np.ndarray, observed: np.ndarray) -> np.ndarray:
 
 
 def maximise(
-    summed_moments: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int, int], factors: int
-) -> tuple[np.ndarray, bool]:
-    """The maximum-likelihood log effects of all fits and resamples at once, and whether all converged.
+    summed_moments: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int, int], factors: int, passes: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
+    """The maximum-likelihood log effects of all fits and resamples at once, and whether each fit converged.
 
-    A fit whose sums overflow ends as NaN and unconverged, without disturbing the others.
+    A fit whose sums overflow ends as NaN and unconverged, without disturbing the others. ``passes`` is
+    a lower limit than the usual ``MAX_PASSES``.
     """
     observed, fitted, _ = unpack(summed_moments(np.zeros(shape)))
     with np.errstate(divide="ignore"):
         estimate = np.log(ratio(observed, fitted))
-    for _ in range(MAX_PASSES):
+    for _ in range(passes or MAX_PASSES):
         observed, fitted, information = unpack(summed_moments(estimate.swapaxes(1, 2)))
         gap = observed - fitted
         step = np.einsum("...st,...t->...s", invert(information, observed), gap)
@@ -124,4 +139,4 @@ def maximise(
         converged = settled & (np.abs(gap) <= GAP_TOLERANCE * np.maximum(observed, 1)).all(axis=-1)
         if (converged | np.isnan(reach)).all():
             break
-    return estimate.swapaxes(1, 2), bool(converged.all())
+    return estimate.swapaxes(1, 2), converged.all(axis=1)

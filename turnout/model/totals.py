@@ -13,9 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.errors import ResamplingError
 from turnout.model.design import ModelSpec
 from turnout.model.draws import WEIGHT_TYPE
-from turnout.scale.batches import Batches, add_up_stream, to_matrix, to_packed
+from turnout.model.likelihood import sum_by
+from turnout.scale.batches import Batches, add_up_stream, to_arrays, to_matrix, to_packed, whole_groups
 from turnout.scale.workspace import checkpoint
 from turnout.schemas import LONG, PACKED, declare, pick
 
@@ -75,3 +77,29 @@ def resampled_totals(weighted: DataFrame, spec: ModelSpec) -> DataFrame:
     needed = with_all_factors(weighted, spec).selectExpr(*keys, "head_count", "weights")
     partial = needed.mapInArrow(add_in_task, schema)
     return checkpoint(clustered(partial, spec).mapInArrow(add_across_tasks, schema))
+
+
+def require_every_level(totals: DataFrame, spec: ModelSpec) -> None:
+    """Stop unless every level of every factor is drawn in each resample of the stored totals."""
+
+    def misses(batches: Batches) -> Iterator[pa.RecordBatch]:
+        """Per level, a bit for each resample that misses it here. Pools are whole, so sound ones need no mention."""
+        for batch in whole_groups(batches, spec.pool_keys):
+            for factor in spec.keys:
+                levels = batch[factor].dictionary_encode()
+                missed = sum_by(levels.indices.to_numpy().astype(np.int64), to_matrix(batch["drawn"])) == 0
+                bits = to_arrays(np.packbits(missed, axis=1).astype(np.int32))
+                rows = pa.record_batch({"factor": [factor] * len(bits), "level": levels.dictionary, "bits": bits})
+                yield rows.filter(missed.any(axis=1)) if factor in spec.pool_keys else rows
+
+    lost, example = (
+        totals.select(*spec.keys, "drawn")
+        .mapInArrow(misses, "factor string, level string, bits array<int>")
+        .selectExpr("concat(factor, '=', level) AS name", "posexplode(bits) AS (place, bits)")
+        .groupBy("name", "place")
+        .agg(F.expr("bit_and(bits) AS bits"))
+        .selectExpr("sum(bit_count(bits))", "min(IF(bits != 0, name, NULL))")
+        .first()
+    )
+    if lost:
+        raise ResamplingError(f"resamples lack a factor level {lost} times, for example {example}")

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from turnout.model.bootstrap import bootstrap_weights
 from turnout.model.design import ADJUSTED_MODEL, BASE_MODEL, ModelSpec
-from turnout.model.fit import PoissonFit, fit_poisson, fit_poisson_replicates
+from turnout.model.fit import PoissonFit, fit_poisson, fit_totals
+from turnout.model.totals import require_every_level, resampled_totals
 from turnout.operators.bias import assign_adjustment_group, class_bias_profile, refit_decision
 from turnout.operators.cleaning import SCORABLE, Controls, prepare_sessions
 from turnout.operators.outliers import drop_removed_classes, vote_removal
 from turnout.operators.reports import report_class_detail, union_reports
+from turnout.scale.concurrency import side_by_side
 from turnout.scale.workspace import checkpoint, scratch_table
 from turnout.schemas import REPORT, SINGLE_FIT_REPORT
 from turnout.settings import BiasRule, Resampling, RunSettings
@@ -65,7 +67,10 @@ def fit_model(sessions: DataFrame, resampling: Resampling | None, spec: ModelSpe
         return fit_poisson(sessions, spec)
     needed = sessions.selectExpr("session_id", "head_count", *spec.keys)
     weighted = bootstrap_weights(needed, resampling, spec.keys, packed=True)
-    return fit_poisson_replicates(weighted, resampling.replicates, spec)
+    totals = resampled_totals(weighted, spec)
+    steps = [lambda: require_every_level(totals, spec), lambda: fit_totals(totals, spec, resampling.replicates)]
+    _, fit = side_by_side(sessions.sparkSession, steps)
+    return fit
 
 
 def diagnose(sessions: DataFrame, fit: PoissonFit, rule: BiasRule) -> DataFrame:

@@ -57,10 +57,9 @@ def prepare_sessions(spark: SparkSession, folder: str, settings: RunSettings = D
 
 
 def model_sessions(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
-    """The sessions that the model is fitted on. Counts are logged and the removed names written as a table."""
+    """The sessions that the model is fitted on. The removed names are written as a table, with the counts."""
     model_input = DataFolder(spark, folder).model_input(settings)
-    model_input.describe()
-    publish(model_input.removed, fresh_folder(spark, "removed-classes"))
+    publish(model_input.removed, fresh_folder(spark, "removed-classes"), model_input.describe())
     return model_input.sessions
 
 

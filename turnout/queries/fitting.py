@@ -1,5 +1,7 @@
 """The attendance model fitted once, without resampling."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.model import branches, comparison, factors, fit, forecast
@@ -15,6 +17,8 @@ from turnout.scale.workspace import checkpoint, fresh_folder
 from turnout.settings import RunSettings
 from turnout.sources.snapshots import publish
 
+log = logging.getLogger(__name__)
+
 
 def encode_factors(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
     """Each modelled session's month, room, time and cell as level numbers, 0 being the baseline."""
@@ -46,8 +50,12 @@ def compare_models(spark: SparkSession, folder: str, settings: RunSettings = DEF
 
 
 def fit_poisson_by_branch(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
-    """Every branch's own month effects."""
-    return branches.fit_poisson_by_branch(modelled(spark, folder, settings))
+    """Every branch's own month effects. Estimates that did not converge are also written as a table, with a warning."""
+    effects = checkpoint(branches.fit_poisson_by_branch(modelled(spark, folder, settings)))
+    if not (unsettled := effects.where("NOT converged")).isEmpty():
+        path = fresh_folder(spark, "unconverged")
+        log.warning("%d month effects did not converge; they are listed in %s", publish(unsettled, path).count(), path)
+    return effects.drop("converged")
 
 
 def class_slot_performance(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
@@ -57,9 +65,14 @@ def class_slot_performance(spark: SparkSession, folder: str, settings: RunSettin
 
 
 def class_adjusted_instructor_lift(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
-    """Each instructor's attendance over expectation, once every class's own popularity is allowed for."""
+    """Each instructor's attendance over expectation, once every class's own popularity is allowed for.
+
+    The result is written as a table whose notes hold the largest gap that the fit left between any totals.
+    """
     sessions = modelled(spark, folder, settings)
-    return performance.instructor_lift(fit_class_effects(sessions).score(sessions))
+    model = fit_class_effects(sessions)
+    notes = {"largest_gap": model.largest_gap, "passes": model.passes}
+    return publish(performance.instructor_lift(model.score(sessions)), fresh_folder(spark, "lift"), notes)
 
 
 def holdout_week_accuracy(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:

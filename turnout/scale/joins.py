@@ -19,23 +19,32 @@ def lookup_join(
     how: str,
     spread_by: Sequence[str] = ("session_id",),
     key_counts: DataFrame | None = None,
+    small: bool | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``: by broadcast if the lookup measures small enough, otherwise salted.
 
-    ``how`` is inner, left, left_semi or left_anti. The lookup is read twice, so store a costly one first.
-    A stream cannot be searched for hot keys; it gets a plain shuffle join, bounded by its micro-batch.
+    ``how`` is inner, left, left_semi or left_anti. The lookup is read twice, so store a costly one first,
+    unless ``small`` passes on what ``is_small`` said of an earlier measurement. A stream cannot be searched
+    for hot keys, so join its micro-batches.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup) if small is None else small:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    if rows.isStreaming:
-        return rows.join(lookup.hint("merge"), list(keys), how)
     return salted_join(rows, lookup, keys, how, spread_by, key_counts)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows``, measured from the data, stay within ``BROADCAST_BYTES``. Arrays and maps are not covered."""
-    row_bytes = " + ".join(["32L", *(_field_bytes(field, "") for field in rows.schema)])
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0] <= BROADCAST_BYTES
+    return is_small(rows.selectExpr(f"sum({row_bytes(rows)})").first()[0])
+
+
+def is_small(size: int | None) -> bool:
+    """Whether a sum of ``row_bytes`` allows a broadcast."""
+    return (size or 0) <= BROADCAST_BYTES
+
+
+def row_bytes(rows: DataFrame) -> str:
+    """SQL for the size of each row."""
+    return " + ".join(["32L", *(_field_bytes(field, "") for field in rows.schema)])
 
 
 def _field_bytes(field: StructField, prefix: str) -> str:

@@ -67,9 +67,18 @@ class RunWindow:
         """Key of the week that holds the run date."""
         return WeekMode(week_mode).key_of(self.day)
 
-    def whole_weeks(self) -> list[str]:
-        """The ISO keys of the weeks that the window covers from their Monday on. These are safe to replace."""
-        return [WeekMode.ISO.key_of(self.day - timedelta(weeks=back)) for back in reversed(range(self.weeks))]
+    def whole_weeks(self, week_mode: WeekMode = WeekMode.ISO) -> list[str]:
+        """The keys of the weeks that the window covers from their Monday on, in order of time."""
+        days = 7 * (self.weeks - 1) + self.day.isoweekday()
+        keys = (WeekMode(week_mode).key_of(self.day - timedelta(days=back)) for back in reversed(range(days)))
+        return list(dict.fromkeys(keys))
+
+    def days_elsewhere(self, week_key: str, week_mode: WeekMode) -> list[date]:
+        """The days outside the window that share a key of its weeks: those at the other end of the key's year."""
+        year = int(week_key[:4])
+        year_ends = [date(year, 1, day) for day in range(1, 11)] + [date(year, 12, day) for day in range(22, 32)]
+        sharing = (day for day in year_ends if WeekMode(week_mode).key_of(day) == week_key)
+        return [day for day in sharing if WeekMode.ISO.key_of(day) not in self.whole_weeks()]
 
     def replaceable_week(self, week_mode: WeekMode = WeekMode.CALENDAR) -> str:
         """The run date's week key, refused where replacing it would wipe a week a year away."""
@@ -110,7 +119,7 @@ class Resampling:
     replicates: int = 100
     seed: int = 42
     fraction: float = 1.0
-    max_tries: int = 2_000
+    max_tries: int = 20_000
 
     def __post_init__(self) -> None:
         _require(_is_count(self.replicates), "the number of resamples must be a positive integer")

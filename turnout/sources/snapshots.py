@@ -42,7 +42,6 @@ class SnapshotTable:
     spark: SparkSession
     root: str
     schema: StructType
-    file_format: str = "parquet"
 
     def snapshot(self) -> Snapshot:
         """The latest committed state."""
@@ -66,17 +65,17 @@ class SnapshotTable:
         paths = [f"{self.root}/{folder}" for folder in folders]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.format(self.file_format).schema(self.schema).load(paths)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def stage(self, rows: DataFrame, split_by: str | None = None) -> dict[str, str]:
         """Write rows as new parts that no reader sees yet: one part, or one per value of ``split_by``."""
         check_schema(rows.schema, self.schema, self.root)
         folder = f"data/{uuid.uuid4().hex}"
         if split_by is None:
-            rows.selectExpr(*self.schema.names).write.format(self.file_format).save(f"{self.root}/{folder}")
+            rows.selectExpr(*self.schema.names).write.parquet(f"{self.root}/{folder}")
             return {folder: folder}
         writer = rows.selectExpr(*self.schema.names, f"{split_by} AS part").write.partitionBy("part")
-        writer.format(self.file_format).save(f"{self.root}/{folder}")
+        writer.parquet(f"{self.root}/{folder}")
         written = files.list_names(self.spark, f"{self.root}/{folder}")
         return {name.removeprefix("part="): f"{folder}/{name}" for name in written if name.startswith("part=")}
 
@@ -106,9 +105,9 @@ class SnapshotTable:
         return [name for name in files.list_names(self.spark, f"{self.root}/commits") if name.endswith(".json")]
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table under ``path`` with ``rows``, and return it as written."""
+def publish(rows: DataFrame, path: str, notes: dict | None = None) -> DataFrame:
+    """Replace the table under ``path`` with ``rows`` and ``notes``, and return it as written."""
     table = SnapshotTable(rows.sparkSession, path, rows.schema)
-    table.replace(rows)
+    table.replace(rows, notes)
     log.info("published %s", path)
     return table.read()
