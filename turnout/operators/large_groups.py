@@ -7,7 +7,7 @@ with its count. Clamping keeps the order, so the median of these is the group's,
 residual in a hundred is ever shuffled.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ from turnout.schemas import DOUBLE, DOUBLES, LONG, declare, pick
 
 SAMPLES_PER_PART = 512
 
+Scorer = Callable[[DataFrame], DataFrame]
+
 MERGEABLE = ("residual_sum", "expected_sum", "lowest", "highest")
 PART_SUMMARY = declare(
     group_no=LONG,
@@ -35,14 +37,29 @@ WEIGHTED = declare(residual=DOUBLE, stands_for=LONG)
 CLAMPED = declare(declare(group_no=LONG), WEIGHTED)
 
 
-def summarise_large_groups(scored: DataFrame, interval: tuple[float, float]) -> DataFrame:
-    """The measures per ``group_no`` of sessions with their ``head_count`` and ``expected`` vector."""
-    scored = checkpoint(scored.select("group_no", "session_id", "head_count", "expected"))
-    parts = checkpoint(scored.mapInArrow(_summarise_parts, PART_SUMMARY))
-    attendance = exact_quantiles(scored, ["group_no"], "head_count", {"median_attendance": 0.5}).selectExpr(
+def summarise_large_groups(
+    sessions: DataFrame,
+    interval: tuple[float, float],
+    score: Scorer = lambda rows: rows,
+    residuals: DataFrame | None = None,
+) -> DataFrame:
+    """The measures per ``group_no`` of stored sessions with their ``session_id`` and ``head_count``.
+
+    ``score`` adds their ``expected`` vectors, anew for each scan, so that no vector is ever stored per session. A
+    single fit has no use for the bracket: it gives each session's ``group_no`` and ``residual`` as ``residuals``.
+    """
+    scored = score(sessions).select("group_no", "head_count", "expected")
+    parts = scored.mapInArrow(_summarise_parts, PART_SUMMARY)
+    if residuals is None:
+        parts = checkpoint(parts)
+        weighted = _clamped(sessions, parts, score)
+    else:
+        weighted = residuals.selectExpr("group_no", "residual", "1L AS stands_for")
+    medians = exact_quantiles(weighted, ["group_no"], "residual", {"mar": 0.5}, "stands_for", few_values=False)
+    attendance = exact_quantiles(sessions, ["group_no"], "head_count", {"median_attendance": 0.5}).selectExpr(
         "group_no", "median_attendance", "size AS num_classes", "total AS total_attendance"
     )
-    return attendance.join(_medians(scored, parts), "group_no").join(_spread(parts, interval), "group_no")
+    return attendance.join(medians.select("group_no", "mar"), "group_no").join(_spread(parts, interval), "group_no")
 
 
 def estimate_residual_quantiles(scored: DataFrame, key: str, quantiles: Mapping[str, float]) -> DataFrame:
@@ -92,16 +109,14 @@ def _clamp_parts(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"group_no": np.full(len(values), group_no), "residual": values, "stands_for": counts})
 
 
-def _medians(scored: DataFrame, parts: DataFrame) -> DataFrame:
+def _clamped(sessions: DataFrame, parts: DataFrame, score: Scorer) -> DataFrame:
     """A sample is the largest of the run it stands for, so it overstates a rank by under 1 / ``SAMPLES_PER_PART``."""
     samples = parts.selectExpr("group_no", "inline(arrays_zip(residual, stands_for))")
     ranks = {"low": f"(size - 1) DIV 2 - size DIV {SAMPLES_PER_PART}", "high": "size DIV 2"}
     brackets = order_statistics(samples, ["group_no"], "residual", ranks, "stands_for", few_values=False)
     brackets = checkpoint(brackets.select("group_no", *ranks))
-    bracketed = lookup_join(scored, brackets, ["group_no"], "inner", spread_by=["session_id"])
-    clamped = checkpoint(bracketed.mapInArrow(_clamp_parts, CLAMPED))
-    medians = exact_quantiles(clamped, ["group_no"], "residual", {"mar": 0.5}, "stands_for", few_values=False)
-    return medians.select("group_no", "mar")
+    bracketed = score(lookup_join(sessions, brackets, ["group_no"], "inner"))
+    return checkpoint(bracketed.select("group_no", "head_count", "expected", *ranks).mapInArrow(_clamp_parts, CLAMPED))
 
 
 def _spread(parts: DataFrame, interval: tuple[float, float]) -> DataFrame:

@@ -3,59 +3,70 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnout.scale.concurrency import side_by_side
-from turnout.scale.joins import lookup_join
-from turnout.scale.quantiles import exact_quantiles, has_few_values
+from turnout.scale.joins import is_small, lookup_join, row_bytes
+from turnout.scale.quantiles import are_few_values, exact_quantiles
 from turnout.scale.ranking import running_total
 from turnout.scale.stacking import stack_columns
 from turnout.scale.workspace import checkpoint
 from turnout.settings import VoteRule
 
 PEER_GROUP = ("dimension", "peer_value")
+WHOLE = "whole_chain"
 SKETCH_ACCURACY = 1_000
 
 
-def class_frequency_share(sessions: DataFrame) -> DataFrame:
-    """Sessions per lower-cased class name, and their share of ``all_sessions``, nameless ones included."""
-    total = sessions.count()
+def class_frequency_share(sessions: DataFrame, weight: str = "1", total: int | None = None) -> DataFrame:
+    """Sessions per lower-cased class name, and their share of ``all_sessions``, nameless ones included.
+
+    A row stands for ``weight`` sessions. ``total`` is the sum of that, if known.
+    """
+    total = sessions.selectExpr(f"coalesce(sum({weight}), 0)").first()[0] if total is None else total
     return (
         sessions.where("class_name IS NOT NULL")
         .groupBy(F.expr("lower(class_name) AS name_lower"))
-        .agg(F.expr("count(*) AS sessions"))
+        .agg(F.expr(f"sum({weight}) AS sessions"))
         .selectExpr("*", f"try_divide(sessions, {total}L) AS share", f"{total}L AS all_sessions")
     )
 
 
-def cumulative_share_tail(shares: DataFrame, cutoff: float) -> DataFrame:
+def cumulative_share_tail(shares: DataFrame, cutoff: float, small: bool = False) -> DataFrame:
     """Order names by falling frequency and mark those whose running share exceeds ``cutoff``.
 
-    The running count is divided once, so no rounding error builds up towards the cutoff.
+    The running count is divided once, so no rounding error builds up towards the cutoff. Names that have been
+    measured to be ``small`` are ranked in one task.
     """
-    counted = running_total(shares, "sessions", [F.desc("sessions"), "name_lower"])
+    order = [F.desc("sessions"), "name_lower"]
+    if small:
+        counted = shares.withColumn("running_total", F.sum("sessions").over(Window.orderBy(*order)))
+    else:
+        counted = running_total(shares, "sessions", order)
     return counted.selectExpr(
         "name_lower", "sessions", "share", "try_divide(running_total, all_sessions) AS running_share"
     ).selectExpr("*", f"running_share > {cutoff!r}D AS in_tail")
 
 
-def select_tail_sessions(sessions: DataFrame, names: DataFrame) -> DataFrame:
-    """The sessions whose name, in any case, is in the tail, each with that name's ``running_share``."""
-    tail = checkpoint(names.where("in_tail").select("name_lower", "running_share"))
+def select_tail_sessions(sessions: DataFrame, names: DataFrame, small: bool = False) -> DataFrame:
+    """The rows whose name, in any case, is in the tail, each with that name's ``running_share``."""
+    tail = names.where("in_tail").select("name_lower", "running_share")
     named = sessions.selectExpr("*", "lower(class_name) AS name_lower")
-    return lookup_join(named, tail, ["name_lower"], "inner").drop("name_lower")
+    return lookup_join(named, tail, ["name_lower"], "inner", sessions.columns, small=small).drop("name_lower")
 
 
 def _by_peer_group(sessions: DataFrame, dimensions: Sequence[str], *carry: str) -> DataFrame:
     return stack_columns(sessions, dimensions, *PEER_GROUP, carry=["head_count", *carry])
 
 
-def peer_quantile_band(sessions: DataFrame, rule: VoteRule, few_values: bool | None = None) -> DataFrame:
+def peer_quantile_band(sessions: DataFrame, rule: VoteRule) -> DataFrame:
     """The usual attendance, ``band_low`` to ``band_high``, of every value of every voting dimension."""
+    return _bands(_by_peer_group(sessions, rule.dimensions).selectExpr("*", "1 AS count"), rule)
+
+
+def _bands(counts: DataFrame, rule: VoteRule, few_values: bool | None = None) -> DataFrame:
     band = {"band_low": rule.lower, "band_high": rule.upper}
-    peers = _by_peer_group(sessions, rule.dimensions)
-    bands = exact_quantiles(peers, PEER_GROUP, "head_count", band, few_values=few_values)
+    bands = exact_quantiles(counts, PEER_GROUP, "head_count", band, "count", few_values)
     return bands.selectExpr(*PEER_GROUP, "size AS sessions", *band)
 
 
@@ -70,16 +81,17 @@ def peer_quantile_band_approx(sessions: DataFrame, rule: VoteRule) -> DataFrame:
     )
 
 
-def tail_class_medians(tail_sessions: DataFrame, rule: VoteRule, few_values: bool | None = None) -> DataFrame:
-    """The median head count of each exact tail name within each of its peer groups."""
-    keys, peers = [*PEER_GROUP, "class_name"], _by_peer_group(tail_sessions, rule.dimensions, "class_name")
-    medians = exact_quantiles(peers, keys, "head_count", {"median_head_count": 0.5}, few_values=few_values)
+def tail_class_medians(tail_counts: DataFrame, few_values: bool | None = None) -> DataFrame:
+    """The median head count of each exact tail name within each of its peer groups, from counted sessions."""
+    keys = [*PEER_GROUP, "class_name", "running_share"]
+    medians = exact_quantiles(tail_counts, keys, "head_count", {"median_head_count": 0.5}, "count", few_values)
     return medians.selectExpr(*keys, "size AS sessions", "median_head_count")
 
 
-def attach_peer_band(medians: DataFrame, bands: DataFrame) -> DataFrame:
+def attach_peer_band(medians: DataFrame, bands: DataFrame, small: bool = False) -> DataFrame:
     """Set each median beside the band of its peer group."""
-    return lookup_join(medians, bands.drop("sessions"), PEER_GROUP, "left", spread_by=["class_name"])
+    medians = medians if small else checkpoint(medians)
+    return lookup_join(medians, bands.drop("sessions"), PEER_GROUP, "left", ["class_name"], small=small)
 
 
 def flag_band_outliers(banded: DataFrame) -> DataFrame:
@@ -88,39 +100,37 @@ def flag_band_outliers(banded: DataFrame) -> DataFrame:
     return banded.selectExpr("*", f"{median} <= round(band_low, 9) OR {median} >= round(band_high, 9) AS nominated")
 
 
-def _tail_and_nominations(sessions: DataFrame, rule: VoteRule) -> tuple[DataFrame, DataFrame]:
-    def find_tail() -> DataFrame:
-        names = cumulative_share_tail(class_frequency_share(sessions), rule.cutoff)
-        needed = ["class_name", "running_share", "head_count", *rule.dimensions]
-        return checkpoint(select_tail_sessions(sessions, names).selectExpr(*needed))
+def _ballots(sessions: DataFrame, rule: VoteRule) -> DataFrame:
+    """The nominations, and for each exact tail name one more row, in the dimension ``WHOLE``, for all its sessions.
 
-    def find_bands() -> tuple[DataFrame, bool]:
-        few_values = has_few_values(sessions, "head_count")
-        return checkpoint(peer_quantile_band(sessions, rule, few_values)), few_values
-
-    tail_sessions, (bands, few_values) = side_by_side(sessions.sparkSession, [find_tail, find_bands])
-    medians = tail_class_medians(tail_sessions, rule, few_values)
-    return tail_sessions, flag_band_outliers(attach_peer_band(medians, bands))
+    The sessions are scanned once, into counts per peer group, name and head count. Everything else is derived from
+    these, and so is no larger than they are.
+    """
+    stacked = _by_peer_group(sessions.withColumn(WHOLE, F.lit("")), [*rule.dimensions, WHOLE], "class_name")
+    counts = checkpoint(stacked.groupBy(*PEER_GROUP, "class_name", "head_count").count())
+    whole = F.col("dimension") == WHOLE
+    total, size, few_values = counts.select(
+        F.sum(F.when(whole, F.col("count"))), F.expr(f"sum({row_bytes(counts)})"), are_few_values("head_count")
+    ).first()
+    small = is_small(size)
+    names = cumulative_share_tail(class_frequency_share(counts.where(whole), "count", total or 0), rule.cutoff, small)
+    medians = tail_class_medians(select_tail_sessions(counts, names, small), few_values)
+    return flag_band_outliers(attach_peer_band(medians, _bands(counts.where(~whole), rule, few_values), small))
 
 
 def nominate_tail_classes(sessions: DataFrame, rule: VoteRule) -> DataFrame:
     """Compare every rare class with its peers in all dimensions at once. Peers include the rare classes."""
-    return _tail_and_nominations(sessions, rule)[1]
+    return _ballots(sessions, rule).where(F.col("dimension") != WHOLE).drop("running_share")
 
 
 def vote_removal(sessions: DataFrame, rule: VoteRule) -> DataFrame:
     """Per exact tail name: its ``sessions``, ``running_share``, ``votes`` and whether it is ``removed``."""
-    tail_sessions, nominations = _tail_and_nominations(sessions, rule)
-    ballots = (
-        nominations.where("nominated")
-        .select("class_name", "dimension")
-        .unionByName(tail_sessions.select("class_name", "running_share"), allowMissingColumns=True)
-    )
-    votes = " + ".join(f"max(IF(dimension = {dimension!r}, 1, 0))" for dimension in rule.dimensions)
+    votes = " + ".join(f"max(IF(nominated AND dimension = {dimension!r}, 1, 0))" for dimension in rule.dimensions)
     return (
-        ballots.groupBy("class_name")
+        _ballots(sessions, rule)
+        .groupBy("class_name")
         .agg(
-            F.expr("count(running_share) AS sessions"),
+            F.expr(f"sum(IF(dimension = {WHOLE!r}, sessions, 0)) AS sessions"),
             F.expr("max(running_share) AS running_share"),
             F.expr(f"{votes} AS votes"),
         )

@@ -16,7 +16,7 @@ the residuals and the measures together. Groups too large for a task are summari
 
 import math
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from turnout.model.fit import PoissonFit, attach_expected
+from turnout.model.fit import PoissonFit, attach_expected, select_replicate
 from turnout.model.totals import with_all_factors
 from turnout.operators.large_groups import summarise_large_groups
 from turnout.scale.batches import run_starts, to_matrix
@@ -166,10 +166,11 @@ def _summarise_across_tasks(members: DataFrame, fit: PoissonFit, grains: Grains)
     """Groups get a number first, so that their keys, some of them null, stay out of the joins."""
     members = members.withColumn("_keys", F.struct("grain", *grain_keys(grains)))
     groups = checkpoint(members.select("_keys").distinct().withColumn("group_no", F.monotonically_increasing_id()))
-    sessions = (
+    sessions = checkpoint(
         lookup_join(members, groups, ["_keys"], "inner")
         .selectExpr("group_no", "session_id", "head_count", *_factor_columns(fit))
         .toDF("group_no", "session_id", "head_count", *fit.spec.keys)
     )
-    summary = summarise_large_groups(attach_expected(sessions, fit, packed=True), INTERVAL)
+    residuals = select_replicate(sessions, fit) if fit.width == 1 else None
+    summary = summarise_large_groups(sessions, INTERVAL, partial(attach_expected, fit=fit, packed=True), residuals)
     return summary.join(groups, "group_no").selectExpr("_keys.*", *MEASURES.names)

@@ -7,7 +7,7 @@ Otherwise the counts are ranked across tasks.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.scale.ranking import running_total
@@ -17,7 +17,12 @@ FEW_VALUES = 100_000
 
 def has_few_values(rows: DataFrame, value: str) -> bool:
     """Whether the whole column has so few distinct values that one task can rank those of any group."""
-    return rows.selectExpr(f"approx_count_distinct({value}, 0.2)").collect()[0][0] <= FEW_VALUES
+    return rows.select(are_few_values(value)).first()[0]
+
+
+def are_few_values(value: str) -> Column:
+    """``has_few_values`` as an aggregate, to be taken along with others."""
+    return F.expr(f"approx_count_distinct({value}, 0.2) <= {FEW_VALUES}")
 
 
 def order_statistics(
