@@ -6,6 +6,7 @@ pattern itself is not lower-cased, so upper-case letters in it never match.
 
 import logging
 import operator
+import re
 from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import batched
@@ -26,6 +27,8 @@ RULE_TARGETS = {
     "description": "class_description",
 }
 RULES_PER_PASS = 100
+REPEATED_GROUP = re.compile(r"\)\s*[*+{]")
+SHORT_TEXT = 200
 
 
 def scan_cleaning_rules(rules: DataFrame) -> DataFrame:
@@ -80,7 +83,21 @@ def keyword_rule_impact(sessions: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _matches(rule: Row) -> Column:
-    return F.expr(f"_lowered.{rule.target_column}").rlike(rule.rule_key)
+    """Java recurses once for each repeat of a group, and running out of stack would end the whole executor.
+
+    So on a long text such a pattern is first tried through reflection, which turns that error into a null.
+    """
+    text = F.expr(f"_lowered.{rule.target_column}")
+    if not REPEATED_GROUP.search(rule.rule_key):
+        return text.rlike(rule.rule_key)
+
+    def survives(subject: Column) -> Column:
+        call = ("java.util.regex.Pattern", "matches", f"(?s:.*?)(?:{rule.rule_key})(?s:.*)")
+        return F.try_reflect(*map(F.lit, call), subject).isNotNull()
+
+    overflows = (F.length(text) > SHORT_TEXT) & ~survives(text) & survives(F.lit(""))
+    advice = f"rule {rule.rule_id} needs more stack on a long {rule.target_column}; simplify it or raise -Xss"
+    return F.when(overflows, F.raise_error(F.lit(advice))).otherwise(text.rlike(rule.rule_key))
 
 
 def _for_each_page(
@@ -93,7 +110,7 @@ def _for_each_page(
     """
     pages = batched(filter(_usable, scan_cleaning_rules(rules).toLocalIterator()), RULES_PER_PASS)
     for number, page in enumerate(pages):
-        if number and not sessions.isStreaming:
+        if number:
             sessions = checkpoint(sessions)
         # The generator makes Spark lower-case each column once rather than once for every rule.
         lowered = ", ".join(f"lower({column}) AS {column}" for column in sorted({rule.target_column for rule in page}))

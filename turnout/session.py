@@ -2,7 +2,12 @@
 
 from pyspark.sql import SparkSession
 
+# Exclusion patterns that repeat a group need a few hundred bytes of stack for each character that they pass.
+THREAD_STACK = "-Xss64m"
+
 RECOMMENDED_SETTINGS = {
+    "spark.driver.defaultJavaOptions": THREAD_STACK,
+    "spark.executor.defaultJavaOptions": THREAD_STACK,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
