@@ -24,6 +24,9 @@ NOT_ONE_OBJECT = [
     '{"_id": "a"}{"_id": "b"}',
     '{"_id": "a"},{"_id": "b"}]',
     '{"_id": "a",}',
+    '{"_id": "a", 12: 3}',
+    '{"_id": "a", "HeadCount": 01}',
+    r'{"_id": "a", "SubFor": "cut\1}',
     "{'_id': 'a'}",
     '{"_id": "a", "HeadCount": NaN}',
 ]
@@ -46,6 +49,12 @@ def test_a_value_that_does_not_fit_is_null_in_its_own_column_only(spark):
         *[("HeadCount", text, None) for text in ('"NaN"', '"12d"', "[4, 5]", "false")],
         ("Canceled", "false", False),
         *[("Deleted", text, None) for text in ('"true"', "1", '{"a": 1, "a": 2}')],
+        ("Deleted", '{"x": {"a": 1, "a": 2}, "ClassName": "inner"}', None),
+        *[("Classroom", text, text) for text in ("20250131.5", "1.50", "1e999", "-0", "true", '{"#1":["2#",1.50]}')],
+        *[("StartHour", text, None) for text in ('"1e-30"', "9.0000000000000000001", "1e999999999999", '"9#"', '"."')],
+        *[("StartHour", text, 10) for text in ("1e1", "0.10e2", "1000e-2", '"+10."')],
+        ("StartHour", "0.0e-999", 0),
+        ("BelongToBranchId", "9007199254740993.0", 9007199254740993),
         ("SubFor", "4107", "4107"),
         ("SubFor", '""', ""),
         ("ClassType", '{"kind": [1, true]}', '{"kind":[1,true]}'),
@@ -111,3 +120,34 @@ def test_export_survives_a_round_trip_and_replaces_the_one_before(spark, tmp_pat
         "Num Class": 1,
         "Total Attendance": 1e-7,
     }
+
+
+def test_the_stores_wrappers_are_opened(spark):
+    nine = datetime(2025, 1, 31, 9)
+    times = {
+        '"2025-01-31T09:00:00Z"': nine,
+        '"2025-01-31T04:00:00.5-0500"': nine.replace(microsecond=500_000),
+        '"2025-01-31T14:30:00+05:30"': nine,
+        "1738314000000": nine,
+        '{"$numberLong": "-1"}': datetime(1969, 12, 31, 23, 59, 59, 999_000),
+        "253402300799999": datetime(9999, 12, 31, 23, 59, 59, 999_000),
+    }
+    no_times = ['"2025-01-31T09:00:00"', '"2025-02-30T09:00:00Z"', '"0001-01-01T00:00:00+01:00"', '"1738314000000"']
+    no_times += ['"2025-01-31T09:00:00.1234Z"', "253402300800000", "9" * 18, "1.5", "null", '0, "zone": "x"']
+    cases = [
+        *[("StartTimeLocal", f'{{"$date": {text}}}', time) for text, time in (times | dict.fromkeys(no_times)).items()],
+        ("EndTimeLocal", '"2025-01-31T09:00:00"', nine),
+        ("EndTimeLocal", "1738314000000", None),
+        ("StartHour", '{"$numberDouble": "9.0"}', 9),
+        *[("StartHour", f'{{"$numberInt": {text}}}', None) for text in ('"9.5"', "9", "null", '"9", "x": "1"')],
+        ("BelongToBranchId", '{"$numberLong": "9007199254740993"}', 9007199254740993),
+        ("HeadCount", '{"$numberDecimal": "12.5"}', 12.5),
+        *[("HeadCount", f'{{"$numberDouble": "{text}"}}', None) for text in ("Infinity", "1e999")],
+        ("SubFor", r'{"$numberInt": "0\"7"}', '0"7'),
+        ("SubFor", '{"$date": 5}', '{"$date":5}'),
+        ("ClassDescription", r'"{\"$oid\":\"x\"}"', '{"$oid":"x"}'),
+    ]
+    texts = [f'{{"{field}": {text}, "_id": {{"$oid": "id"}}}}' for field, text, _ in cases]
+    rows = parse_documents(lines(spark, texts), store_notation=True).orderBy("line_no").toArrow().to_pylist()
+    assert [row[DOCUMENT_FIELDS[case[0]]] for row, case in zip(rows, cases, strict=True)] == [case[2] for case in cases]
+    assert {row["session_id"] for row in rows} == {"id"}

@@ -7,6 +7,8 @@ from pyspark.sql.types import DataType
 from turnout.functions.dates import parse_local_time
 from turnout.scale.workspace import checkpoint
 from turnout.schemas import DOUBLE, FLAG, INT, LOCAL_TIME, LONG, SESSION_DOCUMENT
+from turnout.sources import tagged_json
+from turnout.sources.store_notation import unwrap, wrapped_time
 
 # The fields of a schedule document, and the session column that each one fills.
 DOCUMENT_FIELDS = {
@@ -28,56 +30,61 @@ DOCUMENT_FIELDS = {
 }
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-NUMBER = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
-JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
-def _add_document(lines: DataFrame, text: Column, object_type: str) -> DataFrame:
-    """Add ``document``: the text parsed as ``object_type`` if it is exactly one JSON object, otherwise null.
+def _add_document(lines: DataFrame, object_type: str) -> DataFrame:
+    """Add ``document``: the tagged line parsed as ``object_type`` if it is exactly one JSON object, otherwise null.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as the
     first item of a list, and counts only if the list goes on with a marker made from the text's hash.
     """
-    marked = lines.withColumns({"_text": text, "_marker": F.expr("string(xxhash64(line_text))")})
-    listed = F.expr("""concat('[', _text, ',{"_id":"', _marker, '"}]')""")
+    marked = lines.withColumns(
+        {"_text": F.expr(tagged_json.tag("line_text")), "_marker": F.expr("string(xxhash64(line_text))")}
+    )
+    listed = F.expr("""concat('[', _text, ',{"#_id":"', _marker, '"}]')""")
     parsed = F.from_json(listed, f"array<{object_type}>", STRICT_JSON)
     # The generator keeps the optimizer from copying the parse into every column and filter that uses it.
     items = marked.withColumn("_items", F.explode(F.array(parsed)))
-    stands_alone = "size(_items) = 2 AND string(get(_items, 1)._id) = _marker"
+    stands_alone = "size(_items) = 2 AND get(_items, 1).`#_id` = _marker"
     return items.selectExpr(*lines.columns, f"IF({stands_alone}, get(_items, 0), NULL) AS document")
 
 
-def _keeps_json_type(field: str) -> bool:
-    return field == "_id" or SESSION_DOCUMENT[DOCUMENT_FIELDS[field]].dataType == FLAG
+def _scalar(column: str, kind: DataType) -> str:
+    """SQL for a tagged value as a flag or as text."""
+    if kind == FLAG:
+        return tagged_json.as_flag(column)
+    return tagged_json.as_string(column) if column == "session_id" else tagged_json.as_text(column)
 
 
-def _typed(field: str, kind: DataType) -> Column:
-    value, sql_type = f"document.{field}", kind.simpleString().upper()
-    if _keeps_json_type(field):
-        return F.expr(f"IF(schema_of_variant({value}) = '{sql_type}', try_cast({value} AS {sql_type}), NULL)")
+def _typed(column: str, kind: DataType) -> Column:
     if kind == LOCAL_TIME:
-        return parse_local_time(value)
+        return parse_local_time(column)
     if kind == DOUBLE:
-        return F.expr(f"IF({value} RLIKE r'{NUMBER}', try_cast({value} AS DOUBLE), NULL)")
-    if kind in (INT, LONG):
-        exact = f"try_cast({value} AS DECIMAL(38, 18))"
-        return F.expr(f"IF({value} RLIKE r'{NUMBER}' AND {exact} % 1 = 0, try_cast({exact} AS {sql_type}), NULL)")
-    return F.expr(value)
+        return F.expr(tagged_json.text_to_double(column))
+    return F.expr(tagged_json.text_to_integer(column, kind.simpleString()) if kind in (INT, LONG) else column)
 
 
-def parse_documents(lines: DataFrame) -> DataFrame:
+def parse_documents(lines: DataFrame, store_notation: bool = False) -> DataFrame:
     """Per line: ``line_no``, the typed session columns, and ``line_text`` if the line is bad.
 
     A line is good if it is one JSON object with a text ``_id``; for all others ``session_id`` is null.
-    A value that does not fit its column is null there and leaves the other columns alone.
+    A value that does not fit its column is null there and leaves the other columns alone. With
+    ``store_notation``, ids, numbers and times may also come in the store's wrappers.
     """
-    declared = ", ".join(f"{field}: {'variant' if _keeps_json_type(field) else 'string'}" for field in DOCUMENT_FIELDS)
-    columns = [_typed(field, SESSION_DOCUMENT[name].dataType).alias(name) for field, name in DOCUMENT_FIELDS.items()]
-    return (
-        _add_document(lines, F.col("line_text"), f"struct<{declared}>")
-        .select("line_no", *columns, "line_text")
-        .withColumn("line_text", F.expr("IF(session_id IS NULL, line_text, NULL)"))
+    declared = ", ".join(f"`#{field}`: string" for field in DOCUMENT_FIELDS)
+    values = {column: f"document.`#{field}`" for field, column in DOCUMENT_FIELDS.items()}
+    tagged = _add_document(lines, f"struct<{declared}>").withColumns(
+        {column: F.expr(unwrap(value) if store_notation else value) for column, value in values.items()}
+    )
+    scalars = tagged.withColumns(
+        {field.name: F.expr(_scalar(field.name, field.dataType)) for field in SESSION_DOCUMENT}
     )
+    typed = {field.name: _typed(field.name, field.dataType) for field in SESSION_DOCUMENT}
+    if store_notation:
+        times = (field.name for field in SESSION_DOCUMENT if field.dataType == LOCAL_TIME)
+        typed |= {column: F.coalesce(typed[column], wrapped_time(values[column])) for column in times}
+    bad_text = "IF(session_id IS NULL, line_text, NULL) AS line_text"
+    return scalars.withColumns(typed).selectExpr("line_no", *SESSION_DOCUMENT.names, bad_text)
 
 
 def split_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -87,17 +94,11 @@ def split_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def document_field_profile(lines: DataFrame) -> DataFrame:
-    """How many ``documents`` hold each top-level field with each JSON type, and their ``share`` of all objects.
-
-    Every JSON string is given a leading ``#`` before parsing, so a value's first character tells its type.
-    """
-    tagged = F.regexp_replace("line_text", JSON_STRING, '"#$1"')
-    objects = _add_document(lines, tagged, "map<string, string>").where("document IS NOT NULL")
+    """How many ``documents`` hold each top-level field with each JSON type, and their ``share`` of all objects."""
+    objects = _add_document(lines, "map<string, string>").where("document IS NOT NULL")
     last_of_each_name = """IF(size(array_distinct(names)) = size(names), fields,
         filter(fields, (field, place) -> array_position(reverse(names), field.key) = size(names) - place))"""
-    json_type = """CASE coalesce(left(field.value, 1), 'n')
-        WHEN '#' THEN 'string' WHEN '[' THEN 'array' WHEN '{' THEN 'object' WHEN 'n' THEN 'null'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
+    json_type = tagged_json.json_type("field.value")
     counts = checkpoint(
         objects.selectExpr("map_keys(document) AS names", "map_entries(document) AS fields")
         .selectExpr(f"posexplode_outer({last_of_each_name}) AS (place, field)")
