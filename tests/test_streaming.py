@@ -13,11 +13,11 @@ from turnout.plans.ingest import open_schedule
 from turnout.schemas import DOCUMENT_LINES, SCHEDULE, SESSION_UPDATES
 from turnout.settings import RunSettings, RunWindow
 from turnout.sources.schedule import quarantine_table, schedule_table
+from turnout.sources.snapshots import SnapshotTable
 from turnout.sources.streams import read_arrivals, replay_table
-from turnout.sources.upserts import UpsertTable
 from turnout.streaming.preparation import prepare_arrivals, read_prepared
 from turnout.streaming.schedule import ingest_documents, upsert_sessions
-from turnout.streaming.scoring import score_updates
+from turnout.streaming.scoring import score_table, score_updates
 from turnout.streaming.volume import WeeklyTotals, track_weekly_volume
 
 
@@ -36,17 +36,17 @@ class Inbox:
         return read_arrivals(self.spark, str(self.folder), self.schema, files_per_batch=1)
 
 
-def stop_at_upsert_into(monkeypatch, table_name, run):
+def stop_at_commit_of(monkeypatch, table_name, run):
     """Run a stream that dies just as it is about to change the named table."""
-    upsert = UpsertTable.upsert
+    commit = SnapshotTable.commit
 
-    def failing(table, rows):
-        if table.storage.root.endswith(table_name):
+    def failing(table, *state):
+        if table.root.endswith(table_name):
             raise InterruptedError
-        upsert(table, rows)
+        commit(table, *state)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(UpsertTable, "upsert", failing)
+        patch.setattr(SnapshotTable, "commit", failing)
         run()
 
 
@@ -68,7 +68,7 @@ def test_ingest_resumes_between_its_two_writes(spark, tmp_path, monkeypatch):
 
     # The cut-off line is made up for the test.
     inbox.deliver({"line_no": 9, "line_text": '{"_id": "a", "HeadCount": 9}'}, {"line_no": 3, "line_text": '{"_id": "'})
-    stop_at_upsert_into(monkeypatch, "quarantine", run)
+    stop_at_commit_of(monkeypatch, "quarantine", run)
     inbox.deliver({"line_no": 1, "line_text": '{"_id": "a", "HeadCount": 1}'})
     inbox.deliver({"line_no": 2, "line_text": '{"_id": "b"}'})
     inbox.deliver({"line_no": 4, "line_text": None}, {"line_no": 3, "line_text": '{"_id": "'})
@@ -114,7 +114,7 @@ def test_each_version_is_scored_once_however_often_it_is_delivered(spark, tmp_pa
     for delivery in deliveries:
         inbox.deliver(*delivery)
         score_updates(inbox.stream(), model, inbox.output, inbox.progress).awaitTermination()
-    scores = by_id(spark.read.parquet(inbox.output), "basis", "residual", key="update_id")
+    scores = by_id(score_table(spark, inbox.output).read(), "basis", "residual", key="update_id")
     assert scores == {1: ("cell", 4), 2: ("room", 0), 4: ("none", None)}
 
 
@@ -131,11 +131,33 @@ def test_totals_follow_moves_and_corrections_and_survive_a_stop(spark, tmp_path,
     assert run() == {"202503": (2, 1e30), "202504": (1, 10)}
 
     inbox.deliver(update(3, 20, "a", canceled=True), update(4, 20, "c", head_count=3.0))
-    stop_at_upsert_into(monkeypatch, "totals", run)
+    stop_at_commit_of(monkeypatch, "totals", run)
     assert run() == {"202503": (2, 3.5)}
 
-    totals.compact()
-    monkeypatch.setattr("turnout.streaming.volume.MAX_LEDGER_PARTS", 1)
     inbox.deliver(update(5, 15, "a"), update(4, 20, "c", head_count=3.0))
+    stop_at_commit_of(monkeypatch, "counts", run)
     assert run() == {"202503": (2, 3.5)}
-    assert len(totals.ledger.snapshot().parts) == 1
+
+    untouched = totals.totals.snapshot().parts["202503"]
+    inbox.deliver(update(6, 30, "a", start=next_week))
+    stop_at_commit_of(monkeypatch, "ledger", run)
+    assert run() == {"202503": (2, 3.5), "202504": (1, 10)}
+    assert totals.totals.snapshot().parts["202503"] == untouched
+
+
+def test_a_hot_cell_of_a_batch_is_scored_in_many_tasks(spark, tmp_path, as_if_huge):
+    inbox, model = Inbox(spark, tmp_path, SESSION_UPDATES), str(tmp_path / "model")
+    save_model(fit_poisson(add_time_slots(add_calendar_keys(frame(spark, [session("known")])))), model)
+    inbox.deliver(*(update(number, 0, "one session") for number in range(900)))
+    score_updates(inbox.stream(), model, inbox.output, inbox.progress).awaitTermination()
+    per_task = [
+        row[1] for row in score_table(spark, inbox.output).read().groupBy("_metadata.file_name").count().collect()
+    ]
+    assert sum(per_task) == 900 and max(per_task) < 300
+
+
+def test_lines_without_a_number_are_refused(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, DOCUMENT_LINES)
+    inbox.deliver({"line_text": '{"_id": "a"}'})
+    with pytest.raises(StreamingQueryException, match="no line_no"):
+        ingest_documents(inbox.stream(), inbox.output, str(tmp_path / "bad"), inbox.progress).awaitTermination()

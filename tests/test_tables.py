@@ -8,8 +8,7 @@ from pyspark.errors import PySparkException
 from tests.building import by_id, frame, report_row, session, table, update, write_rows
 from turnout import schemas
 from turnout.errors import ConcurrentWriteError, MissingTableError, SchemaError
-from turnout.plans.ingest import merge_session_updates
-from turnout.sources import upserts
+from turnout.plans.ingest import merge_session_updates, open_schedule
 from turnout.sources.report_store import ReportStore
 from turnout.sources.schedule import schedule_table
 from turnout.sources.snapshots import SnapshotTable
@@ -97,7 +96,7 @@ BATCHES = [
 
 @pytest.mark.parametrize("order", list(itertools.permutations(range(3)))[::2])
 def test_merging_in_any_order_with_replays_and_compaction_gives_one_table(spark, tmp_path, monkeypatch, order):
-    monkeypatch.setattr(upserts, "MAX_CHANGE_PARTS", 2)
+    monkeypatch.setattr("turnout.scale.workspace.MIN_TASK_ROWS", 2)
     start = frame(spark, [session("a"), session("b"), session("untouched")])
     for step, batch in enumerate([*order, *order[:2]]):
         merged = merge_session_updates(start, frame(spark, BATCHES[batch], schemas.SESSION_UPDATES), str(tmp_path))
@@ -106,3 +105,13 @@ def test_merging_in_any_order_with_replays_and_compaction_gives_one_table(spark,
     wanted = {"a": (None, 5), "b": (math.inf, 2), "new": (10, 6), "untouched": (10, None)}
     assert by_id(merged.read(), "head_count", "update_id") == wanted
     assert len(merged.storage.snapshot().parts) <= 3
+
+
+def test_an_upsert_rewrites_only_its_parts_and_reads_stay_plain_scans(spark, tmp_path, as_if_huge, monkeypatch):
+    monkeypatch.setattr("turnout.scale.workspace.MAX_TASK_ROWS", 100)
+    start = frame(spark, [session(str(number)) for number in range(400)])
+    before = open_schedule(start, str(tmp_path)).storage.snapshot().parts
+    merged = merge_session_updates(start, frame(spark, [update(1, 0, "7")], schemas.SESSION_UPDATES), str(tmp_path))
+    assert len(before) == 4 and len(before.items() & merged.storage.snapshot().parts.items()) == 3
+    assert "Exchange" not in merged.read()._jdf.queryExecution().executedPlan().toString()
+    assert by_id(merged.read(), "update_id") == dict.fromkeys(map(str, range(400))) | {"7": 1}

@@ -1,5 +1,7 @@
 """Keep a fitted model as a table, and predict sessions that it has not seen."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,13 +56,13 @@ def load_model(spark: SparkSession, path: str) -> DataFrame:
     return table.read()
 
 
-def predict(sessions: DataFrame, model: DataFrame) -> DataFrame:
+def predict(sessions: DataFrame, model: DataFrame, spread_by: Sequence[str] = ("session_id",)) -> DataFrame:
     """Add ``expected`` and its ``basis``: the cell's rate, failing that the room's, failing that none."""
     effects = dict(model.where("term_kind = 'month'").select("model_month", "value").collect())
     cells = model.where("term_kind = 'cell'").selectExpr(*CELL, "value AS cell_rate")
     rooms = model.where("term_kind = 'room'").selectExpr("room", "value AS room_rate")
-    rated = lookup_join(sessions, cells, CELL, "left")
-    rated = lookup_join(rated, rooms, ["room"], "left", key_counts=sessions.groupBy("room").count())
+    rated = lookup_join(sessions, cells, CELL, "left", spread_by)
+    rated = lookup_join(rated, rooms, ["room"], "left", spread_by, key_counts=sessions.groupBy("room").count())
     basis = "CASE WHEN cell_rate IS NOT NULL THEN 'cell' WHEN room_rate IS NOT NULL THEN 'room' ELSE 'none' END"
     expected = F.expr("coalesce(cell_rate, room_rate)") * _month_effect(effects)
     return rated.withColumns({"basis": F.expr(basis), "expected": expected}).drop("cell_rate", "room_rate")

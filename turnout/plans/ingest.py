@@ -4,7 +4,6 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from turnout.scale.ranking import latest_versions
 from turnout.scale.workspace import scratch_table
 from turnout.sources.documents import parse_documents, split_lines
 from turnout.sources.schedule import as_versions, quarantine_table, schedule_table
@@ -13,16 +12,18 @@ from turnout.sources.upserts import UpsertTable
 log = logging.getLogger(__name__)
 
 
-def load_documents(lines: DataFrame, schedule_path: str, quarantine_path: str) -> UpsertTable:
+def load_documents(
+    lines: DataFrame, schedule_path: str, quarantine_path: str, store_notation: bool = False
+) -> UpsertTable:
     """Replace the schedule with an export's sessions, and the quarantine with its bad lines.
 
     Each line is parsed once. A session that the export holds twice is taken from its last line.
     """
     spark = lines.sparkSession
-    sessions, bad_lines = split_lines(scratch_table(parse_documents(lines), "parsed"))
+    sessions, bad_lines = split_lines(scratch_table(parse_documents(lines, store_notation), "parsed"))
     quarantine_table(spark, quarantine_path).replace(bad_lines)
     table = schedule_table(spark, schedule_path)
-    table.replace(as_versions(latest_versions(sessions, ["session_id"], ["line_no"])))
+    table.replace(as_versions(sessions))
     log.info("sessions loaded into %s; bad lines are in %s", schedule_path, quarantine_path)
     return table
 

@@ -12,7 +12,7 @@ from turnout.settings import RunSettings
 from turnout.sources.schedule import schedule_table
 from turnout.streaming.preparation import prepare_arrivals, read_prepared
 from turnout.streaming.schedule import ingest_documents, upsert_sessions
-from turnout.streaming.scoring import SCORES, score_updates
+from turnout.streaming.scoring import score_table, score_updates
 from turnout.streaming.volume import WeeklyTotals, track_weekly_volume
 
 
@@ -54,4 +54,4 @@ def stream_score_updates(spark: SparkSession, folder: str, settings: RunSettings
     save_model(fit_poisson(data.model_input(settings).sessions), f"{output}/model")
     updates = data.replay("session_updates")
     score_updates(updates, f"{output}/model", f"{output}/scores", f"{output}/progress").awaitTermination()
-    return spark.read.schema(SCORES).parquet(f"{output}/scores")
+    return score_table(spark, f"{output}/scores").read()

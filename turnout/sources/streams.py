@@ -5,8 +5,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from turnout.files import locate
 from turnout.sources.tables import read_table
 
+BATCH_BYTES_PER_CORE = 256 << 20
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1_000, file_format: str = "parquet"
@@ -19,6 +22,7 @@ def replay_table(spark: SparkSession, path: str, schema: StructType, spare_folde
     """A stored Parquet table as a stream of about ``batches`` micro-batches, for a backfill.
 
     A file is the smallest batch there is, so a table in too few files is first copied to ``spare_folder``.
+    A large table takes more batches, each of at most ``BATCH_BYTES_PER_CORE`` for every core.
     """
     table = read_table(spark, path, schema)
     file_count = len(table.inputFiles())
@@ -26,4 +30,8 @@ def replay_table(spark: SparkSession, path: str, schema: StructType, spare_folde
         file_count = batches * table.rdd.getNumPartitions() or batches
         table.repartition(file_count).write.parquet(spare_folder)
         path = spare_folder
+    file_system, located = locate(spark, path)
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    if file_system.getContentSummary(located).getLength() > batches * batch_bytes:
+        return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
     return read_arrivals(spark, path, schema, math.ceil(file_count / batches))

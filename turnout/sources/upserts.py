@@ -1,22 +1,27 @@
 """Tables that hold the newest version of each key."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.scale.ranking import latest_versions
-from turnout.sources.snapshots import SnapshotTable
+from turnout.scale.workspace import task_count
+from turnout.sources.snapshots import Snapshot, SnapshotTable
 
-MAX_CHANGE_PARTS = 16
+PART_COUNT = "part_count"
+ROWS_ADDED = "rows_added"
+
+# A table is dealt anew once it may have grown to need this many times its parts.
+OUTGROWN = 4
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A base part followed by parts of changes, merged when the table is read.
+    """A table split into parts by a hash of its key.
 
-    An upsert therefore costs as much as its batch, not as the table. Because the version decides and
-    arrival does not, batches can come in any order and any number of times.
+    An upsert rewrites the parts that its keys fall into and no others, so a read is always a plain scan. Because
+    the version decides and arrival does not, batches can come in any order and any number of times.
     """
 
     storage: SnapshotTable
@@ -26,41 +31,42 @@ class UpsertTable:
     def exists(self) -> bool:
         return self.storage.exists()
 
+    def read(self) -> DataFrame:
+        """One row per key."""
+        return self.storage.read()
+
     def replace(self, rows: DataFrame) -> None:
-        """Start over from ``rows``, which must have one row per key."""
-        self.storage.replace(rows)
+        """Start over from the newest versions among ``rows``, which are read twice."""
+        self._commit(self.staged(Snapshot(self.storage.snapshot().version), rows))
 
     def upsert(self, rows: DataFrame) -> None:
-        """Add versions. Once changes lie in many parts they are folded into one, leaving the base alone."""
-        snapshot = self.storage.snapshot()
-        parts = list(snapshot.parts.items())
-        if len(parts) > MAX_CHANGE_PARTS:
-            earlier = self.storage.read(folder for _, folder in parts[1:])
-            rows, parts = earlier.unionByName(rows.selectExpr(*earlier.columns)), parts[:1]
-        staged = self.storage.stage(latest_versions(rows, self.key, self.version))
-        self.storage.commit(snapshot, dict(parts) | staged, snapshot.notes)
-
-    def read(self) -> DataFrame:
-        """One row per key. Filters reach the scan of the base, which is not shuffled while changes are few."""
-        folders = list(self.storage.snapshot().parts.values())
-        base = self.storage.read(folders[:1])
-        if len(folders) <= 1:
-            return base
-        changes = self.storage.read(folders[1:])
-        if len(folders) > 2:
-            changes = latest_versions(changes, self.key, self.version)
-
-        version = f"struct({', '.join(self.version)})"
-        held = base.where(" OR ".join(f"{column} IS NOT NULL" for column in self.version)).selectExpr(
-            *(f"{column} AS held_{column}" for column in self.key), f"{version} AS held_version"
-        )
-        outdated = " AND ".join([*(f"{column} = held_{column}" for column in self.key), f"{version} <= held_version"])
-        newer = changes.join(held, F.expr(outdated), "left_anti")
-        unchanged = base.join(newer.select(*self.key), list(self.key), "left_anti")
-        return newer.unionByName(unchanged)
+        """Add versions. ``rows`` are read twice."""
+        self._commit(self.staged(self.storage.snapshot(), rows))
 
     def compact(self) -> None:
-        """Fold all changes into the base, so that reads are plain scans again."""
+        """Deal the table into as many parts as its present size calls for."""
         self.storage.require()
         base = self.storage.snapshot()
-        self.storage.commit(base, self.storage.stage(self.read()), base.notes)
+        self._commit(self.staged(Snapshot(base.version), self.storage.read(base.parts.values())))
+
+    def staged(self, base: Snapshot, rows: DataFrame) -> Snapshot:
+        """Write the parts that ``rows`` change, and return ``base`` with them in place, not yet committed."""
+        parts = base.notes.get(PART_COUNT, 0)
+        added, touched = rows.select(F.count("*"), F.collect_set(self._part(parts or 1).cast("string"))).first()
+        added += base.notes.get(ROWS_ADDED, 0)
+        if (needed := task_count(rows.sparkSession, added)) >= OUTGROWN * parts:
+            parts, touched = needed, list(base.parts)
+        kept = {name: base.parts[name] for name in sorted(base.parts.keys() - touched)}
+        held = self.storage.read(folder for name, folder in base.parts.items() if name not in kept)
+
+        # Only the newcomers can repeat a key very often, so only they are thinned out ahead of the shuffle by part.
+        arrived = latest_versions(rows.selectExpr(*held.columns), self.key, self.version)
+        dealt = held.unionByName(arrived).withColumn("_part", self._part(parts)).repartitionById(parts, "_part")
+        written = self.storage.stage(latest_versions(dealt, ["_part", *self.key], self.version), split_by="_part")
+        return replace(base, parts=kept | written, notes={PART_COUNT: parts, ROWS_ADDED: added})
+
+    def _part(self, parts: int) -> Column:
+        return F.pmod(F.xxhash64(*self.key), parts).cast("int")
+
+    def _commit(self, staged: Snapshot) -> None:
+        self.storage.commit(staged, staged.parts, staged.notes)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from turnout.operators.cleaning import Controls, clean_sessions, scan_schedule_window
 from turnout.schemas import PREPARED, SESSION_DOCUMENT, declare, pick
 from turnout.settings import RunWindow, WeekMode
+from turnout.sources.snapshots import SnapshotTable
 from turnout.streaming.runner import start
 
 PREPARED_HISTORY = declare(pick(SESSION_DOCUMENT, ["session_id", "start_time_local", "end_time_local"]), PREPARED[1:])
@@ -13,8 +14,12 @@ PREPARED_HISTORY = declare(pick(SESSION_DOCUMENT, ["session_id", "start_time_loc
 
 def read_prepared(spark: SparkSession, path: str, window: RunWindow | None = None) -> DataFrame:
     """Everything prepared so far, or one window's sessions just as a run would have prepared them."""
-    history = spark.read.schema(PREPARED_HISTORY).parquet(path)
-    return history if window is None else scan_schedule_window(history, window).selectExpr(*PREPARED.names)
+    history = SnapshotTable(spark, path, PREPARED_HISTORY)
+    if window is None:
+        return history.read()
+    first_month = f"{window.start.year:04d}{window.start.month:02d}"
+    recent = history.read(folder for name, folder in history.snapshot().parts.items() if name >= first_month)
+    return scan_schedule_window(recent, window).selectExpr(*PREPARED.names)
 
 
 def prepare_arrivals(
@@ -25,7 +30,20 @@ def prepare_arrivals(
     every: str | None = None,
     week_mode: WeekMode = WeekMode.CALENDAR,
 ) -> StreamingQuery:
-    """Append the cleaned sessions of any date to the Parquet table ``output``, each exactly once."""
+    """Append the cleaned sessions of any date to the table ``output``, each exactly once.
+
+    Parts are named by month, so a window opens none of the earlier history. A batch is committed with its number,
+    which makes a replay harmless.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        history = SnapshotTable(batch.sparkSession, output, PREPARED_HISTORY)
+        base = history.snapshot()
+        if base.notes.get(progress) != batch_id:
+            cleaned = clean_sessions(batch, controls, week_mode).hint("rebalance", "model_month")
+            months = history.stage(cleaned, split_by="model_month")
+            parts = {f"{month}/{base.version}": folder for month, folder in months.items()}
+            history.commit(base, base.parts | parts, base.notes | {progress: batch_id})
+
     dated = sessions.where("start_time_local IS NOT NULL AND end_time_local IS NOT NULL")
-    cleaned = clean_sessions(dated, controls, week_mode).selectExpr(*PREPARED_HISTORY.names)
-    return start(cleaned.writeStream.format("parquet").option("path", output), progress, every)
+    return start(dated.writeStream.foreachBatch(append), progress, every)

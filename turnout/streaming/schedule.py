@@ -1,27 +1,41 @@
 """Keep the schedule table current from arriving exports and updates."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turnout.sources.documents import parse_documents, split_lines
+from turnout.sources.inputs import number_lines
 from turnout.sources.schedule import as_versions, quarantine_table, schedule_table
 from turnout.streaming.runner import start
 
+LINE_BITS = 40
+
 
 def ingest_documents(
     lines: DataFrame, schedule_path: str, quarantine_path: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert good lines into the schedule, the highest line number winning, and quarantine each bad line once."""
-
-    def ingest(batch: DataFrame, _batch_id: int) -> None:
-        sessions, bad_lines = split_lines(batch.persist())
+    """Upsert good lines into the schedule, the highest line number winning, and quarantine each bad line once.
+
+    ``lines`` have a ``line_no`` and a ``line_text``, or come straight from Spark's text source. Raw lines are
+    numbered in order of batch, file name and place in the file.
+    """
+    is_raw = lines.columns == ["value"]
+
+    def ingest(arrived: DataFrame, batch_id: int) -> None:
+        if is_raw:
+            arrived = number_lines(arrived).withColumn("line_no", F.col("line_no") + (batch_id << LINE_BITS))
+        numbered = F.coalesce("line_no", F.raise_error(F.lit("a line has no line_no; read raw exports as text")))
+        batch = parse_documents(arrived.withColumn("line_no", numbered)).persist()
+        sessions, bad_lines = split_lines(batch)
         try:
             schedule_table(batch.sparkSession, schedule_path).upsert(as_versions(sessions))
             quarantine_table(batch.sparkSession, quarantine_path).upsert(bad_lines)
         finally:
             batch.unpersist()
 
-    return start(parse_documents(lines).writeStream.foreachBatch(ingest), progress, every)
+    located = lines.select("value", "_metadata") if is_raw else lines
+    return start(located.writeStream.foreachBatch(ingest), progress, every)
 
 
 def upsert_sessions(updates: DataFrame, schedule_path: str, progress: str, every: str | None = None) -> StreamingQuery:

@@ -1,30 +1,45 @@
 """Score head counts against a saved model as they are entered."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from turnout.model.design import BASE_MODEL
 from turnout.model.forecast import load_model, predict
 from turnout.operators.cleaning import counted_sessions
 from turnout.operators.features import add_calendar_keys, add_time_slots
+from turnout.scale.workspace import checkpoint
 from turnout.schemas import DOUBLE, LONG, TEXT, declare
+from turnout.sources.snapshots import SnapshotTable
 from turnout.streaming.runner import start
 
 SCORES = declare(update_id=LONG, session_id=TEXT, head_count=DOUBLE, basis=TEXT, expected=DOUBLE, residual=DOUBLE)
 
 
+def score_table(spark: SparkSession, path: str) -> SnapshotTable:
+    """The scores under ``path``."""
+    return SnapshotTable(spark, path, SCORES)
+
+
 def score_updates(
     updates: DataFrame, model_path: str, output: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append one score per live, counted version to the Parquet table ``output``.
+    """Append one score per live, counted version to the table ``output``.
 
-    A delivery can be repeated after any delay, so there is no watermark: the state keeps every scored
-    ``update_id`` and nothing else. Use the RocksDB state store where they outgrow executor memory.
+    A delivery can be repeated after any delay, so the table itself says what has been scored, and the stream keeps
+    no state. Only ids within a batch's range are read, which Parquet's statistics narrow to the recent parts.
     """
+    model = load_model(updates.sparkSession, model_path)
+
+    def append(batch: DataFrame, _batch_id: int) -> None:
+        scores = score_table(batch.sparkSession, output)
+        low, high = batch.selectExpr("min(update_id)", "max(update_id)").first()
+        known = scores.read().where(F.col("update_id").between(low, high))
+        new = checkpoint(batch.dropDuplicates(["update_id"]).join(known, "update_id", "left_anti"))
+        scores.append(predict(new, model, spread_by=["update_id"]).selectExpr("*", "head_count - expected AS residual"))
+
     scorable = counted_sessions(updates).where("start_time_local IS NOT NULL AND head_count >= 0")
-    scores = (
-        predict(add_time_slots(add_calendar_keys(scorable)), load_model(updates.sparkSession, model_path))
-        .selectExpr("*", "head_count - expected AS residual")
-        .selectExpr(*SCORES.names)
-        .dropDuplicates(["update_id"])
+    needed = add_time_slots(add_calendar_keys(scorable)).select(
+        "update_id", "session_id", "head_count", *BASE_MODEL.keys
     )
-    return start(scores.writeStream.format("parquet").option("path", output), progress, every)
+    return start(needed.writeStream.foreachBatch(append), progress, every)

@@ -1,97 +1,114 @@
 """Live weekly class and attendance totals per branch.
 
-A newer version must take back what the older one added, even in another week and after any delay. So
-the job keeps a narrow, append-only ledger in which a version is entered with ``sign`` 1 when it takes
-over and with -1 when it is displaced. The weeks that a batch touches are recounted from the ledger
-rather than adjusted. Doing so twice is harmless, and a corrected typo leaves no rounding error behind.
+A newer version must take back what the older one added, even in another week and after any delay. So the job
+keeps three tables:
+
+- ``ledger``: the few columns that count of each session's latest version, split by a hash of its id
+- ``counts``: sessions per branch, week and head count, split by week. They change by whole numbers, so a
+  corrected typo leaves no rounding error behind
+- ``totals``: the sums of the counts, split by week
+
+A batch reads only the ledger parts and weeks that it touches. It takes effect with the commit of the counts, whose
+notes say what the ledger must become. The other two tables then follow, if need be after a restart.
 """
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turnout.operators.volume import BRANCH_WEEK, add_counted_week
-from turnout.scale.joins import lookup_join
 from turnout.scale.ranking import latest_versions
 from turnout.scale.workspace import checkpoint
 from turnout.schemas import DOUBLE, LONG, TEXT, UPDATE_VERSION, declare
 from turnout.sources.schedule import as_versions
-from turnout.sources.snapshots import SnapshotTable
+from turnout.sources.snapshots import Snapshot, SnapshotTable
 from turnout.sources.upserts import UpsertTable
 from turnout.streaming.runner import start
 
 ENTRY = declare(UPDATE_VERSION, session_id=TEXT, branch_id=LONG, week_key=TEXT, head_count=DOUBLE)
-LEDGER = declare(ENTRY, sign=LONG)
-TOTALS = declare(branch_id=LONG, week_key=TEXT, num_classes=LONG, total_attendance=DOUBLE, revision=LONG)
-
-MAX_LEDGER_PARTS = 64
+COUNTS = declare(branch_id=LONG, week_key=TEXT, head_count=DOUBLE, sessions=LONG)
+TOTALS = declare(branch_id=LONG, week_key=TEXT, num_classes=LONG, total_attendance=DOUBLE)
+COUNTED = (*BRANCH_WEEK, "head_count")
 
 
 @dataclass(frozen=True)
 class WeeklyTotals:
-    """The ledger and the totals table under ``path``."""
+    """The three tables under ``path``."""
 
     spark: SparkSession
     path: str
 
     @property
-    def ledger(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.path}/ledger", LEDGER)
+    def ledger(self) -> UpsertTable:
+        storage = SnapshotTable(self.spark, f"{self.path}/ledger", ENTRY)
+        return UpsertTable(storage, ("session_id",), tuple(UPDATE_VERSION.names))
 
     @property
-    def totals(self) -> UpsertTable:
-        return UpsertTable(SnapshotTable(self.spark, f"{self.path}/totals", TOTALS), BRANCH_WEEK, ("revision",))
+    def counts(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.path}/counts", COUNTS)
+
+    @property
+    def totals(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.path}/totals", TOTALS)
 
     def read(self) -> DataFrame:
         """The branch weeks with at least one counted session."""
-        return self.totals.read().where("num_classes > 0").drop("revision")
+        return self.totals.read()
 
     def open(self, starting_sessions: DataFrame) -> None:
         """Count the starting schedule, unless an earlier run has done so."""
-        if not self.totals.exists():
-            self.ledger.replace(_entries(starting_sessions).where("week_key IS NOT NULL").selectExpr("*", "1L AS sign"))
-            self.totals.replace(self._count(self.ledger.read()))
+        if not self.counts.exists():
+            ledger = self.ledger.staged(Snapshot(), _entries(starting_sessions).where("week_key IS NOT NULL"))
+            entered = self.ledger.storage.read(ledger.parts.values()).selectExpr(*COUNTED, "1L AS sessions")
+            self.counts.replace(_netted(entered).hint("rebalance", "week_key"), asdict(ledger), split_by="week_key")
+        self._follow_counts()
 
     def apply(self, updates: DataFrame) -> None:
-        """Enter a batch of versions in the ledger, and recount every week that their sessions have been in."""
-        arrived = latest_versions(_entries(updates), ["session_id"], UPDATE_VERSION.names)
-        earlier = lookup_join(self.ledger.read(), updates.select("session_id").distinct(), ["session_id"], "left_semi")
-        known = checkpoint(earlier.unionByName(arrived.selectExpr("*", "0L AS sign")))
-
-        should_count = latest_versions(known, ["session_id"], UPDATE_VERSION.names).withColumn("sign", F.lit(1))
-        corrections = should_count.unionByName(known.withColumn("sign", F.expr("-sign")))
-        self.ledger.append(_netted(corrections))
-
-        touched = known.where("week_key IS NOT NULL").select(*BRANCH_WEEK).distinct()
-        self.totals.upsert(self._count(lookup_join(self.ledger.read(), touched, BRANCH_WEEK, "left_semi")))
-        if len(self.ledger.snapshot().parts) > MAX_LEDGER_PARTS:
-            self.compact()
-
-    def compact(self) -> None:
-        """Recount everything into one part, then drop the ledger entries that cancel out."""
-        self.totals.replace(self._count(self.ledger.read()))
-        self.ledger.replace(_netted(self.ledger.read()))
-
-    def _count(self, entries: DataFrame) -> DataFrame:
-        """Signs are netted per head count in whole numbers before anything is multiplied."""
-        return (
-            entries.where("week_key IS NOT NULL")
-            .groupBy(*BRANCH_WEEK, "head_count")
-            .agg(F.expr("sum(sign) AS sessions"))
-            .groupBy(*BRANCH_WEEK)
-            .agg(F.expr("sum(sessions) AS num_classes"), F.expr("sum(sessions * head_count) AS total_attendance"))
-            .selectExpr("*", f"{self.ledger.snapshot().version}L AS revision")
-        )
+        """Enter a batch of versions, and move the sessions that it changes from their old counts to their new."""
+        base, arrived = self.ledger.storage.snapshot(), checkpoint(self._newest(_entries(updates)))
+        ledger = self.ledger.staged(base, arrived)
+        rewritten = self.ledger.storage.read(set(base.parts.values()) - set(ledger.parts.values()))
+        held = rewritten.join(arrived, "session_id", "left_semi")
+        winners = self._newest(held.unionByName(arrived)).selectExpr(*COUNTED, "1L AS sessions")
+        changes = checkpoint(_netted(winners.union(held.selectExpr(*COUNTED, "-1L"))))
+
+        weeks, counts = changes.selectExpr("collect_set(week_key)").first()[0], self.counts.snapshot()
+        before = self.counts.read(folder for week, folder in counts.parts.items() if week in weeks)
+        _replace_weeks(self.counts, counts, weeks, _netted(before.unionByName(changes)), asdict(ledger))
+        self._follow_counts()
+
+    def _newest(self, entries: DataFrame) -> DataFrame:
+        return latest_versions(entries, self.ledger.key, self.ledger.version)
+
+    def _follow_counts(self) -> None:
+        """Commit the ledger that goes with the counts, and sum up the weeks whose counts have been rewritten."""
+        counts, totals = self.counts.snapshot(), self.totals.snapshot()
+        ledger = Snapshot(**counts.notes)
+        if self.ledger.storage.snapshot().version == ledger.version:
+            self.ledger.storage.commit(ledger, ledger.parts, ledger.notes)
+        if weeks := {week for week, _ in counts.parts.items() ^ totals.notes.items()}:
+            changed = self.counts.read(folder for week, folder in counts.parts.items() if week in weeks)
+            sums = changed.groupBy(*BRANCH_WEEK).agg(
+                F.expr("sum(sessions) AS num_classes"), F.expr("sum(sessions * head_count) AS total_attendance")
+            )
+            _replace_weeks(self.totals, totals, weeks, sums, counts.parts)
 
 
 def _entries(versions: DataFrame) -> DataFrame:
     return add_counted_week(as_versions(versions)).selectExpr(*ENTRY.names)
 
 
-def _netted(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*ENTRY.names).agg(F.expr("sum(sign) AS sign")).where("sign != 0")
+def _netted(counts: DataFrame) -> DataFrame:
+    sums = counts.where("week_key IS NOT NULL").groupBy(*COUNTED).agg(F.expr("sum(sessions) AS sessions"))
+    return sums.where("sessions != 0")
+
+
+def _replace_weeks(table: SnapshotTable, base: Snapshot, weeks: Collection[str], rows: DataFrame, notes: dict) -> None:
+    kept = {week: folder for week, folder in base.parts.items() if week not in weeks}
+    table.commit(base, kept | table.stage(rows.hint("rebalance", "week_key"), split_by="week_key"), notes)
 
 
 def track_weekly_volume(
