@@ -6,7 +6,9 @@ from tests.building import by_id, timetable, update, write_folder, write_rows
 from turnout import cli
 from turnout.schemas import DOCUMENT_LINES, SCHEDULE, SESSION_UPDATES
 from turnout.sources.export import read_export
-from turnout.sources.schedule import schedule_table
+from turnout.sources.schedule import quarantine_table, schedule_table
+from turnout.streaming.preparation import read_prepared
+from turnout.streaming.scoring import score_table
 from turnout.streaming.volume import WeeklyTotals
 
 CONTROLS = "--catalog @/class_catalog.parquet --rules @/cleaning_rules.parquet"
@@ -52,9 +54,9 @@ def test_streams(spark, tmp_path, run):
     ]
     assert [run(line) for line in commands] == [0] * len(commands)
     assert by_id(schedule_table(spark, f"{tmp_path}/table").read(), "update_id") == {"a": None, "b": 7}
-    assert spark.read.parquet(f"{tmp_path}/prepared").count() == 42
+    assert read_prepared(spark, f"{tmp_path}/prepared").count() == 42
     assert WeeklyTotals(spark, f"{tmp_path}/volume").read().selectExpr("sum(num_classes)").first()[0] == 85
-    assert by_id(spark.read.parquet(f"{tmp_path}/scores"), "basis") == {"b": "cell"}
+    assert by_id(score_table(spark, f"{tmp_path}/scores").read(), "basis") == {"b": "cell"}
 
 
 def test_a_query_by_name(spark, tmp_path, run):
@@ -66,3 +68,26 @@ def test_refused_settings_give_a_message_and_status_1(run, caplog):
     assert run(f"report --run-date 2025-02-16 --mode full {SESSIONS} {CONTROLS} --output @/out") == 1
     assert run("query --name features.nothing --data @ --output @/answer") == 1
     assert "yyyyMMdd" in caplog.text and "no query features.nothing" in caplog.text
+
+
+def test_raw_exports_are_numbered_as_they_arrive(spark, tmp_path, run):
+    (tmp_path / "raw").mkdir()
+    # The cut-off line is made up for the test.
+    exports = {
+        "z": '{"_id": "a", "HeadCount": 1}\n{"_id": "b"}\n{"_id": "b", "HeadCount": 2}\n{"_i', "a": '{"_id": "a"}'
+    }
+    for name, text in exports.items():
+        (tmp_path / "raw" / name).write_text(text)
+        assert run("stream-documents --format json --arrivals @/raw --progress @/p --table @/t --quarantine @/bad") == 0
+    assert by_id(schedule_table(spark, f"{tmp_path}/t").read(), "head_count") == {"a": None, "b": 2}
+    assert quarantine_table(spark, f"{tmp_path}/bad").read().collect() == [(4, '{"_i')]
+
+
+def test_a_single_fit_is_delivered_and_exported_for_plain_readers(spark, tmp_path, run):
+    job = f"{SESSIONS} {CONTROLS} --output @/out --documents @/readers --resamples 0"
+    assert run(f"report --run-date 20250216 --mode full {job}") == 0
+    delivered = spark.read.json(f"{tmp_path}/readers").collect()
+    assert run("export --report @/out/report --output @/readers") == 0
+    assert run("export --report @/out/report --output @/readers --only-weeks 202507") == 0
+    assert sorted(spark.read.json(f"{tmp_path}/readers").collect(), key=str) == sorted(delivered, key=str)
+    assert sum(row["Num Class"] for row in delivered if row.type == "class" and row.MAR_5Percent is None) == 84

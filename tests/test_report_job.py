@@ -1,4 +1,5 @@
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 
@@ -12,6 +13,7 @@ from turnout.queries.folder import DataFolder
 from turnout.queries.publishing import attendance_report_stale_weeks
 from turnout.schemas import REPORT
 from turnout.settings import Resampling, RunSettings, RunWindow, WeekMode
+from turnout.sources.export import export_report, read_export
 from turnout.sources.report_store import ReportStore
 
 SETTINGS = RunSettings(RunWindow("20250216", weeks=5), resampling=Resampling(10))
@@ -119,3 +121,36 @@ def test_catching_up_resumes_after_a_stop(spark, data, rebuilt, monkeypatch):
 
     monkeypatch.setattr(report_job, "select_model_input", pytest.fail)
     assert_same_rows(catch_up(spark, locations, SETTINGS, run_dates), finished)
+
+
+@pytest.mark.parametrize(("other_week", "classes"), [("202452", 12), ("202402", 1)])
+def test_the_last_days_of_a_year_are_republished_unless_their_key_holds_its_first(
+    spark, tmp_path, caplog, other_week, classes
+):
+    changed = update(1, 0, "1230-1-Yoga", start=datetime(2024, 12, 30, 9), instructor="Di")
+    stored = [report_row("", "class", week, branch_id=99) for week in ("202401", other_week)]
+    folder = write_folder(tmp_path, class_sessions=timetable(14), session_updates=[changed], stored_report=stored)
+    report = attendance_report_stale_weeks(spark, folder, replace(SETTINGS, window=RunWindow("20250216", 14)))
+    counted = dict(report.where("report_type = 'class'").groupBy("week_key").sum("num_classes").collect())
+    assert counted == {"202401": classes, other_week: 1}
+    assert ("a year away" in caplog.text) == (classes == 1)
+
+
+def test_a_restart_completes_the_delivery_of_a_published_week(spark, data, rebuilt, tmp_path):
+    locations = replace(over_stale_report(data), documents=str(tmp_path))
+    export_report(frame(spark, STALE, REPORT), locations.documents)
+    store = locations.report_store(spark, SETTINGS)
+    store.write_report_weeks(rebuilt[1], ["202507"], "20250216")
+    report = catch_up(spark, locations, SETTINGS, ["20250216"])
+    assert_same_rows(read_export(spark, locations.documents).select(*REPORT.names), report)
+
+    store.write_report_full(rebuilt[1])
+    assert_same_rows(store.deliver(), read_export(spark, locations.documents).select(*REPORT.names))
+
+
+def test_hundreds_of_mistyped_months_do_not_stop_the_report(spark, tmp_path):
+    starts = (datetime(2030 + number // 12, 1 + number % 12, 1, 9) for number in range(500))
+    strays = [session(f"stray{start:%Y%m}", start, end_time_local=datetime(2025, 2, 1)) for start in starts]
+    data = DataFolder(spark, write_folder(tmp_path, class_sessions=[*timetable(5), *strays]))
+    report = attendance_report(data.schedule(), data.controls(), replace(SETTINGS, resampling=Resampling(20)))
+    assert report.where("report_type = 'class' AND abs(mar) < 20").selectExpr("sum(num_classes)").first()[0] == 710

@@ -38,6 +38,9 @@ OPTIONS = {
     "located-by": {"help": "the reader option that names a table, such as collection (default: inputs are paths)"},
     "store-fields": {"action": "store_true", "help": "the inputs have the document store's field names"},
     "output": {"required": True, "help": "where the job writes"},
+    "documents": {"help": "the folder in which readers get the published weeks as JSON lines (default: none)"},
+    "store-notation": {"action": "store_true", "help": "ids, numbers and times may be in the store's wrappers"},
+    "only-weeks": {"nargs": "+", "help": "the weeks to export, as yyyyww (default: all)"},
     "run-date": {"required": True, "help": "last day of the window, as yyyyMMdd"},
     "run-dates": {"required": True, "nargs": "+", "help": "the missed run dates, as yyyyMMdd"},
     "week-keys": {"required": True, "nargs": "+", "help": "the weeks to republish, as yyyyww"},
@@ -85,11 +88,12 @@ def _source(args: Arguments) -> Source:
 
 
 def _locations(args: Arguments, sessions: str) -> Locations:
-    return Locations(sessions, args.catalog, args.rules, args.output, args.holidays, _source(args))
+    documents = getattr(args, "documents", None)
+    return Locations(sessions, args.catalog, args.rules, args.output, args.holidays, _source(args), documents)
 
 
 def _settings(args: Arguments, run_date: str) -> RunSettings:
-    tries = max(Resampling.max_tries, 20 * args.resamples)
+    tries = max(Resampling.max_tries, 200 * args.resamples)
     resampling = Resampling(args.resamples, args.seed, max_tries=tries) if args.resamples else None
     return RunSettings(RunWindow(run_date, args.weeks), args.week_mode, resampling=resampling)
 
@@ -98,19 +102,19 @@ def _arrivals(spark: SparkSession, args: Arguments, schema: StructType) -> DataF
     return read_arrivals(spark, args.arrivals, schema, args.files_per_batch, args.format)
 
 
-@command(f"run-date mode {INPUTS} output {MODELLING}")
+@command(f"run-date mode {INPUTS} output documents {MODELLING}")
 def report(spark: SparkSession, args: Arguments) -> None:
     """Model a window, and replace the whole report or the run date's week."""
     report_job.run_report(spark, _locations(args, args.schedule), _settings(args, args.run_date), args.mode)
 
 
-@command(f"run-dates {INPUTS} output {MODELLING}")
+@command(f"run-dates {INPUTS} output documents {MODELLING}")
 def catch_up(spark: SparkSession, args: Arguments) -> None:
     """Make up for missed weekly runs, skipping those that are published."""
     report_job.catch_up(spark, _locations(args, args.schedule), _settings(args, args.run_dates[0]), args.run_dates)
 
 
-@command(f"run-date week-keys {INPUTS} output {MODELLING}")
+@command(f"run-date week-keys {INPUTS} output documents {MODELLING}")
 def refresh_weeks(spark: SparkSession, args: Arguments) -> None:
     """Republish chosen weeks of a window, such as those that late updates have changed."""
     report_job.refresh_weeks(spark, _locations(args, args.schedule), _settings(args, args.run_date), args.week_keys)
@@ -122,12 +126,10 @@ def adopt_report(spark: SparkSession, args: Arguments) -> None:
     ReportStore(spark, args.report).write_report_full(_source(args).read(spark, args.stored, schemas.REPORT))
 
 
-@command("report output")
+@command("report output only-weeks")
 def export(spark: SparkSession, args: Arguments) -> None:
     """Write a published report as JSON documents."""
-    store = ReportStore(spark, args.report)
-    store.table.require()
-    export_report(store.read(), args.output)
+    export_report(ReportStore.existing(spark, args.report).read(), args.output, args.only_weeks)
 
 
 @command(f"run-date weeks {INPUTS} output")
@@ -143,10 +145,11 @@ def validate(spark: SparkSession, args: Arguments) -> None:
     publish(validate_schedule(_source(args).read_schedule(spark, args.schedule)), args.output)
 
 
-@command(f"lines {SOURCE} table quarantine")
+@command(f"lines {SOURCE} store-notation table quarantine")
 def load_documents(spark: SparkSession, args: Arguments) -> None:
     """Replace the schedule table with the sessions of an export."""
-    ingest.load_documents(_source(args).read_lines(spark, args.lines), args.table, args.quarantine)
+    lines = _source(args).read_lines(spark, args.lines)
+    ingest.load_documents(lines, args.table, args.quarantine, args.store_notation)
 
 
 @command(f"schedule updates {SOURCE} table")
@@ -159,14 +162,17 @@ def merge_updates(spark: SparkSession, args: Arguments) -> None:
 
 @command("table")
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Fold the schedule table's changes into its base."""
+    """Deal the schedule table into as many parts as its size calls for."""
     schedule_table(spark, args.table).compact()
 
 
 @command(f"{STREAM} table quarantine")
 def stream_documents(spark: SparkSession, args: Arguments) -> None:
-    """Keep the schedule table current from arriving exports."""
-    lines = _arrivals(spark, args, schemas.DOCUMENT_LINES)
+    """Keep the schedule table current from arriving exports: tables of lines, or raw text or json files."""
+    if args.format in ("text", "json"):
+        lines = read_arrivals(spark, args.arrivals, schemas.declare(value=schemas.TEXT), args.files_per_batch, "text")
+    else:
+        lines = _arrivals(spark, args, schemas.DOCUMENT_LINES)
     schedule.ingest_documents(lines, args.table, args.quarantine, args.progress, args.every).awaitTermination()
 
 

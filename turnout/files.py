@@ -40,3 +40,13 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> bool:
     finally:
         stream.close()
     return not file_system.exists(target) and file_system.rename(draft, target)
+
+
+def put_in_place(spark: SparkSession, draft: str, target: str) -> None:
+    """Give a finished file its name in one step, as the new content of any file that has that name."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    file_system, located = locate(spark, target)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(hadoop.Path(draft), located, options)

@@ -5,11 +5,14 @@ A job writes under its output folder::
     report/            the published report
     runs/<run date>/   the classes that the run removed or flagged; its settings, counts and refit
                        decision are in the notes of that table's commit
+
+If it is told where the report's readers look, it also hands them the weeks that it published, as JSON documents.
 """
 
 import logging
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
+from datetime import timedelta
 from enum import StrEnum
 from functools import partial
 from itertools import batched
@@ -24,7 +27,7 @@ from turnout.operators.cleaning import Controls
 from turnout.operators.keyword_rules import scan_cleaning_rules
 from turnout.plans.modelling import Analysis, ModelInput, analyse, select_model_input
 from turnout.scale.concurrency import side_by_side
-from turnout.settings import RunSettings
+from turnout.settings import RunSettings, WeekMode
 from turnout.sources.holidays import us_federal_holidays
 from turnout.sources.inputs import Source
 from turnout.sources.report_store import ReportStore
@@ -44,7 +47,10 @@ class PublishMode(StrEnum):
 
 @dataclass(frozen=True)
 class Locations:
-    """Where a job reads and writes. Without ``holidays`` it uses the US federal ones."""
+    """Where a job reads and writes. Without ``holidays`` it uses the US federal ones.
+
+    ``documents`` is the folder in which the report's readers get what the job publishes.
+    """
 
     schedule: str
     catalog: str
@@ -52,6 +58,7 @@ class Locations:
     output: str
     holidays: str | None = None
     source: Source = field(default_factory=Source)
+    documents: str | None = None
 
     def controls(self, spark: SparkSession) -> Controls:
         if self.holidays is None:
@@ -66,7 +73,7 @@ class Locations:
 
     def report_store(self, spark: SparkSession, settings: RunSettings) -> ReportStore:
         schema = schemas.REPORT if settings.resampling else schemas.SINGLE_FIT_REPORT
-        return ReportStore(spark, f"{self.output}/report", schema)
+        return ReportStore(spark, f"{self.output}/report", schema, self.documents)
 
     def run_record(self, spark: SparkSession, run_date: str) -> SnapshotTable:
         return SnapshotTable(spark, f"{self.output}/runs/{run_date}", FINDINGS)
@@ -86,7 +93,7 @@ def run_report(
         store.write_report_full(analysis.report())
     else:
         store.write_report_weeks(analysis.report([week_key]), [week_key], settings.window.run_date)
-    return store.read()
+    return store.deliver()
 
 
 def catch_up(
@@ -109,7 +116,7 @@ def catch_up(
         steps = [partial(_analyse_and_record, spark, locations, replace(settings, window=window)) for _, window in runs]
         for (week_key, window), analysis in zip(runs, side_by_side(spark, steps), strict=True):
             store.write_report_weeks(analysis.report([week_key]), [week_key], window.run_date)
-    return store.read()
+    return store.deliver()
 
 
 def refresh_weeks(
@@ -117,17 +124,28 @@ def refresh_weeks(
 ) -> DataFrame:
     """Model the window once and replace those of ``week_keys`` that it fully covers, in one commit.
 
-    This republishes the weeks that late updates have made stale, and leaves every other week as it is.
+    This republishes the weeks that late updates have made stale, and leaves every other week as it is. A
+    calendar key can name days at both ends of a year; it is refused if the report holds the other end.
     """
-    asked, covered = set(week_keys), set(settings.window.whole_weeks())
+    asked, covered = set(week_keys), set(settings.window.whole_weeks(settings.week_mode))
     if asked - covered:
         log.warning("the weeks %s lie outside the window and stay as they are", sorted(asked - covered))
-    stale = sorted(asked & covered)
     store = locations.report_store(spark, settings)
-    if stale:
+    if shared := {week_key for week_key in asked & covered if _holds_other_end(store, week_key, settings)}:
+        log.warning("the weeks %s also name published days a year away and stay as they are", sorted(shared))
+    if stale := sorted(asked & covered - shared):
         analysis = _analyse_and_record(spark, locations, settings)
         store.write_report_weeks(analysis.report(stale), stale, settings.window.run_date)
-    return store.read()
+    return store.deliver()
+
+
+def _holds_other_end(store: ReportStore, week_key: str, settings: RunSettings) -> bool:
+    """Rows do not tell which days they stem from. So this goes by the weeks next to those days, and by the run date."""
+    window, week_mode = settings.window, WeekMode(settings.week_mode)
+    days = window.days_elsewhere(week_key, week_mode)
+    neighbours = {week_mode.key_of(day + timedelta(weeks=step)) for day in days for step in (-1, 1)}
+    published_then = store.run_date_by_week().get(week_key) in {f"{day:%Y%m%d}" for day in days}
+    return published_then or not neighbours.isdisjoint(store.table.snapshot().parts)
 
 
 def publish_model(spark: SparkSession, locations: Locations, settings: RunSettings) -> None:

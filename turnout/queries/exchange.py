@@ -16,6 +16,13 @@ def scan_collection(spark: SparkSession, folder: str) -> DataFrame:
     return table.read().selectExpr(*SESSION_DOCUMENT.names)
 
 
+def scan_store_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``scan_collection``, for an export in the store's own notation with its wrapped ids, numbers and times."""
+    lines, output = DataFolder(spark, folder).export_lines("store_export"), fresh_folder(spark, "output")
+    table = ingest.load_documents(lines, f"{output}/schedule", f"{output}/quarantine", store_notation=True)
+    return table.read().selectExpr(*SESSION_DOCUMENT.names)
+
+
 def document_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The fields and value types that the export really holds, to catch schema drift."""
     return documents.document_field_profile(DataFolder(spark, folder).export_lines())
@@ -32,4 +39,5 @@ def export_report_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Export the stored report as JSON lines, and return the documents as read back."""
     path = fresh_folder(spark, "export")
     export.export_report(read(spark, folder, "stored_report"), path)
-    return export.read_export(spark, path)
+    exported = export.read_export(spark, path)
+    return exported.select("report_id", "report_type", "week_key", "mar", "field_count", "document")

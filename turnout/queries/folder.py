@@ -20,6 +20,8 @@ TABLES = {
     "class_sessions": schemas.SCHEDULE,
     "session_updates": schemas.SESSION_UPDATES,
     "schedule_documents": schemas.DOCUMENT_LINES,
+    "store_export": schemas.DOCUMENT_LINES,
+    "popup_sessions": schemas.POPUP_SESSIONS,
     "class_catalog": schemas.CATALOG,
     "cleaning_rules": schemas.CLEANING_RULES,
     "holiday_calendar": schemas.HOLIDAYS,
@@ -48,8 +50,8 @@ class DataFolder:
         """The sessions as the report job reads them."""
         return Source().read_schedule(self.spark, self.path("class_sessions"))
 
-    def export_lines(self) -> DataFrame:
-        return Source().read_lines(self.spark, self.path("schedule_documents"))
+    def export_lines(self, table: str = "schedule_documents") -> DataFrame:
+        return Source().read_lines(self.spark, self.path(table))
 
     def controls(self) -> Controls:
         return Controls(self.read("class_catalog"), self.read("cleaning_rules"), self.read("holiday_calendar"))

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from turnout.model import bootstrap, fit, inference
 from turnout.model.design import BASE_MODEL
 from turnout.operators import performance, reports
-from turnout.plans.modelling import fit_model
-from turnout.queries.folder import DEFAULT_RUN, modelled
+from turnout.plans.modelling import fit_model, select_model_input
+from turnout.queries.folder import DEFAULT_RUN, DataFolder, modelled
 from turnout.scale.workspace import fresh_folder
 from turnout.schemas import REPORT
 from turnout.settings import RunSettings
+from turnout.sources.schedule import with_bookings
 from turnout.sources.snapshots import publish
 
 
@@ -22,8 +23,20 @@ def _resampled(spark: SparkSession, folder: str, settings: RunSettings) -> tuple
 
 def bootstrap_weights(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
     """How often each modelled session is drawn in each resample."""
-    sessions = modelled(spark, folder, settings).select("session_id", *BASE_MODEL.keys)
-    weighted = bootstrap.bootstrap_weights(sessions, settings.resampling)
+    return _weights_by_iteration(modelled(spark, folder, settings), settings)
+
+
+def bootstrap_weights_many_rare_rooms(
+    spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN
+) -> DataFrame:
+    """The same with the sessions at outside venues, most of which are rooms that are used only once or twice."""
+    data = DataFolder(spark, folder)
+    schedule = with_bookings(data.schedule(), data.read("popup_sessions"))
+    return _weights_by_iteration(select_model_input(schedule, data.controls(), settings).sessions, settings)
+
+
+def _weights_by_iteration(sessions: DataFrame, settings: RunSettings) -> DataFrame:
+    weighted = bootstrap.bootstrap_weights(sessions.select("session_id", *BASE_MODEL.keys), settings.resampling)
     per_iteration = weighted.selectExpr("session_id", "posexplode(weights) AS (iteration, weight)")
     return per_iteration.select("iteration", "session_id", "weight")
 

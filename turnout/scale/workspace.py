@@ -3,6 +3,7 @@
 import math
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,13 +17,18 @@ MAX_TASKS = 100_000
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session without one falls back to a temporary folder."""
+    """The session's checkpoint folder. A cluster must name one.
+
+    A session within one process that names none gets a temporary folder, which is removed when it ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise SettingsError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="turnout-")
+        folder = Path(tempfile.mkdtemp(prefix="turnout-")).as_uri()
+        file_system, made_here = locate(spark, folder)
+        file_system.deleteOnExit(made_here)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -59,6 +59,7 @@ SESSION_DOCUMENT = declare(
 SCHEDULE = declare(SESSION_DOCUMENT, entered_on=TEXT)
 UPDATE_VERSION = declare(saved_at=LOCAL_TIME, update_id=LONG)
 SESSION_UPDATES = declare(SCHEDULE, UPDATE_VERSION)
+POPUP_SESSIONS = declare(SCHEDULE, booking_id=LONG)
 DOCUMENT_LINES = declare(line_no=LONG, line_text=TEXT)
 
 PREPARED = declare(

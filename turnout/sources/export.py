@@ -1,10 +1,17 @@
 """The report as JSON documents, for readers that load it into a document store."""
 
+import re
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from turnout import files
 from turnout.functions.numbers import finite_or_null
-from turnout.schemas import DOUBLE, REPORT_MEASURES, TEXT, declare
-from turnout.sources.snapshots import SnapshotTable
+from turnout.schemas import DOUBLE, REPORT_MEASURES, STORED_REPORT, declare
+
+EXPORT_FILE = re.compile(r"week-(.*)-[0-9]{5,}\.json")
 
 # The field names that readers of the report expect, and the report column behind each.
 COMMON_FIELDS = {
@@ -36,44 +43,58 @@ def _json_object(fields: dict[str, str], skip_nulls: bool) -> str:
 
 
 def report_documents(report: DataFrame) -> DataFrame:
-    """One JSON object per row, in the column ``value``.
+    """One JSON object per row, in the column ``value``, beside its ``week_key``.
 
-    Common fields are always there, with null for a measure that JSON has no number for. Key fields are
-    there only for the row types that have them. Rows without a ``report_id`` get one made from their keys.
+    Common fields are always there, with null for a measure that JSON has no number for or that a single
+    fit lacks. Key fields are there only for the row types that have them. Rows without a ``report_id`` get one
+    made from their keys.
     """
     if "report_id" not in report.columns:
         keys = ", ".join(["report_type", "branch_id", "week_key", *KEY_FIELDS.values()])
         report = report.selectExpr("*", f"md5(to_json(struct({keys}))) AS report_id")
     finite = {field.name: finite_or_null(field.name) for field in REPORT_MEASURES if field.dataType == DOUBLE}
     return (
-        report.withColumns(finite)
-        .selectExpr(f"{_json_object(COMMON_FIELDS, False)} AS common", f"{_json_object(KEY_FIELDS, True)} AS own")
-        .selectExpr("IF(own = '{}', common, concat(left(common, length(common) - 1), ',', substr(own, 2))) AS value")
+        report.to(STORED_REPORT)
+        .withColumns(finite)
+        .selectExpr(
+            "week_key", f"{_json_object(COMMON_FIELDS, False)} AS common", f"{_json_object(KEY_FIELDS, True)} AS own"
+        )
+        .selectExpr(
+            "week_key", "IF(own = '{}', common, concat(left(common, length(common) - 1), ',', substr(own, 2))) AS value"
+        )
     )
 
 
-def _export_table(spark: SparkSession, path: str) -> SnapshotTable:
-    return SnapshotTable(spark, path, declare(value=TEXT), file_format="text")
+def export_report(report: DataFrame, path: str, week_keys: Sequence[str] | None = None) -> None:
+    """Write the report as plain JSON-lines files in ``path``, replacing an earlier export: all of it, or some weeks.
 
+    Files have fixed names, ``week-<key>-<number>.json``, and each is replaced in one step. One that is no longer
+    needed is left empty, and files under other names are not touched. After a stop, run it again.
+    """
+    spark, draft = report.sparkSession, f"{path}/_draft-{uuid.uuid4().hex}"
+    rows = report if week_keys is None else report.where(F.col("week_key").isin(*week_keys))
+    report_documents(rows.hint("rebalance", "week_key")).write.partitionBy("week_key").text(draft)
 
-def export_report(report: DataFrame, path: str) -> None:
-    """Write the report as JSON-lines files, replacing an earlier export."""
-    _export_table(report.sparkSession, path).replace(report_documents(report))
+    written = set()
+    for folder in files.list_names(spark, draft):
+        if folder.startswith("week_key="):
+            parts = [name for name in files.list_names(spark, f"{draft}/{folder}") if name.startswith("part-")]
+            for number, part in enumerate(parts):
+                name = f"week-{folder.removeprefix('week_key=')}-{number:05d}.json"
+                files.put_in_place(spark, f"{draft}/{folder}/{part}", f"{path}/{name}")
+                written.add(name)
+    for name in set(files.list_names(spark, path)) - written:
+        if (own := EXPORT_FILE.fullmatch(name)) and (week_keys is None or own[1] in week_keys):
+            files.create_text(spark, draft, name, "")
+            files.put_in_place(spark, f"{draft}/{name}", f"{path}/{name}")
+    file_system, made_here = files.locate(spark, draft)
+    file_system.delete(made_here, True)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Each exported ``document`` with its id, type, week, ``mar`` and number of fields."""
-    parsed = "from_json(value, '_id STRING, type STRING, Month STRING, Week STRING, MAR DOUBLE') AS parsed"
-    return (
-        _export_table(spark, path)
-        .read()
-        .selectExpr("value", parsed)
-        .selectExpr(
-            "parsed._id AS report_id",
-            "parsed.type AS report_type",
-            "parsed.Week AS week_key",
-            "parsed.MAR AS mar",
-            "size(json_object_keys(value)) AS field_count",
-            "value AS document",
-        )
-    )
+    """Each exported ``document`` with its ``field_count`` and its fields as report columns."""
+    fields = COMMON_FIELDS | KEY_FIELDS
+    declared = declare(**{name: STORED_REPORT[column].dataType for name, column in fields.items()})
+    parsed = spark.read.text(path, pathGlobFilter="week-*.json").withColumn("parsed", F.from_json("value", declared))
+    columns = (f"parsed.`{name}` AS {column}" for name, column in fields.items())
+    return parsed.selectExpr(*columns, "size(json_object_keys(value)) AS field_count", "value AS document")

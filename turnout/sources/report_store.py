@@ -8,20 +8,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnout.errors import SchemaError
-from turnout.schemas import REPORT
+from turnout.schemas import REPORT, SINGLE_FIT_REPORT
+from turnout.sources.export import export_report
 from turnout.sources.snapshots import Snapshot, SnapshotTable
 
 log = logging.getLogger(__name__)
 
 RUN_DATES = "run_date_by_week"
 COLUMNS = "columns"
+UNDELIVERED = "undelivered_weeks"
+ALL_WEEKS = "all"
 
 
 class ReportStore:
-    """Reads and replaces the report under ``path``, and remembers which run last refreshed each week."""
+    """Reads and replaces the report under ``path``, and remembers which run last refreshed each week.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType = REPORT) -> None:
+    With ``documents``, the folder of the report's readers, each commit also notes what ``deliver`` owes them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType = REPORT, documents: str | None = None
+    ) -> None:
         self.table = SnapshotTable(spark, path, schema)
+        self.documents = documents
+
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> "ReportStore":
+        """The report under ``path`` with the columns that it was published with."""
+        store = cls(spark, path)
+        store.table.require()
+        single_fit = store.table.snapshot().notes.get(COLUMNS) == SINGLE_FIT_REPORT.names
+        return cls(spark, path, SINGLE_FIT_REPORT) if single_fit else store
 
     def read(self) -> DataFrame:
         return self.table.read(self._matching_snapshot().parts.values())
@@ -32,7 +49,8 @@ class ReportStore:
 
     def write_report_full(self, report: DataFrame) -> None:
         """Replace the whole report. No earlier row survives, whatever its week."""
-        self.table.replace(report, {COLUMNS: self.table.schema.names}, split_by="week_key")
+        notes = {COLUMNS: self.table.schema.names, UNDELIVERED: [ALL_WEEKS] if self.documents else []}
+        self.table.replace(report.hint("rebalance", "week_key"), notes, split_by="week_key")
         log.info("replaced the whole report in %s", self.table.root)
 
     def write_report_weeks(self, report: DataFrame, week_keys: Sequence[str], run_date: str) -> None:
@@ -42,11 +60,23 @@ class ReportStore:
         """
         base = self._matching_snapshot()
         kept = {week: folder for week, folder in base.parts.items() if week not in week_keys}
-        new = self.table.stage(report.where(F.col("week_key").isin(*week_keys)), split_by="week_key")
+        rows = report.where(F.col("week_key").isin(*week_keys)).hint("rebalance", "week_key")
+        new = self.table.stage(rows, split_by="week_key")
         run_dates = base.notes.get(RUN_DATES, {}) | dict.fromkeys(week_keys, run_date)
-        self.table.commit(base, kept | new, {COLUMNS: self.table.schema.names, RUN_DATES: run_dates})
+        owed = sorted({*base.notes.get(UNDELIVERED, []), *(week_keys if self.documents else [])})
+        self.table.commit(base, kept | new, {COLUMNS: self.table.schema.names, RUN_DATES: run_dates, UNDELIVERED: owed})
         log.info("replaced the weeks %s in %s for run date %s", week_keys, self.table.root, run_date)
 
+    def deliver(self) -> DataFrame:
+        """Hand the readers the weeks that are owed to them, also by a run that was stopped, and return the report."""
+        base = self._matching_snapshot()
+        if self.documents and (owed := base.notes.get(UNDELIVERED)):
+            weeks = None if ALL_WEEKS in owed else owed
+            folders = [folder for week, folder in base.parts.items() if weeks is None or week in weeks]
+            export_report(self.table.read(folders), self.documents, weeks)
+            self.table.commit(base, base.parts, base.notes | {UNDELIVERED: []})
+        return self.read()
+
     def _matching_snapshot(self) -> Snapshot:
         snapshot, wanted = self.table.snapshot(), self.table.schema.names
         if snapshot.notes.get(COLUMNS, wanted) != wanted:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from turnout.scale.ranking import latest_versions
 from turnout.schemas import DOCUMENT_LINES, LONG, SESSION_DOCUMENT, SESSION_UPDATES, declare
 from turnout.sources.snapshots import SnapshotTable
 from turnout.sources.tables import check_schema
@@ -24,6 +25,12 @@ def as_versions(sessions: DataFrame) -> DataFrame:
     return sessions.to(VERSIONED_SESSIONS)
 
 
+def with_bookings(schedule: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The schedule with the sessions held at outside venues. A session's last booking replaces its other rows."""
+    booked = latest_versions(bookings, ["session_id"], ["booking_id"]).select(*schedule.columns)
+    return schedule.join(bookings.select("session_id").distinct(), "session_id", "left_anti").unionByName(booked)
+
+
 def quarantine_table(spark: SparkSession, path: str) -> UpsertTable:
     """The unreadable lines of an export, each once."""
     return UpsertTable(SnapshotTable(spark, path, DOCUMENT_LINES), ("line_no",), ("line_no",))
