@@ -1,9 +1,10 @@
 """Intermediate results, kept in the shared folder ``spark.checkpoint.dir`` so that they outlive any executor."""
 
+import atexit
 import math
+import shutil
 import tempfile
 import uuid
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,9 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise SettingsError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = Path(tempfile.mkdtemp(prefix="turnout-")).as_uri()
-        file_system, made_here = locate(spark, folder)
-        file_system.deleteOnExit(made_here)
+        folder = made_here = tempfile.mkdtemp(prefix="turnout-")
+        atexit.register(shutil.rmtree, made_here, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
