@@ -117,7 +117,7 @@ def _write_shard(batches: Batches, folder: str) -> Iterator[pa.RecordBatch]:
             lengths = pc.binary_length(payloads).to_numpy().astype(np.int64)
             ahead = np.cumsum(lengths) - lengths
             entries = {
-                "key": batch["key"],
+                "key": batch["key"].cast(pa.int64()),
                 "shard": np.full(len(lengths), shard, np.int32),
                 "offset": file.tell() + ahead + FRAME_BYTES * np.arange(len(lengths)),
                 "length": lengths,
