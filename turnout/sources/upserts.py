@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.scale.ranking import latest_versions
-from turnout.scale.workspace import task_count
+from turnout.scale.workspace import checkpoint, task_count
 from turnout.sources.snapshots import Snapshot, SnapshotTable
 
 PART_COUNT = "part_count"
@@ -36,12 +36,12 @@ class UpsertTable:
         return self.storage.read()
 
     def replace(self, rows: DataFrame) -> None:
-        """Start over from the newest versions among ``rows``, which are read twice."""
+        """Start over from ``rows``, which have one row per key and are read twice."""
         self._commit(self.staged(Snapshot(self.storage.snapshot().version), rows))
 
     def upsert(self, rows: DataFrame) -> None:
-        """Add versions. ``rows`` are read twice."""
-        self._commit(self.staged(self.storage.snapshot(), rows))
+        """Add versions, any number of them for one key."""
+        self._commit(self.staged(self.storage.snapshot(), checkpoint(latest_versions(rows, self.key, self.version))))
 
     def compact(self) -> None:
         """Deal the table into as many parts as its present size calls for."""
@@ -50,7 +50,7 @@ class UpsertTable:
         self._commit(self.staged(Snapshot(base.version), self.storage.read(base.parts.values())))
 
     def staged(self, base: Snapshot, rows: DataFrame) -> Snapshot:
-        """Write the parts that ``rows`` change, and return ``base`` with them in place, not yet committed."""
+        """Write the parts that ``rows``, one per key, change. Returns ``base`` with them in place, uncommitted."""
         parts = base.notes.get(PART_COUNT, 0)
         added, touched = rows.select(F.count("*"), F.collect_set(self._part(parts or 1).cast("string"))).first()
         added += base.notes.get(ROWS_ADDED, 0)
@@ -59,10 +59,10 @@ class UpsertTable:
         kept = {name: base.parts[name] for name in sorted(base.parts.keys() - touched)}
         held = self.storage.read(folder for name, folder in base.parts.items() if name not in kept)
 
-        # Only the newcomers can repeat a key very often, so only they are thinned out ahead of the shuffle by part.
-        arrived = latest_versions(rows.selectExpr(*held.columns), self.key, self.version)
-        dealt = held.unionByName(arrived).withColumn("_part", self._part(parts)).repartitionById(parts, "_part")
-        written = self.storage.stage(latest_versions(dealt, ["_part", *self.key], self.version), split_by="_part")
+        versions = held.unionByName(rows.selectExpr(*held.columns))
+        dealt = versions.withColumn("_part", self._part(parts)).repartitionById(parts, "_part")
+        merged = latest_versions(dealt, ["_part", *self.key], self.version) if base.parts else dealt
+        written = self.storage.stage(merged, split_by="_part")
         return replace(base, parts=kept | written, notes={PART_COUNT: parts, ROWS_ADDED: added})
 
     def _part(self, parts: int) -> Column:
