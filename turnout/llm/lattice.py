@@ -16,18 +16,20 @@ from pyspark.sql import functions as F
 
 from turnout.llm.piece_model import PieceModel
 
-# An edge is an array of longs: a label that packs its stop, start and piece id, and then its cost. A path is one
-# such array too, with its cost ahead of the labels of its edges, so the cheaper path is the lesser array. Labels
+# An edge is an array of longs: a label that packs its stop, start, piece id and length, and then its cost. A path is
+# one such array too, with its cost ahead of the labels of its edges, so the cheaper path is the lesser array. Labels
 # exceed all costs, which makes a path with one more merge the cheaper one.
 FIRST_LABEL = 1 << 62
-LABEL = f"{FIRST_LABEL}L + shiftleft(bigint(stop), 48) + shiftleft(bigint(start), 40) + shiftleft(bigint(id), 8)"
-STOP, START = "int(shiftright(edge[0], 48) & 255)", "int(shiftright(edge[0], 40) & 255)"
-PIECE_ID = "int(shiftright(label, 8) & 16777215)"
+LABEL = f"{FIRST_LABEL}L + stop * {1 << 48}L + start * {1 << 40}L + id * {1 << 8}L + stop - start"
+PIECE_ID, LENGTH = "int(shiftright(label, 8) & 16777215)", "int(edge[0] & 255L)"
 MAX_WORD = 128
 
-# The cheapest path to an edge's start, extended by that edge.
-WITH_SUMMED_SCORES = f"concat(array(best[{START}][0] + edge[1], edge[0]), slice(best[{START}], 2, {MAX_WORD}))"
-WITH_SORTED_MERGES = f"sort_array(concat(best[{START}], transform(edge, merge -> merge + {START})))"
+# The cheapest path to an edge's start, extended by that edge. A single character brings no merge to sort in.
+BEFORE = f"element_at(paths.best, {LENGTH})"
+WITH_SUMMED_SCORES = f"concat(array({BEFORE}[0] + edge[1], edge[0]), slice({BEFORE}, 2, {MAX_WORD}))"
+WITH_SORTED_MERGES = f"sort_array(concat({BEFORE}, edge))"
+WITHOUT_MERGES = "concat(paths.best[0], edge)"
+NO_PATH = "CAST(NULL AS array<long>)"
 
 
 def segment_words(requests: DataFrame, model: PieceModel, pieces: pa.Table, tasks: int) -> DataFrame:
@@ -58,7 +60,7 @@ def segment_words(requests: DataFrame, model: PieceModel, pieces: pa.Table, task
             "number",
             "home",
             "IF(stop = 1, struct(word, places), NULL) AS owner",
-            f"concat(array({LABEL}), cost) AS edge",
+            f"IF(id IS NULL, NULL, {_edge(model, longest)}) AS edge",
         )
     )
     lattices = edges.groupBy("number", "home").agg(
@@ -68,14 +70,37 @@ def segment_words(requests: DataFrame, model: PieceModel, pieces: pa.Table, task
     return lattices.selectExpr("owner.places", f"{ids} AS ids")
 
 
+def _edge(model: PieceModel, longest: int) -> str:
+    """A matched piece as an edge. Its merges are shifted one by one, because Spark compiles no lambda."""
+    if not model.is_bpe:
+        return f"array({LABEL}, cost[0])"
+
+    def with_merges(count: int) -> str:
+        return f"array({', '.join([LABEL, *(f'get(cost, {merge}) + start' for merge in range(count))])})"
+
+    return f"""CASE size(cost)
+        WHEN 0 THEN {with_merges(0)}
+        WHEN 1 THEN {with_merges(1)}
+        ELSE slice({with_merges(longest - 1)}, 1, stop - start)
+    END"""
+
+
 def _cheapest_path(model: PieceModel) -> str:
-    """The Viterbi fold. Edges come in order of their stop, and ``best[i]`` is the cheapest path to position i."""
-    extended = WITH_SORTED_MERGES if model.is_bpe else WITH_SUMMED_SCORES
+    """The Viterbi fold. Edges come in order of their stop, and a single character is the last to reach each.
+
+    ``best`` holds the cheapest path to every finished position, latest first, and ``next`` the cheapest so far to
+    the position after them.
+    """
+    by_piece, by_character = (WITH_SORTED_MERGES, WITHOUT_MERGES) if model.is_bpe else (WITH_SUMMED_SCORES,) * 2
     return f"""aggregate(
         edges,
-        array(array(0L)),
-        (best, edge) -> array_append(slice(best, 1, {STOP}), least(get(best, {STOP}), {extended})),
-        best -> transform(sort_array(filter(element_at(best, -1), n -> n >= {FIRST_LABEL}L)), label -> {PIECE_ID})
+        struct(array(array(0L)) AS best, {NO_PATH} AS next),
+        (paths, edge) -> IF(
+            {LENGTH} = 1,
+            struct(concat(array(least(paths.next, {by_character})), paths.best) AS best, {NO_PATH} AS next),
+            struct(paths.best AS best, least(paths.next, {by_piece}) AS next)
+        ),
+        paths -> transform(sort_array(filter(paths.best[0], n -> n >= {FIRST_LABEL}L)), label -> {PIECE_ID})
     )"""
 
 
