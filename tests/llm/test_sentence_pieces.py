@@ -38,10 +38,11 @@ def test_byte_pair_ids_equal_the_librarys(spark, piece_model, scattered, monkeyp
         prose(0, 60_000),
     ]
     processor = piece_model.processor()
-    encoded = encode_pieces(documents(spark, texts), piece_model)
-    rows = sorted(encoded.select("doc_id", "ids", decode_pieces("ids", piece_model).alias("back")).collect())
+    encoded = encode_pieces(documents(spark, texts), piece_model, decoded="row")
+    rows = sorted(encoded.select("doc_id", "ids", "row", decode_pieces("ids", piece_model).alias("back")).collect())
     assert [row.ids for row in rows] == [processor.encode(text or "") for text in texts]
     assert [row.back for row in rows] == [(text or "").replace("▁", " ") for text in texts]
+    assert [row.row for row in rows] == [row.back for row in rows]
 
 
 def test_unigram_ids_equal_the_librarys(spark, tmp_path):

@@ -19,7 +19,7 @@ from turnout.llm.mixing import Mix, plan_mix
 from turnout.llm.piece_model import PieceModel
 from turnout.llm.quality import quality_score, train_quality
 from turnout.llm.secret_scan import BASE_RULES, find_secrets
-from turnout.llm.sentence_pieces import decode_pieces, encode_pieces
+from turnout.llm.sentence_pieces import encode_pieces
 from turnout.llm.simhash import near_duplicate_groups
 from turnout.llm.text import ready_for_tasks, whole_text
 from turnout.llm.token_ids import Vocabulary, write_token_records
@@ -64,9 +64,9 @@ def sentence_piece_round_trip(spark: SparkSession, folder: str, tokenizers: str
     """Each document's SentencePiece ``ids`` and their number, and whether decoding them gives its text back."""
     model = PieceModel.load(tokenizer_path(PIECE_MODEL, tokenizers))
     docs = read_documents(spark, folder).select("doc_id", "text", F.xxhash64(whole_text("text")).alias("digest"))
-    restored = F.xxhash64(decode_pieces("ids", model)) == F.col("digest")
-    n_tokens = F.size("ids").cast("long")
-    return encode_pieces(docs, model).select("doc_id", "ids", n_tokens.alias("n_tokens"), restored.alias("round_trip"))
+    return encode_pieces(docs, model, decoded="restored").selectExpr(
+        "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "xxhash64(restored) = digest AS round_trip"
+    )
 
 
 def token_records(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

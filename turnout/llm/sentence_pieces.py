@@ -39,16 +39,20 @@ BLOCK_COLUMNS = "rows array<binary>, slots array<binary>, n_words long, words ar
 ANSWERS = pa.schema({"slot": pa.int32(), "ids": pa.list_(pa.int32())})
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text", decoded: str | None = None) -> DataFrame:
     """Replace the column ``text`` by ``ids``, the array that the SentencePiece library gives for it.
 
     Every row comes back once, repeated rows included, with its other columns; one called ``ids`` is replaced. A
     null or empty text has no ids. Texts of any length are encoded whole. The fold is quadratic in the length of a
     word, so a run of over ``MAX_WORD`` characters that offers no cut is left to the library's own search, which
     gives the same ids.
+
+    If ``decoded`` names a column, it is set to what ``decode_pieces`` gives for the ids. The task that assembles
+    them does that, which spares every core a second Python process.
     """
     pieces = model.piece_table()
-    carried = docs.drop(text, "ids").columns
+    added = ["ids", decoded] if decoded else ["ids"]
+    carried = docs.drop(text, *added).columns
     rows = docs.select(F.struct(*(docs[f"`{name}`"] for name in carried), F.lit(0)).alias("row"), whole_text(text))
     pack = partial(_pack_blocks, model=model, boundaries=piece_boundaries(pieces["piece"].to_pylist()))
     blocks, buckets = _store_blocks(rows.toDF("row", "text").mapInArrow(pack, BLOCK_COLUMNS))
@@ -72,8 +76,9 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text") -> Dat
     )
     schema = rows.select("row", F.lit(None).cast("array<int>").alias("ids")).schema
     unknown = model.processor().unk_id() if model.first_byte_id() is None else None
-    encoded = answered.mapInArrow(partial(_unpack_blocks, unknown=unknown), schema)
-    return encoded.select(*(encoded["row"][name].alias(name) for name in carried), "ids")
+    unpack = partial(_unpack_blocks, unknown=unknown, decoder=_Decoder(model) if decoded else None)
+    encoded = answered.mapInArrow(unpack, schema.add("decoded", "string") if decoded else schema)
+    return encoded.select(*(encoded["row"][name] for name in carried), *encoded.columns[1:]).toDF(*carried, *added)
 
 
 def _pack_blocks(batches: Batches, model: PieceModel, boundaries: Boundaries) -> Iterator[pa.RecordBatch]:
@@ -90,6 +95,9 @@ def _pack_blocks(batches: Batches, model: PieceModel, boundaries: Boundaries) ->
             rows, coded, size = [], [], 0
     if rows:
         yield _block(rows, coded, model)
+    # The process lives on through the lattice stage, in which the executor needs its memory most.
+    del rows, coded
+    pa.default_memory_pool().release_unused()
 
 
 def _block(rows: list[bytes], coded: list[pa.DictionaryArray], model: PieceModel) -> pa.RecordBatch:
@@ -143,7 +151,7 @@ def _address_replies(batches: Batches) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"block": own["block"][:1], "reply": [reply]})
 
 
-def _unpack_blocks(batches: Batches, unknown: int | None) -> Iterator[pa.RecordBatch]:
+def _unpack_blocks(batches: Batches, unknown: int | None, decoder: "_Decoder | None") -> Iterator[pa.RecordBatch]:
     # A bucket's few blocks are all taken in before any ids go out, as a socket that is full both ways can stall.
     for batch in list(batches):
         for block in zip(*batch.columns, strict=True):
@@ -155,7 +163,9 @@ def _unpack_blocks(batches: Batches, unknown: int | None) -> Iterator[pa.RecordB
                 for part in chunk_slices(counts, BATCH_WORDS):
                     ids = join_words(ids_by_slot, slots[starts[part.start] : starts[part.stop]], counts[part])
                     ids = ids if unknown is None else _fuse(ids, unknown)
-                    yield pa.record_batch({"row": rows["row"][part], "ids": ids})
+                    encoded = pa.record_batch({"row": rows["row"][part], "ids": ids})
+                    yield encoded.append_column("decoded", decoder.decode(ids)) if decoder else encoded
+    pa.default_memory_pool().release_unused()
 
 
 def _fuse(ids: pa.ListArray, unknown: int) -> pa.ListArray:
