@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from turnout.scale.concurrency import side_by_side
 from turnout.scale.ranking import latest_versions
 from turnout.scale.workspace import scratch_table
 from turnout.sources.documents import parse_documents, split_lines
@@ -22,9 +23,9 @@ def load_documents(
     """
     spark = lines.sparkSession
     sessions, bad_lines = split_lines(scratch_table(parse_documents(lines, store_notation), "parsed"))
-    quarantine_table(spark, quarantine_path).replace(bad_lines)
-    table = schedule_table(spark, schedule_path)
-    table.replace(as_versions(latest_versions(sessions, ["session_id"], ["line_no"])))
+    latest = as_versions(latest_versions(sessions, ["session_id"], ["line_no"]))
+    table, quarantine = schedule_table(spark, schedule_path), quarantine_table(spark, quarantine_path)
+    list(side_by_side(spark, [lambda: table.replace(latest), lambda: quarantine.replace(bad_lines)]))
     log.info("sessions loaded into %s; bad lines are in %s", schedule_path, quarantine_path)
     return table
 

@@ -56,7 +56,7 @@ class Source:
         """An export as ``line_no`` and ``line_text``: a table of these, or in the format "text" the raw files."""
         if self.file_format == "text":
             return number_lines(spark.read.options(**self.options).text(location))
-        return spread_out(self.read(spark, location, DOCUMENT_LINES), "line_no")
+        return spread_out(self.read(spark, location, DOCUMENT_LINES), "line_no", min_splits=1)
 
 
 def number_lines(text_files: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from turnout import files
 from turnout.errors import ConcurrentWriteError, MissingTableError
-from turnout.sources.tables import check_schema
+from turnout.sources.tables import check_schema, empty_table
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +64,7 @@ class SnapshotTable:
         folders = self.snapshot().parts.values() if folders is None else folders
         paths = [f"{self.root}/{folder}" for folder in folders]
         if not paths:
-            return self.spark.createDataFrame([], self.schema)
+            return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def stage(self, rows: DataFrame, split_by: str | None = None) -> dict[str, str]:

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnout.errors import SchemaError
@@ -52,10 +53,15 @@ def read_table(
     return reader.schema(schema).load()
 
 
-def spread_out(table: DataFrame, key: str) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer prunes. An empty list would cost a Python task on every core."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
+def spread_out(table: DataFrame, key: str, min_splits: int = 2) -> DataFrame:
     """Deal a freshly read table to all cores if it has too few splits for them, ahead of costly work per row.
 
-    A large table is left as it is, and so is one small enough for a single split.
+    A large table is left as it is, and so is one too small to fill ``min_splits``.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, key) if 1 < table.rdd.getNumPartitions() <= cores // 2 else table
+    return table.repartition(cores, key) if min_splits <= table.rdd.getNumPartitions() <= cores // 2 else table
