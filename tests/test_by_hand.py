@@ -10,12 +10,12 @@ from turnout import schemas
 from turnout.model.comparison import compare_models
 from turnout.model.fit import fit_poisson, select_replicate
 from turnout.model.forecast import holdout_week_accuracy, model_table, predict
-from turnout.operators import cleaning, diagnostics, performance
+from turnout.operators import bias, cleaning, diagnostics, performance
 from turnout.operators.features import add_calendar_keys, add_time_slots
 from turnout.operators.reconciliation import reconcile_reports
 from turnout.operators.reports import report_instructor
-from turnout.plans.modelling import fit_model
-from turnout.settings import Resampling, RunSettings, RunWindow
+from turnout.plans.modelling import diagnose, fit_model, refit_with_adjustment
+from turnout.settings import BiasRule, Resampling, RunSettings, RunWindow
 from turnout.sources.schedule import with_bookings
 
 
@@ -87,6 +87,20 @@ def test_exclusion_counts_and_funnel_shares(spark, sessions):
     ) == {"modelled": 0.75, "window": 0.25, "live": 1}
 
 
+def test_the_refit_takes_the_bias_off_one_sided_classes(spark):
+    # The room's mean is 21. Once the bias is a factor, 31 are expected at Spin and 11 at Yoga.
+    heads = {("Spin", "Ada"): 30.0, ("Spin", "Bo"): 32.0, ("Yoga", "Ada"): 10.0, ("Yoga", "Bo"): 12.0}
+    held = [session(name + who, class_name=name, instructor=who, head_count=n) for (name, who), n in heads.items()]
+    rows = add_time_slots(add_calendar_keys(frame(spark, held)))
+    before = diagnose(rows, fit_poisson(rows), BiasRule())
+    after = diagnose(*refit_with_adjustment(rows, before, resampling=None), BiasRule())
+    changes = bias.bias_change(before, after)
+    assert by_id(changes, "ratio_before", "bias_before", "ratio_after", "bias_after", key="class_name") == {
+        "Spin": (1, "high", 0.5, None),
+        "Yoga": (0, "low", 0.5, None),
+    }
+
+
 def test_resampled_reports_agree_with_the_plain_fit(spark):
     rows, keys = modelled(spark, chain()), ["branch_id", "week_key", "instructor"]
     plain = select_replicate(rows, fit_poisson(rows)).toPandas().groupby(keys).residual.agg(["mean", "median"])
