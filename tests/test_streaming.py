@@ -60,6 +60,17 @@ def test_a_replayed_table_arrives_whole_in_several_batches(spark, tmp_path):
     assert sorted(sum(batches, [])) == [f"{number:02d}" for number in range(30)]
 
 
+def test_a_large_replay_is_bounded_in_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("turnout.sources.streams.BATCH_BYTES_PER_CORE", 1)
+    for name in "abcde":
+        write_rows(tmp_path / "sessions" / f"{name}.parquet", [session(name)], SCHEDULE)
+    batches = []
+    writer = replay_table(spark, str(tmp_path / "sessions"), SCHEDULE, str(tmp_path / "spare")).writeStream
+    writer = writer.foreachBatch(lambda rows, _: batches.append(ids(rows))).trigger(availableNow=True)
+    writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert sorted(batches) == [[name] for name in "abcde"]
+
+
 def test_ingest_resumes_between_its_two_writes(spark, tmp_path, monkeypatch):
     inbox, quarantine = Inbox(spark, tmp_path, DOCUMENT_LINES), str(tmp_path / "quarantine")
 
