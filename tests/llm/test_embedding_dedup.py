@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import smallest_linked
+from turnout.llm.crowds import count_crowd_links
 from turnout.llm.embedding_dedup import audit_recall, near_duplicate_vectors
 from turnout.llm.neighbour_graph import DescentSettings, best_lists, descend
 from turnout.llm.vectors import Vectors, unit_rows
@@ -38,6 +39,40 @@ def test_pairs_chains_and_crowds_equal_brute_force(spark, monkeypatch):
     assert groups.recall == 1
 
 
+def test_a_few_links_join_two_crowds(spark):
+    """Each group fills a seeding block of its own, and only two members of each lean far enough to link."""
+    gap, lean = math.acos(0.95) + 1.5e-4, 1e-4
+    angles = np.repeat([0, lean, gap - lean, gap], [1_022, 2, 2, 1_022])
+    groups = near_duplicate_vectors(embeddings(spark, np.column_stack([np.cos(angles), np.sin(angles)])))
+    expected = [(n, 1_025 if 1_022 <= n < 1_026 else 1_023, 0, n == 0) for n in range(len(angles))]
+    assert sorted(groups.rows.collect()) == expected
+
+
+def test_a_single_link_joins_a_vector_to_a_crowd(spark):
+    """Twenty of 4,000 copies each lean towards another outsider, which no other member reaches."""
+    axes = np.eye(21)
+    leaning, outsiders = (math.cos(a) * axes[0] + math.sin(a) * axes[1:] for a in (1e-4, math.acos(0.95) + 5e-5))
+    groups = near_duplicate_vectors(embeddings(spark, np.vstack([np.tile(axes[0], (3_980, 1)), leaning, outsiders])))
+    counts = np.repeat([3_999, 4_000, 1], [3_980, 20, 20])
+    assert sorted(groups.rows.collect()) == [(n, count, 0, n == 0) for n, count in enumerate(counts)]
+
+
+def test_crowd_links_are_counted_once_however_crowds_overlap(spark, monkeypatch, as_if_huge):
+    """There are more crowds than a tile holds, and the last one has no mean direction."""
+    monkeypatch.setattr("turnout.llm.crowds.TILE_ROWS", 8)
+    chance = np.random.default_rng(2)
+    vectors = unit_rows(np.vstack([cluster(chance, 100, 0.2), cluster(chance, 30, 0.02)]))
+    vectors = np.vstack([vectors, vectors[0], -vectors[0]])
+    crowds = {n: n % 10 for n in range(20, 100)} | dict.fromkeys(range(100, 125), 10) | {130: 11, 131: 11}
+    crowded = np.isin(np.arange(len(vectors)), list(crowds))
+    linked = (vectors @ vectors.T >= 0.95) & ~np.eye(len(vectors), dtype=bool) & (crowded | crowded[:, None])
+
+    points = Vectors.of(embeddings(spark, vectors).selectExpr("id", "embedding AS vector"))
+    counted = count_crowd_links(points, spark.createDataFrame(list(crowds.items()), "id long, crowd long"), 0.95)
+    expected = {n: count for n, count in enumerate(linked.sum(axis=1)) if count}
+    assert dict(counted.groupBy("id").sum("links").collect()) == expected
+
+
 def test_descent_completes_a_ring_and_enlarges_full_lists(spark):
     settings = DescentSettings(neighbours=2, max_neighbours=8)
     vectors = unit_rows(cluster(np.random.default_rng(1), 7, 0.05))

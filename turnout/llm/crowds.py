@@ -1,75 +1,125 @@
-"""Count, exactly, the links among vectors that have too many of them to list.
+"""Count, exactly, all links of the vectors that have too many of them to list.
 
 Members within half the threshold angle of their crowd's mean direction are all linked to each other, so this core
 is counted without a comparison, whatever its size. The others, the fringe, are compared with the whole crowd in
 tiles of bounded size, which return counts and not pairs.
+
+So are a crowd's visitors: all other vectors, crowded or not, within its radius plus the threshold angle of that
+direction. By the triangle inequality, no vector farther off links with a member.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from turnout.llm.vectors import dot_product
+from turnout.llm.vectors import Vectors, dot_product
 from turnout.scale.batches import to_matrix
 from turnout.scale.joins import lookup_join, salted_join
 from turnout.scale.workspace import checkpoint
 
 TILE_ROWS = 2_048
 ROUNDING = 1e-9
+# Near 1, the arc cosine keeps only half of its argument's digits.
+ANGLE_ROUNDING = 1e-5
+
 
+def count_crowd_links(points: Vectors, crowded: DataFrame, threshold: float) -> DataFrame:
+    """Count every link of the unit vectors whose ``id`` and ``crowd`` are in ``crowded``, at both of its ends.
 
-def count_crowd_links(members: DataFrame, threshold: float) -> DataFrame:
-    """Given ``crowd``, ``id`` and unit ``vector``: rows of ``id`` and ``links`` that add up to its links there."""
-    members = checkpoint(members)
+    Rows of ``id`` and ``links`` add up to a vector's count. Each names a ``crowd`` that the vector is in or links with.
+    """
+    members = checkpoint(crowded.join(points.rows, "id"))
     if not members.count():
-        return members.selectExpr("id", "0L AS links")
-    in_order = "sort_array(collect_list(struct(axis, entry))).entry"
-    centres = (
-        members.selectExpr("crowd", "posexplode(vector) AS (axis, entry)")
-        .groupBy("crowd", "axis")
-        .agg(F.avg("entry").alias("entry"))
-        .groupBy("crowd")
-        .agg(F.expr(f"{in_order} AS centre"), F.expr("sqrt(sum(entry * entry)) AS length"))
+        return members.selectExpr("id", "crowd", "0L AS links")
+    centres = _centres(members)
+    alignment = f"coalesce(try_divide({dot_product('vector', 'centre')}, length), -1D) AS alignment"
+    aligned = checkpoint(
+        salted_join(members, centres, ["crowd"], "inner", ["id"]).selectExpr("crowd", "id", "vector", alignment)
     )
-    alignment = dot_product("vector", "centre")
     half_angle_cosine = math.sqrt((1 + threshold) / 2) + ROUNDING
-    placed = checkpoint(
-        salted_join(members, centres, ["crowd"], "inner", ["id"]).selectExpr(
-            "crowd", "id", "vector", f"{alignment} > length * {half_angle_cosine!r}D AS core"
-        )
-    )
+    own = aligned.selectExpr("crowd", "id", "vector", f"alignment > {half_angle_cosine!r}D AS core", "false AS visits")
+    visitors = _visitors(points, aligned, centres, threshold)
+    placed = own.unionByName(visitors.selectExpr("*", "false AS core", "true AS visits"))
     sizes = placed.groupBy("crowd").agg(
         F.expr("count_if(core) AS core_size"),
-        F.expr(f"ceil(count(*) / {TILE_ROWS}) AS tiles"),
-        F.expr(f"ceil(count_if(NOT core) / {TILE_ROWS}) AS fringe_tiles"),
+        F.expr(f"ceil(count_if(NOT visits) / {TILE_ROWS}) AS tiles"),
+        F.expr(f"ceil(count_if(NOT core) / {TILE_ROWS}) AS asking_tiles"),
     )
     sized = lookup_join(placed, sizes, ["crowd"], "inner", ["id"])
-    carried = ("crowd", "id", "vector", "core")
-    fringe = sized.where("NOT core").selectExpr(
+    carried = ("crowd", "id", "vector", "core", "visits")
+    asking = sized.where("NOT core").selectExpr(
         *carried,
         "true AS asks",
-        "pmod(xxhash64(id), fringe_tiles) AS fringe_tile",
+        "pmod(xxhash64(id), asking_tiles) AS asking_tile",
         "explode(sequence(0, tiles - 1)) AS tile",
     )
-    everyone = sized.where("fringe_tiles > 0").selectExpr(
+    asked = sized.where("NOT visits AND asking_tiles > 0").selectExpr(
         *carried,
         "false AS asks",
-        "explode(sequence(0, fringe_tiles - 1)) AS fringe_tile",
+        "explode(sequence(0, asking_tiles - 1)) AS asking_tile",
         "pmod(xxhash64(id), tiles) AS tile",
     )
-    tiles = fringe.unionByName(everyone).groupBy("crowd", "fringe_tile", "tile")
-    compared = tiles.applyInArrow(lambda tile: _count_in_tile(tile, threshold), "id long, links long")
-    return compared.unionByName(sized.where("core").selectExpr("id", "core_size - 1 AS links"))
+    tiles = asking.unionByName(asked).groupBy("crowd", "asking_tile", "tile")
+    compared = tiles.applyInArrow(lambda tile: _count_in_tile(tile, threshold), "id long, crowd long, links long")
+    return checkpoint(compared.unionByName(sized.where("core").selectExpr("id", "crowd", "core_size - 1 AS links")))
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    """Each ``crowd`` with its mean vector, ``centre``, and the ``length`` of that."""
+    in_order = "sort_array(collect_list(struct(axis, entry))).entry"
+    return checkpoint(
+        members.selectExpr("crowd", "posexplode(vector) AS (axis, entry)")
+        .groupBy("crowd", "axis")
+        .agg(F.avg("entry").alias("entry"))
+        .groupBy("crowd")
+        .agg(F.expr(f"{in_order} AS centre"), F.expr("sqrt(sum(entry * entry)) AS length"))
+    )
+
+
+def _visitors(points: Vectors, aligned: DataFrame, centres: DataFrame, threshold: float) -> DataFrame:
+    """``crowd``, ``id`` and ``vector`` for each vector within reach of a crowd that it is not in.
+
+    Of two crowds, only the members of the greater visit the other, so that a link between them is met once.
+    """
+    radii = aligned.groupBy("crowd").agg(F.expr("acos(greatest(-1D, least(1D, min(alignment)))) AS radius"))
+    reach = f"least(pi(), radius + {math.acos(threshold) + ANGLE_ROUNDING!r}D)"
+    least_product = f"length * cos({reach}) - {ROUNDING!r}D AS least_product"
+    bounds = centres.join(radii, "crowd").selectExpr("crowd", "centre", least_product)
+    tiles = {"id": math.ceil(points.count / TILE_ROWS), "crowd": math.ceil(centres.count() / TILE_ROWS)}
+
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        return rows.selectExpr(
+            "*",
+            f"pmod(xxhash64({own}), {tiles[own]}) AS {own}_tile",
+            f"explode(sequence(0L, {tiles[other] - 1}L)) AS {other}_tile",
+        ).groupBy("id_tile", "crowd_tile")
+
+    matched = dealt(points.rows, "id", "crowd").cogroup(dealt(bounds, "crowd", "id"))
+    return checkpoint(
+        matched.applyInArrow(_within_reach, "id long, crowd long")
+        .join(aligned.selectExpr("id", "crowd AS home"), "id", "left")
+        .where("home IS NULL OR home > crowd")
+        .join(points.rows, "id")
+        .select("crowd", "id", "vector")
+    )
+
+
+def _within_reach(points: pa.Table, bounds: pa.Table) -> pa.Table:
+    rows = crowds = np.empty(0, np.int64)
+    if points.num_rows and bounds.num_rows:
+        products = to_matrix(points["vector"]) @ to_matrix(bounds["centre"]).T
+        rows, crowds = np.nonzero(products >= bounds["least_product"].to_numpy())
+    return pa.table({"id": points["id"].take(rows), "crowd": bounds["crowd"].take(crowds)})
 
 
 def _count_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """The links of the asking fringe members to the tile, and those of the tile's core members to them."""
-    ids, asks, core = (tile[name].to_numpy() for name in ("id", "asks", "core"))
+    """The links of those who ask to the tile's members, and the same from the other end unless that asks back."""
+    ids, asks, core, visits = (tile[name].to_numpy() for name in ("id", "asks", "core", "visits"))
     vectors = to_matrix(tile["vector"])
     linked = (vectors[asks] @ vectors[~asks].T >= threshold) & (ids[asks, None] != ids[~asks])
     links = np.zeros(len(ids), np.int64)
-    links[asks], links[~asks] = linked.sum(axis=1), linked.sum(axis=0) * core[~asks]
-    return pa.table({"id": ids[links > 0], "links": links[links > 0]})
+    links[asks], links[~asks] = linked.sum(axis=1), (linked & (visits[asks, None] | core[~asks])).sum(axis=0)
+    return pa.table({"id": ids, "crowd": tile["crowd"], "links": links}).filter(links > 0)

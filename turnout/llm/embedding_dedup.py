@@ -75,15 +75,20 @@ def _unit_vectors(table: DataFrame, key: str, vector: str) -> Vectors:
 def _linked_vectors(graph: DataFrame, seeds: DataFrame, points: Vectors, threshold: float) -> DataFrame:
     """``id``, number of ``links`` and ``root`` of every vector with a link.
 
-    A link is in a list unless both its ends are crowded. Their lists may leave a dense group in pieces, so what the
-    seeding saw to be connected is added. The crowded vectors of one component then form a crowd.
+    Crowded vectors that the lists or the seeding connect form a crowd. Lists count only for links without a crowded
+    end. All others are searched for exactly, and may join components that were apart until then.
     """
     links = graph.where(F.col("cosine") >= threshold)
     edges = links.select("id", "neighbour").union(seeds.where("id != root").select("id", "root"))
     roots = checkpoint(connected_components(edges).withColumnRenamed("node", "id"))
-    listed = links.where("NOT crowded").selectExpr(BOTH_WAYS).distinct().selectExpr("id", "1L AS links")
     crowded = roots.join(graph.where("crowded"), "id", "left_semi").withColumnRenamed("root", "crowd")
-    counts = listed.unionByName(count_crowd_links(crowded.join(points.rows, "id"), threshold))
+    counted = count_crowd_links(points, crowded, threshold)
+    bridges = checkpoint(counted.select("id", "crowd").subtract(roots))
+    if bridges.count():
+        roots = connected_components(roots.union(bridges)).withColumnRenamed("node", "id")
+    outside = links.where("NOT crowded").join(crowded.selectExpr("id AS neighbour"), "neighbour", "left_anti")
+    listed = outside.selectExpr(BOTH_WAYS).distinct().selectExpr("id", "1L AS links")
+    counts = listed.unionByName(counted.drop("crowd"))
     return checkpoint(counts.groupBy("id").agg(F.sum("links").alias("links")).join(roots, "id"))
 
 
