@@ -9,7 +9,8 @@ import pytest
 from tests.llm.corpus import smallest_linked
 from turnout.llm.crowds import count_crowd_links
 from turnout.llm.embedding_dedup import audit_recall, near_duplicate_vectors
-from turnout.llm.neighbour_graph import DescentSettings, best_lists, descend
+from turnout.llm.neighbour_graph import DescentSettings, best_lists, descend, seed_neighbours
+from turnout.llm.queries import embedding_groups
 from turnout.llm.vectors import Vectors, unit_rows
 
 
@@ -84,6 +85,35 @@ def test_descent_completes_a_ring_and_enlarges_full_lists(spark):
     assert sorted(found) == [(a, b, False) for a in range(7) for b in range(7) if a != b]
 
 
+@pytest.mark.parametrize("copies", [0, 1_000])
+def test_audit_notices_a_rare_missed_pair(spark, monkeypatch, copies):
+    """The only pair outside the copies is hidden from the first seeding, and is not among the first rows audited."""
+    chance = np.random.default_rng(3)
+    vectors = np.vstack([cluster(chance, 2, 0.01), cluster(chance, copies, 0.0), chance.normal(size=(2_000, 32))])
+
+    def seed_without_the_pair_at_first(points, settings, attempt):
+        return seed_neighbours(points, settings, attempt).where(f"id > 1 OR {attempt} > 0")
+
+    monkeypatch.setattr("turnout.llm.embedding_dedup.seed_neighbours", seed_without_the_pair_at_first)
+    groups = near_duplicate_vectors(embeddings(spark, vectors), DescentSettings(audit_rows=64))
+    assert sorted(groups.rows.where("vec_id < 2").collect()) == [(0, 1, 0, True), (1, 1, 0, False)]
+    assert groups.recall == 1
+
+
+def test_recall_is_null_without_a_link_outside_crowds(spark, tmp_path):
+    chance = np.random.default_rng(4)
+    vectors = np.vstack([cluster(chance, 40, 0.0), chance.normal(size=(60, 32))])
+    embeddings(spark, vectors).write.parquet(str(tmp_path / "embeddings.parquet"))
+    recall = embedding_groups(spark, str(tmp_path)).select("audited_recall")
+    assert recall.dtypes == [("audited_recall", "double")]
+    assert recall.distinct().collect() == [(None,)]
+
+
+def test_samples_hold_every_row_once(spark):
+    points = Vectors.of(spark.range(100).selectExpr("id", "array(1D) AS vector"))
+    assert sorted(pa.concat_tables(points.samples(1, 32, seed=0))["id"].to_pylist()) == list(range(100))
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
     usable = [[1.0, 0.0], [1.0, 0.0], [1e300], [1e-300, 0.0, 0.0], [-1.0, 0.0], [1.0, 0.0]]

@@ -20,15 +20,20 @@ from turnout.scale.workspace import checkpoint
 log = logging.getLogger(__name__)
 
 DEFAULT_SETTINGS = DescentSettings()
-AUDIT_BLOCK_ROWS = 2_048
+AUDIT_ROWS_AT_ONCE = 8_192
+AUDIT_BLOCK_PAIRS = 1 << 21
 
 
 @dataclass(frozen=True)
 class VectorGroups:
-    """``recall`` is the share of a vector's true links that were found, averaged over the audited ones with any."""
+    """``recall`` is the share of a vector's true links that were found, averaged over the audited ones with any.
+
+    Links between vectors outside crowds and links of crowded vectors are audited apart, and the lower figure counts.
+    It is None if the table has no link of the first kind to measure.
+    """
 
     rows: DataFrame
-    recall: float
+    recall: float | None
 
 
 def near_duplicate_vectors(
@@ -47,8 +52,8 @@ def near_duplicate_vectors(
         offers = reduce(DataFrame.unionByName, earlier, seeds[-1].selectExpr("id", "inline(offers)", "true AS fresh"))
         graph = descend(best_lists(offers, settings), points, settings)
         linked = _linked_vectors(graph, reduce(DataFrame.unionByName, seeds), points, settings.threshold)
-        recall = audit_recall(linked, points, settings, attempt)
-        if recall >= settings.target_recall:
+        recall = _audit_apart(linked, points, settings, attempt)
+        if recall is None or recall >= settings.target_recall:
             break
         earlier = [as_old(graph)]
     else:
@@ -73,7 +78,7 @@ def _unit_vectors(table: DataFrame, key: str, vector: str) -> Vectors:
 
 
 def _linked_vectors(graph: DataFrame, seeds: DataFrame, points: Vectors, threshold: float) -> DataFrame:
-    """``id``, number of ``links`` and ``root`` of every vector with a link.
+    """Per vector with a link: ``id``, number of ``links``, how many of them are ``listed``, ``root`` and ``crowded``.
 
     Crowded vectors that the lists or the seeding connect form a crowd. Lists count only for links without a crowded
     end. All others are searched for exactly, and may join components that were apart until then.
@@ -87,26 +92,52 @@ def _linked_vectors(graph: DataFrame, seeds: DataFrame, points: Vectors, thresho
     if bridges.count():
         roots = connected_components(roots.union(bridges)).withColumnRenamed("node", "id")
     outside = links.where("NOT crowded").join(crowded.selectExpr("id AS neighbour"), "neighbour", "left_anti")
-    listed = outside.selectExpr(BOTH_WAYS).distinct().selectExpr("id", "1L AS links")
-    counts = listed.unionByName(counted.drop("crowd"))
-    return checkpoint(counts.groupBy("id").agg(F.sum("links").alias("links")).join(roots, "id"))
-
-
-def audit_recall(linked: DataFrame, points: Vectors, settings: DescentSettings, attempt: int) -> float:
-    """Compare the ``links`` found for a sample of vectors with a search of all rows. 1 if the sample has no link."""
-    sample = points.sample(settings.audit_rows, settings.seed + attempt)
-    search = partial(_count_links, sample=sample, threshold=settings.threshold)
-    truth = points.rows.mapInArrow(search, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    return truth.join(linked, "id", "left").selectExpr("coalesce(avg(coalesce(links, 0) / n), 1D)").first()[0]
+    listed = outside.selectExpr(BOTH_WAYS).distinct().selectExpr("id", "1L AS links", "1L AS listed")
+    counts = listed.unionByName(counted.selectExpr("id", "links", "0L AS listed"))
+    totals = counts.groupBy("id").agg(F.sum("links").alias("links"), F.sum("listed").alias("listed"))
+    placed = totals.join(roots, "id").join(crowded, "id", "left")
+    return checkpoint(placed.selectExpr("id", "links", "listed", "root", "crowd IS NOT NULL AS crowded"))
+
+
+def _audit_apart(linked: DataFrame, points: Vectors, settings: DescentSettings, attempt: int) -> float | None:
+    """The lower of the recalls outside and in crowds, so that the many links of copies hide no miss among the rest."""
+    crowded = linked.where("crowded").select("id")
+    size = crowded.count()
+    others = Vectors(points.rows.join(crowded, "id", "left_anti"), points.count - size)
+    recall = audit_recall(linked.selectExpr("id", "listed AS links"), others, settings, attempt)
+    if recall is None:
+        return None
+    members = Vectors(points.rows.join(crowded, "id", "left_semi"), size)
+    crowd_recall = audit_recall(linked, points, settings, attempt, among=members)
+    return recall if crowd_recall is None else min(recall, crowd_recall)
+
+
+def audit_recall(
+    linked: DataFrame, points: Vectors, settings: DescentSettings, attempt: int, among: Vectors | None = None
+) -> float | None:
+    """Compare the ``links`` found for a sample of ``points``, or of those ``among`` them, with a search of all.
+
+    The sample grows until ``audit_linked`` of its vectors truly have a link, or it holds them all. None if none has.
+    """
+    seen, shares = 0, 0.0
+    for sample in (among or points).samples(settings.audit_rows, AUDIT_ROWS_AT_ONCE, settings.seed + attempt):
+        search = partial(_count_links, sample=sample, threshold=settings.threshold)
+        truth = points.rows.mapInArrow(search, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+        count, share = truth.join(linked, "id", "left").selectExpr("count(*)", "coalesce(sum(links / n), 0D)").first()
+        seen, shares = seen + count, shares + share
+        if seen >= settings.audit_linked:
+            break
+    return shares / seen if seen else None
 
 
 def _count_links(batches: Batches, sample: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
     ids = sample["id"].to_numpy()
     counts = np.zeros(len(ids), np.int64)
+    step = 1 + AUDIT_BLOCK_PAIRS // len(ids)
     for batch in batches:
         audited = to_matrix(sample["vector"])
-        for first in range(0, batch.num_rows, AUDIT_BLOCK_ROWS):
-            block = batch.slice(first, AUDIT_BLOCK_ROWS)
+        for first in range(0, batch.num_rows, step):
+            block = batch.slice(first, step)
             linked = audited @ to_matrix(block["vector"]).T >= threshold
             counts += (linked & (ids[:, None] != block["id"].to_numpy())).sum(axis=1)
     yield pa.record_batch({"id": ids[counts > 0], "n": counts[counts > 0]})

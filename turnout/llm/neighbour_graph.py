@@ -38,7 +38,8 @@ class DescentSettings:
     A list starts with room for ``neighbours`` and doubles up to ``max_neighbours``; vectors with more links than
     that are counted by ``turnout.llm.crowds``. Seeding compares blocks of ``block_rows``, in so many orderings that
     a pair right at the threshold meets with a chance of about ``target_recall``. The audit searches all rows for
-    ``audit_rows`` vectors; if it finds a lower recall, more orderings are added, ``max_passes`` times in all.
+    ``audit_rows`` vectors, and for more until ``audit_linked`` of them have a link; if it finds a lower recall, more
+    orderings are added, ``max_passes`` times in all.
     """
 
     threshold: float = 0.95
@@ -49,10 +50,13 @@ class DescentSettings:
     audit_rows: int = 1_024
     max_passes: int = 4
     seed: int = 42
+    audit_linked: int = 300
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 0 < self.target_recall < 1 and 0 < self.neighbours <= self.max_neighbours):
             raise SettingsError("threshold and recall must lie between 0 and 1, and lists must have room to start")
+        if min(self.audit_rows, self.audit_linked) < 1:
+            raise SettingsError("the audit needs at least one vector")
 
     @property
     def floor(self) -> float:

@@ -149,9 +149,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each vector's number of links at a cosine of 0.95, its group, and the recall that the audit measured."""
+    """Each vector's number of links at a cosine of 0.95, its group, and the audited recall, null if unmeasured."""
     groups = near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
-    return groups.rows.withColumn("audited_recall", F.lit(groups.recall))
+    return groups.rows.withColumn("audited_recall", F.lit(groups.recall).cast("double"))
 
 
 def embedding_top_matches(spark: SparkSession, folder: str) -> DataFrame:

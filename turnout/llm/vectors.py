@@ -1,5 +1,6 @@
 """Tables of vectors, made ready for tasks that treat a batch of them as a matrix."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +36,16 @@ class Vectors:
         draw = F.pmod(F.xxhash64(F.lit(seed), "id"), max(1, self.count))
         return self.rows.where(draw < 2 * size + 32).orderBy(draw, "id").limit(size).toArrow()
 
+    def samples(self, size: int, largest: int, seed: int) -> Iterator[pa.Table]:
+        """Every row once, in blocks picked by a hash of the id: about ``size`` rows, doubling up to ``largest``."""
+        draw = F.pmod(F.xxhash64(F.lit(seed), "id"), max(1, self.count))
+        first = 0
+        while first < self.count:
+            block = self.rows.where(draw.between(first, first + size - 1)).toArrow()
+            if block.num_rows:
+                yield block
+            first, size = first + size, min(2 * size, largest)
+
 
 def finite(vector: str) -> Column:
     """A vector as doubles, or null if an entry is null, infinite or not a number."""
