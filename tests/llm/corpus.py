@@ -17,6 +17,13 @@ CLASHING = ("row", "verdict", "identity", "origin", "draw", "size", "masked", "b
 
 ODD_TEXTS = (None, "", " \n\t ", "7", "?!", "x", "same words again", "same words again", "🙂 東京 é\x00\r\n", "a" * 5_000)
 
+# Pieces of text that normalisers and tokenizers treat in special ways.
+AWKWARD = (
+    *(" ", "  ", "\t", "\n", "\r\n", "\x0b", "\x1c", "\x85", "\xa0", "\u2003", "\u2028", "\u3000", "▁", "\u200b"),
+    *("İ", "Σ", "ß", "é", "à", "\u0301", "\u0323", "ᄀ", "ᅡ", "東", "🙂", "the", "A", "7"),
+    *(".", ",", "'", "'s", "!", "<|endoftext|>", "<s>", "<0x41>", "\x00"),
+)
+
 
 def prose(seed: int, words: int = 60, lang: str = "aa") -> str:
     """Sentences of invented words, a few to a line."""

@@ -1,6 +1,7 @@
 """Token ids survive a round trip through record files, and damage to the files is noticed."""
 
 import struct
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,9 +14,11 @@ from tokenizers.models import BPE
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose
 from turnout.errors import SettingsError
 from turnout.llm.checksums import crc32c
+from turnout.llm.encoders import PROBE
 from turnout.llm.queries import tokenizer_path
 from turnout.llm.records import RecordStore
-from turnout.llm.token_ids import PROBE, Vocabulary, write_token_records
+from turnout.llm.task_files import arrow_uri
+from turnout.llm.token_ids import Vocabulary, write_token_records
 
 
 def bitwise_crc32c(message: bytes) -> int:
@@ -52,9 +55,8 @@ def test_checksums_equal_the_bitwise_definition(messages):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_files_hold_the_tokenizers_ids_in_order_of_id(spark, tmp_path, scattered, monkeypatch, name):
-    monkeypatch.setattr("turnout.llm.token_ids.SHARD_TEXT_BYTES", 150_000)
-    monkeypatch.setattr("turnout.llm.token_ids.MAX_REMEMBERED_WORDS", 100)
-    tricky = [PROBE, "a <|endoftext|>, b.'s é. x  ́y ΟΔΟΣ. \x1c z", prose(0, 50_000)]
+    monkeypatch.setattr("turnout.llm.encoders.CACHE_BYTES", 50_000)
+    tricky = [PROBE, "ACME LTD. ŞTİ. kuruldu", "a <|endoftext|>, b.'s é. x  ́y ΟΔΟΣ. \x1c z", prose(0, 50_000)]
     texts = [*ODD_TEXTS, *tricky, *(prose(seed, 40, lang) for seed in range(50) for lang in SYLLABLES)]
     docs = documents(spark, texts[::-1], doc_id=range(len(texts))[::-1])
     store = write_token_records(docs, Vocabulary.load(tokenizer_path(name), end_id=1), str(tmp_path / "with space"))
@@ -70,6 +72,22 @@ def test_files_hold_the_tokenizers_ids_in_order_of_id(spark, tmp_path, scattered
     assert [row.start for row in sorted(shuffled)] == np.cumsum([0, *map(len, expected)])[:-1].tolist()
 
 
+def test_a_key_that_most_rows_share_is_spread_over_shards_in_one_order(spark, tmp_path):
+    vocabulary = Vocabulary.load(tokenizer_path("word_bpe_49k.json"), end_id=1)
+    docs = documents(spark, [prose(seed, 5) for seed in range(300)], doc_id=[*range(60), *[30] * 240])
+    one, six = (write_token_records(docs, vocabulary, str(tmp_path / str(n)), shards=n) for n in (1, 6))
+    assert max(Counter(row.shard for row in six.index().collect()).values()) < 100
+    assert {row.shard for row in one.index().collect()} == {0}
+    assert stream_payloads(tmp_path / "1") == stream_payloads(tmp_path / "6")
+
+
+def test_object_stores_are_opened_by_their_native_clients():
+    assert arrow_uri("s3a://bucket/a%20b") == "s3://bucket/a%20b"
+    assert arrow_uri("wasbs://box@account.blob.core.windows.net/a") == "abfss://box@account.blob.core.windows.net/a"
+    with pytest.raises(SettingsError, match="cannot open ftp"):
+        arrow_uri("ftp://host/folder")
+
+
 def test_tokens_that_span_words_and_wide_ids(spark, tmp_path):
     Tokenizer(BPE({"a": 0, " ": 2, "a ": 70_000}, [("a", " ")])).save(str(tmp_path / "spanning.json"))
     vocabulary = Vocabulary.load(str(tmp_path / "spanning.json"), end_id=1)

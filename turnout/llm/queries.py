@@ -5,10 +5,8 @@ that accuracy can be measured on it. Vocabulary files are taken from the folder
 """
 
 import os
-import zlib
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ from turnout.llm.secret_scan import BASE_RULES, find_secrets
 from turnout.llm.sentence_pieces import encode_pieces
 from turnout.llm.simhash import near_duplicate_groups
 from turnout.llm.text import ready_for_tasks, whole_text
-from turnout.llm.token_ids import Vocabulary, write_token_records
+from turnout.llm.token_ids import Vocabulary, as_32_bits, write_token_records
 from turnout.llm.toxicity import toxicity_score, train_toxicity
 from turnout.llm.training import labelled_sample
 from turnout.llm.voronoi_join import quantise, top_k_join
@@ -73,18 +71,9 @@ def token_records(spark: SparkSession, folder: str, tokenizers: str | None = Non
     """Write all documents as binary records of token ids, and describe each record as read back from the files."""
     vocabulary = Vocabulary.load(tokenizer_path(RECORD_VOCABULARY, tokenizers), END_ID)
     store = write_token_records(read_documents(spark, folder), vocabulary, scratch_folder(spark, "records"))
-    id_type = vocabulary.id_type
-
-    @F.arrow_udf("long")
-    def ids_crc32(payloads: pa.Array) -> pa.Array:
-        as_words = (np.frombuffer(payload.as_buffer(), id_type).astype("<u4") for payload in payloads)
-        return pa.array(map(zlib.crc32, as_words), pa.int64())
-
-    return store.read().select(
-        F.col("key").alias("doc_id"),
-        F.expr(f"start DIV {id_type.itemsize} AS start"),
-        F.expr(f"length DIV {id_type.itemsize} AS n_tokens"),
-        ids_crc32("payload").alias("ids_crc32"),
+    width = vocabulary.id_type.itemsize
+    return store.read(convert=partial(as_32_bits, id_type=vocabulary.id_type)).selectExpr(
+        "key AS doc_id", f"start DIV {width} AS start", f"length DIV {width} AS n_tokens", "crc32(payload) AS ids_crc32"
     )
 
 

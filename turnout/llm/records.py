@@ -8,7 +8,7 @@ All numbers are little-endian. The index is a Parquet table with each record's `
 payload ``length``, and ``preceding``, the payload bytes ahead of it in its shard. A trainer can therefore stream
 the files in order, or seek to records in any order.
 
-Tasks open the files through ``pyarrow.fs``, so the folder must be one that it reaches from every executor.
+Tasks open the files with Arrow's own clients; see ``turnout.llm.task_files``.
 """
 
 import uuid
@@ -20,14 +20,14 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.errors import SettingsError, TurnoutError
-from turnout.files import list_names, locate
+from turnout.files import list_names
 from turnout.llm.checksums import masked_crc32c
+from turnout.llm.task_files import open_folder, task_uri
 from turnout.llm.text import chunk_slices
 from turnout.scale.batches import Batches
 from turnout.scale.joins import lookup_join
@@ -50,19 +50,18 @@ class RecordStore:
     spark: SparkSession
     folder: str
 
-    def write(self, rows: DataFrame, serialise: Callable[[Batches], Batches] = iter) -> None:
+    def write(self, rows: DataFrame) -> None:
         """Write rows of ``key`` and ``payload`` into an unused folder: one shard per partition, in row order.
 
-        The key is a long, and a null payload is an empty one. Rows of another kind need ``serialise``, which turns
-        their batches into such rows inside the writing task.
+        The key is a long, and a null payload is an empty one.
 
         A task writes a hidden draft and renames it when it is whole, and the index is committed last, so a lost
         executor or a second attempt leaves no half or doubled shard.
         """
         if list_names(self.spark, self.folder):
             raise SettingsError(f"{self.folder} is not empty")
-        folder = self._records_uri()
-        index = rows.mapInArrow(lambda batches: _write_shard(serialise(batches), folder), INDEX_COLUMNS)
+        folder = task_uri(self.spark, f"{self.folder}/records")
+        index = rows.select("key", "payload").mapInArrow(partial(_write_shard, folder=folder), INDEX_COLUMNS)
         index.write.parquet(f"{self.folder}/index")
 
     def index(self) -> DataFrame:
@@ -73,23 +72,22 @@ class RecordStore:
         placed = lookup_join(stored, bases, ["shard"], "inner", ["offset"])
         return placed.selectExpr("key", "shard", "offset", "length", "base + preceding AS start")
 
-    def read(self, shuffle_seed: int | None = None) -> DataFrame:
+    def read(self, shuffle_seed: int | None = None, convert: Callable[[bytes], bytes] = bytes) -> DataFrame:
         """Every record's index entry and ``payload``: shard by shard, or in a random order fixed by the seed."""
         tasks = max(1, len(list_names(self.spark, f"{self.folder}/records")))
         order = ["shard", "offset"]
         if shuffle_seed is not None:
             order.insert(0, F.xxhash64(F.lit(shuffle_seed), "key", "start"))
-        return self.fetch(self.index().repartitionByRange(tasks, *order).sortWithinPartitions(*order))
+        return self.fetch(self.index().repartitionByRange(tasks, *order).sortWithinPartitions(*order), convert)
 
-    def fetch(self, entries: DataFrame) -> DataFrame:
-        """Add ``payload`` to any rows of the index, keeping their order. A damaged record fails the job."""
-        entries = entries.drop("payload")
-        schema = entries.withColumn("payload", F.lit(None).cast("binary")).schema
-        return entries.mapInArrow(partial(_fetch, folder=self._records_uri()), schema)
+    def fetch(self, entries: DataFrame, convert: Callable[[bytes], bytes] = bytes) -> DataFrame:
+        """Add ``payload`` to any rows of the index, keeping their order. A damaged record fails the job.
 
-    def _records_uri(self) -> str:
-        file_system, path = locate(self.spark, f"{self.folder}/records")
-        return file_system.makeQualified(path).toUri().toASCIIString()
+        The reading task passes each payload through ``convert``, which spares every core a second Python process.
+        """
+        entries, folder = entries.drop("payload"), task_uri(self.spark, f"{self.folder}/records")
+        schema = entries.withColumn("payload", F.lit(None).cast("binary")).schema
+        return entries.mapInArrow(partial(_fetch, folder=folder, convert=convert), schema)
 
 
 def frame(payloads: Sequence[bytes]) -> list[bytes]:
@@ -108,7 +106,7 @@ def _write_shard(batches: Batches, folder: str) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
     shard = TaskContext.get().partitionId()
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = open_folder(folder)
     file_system.create_dir(path)
     draft, payload_bytes = f"{path}/.draft-{uuid.uuid4().hex}", 0
     with file_system.open_output_stream(draft, compression=None) as file:
@@ -130,8 +128,8 @@ def _write_shard(batches: Batches, folder: str) -> Iterator[pa.RecordBatch]:
     file_system.move(draft, f"{path}/{_shard_name(shard)}")
 
 
-def _fetch(batches: Batches, folder: str) -> Iterator[pa.RecordBatch]:
-    file_system, path = FileSystem.from_uri(folder)
+def _fetch(batches: Batches, folder: str, convert: Callable[[bytes], bytes]) -> Iterator[pa.RecordBatch]:
+    file_system, path = open_folder(folder)
     for batch in batches:
         for part in chunk_slices(batch["length"].to_numpy() + FRAME_BYTES, TRANSFER_BYTES):
             entries = batch[part]
@@ -145,7 +143,7 @@ def _fetch(batches: Batches, folder: str) -> Iterator[pa.RecordBatch]:
             for found, expected, shard, offset in zip(records, frame(payloads), shards, offsets, strict=True):
                 if found != expected:
                     raise CorruptRecordError(f"damaged record at byte {offset} of {_shard_name(shard)}")
-            yield entries.append_column("payload", pa.array(payloads, pa.binary()))
+            yield entries.append_column("payload", pa.array(map(convert, payloads), pa.binary()))
 
 
 def _read_ranges(file: pa.NativeFile, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:

@@ -1,5 +1,6 @@
 """Texts as flat arrays of code points, so that a task treats thousands of them in a few vector operations."""
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -48,6 +49,30 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[slice, list[str]]]:
         yield rows, texts[rows].to_pylist()
 
 
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts end to end, without a copy, and the offsets at which they start, followed by the total."""
+    _, offsets, data = (texts := texts.cast(pa.binary())).buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset) if len(texts) else np.zeros(1, np.int32)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def as_texts(data: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
+    """The reverse of ``utf8_bytes``."""
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
+
+
+def split_long(texts: pa.Array, cut: re.Pattern[bytes]) -> tuple[np.ndarray, pa.StringArray]:
+    """Each part's text number, and the parts: a long text is cut about every ``CHUNK_BYTES``, where ``cut`` matches."""
+    data, offsets = utf8_bytes(texts)
+    cuts = []
+    for row in np.flatnonzero(np.diff(offsets) > CHUNK_BYTES):
+        start, end = offsets[row : row + 2].tolist()
+        while match := cut.search(data, start + CHUNK_BYTES, end):
+            cuts.append(start := match.start())
+    places = np.searchsorted(offsets, cuts)
+    return np.insert(np.arange(len(texts)), places, places - 1), as_texts(data, np.insert(offsets, places, cuts))
+
+
 def map_texts(function: Callable[[list[str]], pa.Array], text: Column | str, result_type: str) -> Column:
     """A column with one value per text, computed a chunk at a time. A null text is given as an empty one."""
 

@@ -1,32 +1,25 @@
 """Encode a corpus with a ``tokenizers`` vocabulary and store the ids as binary records, one per document."""
 
-import math
-import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from turnout.errors import SettingsError
+from turnout.llm.encoders import Encoder, TokenizersLibrary, per_worker
 from turnout.llm.records import RecordStore
-from turnout.llm.text import classify, text_chunks, whole_text
-from turnout.llm.words import code_words, join_words, split_words
+from turnout.llm.text import whole_text
 from turnout.scale.batches import Batches
+from turnout.scale.workspace import MAX_TASKS
 
-SHARD_TEXT_BYTES = 256 << 20
-MIN_SHARD_TEXT_BYTES = 1 << 20
-MAX_REMEMBERED_WORDS = 2_000_000
-
-# A made-up text that shows whether a vocabulary treats words apart from their neighbours.
-PROBE = "It's the end, of the U.S. line.\n\n  Then 1,000.5 more\twords...\r\nFor example.com é 東京 "
+LEAST_KEY = -(2**63)
+RECORD_COLUMNS = "shard int, key long, tie long, payload binary"
 
 
 @dataclass(frozen=True)
@@ -46,88 +39,64 @@ class Vocabulary:
         largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         return cls(definition, end_id, np.dtype("<u2" if largest < 1 << 16 else "<u4"))
 
+    def encoder(self) -> Encoder:
+        return Encoder({"ids": TokenizersLibrary(self.definition)})
+
 
-def write_token_records(docs: DataFrame, vocabulary: Vocabulary, folder: str) -> RecordStore:
+def write_token_records(docs: DataFrame, vocabulary: Vocabulary, folder: str, shards: int | None = None) -> RecordStore:
     """Write each document's ids, closed by the end id, as one record keyed by ``doc_id``, in ascending key order.
 
+    The ranges of the ``shards``, by default one per input split, come from the keys alone. So texts are read once and
+    encoded where they are read, and only their ids are shuffled.
+
     A null or empty text gives the end id alone, and a long one is encoded whole. Repeated rows give repeated
     records; rows that share a key are ordered by a hash of their text, and null keys come first. Other columns are
-    ignored. An empty table gives a store without records.
+    ignored, whatever their names. An empty table gives a store without records.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("key"), whole_text("text").alias("text"))
-    size = rows.selectExpr("coalesce(sum(octet_length(text) + 64), 1)").first()[0]
-    cores_with_work = min(spark.sparkContext.defaultParallelism, math.ceil(size / MIN_SHARD_TEXT_BYTES))
-    order = ["key", F.xxhash64("text")]
-    # Texts are sorted before they are encoded, because finding the ranges evaluates the input a second time.
-    shards = rows.repartitionByRange(max(cores_with_work, math.ceil(size / SHARD_TEXT_BYTES)), *order)
+    shards = min(MAX_TASKS, max(1, shards or rows.rdd.getNumPartitions()))
+    serialise = partial(
+        _serialise,
+        encoder=per_worker(spark, vocabulary.encoder),
+        end_id=vocabulary.id_type.type(vocabulary.end_id),
+        bounds=_key_bounds(rows, shards),
+    )
+    records = rows.withColumn("tie", F.xxhash64("text")).mapInArrow(serialise, RECORD_COLUMNS)
     store = RecordStore(spark, folder)
-    store.write(shards.sortWithinPartitions(*order), partial(_serialise, vocabulary=vocabulary))
+    store.write(records.repartitionById(shards, "shard").sortWithinPartitions("key", "tie"))
     return store
 
 
-def _serialise(batches: Batches, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    encoder = _Encoder(vocabulary)
+def as_32_bits(payload: bytes, id_type: np.dtype) -> bytes:
+    """A record's ids as little-endian unsigned 32-bit integers, however they are stored."""
+    return np.frombuffer(payload, id_type).astype("<u4").tobytes()
+
+
+def _key_bounds(rows: DataFrame, shards: int) -> np.ndarray:
+    """The keys at which the shards after the first begin. A key that fills several shards comes several times."""
+    shares = [shard / shards for shard in range(1, shards)]
+    keys = rows.select(F.coalesce("key", F.lit(LEAST_KEY)).cast("double").alias("key"))
+    return np.array(keys.approxQuantile("key", shares, 0.1 / shards) if shares else [], np.float64)
+
+
+def _serialise(
+    batches: Batches, encoder: Callable[[], Encoder], end_id: np.unsignedinteger, bounds: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.record_batch({"key": batch["key"], "payload": _pack(encoder.encode(batch["text"]), vocabulary)})
-
-
-def _pack(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.BinaryArray:
-    offsets = ids.offsets.to_numpy()
-    closed = np.insert(ids.values.to_numpy().astype(vocabulary.id_type), offsets[1:], vocabulary.end_id)
-    ends = ((offsets + np.arange(len(offsets))) * closed.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), pa.py_buffer(closed)])
-
-
-def _word_boundaries(codes: np.ndarray) -> np.ndarray:
-    """A word begins where white space begins, and at a comma or full stop that follows a Latin letter."""
-    before, after = codes[:-1], codes[1:]
-    space_begins = ((after == ord(" ")) | (after == ord("\n"))) & ~classify(before, np.strings.isspace)
-    is_latin = (before < 0x250) & classify(before, np.strings.isalpha)
-    return space_begins | (((after == ord(",")) | (after == ord("."))) & is_latin)
-
-
-class _Encoder:
-    """Encodes texts word by word and remembers the words, unless the vocabulary has tokens that span words."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        # A task has one core, so the library must not start a thread for each of the machine's.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.words, self.ids = pa.array([], pa.string()), self._encode_each([])
-        probe_words = split_words([PROBE], _word_boundaries)[0].to_pylist()
-        self.by_word = self._pre_tokens([PROBE]) == self._pre_tokens(probe_words)
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        chunks = (chunk for _, chunk in text_chunks(texts))
-        if not self.by_word:
-            return pa.concat_arrays(list(map(self._encode_each, chunks)))
-        words, counts = code_words(chunks, _word_boundaries)
-        slots = self._slots(words.dictionary)[words.indices.to_numpy()]
-        return join_words(self.ids, slots, counts)
-
-    def _slots(self, distinct: pa.StringArray) -> np.ndarray:
-        """Where each word stands among the remembered ones, after encoding those that are new."""
-        self.words, self.ids = self.words[:MAX_REMEMBERED_WORDS], self.ids[:MAX_REMEMBERED_WORDS]
-        matches = pc.index_in(self.words, value_set=distinct)
-        slots = np.full(len(distinct), -1, np.int32)
-        slots[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
-        new = distinct.filter(slots < 0)
-        slots[slots < 0] = len(self.words) + np.arange(len(new))
-        self.words = pa.concat_arrays([self.words, new])
-        self.ids = pa.concat_arrays([self.ids, *map(self._encode_each, batched(new.to_pylist(), 500))])
-        return slots
-
-    def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-
-    def _pre_tokens(self, texts: list[str]) -> list[str]:
-        """The stretches of normalised text that the vocabulary's model would encode one at a time."""
-        normaliser, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        texts = texts if normaliser is None else [normaliser.normalize_str(text) for text in texts]
-        if splitter is None:
-            return texts
-        return [part for part, _ in chain.from_iterable(map(splitter.pre_tokenize_str, texts))]
+        keys, ties = batch["key"].fill_null(LEAST_KEY).to_numpy().astype(np.float64), batch["tie"].to_numpy()
+        first, last = np.searchsorted(bounds, keys, "left"), np.searchsorted(bounds, keys, "right")
+        shards = (first + (((ties >> 32) + 2**31) * (last - first + 1) >> 32)).astype(np.int32)
+        payloads = pack_ids(batch["text"], encoder(), end_id)
+        yield pa.record_batch({"shard": shards, "key": batch["key"], "tie": ties, "payload": payloads})
+
+
+def pack_ids(texts: pa.Array, encoder: Encoder, end_id: np.unsignedinteger) -> pa.BinaryArray:
+    """The ids of each text and then ``end_id``, as the bytes of integers of its type."""
+    values, counts = [], np.zeros(len(texts), np.int64)
+    for owners, _, encoded in encoder.encode(texts):
+        values.append(encoded["ids"].flatten().to_numpy().astype(end_id.dtype))
+        np.add.at(counts, owners, encoded["ids"].value_lengths().to_numpy())
+    closed = np.insert(np.concatenate(values), np.cumsum(counts), end_id)
+    offsets = (np.append(0, np.cumsum(counts + 1)) * closed.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(closed)])
