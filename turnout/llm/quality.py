@@ -123,7 +123,7 @@ def fit_field(features: np.ndarray, owners: np.ndarray, labels: np.ndarray, ridg
         slopes = (sigmoid(forward + backward - evidence) - labels) @ inputs + 2 * ridge * weights
         return loss, np.append(agreement_slope / np.sqrt(restraint), slopes @ whitening)
 
-    point = minimise(objective, np.zeros(inputs.shape[1] + 1), max_steps=100, tolerance=1e-5)
+    point = minimise(objective, np.zeros(inputs.shape[1] + 1), tolerance=1e-5)
     return QualityModel(whitening @ point[1:], float(point[0] / np.sqrt(restraint)))
 
 

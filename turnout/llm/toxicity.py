@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.llm.text import Characters, as_lists, classify, map_texts, runs, text_chunks
-from turnout.llm.training import minimise, sigmoid, usable_examples
+from turnout.llm.training import Incidence, minimise, sigmoid, usable_examples
 from turnout.scale.batches import Batches
 from turnout.scale.workspace import checkpoint
 
@@ -194,20 +194,6 @@ def _describe(batches: Batches, features: np.ndarray, groups: Sequence[Sequence[
                 )
 
 
-class _Incidence:
-    """A sparse matrix of zeros and ones, given as each row's list of columns."""
-
-    def __init__(self, lists: pa.Array | pa.ChunkedArray, width: int) -> None:
-        self.rows, self.columns = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
-        self.height, self.width = len(lists), width
-
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, weights[self.columns], self.height)
-
-    def column_sums(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, values[self.rows], self.width)
-
-
 def _fit(
     texts: pa.Table, pairs: pa.Table, evidence: np.ndarray, settings: ToxicitySettings
 ) -> tuple[np.ndarray, float]:
@@ -217,7 +203,7 @@ def _fit(
     """
     strength = np.repeat(1 - settings.min_evidence / (evidence + 1), 2)
     present, original, swapped = (
-        _Incidence(lists, len(strength)) for lists in (texts["present"], pairs["present"], pairs["swapped"])
+        Incidence(lists, len(strength)) for lists in (texts["present"], pairs["present"], pairs["swapped"])
     )
     labels, counts, pair_counts = texts["label"].to_numpy(), texts["count"].to_numpy(), pairs["count"].to_numpy()
 
@@ -233,10 +219,10 @@ def _fit(
         gradient = np.append(errors.sum(), 2 * strength * roots * slopes)
         return loss + settings.sparsity * point @ point, gradient + 2 * settings.sparsity * point
 
-    point = minimise(objective, np.append(0.0, np.full(len(strength), 0.3)), max_steps=500)
+    point = minimise(objective, np.append(0.0, np.full(len(strength), 0.3)))
     return strength * point[1:] ** 2, float(point[0])
 
 
 def _score(texts: list[str], model: ToxicityModel) -> pa.Array:
-    present = _Incidence(_present(*_features(texts), model.features, len(texts)), len(model.weights))
+    present = Incidence(_present(*_features(texts), model.features, len(texts)), len(model.weights))
     return pa.array(sigmoid(model.bias + present.times(model.weights)))

@@ -2,13 +2,19 @@
 
 from collections import deque
 from collections.abc import Callable
+from copy import copy
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.errors import ConvergenceError
 from turnout.llm.text import whole_text
 
+MAX_STEPS = 100_000
+
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
@@ -39,11 +45,35 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
-def minimise(objective: Objective, point: np.ndarray, max_steps: int, tolerance: float = 1e-7) -> np.ndarray:
-    """Limited-memory BFGS with backtracking. ``objective`` gives the value and the gradient at a point."""
+class Incidence:
+    """A sparse matrix of zeros and ones, given as each row's list of columns."""
+
+    def __init__(self, lists: pa.Array | pa.ChunkedArray, width: int) -> None:
+        self.rows, self.columns = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
+        self.height, self.width = len(lists), width
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, weights[self.columns], self.height)
+
+    def column_sums(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, values[self.rows], self.width)
+
+    def without_empty_columns(self) -> tuple[np.ndarray, "Incidence"]:
+        """The columns that hold a one, and the matrix of those alone."""
+        narrow = copy(self)
+        used, narrow.columns = np.unique(self.columns, return_inverse=True)
+        narrow.width = len(used)
+        return used, narrow
+
+
+def minimise(objective: Objective, point: np.ndarray, tolerance: float = 1e-7) -> np.ndarray:
+    """Limited-memory BFGS with backtracking. ``objective`` gives the value and the gradient at a point.
+
+    It ends when a step gains less than ``tolerance`` of the value, and fails rather than return a point short of that.
+    """
     value, gradient = objective(point)
     history = deque(maxlen=12)
-    for _ in range(max_steps):
+    for _ in range(MAX_STEPS):
         move = -_precondition(gradient, history)
         while (trial := objective(point + move))[0] > value + 1e-4 * (gradient @ move) and np.abs(move).max() > 1e-12:
             move = move / 2
@@ -51,8 +81,8 @@ def minimise(objective: Objective, point: np.ndarray, max_steps: int, tolerance:
             history.append((move, trial[1] - gradient))
         gain, point, (value, gradient) = value - trial[0], point + move, trial
         if gain <= tolerance * max(1.0, abs(value)):
-            break
-    return point
+            return point
+    raise ConvergenceError(f"the fit did not settle in {MAX_STEPS} steps")
 
 
 def _precondition(gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
