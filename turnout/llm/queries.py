@@ -5,15 +5,20 @@ that accuracy can be measured on it. Vocabulary files are taken from the folder
 """
 
 import os
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.errors import SettingsError
+from turnout.llm.alignment import document_alignments
+from turnout.llm.divergence import audit_sources
 from turnout.llm.embedding_dedup import near_duplicate_vectors
 from turnout.llm.languages import LanguageModel, identify_languages, train_languages
 from turnout.llm.mixing import Mix, plan_mix
+from turnout.llm.personal_data import find_personal_data, train_personal_data
+from turnout.llm.personal_patterns import BASE_KINDS
 from turnout.llm.piece_model import PieceModel
 from turnout.llm.quality import quality_score, train_quality
 from turnout.llm.secret_scan import BASE_RULES, find_secrets
@@ -21,6 +26,7 @@ from turnout.llm.sentence_pieces import encode_pieces
 from turnout.llm.simhash import near_duplicate_groups
 from turnout.llm.text import ready_for_tasks, whole_text
 from turnout.llm.token_ids import Vocabulary, as_32_bits, write_token_records
+from turnout.llm.tokenizer_pair import TokenizerPair
 from turnout.llm.toxicity import toxicity_score, train_toxicity
 from turnout.llm.training import labelled_sample
 from turnout.llm.voronoi_join import quantise, top_k_join
@@ -28,6 +34,7 @@ from turnout.scale.workspace import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 RECORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 END_ID = 1
 SOURCE_MIX = Mix(weights=(5, 2, 1), volume=1.0, max_epochs=3)
 MAX_TOXICITY_EXAMPLES = 50_000
@@ -121,20 +128,26 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``; for the kinds without a checksum, counts and a digest."""
     found = read_documents(spark, folder).select("doc_id", find_secrets("text").alias("found"))
     kinds = [rule.kind for rule in BASE_RULES]
+    return _span_digests(found, F.filter("found", lambda span: span["kind"].isin(*kinds)), kinds)
 
-    def of_kind(*wanted: str) -> Column:
-        return F.filter("found", lambda span: span["kind"].isin(*wanted))
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``; for the spans that are certain, counts and a digest."""
+    docs = read_documents(spark, folder)
+    found = docs.select("doc_id", find_personal_data("text", train_personal_data(docs)).alias("found"))
+    return _span_digests(found, F.filter("found", lambda span: span["certain"]), BASE_KINDS)
+
+
+def _span_digests(found: DataFrame, base: Column, kinds: Sequence[str]) -> DataFrame:
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(spans: Column | str) -> Column:
         entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
         return F.array_join(entries, ",")
 
-    return found.select(
-        "doc_id",
-        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
-        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
-        listed("found").alias("spans"),
-    )
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, kinds), digest, listed("found").alias("spans"))
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,3 +167,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the training mix takes."""
     plan = plan_mix(read_documents(spark, folder), SOURCE_MIX)
     return plan.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language and source: how far it is from each other source, and the 200 terms that it overuses the most."""
+    return audit_sources(read_documents(spark, folder))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual their links are in the corpus."""
+    pair = TokenizerPair.load(tokenizer_path(BYTE_VOCABULARY, tokenizers), tokenizer_path(PIECE_MODEL, tokenizers))
+    return document_alignments(read_documents(spark, folder), pair)
