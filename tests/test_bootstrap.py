@@ -7,7 +7,7 @@ import pytest
 
 from tests.building import by_id, chain, modelled, table
 from turnout.errors import ResamplingError
-from turnout.model import bootstrap, lanes
+from turnout.model import bootstrap, knots, lanes
 from turnout.model.bootstrap import bootstrap_weights
 from turnout.model.design import BASE_MODEL
 from turnout.model.totals import require_every_level, resampled_totals
@@ -109,6 +109,31 @@ def test_any_number_of_thin_months_is_hit(spark, small_blocks, thin_months):
         assert all(weights[factor == level].sum(axis=0).min() > 0 for level in set(factor))
 
 
+def test_webs_are_drawn_in_many_tasks_with_the_same_outcome_as_in_one(spark, monkeypatch, request):
+    """Twenty rings, in each of which every room and every month has two sessions."""
+    rooms = [f"r{ring}-{step // 2}" for ring in range(20) for step in range(14)]
+    months = [f"m{ring}-{(step + 1) % 14 // 2}" for ring in range(20) for step in range(14)]
+    sessions, resampling = placed(spark, rooms, months), Resampling(20, max_tries=None)
+    in_one = weights_of(bootstrap_weights(sessions, resampling, ["room", "month"]))
+
+    tied = []
+    request.getfixturevalue("as_if_huge")
+    monkeypatch.setattr(knots, "SESSIONS_PER_TASK", 70)
+    monkeypatch.setattr(bootstrap, "tie_knots", lambda *given: tied.append(knots.tie_knots(*given)) or tied[-1])
+    assert (weights_of(bootstrap_weights(sessions, resampling, ["room", "month"])) == in_one).all()
+    places = tied[-1][1].table.selectExpr("web", "spark_partition_id()").distinct().collect()
+    assert len(places) == len(dict(places)) == 20 and len(set(dict(places).values())) == 4
+
+
+@pytest.mark.parametrize("own_months", [True, False])
+def test_resamples_without_any_leeway_are_found(spark, own_months):
+    """Each session is alone in its month or in its room, so the only resample draws every session once."""
+    alone = [str(number) for number in range(300 if own_months else 2_400)]
+    shared = [str(number % 3) for number in range(len(alone))]
+    sessions = placed(spark, shared, alone) if own_months else placed(spark, alone, shared)
+    assert (weights_of(bootstrap_weights(sessions, Resampling(max_tries=400), ["room", "month"])) == 1).all()
+
+
 def test_totals_that_lack_a_level_are_refused(spark):
     weighted = modelled(spark, chain()).selectExpr(
         "*", "array(int(room != '2_Roof'), int(hour_group != 'null')) AS weights"

@@ -47,6 +47,7 @@ def test_a_week_cut_by_the_start_of_the_window_is_not_whole():
         lambda: Resampling(seed=-1),
         lambda: Resampling(fraction=0),
         lambda: Resampling(max_tries=99),
+        lambda: Resampling(fraction=0.5, max_tries=None),
         lambda: BiasRule(low=0.95),
         lambda: RunSettings(RunWindow("20250216"), week_mode="lunar"),
     ],

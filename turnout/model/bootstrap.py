@@ -18,7 +18,7 @@ from turnout.model import lanes
 from turnout.model.design import BASE_MODEL
 from turnout.model.draws import Sampler
 from turnout.model.factors import factor_levels
-from turnout.model.knots import LEAST_INTENSITY, tie_knots
+from turnout.model.knots import Levels, tie_knots, without_knots
 from turnout.model.lanes import Candidate, Lanes
 from turnout.scale.stacking import stack_columns
 from turnout.settings import Resampling
@@ -29,6 +29,8 @@ NAMED_LEVELS = 20
 
 # A level that expects this many draws is missed less than once in 10^21 resamples and needs no help.
 SAFE_DRAWS = 50
+# Under this intensity, resamples of less than full size help no further levels. They may be too small to hold them all.
+LEAST_INTENSITY = 0.05
 
 
 def bootstrap_weights(
@@ -50,14 +52,15 @@ def bootstrap_weights(
         raise _give_up(f"{draws} draws are fewer than the levels of {room}", levels)
 
     sampler_for = partial(Sampler.for_rooms, resampling.seed, draws, census.guarded_rooms, census.in_large_rooms)
-    thin_size = SAFE_DRAWS / max(sampler_for().intensity, LEAST_INTENSITY)
-    if thin := census.levels_between(0, thin_size):
-        sessions, knots = tie_knots(sessions, room, thin, lanes.BLOCK_SESSIONS)
-    else:
-        sessions, knots = sessions.selectExpr("*", "-1L AS _knot"), None
-
-    sampler = sampler_for(knots)
-    laid_out = Lanes.lay_out(sessions, room, census.sessions, census.in_large_rooms > 0, sampler)
+    least_intensity = LEAST_INTENSITY if draws < census.sessions else 0
+    (tied, knots), sampler, thin_size = without_knots(sessions), sampler_for(), 0.0
+    # Helping some levels leaves fewer draws for the others, which may make more of them thin.
+    while census.levels_between(thin_size, thin_size := SAFE_DRAWS / max(sampler.intensity, least_intensity)):
+        thin = census.levels_between(0, thin_size)
+        tied, knots = tie_knots(sessions, room, thin, lanes.BLOCK_SESSIONS, resampling.seed)
+        sampler = sampler_for(knots)
+
+    laid_out = Lanes.lay_out(tied, room, census.sessions, census.in_large_rooms > 0, sampler)
     at_risk = census.at_risk(thin_size, SAFE_DRAWS / sampler.intensity, room)
     watch = None if at_risk is None else Watch.over(laid_out, factors, at_risk)
 
@@ -94,12 +97,12 @@ class Census:
             other_levels={(kind.factor, kind.name): kind.size for kind in kinds if kind.factor != room},
         )
 
-    def levels_between(self, low: float, high: float) -> dict[str, list[str]]:
+    def levels_between(self, low: float, high: float) -> Levels:
         """Per factor but the room, the levels of at least ``low`` and under ``high`` sessions that can be missed."""
         found = {}
         for (factor, level), size in sorted(self.other_levels.items()):
             if low <= size < min(high, self.sessions):
-                found.setdefault(factor, []).append(level)
+                found.setdefault(factor, {})[level] = size
         return found
 
     def at_risk(self, thin_size: float, safe_size: float, room: str) -> Column | None:
@@ -108,7 +111,7 @@ class Census:
         Rooms are among them only if draws are so scarce that even one larger than a block could be missed.
         """
         tests = [
-            (F.col("factor") == factor) & F.col("level_value").isin(levels)
+            (F.col("factor") == factor) & F.col("level_value").isin(*levels)
             for factor, levels in self.levels_between(thin_size, safe_size).items()
         ]
         if self.in_large_rooms and lanes.BLOCK_SESSIONS < safe_size:
@@ -150,13 +153,12 @@ def accept_replicates(laid_out: Lanes, watch: Watch | None, resampling: Resampli
 
     Each pass tries somewhat more candidates than the pass rate so far calls for, so one is usually enough.
     """
-    knots = laid_out.sampler.knots
-    accepted, tried, pass_rate = [], 0, 0.5 if watch or knots else 1.0
-    entries = max(min(lanes.MAX_LANES, laid_out.sampler.free_draws + 1), len(knots.sizes) if knots else 0)
-    at_once = min(CANDIDATES_PER_PASS, math.ceil(ENTRIES_PER_PASS / entries))
-    while len(accepted) < resampling.replicates and tried < resampling.max_tries:
+    accepted, tried, pass_rate = [], 0, 0.5 if watch or laid_out.sampler.knots else 1.0
+    at_once = min(CANDIDATES_PER_PASS, math.ceil(ENTRIES_PER_PASS / min(lanes.MAX_LANES, laid_out.sampler.draws)))
+    max_tries = resampling.max_tries or math.inf
+    while len(accepted) < resampling.replicates and tried < max_tries:
         wanted = math.ceil(1.2 * (resampling.replicates - len(accepted)) / pass_rate) + 4
-        numbers = range(tried, min(tried + min(wanted, at_once), resampling.max_tries))
+        numbers = range(tried, min(tried + min(wanted, at_once), max_tries))
         candidates = laid_out.propose(numbers)
         accepted += watch.complete(candidates) if watch and candidates else candidates
         tried = numbers.stop

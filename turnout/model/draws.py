@@ -12,16 +12,14 @@ exact (Arratia and DeSalvo 2016, "Probabilistic divide-and-conquer"); most candi
 """
 
 import math
-from collections import Counter
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-from turnout.model.knots import Knots
+from turnout.model.knots import Excess, Knots
 
 BISECTIONS = 50
-PILOTED_BISECTIONS = 10
 WEIGHT_TYPE = np.int32
 
 
@@ -29,20 +27,25 @@ WEIGHT_TYPE = np.int32
 class Block:
     """Rooms that are drawn together: the ``sizes`` of their runs of sessions, and which of them are ``guarded``.
 
-    A run that is one of the ``knots`` is guarded in the candidates that hit it, and closed in the others.
+    A run that is one of the ``knots`` has a row of ``hits``, with a column for each candidate that is being drawn. It
+    is guarded in the candidates that hit it, and closed in the others.
     """
 
     number: int
     sizes: np.ndarray
     guarded: np.ndarray
     knots: np.ndarray
+    hits: np.ndarray
 
-    def states(self, hit_knots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which runs are guarded, and which can be drawn at all."""
-        is_knot = self.knots >= 0
-        is_open = ~is_knot
-        is_open[is_knot] = hit_knots[self.knots[is_knot]]
-        return np.where(is_knot, is_open, self.guarded), is_open
+    def states(self, place: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which runs are guarded under the candidate in the given place, and which can be drawn at all."""
+        is_open = ~self.knots
+        is_open[self.knots] = self.hits[:, place]
+        return np.where(self.knots, is_open, self.guarded), is_open
+
+    def guards(self) -> np.ndarray:
+        """How many runs are guarded under each candidate."""
+        return np.count_nonzero(self.guarded & ~self.knots) + np.count_nonzero(self.hits, axis=0)
 
 
 @dataclass
@@ -53,7 +56,6 @@ class Budget:
     draws: int
     exposure: float
     last_block: int
-    hit_knots: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,7 @@ class Sampler:
 
     seed: int
     intensity: float
-    free_draws: int
+    draws: int
     fewest_free: int
     knots: Knots | None
 
@@ -70,54 +72,52 @@ class Sampler:
     def for_rooms(
         cls, seed: int, draws: int, guarded_rooms: Mapping[int, int], other_sessions: int, knots: Knots | None = None
     ) -> "Sampler":
-        """Find the hits per session at which ``draws`` hits are expected. ``guarded_rooms`` counts rooms by size."""
-        split_rooms, split_off = knots.room_sizes() if knots else ([], 0)
-        whole_rooms = Counter(guarded_rooms) - Counter(split_rooms)
-        sizes, counts = np.array(sorted(whole_rooms.items()), np.float64).reshape(-1, 2).T
-        sizes, chances = np.append(sizes, knots.sizes if knots else []), []
-        low, high = 0.0, 1.0
-        for step in range(BISECTIONS):
-            middle = (low + high) / 2
-            if knots and step < PILOTED_BISECTIONS:
-                chances = knots.hit_chances(middle)
-            guarded = (np.append(counts, chances) * sizes / -np.expm1(-middle * sizes)).sum()
-            low, high = (middle, high) if middle * (other_sessions - split_off + guarded) < draws else (low, middle)
-        free_draws = draws - whole_rooms.total()
-        # Six standard deviations above the mean, at the least.
-        most_knots_hit = min(len(chances), math.ceil(sum(chances) + 3 * math.sqrt(len(chances))))
-        return cls(seed, high, free_draws, max(0, free_draws - most_knots_hit), knots)
-
-    def hit_knots(self, candidates: Sequence[int]) -> np.ndarray:
-        """Which knots each candidate hits."""
-        if self.knots is None:
-            return np.zeros((len(candidates), 0), bool)
-        return self.knots.hit(self.intensity, [self._stream(candidate, 0, 1) for candidate in candidates])
-
-    def exposure(self, candidate: int, hit_knots: np.ndarray, block: Block) -> float:
+        """Find the hits per session at which ``draws`` hits are expected. ``guarded_rooms`` counts rooms by size.
+
+        The draws that the knots need are set aside, which lowers the intensity and so makes them need more, until the
+        change is small beside the scatter of the free draws.
+        """
+        spare, set_aside, excess = draws - sum(guarded_rooms.values()), 0.0, Excess()
+        intensity = _intensity(draws, guarded_rooms, other_sessions)
+        while knots:
+            excess = knots.excess(intensity)
+            if not set_aside + math.sqrt(max(1, spare - excess.guards)) / 4 < excess.draws < spare + 1:
+                break
+            set_aside = excess.draws
+            intensity = _intensity(draws - min(set_aside, spare - 0.01), guarded_rooms, other_sessions)
+        # The second bound lies about seven standard deviations under the mean, at the least.
+        fewest_free = max(0, spare - excess.most_guards, int(spare - excess.guards) // 4 - 16)
+        return cls(seed, intensity, draws, fewest_free, knots)
+
+    def for_tasks(self) -> "Sampler":
+        """Without the table of knots, whose hits come to a task with its rows."""
+        return replace(self, knots=None)
+
+    def exposure(self, candidate: int, place: int, block: Block) -> float:
         """A block's total exposure under one candidate."""
-        return self._room_exposure(self._stream(candidate, block.number), block, hit_knots).sum()
+        return self._room_exposure(self._stream(candidate, block.number), block, place).sum()
 
-    def share_out(self, candidate: int, hit_knots: np.ndarray, exposure: np.ndarray) -> np.ndarray | None:
+    def share_out(self, candidate: int, guards: int, exposure: np.ndarray) -> np.ndarray | None:
         """The free draws of each lane, given the lanes' exposure; None if the candidate is turned down."""
         stream = self._stream(candidate)
-        total, free = exposure.sum(), self.free_draws - int(hit_knots.sum())
+        total, free = exposure.sum(), self.draws - guards
         if free < 0:
             return None
         log_chance = free * np.log1p((total - free) / free) - (total - free) if free else -total
         log_chance += _log_peak(free) - _log_peak(self.fewest_free)
         return stream.multinomial(free, exposure / total) if stream.random() < np.exp(log_chance) else None
 
-    def spend(self, budget: Budget, block: Block) -> np.ndarray:
+    def spend(self, budget: Budget, place: int, block: Block) -> np.ndarray:
         """Take a block's share out of its lane's budget, and return how often each of its sessions is drawn."""
         stream = self._stream(budget.candidate, block.number)
-        exposure = self._room_exposure(stream, block, budget.hit_knots)
+        exposure = self._room_exposure(stream, block, place)
         own = exposure.sum()
         share = 1.0 if block.number == budget.last_block else own / max(budget.exposure, own)
         free = stream.binomial(budget.draws, share)
         budget.draws -= free
         budget.exposure -= own
 
-        room_draws = stream.multinomial(free, exposure / own) + block.states(budget.hit_knots)[0]
+        room_draws = stream.multinomial(free, exposure / own) + block.states(place)[0]
         room_starts = np.cumsum(block.sizes) - block.sizes
         offsets = (stream.random(room_draws.sum()) * np.repeat(block.sizes, room_draws)).astype(np.int64)
         hits = np.bincount(np.repeat(room_starts, room_draws) + offsets, minlength=block.sizes.sum())
@@ -126,14 +126,24 @@ class Sampler:
     def _stream(self, *key: int) -> np.random.Generator:
         return np.random.default_rng(np.random.SeedSequence(self.seed, spawn_key=key))
 
-    def _room_exposure(self, stream: np.random.Generator, block: Block, hit_knots: np.ndarray) -> np.ndarray:
+    def _room_exposure(self, stream: np.random.Generator, block: Block, place: int) -> np.ndarray:
         """Always the first use of a block's stream, so that measuring and spending see the same values."""
         full = self.intensity * block.sizes
         wait = -np.log1p(stream.random(len(full)) * np.expm1(-full))
-        guarded, is_open = block.states(hit_knots)
+        guarded, is_open = block.states(place)
         return np.maximum(full * is_open - wait * guarded, np.finfo(np.float64).tiny)
 
 
+def _intensity(draws: float, guarded_rooms: Mapping[int, int], other_sessions: int) -> float:
+    sizes, counts = np.array(sorted(guarded_rooms.items()), np.float64).reshape(-1, 2).T
+    low, high = 0.0, 1.0
+    for _ in range(BISECTIONS):
+        middle = (low + high) / 2
+        guarded = (counts * sizes / -np.expm1(-middle * sizes)).sum()
+        low, high = (middle, high) if middle * (other_sessions + guarded) < draws else (low, middle)
+    return high
+
+
 def _log_peak(count: int) -> float:
     """The log of the highest chance that any Poisson distribution gives to ``count``."""
     return count * math.log(count) - count - math.lgamma(count + 1) if count else 0.0

@@ -1,105 +1,150 @@
 """Make resamples hit thinly used months and time groups, however many there are.
 
 Such levels cut across rooms, so they cannot be guarded one by one as rooms are. The rooms that hold their sessions
-are split into *knots*: the sessions that share a room and the same thin levels. For each resample, a Gibbs sampler
-first settles which knots are hit, given that every one of these rooms and levels is. A knot that is hit is then
+are split into *knots*: the sessions that share a room and the same thin levels. For each resample, it is first settled
+which knots are hit, given that every one of these rooms and levels is (see ``covers``). A knot that is hit is then
 drawn like a guarded room, and the others are not drawn at all.
 
-Every state of the sampler holds every level, so it never fails, and its distribution approaches the exact one
-geometrically. A thin level has few sessions and the calendar bounds their number, so the knots can be collected.
+Knots bear on each other only through a shared room or level. They stay in a table that is split by *web*, a set of
+knots that are connected in that way, and each task draws its own webs. A thin level has few sessions and the calendar
+bounds the number of levels, so a web fits a task.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import count
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnout.scale.joins import lookup_join
+from turnout.model.covers import draw_hits
+from turnout.scale.batches import Batches, to_packed, whole_groups
+from turnout.scale.components import connected_components
+from turnout.scale.joins import is_small, lookup_join, row_bytes
+from turnout.scale.stacking import stack_columns
+from turnout.scale.workspace import checkpoint
 
-SWEEPS = 32
-PILOT_SWEEPS = 4
-PILOT_CHAINS = 32
-LEAST_INTENSITY = 0.05
+SESSIONS_PER_TASK = 2_000
+PILOTS = range(-32, 0)
+
+# Per factor, the number of sessions of some of its levels.
+Levels = Mapping[str, Mapping[str, int]]
+
+
+@dataclass(frozen=True)
+class Excess:
+    """What the thin levels add to the rooms' own needs: ``draws`` and ``guards`` on average, and guards at most."""
+
+    draws: float = 0.0
+    guards: float = 0.0
+    most_guards: int = 0
 
 
 @dataclass(frozen=True)
 class Knots:
-    """Per knot: its ``sizes``, and the numbers from 1 of the room and levels that it ``serves``, or 0 for none.
-
-    The knots of one of the ``teams`` serve nothing in common, so they can be redrawn at the same time.
-    """
-
-    sizes: np.ndarray
-    serves: np.ndarray
-    teams: list[np.ndarray]
-
-    def hit(self, intensity: float, streams: Sequence[np.random.Generator], sweeps: int = SWEEPS) -> np.ndarray:
-        """Which knots are hit, with a row for each random stream."""
-        chances = -np.expm1(-intensity * self.sizes)
-        hit = np.ones((len(chances), len(streams)), np.int8)
-        hits_of_level = np.bincount(self.serves.ravel())[:, None].repeat(len(streams), axis=1)
-        for _ in range(math.ceil(sweeps / max(intensity, LEAST_INTENSITY))):
-            lucky = np.array([stream.random(len(chances)) for stream in streams]).T < chances[:, None]
-            for team in self.teams:
-                hits_of_level[0] = 2
-                only_hit = (hits_of_level[self.serves[team]] == hit[team, None]).any(axis=1)
-                change = (lucky[team] | only_hit) - hit[team]
-                hits_of_level[self.serves[team]] += change[:, None]
-                hit[team] += change
-        return hit.T > 0
-
-    def hit_chances(self, intensity: float) -> np.ndarray:
-        """A rough estimate of each knot's chance to be hit."""
-        return self.hit(intensity, np.random.default_rng(0).spawn(PILOT_CHAINS), PILOT_SWEEPS).mean(axis=0)
-
-    def room_sizes(self) -> tuple[list[int], int]:
-        """The sizes of the guarded rooms that the knots replace, and the sessions that they take from other rooms."""
-        elsewhere, *guarded = np.bincount(self.serves[:, 0], self.sizes).astype(np.int64).tolist()
-        return guarded, elsewhere
+    """A stored ``table`` of ``count`` knots, sorted by web, whose names take ``name_bytes`` in all."""
+
+    table: DataFrame
+    count: int
+    name_bytes: int
+
+    def attach_hits(self, rows: DataFrame, intensity: float, candidates: Sequence[int]) -> DataFrame:
+        """Add ``_hits`` by ``_room`` and ``_knot``: a bit for each candidate, or null outside the knots."""
+        hits = self._drawn(intensity, candidates).select("_room", "_knot", "_hits")
+        small = is_small(self.name_bytes + self.count * (16 + len(candidates) // 8))
+        return lookup_join(rows, hits, ["_room", "_knot"], "left", ["_block"], small=small)
+
+    def excess(self, intensity: float) -> Excess:
+        """Measured on a few trial draws. It bears on how many candidates pass, not on their distribution."""
+        full = f"{intensity!r}D * size"
+        by_room_alone = f"{full} / coalesce(-expm1(-{intensity!r}D * room_size), 1)"
+        rooms = "coalesce(size / room_size, 0)"
+        sums = self._drawn(intensity, PILOTS).selectExpr(
+            f"round(sum(share * {full} / -expm1(-{full}) - {by_room_alone}), 4)",
+            f"round(sum(share - {rooms}), 6)",
+            f"bigint(round(sum(1 - {rooms})))",
+        )
+        return Excess(*sums.first())
+
+    def _drawn(self, intensity: float, candidates: Sequence[int]) -> DataFrame:
+        schema = self.table.selectExpr("*", "binary(NULL) AS _hits", "double(NULL) AS share").schema
+        return self.table.mapInArrow(partial(_draw_webs, intensity=intensity, candidates=np.array(candidates)), schema)
+
+
+def without_knots(sessions: DataFrame) -> tuple[DataFrame, None]:
+    """What ``tie_knots`` gives where no level needs help."""
+    return sessions.selectExpr("*", "-1L AS _knot"), None
 
 
 def tie_knots(
-    sessions: DataFrame, room: str, thin: Mapping[str, Sequence[str]], largest_guarded: int
-) -> tuple[DataFrame, Knots]:
-    """Add ``_knot``, each session's knot or -1, given the ``thin`` levels of each factor."""
-    marks = (F.when(F.col(factor).isin(*levels), F.col(factor)).alias(factor) for factor, levels in thin.items())
-    tied = sessions.withColumn("_tie", F.struct(room, *marks))
-    is_thin, in_room = " OR ".join(f"_tie.{factor} IS NOT NULL" for factor in thin), f"OVER (PARTITION BY _tie.{room})"
+    sessions: DataFrame, room: str, thin: Levels, largest_guarded: int, seed: int
+) -> tuple[DataFrame, Knots | None]:
+    """Add ``_knot``, the number of each session's knot within its room or -1, given the ``thin`` levels."""
+    if _tasks(thin) > 1:
+        thin = _not_hit_through_rooms(sessions, room, thin, largest_guarded)
+    if not thin:
+        return without_knots(sessions)
+    marks = [F.when(F.col(factor).isin(*levels), F.col(factor).cast("string")) for factor, levels in thin.items()]
+    tied = sessions.withColumn("_tie", F.struct(room, *(mark.alias(f) for f, mark in zip(thin, marks, strict=True))))
+    is_thin, in_room = F.expr(" OR ".join(f"_tie.{f} IS NOT NULL" for f in thin)), Window.partitionBy(f"_tie.{room}")
+    room_size = F.sum("count").over(in_room)
     found = (
         tied.groupBy("_tie")
         .count()
-        .selectExpr(
-            "*", f"bool_or({is_thin}) {in_room} AS touched", f"sum(count) {in_room} <= {largest_guarded} AS guarded"
+        .select(
+            "_tie",
+            F.col(f"_tie.{room}").alias("_room"),
+            F.row_number().over(in_room.orderBy("_tie")).cast("long").alias("_knot"),
+            F.col("count").alias("size"),
+            F.when(room_size <= largest_guarded, room_size).alias("room_size"),
+            F.bool_or(is_thin).over(in_room).alias("touched"),
         )
-        .where(f"{is_thin} OR touched AND guarded")
-        .select("_tie", "_tie.*", "count", "guarded")
-        .toArrow()
-        .sort_by([(factor, "ascending") for factor in (room, *thin)])
+        .where(is_thin | F.expr("touched AND room_size IS NOT NULL"))
+        .withColumn("key", F.xxhash64(F.lit(str(seed)), "_room", "_knot"))
+        .withColumn("serves", F.array(F.expr("nvl2(room_size, string(_room), NULL)"), *(f"_tie.{f}" for f in thin)))
     )
-    serves, numbered = [], 0
-    for levels in (pc.if_else(found["guarded"], found[room], None), *(found[factor] for factor in thin)):
-        coded = levels.combine_chunks().dictionary_encode()
-        serves.append(pc.add(coded.indices, numbered + 1).fill_null(0).to_numpy())
-        numbered += len(coded.dictionary)
-    serves = np.column_stack(serves)
-
-    numbers = sessions.sparkSession.createDataFrame(pa.table({"_tie": found["_tie"], "_knot": np.arange(len(serves))}))
-    knotted = lookup_join(tied, numbers, ["_tie"], "left").selectExpr(*sessions.columns, "coalesce(_knot, -1) AS _knot")
-    return knotted, Knots(found["count"].to_numpy(), serves, _teams(serves))
-
-
-def _teams(serves: np.ndarray) -> list[np.ndarray]:
-    """Put each knot in the first team that serves none of its levels yet."""
-    serving, team_of = [set() for _ in range(serves.max() + 1)], []
-    for levels in serves.tolist():
-        rivals = [serving[level] for level in levels if level]
-        team_of.append(next(team for team in count() if not any(team in teams for teams in rivals)))
-        for teams in rivals:
-            teams.add(team_of[-1])
-    return np.split(np.argsort(team_of, kind="stable"), np.cumsum(np.bincount(team_of))[:-1])
+    table = checkpoint(_split_by_web(found, _tasks(thin)).sortWithinPartitions("web", "_room", "_knot"))
+    numbers = table.select("_tie", "_knot")
+    knots = Knots(table.drop("_tie"), *table.selectExpr("count(*)", f"sum({row_bytes(numbers)})").first())
+    knotted = lookup_join(tied, numbers, ["_tie"], "left", small=is_small(knots.name_bytes))
+    return knotted.selectExpr(*sessions.columns, "coalesce(_knot, -1) AS _knot"), knots
+
+
+def _tasks(thin: Levels) -> int:
+    return math.ceil(sum(sum(sizes.values()) for sizes in thin.values()) / SESSIONS_PER_TASK)
+
+
+def _not_hit_through_rooms(sessions: DataFrame, room: str, thin: Levels, largest_guarded: int) -> Levels:
+    """Leave out the levels that hold a whole guarded room, and so cannot be missed."""
+    only_levels = (F.expr(f"IF(min({factor}) = max({factor}), min({factor}), NULL) AS {factor}") for factor in thin)
+    rooms = sessions.groupBy(room).agg(F.count("*").alias("_size"), *only_levels).where(f"_size <= {largest_guarded}")
+    sure = set(map(tuple, stack_columns(rooms, list(thin), "factor", "level_value").distinct().collect()))
+    left = {f: {level: size for level, size in sizes.items() if (f, level) not in sure} for f, sizes in thin.items()}
+    return {factor: sizes for factor, sizes in left.items() if sizes}
+
+
+def _split_by_web(knots: DataFrame, tasks: int) -> DataFrame:
+    """Knots that one task can take need no search, as a task finds the connected sets among its own."""
+    if tasks == 1:
+        return knots.selectExpr("*", "0L AS web").repartition(1)
+    levels = "array_compact(transform(serves, (level, factor) -> nvl2(level, xxhash64(factor, level), NULL)))"
+    knots = checkpoint(knots).withColumn("node", F.expr(f"{levels}[0]"))
+    webs = checkpoint(connected_components(knots.selectExpr("node", f"explode({levels})")).toDF("node", "web"))
+    return lookup_join(knots, webs, ["node"], "inner", ["key"]).drop("node").repartition(tasks, "web")
+
+
+def _draw_webs(batches: Batches, intensity: float, candidates: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for knots in whole_groups(batches, ["web"]):
+        serves, numbered = [], 0
+        for factor in range(len(knots["serves"][0])):
+            coded = pc.list_element(knots["serves"], factor).dictionary_encode()
+            serves.append(pc.add(coded.indices, numbered + 1).fill_null(0).to_numpy())
+            numbered += len(coded.dictionary)
+        chances = -np.expm1(-intensity * knots["size"].to_numpy())
+        hits = draw_hits(knots["key"].to_numpy(), chances, np.column_stack(serves), candidates)
+        drawn = knots.append_column("_hits", to_packed(np.packbits(hits, axis=1)))
+        yield drawn.append_column("share", pa.array(hits.mean(axis=1)))

@@ -27,7 +27,7 @@ BLOCK_SESSIONS = 4_096
 MAX_LANES = 16_384
 
 LAYOUT = ("_lane", "_block", "_room", "_knot", "_guarded")
-LANE_EXPOSURE = declare(lane=LONG, last_block=LONG, exposure=DOUBLES)
+LANE_EXPOSURE = declare(lane=LONG, last_block=LONG, exposure=DOUBLES, guards=ArrayType(LONG))
 
 
 @dataclass(frozen=True)
@@ -39,11 +39,10 @@ class Candidate:
     draws: np.ndarray
     exposure: np.ndarray
     last_block: np.ndarray
-    hit_knots: np.ndarray
 
     def budget(self, lane: int) -> Budget:
         place = np.searchsorted(self.lanes, lane)
-        return Budget(self.number, self.draws[place], self.exposure[place], self.last_block[place], self.hit_knots)
+        return Budget(self.number, self.draws[place], self.exposure[place], self.last_block[place])
 
 
 @dataclass(frozen=True)
@@ -75,29 +74,31 @@ class Lanes:
 
     def propose(self, numbers: Sequence[int]) -> list[Candidate]:
         """Measure the lanes' exposure under each candidate, and share out the draws of those that pass."""
-        sampler = self.sampler
-        trials = list(zip(numbers, sampler.hit_knots(numbers), strict=True))
+        sampler = self.sampler.for_tasks()
 
         def measure(batches: Batches) -> Iterator[pa.RecordBatch]:
             for lane, blocks in _walk(batches):
-                exposure = np.zeros((1, len(numbers)))
+                exposure, guards = np.zeros((1, len(numbers))), np.zeros((1, len(numbers)), np.int64)
                 for rooms in blocks:
-                    block = _block(rooms, rooms["count"].to_numpy())
-                    exposure += [sampler.exposure(*trial, block) for trial in trials]
-                yield pa.record_batch({"lane": [lane], "last_block": [block.number], "exposure": to_arrays(exposure)})
+                    block = _block(rooms, rooms["count"].to_numpy(), len(numbers))
+                    exposure += [sampler.exposure(number, place, block) for place, number in enumerate(numbers)]
+                    guards += block.guards()
+                sums = {"exposure": to_arrays(exposure), "guards": to_arrays(guards)}
+                yield pa.record_batch({"lane": [lane], "last_block": [block.number], **sums})
 
-        room_sizes = self._in_order(self.sessions.groupBy(*LAYOUT).count())
+        room_sizes = self._in_order(self.sessions.groupBy(*LAYOUT).count(), numbers)
         measured = room_sizes.mapInArrow(measure, LANE_EXPOSURE).toArrow().sort_by("lane")
         lanes, last_block = measured["lane"].to_numpy(), measured["last_block"].to_numpy()
+        exposures, guards = to_matrix(measured["exposure"]).T.copy(), to_matrix(measured["guards"]).sum(axis=0)
         return [
-            Candidate(number, lanes, draws, exposure, last_block, hit_knots)
-            for (number, hit_knots), exposure in zip(trials, to_matrix(measured["exposure"]).T.copy(), strict=True)
-            if (draws := sampler.share_out(number, hit_knots, exposure)) is not None
+            Candidate(number, lanes, draws, exposure, last_block)
+            for number, guarded, exposure in zip(numbers, guards.tolist(), exposures, strict=True)
+            if (draws := sampler.share_out(number, guarded, exposure)) is not None
         ]
 
     def draw(self, candidates: Sequence[Candidate], packed: bool = False) -> DataFrame:
         """The sessions with their ``weights`` under each candidate."""
-        sampler = self.sampler
+        sampler = self.sampler.for_tasks()
         encode, weights_type = (to_packed, PACKED) if packed else (to_arrays, ArrayType(INT))
         columns = [column for column in self.sessions.columns if column not in LAYOUT]
 
@@ -106,20 +107,29 @@ class Lanes:
                 budgets = [candidate.budget(lane) for candidate in candidates]
                 for rows in blocks:
                     starts = run_starts(rows, ["_room", "_knot"])
-                    block = _block(rows.select(LAYOUT).take(starts), np.diff(starts, append=rows.num_rows))
-                    weights = np.array([sampler.spend(budget, block) for budget in budgets])
+                    runs = rows.select([*LAYOUT, "_hits"]).take(starts)
+                    block = _block(runs, np.diff(starts, append=rows.num_rows), len(budgets))
+                    weights = np.array([sampler.spend(budget, place, block) for place, budget in enumerate(budgets)])
                     yield rows.select(columns).append_column("weights", encode(weights.T))
 
         schema = declare(pick(self.sessions.schema, columns), weights=weights_type)
-        return self._in_order(self.sessions, "session_id").mapInArrow(weigh, schema)
+        numbers = [candidate.number for candidate in candidates]
+        return self._in_order(self.sessions, numbers, "session_id").mapInArrow(weigh, schema)
 
-    def _in_order(self, rows: DataFrame, *within_room: str) -> DataFrame:
+    def _in_order(self, rows: DataFrame, numbers: Sequence[int], *within_room: str) -> DataFrame:
+        if knots := self.sampler.knots:
+            rows = knots.attach_hits(rows, self.sampler.intensity, numbers)
+        else:
+            rows = rows.selectExpr("*", "binary(NULL) AS _hits")
         by_lane = rows.repartitionById(self.tasks, F.expr("int(_lane)"))
         return by_lane.sortWithinPartitions("_lane", "_block", "_room", "_knot", *within_room)
 
 
-def _block(runs: pa.RecordBatch, sizes: np.ndarray) -> Block:
-    return Block(runs["_block"][0].as_py(), sizes, np.asarray(runs["_guarded"]), runs["_knot"].to_numpy())
+def _block(runs: pa.RecordBatch, sizes: np.ndarray, candidates: int) -> Block:
+    knots, hits = np.asarray(runs["_hits"].is_valid()), np.zeros((0, candidates), np.uint8)
+    if knots.any():
+        hits = np.unpackbits(to_matrix(runs["_hits"].drop_null(), np.uint8), axis=1, count=candidates)
+    return Block(runs["_block"][0].as_py(), sizes, np.asarray(runs["_guarded"]), knots, hits)
 
 
 def _walk(batches: Batches) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:

@@ -29,7 +29,12 @@ def bootstrap_weights(spark: SparkSession, folder: str, settings: RunSettings =
 def bootstrap_weights_many_rare_rooms(
     spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN
 ) -> DataFrame:
-    """The same with the sessions at outside venues, most of which are rooms that are used only once or twice."""
+    """The same with the sessions at outside venues, most of which are rooms that are used only once or twice.
+
+    Full-size resamples are drawn without any limit on the tries, however many levels are rare.
+    """
+    if settings.resampling.fraction == 1:
+        settings = replace(settings, resampling=replace(settings.resampling, max_tries=None))
     data = DataFolder(spark, folder)
     schedule = with_bookings(data.schedule(), data.read("popup_sessions"))
     return _weights_by_iteration(select_model_input(schedule, data.controls(), settings).sessions, settings)

@@ -114,18 +114,24 @@ class VoteRule:
 
 @dataclass(frozen=True)
 class Resampling:
-    """``replicates`` resamples, each of ``int(sessions * fraction)`` draws, out of at most ``max_tries`` tries."""
+    """``replicates`` resamples, each of ``int(sessions * fraction)`` draws, out of at most ``max_tries`` tries.
+
+    Full-size resamples can always hold every level, so their ``max_tries`` may be None, for no limit.
+    """
 
     replicates: int = 100
     seed: int = 42
     fraction: float = 1.0
-    max_tries: int = 20_000
+    max_tries: int | None = 20_000
 
     def __post_init__(self) -> None:
         _require(_is_count(self.replicates), "the number of resamples must be a positive integer")
         _require(_is_count(self.seed, least=0), "the seed must be an integer of 0 or more")
         _require(0 < self.fraction <= 1, "the resample size must be a fraction above 0 and at most 1")
-        _require(_is_count(self.max_tries, least=self.replicates), "max_tries cannot be less than the resamples wanted")
+        if self.max_tries is None:
+            _require(self.fraction == 1, "only full-size resamples can do without max_tries")
+        else:
+            _require(_is_count(self.max_tries, least=self.replicates), "max_tries cannot be less than the resamples")
 
 
 @dataclass(frozen=True)
