@@ -97,6 +97,26 @@ def test_a_late_older_version_does_not_displace_a_newer_one(spark, tmp_path):
     assert by_id(table.read(), "update_id") == {"a": 1, "b": None, "c": 3}
 
 
+@pytest.mark.parametrize("job", ["schedule", "totals"])
+def test_a_batch_with_a_hundredth_of_the_keys_writes_only_its_own_rows(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr("turnout.scale.workspace.MAX_TASK_ROWS", 500)
+    inbox, start = Inbox(spark, tmp_path, SESSION_UPDATES), frame(spark, [session(str(n)) for n in range(2_000)])
+    totals = WeeklyTotals(spark, inbox.output)
+    table = open_schedule(start, inbox.output) if job == "schedule" else totals.ledger
+    if job == "totals":
+        totals.open(start)
+    for minute in (1, 2):
+        before = set(table.storage.snapshot().parts.values())
+        inbox.deliver(*(update(n + minute, minute, str(n), head_count=10.0 + minute) for n in range(0, 2_000, 100)))
+        if job == "schedule":
+            upsert_sessions(inbox.stream(), inbox.output, inbox.progress).awaitTermination()
+        else:
+            track_weekly_volume(start, inbox.stream(), inbox.output, inbox.progress).awaitTermination()
+            assert totals.read().collect() == [(1, "202503", 2_000, 20_000 + 20 * minute)]
+        assert table.storage.read(set(table.storage.snapshot().parts.values()) - before).count() == 20
+        assert table.read().selectExpr("count(*)", "sum(head_count)").first() == (2_000, 20_000 + 20 * minute)
+
+
 def test_sessions_of_any_date_are_prepared_once_across_restarts(spark, tmp_path, as_if_huge):
     inbox = Inbox(spark, tmp_path, SCHEDULE)
     steering = controls(spark, catalog=[("Barred", False)], rules=[("instructor", "^tba$")])

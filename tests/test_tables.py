@@ -9,10 +9,12 @@ from tests.building import by_id, frame, report_row, session, table, update, wri
 from turnout import schemas
 from turnout.errors import ConcurrentWriteError, MissingTableError, SchemaError
 from turnout.plans.ingest import merge_session_updates, open_schedule
+from turnout.scale.joins import split_by_keys
 from turnout.sources.report_store import ReportStore
-from turnout.sources.schedule import schedule_table
+from turnout.sources.schedule import as_versions, schedule_table
 from turnout.sources.snapshots import SnapshotTable
 from turnout.sources.tables import read_table
+from turnout.sources.upserts import FOLD_SHARE, UpsertTable
 
 NUMBERS = schemas.declare(n=schemas.LONG)
 
@@ -115,3 +117,41 @@ def test_an_upsert_rewrites_only_its_parts_and_reads_stay_plain_scans(spark, tmp
     assert len(before) == 4 and len(before.items() & merged.storage.snapshot().parts.items()) == 3
     assert "Exchange" not in merged.read()._jdf.queryExecution().executedPlan().toString()
     assert by_id(merged.read(), "update_id") == dict.fromkeys(map(str, range(400))) | {"7": 1}
+
+
+def test_streamed_changes_are_layered_folded_by_size_and_compacted(spark, tmp_path):
+    storage = SnapshotTable(spark, str(tmp_path), schemas.declare(id=schemas.LONG, version=schemas.LONG))
+    versions, wanted, depths = UpsertTable(storage, ("id",), ("version",)), dict.fromkeys(range(1_000), 5), []
+    versions.replace(spark.range(1_000).selectExpr("id", "5L AS version"))
+    for first, last, version in [(950, 1_050, 7), (990, 1_000, 6), (0, 2, 1), (1, 4, 9), (900, 1_100, 6), (0, 1, 8)]:
+        versions.upsert(spark.range(first, last).selectExpr("id", f"{version}L AS version"), FOLD_SHARE)
+        wanted |= {key: max(version, wanted.get(key, 0)) for key in range(first, last)}
+        assert by_id(versions.read(), "version", key="id") == wanted
+        depths.append(len(storage.snapshot().parts))
+    assert depths == [2, 3, 4, 3, 1, 2] and storage.snapshot().notes["layer_rows"] == {"0": 1_100, "0+": 1}
+    versions.compact()
+    assert list(storage.snapshot().parts) == ["0"] and by_id(versions.read(), "version", key="id") == wanted
+
+
+def test_a_filter_does_not_bring_back_a_version_that_a_pending_change_replaced(spark, tmp_path):
+    schedule = open_schedule(frame(spark, [session(str(number)) for number in range(20)]), str(tmp_path))
+    schedule.upsert(as_versions(frame(spark, [update(1, 0, "7", branch_id=2)], schemas.SESSION_UPDATES)), FOLD_SHARE)
+    assert list(schedule.storage.snapshot().parts) == ["0", "0+"]
+    assert schedule.read().where("branch_id = 1").count() == 19
+
+
+def test_a_bounded_filter_keeps_most_rows_out_of_any_shuffle(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr("turnout.scale.joins.FILTER_WORDS", 64)
+    contested, settled = split_by_keys(spark.range(10_000), spark.range(0, 10_000, 100), ["id"])
+    assert {*range(0, 10_000, 100)} <= {row.id for row in contested.collect()}
+    assert 9_800 < settled.count() == 10_000 - contested.count()
+    assert "Exchange hashpartitioning(id" not in settled._jdf.queryExecution().executedPlan().toString()
+
+
+def test_appended_parts_stay_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("turnout.sources.snapshots.MERGED_PARTS", 2)
+    numbers, parts = SnapshotTable(spark, str(tmp_path), NUMBERS), []
+    for number in range(5):
+        numbers.append(table(spark, "n long", (number,)))
+        parts.append(len(numbers.snapshot().parts))
+    assert parts == [1, 1, 2, 1, 2] and sorted(numbers.read().collect()) == [(number,) for number in range(5)]

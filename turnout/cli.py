@@ -162,7 +162,7 @@ def merge_updates(spark: SparkSession, args: Arguments) -> None:
 
 @command("table")
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Deal the schedule table into as many parts as its size calls for."""
+    """Fold streamed changes into the schedule table, and deal it into as many parts as its size calls for."""
     schedule_table(spark, args.table).compact()
 
 

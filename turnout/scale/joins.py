@@ -10,6 +10,7 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SALT = 20_000
 MAX_SALTS = 4_096
 SALTED_KEYS = 10_000
+FILTER_WORDS = 1 << 19
 
 
 def lookup_join(
@@ -32,6 +33,21 @@ def lookup_join(
     return salted_join(rows, lookup, keys, how, spread_by, key_counts)
 
 
+def split_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``others``, and those whose key surely does not. No row is shuffled.
+
+    The keys go into a Bloom filter of ``FILTER_WORDS`` words, which bounds the broadcast whatever their number. It lets
+    under 1% of the other rows through for a million keys, and about 7% for five million.
+    """
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod(shiftright({digest}, 12), {FILTER_WORDS})")
+    bits = f"(shiftleft(1L, int({digest} & 63)) | shiftleft(1L, int(shiftright({digest}, 6) & 63)))"
+    bloom_filter = others.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(bloom_filter), "_word", "left")
+    may_occur = F.expr(f"(_bits & {bits}) <=> {bits}")
+    return probed.where(may_occur).select(*rows.columns), probed.where(~may_occur).select(*rows.columns)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows``, measured from the data, stay within ``BROADCAST_BYTES``. Arrays and maps are not covered."""
     return is_small(rows.selectExpr(f"sum({row_bytes(rows)})").first()[0])

@@ -15,6 +15,7 @@ import logging
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,6 +26,9 @@ from turnout.sources.tables import check_schema, empty_table
 
 log = logging.getLogger(__name__)
 
+APPENDS = "appends"
+MERGED_PARTS = 16
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -90,9 +94,15 @@ class SnapshotTable:
         self.commit(self.snapshot(), self.stage(rows, split_by), notes or {})
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows as one more part."""
+        """Add rows as one more part. Each ``MERGED_PARTS`` parts of equally many appends become one, to stay few."""
         base = self.snapshot()
-        self.commit(base, base.parts | self.stage(rows), base.notes)
+        appends, names = base.notes.get(APPENDS, 0) + 1, list(base.parts)
+        carries = next(power for power in count() if appends % MERGED_PARTS ** (power + 1))
+        kept = {name: base.parts[name] for name in names[: len(names) - carries * (MERGED_PARTS - 1)]}
+        if carries:
+            merged = self.read(folder for name, folder in base.parts.items() if name not in kept)
+            rows = merged.unionByName(rows.selectExpr(*self.schema.names))
+        self.commit(base, kept | self.stage(rows), base.notes | {APPENDS: appends})
 
     def unused_paths(self) -> list[str]:
         """Earlier commits, and the folders of replaced parts and stopped writes. Ask only while no job is writing."""

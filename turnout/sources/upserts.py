@@ -1,27 +1,32 @@
 """Tables that hold the newest version of each key."""
 
+from collections.abc import Container
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.scale.joins import split_by_keys
 from turnout.scale.ranking import latest_versions
 from turnout.scale.workspace import checkpoint, task_count
 from turnout.sources.snapshots import Snapshot, SnapshotTable
 
 PART_COUNT = "part_count"
-ROWS_ADDED = "rows_added"
+LAYER_ROWS = "layer_rows"
 
 # A table is dealt anew once it may have grown to need this many times its parts.
 OUTGROWN = 4
+# Changes are folded into the layer beneath them once they reach this share of its rows.
+FOLD_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table split into parts by a hash of its key.
+    """A table split into parts by a hash of its key. Part ``7`` may have layers of changes, ``7+`` and ``7++``, on it.
 
-    An upsert rewrites the parts that its keys fall into and no others, so a read is always a plain scan. Because
-    the version decides and arrival does not, batches can come in any order and any number of times.
+    Each layer is several times smaller than the one beneath. So a part has few of them, and a row is rewritten only a
+    few times for each, however large the table. Because the version decides and arrival does not, batches can come in
+    any order and any number of times.
     """
 
     storage: SnapshotTable
@@ -32,41 +37,76 @@ class UpsertTable:
         return self.storage.exists()
 
     def read(self) -> DataFrame:
-        """One row per key."""
-        return self.storage.read()
+        """One row per key. Only the changes and the few rows that they may replace are shuffled."""
+        layers = self.storage.snapshot().parts
+        base = self.storage.read(folder for name, folder in layers.items() if "+" not in name)
+        if not (folders := [folder for name, folder in layers.items() if "+" in name]):
+            return base
+        changes = self.storage.read(folders)
+        contested, settled = split_by_keys(base, changes, self.key)
+        return settled.unionByName(self.newest(contested.unionByName(changes)))
+
+    def newest(self, versions: DataFrame) -> DataFrame:
+        """The winning version of each key."""
+        return latest_versions(versions, self.key, self.version)
 
     def replace(self, rows: DataFrame) -> None:
         """Start over from ``rows``, which have one row per key and are read twice."""
         self._commit(self.staged(Snapshot(self.storage.snapshot().version), rows))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Add versions, any number of them for one key."""
-        self._commit(self.staged(self.storage.snapshot(), checkpoint(latest_versions(rows, self.key, self.version))))
+    def upsert(self, rows: DataFrame, fold_share: float = 0) -> None:
+        """Add versions, any number of them for one key.
+
+        By default the parts that they fall into are rewritten, which suits one large batch and leaves reads a plain
+        scan. A stream passes ``FOLD_SHARE``, so that what it writes follows the size of its batches.
+        """
+        self._commit(self.staged(self.storage.snapshot(), checkpoint(self.newest(rows)), fold_share))
 
     def compact(self) -> None:
-        """Deal the table into as many parts as its present size calls for."""
+        """Fold in all changes, and deal the table into as many parts as its present size calls for."""
         self.storage.require()
-        base = self.storage.snapshot()
-        self._commit(self.staged(Snapshot(base.version), self.storage.read(base.parts.values())))
-
-    def staged(self, base: Snapshot, rows: DataFrame) -> Snapshot:
-        """Write the parts that ``rows``, one per key, change. Returns ``base`` with them in place, uncommitted."""
-        parts = base.notes.get(PART_COUNT, 0)
-        added, touched = rows.select(F.count("*"), F.collect_set(self._part(parts or 1).cast("string"))).first()
-        added += base.notes.get(ROWS_ADDED, 0)
-        if (needed := task_count(rows.sparkSession, added)) >= OUTGROWN * parts:
-            parts, touched = needed, list(base.parts)
-        kept = {name: base.parts[name] for name in sorted(base.parts.keys() - touched)}
-        held = self.storage.read(folder for name, folder in base.parts.items() if name not in kept)
+        self._commit(self.staged(Snapshot(self.storage.snapshot().version), self.read()))
+
+    def staged(self, base: Snapshot, rows: DataFrame, fold_share: float = 0) -> Snapshot:
+        """Write ``rows``, one per key, with the layers they fold into. Returns ``base`` as it then is, uncommitted."""
+        parts, sizes, kept = base.notes.get(PART_COUNT, 0), base.notes.get(LAYER_ROWS, {}), dict(base.parts)
+        new_sizes = self._sizes(rows, parts or 1)
+        total = sum(sizes.values()) + sum(new_sizes.values())
+        if (needed := task_count(rows.sparkSession, total)) >= OUTGROWN * parts:
+            parts, kept, new_sizes = needed, {}, {str(part): total // needed for part in range(needed)}
+        for part in new_sizes:
+            while part in kept and new_sizes[part] >= fold_share * sizes.get(top := _next_layer(part, kept)[:-1], 0):
+                new_sizes[part] += sizes.get(top, 0)
+                del kept[top]
+        folded = base.parts.keys() - kept.keys()
+        held = self.storage.read(base.parts[name] for name in sorted(folded))
 
         versions = held.unionByName(rows.selectExpr(*held.columns))
         dealt = versions.withColumn("_part", self._part(parts)).repartitionById(parts, "_part")
-        merged = latest_versions(dealt, ["_part", *self.key], self.version) if base.parts else dealt
+        merged = latest_versions(dealt, ["_part", *self.key], self.version) if folded else dealt
         written = self.storage.stage(merged, split_by="_part")
-        return replace(base, parts=kept | written, notes={PART_COUNT: parts, ROWS_ADDED: added})
+        if fold_share and (rebuilt := folded & written.keys()):
+            new_sizes |= self._sizes(self.storage.read(written[part] for part in rebuilt), parts)
+        names = {_next_layer(part, kept): part for part in written}
+        sizes = {name: sizes.get(name, 0) for name in kept} | {name: new_sizes[part] for name, part in names.items()}
+        layers = kept | {name: written[part] for name, part in names.items()}
+        return replace(base, parts=layers, notes={PART_COUNT: parts, LAYER_ROWS: sizes})
+
+    def replaced_by(self, base: Snapshot, staged: Snapshot, rows: DataFrame) -> DataFrame:
+        """The versions that ``base`` holds of the keys of the ``rows`` that were ``staged`` on it."""
+        touched = {name.rstrip("+") for name, _ in staged.parts.items() ^ base.parts.items()}
+        held = self.storage.read(folder for name, folder in base.parts.items() if name.rstrip("+") in touched)
+        return self.newest(split_by_keys(held, rows, self.key)[0].join(rows, list(self.key), "left_semi"))
+
+    def _sizes(self, rows: DataFrame, parts: int) -> dict[str, int]:
+        return dict(rows.groupBy(self._part(parts).cast("string")).count().collect())
 
     def _part(self, parts: int) -> Column:
         return F.pmod(F.xxhash64(*self.key), parts).cast("int")
 
     def _commit(self, staged: Snapshot) -> None:
         self.storage.commit(staged, staged.parts, staged.notes)
+
+
+def _next_layer(name: str, layers: Container[str]) -> str:
+    return _next_layer(f"{name}+", layers) if name in layers else name

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from turnout.sources.documents import parse_documents, split_lines
 from turnout.sources.inputs import number_lines
 from turnout.sources.schedule import as_versions, quarantine_table, schedule_table
+from turnout.sources.upserts import FOLD_SHARE
 from turnout.streaming.runner import start
 
 LINE_BITS = 40
@@ -29,8 +30,8 @@ def ingest_documents(
         batch = parse_documents(arrived.withColumn("line_no", numbered)).persist()
         sessions, bad_lines = split_lines(batch)
         try:
-            schedule_table(batch.sparkSession, schedule_path).upsert(as_versions(sessions))
-            quarantine_table(batch.sparkSession, quarantine_path).upsert(bad_lines)
+            schedule_table(batch.sparkSession, schedule_path).upsert(as_versions(sessions), FOLD_SHARE)
+            quarantine_table(batch.sparkSession, quarantine_path).upsert(bad_lines, FOLD_SHARE)
         finally:
             batch.unpersist()
 
@@ -42,6 +43,6 @@ def upsert_sessions(updates: DataFrame, schedule_path: str, progress: str, every
     """Upsert session versions into the schedule. No version is too late, and none displaces a newer one."""
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        schedule_table(batch.sparkSession, schedule_path).upsert(as_versions(batch))
+        schedule_table(batch.sparkSession, schedule_path).upsert(as_versions(batch), FOLD_SHARE)
 
     return start(updates.writeStream.foreachBatch(upsert), progress, every)

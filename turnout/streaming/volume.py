@@ -8,8 +8,9 @@ keeps three tables:
   corrected typo leaves no rounding error behind
 - ``totals``: the sums of the counts, split by week
 
-A batch reads only the ledger parts and weeks that it touches. It takes effect with the commit of the counts, whose
-notes say what the ledger must become. The other two tables then follow, if need be after a restart.
+A batch lays its versions on the ledger as changes, and rewrites only the weeks that it touches. It takes effect with
+the commit of the counts, whose notes say what the ledger must become. The other two tables then follow, if need be
+after a restart.
 """
 
 from collections.abc import Collection
@@ -20,12 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turnout.operators.volume import BRANCH_WEEK, add_counted_week
-from turnout.scale.ranking import latest_versions
 from turnout.scale.workspace import checkpoint
 from turnout.schemas import DOUBLE, LONG, TEXT, UPDATE_VERSION, declare
 from turnout.sources.schedule import as_versions
 from turnout.sources.snapshots import Snapshot, SnapshotTable
-from turnout.sources.upserts import UpsertTable
+from turnout.sources.upserts import FOLD_SHARE, UpsertTable
 from turnout.streaming.runner import start
 
 ENTRY = declare(UPDATE_VERSION, session_id=TEXT, branch_id=LONG, week_key=TEXT, head_count=DOUBLE)
@@ -68,11 +68,10 @@ class WeeklyTotals:
 
     def apply(self, updates: DataFrame) -> None:
         """Enter a batch of versions, and move the sessions that it changes from their old counts to their new."""
-        base, arrived = self.ledger.storage.snapshot(), checkpoint(self._newest(_entries(updates)))
-        ledger = self.ledger.staged(base, arrived)
-        rewritten = self.ledger.storage.read(set(base.parts.values()) - set(ledger.parts.values()))
-        held = rewritten.join(arrived, "session_id", "left_semi")
-        winners = self._newest(held.unionByName(arrived)).selectExpr(*COUNTED, "1L AS sessions")
+        base, arrived = self.ledger.storage.snapshot(), checkpoint(self.ledger.newest(_entries(updates)))
+        ledger = self.ledger.staged(base, arrived, FOLD_SHARE)
+        held = self.ledger.replaced_by(base, ledger, arrived)
+        winners = self.ledger.newest(held.unionByName(arrived)).selectExpr(*COUNTED, "1L AS sessions")
         changes = checkpoint(_netted(winners.union(held.selectExpr(*COUNTED, "-1L"))))
 
         weeks, counts = changes.selectExpr("collect_set(week_key)").first()[0], self.counts.snapshot()
@@ -80,9 +79,6 @@ class WeeklyTotals:
         _replace_weeks(self.counts, counts, weeks, _netted(before.unionByName(changes)), asdict(ledger))
         self._follow_counts()
 
-    def _newest(self, entries: DataFrame) -> DataFrame:
-        return latest_versions(entries, self.ledger.key, self.ledger.version)
-
     def _follow_counts(self) -> None:
         """Commit the ledger that goes with the counts, and sum up the weeks whose counts have been rewritten."""
         counts, totals = self.counts.snapshot(), self.totals.snapshot()
