@@ -1,6 +1,7 @@
 """Run a tokenizer library over a corpus quickly and in bounded memory, with exactly the library's ids.
 
 - Texts are cut where white space begins, and a worker encodes a word only if it does not remember it.
+- A new word of plain small letters needs no normalising or splitting, and goes straight to the vocabulary's model.
 - A library needs over a hundred bytes for each character of its input, so a long run without white space is encoded
   in overlapping windows. A sequence of byte-pair tokens is the encoding of its text exactly if each two neighbours
   are the encoding of theirs, so two windows can be spliced wherever they agree on some tokens.
@@ -8,6 +9,7 @@
 
 import os
 import re
+import string
 import unicodedata
 from collections.abc import Callable, Iterator, Mapping
 from itertools import batched, chain, product
@@ -36,6 +38,8 @@ WHITE_SPACE = b" \t\n\r"
 # The last one or two bytes of every character that some tokenizer may take for white space.
 SPACE_ENDINGS = sorted({space.encode()[-2:] for space in [SPACE_MARK, *filter(str.isspace, map(chr, range(0x3001)))]})
 
+PLAIN_WORD = re.compile(" ([a-z]{1,52})([.,]?)")
+
 # A made-up text that shows whether a vocabulary treats words apart from their neighbours.
 EDGES = ("a", "İ", "Σ", "7", ".", "'s", "\u0301", "東", "\xa0")
 PROBE = "".join(chain.from_iterable(product(EDGES, (" ", "  ", "\t", "\n", "\r\n", " \n "), EDGES)))
@@ -70,15 +74,32 @@ class TokenizersLibrary:
         by_word = not spanning and self._pre_tokens([PROBE]) == self._pre_tokens(words)
         self.separators = WHITE_SPACE if by_word else b""
         self.splices = isinstance(self.tokenizer.model, BPE)
+        hides_in_words = any(re.fullmatch("[ a-z.,]+", token.content.lower()) for token in added)
+        self.word_prefix = self._word_prefix() if by_word and not hides_in_words else None
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        plain = [self.word_prefix is not None and PLAIN_WORD.fullmatch(text) for text in texts]
+        others = [text for text, word in zip(texts, plain, strict=True) if not word]
+        encodings = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        tokens_of, prefix = self.tokenizer.model.tokenize, self.word_prefix
+        marks = {"": [], **{mark: [token.id for token in tokens_of(mark)] for mark in ".," if any(plain)}}
+        return [
+            [token.id for token in tokens_of(prefix + word[1])] + marks[word[2]] if word else next(encodings).ids
+            for word in plain
+        ]
 
     def locate(self, text: str) -> tuple[list[int], Callable[[int], int | None]]:
         encoding = self.tokenizer.encode(text, add_special_tokens=False)
         span = encoding.token_to_chars
         return encoding.ids, lambda token: span(token)[0] if span(token)[0] >= span(token - 1)[1] else None
 
+    def _word_prefix(self) -> str | None:
+        """What the space of a ``PLAIN_WORD`` becomes, if its letters and its mark reach the model as they are."""
+        prefix = "".join(self._pre_tokens([" a"])).removesuffix("a")
+        words = product([*string.ascii_lowercase, 2 * string.ascii_lowercase], ["", ".", ","])
+        unchanged = all(self._pre_tokens([f" {word}{mark}"]) == [prefix + word, *mark] for word, mark in words)
+        return prefix if unchanged else None
+
     def _pre_tokens(self, texts: list[str]) -> list[str]:
         """The stretches of normalised text that the vocabulary's model would encode one at a time."""
         normaliser, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
