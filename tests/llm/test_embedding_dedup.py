@@ -7,10 +7,12 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import smallest_linked
+from turnout.llm import range_search
 from turnout.llm.crowds import count_crowd_links
-from turnout.llm.embedding_dedup import audit_recall, near_duplicate_vectors
-from turnout.llm.neighbour_graph import DescentSettings, best_lists, descend, seed_neighbours
+from turnout.llm.embedding_dedup import near_duplicate_vectors
+from turnout.llm.neighbour_graph import DescentSettings, NeighbourGraph
 from turnout.llm.queries import embedding_groups
+from turnout.llm.recall_audit import Recall
 from turnout.llm.vectors import Vectors, unit_rows
 
 
@@ -74,44 +76,77 @@ def test_crowd_links_are_counted_once_however_crowds_overlap(spark, monkeypatch,
     assert dict(counted.groupBy("id").sum("links").collect()) == expected
 
 
-def test_descent_completes_a_ring_and_enlarges_full_lists(spark):
-    settings = DescentSettings(neighbours=2, max_neighbours=8)
-    vectors = unit_rows(cluster(np.random.default_rng(1), 7, 0.05))
+def test_a_cap_goes_only_to_the_cells_around_it(spark, monkeypatch):
+    stored, checkpoint = [], range_search.checkpoint
+    monkeypatch.setattr(range_search, "checkpoint", lambda rows: stored.append(checkpoint(rows)) or stored[-1])
+    chance = np.random.default_rng(5)
+    vectors = unit_rows(np.vstack([cluster(chance, 100, 0.3) for _ in range(40)]))
     points = Vectors.of(embeddings(spark, vectors).selectExpr("id", "embedding AS vector"))
-    ring = [(a, b % 7, float(vectors[a] @ vectors[b % 7]), True) for a in range(7) for b in (a - 1, a + 1)]
-    seeded = best_lists(spark.createDataFrame(ring, "id long, neighbour long, cosine double, fresh boolean"), settings)
-    assert audit_recall(seeded.groupBy("id").count().toDF("id", "links"), points, settings, 0) == pytest.approx(2 / 6)
-    found = descend(seeded, points, settings).select("id", "neighbour", "crowded").collect()
-    assert sorted(found) == [(a, b, False) for a in range(7) for b in range(7) if a != b]
+    caps = points.rows.where("id % 10 = 0").selectExpr("id", "vector AS centre", "0.35D AS reach")
+    found = set(range_search.vectors_in_caps(points, caps).collect())
+    inside, nearly = (np.argwhere(vectors @ vectors[::10].T >= math.cos(reach)) * [1, 10] for reach in (0.35, 0.352))
+    assert set(map(tuple, inside)) <= found <= set(map(tuple, nearly))
+    routes = [row.cells for row in stored[-1].collect()]
+    assert len(set(sum(routes, []))) > 40 and np.mean(list(map(len, routes))) < 4
 
 
-@pytest.mark.parametrize("copies", [0, 1_000])
-def test_audit_notices_a_rare_missed_pair(spark, monkeypatch, copies):
-    """The only pair outside the copies is hidden from the first seeding, and is not among the first rows audited."""
+def test_descent_completes_a_ring_and_enlarges_full_lists(spark):
+    """Each vector lists only the next, so it can learn of the others only through those that list it."""
+    vectors = unit_rows(cluster(np.random.default_rng(1), 7, 0.05))
+    rows = embeddings(spark, vectors).selectExpr("id", "embedding AS vector", "false AS planted")
+    graph = NeighbourGraph.of(rows, DescentSettings(neighbours=2, max_neighbours=8))
+    ids, onward = np.arange(7), np.roll(np.arange(7), -1)
+    ring = graph.rules.best(ids, onward, (vectors * vectors[onward]).sum(axis=1, dtype=np.float32), ids >= 0)
+    graph = graph.offered(spark.createDataFrame(pa.table(ring)))
+    while graph.fresh_share():
+        graph = graph.descended()
+    found = graph.links().select("id", "neighbour").collect()
+    assert sorted(found) == [(a, b) for a in range(7) for b in range(7) if a != b] and graph.crowded().isEmpty()
+
+
+def test_recall_misses_its_target_after_seeding_and_reaches_it_through_descent(spark):
+    """Lone pairs just above the threshold, which share nothing but far neighbours."""
     chance = np.random.default_rng(3)
-    vectors = np.vstack([cluster(chance, 2, 0.01), cluster(chance, copies, 0.0), chance.normal(size=(2_000, 32))])
-
-    def seed_without_the_pair_at_first(points, settings, attempt):
-        return seed_neighbours(points, settings, attempt).where(f"id > 1 OR {attempt} > 0")
-
-    monkeypatch.setattr("turnout.llm.embedding_dedup.seed_neighbours", seed_without_the_pair_at_first)
-    groups = near_duplicate_vectors(embeddings(spark, vectors), DescentSettings(audit_rows=64))
-    assert sorted(groups.rows.where("vec_id < 2").collect()) == [(0, 1, 0, True), (1, 1, 0, False)]
-    assert groups.recall == 1
+    originals = unit_rows(chance.normal(size=(3_000, 24)))
+    noise = chance.normal(size=(1_000, 24))
+    aside = unit_rows(noise - (noise * originals[:1_000]).sum(axis=1, keepdims=True) * originals[:1_000])
+    vectors = np.vstack([originals, 0.951 * originals[:1_000] + math.sqrt(1 - 0.951**2) * aside])
+    settings = DescentSettings(neighbours=16, block_rows=64, seed_recall=0.5)
+    groups = near_duplicate_vectors(embeddings(spark, vectors), settings)
+    steps, recalls = zip(*groups.progress, strict=True)
+    assert steps.count("seeding") == 1 and recalls[0] < 0.85 and groups.recall >= 0.99
+    true_recall = groups.rows.where("vec_id >= 3000 AND component_id = vec_id - 3000").count() / 1_000
+    assert 0.98 < groups.recall_floor <= true_recall
+
+
+def test_a_search_that_stalls_is_finished_exactly(spark, monkeypatch, caplog):
+    """Blocks of two and no descent leave the audit far below its target."""
+    monkeypatch.setattr(NeighbourGraph, "descended", lambda graph: graph)
+    monkeypatch.setattr(NeighbourGraph, "fresh_share", lambda graph: 0)
+    monkeypatch.setattr("turnout.llm.embedding_dedup.LEAST_GAIN", 0.9)
+    chance = np.random.default_rng(6)
+    vectors = unit_rows(np.vstack([cluster(chance, size, 0.2) for size in [1, 2, 3, 9] * 60]))
+    linked = (vectors @ vectors.T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
+    roots = smallest_linked(range(len(vectors)), zip(*np.nonzero(linked), strict=True))
+    groups = near_duplicate_vectors(embeddings(spark, vectors), DescentSettings(block_rows=2, seed_recall=0.1))
+    assert max(recall for _, recall in groups.progress) < 0.9 and "counting all links exactly" in caplog.text
+    assert sorted(groups.rows.collect()) == [(n, linked[n].sum(), roots[n], roots[n] == n) for n in range(len(vectors))]
+    assert groups.recall == groups.recall_floor == 1
 
 
-def test_recall_is_null_without_a_link_outside_crowds(spark, tmp_path):
-    chance = np.random.default_rng(4)
-    vectors = np.vstack([cluster(chance, 40, 0.0), chance.normal(size=(60, 32))])
+def test_a_table_without_links_is_audited_on_one_fixed_sample(spark, tmp_path, monkeypatch):
+    sampled, sample = [], Vectors.sample
+    monkeypatch.setattr(Vectors, "sample", lambda *given: sampled.append(sample(*given)) or sampled[-1])
+    vectors = np.random.default_rng(4).normal(size=(3_000, 32))
     embeddings(spark, vectors).write.parquet(str(tmp_path / "embeddings.parquet"))
-    recall = embedding_groups(spark, str(tmp_path)).select("audited_recall")
-    assert recall.dtypes == [("audited_recall", "double")]
-    assert recall.distinct().collect() == [(None,)]
+    figures = embedding_groups(spark, str(tmp_path)).select("n_links", "audited_recall", "recall_floor")
+    ((links, recall, floor),) = figures.distinct().collect()
+    assert links == 0 and 0.98 < floor < recall <= 1 and list(map(len, sampled)) == [1_024]
 
 
-def test_samples_hold_every_row_once(spark):
-    points = Vectors.of(spark.range(100).selectExpr("id", "array(1D) AS vector"))
-    assert sorted(pa.concat_tables(points.samples(1, 32, seed=0))["id"].to_pylist()) == list(range(100))
+def test_the_floor_lies_under_the_true_recall_in_nineteen_of_twenty_audits():
+    floors = [Recall(found, 1_024).floor for found in np.random.default_rng(0).binomial(1_024, 0.95, 4_000)]
+    assert 0.93 < np.mean(np.array(floors) <= 0.95) < 0.98
 
 
 def test_odd_vectors(spark):

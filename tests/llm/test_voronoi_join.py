@@ -9,6 +9,7 @@ import pytest
 from turnout.errors import SettingsError
 from turnout.llm import voronoi_join
 from turnout.llm.voronoi_join import quantise, top_k_join
+from turnout.scale.batches import to_arrays
 
 
 def table(spark, rows):
@@ -53,6 +54,24 @@ def test_clustered_data_goes_only_where_it_is_needed(spark, monkeypatch):
     assert max(map(len, routes)) == 1 and len(set(map(tuple, routes))) == 8
 
 
+def test_loose_clusters_send_each_district_a_small_part_of_the_data(spark, monkeypatch):
+    """Fifty clusters in 64 dimensions, with a cosine of about 0.8 within each, and vectors of unequal length."""
+    stored, checkpoint = [], voronoi_join.checkpoint
+    monkeypatch.setattr(voronoi_join, "checkpoint", lambda rows: stored.append(checkpoint(rows)) or stored[-1])
+    monkeypatch.setattr(voronoi_join, "QUERIES_PER_TASK", 20)
+    chance = np.random.default_rng(2)
+    centres = chance.normal(size=(50, 64))[chance.integers(0, 50, 40_000)]
+    vectors = np.floor(128 * (centres + 0.5 * chance.normal(size=centres.shape))).astype(np.int64)
+    data = spark.createDataFrame(pa.table({"id": np.arange(len(vectors)), "vector": to_arrays(vectors)}))
+    found = top_k_join(data.where("id % 100 = 0"), data, 10).collect()
+
+    scores = vectors[::100].astype(float) @ vectors.T.astype(float)
+    scores[np.arange(400), np.arange(400) * 100] = -np.inf
+    assert [row.vec_id for row in sorted(found)] == np.argsort(-scores, kind="stable")[:, :10].ravel().tolist()
+    copies = [row["count"] for row in stored[-1].selectExpr("explode(districts)").groupBy("col").count().collect()]
+    assert len(copies) >= 20 and max(copies) < len(vectors) / 4
+
+
 def test_odd_rows_and_scores_beyond_a_double(spark):
     big = 2**30
     usable = [(1, [big, 1]), (2, [big, 2]), (3, [big, 3, 5]), (4, []), (5, [0, 0])]

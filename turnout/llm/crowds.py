@@ -5,16 +5,19 @@ is counted without a comparison, whatever its size. The others, the fringe, are
 tiles of bounded size, which return counts and not pairs.
 
 So are a crowd's visitors: all other vectors, crowded or not, within its radius plus the threshold angle of that
-direction. By the triangle inequality, no vector farther off links with a member.
+direction. By the triangle inequality, no vector farther off links with a member. They are found through a Voronoi
+index (see ``turnout.llm.range_search``), so a crowd is held only against the vectors of the cells around it.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.llm.pivots import ANGLE_ROUNDING
+from turnout.llm.range_search import vectors_in_caps
 from turnout.llm.vectors import Vectors, dot_product
 from turnout.scale.batches import to_matrix
 from turnout.scale.joins import lookup_join, salted_join
@@ -22,8 +25,6 @@ from turnout.scale.workspace import checkpoint
 
 TILE_ROWS = 2_048
 ROUNDING = 1e-9
-# Near 1, the arc cosine keeps only half of its argument's digits.
-ANGLE_ROUNDING = 1e-5
 
 
 def count_crowd_links(points: Vectors, crowded: DataFrame, threshold: float) -> DataFrame:
@@ -31,7 +32,7 @@ def count_crowd_links(points: Vectors, crowded: DataFrame, threshold: float) ->
 
     Rows of ``id`` and ``links`` add up to a vector's count. Each names a ``crowd`` that the vector is in or links with.
     """
-    members = checkpoint(crowded.join(points.rows, "id"))
+    members = checkpoint(crowded.join(points.near(crowded), "id"))
     if not members.count():
         return members.selectExpr("id", "crowd", "0L AS links")
     centres = _centres(members)
@@ -86,33 +87,10 @@ def _visitors(points: Vectors, aligned: DataFrame, centres: DataFrame, threshold
     """
     radii = aligned.groupBy("crowd").agg(F.expr("acos(greatest(-1D, least(1D, min(alignment)))) AS radius"))
     reach = f"least(pi(), radius + {math.acos(threshold) + ANGLE_ROUNDING!r}D)"
-    least_product = f"length * cos({reach}) - {ROUNDING!r}D AS least_product"
-    bounds = centres.join(radii, "crowd").selectExpr("crowd", "centre", least_product)
-    tiles = {"id": math.ceil(points.count / TILE_ROWS), "crowd": math.ceil(centres.count() / TILE_ROWS)}
-
-    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
-        return rows.selectExpr(
-            "*",
-            f"pmod(xxhash64({own}), {tiles[own]}) AS {own}_tile",
-            f"explode(sequence(0L, {tiles[other] - 1}L)) AS {other}_tile",
-        ).groupBy("id_tile", "crowd_tile")
-
-    matched = dealt(points.rows, "id", "crowd").cogroup(dealt(bounds, "crowd", "id"))
-    return checkpoint(
-        matched.applyInArrow(_within_reach, "id long, crowd long")
-        .join(aligned.selectExpr("id", "crowd AS home"), "id", "left")
-        .where("home IS NULL OR home > crowd")
-        .join(points.rows, "id")
-        .select("crowd", "id", "vector")
-    )
-
-
-def _within_reach(points: pa.Table, bounds: pa.Table) -> pa.Table:
-    rows = crowds = np.empty(0, np.int64)
-    if points.num_rows and bounds.num_rows:
-        products = to_matrix(points["vector"]) @ to_matrix(bounds["centre"]).T
-        rows, crowds = np.nonzero(products >= bounds["least_product"].to_numpy())
-    return pa.table({"id": points["id"].take(rows), "crowd": bounds["crowd"].take(crowds)})
+    caps = centres.join(radii, "crowd").selectExpr("crowd AS id", "centre", f"{reach} AS reach")
+    homes = aligned.selectExpr("id", "crowd AS home")
+    visits = checkpoint(vectors_in_caps(points, caps).join(homes, "id", "left").where("home IS NULL OR home > cap"))
+    return checkpoint(visits.join(points.near(visits), "id").selectExpr("cap AS crowd", "id", "vector"))
 
 
 def _count_in_tile(tile: pa.Table, threshold: float) -> pa.Table:

@@ -1,39 +1,35 @@
 """Group vectors that point almost the same way, from a neighbour graph whose recall is audited."""
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.llm.components import connected_components
 from turnout.llm.crowds import count_crowd_links
-from turnout.llm.neighbour_graph import BOTH_WAYS, DescentSettings, as_old, best_lists, descend, seed_neighbours
+from turnout.llm.neighbour_graph import DescentSettings, NeighbourGraph
+from turnout.llm.recall_audit import Audit, Recall
 from turnout.llm.vectors import Vectors, dot_product, finite
-from turnout.scale.batches import Batches, to_matrix
+from turnout.scale.components import connected_components
+from turnout.scale.joins import fits_broadcast, lookup_join, salted_join
 from turnout.scale.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 DEFAULT_SETTINGS = DescentSettings()
-AUDIT_ROWS_AT_ONCE = 8_192
-AUDIT_BLOCK_PAIRS = 1 << 21
+# A step or a seeding is worth repeating while it finds this share of what was still missing.
+LEAST_GAIN = 0.15
 
 
 @dataclass(frozen=True)
 class VectorGroups:
-    """``recall`` is the share of a vector's true links that were found, averaged over the audited ones with any.
-
-    Links between vectors outside crowds and links of crowded vectors are audited apart, and the lower figure counts.
-    It is None if the table has no link of the first kind to measure.
-    """
+    """The audited ``recall`` and its lower 95% bound, and the recall of planted links after each seeding and step."""
 
     rows: DataFrame
-    recall: float | None
+    recall: float
+    recall_floor: float
+    progress: list[tuple[str, float]]
 
 
 def near_duplicate_vectors(
@@ -41,23 +37,18 @@ def near_duplicate_vectors(
 ) -> VectorGroups:
     """Per id: ``vec_id``, ``n_links``, ``component_id``, the smallest id it links up to, and whether it is ``kept``.
 
-    Every link is confirmed in double precision, so none is false, though a few may be missed. A vector that is null,
-    empty or zero, or holds a null or non-finite entry, links with nothing. Shorter vectors are padded with zeros.
-    Rows that share an id are one vector, and rows without an id are left out.
+    No link is false, though a few may be missed. The graph is seeded and refined again for as long as its audited
+    recall is under the target and rises; if it stalls, all links are counted exactly instead.
+
+    A vector that is null, empty or zero, or holds a null or non-finite entry, links with nothing. Shorter vectors are
+    padded with zeros, and equal ones link like any others. Rows that share an id are one vector, and rows without an
+    id are left out. Other columns are ignored whatever their names, and an empty table gives an empty one.
     """
-    points = _unit_vectors(table, key, vector)
-    seeds, earlier = [], []
-    for attempt in range(settings.max_passes):
-        seeds.append(seed_neighbours(points, settings, attempt))
-        offers = reduce(DataFrame.unionByName, earlier, seeds[-1].selectExpr("id", "inline(offers)", "true AS fresh"))
-        graph = descend(best_lists(offers, settings), points, settings)
-        linked = _linked_vectors(graph, reduce(DataFrame.unionByName, seeds), points, settings.threshold)
-        recall = _audit_apart(linked, points, settings, attempt)
-        if recall is None or recall >= settings.target_recall:
-            break
-        earlier = [as_old(graph)]
+    points, progress = _unit_vectors(table, key, vector), []
+    if points.count:
+        linked, recall = _search(points, settings, progress)
     else:
-        log.warning("audited recall is %.3f after %d passes, below its target", recall, settings.max_passes)
+        linked, recall = points.rows.selectExpr("id", "0L AS links", "id AS root"), Recall()
     ids = table.select(F.col(key).cast("long").alias("id")).where("id IS NOT NULL").distinct()
     rows = ids.join(linked, "id", "left").selectExpr(
         "id AS vec_id",
@@ -65,7 +56,7 @@ def near_duplicate_vectors(
         "coalesce(root, id) AS component_id",
         "id = coalesce(root, id) AS kept",
     )
-    return VectorGroups(rows, recall)
+    return VectorGroups(rows, recall.estimate, recall.floor, progress)
 
 
 def _unit_vectors(table: DataFrame, key: str, vector: str) -> Vectors:
@@ -77,67 +68,72 @@ def _unit_vectors(table: DataFrame, key: str, vector: str) -> Vectors:
     return Vectors.of(rows)
 
 
-def _linked_vectors(graph: DataFrame, seeds: DataFrame, points: Vectors, threshold: float) -> DataFrame:
-    """Per vector with a link: ``id``, number of ``links``, how many of them are ``listed``, ``root`` and ``crowded``.
+def _search(points: Vectors, settings: DescentSettings, progress: list[tuple[str, float]]) -> tuple[DataFrame, Recall]:
+    audit, target, before = Audit.plan(points, settings), settings.target_recall, 0.0
+    vectors = points.rows.selectExpr("*", "false AS planted").union(audit.twins.selectExpr("*", "true"))
+    graph = NeighbourGraph.of(vectors, settings)
+    while True:
+        graph, recall = _descend(graph.seeded(), audit, target, progress)
+        if recall.estimate >= target:
+            linked = _linked_vectors(graph, points, audit, graph.crowded())
+            recall += audit.of_true_links(linked)
+            if recall.estimate >= target:
+                return linked, recall
+        if not _gained(before, recall.estimate):
+            log.warning("the audited recall stalls at %.3f; counting all links exactly", recall.estimate)
+            return _linked_vectors(graph, points, audit, points.rows.select("id")), Recall()
+        before = recall.estimate
+
+
+def _descend(
+    graph: NeighbourGraph, audit: Audit, target: float, progress: list[tuple[str, float]]
+) -> tuple[NeighbourGraph, Recall]:
+    """Take steps while they add more links than the target lets go, or bring the planted links nearer to it."""
+    recall = audit.of_twins(graph)
+    progress.append(("seeding", recall.estimate))
+    while True:
+        graph, before = graph.descended(), recall.estimate
+        recall = audit.of_twins(graph)
+        progress.append(("descent", recall.estimate))
+        if not (recall.estimate < target and _gained(before, recall.estimate)) and graph.fresh_share() <= 1 - target:
+            return graph, recall
+
+
+def _gained(before: float, after: float) -> bool:
+    return after - before >= LEAST_GAIN * (1 - before)
+
+
+def _linked_vectors(graph: NeighbourGraph, points: Vectors, audit: Audit, crowded: DataFrame) -> DataFrame:
+    """Per vector with a link: ``id``, its number of ``links``, its ``root``, and whether it is one of ``crowded``.
 
     Crowded vectors that the lists or the seeding connect form a crowd. Lists count only for links without a crowded
     end. All others are searched for exactly, and may join components that were apart until then.
     """
-    links = graph.where(F.col("cosine") >= threshold)
-    edges = links.select("id", "neighbour").union(seeds.where("id != root").select("id", "root"))
-    roots = checkpoint(connected_components(edges).withColumnRenamed("node", "id"))
-    crowded = roots.join(graph.where("crowded"), "id", "left_semi").withColumnRenamed("root", "crowd")
-    counted = count_crowd_links(points, crowded, threshold)
+    twins, threshold = F.broadcast(audit.twins.select("id")), graph.rules.settings.threshold
+    links = graph.links().join(twins, "id", "left_anti").join(twins.toDF("neighbour"), "neighbour", "left_anti")
+    links = _confirmed(links, points, threshold)
+    in_blocks = (blocks.where("id != root").select("id", "root") for blocks in graph.blocks)
+    roots = checkpoint(connected_components(reduce(DataFrame.union, in_blocks, links)).toDF("id", "root"))
+    crowds = crowded.join(twins, "id", "left_anti").join(roots, "id", "left")
+    crowds = checkpoint(crowds.selectExpr("id", "coalesce(root, id) AS crowd"))
+    counted = count_crowd_links(points, crowds, threshold)
     bridges = checkpoint(counted.select("id", "crowd").subtract(roots))
     if bridges.count():
-        roots = connected_components(roots.union(bridges)).withColumnRenamed("node", "id")
-    outside = links.where("NOT crowded").join(crowded.selectExpr("id AS neighbour"), "neighbour", "left_anti")
-    listed = outside.selectExpr(BOTH_WAYS).distinct().selectExpr("id", "1L AS links", "1L AS listed")
-    counts = listed.unionByName(counted.selectExpr("id", "links", "0L AS listed"))
-    totals = counts.groupBy("id").agg(F.sum("links").alias("links"), F.sum("listed").alias("listed"))
-    placed = totals.join(roots, "id").join(crowded, "id", "left")
-    return checkpoint(placed.selectExpr("id", "links", "listed", "root", "crowd IS NOT NULL AS crowded"))
-
-
-def _audit_apart(linked: DataFrame, points: Vectors, settings: DescentSettings, attempt: int) -> float | None:
-    """The lower of the recalls outside and in crowds, so that the many links of copies hide no miss among the rest."""
-    crowded = linked.where("crowded").select("id")
-    size = crowded.count()
-    others = Vectors(points.rows.join(crowded, "id", "left_anti"), points.count - size)
-    recall = audit_recall(linked.selectExpr("id", "listed AS links"), others, settings, attempt)
-    if recall is None:
-        return None
-    members = Vectors(points.rows.join(crowded, "id", "left_semi"), size)
-    crowd_recall = audit_recall(linked, points, settings, attempt, among=members)
-    return recall if crowd_recall is None else min(recall, crowd_recall)
-
-
-def audit_recall(
-    linked: DataFrame, points: Vectors, settings: DescentSettings, attempt: int, among: Vectors | None = None
-) -> float | None:
-    """Compare the ``links`` found for a sample of ``points``, or of those ``among`` them, with a search of all.
-
-    The sample grows until ``audit_linked`` of its vectors truly have a link, or it holds them all. None if none has.
-    """
-    seen, shares = 0, 0.0
-    for sample in (among or points).samples(settings.audit_rows, AUDIT_ROWS_AT_ONCE, settings.seed + attempt):
-        search = partial(_count_links, sample=sample, threshold=settings.threshold)
-        truth = points.rows.mapInArrow(search, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-        count, share = truth.join(linked, "id", "left").selectExpr("count(*)", "coalesce(sum(links / n), 0D)").first()
-        seen, shares = seen + count, shares + share
-        if seen >= settings.audit_linked:
-            break
-    return shares / seen if seen else None
-
-
-def _count_links(batches: Batches, sample: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
-    ids = sample["id"].to_numpy()
-    counts = np.zeros(len(ids), np.int64)
-    step = 1 + AUDIT_BLOCK_PAIRS // len(ids)
-    for batch in batches:
-        audited = to_matrix(sample["vector"])
-        for first in range(0, batch.num_rows, step):
-            block = batch.slice(first, step)
-            linked = audited @ to_matrix(block["vector"]).T >= threshold
-            counts += (linked & (ids[:, None] != block["id"].to_numpy())).sum(axis=1)
-    yield pa.record_batch({"id": ids[counts > 0], "n": counts[counts > 0]})
+        roots = connected_components(roots.union(bridges)).toDF("id", "root")
+
+    small = fits_broadcast(crowds)
+    for end, other in (("id", "neighbour"), ("neighbour", "id")):
+        links = lookup_join(links, crowds.select("id").toDF(end), [end], "left_anti", [other], small=small)
+    listed = links.selectExpr("stack(2, id, neighbour, neighbour, id) AS (id, neighbour)").distinct()
+    counts = listed.selectExpr("id", "1L AS links").union(counted.select("id", "links"))
+    placed = counts.groupBy("id").agg(F.sum("links").alias("links")).join(roots, "id").join(crowds, "id", "left")
+    return checkpoint(placed.selectExpr("id", "links", "root", "crowd IS NOT NULL AS crowded"))
+
+
+def _confirmed(links: DataFrame, points: Vectors, threshold: float) -> DataFrame:
+    """The links that hold in double precision. Only those within the sketches' error need their vectors fetched."""
+    doubtful = links.where("NOT certain")
+    vectors = points.near(doubtful.selectExpr("explode(array(id, neighbour)) AS id"))
+    compared = salted_join(doubtful.join(vectors, "id"), vectors.toDF("neighbour", "other"), ["neighbour"], "inner", ["id"])
+    holding = compared.where(F.expr(dot_product("vector", "other")) >= threshold)
+    return checkpoint(links.where("certain").select("id", "neighbour").union(holding.select("id", "neighbour")))

@@ -1,34 +1,39 @@
 """Build a graph of each vector's nearest neighbours by NN-descent (Dong, Charikar and Li, 2011).
 
-Lists are seeded by comparing vectors that random hyperplanes put close together. Then each list is joined to the
-lists of its members, since a neighbour's neighbour is likely a neighbour, until that finds no further link. A list
-that fills up with links may be hiding more, so it is doubled.
-
-A vector farther off than twice the threshold angle shares no link with its owner, so lists do not keep it. That
-leaves most lists empty and confines the joins to the part of the table that has near copies.
+Every vector has a full list of the nearest others seen so far, however far off they are. The lists start from a few
+blocks of vectors that random hyperplanes put close together. In each step, a vector is then the *hub* of a local join:
+those on its list and those that list it are compared with each other, since a neighbour's neighbour is likely a
+neighbour. Two near copies that have never met are found in this way as soon as they share any neighbour. A list that
+fills up with links may be hiding more, so it is doubled.
+
+The graph is built on sketches of one byte per entry. Their error is measured, and a pair counts as a link here
+whenever the exact vectors might be one.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.errors import SettingsError
-from turnout.llm.components import smallest_reachable
+from turnout.llm.pivots import angles
 from turnout.llm.text import as_lists
-from turnout.llm.vectors import Vectors, dot_product
-from turnout.scale.batches import Batches, single_groups, to_arrays, to_matrix
+from turnout.llm.vectors import unit_rows
+from turnout.scale.batches import Batches, run_starts, single_groups, to_arrays, to_matrix, to_packed, whole_groups
+from turnout.scale.components import smallest_reachable
+from turnout.scale.joins import fits_broadcast, lookup_join, salted_join
 from turnout.scale.ranking import number_rows
-from turnout.scale.workspace import checkpoint
+from turnout.scale.workspace import checkpoint, task_count
 
 SIGNATURE_BITS = 62
-BOTH_WAYS = "stack(2, id, neighbour, neighbour, id) AS (id, neighbour)"
-SEED_COLUMNS = "id long, root long, offers array<struct<neighbour: long, cosine: double>>"
+REVERSE_PER_JOIN = 96
+COSINE_ROUNDING = 1e-5
+LIST_COLUMNS = "id long, entries array<struct<neighbour: long, cosine: float, fresh: boolean>>, bar float"
 
 
 @dataclass(frozen=True)
@@ -37,136 +42,212 @@ class DescentSettings:
 
     A list starts with room for ``neighbours`` and doubles up to ``max_neighbours``; vectors with more links than
     that are counted by ``turnout.llm.crowds``. Seeding compares blocks of ``block_rows``, in so many orderings that
-    a pair right at the threshold meets with a chance of about ``target_recall``. The audit searches all rows for
-    ``audit_rows`` vectors, and for more until ``audit_linked`` of them have a link; if it finds a lower recall, more
-    orderings are added, ``max_passes`` times in all.
+    a pair right at the threshold meets with a chance of about ``seed_recall``. The descent then has to reach
+    ``target_recall``, as audited on ``audit_rows`` vectors.
     """
 
     threshold: float = 0.95
     neighbours: int = 8
     max_neighbours: int = 32
     block_rows: int = 1_024
+    seed_recall: float = 0.8
     target_recall: float = 0.99
     audit_rows: int = 1_024
-    max_passes: int = 4
     seed: int = 42
-    audit_linked: int = 300
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold < 1 and 0 < self.target_recall < 1 and 0 < self.neighbours <= self.max_neighbours):
-            raise SettingsError("threshold and recall must lie between 0 and 1, and lists must have room to start")
-        if min(self.audit_rows, self.audit_linked) < 1:
-            raise SettingsError("the audit needs at least one vector")
-
-    @property
-    def floor(self) -> float:
-        """The cosine of twice the threshold angle."""
-        return 2 * self.threshold**2 - 1
+        if not all(0 < share < 1 for share in (self.threshold, self.seed_recall, self.target_recall)):
+            raise SettingsError("the threshold and the recalls must lie between 0 and 1")
+        if not 0 < self.neighbours <= self.max_neighbours or self.block_rows < 2 or self.audit_rows < 1:
+            raise SettingsError("lists must have room to start, blocks need two vectors, and the audit needs one")
 
     def orderings(self, rows: int) -> int:
         """A pair shares a block if it is not parted by the hyperplanes that it takes to narrow the rows to one."""
         hyperplanes = 1 + math.log2(max(1, rows / self.block_rows))
         together = (1 - math.acos(self.threshold) / math.pi) ** hyperplanes
-        return max(2, math.ceil(math.log1p(-self.target_recall) / math.log1p(-together)))
+        return max(2, math.ceil(math.log1p(-self.seed_recall) / math.log1p(-together)))
 
 
-def seed_neighbours(points: Vectors, settings: DescentSettings, attempt: int) -> DataFrame:
-    """Per unit vector and block in which it has company: its best ``offers``, and the smallest id it links up to.
+@dataclass(frozen=True)
+class ListRules:
+    """Two sketches may belong to a link from the cosine ``possible``, and surely do from ``certain``."""
+
+    settings: DescentSettings
+    possible: float
+    certain: float
+
+    def best(self, ids: np.ndarray, neighbours: np.ndarray, cosines: np.ndarray, fresh: np.ndarray) -> pa.RecordBatch:
+        """Cut offers down to each id's list, with the ``bar`` that a later offer must beat; 2 if it is crowded.
+
+        An entry stays fresh unless it is also offered as an old one. Ties go to the smaller neighbour.
+        """
+        order = np.lexsort((fresh, neighbours, ids))
+        again = (ids[order[1:]] == ids[order[:-1]]) & (neighbours[order[1:]] == neighbours[order[:-1]])
+        order = np.delete(order, np.flatnonzero(again) + 1)
+        order = order[np.lexsort((-cosines[order], ids[order]))]
+        owners, firsts, sizes = np.unique(ids[order], return_index=True, return_counts=True)
+
+        links = np.add.reduceat(cosines[order] >= self.possible, firsts)
+        doublings = np.frexp(links // self.settings.neighbours)[1]
+        room = np.minimum(self.settings.neighbours << doublings.astype(np.int64), self.settings.max_neighbours)
+        kept, lengths = order[np.arange(len(order)) < np.repeat(firsts + room, sizes)], np.minimum(sizes, room)
+        bars = np.select([links >= room, sizes >= room], [2, cosines[order[firsts + lengths - 1]]], -2)
+        entries = pa.StructArray.from_arrays(
+            [neighbours[kept], cosines[kept], fresh[kept]], ["neighbour", "cosine", "fresh"]
+        )
+        return pa.record_batch({"id": owners, "entries": as_lists(entries, lengths), "bar": bars.astype(np.float32)})
 
-    Each ordering sorts all vectors by their sides of some hyperplanes and cuts them into blocks of equal size, so
-    that no block is large, however many vectors are alike.
-    """
-    sign = partial(_signatures, orderings=settings.orderings(points.count), seed=(settings.seed, attempt))
-    keyed = (
-        points.rows.mapInArrow(sign, "id long, signatures array<long>")
-        .selectExpr("id", "posexplode(signatures) AS (ordering, signature)")
-        .selectExpr("*", f"xxhash64(id, ordering, {attempt}) AS draw")
-    )
-    placed = number_rows(keyed, "place", ["signature", "draw", "id"], ["ordering"])
-    blocks = placed.selectExpr("id", "ordering", f"(place - 1) DIV {settings.block_rows} AS block")
-    dealt = blocks.join(points.rows, "id").repartition("ordering", "block")
-    in_order = dealt.sortWithinPartitions("ordering", "block", "id")
-    return checkpoint(in_order.mapInArrow(partial(_compare_blocks, settings=settings), SEED_COLUMNS))
-
-
-def best_lists(offers: DataFrame, settings: DescentSettings) -> DataFrame:
-    """Cut rows of ``id``, ``neighbour``, ``cosine`` and ``fresh`` down to each id's list.
-
-    An entry stays ``fresh`` unless it is also offered as an old one. ``crowded`` marks the lists that are full of
-    links even at their largest.
-    """
-    own = Window.partitionBy("id")
-    rank = F.row_number().over(own.orderBy(F.desc("cosine"), "neighbour"))
-    links = F.count_if(F.col("cosine") >= settings.threshold).over(own)
-    room = F.lit(settings.neighbours)
-    for doublings in range(math.ceil(math.log2(settings.max_neighbours / settings.neighbours))):
-        size = settings.neighbours << doublings
-        room = F.when(F.col("links") >= size, 2 * size).otherwise(room)
-    return checkpoint(
-        offers.groupBy("id", "neighbour")
-        .agg(F.max("cosine").alias("cosine"), F.bool_and("fresh").alias("fresh"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= settings.max_neighbours)
-        .withColumn("links", links)
-        .where(F.col("rank") <= room)
-        .selectExpr("id", "neighbour", "cosine", "fresh", f"links >= {settings.max_neighbours} AS crowded")
-    )
-
-
-def descend(graph: DataFrame, points: Vectors, settings: DescentSettings) -> DataFrame:
-    """Refine the lists of ``best_lists`` until a step adds no link. Each step follows only paths with a fresh entry."""
-    members = graph.selectExpr("explode(array(id, neighbour)) AS id").distinct()
-    vectors = points.rows.join(members, "id", "left_semi")
-    while True:
-        onward = graph.selectExpr("id AS via", "neighbour", "fresh AS fresh_onward")
-        candidates = checkpoint(
-            graph.where("NOT crowded")
-            .selectExpr("id", "neighbour AS via", "fresh")
-            .join(onward, "via")
-            .where("id != neighbour AND (fresh OR fresh_onward)")
-            .select("id", "neighbour")
-            .distinct()
-            .join(graph, ["id", "neighbour"], "left_anti")
+
+@dataclass(frozen=True)
+class NeighbourGraph:
+    """The ``sketches`` of ``count`` vectors, their ``lists``, and the ``blocks`` of every seeding so far."""
+
+    sketches: DataFrame
+    count: int
+    rules: ListRules
+    lists: DataFrame | None = None
+    blocks: tuple[DataFrame, ...] = ()
+
+    @classmethod
+    def of(cls, vectors: DataFrame, settings: DescentSettings) -> "NeighbourGraph":
+        """A graph without lists, from rows of ``id``, a unit ``vector`` and whether it is only ``planted``."""
+        sketches = checkpoint(vectors.mapInArrow(_sketch, "id long, planted boolean, sketch binary, error double"))
+        count, error = sketches.selectExpr("count(*)", "coalesce(max(error), 0D)").first()
+        angle = math.acos(settings.threshold)
+        possible, certain = math.cos(angle + 2 * error), math.cos(max(0.0, angle - 2 * error))
+        rules = ListRules(settings, possible - COSINE_ROUNDING, certain + COSINE_ROUNDING)
+        return cls(sketches.drop("error"), count, rules)
+
+    def seeded(self) -> "NeighbourGraph":
+        """Offer each vector the best of its blocks, doubling the number of orderings so far.
+
+        Each ordering sorts all vectors by their sides of some hyperplanes and cuts them into blocks of equal size, so
+        that no block is large, however many vectors are alike.
+        """
+        settings, attempt = self.rules.settings, len(self.blocks)
+        orderings = settings.orderings(self.count) << max(0, attempt - 1)
+        sign = partial(_signatures, orderings=orderings, seed=(settings.seed, attempt))
+        keyed = (
+            self.sketches.mapInArrow(sign, "id long, signatures array<long>")
+            .selectExpr("id", "posexplode(signatures) AS (ordering, signature)")
+            .selectExpr("*", f"hash(id, ordering, {attempt}) AS draw")
         )
-        if not candidates.count():
-            return graph
-        offers = (
-            candidates.join(vectors.toDF("neighbour", "other"), "neighbour")
-            .join(vectors, "id")
-            .selectExpr("id", "neighbour", f"{dot_product('vector', 'other')} AS cosine")
-            .where(F.col("cosine") >= settings.floor)
-            .selectExpr(BOTH_WAYS, "cosine", "true AS fresh")
+        placed = number_rows(keyed, "place", ["signature", "draw", "id"], ["ordering"])
+        blocks = checkpoint(
+            placed.selectExpr("id", "ordering", f"(place - 1) DIV {settings.block_rows} AS block")
+            .join(self.sketches, "id")
+            .repartition(task_count(keyed.sparkSession, self.count * orderings), "ordering", "block")
+            .sortWithinPartitions("ordering", "block", "id")
+            .mapInArrow(partial(_compare_blocks, rules=self.rules), f"{LIST_COLUMNS}, root long")
         )
-        graph = best_lists(as_old(graph).unionByName(offers), settings)
-        if not graph.where(F.col("fresh") & (F.col("cosine") >= settings.threshold)).count():
-            return graph
+        return replace(self, blocks=(*self.blocks, blocks)).offered(blocks.drop("root"))
+
+    def descended(self) -> "NeighbourGraph":
+        """One step of local joins. A hub that very many vectors list holds several, with its own list in each."""
+        lists, shipped = self.lists.join(self.sketches.drop("planted"), "id"), ("id", "sketch", "bar", "fresh")
+        listed = self.lists.where("bar <= 1").selectExpr("id AS hub", "inline(entries)")
+        forward = listed.selectExpr("hub", "neighbour AS id", "fresh")
+        popular = checkpoint(forward.groupBy("id").count().where(f"count > {REVERSE_PER_JOIN}"))
+        joins = popular.selectExpr("id AS hub", f"ceil(count / {REVERSE_PER_JOIN}) AS joins")
+        small = fits_broadcast(joins)
+
+        def dealt(members: DataFrame, part: str) -> DataFrame:
+            counted = lookup_join(members, joins, ["hub"], "left", ["id"], small=small).fillna(1, ["joins"])
+            return counted.selectExpr("hub", *shipped, f"{part} AS part")
+
+        onward = salted_join(forward, lists.drop("entries"), ["id"], "inner", ["hub"], key_counts=popular)
+        reverse = lists.where("bar <= 1").selectExpr("*", "inline(entries)").withColumnRenamed("neighbour", "hub")
+        members = dealt(onward, "explode(sequence(0, joins - 1))").union(dealt(reverse, "pmod(xxhash64(id), joins)"))
+        tasks = task_count(members.sparkSession, self.count * self.rules.settings.neighbours)
+        by_join = members.repartition(tasks, "hub", "part").sortWithinPartitions("hub", "part", "id", F.desc("fresh"))
+        return self.offered(by_join.mapInArrow(partial(_local_joins, rules=self.rules), LIST_COLUMNS), followed_up=True)
+
+    def offered(self, offers: DataFrame, followed_up: bool = False) -> "NeighbourGraph":
+        """Merge lists of offers into the graph. Its entries are no longer fresh if they have been ``followed_up``."""
+        offers = offers.selectExpr("id", "entries", "false AS followed_up")
+        if self.lists is not None:
+            offers = offers.union(self.lists.select("id", "entries", F.lit(followed_up)))
+        by_owner = offers.repartition(task_count(offers.sparkSession, self.count), "id").sortWithinPartitions("id")
+        return replace(self, lists=checkpoint(by_owner.mapInArrow(partial(_merge, rules=self.rules), LIST_COLUMNS)))
+
+    def crowded(self) -> DataFrame:
+        """The ``id`` of each vector whose list is full of links even at its largest."""
+        return self.lists.where("bar > 1").select("id")
+
+    def links(self) -> DataFrame:
+        """``id``, ``neighbour``, ``fresh`` and ``certain`` for every entry that may be a link."""
+        entries = self.lists.selectExpr("id", "inline(entries)").where(F.col("cosine") >= self.rules.possible)
+        return entries.select("id", "neighbour", "fresh", (F.col("cosine") >= self.rules.certain).alias("certain"))
+
+    def fresh_share(self) -> float:
+        """The share of the links outside crowds that the last step added."""
+        return replace(self, lists=self.lists.where("bar <= 1")).links().selectExpr("avg(int(fresh))").first()[0] or 0.0
+
+
+def _sketch(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        vectors = to_matrix(batch["vector"])
+        rounded = np.rint(127 * vectors / np.abs(vectors).max(axis=1, keepdims=True))
+        error = angles((vectors * unit_rows(rounded)).sum(axis=1))
+        sketches = {"sketch": to_packed(rounded.astype(np.int8)), "error": error}
+        yield pa.record_batch({"id": batch["id"], "planted": batch["planted"], **sketches})
 
 
-def as_old(graph: DataFrame) -> DataFrame:
-    """The entries of a graph as offers that have been followed up already."""
-    return graph.selectExpr("id", "neighbour", "cosine", "false AS fresh")
+def _directions(rows: pa.RecordBatch) -> np.ndarray:
+    return unit_rows(to_matrix(rows["sketch"], np.int8).astype(np.float32))
 
 
 def _signatures(batches: Batches, orderings: int, seed: tuple[int, int]) -> Iterator[pa.RecordBatch]:
     place_values = 1 << np.arange(SIGNATURE_BITS)
     for batch in batches:
-        vectors, random = to_matrix(batch["vector"]), np.random.default_rng(seed)
+        vectors, random = _directions(batch), np.random.default_rng(seed)
         planes = (random.standard_normal((vectors.shape[1], SIGNATURE_BITS)) for _ in range(orderings))
         signatures = np.column_stack([(vectors @ normals > 0) @ place_values for normals in planes])
         yield pa.record_batch({"id": batch["id"], "signatures": to_arrays(signatures)})
 
 
-def _compare_blocks(batches: Batches, settings: DescentSettings) -> Iterator[pa.RecordBatch]:
+def _compare_blocks(batches: Batches, rules: ListRules) -> Iterator[pa.RecordBatch]:
+    """Each vector's list within its block, and the ``root``: the smallest id that certain links there lead to."""
     for block in single_groups(batches, ["ordering", "block"]):
-        vectors = to_matrix(block["vector"])
-        cosines = vectors @ vectors.T
-        np.fill_diagonal(cosines, -np.inf)
-        near = np.flatnonzero(cosines.max(axis=1) >= settings.floor)
-        if len(near):
-            ids, cosines = block["id"].to_numpy()[near], cosines[np.ix_(near, near)]
-            roots = smallest_reachable(len(ids), *np.nonzero(np.triu(cosines >= settings.threshold)))
-            best = np.argsort(-cosines, axis=1, kind="stable")[:, : settings.max_neighbours]
-            scores = np.take_along_axis(cosines, best, axis=1)
-            kept = scores >= settings.floor
-            offers = pa.StructArray.from_arrays([ids[best[kept]], scores[kept]], ["neighbour", "cosine"])
-            yield pa.record_batch({"id": ids, "root": ids[roots], "offers": as_lists(offers, kept.sum(axis=1))})
+        if (offers := min(rules.settings.max_neighbours, block.num_rows - 1)) > 0:
+            ids, vectors, real = block["id"].to_numpy(), _directions(block), ~np.asarray(block["planted"])
+            cosines = vectors @ vectors.T
+            np.fill_diagonal(cosines, -np.inf)
+            left, right = np.nonzero(np.triu(cosines >= rules.certain) & real & real[:, None])
+            rows, best = np.repeat(np.arange(len(ids)), offers), np.argpartition(cosines, -offers)[:, -offers:].ravel()
+            lists = rules.best(ids[rows], ids[best], cosines[rows, best], np.ones(len(rows), bool))
+            yield lists.append_column("root", pa.array(ids[smallest_reachable(len(ids), left, right)]))
+
+
+def _local_joins(batches: Batches, rules: ListRules) -> Iterator[pa.RecordBatch]:
+    """Compare every two members of a join of which one is fresh. Joins of equal size are worked out together."""
+    for batch in whole_groups(batches, ["hub", "part"]):
+        members = batch.take(run_starts(batch, ["hub", "part", "id"]))
+        ids, bars, fresh = (np.asarray(members[name]) for name in ("id", "bar", "fresh"))
+        vectors, starts, offers = _directions(members), run_starts(members, ["hub", "part"]), []
+        sizes = np.diff(starts, append=len(ids))
+        for size in np.unique(sizes):
+            rows = starts[sizes == size, None] + np.arange(size)
+            cosines = vectors[rows] @ vectors[rows].transpose(0, 2, 1)
+            untried = (fresh[rows, None] | fresh[rows[:, None]]) & ~np.eye(size, dtype=bool)
+            join, taker, offer = np.nonzero(untried & (cosines > bars[rows, None]))
+            offers.append((ids[rows[join, taker]], ids[rows[join, offer]], cosines[join, taker, offer]))
+        takers, neighbours, cosines = map(np.concatenate, zip(*offers, strict=True))
+        yield rules.best(takers, neighbours, cosines, np.ones(len(takers), bool))
+
+
+def _merge(batches: Batches, rules: ListRules) -> Iterator[pa.RecordBatch]:
+    """One list per id. A batch's last list goes on into the next, so that no id's offers are ever held at once."""
+    held = []
+    for batch in batches:
+        offers = [_entries(batch, np.asarray(batch["followed_up"])), *(_entries(last, [False]) for last in held)]
+        lists = rules.best(*map(np.concatenate, zip(*offers, strict=True)))
+        held = [lists[-1:]]
+        yield lists[:-1]
+    yield from held
+
+
+def _entries(lists: pa.RecordBatch, followed_up: np.ndarray | list[bool]) -> tuple[np.ndarray, ...]:
+    owners = np.repeat(np.arange(lists.num_rows), lists["entries"].value_lengths())
+    neighbours, cosines, fresh = map(np.asarray, lists["entries"].flatten().flatten())
+    return lists["id"].to_numpy()[owners], neighbours, cosines, fresh & ~np.take(followed_up, owners)

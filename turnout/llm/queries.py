@@ -151,9 +151,9 @@ def _span_digests(found: DataFrame, base: Column, kinds: Sequence[str]) -> DataF
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each vector's number of links at a cosine of 0.95, its group, and the audited recall, null if unmeasured."""
+    """Each vector's number of links at a cosine of 0.95, its group, and the audited recall with its 95% floor."""
     groups = near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
-    return groups.rows.withColumn("audited_recall", F.lit(groups.recall).cast("double"))
+    return groups.rows.withColumns({"audited_recall": F.lit(groups.recall), "recall_floor": F.lit(groups.recall_floor)})
 
 
 def embedding_top_matches(spark: SparkSession, folder: str) -> DataFrame:

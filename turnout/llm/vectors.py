@@ -1,6 +1,5 @@
 """Tables of vectors, made ready for tasks that treat a batch of them as a matrix."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,15 +7,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.scale.joins import split_by_keys
 from turnout.scale.workspace import checkpoint
 
 
 @dataclass(frozen=True)
 class Vectors:
-    """``rows`` has one ``id`` and ``vector`` per id, and every vector has the same, positive number of entries."""
+    """``rows`` has one ``id`` and ``vector`` per id, and every vector has ``width`` entries, at least one."""
 
     rows: DataFrame
     count: int
+    width: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Vectors":
@@ -29,22 +30,23 @@ class Vectors:
         by_id = rows.where("id IS NOT NULL").groupBy(F.col("id").cast("long").alias("id"))
         stored = checkpoint(by_id.agg(greatest).where("vector IS NOT NULL"))
         count, width = stored.selectExpr("count(*)", "greatest(1, max(size(vector)))").first()
-        return cls(stored.selectExpr("id", f"concat(vector, array_repeat(0, {width} - size(vector))) AS vector"), count)
+        padded = stored.selectExpr("id", f"concat(vector, array_repeat(0, {width} - size(vector))) AS vector")
+        return cls(padded, count, width)
 
     def sample(self, size: int, seed: int) -> pa.Table:
         """At most ``size`` rows, picked by a hash of their id."""
-        draw = F.pmod(F.xxhash64(F.lit(seed), "id"), max(1, self.count))
-        return self.rows.where(draw < 2 * size + 32).orderBy(draw, "id").limit(size).toArrow()
-
-    def samples(self, size: int, largest: int, seed: int) -> Iterator[pa.Table]:
-        """Every row once, in blocks picked by a hash of the id: about ``size`` rows, doubling up to ``largest``."""
-        draw = F.pmod(F.xxhash64(F.lit(seed), "id"), max(1, self.count))
-        first = 0
-        while first < self.count:
-            block = self.rows.where(draw.between(first, first + size - 1)).toArrow()
-            if block.num_rows:
-                yield block
-            first, size = first + size, min(2 * size, largest)
+        return self.thinned(2 * size + 32, seed).orderBy(self._draw(seed), "id").limit(size).toArrow()
+
+    def thinned(self, size: int, seed: int) -> DataFrame:
+        """About ``size`` rows. Under one seed, they include those of any smaller size."""
+        return self.rows.where(self._draw(seed) < size)
+
+    def near(self, ids: DataFrame) -> DataFrame:
+        """The rows with the given ids and a few more, so that a join to those ids does not shuffle all vectors."""
+        return split_by_keys(self.rows, ids, ["id"])[0]
+
+    def _draw(self, seed: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), "id"), max(1, self.count))
 
 
 def finite(vector: str) -> Column:

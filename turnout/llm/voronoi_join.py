@@ -1,12 +1,12 @@
 """Exact top-k search by inner product, as a Voronoi kNN join (Lu, Shen, Chen and Ooi, 2012).
 
-Data vectors get one more entry that brings them all to the same length, and queries are scaled to that length. The
-highest inner products are then the nearest neighbours, and distances bound each other:
+Distances are angles, and an inner product is the cosine of one times both lengths:
 
-1. Every query and data vector belongs to the cell of its nearest pivot.
-2. A cell's summary holds the distance from its pivot to its farthest query, ``radius``, and to the k + 1 nearest
-   data vectors, ``reach``. Each of its queries has k answers within ``radius + reach``, so a data vector farther
-   than ``2 * radius + reach`` from the pivot is of no use to the cell.
+1. Every query and data vector belongs to the cell of its nearest pivot. The pivots are centroids of the data.
+2. Each query is first solved against a bounded part of its own cell. A data vector can beat its k-th score there only
+   within some angle of it, which depends on the vector's length. A cell's summary holds the centre of its queries and,
+   for each band of lengths, the largest sum of that angle and a query's angle to the centre. By the triangle
+   inequality, a data vector farther from the centre is of no use to the cell.
 3. Neighbouring cells are packed into districts, and a data vector is copied only to the districts that may need it.
 4. A task takes a bounded part of a district's queries and a bounded slice of its data. It goes through the data
    cell by cell and skips the queries that a cell cannot improve.
@@ -23,12 +23,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.errors import SettingsError
+from turnout.llm.pivots import ANGLE_ROUNDING, angles, centroid_pivots, in_tiles, nearest_pivots, small_blocks
 from turnout.llm.text import as_lists
 from turnout.llm.vectors import Vectors, finite, unit_rows
-from turnout.scale.batches import Batches, to_matrix
+from turnout.scale.batches import Batches, to_arrays, to_matrix
 from turnout.scale.workspace import checkpoint
 
-MAX_PIVOTS = 1_024
+SCOUTS_PER_CELL = 1_000
+LENGTH_BANDS = 8
 QUERIES_PER_TASK = 4_096
 ENTRIES_PER_SLICE = 1 << 20
 BLOCK_ROWS = 512
@@ -43,22 +45,18 @@ def quantise(vector: str, scale: int) -> Column:
 
 
 @dataclass(frozen=True)
-class Pivots:
-    """Pivots on the unit sphere onto which data vectors of length up to ``longest`` are lifted."""
+class Summaries:
+    """Per cell, its queries' number and centre. Per band and cell, the angle to the centre that holds all answers."""
 
-    points: np.ndarray
-    longest: float
+    sizes: np.ndarray
+    centres: np.ndarray
+    bands: np.ndarray
+    bounds: np.ndarray
 
-    def from_data(self, vectors: np.ndarray) -> np.ndarray:
-        """The distance of each data vector to each pivot."""
-        return self._distances(_lift(vectors, self.longest))
-
-    def from_queries(self, vectors: np.ndarray) -> np.ndarray:
-        """The distance of each query to each pivot."""
-        return self._distances(np.pad(unit_rows(_resize(vectors, self.points.shape[1] - 1)), ((0, 0), (0, 1))))
-
-    def _distances(self, points: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.maximum((points**2).sum(axis=1, keepdims=True) + 1 - 2 * points @ self.points.T, 0))
+    def needed(self, vectors: np.ndarray) -> np.ndarray:
+        """Which cells may need each data vector."""
+        band = np.searchsorted(self.bands, np.linalg.norm(vectors, axis=1))
+        return angles(unit_rows(vectors) @ self.centres.T) <= self.bounds[band]
 
 
 def top_k_join(queries: DataFrame, data: DataFrame, k: int, seed: int = 42) -> DataFrame:
@@ -68,65 +66,55 @@ def top_k_join(queries: DataFrame, data: DataFrame, k: int, seed: int = 42) -> D
     with the query's own id is no answer, ties go to the smaller id, and a query with fewer than ``k`` candidates gets
     them all. Rows whose id or vector is null, or whose vector holds a null, take no part. Shorter vectors are padded
     with zeros, and rows that share an id count once. Vectors so long that a score might not fit a long are refused.
+    Other columns are ignored whatever their names, and if either table is empty, so is the result.
     """
     if k < 1:
         raise SettingsError("k must be at least 1")
     asked, stored = (Vectors.of(rows.selectExpr("id", "CAST(vector AS array<long>)")) for rows in (queries, data))
-    if asked.count and stored.count:
-        hits = _search(asked, stored, k, seed)
-    else:
-        hits = data.sparkSession.createDataFrame([], HIT_COLUMNS)
+    if not (asked.count and stored.count):
+        return _best(data.sparkSession.createDataFrame([], HIT_COLUMNS), k)
+    return _search(asked, stored, k, seed)
+
+
+def _best(hits: DataFrame, k: int) -> DataFrame:
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = hits.withColumn("rank", F.row_number().over(best_first))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def _search(queries: Vectors, data: Vectors, k: int, seed: int) -> DataFrame:
-    """Each query's best ``k`` of every slice of data that it meets."""
-    longest = _longest(data)
-    if longest * _longest(queries) >= 2.0**63 * (1 - ROUNDING):
+    bands = _length_bands(data)
+    if max(1, bands[-1]) * max(1, _length_bands(queries)[-1]) >= 2.0**63:
         raise SettingsError("inner products may exceed 64 bits; quantise the vectors more coarsely")
-    sample = to_matrix(data.sample(min(MAX_PIVOTS, math.isqrt(data.count)), seed)["vector"])
-    pivots = Pivots(_lift(sample, longest), longest)
+    pivots = centroid_pivots(data, math.isqrt(data.count), seed, least_members=k + 1)
     columns = "id long, vector array<long>, cell long"
-    placed = checkpoint(queries.rows.mapInArrow(partial(_place_queries, pivots=pivots), f"{columns}, distance double"))
-
-    sizes, bounds = _summarise(placed, data, pivots, k)
-    districts = _pack_districts(sizes, pivots)
-    route = partial(_route_data, pivots=pivots, bounds=bounds, districts=districts)
-    routed = checkpoint(data.rows.mapInArrow(route, f"{columns}, districts array<long>"))
-    copies = routed.selectExpr("id", "vector", "cell", "explode(districts) AS district")
-    askers = placed.withColumn("district", F.expr(f"array({', '.join(f'{d}L' for d in districts)})[cell]"))
-
-    slice_rows = math.ceil(ENTRIES_PER_SLICE / sample.shape[1])
-    slices = copies.groupBy("district").agg(F.expr(f"ceil(count(*) / {slice_rows}) AS slices"))
-    parts = askers.groupBy("district").agg(F.expr(f"ceil(count(*) / {QUERIES_PER_TASK}) AS parts"))
-    # One row per district, so at most MAX_PIVOTS.
-    grid = F.broadcast(slices.join(parts, "district"))
 
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.join(grid, "district").selectExpr(
-            "id",
-            "vector",
-            "cell",
-            "district",
-            f"pmod(xxhash64(id), {own}s) AS {own}",
-            f"explode(sequence(0, {other}s - 1)) AS {other}",
-        )
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(partial(_place, pivots=pivots), columns)
 
-    tiles = dealt(askers, "part", "slice").groupBy("district", "part", "slice")
-    matched = tiles.cogroup(dealt(copies, "slice", "part").groupBy("district", "part", "slice"))
-    return matched.applyInArrow(lambda asking, offered: _solve_tile(asking, offered, k), HIT_COLUMNS)
+    def solved(asking: DataFrame, offered: DataFrame, key: str) -> DataFrame:
+        tiles = in_tiles(asking, offered, key, QUERIES_PER_TASK, math.ceil(ENTRIES_PER_SLICE / data.width))
+        return _best(tiles.applyInArrow(lambda part, offers: _solve_tile(part, offers, k), HIT_COLUMNS), k)
 
+    askers, per_cell = checkpoint(placed(queries.rows)), max(SCOUTS_PER_CELL, 2 * k)
+    turn = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("id"), "id"))
+    some = placed(data.thinned(8 * per_cell * len(pivots), seed))
+    scouts = checkpoint(some.withColumn("turn", turn).where(f"turn <= {per_cell}"))
+    summaries = _summarise(askers, solved(askers, scouts, "cell").where(f"rank = {k}"), pivots.shape, bands)
 
-def _longest(vectors: Vectors) -> float:
-    squares = "aggregate(vector, 0D, (total, entry) -> total + double(entry) * entry)"
-    return max(1.0, vectors.rows.selectExpr(f"sqrt(max({squares}))").first()[0])
+    districts = _pack_districts(summaries.sizes, pivots)
+    route = partial(_route_data, pivots=pivots, summaries=summaries, districts=districts)
+    routed = checkpoint(data.rows.mapInArrow(route, f"{columns}, districts array<long>"))
+    district = f"array({', '.join(f'{number}L' for number in districts)})[cell] AS district"
+    copies = routed.selectExpr("id", "vector", "cell", "explode(districts) AS district")
+    return solved(askers.selectExpr("id", "vector", "cell", district), copies, "district")
 
 
-def _lift(vectors: np.ndarray, longest: float) -> np.ndarray:
-    scaled = vectors / longest
-    return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
+def _length_bands(vectors: Vectors) -> np.ndarray:
+    """The upper ends of bands that hold about equally many vectors. The last is above the longest vector."""
+    lengths = vectors.rows.selectExpr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)) AS length")
+    inner = F.percentile_approx("length", [band / LENGTH_BANDS for band in range(1, LENGTH_BANDS)], 100)
+    return np.append(*lengths.select(inner, F.max("length")).first()) * (1 + ROUNDING)
 
 
 def _resize(vectors: np.ndarray, width: int) -> np.ndarray:
@@ -134,49 +122,43 @@ def _resize(vectors: np.ndarray, width: int) -> np.ndarray:
     return np.pad(vectors[:, :width], ((0, 0), (0, max(0, width - vectors.shape[1]))))
 
 
-def _blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from (batch.slice(first, 4 * BLOCK_ROWS) for first in range(0, batch.num_rows, 4 * BLOCK_ROWS))
-
+def _place(batches: Batches, pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for block in small_blocks(batches):
+        cells, _ = nearest_pivots(unit_rows(_resize(to_matrix(block["vector"]), pivots.shape[1])), pivots)
+        yield block.append_column("cell", pa.array(cells))
 
-def _place_queries(batches: Batches, pivots: Pivots) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches):
-        distances = pivots.from_queries(to_matrix(block["vector"]))
-        nearest = {"cell": distances.argmin(axis=1), "distance": distances.min(axis=1)}
-        yield pa.record_batch({"id": block["id"], "vector": block["vector"], **nearest})
 
+def _summarise(askers: DataFrame, kth_hits: DataFrame, shape: tuple[int, int], bands: np.ndarray) -> Summaries:
+    """Collects a row for each entry of the pivots, whose ``shape`` is given, and one for each cell."""
+    sizes, centres, bounds = np.zeros(shape[0], np.int64), np.zeros(shape), np.full((len(bands), shape[0]), -1.0)
+    entries = askers.selectExpr("cell", f"posexplode(slice(vector, 1, {shape[1]})) AS (axis, entry)")
+    sums = entries.groupBy("cell", "axis").agg(F.count("*"), F.expr("sum(double(entry))")).toArrow()
+    cells, axes, counts, totals = map(np.asarray, sums.columns)
+    sizes[cells], centres[cells, axes] = counts, totals
 
-def _nearest_to_pivots(batches: Batches, pivots: Pivots, count: int) -> Iterator[pa.RecordBatch]:
-    nearest = np.empty((0, len(pivots.points)))
-    for block in _blocks(batches):
-        nearest = np.sort(np.vstack([nearest, pivots.from_data(to_matrix(block["vector"]))]), axis=0)[:count]
-    yield pa.record_batch({"cell": np.tile(np.arange(nearest.shape[1]), len(nearest)), "distance": nearest.ravel()})
+    scored = askers.join(kth_hits.selectExpr("query_id AS id", "score"), "id", "left").fillna(0, ["score"])
+    reaches = scored.mapInArrow(partial(_reaches, centres=unit_rows(centres), bands=bands), "cell long, by array<double>")
+    for cell, *widest in reaches.groupBy("cell").agg(*(F.expr(f"max(by[{n}])") for n in range(len(bands)))).collect():
+        bounds[:, cell] = widest
+    return Summaries(sizes, unit_rows(centres), bands, bounds + ANGLE_ROUNDING)
 
 
-def _summarise(placed: DataFrame, data: Vectors, pivots: Pivots, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per cell: its number of queries, and the distance from its pivot beyond which no data vector can answer them."""
-    nearest = data.rows.mapInArrow(
-        partial(_nearest_to_pivots, pivots=pivots, count=k + 1), "cell long, distance double"
-    )
-    reaches = (
-        nearest.withColumn("rank", F.row_number().over(Window.partitionBy("cell").orderBy("distance")))
-        .where(F.col("rank") <= k + 1)
-        .groupBy("cell")
-        .agg(F.max("distance").alias("reach"))
-    )
-    cells = placed.groupBy("cell").agg(F.count("*").alias("size"), F.max("distance").alias("radius"))
-    sizes, bounds = np.zeros(len(pivots.points), np.int64), np.full(len(pivots.points), -1.0)
-    for cell, size, radius, reach in cells.join(reaches, "cell").collect():
-        sizes[cell], bounds[cell] = size, 2 * radius + reach + ROUNDING
-    return sizes, bounds
+def _reaches(batches: Batches, centres: np.ndarray, bands: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Per query and band: how far from its cell's centre a vector can lie and still reach the query's k-th score."""
+    for batch in batches:
+        vectors, scores = _resize(to_matrix(batch["vector"]), centres.shape[1]), to_matrix(batch["score"])
+        own = angles((unit_rows(vectors) * centres[batch["cell"].to_numpy()]).sum(axis=1, keepdims=True))
+        ceilings = np.maximum(1, np.linalg.norm(vectors, axis=1, keepdims=True) * bands)
+        by_band = np.select([scores <= 0, scores <= ceilings], [np.pi, own + angles(scores / ceilings)], -1.0)
+        yield pa.record_batch({"cell": batch["cell"], "by": to_arrays(by_band)})
 
 
-def _pack_districts(sizes: np.ndarray, pivots: Pivots) -> np.ndarray:
+def _pack_districts(sizes: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """Each cell's district: walk from cell to nearest cell, and start a new one when a task's queries are full."""
     districts, left = np.zeros(len(sizes), np.int64), np.flatnonzero(sizes)
     cell, district, filled = left[0], 0, 0
     while len(left):
-        cell = left[(pivots.points[left] @ pivots.points[cell]).argmax()]
+        cell = left[(pivots[left] @ pivots[cell]).argmax()]
         if filled and filled + sizes[cell] > QUERIES_PER_TASK:
             district, filled = district + 1, 0
         districts[cell], filled, left = district, filled + sizes[cell], left[left != cell]
@@ -184,14 +166,13 @@ def _pack_districts(sizes: np.ndarray, pivots: Pivots) -> np.ndarray:
 
 
 def _route_data(
-    batches: Batches, pivots: Pivots, bounds: np.ndarray, districts: np.ndarray
+    batches: Batches, pivots: np.ndarray, summaries: Summaries, districts: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     membership = np.eye(districts.max() + 1, dtype=np.float32)[districts]
-    for block in _blocks(batches):
-        distances = pivots.from_data(to_matrix(block["vector"]))
-        needed = (distances <= bounds) @ membership > 0
-        routes = {"cell": distances.argmin(axis=1), "districts": as_lists(np.nonzero(needed)[1], needed.sum(axis=1))}
-        yield pa.record_batch({"id": block["id"], "vector": block["vector"], **routes}).filter(needed.any(axis=1))
+    for block in _place(batches, pivots):
+        needed = summaries.needed(to_matrix(block["vector"])) @ membership > 0
+        routes = as_lists(np.nonzero(needed)[1], needed.sum(axis=1))
+        yield block.append_column("districts", routes).filter(needed.any(axis=1))
 
 
 def _solve_tile(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
