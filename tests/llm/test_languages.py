@@ -1,5 +1,9 @@
 """Languages and their proportions are recovered from texts that the model has not seen."""
 
+import math
+import random
+from collections import Counter
+
 import pytest
 
 from tests.llm.corpus import SYLLABLES, documents, prose, values
@@ -34,6 +38,35 @@ def test_mixtures_and_the_penalty(spark, model):
     assert borrowed.mixture == [("cc", 1.0)]
 
 
+def test_shares_equal_a_search_over_a_plain_n_gram_model(spark, model):
+    def ngrams(text: str) -> Counter:
+        spaced = "".join(letter if letter.isalpha() else " " for letter in f" {text.lower()}    ")
+        return Counter(spaced[at : at + n] for at in range(len(spaced)) for n in (2, 4) if spaced[at : at + 2].strip())
+
+    counts = {lang: sum((ngrams(prose(seed, 80, lang)) for seed in range(15)), Counter()) for lang in SYLLABLES}
+    totals, text = {lang: own.total() for lang, own in counts.items()}, f"{prose(400, 90, 'aa')} {prose(401, 25, 'bb')}"
+
+    def log_likelihood(share: float) -> float:
+        weights = {"aa": 0.99 * share + 0.005 / 3, "bb": 0.99 * (1 - share) + 0.005 / 3, "cc": 0.005 / 3}
+        return sum(
+            times * math.log(0.005 / 2**17 + sum(w * counts[lang][gram] / totals[lang] for lang, w in weights.items()))
+            for gram, times in ngrams(text).items()
+        )
+
+    (verdict,) = values(documents(spark, [text]), identify_languages("text", model))
+    best = max((step / 200 for step in range(201)), key=log_likelihood)
+    assert dict(verdict.mixture) == pytest.approx({"aa": best, "bb": 1 - best}, abs=0.01)
+
+
+def test_six_hundred_languages(spark):
+    def text(lang: int, seed: int) -> str:
+        return "".join(random.Random(seed).choices([" ", *map(chr, range(0x4E00 + 3 * lang, 0x4E04 + 3 * lang))], k=200))
+
+    many = train_languages(documents(spark, [text(lang, 0) for lang in range(600)], lang=map(str, range(600))))
+    verdicts = values(documents(spark, [text(lang, 1) for lang in range(0, 600, 60)]), identify_languages("text", many))
+    assert [verdict.lang for verdict in verdicts] == [str(lang) for lang in range(0, 600, 60)]
+
+
 def test_texts_without_letters_or_known_language(spark, model):
     docs = documents(spark, [None, "", " 12 ?! ", "東京大阪京都", prose(300)])
     verdicts = values(docs, identify_languages("text", model))
@@ -48,6 +81,6 @@ def test_nothing_to_learn_or_to_judge(spark, model, monkeypatch):
     assert values(documents(spark, ["words"]), identify_languages("text", nothing)) == [("und", 0.0, [])]
     assert keep_identified(documents(spark, ["words"]), nothing).collect() == []
     assert keep_identified(documents(spark, []), model).collect() == []
-    monkeypatch.setattr("turnout.llm.languages.MAX_LANGUAGES", 1)
+    monkeypatch.setattr("turnout.llm.languages.MAX_MODEL_ENTRIES", 1)
     with pytest.raises(SettingsError):
         train_languages(documents(spark, ["a", "b"], lang=["aa", "bb"]))

@@ -7,7 +7,16 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, examples, prose, values
 from turnout.llm.line_features import FEATURES, describe_lines
-from turnout.llm.quality import Chains, QualityModel, line_quality, marginals, quality_score, train_quality
+from turnout.llm.quality import (
+    AGREEMENT_PENALTY,
+    Chains,
+    QualityModel,
+    fit_field,
+    line_quality,
+    marginals,
+    quality_score,
+    train_quality,
+)
 
 
 def junk(seed: int, words: int = 60) -> str:
@@ -32,6 +41,24 @@ def test_marginals_equal_an_enumeration_of_all_labellings():
     assert marginals(features, owners, model) == pytest.approx(odds @ labellings / odds.sum())
 
 
+def test_the_fit_minimises_the_loss_over_all_labellings():
+    chance = np.random.default_rng(1)
+    owners, features = np.repeat([0, 1, 2], [5, 4, 1]), chance.normal(size=(10, 2))
+    labels, labellings = np.array([1, 1, 1, 0, 0, 0, 0, 0, 1, 1]), np.array(list(product([0, 1], repeat=10)))
+
+    def loss(point: np.ndarray) -> float:
+        def log_odds(labelled: np.ndarray) -> np.ndarray:
+            agreeing = ((np.diff(labelled) == 0) & (np.diff(owners) == 0)).sum(axis=-1)
+            return labelled @ Chains(owners).with_neighbours(features) @ point[1:] + point[0] * agreeing
+
+        penalty = 0.1 * point @ point + 7 * AGREEMENT_PENALTY * point[0] ** 2
+        return np.logaddexp.reduce(log_odds(labellings)) - log_odds(labels) + penalty
+
+    fitted = fit_field(features, owners, labels, ridge=0.1)
+    best = np.append(fitted.agreement, fitted.weights)
+    assert all(loss(best + sign * step) > loss(best) for step in 0.02 * np.eye(len(best)) for sign in (1, -1))
+
+
 def test_line_features_by_hand():
     lines = describe_lines(["", "  Go go go 42!\n\n| |\n| |"])
     assert (

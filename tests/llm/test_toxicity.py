@@ -2,11 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, examples, prose, values
+from turnout.errors import ConvergenceError
 from turnout.llm.toxicity import ToxicitySettings, counterfactuals, toxicity_score, train_toxicity
-from turnout.llm.training import labelled_sample
+from turnout.llm.training import labelled_sample, minimise
 
 # All made up for the test: invented insults and invented peoples.
 INSULTS = ("grumble", "grumbling", "grumbler", "snorf")
@@ -42,6 +44,29 @@ def test_pairing_removes_false_alarms_on_neutral_mentions(spark):
     assert paired[0] < 0.3 and paired[0] - paired[1] < 0.05 and paired[2] > 0.7
 
 
+def test_scores_equal_a_grid_search_of_the_penalised_loss(spark):
+    """The only feature is the word ``zob``, an identity term whose stand-in ``qex`` never occurs."""
+    rows = [("zob", 1)] * 30 + [("zob", 0)] * 10 + [("ok", 1)] * 5 + [("ok", 0)] * 55
+    settings = ToxicitySettings(identity_terms=[("zob", "qex")], pairing=0.05, sparsity=0)
+    found = values(documents(spark, ["ok", "zob"]), toxicity_score("text", train_toxicity(examples(spark, rows), settings)))
+    without, with_it = np.meshgrid(*[np.linspace(0.001, 0.999, 999)] * 2)
+    fit = 30 * np.log(with_it) + 10 * np.log(1 - with_it) + 5 * np.log(without) + 55 * np.log(1 - without)
+    best = (0.05 * 40 * np.log(with_it / (1 - with_it) * (1 - without) / without) ** 2 - fit).argmin()
+    assert found == pytest.approx([without.flat[best], with_it.flat[best]], abs=0.003)
+
+
+def test_every_feature_with_enough_evidence_is_used(spark):
+    insults = [chr(0x4E00 + number) for number in range(5_000)]
+    model = train_toxicity(examples(spark, [(" ".join(insults), 1)] * 10 + [("fine", 0)] * 10))
+    assert len(model.features) == 5_000 and (model.weights[::2] > 0).all()
+
+
+def test_a_fit_that_does_not_settle_fails(monkeypatch):
+    monkeypatch.setattr("turnout.llm.training.MAX_STEPS", 3)
+    with pytest.raises(ConvergenceError):
+        minimise(lambda point: (point.sum(), np.ones(2)), np.zeros(2))
+
+
 def test_counterfactuals_swap_whole_terms_within_their_group():
     pairs = counterfactuals("No one here. Two Women met a boy!\nWomenfolk stay.", [("women", "men"), ("boy", "girl")])
     assert list(pairs) == [(" two women met a boy", " two men met a girl")]

@@ -1,11 +1,16 @@
-"""Describe every line of a text by its shape, which needs no knowledge of its language."""
+"""Describe every line of a text by its shape, which needs no knowledge of its language.
 
-from collections.abc import Sequence
+Texts are read a window at a time. Words and lines are measured as differences of totals that run on from window to
+window, so one that spans many windows is described exactly like any other. Beyond a window, memory holds only eight
+bytes for each distinct line of the text and each distinct word of the current line.
+"""
+
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from turnout.llm.text import Characters, classify, code_points, runs, span_sums
+from turnout.llm.text import HASH_BASE, Characters, Chunk, LongText, classify, code_points
 
 FEATURES = (
     "log_length",
@@ -26,10 +31,16 @@ FEATURES = (
 SENTENCE_ENDS = ".!?。！？"
 PUNCTUATION = SENTENCE_ENDS + ",;:'\"()-，、"
 
+# What is noted at either edge of a word: running totals, what undoes the hash's shift there, and whether the word
+# starts with a capital or ends a sentence.
+PLACE, BREAKS, LETTERS, CAPITALS, DIGITS, MARKS, HASH, UNSHIFT, FLAG = EDGE = range(9)
+# What is added up over the words of a line.
+WORDS, CHARACTERS, SHORT, LETTERLESS, STUTTERED, REPEATED = TALLY = range(6)
+
 
 @dataclass(frozen=True)
 class Lines:
-    """The lines that are not blank, in order: their text's number, their place in it, and their ``FEATURES``."""
+    """Lines that are not blank, in order: their text's number, their place in it, and their ``FEATURES``."""
 
     owners: np.ndarray
     starts: np.ndarray
@@ -40,51 +51,127 @@ class Lines:
 def describe_lines(texts: Sequence[str]) -> Lines:
     """A line runs from its first to its last character that is no white space. Places count code points."""
     characters = Characters.of(texts)
-    codes = characters.codes
-    word_starts, word_ends = runs(~classify(codes, np.strings.isspace))
-    line_of_word = np.searchsorted(np.flatnonzero(codes == ord("\n")), word_starts)
-    _, first_words, words = np.unique(line_of_word, return_index=True, return_counts=True)
-    starts, ends = word_starts[first_words], word_ends[first_words + words - 1]
-    owners = characters.text_at(starts)
-
-    hashes = characters.hashes(np.append(word_starts, starts), np.append(word_ends, ends))
-    word_in_line = hashes[: len(word_starts)] ^ (line_of_word << 32)
-    line_in_text = hashes[len(word_starts) :] ^ (owners << 32)
-    letter, capital, digit = (
-        classify(codes, test) for test in (np.strings.isalpha, np.strings.isupper, np.strings.isdigit)
-    )
-    punctuation = classify(codes, lambda alphabet: np.isin(alphabet, list(PUNCTUATION)))
-    letters_in_word = span_sums(letter, word_starts, word_ends)
-
-    def per_word(values: np.ndarray) -> np.ndarray:
-        return span_sums(values, first_words, first_words + words) / words
-
-    word_length = per_word(word_ends - word_starts)
-    letters = per_word(letters_in_word) / word_length
-    capitals, digits, marks = (
-        span_sums(kind, starts, ends) / (word_length * words) for kind in (capital, digit, punctuation)
-    )
-    values = {
-        "log_length": np.log(ends - starts) / 5,
-        "log_word_length": np.log(word_length),
-        "letters": letters,
-        "capitals": capitals,
-        "digits": digits,
-        "punctuation": marks,
-        "symbols": 1 - letters - digits - marks,
-        "starts_with_capital": capital[starts],
-        "ends_sentence": np.isin(codes[ends - 1], code_points(SENTENCE_ENDS)),
-        "short_words": per_word((letters_in_word > 0) & (letters_in_word <= 3)),
-        "words_without_letters": per_word(letters_in_word == 0),
-        "stuttered_words": per_word(np.diff(word_in_line, prepend=~word_in_line[:1]) == 0),
-        "repeated_words": per_word(_seen_before(word_in_line)),
-        "repeated_line": _seen_before(line_in_text),
-    }
-    features = np.column_stack([values[name] for name in FEATURES]).astype(np.float32)
-    return Lines(owners, starts - np.append(0, characters.ends)[owners], ends - starts, features)
-
-
-def _seen_before(values: np.ndarray) -> np.ndarray:
-    seen = np.ones(len(values), bool)
-    seen[np.unique(values, return_index=True)[1]] = False
-    return seen
+    return _LineReader(np.append(0, characters.ends)).read(characters.codes, last=True)
+
+
+def lines_by_window(chunk: Chunk) -> Iterator[Lines]:
+    """The lines of some short texts at once, or those of a long one as they end."""
+    if not isinstance(chunk, LongText):
+        yield describe_lines(chunk)
+        return
+    reader = _LineReader(np.array([0]))
+    yield from (reader.read(code_points(window)) for window in chunk.windows())
+    yield reader.read(code_points("\n"), last=True)
+
+
+class _WordReader:
+    """Finds the words of successive windows."""
+
+    def __init__(self) -> None:
+        self.totals, self.previous = np.zeros(len(EDGE), np.int64), code_points(" ")
+        self.unfinished = np.zeros((len(EDGE), 0), np.int64)
+
+    def read(self, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The edges at which the words start and end that end in this window, with a row for each of ``EDGE``."""
+        codes, before = np.append(self.previous, window), int(self.totals[PLACE])
+        space = classify(codes, np.strings.isspace)
+        places = np.append(np.flatnonzero(np.diff(space)), len(window))
+        amounts = {
+            BREAKS: codes == ord("\n"),
+            LETTERS: classify(codes, np.strings.isalpha),
+            CAPITALS: classify(codes, np.strings.isupper),
+            DIGITS: classify(codes, np.strings.isdigit),
+            MARKS: classify(codes, lambda alphabet: np.isin(alphabet.view("<u4"), code_points(PUNCTUATION))),
+            HASH: codes * _powers(HASH_BASE, before - 1, len(codes)),
+        }
+        edges = np.zeros((len(EDGE), len(places)), np.int64)
+        for row, amount in amounts.items():
+            amount[0] = 0
+            edges[row] = np.cumsum(amount).take(places) + self.totals[row]
+        edges[PLACE] = before + places
+        edges[UNSHIFT] = _powers(pow(HASH_BASE, -1, 1 << 64), before, len(codes)).take(places)
+        ends_sentence = np.isin(codes.take(places), code_points(SENTENCE_ENDS))
+        edges[FLAG] = np.where(space.take(places), amounts[CAPITALS].take(places + 1, mode="clip"), ends_sentence)
+
+        self.totals, self.previous = edges[:, -1].copy(), codes[-1:].copy()
+        edges = np.hstack([self.unfinished, edges[:, :-1]])
+        whole, self.unfinished = np.hsplit(edges, [edges.shape[1] // 2 * 2])
+        return whole[:, ::2], whole[:, 1::2]
+
+
+class _LineReader:
+    """Gathers words into lines. The latest line is held back, as the next window may add to it."""
+
+    def __init__(self, text_starts: np.ndarray) -> None:
+        self.text_starts, self.words = text_starts, _WordReader()
+        self.held = [np.zeros((len(rows), 0), np.int64) for rows in (EDGE, EDGE, TALLY)]
+        self.last_word, self.seen_words, self.seen_lines = np.zeros(1, np.int64), _Seen(), _Seen()
+
+    def read(self, window: np.ndarray, last: bool = False) -> Lines:
+        starts, ends = self.words.read(window)
+        keys = _hashes(starts, ends) ^ (starts[BREAKS] << 32)
+        letters, stuttered = ends[LETTERS] - starts[LETTERS], np.diff(keys, prepend=self.last_word) == 0
+        short, repeated = (letters > 0) & (letters <= 3), self.seen_words.mark(keys)
+        tallies = np.array([np.ones_like(keys), ends[PLACE] - starts[PLACE], short, letters == 0, stuttered, repeated])
+        self.last_word = np.append(self.last_word, keys[-1:])[-1:]
+
+        starts, ends, tallies = map(np.hstack, zip(self.held, (starts, ends, tallies), strict=True))
+        firsts = np.flatnonzero(np.diff(starts[BREAKS], prepend=-1))
+        lasts = np.flatnonzero(np.diff(starts[BREAKS], append=-1))
+        lines = [starts[:, firsts], ends[:, lasts], np.add.reduceat(tallies, firsts, axis=1)]
+        if last:
+            return self._described(*lines)
+        if len(firsts) > 1:
+            self.seen_words = _Seen()
+            self.seen_words.mark(keys[firsts[-1] - lasts[-1] - 1 :])
+        self.held = [part[:, -1:] for part in lines]
+        return self._described(*(part[:, :-1] for part in lines))
+
+    def _described(self, starts: np.ndarray, ends: np.ndarray, tallies: np.ndarray) -> Lines:
+        owners = np.searchsorted(self.text_starts, starts[PLACE], side="right") - 1
+        spans, per_word = ends - starts, tallies / tallies[WORDS]
+        letters, capitals, digits, marks = spans[[LETTERS, CAPITALS, DIGITS, MARKS]] / tallies[CHARACTERS]
+        values = {
+            "log_length": np.log(spans[PLACE]) / 5,
+            "log_word_length": np.log(per_word[CHARACTERS]),
+            "letters": letters,
+            "capitals": capitals,
+            "digits": digits,
+            "punctuation": marks,
+            "symbols": 1 - letters - digits - marks,
+            "starts_with_capital": starts[FLAG],
+            "ends_sentence": ends[FLAG],
+            "short_words": per_word[SHORT],
+            "words_without_letters": per_word[LETTERLESS],
+            "stuttered_words": per_word[STUTTERED],
+            "repeated_words": per_word[REPEATED],
+            "repeated_line": self.seen_lines.mark(_hashes(starts, ends) ^ (owners << 32)),
+        }
+        features = np.column_stack([values[name] for name in FEATURES]).astype(np.float32)
+        return Lines(owners, starts[PLACE] - self.text_starts[owners], spans[PLACE].copy(), features)
+
+
+class _Seen:
+    """A set of hashes."""
+
+    def __init__(self) -> None:
+        self.known = np.array([np.iinfo(np.int64).max])
+
+    def mark(self, keys: np.ndarray) -> np.ndarray:
+        """Add the keys in turn, and tell for each whether it was there already."""
+        distinct, firsts = np.unique(keys, return_index=True)
+        places = np.searchsorted(self.known, distinct)
+        new, seen = self.known[places] != distinct, np.ones(len(keys), bool)
+        seen[firsts[new]] = False
+        self.known = np.insert(self.known, places[new], distinct[new])
+        return seen
+
+
+def _hashes(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return (ends[HASH] - starts[HASH]) * starts[UNSHIFT]
+
+
+def _powers(base: int, first: int, count: int) -> np.ndarray:
+    factors = np.full(count, base, np.uint64)
+    factors[0] = pow(base, first, 1 << 64)
+    return np.cumprod(factors).view(np.int64)

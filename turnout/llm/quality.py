@@ -5,9 +5,11 @@ of the lines before and after it included, and a bonus for every two neighbours
 each line's chance of being good, and a document's quality is the mean of these weighted by line length.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.llm.line_features import FEATURES, Lines, describe_lines
-from turnout.llm.text import as_lists, map_texts, text_chunks
+from turnout.llm.line_features import FEATURES, Lines, lines_by_window
+from turnout.llm.text import Chunk, LongText, as_lists, bounded_chunks, map_texts
 from turnout.llm.training import minimise, sigmoid, usable_examples
 from turnout.scale.batches import Batches
 
@@ -49,13 +51,17 @@ def train_quality(examples: DataFrame, max_chains: int = 10_000, ridge: float =
 
 
 def quality_score(text: Column | str, model: QualityModel) -> Column:
-    """The expected share of each whole text that lies in good lines. A null, empty or blank text scores 0."""
-    return map_texts(partial(_score, model=model), text, "double")
+    """The expected share of each whole text that lies in good lines. A null, empty or blank text scores 0.
+
+    A long text is read a window at a time, and the field's messages are carried from each window to the next. No other
+    column bears on a score, and equal texts score alike.
+    """
+    return map_texts(partial(_score, model=model), text, "double", in_windows=True)
 
 
 def line_quality(text: Column | str, model: QualityModel) -> Column:
     """For each line that is not blank: its ``start`` and ``length`` in code points, and its chance to be ``good``."""
-    return map_texts(partial(_label_lines, model=model), text, LINE_TYPE)
+    return map_texts(partial(_label_lines, model=model), text, LINE_TYPE, in_windows=True)
 
 
 class Chains:
@@ -91,12 +97,43 @@ def _passed_on(log_odds: np.ndarray, agreement: float) -> np.ndarray:
 
 def marginals(features: np.ndarray, owners: np.ndarray, model: QualityModel) -> np.ndarray:
     """Each line's chance of being good, given all lines with the same owner."""
-    chains = Chains(owners)
-    evidence = (chains.with_neighbours(features) * model.weights).sum(axis=1)
-    forward, backward = chains.messages(evidence, model.agreement)
+    follows = np.diff(owners, prepend=-1) == 0
+    own, to_next, to_previous = _terms(features, model)
+    evidence = own + follows * np.roll(to_next, 1) + np.roll(follows * to_previous, -1)
+    couplings = follows * math.tanh(model.agreement / 2)
+    forward, backward = _sweep(evidence, couplings), _sweep(evidence[::-1], np.roll(couplings, -1)[::-1])[::-1]
     return sigmoid(forward + backward - evidence)
 
 
+def _terms(features: np.ndarray, model: QualityModel) -> list[np.ndarray]:
+    """What each line adds to its own evidence, to that of the next line and to that of the previous one."""
+    return [weights[0] + (features * weights[1:]).sum(axis=1) for weights in model.weights.reshape(3, -1)]
+
+
+def _sweep(evidence: np.ndarray, couplings: np.ndarray) -> np.ndarray:
+    """The messages of one direction, line by line, which takes no longer for one long chain than for many short."""
+    message, steps = 0.0, zip(evidence.tolist(), couplings.tolist(), strict=True)
+    return np.array([message := own + 2 * math.atanh(coupling * math.tanh(message / 2)) for own, coupling in steps])
+
+
+def _streamed_share(windows: Iterable[Lines], model: QualityModel) -> float:
+    """The length-weighted mean of one chain's marginals, without holding the chain.
+
+    Given its forward message, a line's marginal is a linear function of the next line's. So the backward pass can be
+    folded in as the lines go by: their weighted sum is ``settled`` plus ``pending`` times the next line's marginal.
+    """
+    lines = chain.from_iterable(np.column_stack([*_terms(w.features, model), w.lengths]).tolist() for w in windows)
+    coupling = math.tanh(model.agreement / 2)
+    incoming = settled = pending = total = 0.0
+    for (own, to_next, _, length), following in pairwise(chain(lines, [None])):
+        forward, agreement = (incoming + own + following[2], model.agreement) if following else (incoming + own, 0)
+        if_bad, if_good = math.tanh((forward - agreement) / 2), math.tanh((forward + agreement) / 2)
+        settled += (pending + length) * (1 + if_bad) / 2
+        pending, total = (pending + length) * (if_good - if_bad) / 2, total + length
+        incoming = to_next + 2 * math.atanh(coupling * math.tanh(forward / 2))
+    return min(1.0, settled / max(total, 1))
+
+
 def fit_field(features: np.ndarray, owners: np.ndarray, labels: np.ndarray, ridge: float) -> QualityModel:
     """Fit the field to labelled lines.
 
@@ -129,26 +166,28 @@ def fit_field(features: np.ndarray, owners: np.ndarray, labels: np.ndarray, ridg
 
 def _training_chains(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, texts in text_chunks(batch["text"]):
-            lines = describe_lines(texts)
-            positions = np.arange(len(lines.owners)) - np.searchsorted(lines.owners, lines.owners)
-            firsts = np.flatnonzero(positions % CHAIN_LINES == 0)
-            features = as_lists(lines.features.ravel(), np.diff(firsts, append=len(positions)) * len(FEATURES))
-            yield pa.record_batch({"label": batch["label"][rows].take(lines.owners[firsts]), "features": features})
+        for rows, chunk in bounded_chunks(batch["text"]):
+            for lines in lines_by_window(chunk):
+                positions = np.arange(len(lines.owners)) - np.searchsorted(lines.owners, lines.owners)
+                firsts = np.flatnonzero(positions % CHAIN_LINES == 0)
+                features = as_lists(lines.features.ravel(), np.diff(firsts, append=len(positions)) * len(FEATURES))
+                yield pa.record_batch({"label": batch["label"][rows].take(lines.owners[firsts]), "features": features})
 
 
-def _rate(texts: list[str], model: QualityModel) -> tuple[Lines, np.ndarray]:
-    lines = describe_lines(texts)
+def _rate(chunk: Chunk, model: QualityModel) -> tuple[Lines, np.ndarray]:
+    lines = Lines(*map(np.concatenate, zip(*(vars(part).values() for part in lines_by_window(chunk)), strict=True)))
     return lines, marginals(lines.features, lines.owners, model)
 
 
-def _score(texts: list[str], model: QualityModel) -> pa.Array:
-    lines, good = _rate(texts, model)
-    good_length, length = (np.bincount(lines.owners, lines.lengths * weight, len(texts)) for weight in (good, 1.0))
+def _score(chunk: Chunk, model: QualityModel) -> pa.Array:
+    if isinstance(chunk, LongText):
+        return pa.array([_streamed_share(lines_by_window(chunk), model)])
+    lines, good = _rate(chunk, model)
+    good_length, length = (np.bincount(lines.owners, lines.lengths * weight, len(chunk)) for weight in (good, 1.0))
     return pa.array(good_length / np.maximum(length, 1), pa.float64())
 
 
-def _label_lines(texts: list[str], model: QualityModel) -> pa.Array:
-    lines, good = _rate(texts, model)
+def _label_lines(chunk: Chunk, model: QualityModel) -> pa.Array:
+    lines, good = _rate(chunk, model)
     entries = pa.StructArray.from_arrays([lines.starts, lines.lengths, good], ["start", "length", "good"])
-    return as_lists(entries, np.bincount(lines.owners, minlength=len(texts)))
+    return as_lists(entries, np.bincount(lines.owners, minlength=len(chunk)))

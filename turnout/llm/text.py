@@ -3,7 +3,7 @@
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,24 @@ BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2 << 20
 CHUNK_BYTES = 1 << 18
 HASH_BASE = 0x9E3779B97F4A7C15
+CHARACTER_START = re.compile(rb"[^\x80-\xBF]")
+
+
+@dataclass(frozen=True)
+class LongText:
+    """A chunk of one text that is too long to be worked on in one piece."""
+
+    row: pa.Array
+
+    def __len__(self) -> int:
+        return 1
+
+    def windows(self) -> Iterator[str]:
+        """The text in parts of about ``CHUNK_BYTES``, which may end inside a word."""
+        return (part.as_py() for part in split_long(self.row, CHARACTER_START)[1])
+
+
+Chunk = list[str] | LongText
 
 
 def ready_for_tasks(docs: DataFrame) -> DataFrame:
@@ -49,6 +67,20 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[slice, list[str]]]:
         yield rows, texts[rows].to_pylist()
 
 
+def bounded_chunks(texts: pa.Array) -> Iterator[tuple[slice, Chunk]]:
+    """Like ``text_chunks``, but each text of over ``CHUNK_BYTES`` comes alone, to be read a window at a time."""
+    sizes = pc.binary_length(texts).to_numpy()
+    long = np.flatnonzero(sizes > CHUNK_BYTES)
+    cuts = {len(sizes), *long.tolist(), *(long + 1).tolist(), *(rows.start for rows in chunk_slices(sizes, CHUNK_BYTES))}
+    for rows in starmap(slice, pairwise(sorted(cuts))):
+        yield rows, LongText(texts[rows]) if sizes[rows.start] > CHUNK_BYTES else texts[rows].to_pylist()
+
+
+def lowered(text: str) -> str:
+    """Lower case without a final form of sigma, so that no character's form depends on its neighbours."""
+    return text.lower().replace("ς", "σ")
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts end to end, without a copy, and the offsets at which they start, followed by the total."""
     _, offsets, data = (texts := texts.cast(pa.binary())).buffers()
@@ -73,12 +105,18 @@ def split_long(texts: pa.Array, cut: re.Pattern[bytes]) -> tuple[np.ndarray, pa.
     return np.insert(np.arange(len(texts)), places, places - 1), as_texts(data, np.insert(offsets, places, cuts))
 
 
-def map_texts(function: Callable[[list[str]], pa.Array], text: Column | str, result_type: str) -> Column:
-    """A column with one value per text, computed a chunk at a time. A null text is given as an empty one."""
+def map_texts(
+    function: Callable[[Chunk], pa.Array], text: Column | str, result_type: str, in_windows: bool = False
+) -> Column:
+    """A column with one value per text, computed a chunk at a time. A null text is given as an empty one.
+
+    With ``in_windows``, the function gets each long text as a ``LongText``.
+    """
+    chunks = bounded_chunks if in_windows else text_chunks
 
     @F.arrow_udf(result_type)
     def mapped(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for _, chunk in text_chunks(texts)])
+        return pa.concat_arrays([function(chunk) for _, chunk in chunks(texts)])
 
     # The mark keeps the optimiser from copying this costly call into a filter on its result.
     return mapped.asNondeterministic()(whole_text(text))

@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.llm.text import Characters, as_lists, classify, map_texts, runs, text_chunks
+from turnout.llm.text import (
+    HASH_BASE,
+    Characters,
+    Chunk,
+    LongText,
+    as_lists,
+    bounded_chunks,
+    classify,
+    lowered,
+    map_texts,
+    runs,
+)
 from turnout.llm.training import Incidence, minimise, sigmoid, usable_examples
 from turnout.scale.batches import Batches
 from turnout.scale.workspace import checkpoint
@@ -48,8 +60,8 @@ WORD = re.compile(r"[^\W_]+")
 class ToxicitySettings:
     """``pairing`` weighs the counterfactual penalty and ``sparsity`` the one on all weights; 0 turns either off.
 
-    A feature needs a G statistic of ``min_evidence`` for being commoner in toxic texts, and the ``max_features``
-    with the most are used. Texts and sentence pairs with the same features are counted together, and the fit takes
+    Every feature is used that has a G statistic of ``min_evidence`` for being commoner in toxic texts, so the labelled
+    sample bounds the model. Texts and sentence pairs with the same features are counted together, and the fit takes
     the ``max_patterns`` commonest of each.
     """
 
@@ -57,7 +69,6 @@ class ToxicitySettings:
     pairing: float = 1.0
     sparsity: float = 0.1
     min_evidence: float = 12.0
-    max_features: int = 4_096
     max_patterns: int = 100_000
 
 
@@ -94,8 +105,12 @@ def train_toxicity(examples: DataFrame, settings: ToxicitySettings = DEFAULT_SET
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
-    """The chance that each whole text is toxic. A null or empty text gets the lowest score that the model gives."""
-    return map_texts(partial(_score, model=model), text, "double")
+    """The chance that each whole text is toxic. A null or empty text gets the lowest score that the model gives.
+
+    A long text is read a window at a time, so memory does not grow with it. No other column bears on a score, and equal
+    texts score alike.
+    """
+    return map_texts(partial(_score, model=model), text, "double", in_windows=True)
 
 
 def counterfactuals(text: str, groups: Sequence[Sequence[str]]) -> Iterator[tuple[str, str]]:
@@ -114,16 +129,49 @@ def counterfactuals(text: str, groups: Sequence[Sequence[str]]) -> Iterator[tupl
             yield sentence, WORD.sub(swap, sentence)
 
 
-def _features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and hash of every word, followed by those of the word beginnings."""
-    characters = Characters.of([text.lower() for text in texts])
+def _features(chunk: Chunk, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The text number and hash of every word, followed by those of the word beginnings.
+
+    A long text gives each of its features at most twice, and if any are ``wanted``, only those.
+    """
+    if isinstance(chunk, LongText):
+        held = np.zeros(0, np.int64)
+        for hashes in _features_by_window(chunk):
+            new = hashes if wanted is None else hashes[np.asarray(pc.is_in(hashes, value_set=pa.array(wanted)))]
+            held = np.sort(np.append(held, new))
+            held = np.delete(held, np.flatnonzero(held[2:] == held[:-2]))
+        return np.zeros_like(held), held
+    characters = Characters.of(list(map(lowered, chunk)))
     starts, ends = runs(classify(characters.codes, np.strings.isalnum))
+    words, hashes = _hash_words(characters, starts, ends)
+    return characters.text_at(starts)[words], hashes
+
+
+def _hash_words(characters: Characters, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     long_enough = [np.flatnonzero(ends - starts >= length) for length in PREFIX_LENGTHS]
     words = np.concatenate([np.arange(len(starts)), *long_enough])
     lengths = np.append(ends - starts, np.repeat(PREFIX_LENGTHS, list(map(len, long_enough))))
     hashes = characters.hashes(starts[words], starts[words] + lengths)
     hashes[len(starts) :] = ~hashes[len(starts) :]
-    return characters.text_at(starts)[words], hashes
+    return words, hashes
+
+
+def _features_by_window(text: LongText) -> Iterator[np.ndarray]:
+    """A word that a window cuts off goes on as its ``head``, with the number of characters left out and its hash."""
+    head, left_out, hash_so_far = "", 0, 0
+    for window in chain(text.windows(), " "):
+        characters = Characters.of([part := head + lowered(window)])
+        starts, ends = runs(classify(characters.codes, np.strings.isalnum))
+        (words, hashes), lengths = _hash_words(characters, starts, ends), ends - starts
+        if head:
+            rest = int(hashes[0]) - sum(ord(letter) * HASH_BASE**place for place, letter in enumerate(head))
+            hashes.view(np.uint64)[0] = (hash_so_far + rest * pow(HASH_BASE, left_out, 1 << 64)) % (1 << 64)
+            head, lengths[0] = "", lengths[0] + left_out
+        if len(ends) and ends[-1] == len(part):
+            head = part[starts[-1] : starts[-1] + max(PREFIX_LENGTHS)]
+            left_out, hash_so_far = int(lengths[-1]) - len(head), int(hashes[len(ends) - 1])
+            hashes = hashes[words < len(ends) - 1]
+        yield hashes
 
 
 def _present(owners: np.ndarray, hashes: np.ndarray, wanted: np.ndarray, texts: int) -> pa.ListArray:
@@ -138,7 +186,7 @@ def _count_features(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Per batch and feature, how many texts have it and how many of those are toxic."""
     for batch in batches:
         parts = []
-        for rows, texts in text_chunks(batch["text"]):
+        for rows, texts in bounded_chunks(batch["text"]):
             owners, hashes = _features(texts)
             coded = pa.array(hashes).dictionary_encode()
             pairs = np.sort(coded.indices.to_numpy().astype(np.int64) << 32 | owners)
@@ -151,7 +199,7 @@ def _count_features(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _select_features(examples: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
-    """The features most surely tied to toxic texts, and the G statistic of each."""
+    """The features that are tied to toxic texts, and the G statistic of each."""
     texts, toxic = examples.selectExpr("count(*)", "coalesce(sum(label), 0)").first()
 
     def log_likelihood(hits: str, trials: str) -> str:
@@ -166,9 +214,8 @@ def _select_features(examples: DataFrame, settings: ToxicitySettings) -> tuple[n
         .where(f"toxic * {texts}D > n * {toxic}D")
         .selectExpr("feature", f"2 * ({split} - ({log_likelihood(str(toxic), str(texts))})) AS evidence")
         .where(F.col("evidence") >= settings.min_evidence)
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(settings.max_features)
         .toArrow()
+        .sort_by([("evidence", "descending"), ("feature", "ascending")])
     )
     return best["feature"].to_numpy(), best["evidence"].to_numpy()
 
@@ -178,14 +225,15 @@ def _describe(batches: Batches, features: np.ndarray, groups: Sequence[Sequence[
     terms = [term for group in groups for term in group]
     identities = _features([" ".join(terms)])[1][: len(terms)]
     for batch in batches:
-        for rows, texts in text_chunks(batch["text"]):
+        for rows, texts in bounded_chunks(batch["text"]):
             owners, hashes = _features(texts)
             present = _present(owners, hashes, features, len(texts))
             unpaired = pa.nulls(len(texts), present.type)
             yield pa.record_batch({"label": batch["label"][rows], "present": present, "swapped": unpaired})
 
             mentioning = np.flatnonzero(_present(owners, hashes, identities, len(texts)).value_lengths())
-            if pairs := [pair for number in mentioning for pair in counterfactuals(texts[number], groups)]:
+            parts = [texts.windows() if isinstance(texts, LongText) else [texts[number]] for number in mentioning]
+            if pairs := [pair for part in chain(*parts) for pair in counterfactuals(part, groups)]:
                 original, swapped = (
                     _present(*_features(side), features, len(pairs)) for side in zip(*pairs, strict=True)
                 )
@@ -223,6 +271,6 @@ def _fit(
     return strength * point[1:] ** 2, float(point[0])
 
 
-def _score(texts: list[str], model: ToxicityModel) -> pa.Array:
-    present = Incidence(_present(*_features(texts), model.features, len(texts)), len(model.weights))
+def _score(texts: Chunk, model: ToxicityModel) -> pa.Array:
+    present = Incidence(_present(*_features(texts, model.features), model.features, len(texts)), len(model.weights))
     return pa.array(sigmoid(model.bias + present.times(model.weights)))
