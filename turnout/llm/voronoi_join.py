@@ -96,10 +96,8 @@ def _search(queries: Vectors, data: Vectors, k: int, seed: int) -> DataFrame:
         tiles = in_tiles(asking, offered, key, QUERIES_PER_TASK, math.ceil(ENTRIES_PER_SLICE / data.width))
         return _best(tiles.applyInArrow(lambda part, offers: _solve_tile(part, offers, k), HIT_COLUMNS), k)
 
-    askers, per_cell = checkpoint(placed(queries.rows)), max(SCOUTS_PER_CELL, 2 * k)
-    turn = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("id"), "id"))
-    some = placed(data.thinned(8 * per_cell * len(pivots), seed))
-    scouts = checkpoint(some.withColumn("turn", turn).where(f"turn <= {per_cell}"))
+    askers, per_cell = checkpoint(placed(queries.rows)), max(SCOUTS_PER_CELL, 4 * k)
+    scouts = _some_of_each_cell(checkpoint(placed(data.thinned(8 * per_cell * len(pivots), seed))), per_cell)
     summaries = _summarise(askers, solved(askers, scouts, "cell").where(f"rank = {k}"), pivots.shape, bands)
 
     districts = _pack_districts(summaries.sizes, pivots)
@@ -110,6 +108,12 @@ def _search(queries: Vectors, data: Vectors, k: int, seed: int) -> DataFrame:
     return solved(askers.selectExpr("id", "vector", "cell", district), copies, "district")
 
 
+def _some_of_each_cell(placed: DataFrame, size: int) -> DataFrame:
+    """Up to about ``size`` rows of each cell, for the first pass. The broadcast has a row per pivot at most."""
+    strides = F.broadcast(placed.groupBy("cell").agg(F.expr(f"ceil(count(*) / {size}) AS stride")))
+    return placed.join(strides, "cell").where("pmod(hash(id), stride) = 0").drop("stride")
+
+
 def _length_bands(vectors: Vectors) -> np.ndarray:
     """The upper ends of bands that hold about equally many vectors. The last is above the longest vector."""
     lengths = vectors.rows.selectExpr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)) AS length")
