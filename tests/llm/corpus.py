@@ -14,6 +14,7 @@ SYLLABLES = {
 
 # Columns named like those that the operators make for themselves.
 CLASHING = ("row", "verdict", "identity", "origin", "draw", "size", "masked", "block", "key", "odd.name")
+CLASHING += ("col17", "back`tick", "filler")
 
 ODD_TEXTS = (None, "", " \n\t ", "7", "?!", "x", "same words again", "same words again", "🙂 東京 é\x00\r\n", "a" * 5_000)
 

@@ -33,16 +33,15 @@ NO_PATH = "CAST(NULL AS array<long>)"
 
 
 def segment_words(requests: DataFrame, model: PieceModel, pieces: pa.Table, tasks: int) -> DataFrame:
-    """Turn rows of ``word``, ``lane`` and ``place`` into the ``places`` and ``ids`` of each word and lane.
+    """Turn rows of ``word``, ``place`` and ``home``, a task's number, into each word's ``places`` and ``ids`` there.
 
     Words are normalised, have 1 to ``MAX_WORD`` characters, and are cut by ``piece_boundaries``, so a character that
     is no piece is a word of its own. It becomes its UTF-8 bytes, or the unknown id if the model has no bytes. The
     requests are shuffled once; the far more numerous edges never leave their task.
     """
-    home = F.xxhash64("word", "lane")
     words = (
-        requests.repartition(tasks, home)
-        .groupBy(home.alias("home"), "word", "lane")
+        requests.repartitionById(tasks, "home")
+        .groupBy("home", "word")
         .agg(F.collect_list("place").alias("places"))
         .withColumn("number", F.monotonically_increasing_id())
     )

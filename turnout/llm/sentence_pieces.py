@@ -32,7 +32,8 @@ WORDS_PER_TASK = 200_000
 MAX_BUCKETS = 100_000
 
 # Block numbers hold their task's number above 33 bits. A lane is the blocks of 1,024 tasks; a word is segmented
-# once per lane, which bounds the list of places that even the commonest word gathers.
+# once per lane, which bounds the list of places that even the commonest word gathers. Each lane has lattice tasks of
+# its own, which bounds the number of replies that a block gets.
 LANE_SHIFT = 33 + 10
 
 BLOCK_COLUMNS = "rows array<binary>, slots array<binary>, n_words long, words array<string>, answers binary"
@@ -42,10 +43,10 @@ ANSWERS = pa.schema({"slot": pa.int32(), "ids": pa.list_(pa.int32())})
 def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text", decoded: str | None = None) -> DataFrame:
     """Replace the column ``text`` by ``ids``, the array that the SentencePiece library gives for it.
 
-    Every row comes back once, repeated rows included, with its other columns; one called ``ids`` is replaced. A
-    null or empty text has no ids. Texts of any length are encoded whole. The fold is quadratic in the length of a
-    word, so a run of over ``MAX_WORD`` characters that offers no cut is left to the library's own search, which
-    gives the same ids.
+    Every row comes back once, repeated rows included, with its other columns whatever their names; one called ``ids``
+    is replaced. A null or empty text has no ids, an empty table stays empty, and of equally good merges the leftmost
+    comes first. Texts of any length are encoded whole. A word's lattice is one row, so a run of over ``MAX_WORD``
+    characters that offers no cut is left to the library's own search, which gives the same ids.
 
     If ``decoded`` names a column, it is set to what ``decode_pieces`` gives for the ids. The task that assembles
     them does that, which spares every core a second Python process.
@@ -53,19 +54,23 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text", decode
     pieces = model.piece_table()
     added = ["ids", decoded] if decoded else ["ids"]
     carried = docs.drop(text, *added).columns
-    rows = docs.select(F.struct(*(docs[f"`{name}`"] for name in carried), F.lit(0)).alias("row"), whole_text(text))
+    fields = [docs[f"`{name.replace('`', '``')}`"].alias(f"field{place}") for place, name in enumerate(carried)]
+    rows = docs.select(F.struct(*fields, F.lit(0).alias("filler")).alias("row"), whole_text(text))
     pack = partial(_pack_blocks, model=model, boundaries=piece_boundaries(pieces["piece"].to_pylist()))
     blocks, buckets = _store_blocks(rows.toDF("row", "text").mapInArrow(pack, BLOCK_COLUMNS))
 
-    n_words = blocks.selectExpr("coalesce(sum(n_words), 0)").first()[0]
-    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(n_words / WORDS_PER_TASK))
+    lane = f"shiftright(block, {LANE_SHIFT})"
+    lane_words = blocks.groupBy(F.expr(f"{lane} AS lane")).agg(F.sum("n_words").alias("n_words"))
+    lanes, most_words = lane_words.selectExpr("coalesce(max(lane), 0) + 1", "coalesce(max(n_words), 0)").first()
+    homes = math.ceil(max(docs.sparkSession.sparkContext.defaultParallelism / lanes, most_words / WORDS_PER_TASK))
+    home = f"int({lane} * {homes} + pmod(xxhash64(word), {homes}))"
     requests = (
         blocks.selectExpr("block", "posexplode(words) AS (slot, word)")
         .where("word IS NOT NULL")
-        .selectExpr("word", f"shiftright(block, {LANE_SHIFT}) AS lane", "struct(block, slot) AS place")
+        .selectExpr("word", f"{home} AS home", "struct(block, slot) AS place")
     )
     replies = (
-        segment_words(requests, model, pieces, tasks)
+        segment_words(requests, model, pieces, lanes * homes)
         .mapInArrow(_address_replies, "block long, reply binary")
         .repartition(buckets, "block")
         .groupBy("block")
@@ -78,7 +83,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text", decode
     unknown = model.processor().unk_id() if model.first_byte_id() is None else None
     unpack = partial(_unpack_blocks, unknown=unknown, decoder=_Decoder(model) if decoded else None)
     encoded = answered.mapInArrow(unpack, schema.add("decoded", "string") if decoded else schema)
-    return encoded.select(*(encoded["row"][name] for name in carried), *encoded.columns[1:]).toDF(*carried, *added)
+    return encoded.select("row.*", *encoded.columns[1:]).drop("filler").toDF(*carried, *added)
 
 
 def _pack_blocks(batches: Batches, model: PieceModel, boundaries: Boundaries) -> Iterator[pa.RecordBatch]:
