@@ -1,6 +1,8 @@
 """Budgets by hand, and exact cuts whatever the partitioning."""
 
+import random
 from collections import Counter
+from itertools import cycle
 
 import pytest
 
@@ -28,6 +30,25 @@ def test_excess_is_shared_out_and_budgets_are_met_to_the_word(corpus, scattered)
     assert sorted(plan_mix(corpus.repartition(5), Mix((5, 2, 1))).collect()) == sorted(plan)
 
 
+def test_the_plan_equals_filling_each_budget_document_by_document(spark, scattered):
+    chance = random.Random(0)
+    texts = ["w " * chance.randint(1, 40) for _ in range(300)]
+    docs = documents(spark, texts, source=chance.choices("abcdefg", [1, 40, 3, 1, 20, 9, 2], k=300))
+    rows = sorted(docs.selectExpr("xxhash64(42, doc_id, text)", "doc_id", "source", "length(text) DIV 2").collect())
+    sizes = {source: sum(row[3] for row in rows if row[2] == source) for source in sorted({row[2] for row in rows})}
+    low, high, weights = 0, sum(sizes.values()), dict(zip(sizes, cycle([5, 2, 1])))
+    for _ in range(100):
+        targets = {source: min(3 * size, (low + high) / 2 * weights[source]) for source, size in sizes.items()}
+        low, high = ((low + high) / 2, high) if sum(targets.values()) < sum(sizes.values()) else (low, (low + high) / 2)
+    taken, left = Counter(), {source: int(target + 0.5 + 1e-9) for source, target in targets.items()}
+    for _, doc_id, source, size in rows * 3:
+        taken[doc_id] += min(size, left[source])
+        left[source] -= min(size, left[source])
+    plan = plan_mix(docs, Mix((5, 2, 1))).collect()
+    assert {row.source: row.target for row in plan} == pytest.approx(targets)
+    assert {row.doc_id: row.taken for row in plan} == dict(taken)
+
+
 def test_the_mix_repeats_whole_documents_as_planned(corpus):
     mix = Mix({"a": 7, None: 1}, volume=2.0, seed=1)
     plan = plan_mix(corpus, mix).collect()

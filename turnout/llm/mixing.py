@@ -50,7 +50,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
     A source's taken words equal its target, rounded; at most one of its documents is cut short to achieve that.
     A null source is a source, and a null or empty text has size 0 and gives nothing. A repeated row is one more
-    document. The plan depends on the seed and the rows, but not on their order or partitioning.
+    document. The plan depends on the seed and the rows, but not on their order or partitioning. Long texts count
+    whole, other columns are ignored whatever their names, and an empty table gives an empty plan.
     """
     return _plan(docs, mix).select("doc_id", "origin.source", "size", "source_size", "target", "taken")
 
@@ -59,7 +60,8 @@ def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of the mix, with all their columns: each as often as it is taken.
 
     No text is shortened. The document at a source's cut is given whole if the plan takes at least half of it, and so
-    are any rows that repeat it. The cuts come down to one hash value per source, so no text is shuffled.
+    are any rows that repeat it. The cuts come down to one hash value per source, so no text is shuffled. Columns may
+    have any names, and an empty table stays empty.
     """
     cuts = checkpoint(
         _plan(docs, mix)

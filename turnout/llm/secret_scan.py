@@ -115,7 +115,8 @@ def find_secrets(text: Column | str, rules: Sequence[SecretRule] = RULES) -> Col
 
     Each has its ``kind``, the ``start`` and exclusive ``end`` of its whole match in code points, and ``value_start``,
     where the secret itself begins. Per rule, matches are leftmost and do not overlap; one that fails its check is
-    dropped but still uses up its text. Matches of different rules may overlap.
+    dropped but still uses up its text. Matches of different rules may overlap. Long texts are scanned whole. No other
+    row or column bears on the result, so repeated rows get the same one and an empty table none.
     """
     return map_texts(partial(_find, rules=rules), text, SPANS_TYPE)
 

@@ -14,7 +14,7 @@ from turnout.errors import SettingsError
 from turnout.llm.text import map_texts
 from turnout.llm.vantage_points import hamming_pairs
 from turnout.scale.components import connected_components
-from turnout.scale.joins import lookup_join
+from turnout.scale.joins import lookup_join, split_by_keys
 from turnout.scale.ranking import latest_versions
 from turnout.scale.workspace import checkpoint
 
@@ -51,7 +51,8 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHashSettings = DEFAULT_S
     """Per row: ``doc_id``, ``fingerprint``, and ``component_id``, the smallest ``doc_id`` that links lead to.
 
     Only distinct fingerprints are searched, so any number of copies costs as much as one. A repeated row comes
-    back repeatedly. A null ``doc_id`` links like any other, but names a group only if it has no other id.
+    back repeatedly. A null ``doc_id`` links like any other, but names a group only if it has no other id. Other
+    columns are ignored whatever their names, and an empty table gives an empty one.
     """
     prints = _fingerprinted(docs, settings)
     grouped = lookup_join(prints, _leaders(prints, settings), ["fingerprint"], "inner", ["identity"])
@@ -59,10 +60,19 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHashSettings = DEFAULT_S
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """One row of each group, with all its columns: that with the smallest ``doc_id``, once even if it is repeated."""
-    keepers = _leaders(_fingerprinted(docs, settings), settings).where("leads").selectExpr("leader AS identity")
+    """One row of each group, with all its columns: that with the smallest ``doc_id``, once even if it is repeated.
+
+    The fingerprints tell which rows are repeated or must go. The others pass without being shuffled, but for the few
+    that a bounded filter mistakes for them. Columns may have any names, and an empty table stays empty.
+    """
+    prints = _fingerprinted(docs, settings)
+    keepers = _leaders(prints, settings).where("leads").selectExpr("leader AS identity", "true AS kept")
+    copies = prints.groupBy("identity").count().join(keepers, "identity", "left")
+    unsettled = checkpoint(copies.where("count > 1 OR kept IS NULL"))
     rows = docs.select(_identity(), F.struct("*").alias("row"), F.lit(0).alias("version"))
-    return latest_versions(rows, ["identity"], ["version"]).join(keepers, "identity", "left_semi").select("row.*")
+    doubtful, single = split_by_keys(rows, unsettled, ["identity"])
+    once = latest_versions(doubtful, ["identity"], ["version"])
+    return single.union(once.join(unsettled.where("kept IS NULL"), "identity", "left_anti")).select("row.*")
 
 
 def _identity() -> Column:
