@@ -3,34 +3,47 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
 the columns that they were given. Every stage's result is written as Parquet and read again, so a lost executor never
 costs more than part of one stage.
+
+Every stage reads long texts whole, carries extra columns along whatever their names, and leaves an empty table empty.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.llm.languages import keep_identified
+from turnout.llm.languages import keep_identified, train_languages
 from turnout.llm.mixing import mix_documents
 from turnout.llm.piece_model import PieceModel
-from turnout.llm.queries import PIECE_MODEL, SOURCE_MIX, learn_languages, tokenizer_path
+from turnout.llm.queries import PIECE_MODEL, SOURCE_MIX, tokenizer_path
 from turnout.llm.secret_scan import redact_secrets
 from turnout.llm.sentence_pieces import encode_pieces
 from turnout.llm.simhash import drop_near_duplicates
 from turnout.llm.text import ready_for_tasks
 from turnout.scale.workspace import scratch_table
 
+log = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not at least half in one language of the corpus, such as null or letterless ones.
 
-    The languages are learned from the documents' own ``lang``. A row without one is judged like any other; if no row
-    has one, no language is known and nothing stays.
+    The languages are learned from the documents' own ``lang``. A row without one is judged like any other, and repeated
+    rows stay repeated. If no language can be learned, nothing can be judged: all rows pass, with a warning.
     """
     docs = ready_for_tasks(docs)
-    return keep_identified(docs, learn_languages(docs))
+    model = train_languages(docs)
+    if not model.languages:
+        log.warning("no document has both a language and a letter, so none is dropped for its language")
+        return docs
+    return keep_identified(docs, model)
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of each group whose three-word SimHash fingerprints link at two bits, once."""
+    """Keep the smallest ``doc_id`` of each group whose three-word SimHash fingerprints link at two bits, once.
+
+    Null texts and those without words form one group.
+    """
     return drop_near_duplicates(ready_for_tasks(docs))
 
 
