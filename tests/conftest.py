@@ -67,6 +67,7 @@ def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator
         "model.branches.MAX_TOTALS_IN_TASK": 50,
         "operators.summaries.MAX_SESSIONS_TOGETHER": 8,
         "operators.summaries.SHARD_ROWS": 50,
+        "operators.summaries.ROWS_PER_SALT": 0,
         "operators.large_groups.SAMPLES_PER_PART": 16,
     }
     settings = {

@@ -29,7 +29,7 @@ from turnout.model.fit import PoissonFit, attach_expected, select_replicate
 from turnout.model.totals import with_all_factors
 from turnout.operators.large_groups import summarise_large_groups
 from turnout.scale.batches import run_starts, to_matrix
-from turnout.scale.joins import lookup_join
+from turnout.scale.joins import ROWS_PER_SALT, lookup_join, salted_join
 from turnout.scale.stacking import Grains, grain_keys, stack_grains
 from turnout.scale.workspace import checkpoint, task_count
 from turnout.schemas import DOUBLE, REPORT_MEASURES, declare, pick
@@ -90,13 +90,16 @@ def _summarise_in_shards(members: DataFrame, fit: PoissonFit, grains: Grains, ro
         return members.sparkSession.createDataFrame([], schema)
 
     tasks = task_count(members.sparkSession, rows)
-    shard = f"int(pmod(_home, {tasks * math.ceil(rows / (tasks * SHARD_ROWS))}L))"
-    predictions = (
-        members.selectExpr(f"{shard} AS _for_shard", *factors)
-        .distinct()
-        .join(fit.expected(packed=True).toDF(*factors, "expected").hint("merge"), factors)
-        .toDF(*factors, "_for_shard", "expected")
-    )
+    shards = tasks * math.ceil(rows / (tasks * SHARD_ROWS))
+    shard = f"int(pmod(_home, {shards}L))"
+    needs = members.selectExpr(f"{shard} AS _for_shard", *factors).distinct()
+    expected = fit.expected(packed=True).toDF(*factors, "expected")
+    # A cell is needed once per shard at most, so it can be hot only where the shards are very many.
+    if shards > ROWS_PER_SALT:
+        predictions = salted_join(needs, expected, factors, "inner", ["_for_shard"])
+    else:
+        predictions = needs.join(expected.hint("merge"), factors)
+    predictions = predictions.toDF(*factors, "_for_shard", "expected")
     return (
         members.selectExpr(f"{shard} AS _shard", *keys, *factors, "head_count")
         .repartitionById(tasks, "_shard")
