@@ -1,8 +1,8 @@
 """Running totals, row numbers and newest rows over groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from turnout.scale.workspace import checkpoint
@@ -16,35 +16,49 @@ def running_total(rows: DataFrame, amount: str, order: Sequence[Column | str], w
     hold. Only a slice's first and last group can do so, which bounds the broadcast to two rows a slice.
     ``order`` must leave no ties.
     """
+    summed = running_totals(rows, {"running_total": amount}, order, within)
+    return summed.withColumnRenamed("whole_running_total", "group_total")
+
+
+def running_totals(
+    rows: DataFrame, amounts: Mapping[str, str], order: Sequence[Column | str], within: Sequence[str] = ()
+) -> DataFrame:
+    """``running_total`` of several named ``amounts`` at once. Their sums over the group are named ``whole_<name>``."""
     slices = checkpoint(
         rows.repartitionByRange(*within, *order).selectExpr(
-            "*", "spark_partition_id() AS _slice", f"struct({', '.join(within) or 0}) AS _group", f"{amount} AS _amount"
+            "*",
+            "spark_partition_id() AS _slice",
+            f"struct({', '.join(within) or 0}) AS _group",
+            *(f"{amount} AS _{name}" for name, amount in amounts.items()),
         )
     )
-    other_slices = "OVER (PARTITION BY _group ORDER BY _slice ROWS BETWEEN {})"
+
+    def sums(frame: WindowSpec) -> Column:
+        return F.struct(*(F.sum(f"_{name}").over(frame).alias(name) for name in amounts))
+
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+    across = Window.partitionBy("_group").orderBy("_slice")
     spanning = (
         slices.groupBy("_group", "_slice")
-        .agg(F.expr("sum(_amount) AS _amount"))
-        .selectExpr(
+        .agg(*(F.expr(f"sum(_{name}) AS _{name}") for name in amounts))
+        .select(
             "_group",
             "_slice",
-            f"sum(_amount) {other_slices.format('UNBOUNDED PRECEDING AND 1 PRECEDING')} AS _before",
-            f"sum(_amount) {other_slices.format('1 FOLLOWING AND UNBOUNDED FOLLOWING')} AS _after",
+            sums(across.rowsBetween(first, -1)).alias("_before"),
+            sums(across.rowsBetween(1, last)).alias("_after"),
+            F.count("*").over(across.rowsBetween(first, last)).alias("_slices"),
         )
-        .where("_before IS NOT NULL OR _after IS NOT NULL")
+        .where("_slices > 1")
     )
     in_slice = Window.partitionBy("_slice", "_group").orderBy(*order)
-    sums = {
-        "_so_far": F.sum("_amount").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)),
-        "_here": F.sum("_amount").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-    }
+    own = {"_so_far": sums(in_slice.rowsBetween(first, 0)), "_here": sums(in_slice.rowsBetween(first, last))}
     return (
-        slices.withColumns(sums)
+        slices.withColumns(own)
         .join(F.broadcast(spanning), ["_group", "_slice"], "left")
         .selectExpr(
             *rows.columns,
-            "coalesce(_before, 0) + _so_far AS running_total",
-            "coalesce(_before, 0) + _here + coalesce(_after, 0) AS group_total",
+            *(f"coalesce(_before.{name}, 0) + _so_far.{name} AS {name}" for name in amounts),
+            *(f"coalesce(_before.{n}, 0) + _here.{n} + coalesce(_after.{n}, 0) AS whole_{n}" for n in amounts),
         )
     )
 
