@@ -39,6 +39,18 @@ def test_from_updates_to_exported_documents(spark, tmp_path, run):
     assert sum(document["Num Class"] for document in documents if document["type"] == "class") == 41
 
 
+def test_a_past_schedule_is_restored_respelled_and_searched_for_clashes(spark, tmp_path, run):
+    commands = [
+        f"load-history {SESSIONS} --updates @/session_updates.parquet --history @/history",
+        "restore-schedule --history @/history --as-of 2025-02-16T23:59 --table @/then",
+        "unify-spellings --schedule @/then --catalog @/class_catalog.parquet --output @/spellings --table @/unified",
+        "find-clashes --schedule @/unified --output @/clashes",
+        "restore-schedule --history @/mistyped --as-of 2025-02-16 --table @/then",
+    ]
+    assert [run(line) for line in commands] == [0, 0, 0, 0, 1]
+    assert list(by_id(schedule_table(spark, f"{tmp_path}/unified").read(), "canceled").values()) == [None] * 84
+
+
 def test_streams(spark, tmp_path, run):
     write_rows(tmp_path / "lines" / "1.parquet", [{"line_no": 1, "line_text": '{"_id": "a"}'}], DOCUMENT_LINES)
     write_rows(tmp_path / "updates" / "1.parquet", [update(7, 0, "b")], SESSION_UPDATES)

@@ -4,12 +4,14 @@ import argparse
 import importlib
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from turnout import schemas
 from turnout.errors import SettingsError, TurnoutError
+from turnout.operators.clashes import schedule_clashes
 from turnout.operators.validation import validate_schedule
 from turnout.plans import ingest, report_job
 from turnout.plans.report_job import Locations, PublishMode
@@ -21,6 +23,7 @@ from turnout.sources.report_store import ReportStore
 from turnout.sources.schedule import schedule_table
 from turnout.sources.snapshots import publish
 from turnout.sources.streams import read_arrivals
+from turnout.sources.version_history import VersionHistory
 from turnout.streaming import preparation, schedule, scoring, volume
 
 log = logging.getLogger(__name__)
@@ -52,6 +55,8 @@ OPTIONS = {
     "lines": {"required": True, "help": "an export: a table of line_no and line_text, or files in the format text"},
     "updates": {"required": True, "help": "whole session versions with saved_at and update_id"},
     "table": {"required": True, "help": "the maintained schedule table"},
+    "history": {"required": True, "help": "the table with every version of every session"},
+    "as-of": {"required": True, "type": datetime.fromisoformat, "help": "a time of the store's clock, in ISO form"},
     "quarantine": {"required": True, "help": "the table for lines that cannot be read"},
     "report": {"required": True, "help": "a published report: the folder 'report' in a report job's output"},
     "stored": {"required": True, "help": "a report kept as plain files"},
@@ -160,6 +165,33 @@ def merge_updates(spark: SparkSession, args: Arguments) -> None:
     ingest.merge_session_updates(sessions, updates, args.table)
 
 
+@command(f"schedule updates {SOURCE} history")
+def load_history(spark: SparkSession, args: Arguments) -> None:
+    """Add session versions to the history, which starts as the given schedule."""
+    sessions = _source(args).read(spark, args.schedule, schemas.SCHEDULE)
+    updates = _source(args).read(spark, args.updates, schemas.SESSION_UPDATES)
+    ingest.load_history(sessions, updates, args.history)
+
+
+@command("history as-of table")
+def restore_schedule(spark: SparkSession, args: Arguments) -> None:
+    """Replace a schedule table with the schedule as it stood at a past moment."""
+    ingest.restore_schedule(VersionHistory(spark, args.history), args.as_of, args.table)
+
+
+@command(f"schedule catalog {SOURCE} output table")
+def unify_spellings(spark: SparkSession, args: Arguments) -> None:
+    """Write the spellings of all names, and replace a schedule table with a copy under the canonical ones."""
+    catalog = _source(args).read(spark, args.catalog, schemas.CATALOG)
+    ingest.unify_spellings(_source(args).read_schedule(spark, args.schedule), catalog, args.output, args.table)
+
+
+@command(f"schedule {SOURCE} output")
+def find_clashes(spark: SparkSession, args: Arguments) -> None:
+    """Write the sessions that overlap in one room or under one instructor as a table."""
+    publish(schedule_clashes(_source(args).read_schedule(spark, args.schedule)), args.output)
+
+
 @command("table")
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Fold streamed changes into the schedule table, and deal it into as many parts as its size calls for."""

@@ -1,15 +1,19 @@
 """Batch jobs that fill and maintain the schedule table."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from turnout.operators.spellings import name_spellings, respell
 from turnout.scale.concurrency import side_by_side
 from turnout.scale.ranking import latest_versions
 from turnout.scale.workspace import scratch_table
 from turnout.sources.documents import parse_documents, split_lines
 from turnout.sources.schedule import as_versions, quarantine_table, schedule_table
+from turnout.sources.snapshots import publish
 from turnout.sources.upserts import UpsertTable
+from turnout.sources.version_history import VersionHistory
 
 log = logging.getLogger(__name__)
 
@@ -43,3 +47,25 @@ def merge_session_updates(starting_sessions: DataFrame, updates: DataFrame, sche
     table = open_schedule(starting_sessions, schedule_path)
     table.upsert(as_versions(updates))
     return table
+
+
+def load_history(starting_sessions: DataFrame, updates: DataFrame, history_path: str) -> VersionHistory:
+    """Add session versions to the history, which starts as the given schedule. Running it again changes nothing."""
+    history = VersionHistory(starting_sessions.sparkSession, history_path)
+    history.open(starting_sessions)
+    history.load(updates)
+    return history
+
+
+def restore_schedule(history: VersionHistory, moment: datetime, schedule_path: str) -> UpsertTable:
+    """Write the schedule as it stood at a moment as a schedule table, so that a past run can be repeated on it."""
+    table = schedule_table(history.spark, schedule_path)
+    table.replace(as_versions(history.as_of(moment)))
+    return table
+
+
+def unify_spellings(sessions: DataFrame, catalog: DataFrame, spellings_path: str, schedule_path: str) -> DataFrame:
+    """Replace the table of spellings, which is returned, and a schedule table under the canonical ones."""
+    spellings = publish(name_spellings(sessions, catalog), spellings_path)
+    schedule_table(sessions.sparkSession, schedule_path).replace(as_versions(respell(sessions, spellings)))
+    return spellings
