@@ -8,6 +8,8 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, values
 from turnout.errors import SettingsError
+from turnout.llm.lattice import MAX_WORD
+from turnout.llm.long_runs import LongRuns
 from turnout.llm.piece_model import PieceModel
 from turnout.llm.sentence_pieces import decode_pieces, encode_pieces
 
@@ -34,6 +36,7 @@ def test_byte_pair_ids_equal_the_librarys(spark, piece_model, scattered, monkeyp
         *("".join(chance.choices(pieces[:6_000], k=60)).replace("▁", chance.choice(["", " "])) for _ in range(150)),
         *("".join(chance.choices(pieces, k=60)) for _ in range(50)),
         *(f"a{filler * length}b" for filler in (" ", "-", "a", "ab") for length in range(1, 135, 2)),
+        *("".join(chance.choices(letters, k=1_500)) for letters in ("acgt", "-=", " ", "eatinrs")),
         "<s> <unk> <0x41>",
         prose(0, 60_000),
     ]
@@ -50,9 +53,19 @@ def test_unigram_ids_equal_the_librarys(spark, tmp_path):
     pieces = {"▁", *"abc", *(chance.choice(["", "▁"]) + "".join(chance.choices("abc", k=n)) for n in [1, 2, 3, 4] * 12)}
     model = PieceModel.load(model_file(tmp_path, {piece: -chance.randint(64, 512) / 64 for piece in sorted(pieces)}, 1))
     texts = ["".join(chance.choices("aabbcc xy", k=chance.randint(0, 50))) for _ in range(200)]
+    texts += ["".join(chance.choices(letters, k=700)) for letters in ("a", "ab", "abc", "abc")]
     assert values(encode_pieces(documents(spark, texts), model), "ids") == model.processor().encode(texts)
 
 
+@pytest.mark.parametrize("letters", ["a", "-", "▁", "ab", "-=*", "acgt", "eatinrs"])
+def test_legs_are_short_and_join_to_the_ids_of_the_whole_run(piece_model, letters):
+    long_runs, encode, chance = LongRuns(piece_model), piece_model.word_processor().encode, random.Random(4)
+    for run in ("".join(chance.choices(letters, k=size)) for size in (*range(129, 200), 30_000)):
+        legs = long_runs.legs([run])
+        assert max(map(len, legs)) <= MAX_WORD and sum(map(len, legs)) < 16 * len(run) + 2_000
+        assert long_runs.join(run, dict(zip(legs, encode(legs), strict=True))) == encode(run)
+
+
 def test_rows_and_other_columns_are_kept(spark, tmp_path):
     model = PieceModel.load(model_file(tmp_path, {"▁": -1.0, "a": -1.0}, 1))
     docs = documents(spark, ["a", "a", None, ""], doc_id=[1, 1, None, 2], source=[None] * 4, ids=["old"] * 4)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.llm.lattice import MAX_WORD, segment_words
+from turnout.llm.long_runs import LongRuns
 from turnout.llm.piece_model import SPACE_MARK, PieceModel, piece_boundaries
 from turnout.llm.text import as_lists, chunk_slices, span_sums, text_chunks, whole_text
 from turnout.llm.words import Boundaries, code_words, join_words
@@ -27,6 +28,8 @@ from turnout.scale.batches import Batches, single_groups
 from turnout.scale.workspace import scratch_folder
 
 BLOCK_BYTES = 48 << 20
+# A long run's legs and their ids take about this many times its own bytes.
+RUN_WEIGHT = 32
 BATCH_WORDS = 1 << 17
 WORDS_PER_TASK = 200_000
 MAX_BUCKETS = 100_000
@@ -36,7 +39,7 @@ MAX_BUCKETS = 100_000
 # its own, which bounds the number of replies that a block gets.
 LANE_SHIFT = 33 + 10
 
-BLOCK_COLUMNS = "rows array<binary>, slots array<binary>, n_words long, words array<string>, answers binary"
+BLOCK_COLUMNS = "rows array<binary>, slots array<binary>, n_words long, words array<string>, runs binary"
 ANSWERS = pa.schema({"slot": pa.int32(), "ids": pa.list_(pa.int32())})
 
 
@@ -45,8 +48,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text", decode
 
     Every row comes back once, repeated rows included, with its other columns whatever their names; one called ``ids``
     is replaced. A null or empty text has no ids, an empty table stays empty, and of equally good merges the leftmost
-    comes first. Texts of any length are encoded whole. A word's lattice is one row, so a run of over ``MAX_WORD``
-    characters that offers no cut is left to the library's own search, which gives the same ids.
+    comes first. Texts of any length are encoded whole. A run of over ``MAX_WORD`` characters that offers no cut goes
+    through the lattice in legs; see ``turnout.llm.long_runs``.
 
     If ``decoded`` names a column, it is set to what ``decode_pieces`` gives for the ids. The task that assembles
     them does that, which spares every core a second Python process.
@@ -77,11 +80,11 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text", decode
         .agg(F.collect_list("reply").alias("replies"))
     )
     answered = blocks.join(replies.hint("merge"), "block", "left").selectExpr(
-        "rows", "slots", "array_append(coalesce(replies, array()), answers) AS answers"
+        "rows", "slots", "coalesce(replies, array()) AS replies", "array(runs) AS runs"
     )
     schema = rows.select("row", F.lit(None).cast("array<int>").alias("ids")).schema
     unknown = model.processor().unk_id() if model.first_byte_id() is None else None
-    unpack = partial(_unpack_blocks, unknown=unknown, decoder=_Decoder(model) if decoded else None)
+    unpack = partial(_unpack_blocks, model=model, unknown=unknown, decoder=_Decoder(model) if decoded else None)
     encoded = answered.mapInArrow(unpack, schema.add("decoded", "string") if decoded else schema)
     return encoded.select("row.*", *encoded.columns[1:]).drop("filler").toDF(*carried, *added)
 
@@ -94,7 +97,8 @@ def _pack_blocks(batches: Batches, model: PieceModel, boundaries: Boundaries) ->
         words, counts = code_words(chunks, boundaries)
         rows.append(_compress(pa.record_batch({"row": batch["row"], "n_words": counts})))
         coded.append(words)
-        size += words.nbytes + len(rows[-1])
+        lengths = pc.binary_length(words.dictionary).to_numpy()
+        size += words.nbytes + len(rows[-1]) + RUN_WEIGHT * int(lengths[lengths > MAX_WORD].sum())
         if size >= BLOCK_BYTES:
             yield _block(rows, coded, model)
             rows, coded, size = [], [], 0
@@ -119,14 +123,16 @@ def _block(rows: list[bytes], coded: list[pa.DictionaryArray], model: PieceModel
         return _compress(pa.record_batch(list(planes), names=list("0123")))
 
     overlong = pc.greater(pc.utf8_length(words), MAX_WORD)
-    ids = list(map(model.word_processor().encode, words.filter(overlong).to_pylist())) if overlong.true_count else []
+    runs = pa.record_batch({"slot": pc.indices_nonzero(overlong).cast(pa.int32()), "run": words.filter(overlong)})
+    legs = LongRuns(model).legs(runs["run"].to_pylist()) if runs.num_rows else []
+    asked = pa.concat_arrays([pc.if_else(overlong, None, words), pa.array(legs, pa.string())])
     return pa.record_batch(
         {
             "rows": [rows],
             "slots": [list(map(byte_planes, coded, slots_by_part))],
-            "n_words": [len(words)],
-            "words": as_lists(pc.if_else(overlong, None, words), [len(words)]),
-            "answers": [_compress(pa.record_batch([pc.indices_nonzero(overlong).to_pylist(), ids], schema=ANSWERS))],
+            "n_words": [len(asked)],
+            "words": as_lists(asked, [len(asked)]),
+            "runs": [_compress(runs)],
         }
     )
 
@@ -156,12 +162,14 @@ def _address_replies(batches: Batches) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"block": own["block"][:1], "reply": [reply]})
 
 
-def _unpack_blocks(batches: Batches, unknown: int | None, decoder: "_Decoder | None") -> Iterator[pa.RecordBatch]:
+def _unpack_blocks(
+    batches: Batches, model: PieceModel, unknown: int | None, decoder: "_Decoder | None"
+) -> Iterator[pa.RecordBatch]:
     # A bucket's few blocks are all taken in before any ids go out, as a socket that is full both ways can stall.
     for batch in list(batches):
         for block in zip(*batch.columns, strict=True):
-            parts, slot_parts, answers = (map(_decompress, column.values) for column in block)
-            ids_by_slot = pa.concat_batches(list(answers)).sort_by("slot")["ids"]
+            parts, slot_parts, replies, (runs,) = (map(_decompress, column.values) for column in block)
+            ids_by_slot = _ids_by_slot(pa.Table.from_batches(replies, ANSWERS), runs, model)
             for rows, byte_planes in zip(parts, slot_parts, strict=True):
                 slots, counts = np.column_stack(byte_planes.columns).view("<u4").ravel(), rows["n_words"].to_numpy()
                 starts = np.append(0, np.cumsum(counts))
@@ -173,6 +181,18 @@ def _unpack_blocks(batches: Batches, unknown: int | None, decoder: "_Decoder | N
     pa.default_memory_pool().release_unused()
 
 
+def _ids_by_slot(replies: pa.Table, runs: pa.RecordBatch, model: PieceModel) -> pa.ListArray:
+    """The ids of a block's words. Its long runs are joined from their legs, which have the last slots."""
+    answers = replies.sort_by("slot")
+    if runs.num_rows:
+        long_runs, texts = LongRuns(model), runs["run"].to_pylist()
+        legs = long_runs.legs(texts)
+        ids_of = dict(zip(legs, answers["ids"][-len(legs) :].to_pylist(), strict=True))
+        joined = pa.table([runs["slot"], [long_runs.join(text, ids_of) for text in texts]], schema=ANSWERS)
+        answers = pa.concat_tables([answers, joined]).sort_by("slot")
+    return answers["ids"].combine_chunks()
+
+
 def _fuse(ids: pa.ListArray, unknown: int) -> pa.ListArray:
     """Shorten each run of unknown characters to one id."""
     values, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()
