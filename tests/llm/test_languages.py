@@ -60,7 +60,8 @@ def test_shares_equal_a_search_over_a_plain_n_gram_model(spark, model):
 
 def test_six_hundred_languages(spark):
     def text(lang: int, seed: int) -> str:
-        return "".join(random.Random(seed).choices([" ", *map(chr, range(0x4E00 + 3 * lang, 0x4E04 + 3 * lang))], k=200))
+        letters = map(chr, range(0x4E00 + 3 * lang, 0x4E04 + 3 * lang))
+        return "".join(random.Random(seed).choices([" ", *letters], k=200))
 
     many = train_languages(documents(spark, [text(lang, 0) for lang in range(600)], lang=map(str, range(600))))
     verdicts = values(documents(spark, [text(lang, 1) for lang in range(0, 600, 60)]), identify_languages("text", many))

@@ -44,7 +44,9 @@ def scorers(spark):
 
 
 @pytest.mark.parametrize(
-    ("unit", "size"), [(prose(0, 500), 20_000_000), ("kalo", 20_000_000), ("k\n", 600_000)], ids=["prose", "word", "lines"]
+    ("unit", "size"),
+    [(prose(0, 500), 20_000_000), ("kalo", 20_000_000), ("k\n", 2_000_000)],
+    ids=["prose", "one word", "a million lines"],
 )
 def test_memory_stays_bounded(scorers, unit, size):
     ((_, chunk),) = bounded_chunks(pa.array([f"{unit * (size // len(unit))} snorf"]))

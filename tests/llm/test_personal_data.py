@@ -80,7 +80,7 @@ def test_reliabilities_are_recovered_from_agreement_alone():
 
 def test_the_classifier_adds_spans_and_leaves_look_alikes_alone(spark, model):
     cases = {
-        "write to jane.doe [at] mail [dot] example [dot] com": [("email", "jane.doe [at] mail [dot] example [dot] com")],
+        "write to jane.doe [at] example [dot] com": [("email", "jane.doe [at] example [dot] com")],
         "login from 2001:db8::8a2e:370:7334 failed": [("ip", "2001:db8::8a2e:370:7334")],
         "my visa card 4556 7375 8689 9856 is mistyped": [("card", "4556 7375 8689 9856")],
         "please call (415) 555-0142 now": [("phone", "(415) 555-0142")],
@@ -100,7 +100,7 @@ def test_the_classifier_adds_spans_and_leaves_look_alikes_alone(spark, model):
 
 def test_held_out_names_on_which_every_labeler_abstains(spark, model):
     names = [invented_name(random.Random(seed)) for seed in range(1_000, 1_020)]
-    texts = [f"they {verb} {name} {when}" for verb, when in [("interviewed", "today"), ("toured", "later")] for name in names]
+    texts = [form.format(name) for form in ("they interviewed {} today", "they toured {} later") for name in names]
     assert list(map(len, values(documents(spark, texts), find_personal_data("text", model)))) == [1] * 20 + [0] * 20
 
 

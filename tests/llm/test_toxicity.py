@@ -48,7 +48,8 @@ def test_scores_equal_a_grid_search_of_the_penalised_loss(spark):
     """The only feature is the word ``zob``, an identity term whose stand-in ``qex`` never occurs."""
     rows = [("zob", 1)] * 30 + [("zob", 0)] * 10 + [("ok", 1)] * 5 + [("ok", 0)] * 55
     settings = ToxicitySettings(identity_terms=[("zob", "qex")], pairing=0.05, sparsity=0)
-    found = values(documents(spark, ["ok", "zob"]), toxicity_score("text", train_toxicity(examples(spark, rows), settings)))
+    model = train_toxicity(examples(spark, rows), settings)
+    found = values(documents(spark, ["ok", "zob"]), toxicity_score("text", model))
     without, with_it = np.meshgrid(*[np.linspace(0.001, 0.999, 999)] * 2)
     fit = 30 * np.log(with_it) + 10 * np.log(1 - with_it) + 5 * np.log(without) + 55 * np.log(1 - without)
     best = (0.05 * 40 * np.log(with_it / (1 - with_it) * (1 - without) / without) ** 2 - fit).argmin()

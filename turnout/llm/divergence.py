@@ -59,8 +59,8 @@ def audit_sources(docs: DataFrame, settings: AuditSettings = DEFAULT_SETTINGS) -
     """
     rows = docs.select(*(whole_text(name).alias(name) for name in ("lang", "source", "text")))
     names = _number_origins(rows)
-    small = fits_broadcast(names)
-    numbered = lookup_join(rows, names, ["lang", "source"], "inner", ["text"], small=small)
+    few_names = fits_broadcast(names)
+    numbered = lookup_join(rows, names, ["lang", "source"], "inner", ["text"], small=few_names)
     counts = _kept_counts(numbered.select("language", "origin", "text"), settings.min_documents)
     origins = _sized(names, counts)
     small = fits_broadcast(origins)
@@ -73,7 +73,7 @@ def audit_sources(docs: DataFrame, settings: AuditSettings = DEFAULT_SETTINGS) -
     others = origins.selectExpr("origin AS other", "source AS item")
     pairs = lookup_join(_pair_prices(sized, origins), others, ["other"], "inner", ["origin"], small=small)
     terms = ranked(_term_prices(sized), "term").where(F.col("rank") <= settings.top_terms)
-    named = lookup_join(ranked(pairs, "pair").union(terms), names, ["origin"], "inner", ["item"], small=small)
+    named = lookup_join(ranked(pairs, "pair").union(terms), names, ["origin"], "inner", ["item"], small=few_names)
     return named.select("lang", "source", "part", "item", "value", "rank")
 
 
@@ -154,7 +154,9 @@ def _price_tile(counts: pa.Table, members: pa.Table) -> pa.Table:
     if members["low"][0] != members["high"][0]:
         left, right = np.compress(blocks[left] != blocks[right], [left, right], axis=1)
     forest = Forest.grow(_count_vectors(counts, origins))
-    shares = (1 + SCALE * (np.append(forest.counts, 0).astype(object) + 1) // np.maximum(masses, 1)[:, None]).astype(int)
+    # Python's integers cannot overflow, and there are few distinct counts. The last is that of an unused term.
+    scaled = SCALE * (np.append(forest.counts, 0).astype(object) + 1)
+    shares = 1 + (scaled // np.maximum(masses, 1)[:, None]).astype(np.int64)
 
     def price(one: np.ndarray, other: np.ndarray, own_leaf: np.ndarray, other_leaf: np.ndarray) -> np.ndarray:
         p, q = shares[one, own_leaf], shares[other, other_leaf]

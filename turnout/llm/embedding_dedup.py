@@ -134,6 +134,7 @@ def _confirmed(links: DataFrame, points: Vectors, threshold: float) -> DataFrame
     """The links that hold in double precision. Only those within the sketches' error need their vectors fetched."""
     doubtful = links.where("NOT certain")
     vectors = points.near(doubtful.selectExpr("explode(array(id, neighbour)) AS id"))
-    compared = salted_join(doubtful.join(vectors, "id"), vectors.toDF("neighbour", "other"), ["neighbour"], "inner", ["id"])
+    others = vectors.toDF("neighbour", "other")
+    compared = salted_join(doubtful, others, ["neighbour"], "inner", ["id"]).join(vectors, "id")
     holding = compared.where(F.expr(dot_product("vector", "other")) >= threshold)
     return checkpoint(links.where("certain").select("id", "neighbour").union(holding.select("id", "neighbour")))

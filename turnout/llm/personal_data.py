@@ -37,9 +37,7 @@ RIDGE = 2.0
 PROPOSALS_PER_BATCH = 10_000
 
 SPANS_TYPE = "array<struct<kind: string, start: long, end: long, certain: boolean, score: double>>"
-SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "certain": pa.bool_(), "score": pa.float64()})
-)
+SPAN = pa.struct({"kind": "string", "start": "int64", "end": "int64", "certain": "bool", "score": "double"})
 EXAMPLES = pa.struct({"kind": pa.string(), "votes": pa.list_(pa.int8()), "features": pa.list_(pa.int32())})
 
 
@@ -104,7 +102,7 @@ def find_personal_data(text: Column | str, model: PersonalDataModel, min_score:
     @F.arrow_udf(SPANS_TYPE)
     def found(texts: pa.Array) -> pa.Array:
         spans = {row: _judge(content, finders, model, min_score) for row, content, finders in _triggered(texts)}
-        return pa.array([spans.get(row, []) for row in range(len(texts))], SPANS)
+        return pa.array([spans.get(row, []) for row in range(len(texts))], pa.list_(SPAN))
 
     # The mark keeps the optimiser from copying this costly call into every use of its result.
     return found.asNondeterministic()(whole_text(text))

@@ -38,7 +38,8 @@ def vectors_in_caps(points: Vectors, caps: DataFrame, seed: int = 42) -> DataFra
     route = partial(_route, pivots=pivots, radii=radii)
     routed = checkpoint(caps.mapInArrow(route, "id long, centre binary, reach double, cells array<long>"))
     copies = routed.selectExpr("id", "centre", "reach", "explode(cells) AS cell")
-    return in_tiles(housed.drop("angle"), copies, "cell", TILE_ROWS, TILE_ROWS).applyInArrow(_match, "id long, cap long")
+    tiles = in_tiles(housed.drop("angle"), copies, "cell", TILE_ROWS, TILE_ROWS)
+    return tiles.applyInArrow(_match, "id long, cap long")
 
 
 def _house(batches: Batches, pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -57,8 +58,8 @@ def _route(batches: Batches, pivots: np.ndarray, radii: np.ndarray) -> Iterator[
         behind = cosines.max(axis=1, keepdims=True) - cosines
         crosses = behind <= np.sin(np.minimum(reach, np.pi / 2)) * chords[cosines.argmax(axis=1)] + ANGLE_ROUNDING
         needed = crosses & (angles(cosines) <= reach + radii)
-        cells = as_lists(np.nonzero(needed)[1], needed.sum(axis=1))
-        yield pa.record_batch({"id": block["id"], "centre": to_packed(centres), "reach": block["reach"], "cells": cells})
+        caps = pa.record_batch({"id": block["id"], "centre": to_packed(centres), "reach": block["reach"]})
+        yield caps.append_column("cells", as_lists(np.nonzero(needed)[1], needed.sum(axis=1)))
 
 
 def _match(points: pa.Table, caps: pa.Table) -> pa.Table:

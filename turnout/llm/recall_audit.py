@@ -59,7 +59,8 @@ class Audit:
     @classmethod
     def plan(cls, points: Vectors, settings: DescentSettings) -> "Audit":
         """Takes three scans of ``points``, which must not be empty, and collects ``audit_rows`` vectors at most."""
-        sample, chance = points.sample(settings.audit_rows, settings.seed), np.random.default_rng([settings.seed, 1 << 40])
+        sample = points.sample(settings.audit_rows, settings.seed)
+        (chance,) = np.random.default_rng(settings.seed).spawn(1)
         ids, vectors = sample["id"].to_numpy(), to_matrix(sample["vector"])
         noise = chance.standard_normal(vectors.shape)
         aside = unit_rows(noise - (noise * vectors).sum(axis=1, keepdims=True) * vectors)

@@ -71,7 +71,7 @@ def bounded_chunks(texts: pa.Array) -> Iterator[tuple[slice, Chunk]]:
     """Like ``text_chunks``, but each text of over ``CHUNK_BYTES`` comes alone, to be read a window at a time."""
     sizes = pc.binary_length(texts).to_numpy()
     long = np.flatnonzero(sizes > CHUNK_BYTES)
-    cuts = {len(sizes), *long.tolist(), *(long + 1).tolist(), *(rows.start for rows in chunk_slices(sizes, CHUNK_BYTES))}
+    cuts = {0, *long.tolist(), *(long + 1).tolist(), *(rows.stop for rows in chunk_slices(sizes, CHUNK_BYTES))}
     for rows in starmap(slice, pairwise(sorted(cuts))):
         yield rows, LongText(texts[rows]) if sizes[rows.start] > CHUNK_BYTES else texts[rows].to_pylist()
 

@@ -141,10 +141,11 @@ def _summarise(askers: DataFrame, kth_hits: DataFrame, shape: tuple[int, int], b
     sizes[cells], centres[cells, axes] = counts, totals
 
     scored = askers.join(kth_hits.selectExpr("query_id AS id", "score"), "id", "left").fillna(0, ["score"])
-    reaches = scored.mapInArrow(partial(_reaches, centres=unit_rows(centres), bands=bands), "cell long, by array<double>")
+    centres = unit_rows(centres)
+    reaches = scored.mapInArrow(partial(_reaches, centres=centres, bands=bands), "cell long, by array<double>")
     for cell, *widest in reaches.groupBy("cell").agg(*(F.expr(f"max(by[{n}])") for n in range(len(bands)))).collect():
         bounds[:, cell] = widest
-    return Summaries(sizes, unit_rows(centres), bands, bounds + ANGLE_ROUNDING)
+    return Summaries(sizes, centres, bands, bounds + ANGLE_ROUNDING)
 
 
 def _reaches(batches: Batches, centres: np.ndarray, bands: np.ndarray) -> Iterator[pa.RecordBatch]:
