@@ -45,7 +45,7 @@ def fit_poisson_by_branch(sessions: DataFrame) -> DataFrame:
         chosen = totals.where(F.col("branch_id").isin([row.branch_id for row in page]))
         fit, converged = attempt_fit(checkpoint(clustered(chosen, PER_BRANCH)), PER_BRANCH, width=1)
         fitted = pa.Table.from_batches([_month_effects(fit.design, fit.log_effects, converged)])
-        effects = checkpoint(effects.unionByName(sessions.sparkSession.createDataFrame(fitted)))
+        effects = effects.unionByName(checkpoint(sessions.sparkSession.createDataFrame(fitted)))
 
     volumes = totals.groupBy("branch_id", "model_month").agg(
         F.expr("sum(sessions) AS sessions"), F.expr("sum(observed) AS observed_total")
