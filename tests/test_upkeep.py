@@ -24,7 +24,8 @@ def test_a_late_version_takes_its_place_and_any_moment_can_be_read_back(spark, t
     def minute(number: int) -> datetime:
         return datetime(2025, 2, 17, 0, number)
 
-    assert by_id(history.read().where("session_id = 'a'"), "update_id", "valid_to", "changed_columns", key="version") == {
+    versions = history.read().where("session_id = 'a'")
+    assert by_id(versions, "update_id", "valid_to", "changed_columns", key="version") == {
         1: (None, minute(10), None),
         2: (3, minute(20), "instructor,head_count"),
         3: (1, minute(20), "instructor,head_count"),
@@ -49,9 +50,10 @@ def test_batches_of_a_hot_session_in_any_order_give_one_history(spark, tmp_path,
 
 
 def test_spellings_by_hand(spark, tmp_path, as_if_huge):
-    names = ["Café Flow", "Café Flow", " CAFÉ  flow　", "Cafe Flow", "box", "Box", "", "\t", None]
+    names = ["Café Flow", "Café Flow", " CAFE\u0301 \xa0flow\u3000", "Cafe Flow", "box", "Box", "", "\t", None]
     sessions = frame(spark, [session(str(number), class_name=name) for number, name in enumerate(names)])
-    catalog = table(spark, "class_name string, cal_performance boolean", ("CAFÉ FLOW", False), ("box", False), ("", None))
+    entries = [("CAFÉ FLOW", False), ("box", False), ("", None)]
+    catalog = table(spark, "class_name string, cal_performance boolean", *entries)
     spellings = unify_spellings(sessions, catalog, str(tmp_path / "spellings"), str(tmp_path / "schedule"))
     assert by_id(spellings.where("field = 'class_name'"), "spellings", "canonical", "barred", key="spelling") == {
         "Café Flow": (2, "Café Flow", "variant"),

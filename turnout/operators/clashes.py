@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.scale.joins import fits_broadcast, lookup_join
-from turnout.scale.ranking import running_total, running_totals
+from turnout.scale.ranking import running_totals
 from turnout.scale.stacking import stack_columns
 from turnout.scale.workspace import checkpoint
 
 RESOURCES = ("classroom", "instructor")
 TIMELINE = ("resource", "branch_id", "resource_name")
+STATE = ("starts", "started", "running", "chain", "shared")
 
 
 def schedule_clashes(sessions: DataFrame) -> DataFrame:
@@ -30,10 +31,10 @@ def schedule_clashes(sessions: DataFrame) -> DataFrame:
     uses = _resource_uses(sessions)
     moments = _sweep(uses)
     small = fits_broadcast(moments)
-    groups = checkpoint(moments.groupBy(*TIMELINE, "chain").agg(F.min("first_id").alias("clash_group")))
     for side in ("start", "end"):
-        figures = moments.selectExpr(*TIMELINE, f"second AS {side}", f"struct(* EXCEPT ({', '.join(TIMELINE)})) AS at_{side}")
-        uses = lookup_join(uses, figures, [*TIMELINE, side], "inner", small=small)
+        figures = moments.selectExpr(*TIMELINE, f"second AS {side}", f"struct({', '.join(STATE)}) AS at_{side}")
+        counts = moments.selectExpr(*TIMELINE, f"second AS {side}", f"{side}s AS count")
+        uses = lookup_join(uses, figures, [*TIMELINE, side], "inner", key_counts=counts, small=small)
     measured = uses.selectExpr(
         "session_id",
         *TIMELINE,
@@ -41,7 +42,10 @@ def schedule_clashes(sessions: DataFrame) -> DataFrame:
         "double(at_end.shared - at_start.shared) / 60 AS shared_minutes",
         "at_start.chain",
     )
-    grouped = lookup_join(measured.where("clashes > 0"), groups, [*TIMELINE, "chain"], "inner", small=small)
+    chain = [*TIMELINE, "chain"]
+    chains = moments.groupBy(chain).agg(F.expr("min(first_id) AS clash_group"), F.expr("sum(starts) AS count"))
+    groups = chains.where("count > 1")
+    grouped = lookup_join(measured.where("clashes > 0"), groups, chain, "inner", key_counts=groups, small=small)
     return grouped.select("session_id", *TIMELINE, "clashes", "shared_minutes", "clash_group")
 
 
@@ -57,17 +61,18 @@ def _resource_uses(sessions: DataFrame) -> DataFrame:
 
 def _sweep(uses: DataFrame) -> DataFrame:
     """The moments of each timeline with the state just after them, and the ``first_id`` of the sessions that start."""
-    events = uses.selectExpr(*TIMELINE, "stack(2, start, 1, session_id, end, -1, NULL) AS (second, step, starter)")
+    both_ends = "stack(2, start, true, session_id, end, false, NULL) AS (second, opens, starter)"
+    events = uses.selectExpr(*TIMELINE, both_ends)
     moments = events.groupBy(*TIMELINE, "second").agg(
-        F.expr("sum(step) AS step"), F.expr("count_if(step > 0) AS starts"), F.expr("min(starter) AS first_id")
+        F.expr("count_if(opens) AS starts"), F.expr("count_if(NOT opens) AS ends"), F.expr("min(starter) AS first_id")
     )
-    counted = running_total(moments, "step", ["second"], TIMELINE).withColumnRenamed("running_total", "running")
+    counted = running_totals(moments, {"running": "starts - ends"}, ["second"], TIMELINE).drop("whole_running")
     # Each stretch with two or more running takes off the time at which it begins and adds that at which it ends.
     amounts = {
         "started": "starts",
         "chain": "int(starts > 0 AND starts = running)",
-        "stretches": "second * (int(running - step > 1) - int(running > 1))",
+        "stretches": "second * (int(running - starts + ends > 1) - int(running > 1))",
     }
-    summed = running_totals(counted.drop("group_total"), amounts, ["second"], TIMELINE)
-    shared = "stretches + IF(running > 1, second, 0) AS shared"
-    return checkpoint(summed.selectExpr(*TIMELINE, "second", "starts", "started", "running", "chain", "first_id", shared))
+    summed = running_totals(counted, amounts, ["second"], TIMELINE)
+    shared = summed.withColumn("shared", F.expr("stretches + IF(running > 1, second, 0)"))
+    return checkpoint(shared.select(*TIMELINE, "second", "ends", "first_id", *STATE))

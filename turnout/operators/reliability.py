@@ -13,9 +13,8 @@ from turnout.scale.stacking import grain_keys
 from turnout.scale.workspace import checkpoint
 
 # The groups of the report with their weeks pooled.
-UNIT_GRAINS = {
-    grain: tuple(key for key in keys if key not in ("report_month", "week_key")) for grain, keys in REPORT_GRAINS.items()
-}
+PERIODS = ("report_month", "week_key")
+UNIT_GRAINS = {grain: tuple(key for key in keys if key not in PERIODS) for grain, keys in REPORT_GRAINS.items()}
 INSTRUCTOR = ("branch_id", "instructor")
 
 

@@ -62,6 +62,7 @@ def respell(sessions: DataFrame, spellings: DataFrame) -> DataFrame:
     small = fits_broadcast(changes)
     for field in NAME_FIELDS:
         lookup = changes.where(F.col("field") == field).selectExpr(f"spelling AS {field}", "canonical")
-        joined = lookup_join(respelled, lookup, [field], "left", small=small)
+        counts = sessions.groupBy(field).count()
+        joined = lookup_join(respelled, lookup, [field], "left", key_counts=counts, small=small)
         respelled = joined.withColumn(field, F.coalesce("canonical", field)).drop("canonical")
     return respelled.select(*sessions.columns)

@@ -42,7 +42,9 @@ reached AS (
     SELECT r.branch_id, r.instructor, l.other
     FROM reached r JOIN links l ON r.branch_id = l.branch_id AND r.other = l.instructor
 ),
-circles AS (SELECT branch_id, instructor, min(other) AS comparison_group, count(*) AS group_size FROM reached GROUP BY ALL)
+circles AS (
+    SELECT branch_id, instructor, min(other) AS comparison_group, count(*) AS group_size FROM reached GROUP BY ALL
+)
 SELECT branch_id, instructor, count(*) AS sessions, avg(share) AS own_share,
     count(*) FILTER (share = 1) AS solo_sessions, comparison_group, group_size
 FROM shares JOIN circles USING (branch_id, instructor) GROUP BY ALL

@@ -7,7 +7,8 @@ CHANGES = ", ".join(f"if({name} IS DISTINCT FROM lag({name}) OVER own, '{name}',
 
 VERSION_HISTORY = f"""
 SELECT {COLUMNS}, CAST(row_number() OVER own AS INTEGER) AS version, update_id, saved_at AS valid_from,
-    lead(saved_at) OVER own AS valid_to, if(row_number() OVER own > 1, concat_ws(',', {CHANGES}), NULL) AS changed_columns
+    lead(saved_at) OVER own AS valid_to,
+    if(row_number() OVER own > 1, concat_ws(',', {CHANGES}), NULL) AS changed_columns
 FROM (SELECT * FROM class_sessions UNION ALL BY NAME SELECT DISTINCT * FROM session_updates)
 WINDOW own AS (PARTITION BY session_id ORDER BY saved_at NULLS FIRST, update_id)
 """
@@ -52,7 +53,9 @@ pairs AS (
 ),
 covered AS (
     SELECT *, greatest(0, till - greatest(since, max(till) OVER earlier)) AS added FROM pairs
-    WINDOW earlier AS (PARTITION BY session_id, resource ORDER BY since ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW earlier AS (
+        PARTITION BY session_id, resource ORDER BY since ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
 ),
 opened AS (
     SELECT *, if(first < max(last) OVER earlier, NULL, first) AS opens FROM uses
@@ -60,10 +63,13 @@ opened AS (
         PARTITION BY resource, branch_id, resource_name ORDER BY first ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     )
 ),
-chained AS (SELECT *, max(opens) OVER (PARTITION BY resource, branch_id, resource_name ORDER BY first) AS chain FROM opened),
+chained AS (
+    SELECT *, max(opens) OVER (PARTITION BY resource, branch_id, resource_name ORDER BY first) AS chain FROM opened
+),
 named AS (
     SELECT *, min(session_id) OVER (PARTITION BY resource, branch_id, resource_name, chain) AS clash_group FROM chained
 )
-SELECT session_id, resource, branch_id, resource_name, count(*) AS clashes, sum(added) / 6e7 AS shared_minutes, clash_group
+SELECT session_id, resource, branch_id, resource_name, count(*) AS clashes, sum(added) / 6e7 AS shared_minutes,
+    clash_group
 FROM named JOIN covered USING (session_id, resource) GROUP BY ALL
 """

@@ -17,7 +17,9 @@ from turnout.schemas import INT, LOCAL_TIME, LONG, SCHEDULE, TEXT, declare
 from turnout.sources.snapshots import SnapshotTable
 from turnout.sources.upserts import FOLD_SHARE, UpsertTable
 
-HISTORY = declare(SCHEDULE, version=INT, update_id=LONG, valid_from=LOCAL_TIME, valid_to=LOCAL_TIME, changed_columns=TEXT)
+HISTORY = declare(
+    SCHEDULE, version=INT, update_id=LONG, valid_from=LOCAL_TIME, valid_to=LOCAL_TIME, changed_columns=TEXT
+)
 STORED_HISTORY = declare(HISTORY, load=LONG)
 
 # A session's versions meet their neighbours in stretches of this many, so one with very many is spread over tasks.
