@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, values
-from turnout.llm.label_model import estimate_reliabilities
+from turnout.llm.label_model import PRIOR_RELIABILITY, estimate_reliabilities
 from turnout.llm.labelers import FAMILY_NAMES, GIVEN_NAMES
 from turnout.llm.personal_data import find_personal_data, redact_personal_data, train_personal_data
 from turnout.llm.personal_patterns import FINDERS
@@ -78,6 +78,11 @@ def test_reliabilities_are_recovered_from_agreement_alone():
     assert estimates == pytest.approx(reliabilities, abs=0.02)
 
 
+def test_a_labeler_that_always_votes_alone_keeps_its_standing():
+    estimates = estimate_reliabilities(np.array([[1, 0], [0, -1]]), np.array([10**6, 10**6]), prior=0.2)
+    assert estimates == pytest.approx([PRIOR_RELIABILITY] * 2)
+
+
 def test_the_classifier_adds_spans_and_leaves_look_alikes_alone(spark, model):
     cases = {
         "write to jane.doe [at] example [dot] com": [("email", "jane.doe [at] example [dot] com")],

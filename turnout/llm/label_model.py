@@ -22,7 +22,12 @@ def log_odds(chance: np.ndarray | float) -> np.ndarray:
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, prior: float) -> np.ndarray:
-    """Each labeler's chance to be right, from distinct rows of ``votes`` of 1, -1 or 0 and their ``counts``."""
+    """Each labeler's chance to be right, from distinct rows of ``votes`` of 1, -1 or 0 and their ``counts``.
+
+    A vote that stands alone shows no agreement and is not counted. It would otherwise be judged by the ``prior``
+    alone, which discredits exactly the labelers that find the rare true spans.
+    """
+    counts = counts * (np.abs(votes).sum(axis=1) > 1)
     reliabilities = np.full(votes.shape[1], PRIOR_RELIABILITY)
     cast = counts @ np.abs(votes) + PRIOR_VOTES
     for _ in range(MAX_STEPS):
