@@ -159,6 +159,7 @@ PANELS = {
         {
             "regex.layout": _looks_like(r"\+.*|(\(\d{3}\) |\d{3}[.-])\d{3}[.-]\d{4}|0\d([ .]\d\d){4}"),
             "regex.date_or_amount": _looks_like(r"\d+\.\d+|(19|20)\d\d-[\d-]+|\d\d[./]\d\d[./]\d{4}", AGAINST),
+            "gazetteer.calling_code": _looks_like(r"(\+|00)(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[126]|9[01]).*"),
             "gazetteer.toll_free": _looks_like(r"\(?8(00|33|44|55|66|77|88)\D.*", AGAINST),
             "context.cue": _near(_words("call cell fax handy mobile phone tel telefon telephone teléfono téléphone")),
             **NUMBER_LABELERS,
