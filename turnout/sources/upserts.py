@@ -69,28 +69,28 @@ class UpsertTable:
 
     def staged(self, base: Snapshot, rows: DataFrame, fold_share: float = 0) -> Snapshot:
         """Write ``rows``, one per key, with the layers they fold into. Returns ``base`` as it then is, uncommitted."""
-        parts, sizes, kept = base.notes.get(PART_COUNT, 0), base.notes.get(LAYER_ROWS, {}), dict(base.parts)
-        new_sizes = self._sizes(rows, parts or 1)
-        total = sum(sizes.values()) + sum(new_sizes.values())
+        parts, counted = base.notes.get(PART_COUNT, 0), base.notes.get(LAYER_ROWS, {})
+        kept, sizes = {name: counted.get(name, 0) for name in base.parts}, self._sizes(rows, parts or 1)
+        total = sum(kept.values()) + sum(sizes.values())
         if (needed := task_count(rows.sparkSession, total)) >= OUTGROWN * parts:
-            parts, kept, new_sizes = needed, {}, {str(part): total // needed for part in range(needed)}
-        for part in new_sizes:
-            while part in kept and new_sizes[part] >= fold_share * sizes.get(top := _next_layer(part, kept)[:-1], 0):
-                new_sizes[part] += sizes.get(top, 0)
-                del kept[top]
+            parts, kept, sizes = needed, {}, {str(part): total // needed for part in range(needed)}
+        else:
+            kept, sizes = _fold(kept, sizes, fold_share)
         folded = base.parts.keys() - kept.keys()
-        held = self.storage.read(base.parts[name] for name in sorted(folded))
 
+        held = self.storage.read(base.parts[name] for name in sorted(folded))
         versions = held.unionByName(rows.selectExpr(*held.columns))
         dealt = versions.withColumn("_part", self._part(parts)).repartitionById(parts, "_part")
         merged = latest_versions(dealt, ["_part", *self.key], self.version) if folded else dealt
         written = self.storage.stage(merged, split_by="_part")
+        # Sums overstate a layer whose keys came again. That would put off a stream's folds for longer and longer.
         if fold_share and (rebuilt := folded & written.keys()):
-            new_sizes |= self._sizes(self.storage.read(written[part] for part in rebuilt), parts)
-        names = {_next_layer(part, kept): part for part in written}
-        sizes = {name: sizes.get(name, 0) for name in kept} | {name: new_sizes[part] for name, part in names.items()}
-        layers = kept | {name: written[part] for name, part in names.items()}
-        return replace(base, parts=layers, notes={PART_COUNT: parts, LAYER_ROWS: sizes})
+            sizes |= self._sizes(self.storage.read(written[part] for part in rebuilt), parts)
+
+        tops = {_next_layer(part, kept): part for part in written}
+        layers = {name: base.parts[name] for name in kept} | {name: written[part] for name, part in tops.items()}
+        counted = kept | {name: sizes[part] for name, part in tops.items()}
+        return replace(base, parts=layers, notes={PART_COUNT: parts, LAYER_ROWS: counted})
 
     def replaced_by(self, base: Snapshot, staged: Snapshot, rows: DataFrame) -> DataFrame:
         """The versions that ``base`` holds of the keys of the ``rows`` that were ``staged`` on it."""
@@ -108,5 +108,14 @@ class UpsertTable:
         self.storage.commit(staged, staged.parts, staged.notes)
 
 
+def _fold(layers: dict[str, int], arriving: dict[str, int], share: float) -> tuple[dict[str, int], dict[str, int]]:
+    """The sizes of the layers that stay, and of each part's new top layer, which takes in the others."""
+    kept, tops = dict(layers), dict(arriving)
+    for part in tops:
+        while part in kept and tops[part] >= share * kept[below := _next_layer(part, kept).removesuffix("+")]:
+            tops[part] += kept.pop(below)
+    return kept, tops
+
+
 def _next_layer(name: str, layers: Container[str]) -> str:
     return _next_layer(f"{name}+", layers) if name in layers else name
