@@ -65,7 +65,8 @@ class VersionHistory:
         arrived = updates.selectExpr(*SCHEDULE.names, "update_id", "saved_at AS valid_from").to(STORED_HISTORY)
         touched = checkpoint(updates.select("session_id").distinct())
         nearby, _ = split_by_keys(self.table.storage.read(), touched, ["session_id"])
-        versions = self.table.newest(salted_join(nearby, touched, ["session_id"], "left_semi").unionByName(arrived))
+        held = salted_join(nearby, touched, ["session_id"], "left_semi", spread_by=["update_id"])
+        versions = self.table.newest(held.unionByName(arrived))
         load = F.lit(self.table.storage.snapshot().version).cast("long")
         self.table.upsert(_in_sequence(versions).withColumn("load", load), FOLD_SHARE)
 
