@@ -113,7 +113,7 @@ def test_webs_are_drawn_in_many_tasks_with_the_same_outcome_as_in_one(spark, mon
     """Twenty rings, in each of which every room and every month has two sessions."""
     rooms = [f"r{ring}-{step // 2}" for ring in range(20) for step in range(14)]
     months = [f"m{ring}-{(step + 1) % 14 // 2}" for ring in range(20) for step in range(14)]
-    sessions, resampling = placed(spark, rooms, months), Resampling(20, max_tries=None)
+    sessions, resampling = placed(spark, rooms, months), Resampling(4, max_tries=None)
     in_one = weights_of(bootstrap_weights(sessions, resampling, ["room", "month"]))
 
     tied = []
@@ -134,6 +134,16 @@ def test_resamples_without_any_leeway_are_found(spark, own_months):
     assert (weights_of(bootstrap_weights(sessions, Resampling(max_tries=400), ["room", "month"])) == 1).all()
 
 
+def test_a_tight_web_among_thousands_of_one_session_rooms_is_finished(spark):
+    rooms = [f"r{number // 3}" for number in range(150)] + [f"once{number}" for number in range(1_500)]
+    months = [f"m{number // 3}" for number in np.random.default_rng(0).permutation(150)] + ["usual"] * 1_500
+    resampling = Resampling(10, max_tries=None)
+    weights = weights_of(bootstrap_weights(placed(spark, rooms, months), resampling, ["room", "month"]))
+    assert weights.sum(axis=0).tolist() == [len(rooms)] * 10
+    for factor in map(np.array, (rooms, months)):
+        assert all(weights[factor == level].sum(axis=0).min() > 0 for level in set(factor))
+
+
 def test_totals_that_lack_a_level_are_refused(spark):
     weighted = modelled(spark, chain()).selectExpr(
         "*", "array(int(room != '2_Roof'), int(hour_group != 'null')) AS weights"

@@ -8,18 +8,26 @@ import numpy as np
 import pytest
 
 from turnout.model import covers
-from turnout.model.covers import draw_hits
 
 RING = [(1, 2), (2, 3), (3, 4), (4, 5), (5, 6), (6, 1)]
 THREE_FACTORS = [(1, 4, 6), (1, 5, 0), (2, 4, 0), (2, 0, 7), (3, 5, 6), (3, 0, 0), (0, 0, 7)]
 PARTLY_FORCED = [(1, 3), (2, 3), (2, 4), (0, 4), (0, 3)]
 
 
-@pytest.mark.parametrize("listed", [0, 10], ids=["coupled", "listed"])
+def draw_hits(*given) -> np.ndarray:
+    hits, unconverged = covers.draw_hits(*given)
+    assert not unconverged.any()
+    return hits
+
+
+@pytest.mark.parametrize("method", ["listed", "coupled", "tested"])
 @pytest.mark.parametrize("intensity", [1.0, 0.05])
 @pytest.mark.parametrize("serves", [RING, THREE_FACTORS, PARTLY_FORCED], ids=["ring", "three", "forced"])
-def test_patterns_have_their_exact_chances(monkeypatch, serves, intensity, listed):
-    monkeypatch.setattr(covers, "LISTED_KNOTS", listed)
+def test_patterns_have_their_exact_chances(monkeypatch, serves, intensity, method):
+    if method != "listed":
+        monkeypatch.setattr(covers, "LISTED_KNOTS", 0)
+    if method == "tested":
+        monkeypatch.setattr(covers.Gibbs, "fails_to_couple", lambda sampler: True)
     serves, draws = np.array(serves), 40_000
     chances = -np.expm1(-intensity * (1 + np.arange(len(serves)) % 3))
     weights = {
@@ -44,6 +52,16 @@ def test_a_long_ring_is_covered_as_densely_as_theory_says():
     assert hits.mean() == pytest.approx(np.linalg.eigh([[chance, link], [link, 0]])[1][0, 1] ** 2, abs=0.004)
 
 
+@pytest.mark.parametrize(("chance", "converges"), [(0.1, True), (1e-4, False)])
+def test_a_web_on_which_the_bounds_never_meet_is_still_drawn(chance, converges):
+    """Every room and every month has three knots."""
+    keys = np.arange(600)
+    serves = np.column_stack([1 + keys // 3, 201 + np.random.default_rng(0).permutation(keys) // 3])
+    assert covers.Gibbs(keys, np.full(600, chance), serves).fails_to_couple().any()
+    hits, unconverged = covers.draw_hits(keys, np.full(600, chance), serves, np.arange(10))
+    assert all(len(set(serves[own].ravel())) == 400 for own in hits.T) and set(unconverged) == {not converges}
+
+
 def test_a_set_is_drawn_alike_beside_other_sets_and_candidates():
     ring = np.column_stack([np.arange(12), np.roll(np.arange(12), 1)]) + 1
     both = draw_hits(np.arange(24), np.full(24, 0.2), np.vstack([ring, ring + 12]), np.arange(50))

@@ -13,6 +13,7 @@ from tests.building import by_id, table
 from tests.comparing import assert_same_rows
 from turnout.errors import SettingsError
 from turnout.scale import batches, joins, workspace
+from turnout.scale.components import connected_components
 from turnout.scale.quantiles import exact_quantiles
 from turnout.scale.ranking import running_total
 
@@ -101,3 +102,10 @@ def test_only_a_local_session_falls_back_to_a_temporary_folder():
     assert Path(workspace.shared_folder(session_with("local[2]", None))).is_dir()
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
         workspace.shared_folder(session_with("yarn", None))
+
+
+def test_chains_are_traced_to_their_smallest_node(spark, as_if_huge):
+    chains = np.random.default_rng(0).permutation(120).reshape(3, 40).tolist()
+    edges = sorted(edge for nodes in chains for edge in zip(nodes[:-1], nodes[1:], strict=True))
+    found = connected_components(table(spark, "a long, b long", *edges).coalesce(3))
+    assert dict(found.collect()) == {node: min(nodes) for nodes in chains for node in nodes}

@@ -1,4 +1,4 @@
-"""Draw which knots a resample hits, exactly as chance would given that every level they serve is hit.
+"""Draw which knots a resample hits, as chance would given that every level they serve is hit.
 
 A knot that is alone in a level is always hit, and settles all its levels. What remains falls into connected sets,
 which are independent. A small set lists its patterns with their chances and picks one. A larger one is drawn by
@@ -6,11 +6,17 @@ coupling from the past (Propp and Wilson 1996) with the bounding chains of Hägg
 sampler is run from ever earlier starts until its outcome no longer depends on the start, and that outcome has exactly
 the wanted distribution.
 
+Bounding chains do not meet on a tightly knit set when draws are very scarce, as where nearly all rooms are used once.
+Pilot runs find such a set. It gets a plain Gibbs sampler, whose every state holds every level, and runs for as long as
+further pilots need to pass a convergence test.
+
 Every random number is a hash of a knot's key, the candidate and the step. So a set's draws do not depend on which
 other sets or candidates a task works on, and a longer run meets the numbers of a shorter one again.
 """
 
-from collections.abc import Iterable
+import math
+from collections.abc import Callable
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -19,20 +25,109 @@ from turnout.scale.components import smallest_reachable
 
 LISTED_KNOTS = 10
 STATES_AT_ONCE = 1 << 19
+MAX_SWEEPS = 1_024
+# Pilots have numbers of their own, so the choice of method does not depend on any candidate's draws.
+COUPLING_PILOTS, MIXING_PILOTS = np.arange(-108, -100), np.arange(-232, -200)
+
 
+def draw_hits(
+    keys: np.ndarray, chances: np.ndarray, serves: np.ndarray, candidates: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hits, with a row per knot and a column per candidate, and the knots whose sampler is unconverged.
 
-def draw_hits(keys: np.ndarray, chances: np.ndarray, serves: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """A row per knot and a column per candidate. ``serves`` numbers a knot's levels from 1, with 0 for none."""
+    ``serves`` numbers a knot's levels from 1, with 0 for none. An unconverged sampler has failed its test after
+    ``MAX_SWEEPS``; its hits hold every level all the same.
+    """
     forced = ((np.bincount(serves.ravel())[serves] == 1) & (serves > 0)).any(axis=1)
     serves = np.where(np.isin(serves, serves[forced]), 0, serves)
     hits = forced[:, None] | (_uniform(keys, candidates, 0) < chances[:, None])
     sets = [knots for knots in _connected_sets(serves) if len(knots) > 1]
     for knots in (knots for knots in sets if len(knots) <= LISTED_KNOTS):
         hits[knots] = _pick_patterns(chances[knots], serves[knots], _uniform(keys[knots[:1]], candidates, 0)[0])
+    unconverged = np.zeros(len(keys), bool)
     if large := [knots for knots in sets if len(knots) > LISTED_KNOTS]:
-        knots = np.concatenate(large)
-        hits[knots] = _couple_from_the_past(keys[knots], chances[knots], serves[knots], candidates)
-    return hits
+        stuck, together = np.zeros(len(keys), bool), np.concatenate(large)
+        stuck[together] = Gibbs(keys[together], chances[together], serves[together]).fails_to_couple()
+        for knots in (knots for knots in large if stuck[knots].any()):
+            stuck[knots], sampler = True, Gibbs(keys[knots], chances[knots], serves[knots])
+            sweeps, unconverged[knots] = sampler.tested_length()
+            hits[knots] = sampler.in_parts(partial(sampler.run, sweeps=sweeps), candidates)
+        if len(knots := together[~stuck[together]]):
+            sampler = Gibbs(keys[knots], chances[knots], serves[knots])
+            hits[knots] = sampler.in_parts(sampler.couple_from_the_past, candidates)
+    return hits, unconverged
+
+
+class Gibbs:
+    """A sampler whose step hits a knot if it is lucky, or if no other knot hits one of its levels."""
+
+    def __init__(self, keys: np.ndarray, chances: np.ndarray, serves: np.ndarray) -> None:
+        self.keys, self.chances = keys, chances
+        self.serves = np.unique(np.append(serves, 0), return_inverse=True)[1][:-1].reshape(serves.shape)
+        self.teams = _teams(self.serves)
+
+    def in_parts(self, draw: Callable[[np.ndarray], np.ndarray], candidates: np.ndarray) -> np.ndarray:
+        """Apply ``draw`` to so few candidates at a time that their states stay small."""
+        step = max(1, STATES_AT_ONCE // len(self.keys))
+        return np.hstack([draw(candidates[first : first + step]) for first in range(0, len(candidates), step)])
+
+    def couple_from_the_past(self, candidates: np.ndarray) -> np.ndarray:
+        hits, unsettled, sweeps = np.empty((len(self.keys), len(candidates)), bool), np.arange(len(candidates)), 4
+        while len(unsettled):
+            surely, possibly = self._bounds(candidates[unsettled], sweeps)
+            hits[:, unsettled] = surely
+            unsettled, sweeps = unsettled[(surely != possibly).any(axis=0)], 2 * sweeps
+        return hits
+
+    def fails_to_couple(self) -> np.ndarray:
+        """The knots on which some pilot's bounding chains have not met after ``MAX_SWEEPS``."""
+        sweeps = 4
+        while (apart := np.not_equal(*self._bounds(COUPLING_PILOTS, sweeps))).any() and sweeps < MAX_SWEEPS:
+            sweeps *= 4
+        return apart.any(axis=1)
+
+    def run(self, candidates: np.ndarray, sweeps: int) -> np.ndarray:
+        """The state after some sweeps from that in which all knots are hit."""
+        everything = np.ones((1, len(self.keys), len(candidates)), np.int8)
+        return self._advance(everything, candidates, range(1, sweeps + 1))[0]
+
+    def tested_length(self) -> tuple[int, bool]:
+        """The sweeps that ``run`` needs, and whether it is unconverged even then.
+
+        The pilots' run is doubled until its second half changes their number of hits by no more than noise, and leaves
+        each no more like its own earlier state than like another pilot's. Before every knot has been lucky a few
+        times, they could pass by standing still.
+        """
+        sweeps, later, converged = 4, self.run(MIXING_PILOTS, 4), False
+        while not converged and sweeps < MAX_SWEEPS:
+            earlier, steps, sweeps = later, range(sweeps + 1, 2 * sweeps + 1), 2 * sweeps
+            later = self._advance(earlier[None].copy(), MIXING_PILOTS, steps)[0]
+            memory = (later == earlier).sum(axis=0) - (later == np.roll(earlier, 1, axis=1)).sum(axis=0)
+            gaps = np.array([memory, (later - earlier).sum(axis=0)])
+            within_noise = np.abs(gaps.mean(axis=1)) <= 2 * gaps.std(axis=1) / math.sqrt(len(MIXING_PILOTS))
+            converged = sweeps * self.chances.min() >= 8 and within_noise.all()
+        return sweeps, not converged
+
+    def _bounds(self, candidates: np.ndarray, sweeps: int) -> np.ndarray:
+        """The knots that are surely hit and those that possibly are, from whatever state ``sweeps`` ago."""
+        bounds = np.zeros((2, len(self.keys), len(candidates)), np.int8)
+        bounds[1] = 1
+        return self._advance(bounds, candidates, range(sweeps, 0, -1))
+
+    def _advance(self, hit: np.ndarray, candidates: np.ndarray, steps: range) -> np.ndarray:
+        """Sweep one state, or two bounds: a knot is surely needed where no other possibly hits, and the reverse."""
+        hits_of_level = np.zeros((len(hit), self.serves.max() + 1, len(candidates)), np.int32)
+        for team in self.teams:
+            hits_of_level[:, self.serves[team]] += hit[:, team, None]
+        for step in steps:
+            lucky = _uniform(self.keys, candidates, step) < self.chances[:, None]
+            for team in self.teams:
+                hits_of_level[:, 0] = 2
+                needed = (hits_of_level[:, self.serves[team]] == hit[:, team, None]).any(axis=2)
+                change = (lucky[team] | needed[::-1]) - hit[:, team]
+                hits_of_level[:, self.serves[team]] += change[:, :, None]
+                hit[:, team] += change
+        return hit
 
 
 def _connected_sets(serves: np.ndarray) -> list[np.ndarray]:
@@ -54,42 +149,6 @@ def _pick_patterns(chances: np.ndarray, serves: np.ndarray, picks: np.ndarray) -
     return complete[np.searchsorted(weights, (1 - picks) * weights[-1])].T
 
 
-def _couple_from_the_past(
-    keys: np.ndarray, chances: np.ndarray, serves: np.ndarray, candidates: np.ndarray
-) -> np.ndarray:
-    hits, teams = np.empty((len(keys), len(candidates)), bool), _teams(serves)
-    step = max(1, STATES_AT_ONCE // len(keys))
-    for first in range(0, len(candidates), step):
-        unsettled, sweeps = np.arange(len(candidates))[first : first + step], 4
-        while len(unsettled):
-            lucky = (_uniform(keys, candidates[unsettled], ago) < chances[:, None] for ago in range(sweeps, 0, -1))
-            surely, possibly = _bounding_chains(lucky, serves, teams, len(unsettled))
-            hits[:, unsettled] = surely
-            unsettled, sweeps = unsettled[(surely != possibly).any(axis=0)], 2 * sweeps
-    return hits
-
-
-def _bounding_chains(
-    sweeps: Iterable[np.ndarray], serves: np.ndarray, teams: list[np.ndarray], candidates: int
-) -> np.ndarray:
-    """The knots that the Gibbs sampler surely hits and those that it possibly hits, from whatever state it started.
-
-    A step hits a knot if it is lucky, or if no other knot hits one of its levels. That is sure where no other possibly
-    does, and possible where no other surely does.
-    """
-    hit = np.zeros((2, len(serves), candidates), np.int8)
-    hits_of_level = np.zeros((2, serves.max() + 1, candidates), np.int32)
-    hit[1], hits_of_level[1] = 1, np.bincount(serves.ravel())[:, None]
-    for lucky in sweeps:
-        for team in teams:
-            hits_of_level[:, 0] = 2
-            needed = (hits_of_level[:, serves[team]] == hit[:, team, None]).any(axis=2)
-            change = (lucky[team] | needed[::-1]) - hit[:, team]
-            hits_of_level[:, serves[team]] += change[:, :, None]
-            hit[:, team] += change
-    return hit
-
-
 def _teams(serves: np.ndarray) -> list[np.ndarray]:
     """Put each knot in the first team that serves none of its levels yet. A team can be redrawn in one step."""
     serving, team_of = [set() for _ in range(serves.max() + 1)], []

@@ -10,6 +10,7 @@ knots that are connected in that way, and each task draws its own webs. A thin l
 bounds the number of levels, so a web fits a task.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -27,6 +28,9 @@ from turnout.scale.components import connected_components
 from turnout.scale.joins import is_small, lookup_join, row_bytes
 from turnout.scale.stacking import stack_columns
 from turnout.scale.workspace import checkpoint
+from turnout.schemas import DOUBLE, FLAG, PACKED, declare
+
+log = logging.getLogger(__name__)
 
 SESSIONS_PER_TASK = 2_000
 PILOTS = range(-32, 0)
@@ -64,14 +68,18 @@ class Knots:
         by_room_alone = f"{full} / coalesce(-expm1(-{intensity!r}D * room_size), 1)"
         rooms = "coalesce(size / room_size, 0)"
         sums = self._drawn(intensity, PILOTS).selectExpr(
+            "count_if(unconverged)",
             f"round(sum(share * {full} / -expm1(-{full}) - {by_room_alone}), 4)",
             f"round(sum(share - {rooms}), 6)",
             f"bigint(round(sum(1 - {rooms})))",
         )
-        return Excess(*sums.first())
+        unconverged, *excess = sums.first()
+        if unconverged:
+            log.warning("%d knots fail the convergence test: all levels are hit, but with inexact chances", unconverged)
+        return Excess(*excess)
 
     def _drawn(self, intensity: float, candidates: Sequence[int]) -> DataFrame:
-        schema = self.table.selectExpr("*", "binary(NULL) AS _hits", "double(NULL) AS share").schema
+        schema = declare(self.table.schema, _hits=PACKED, share=DOUBLE, unconverged=FLAG)
         return self.table.mapInArrow(partial(_draw_webs, intensity=intensity, candidates=np.array(candidates)), schema)
 
 
@@ -145,6 +153,6 @@ def _draw_webs(batches: Batches, intensity: float, candidates: np.ndarray) -> It
             serves.append(pc.add(coded.indices, numbered + 1).fill_null(0).to_numpy())
             numbered += len(coded.dictionary)
         chances = -np.expm1(-intensity * knots["size"].to_numpy())
-        hits = draw_hits(knots["key"].to_numpy(), chances, np.column_stack(serves), candidates)
-        drawn = knots.append_column("_hits", to_packed(np.packbits(hits, axis=1)))
-        yield drawn.append_column("share", pa.array(hits.mean(axis=1)))
+        hits, unconverged = draw_hits(knots["key"].to_numpy(), chances, np.column_stack(serves), candidates)
+        drawn = {"_hits": to_packed(np.packbits(hits, axis=1)), "share": hits.mean(axis=1), "unconverged": unconverged}
+        yield pa.record_batch(dict(zip(knots.schema.names, knots.columns, strict=True)) | drawn)
