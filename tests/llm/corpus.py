@@ -22,7 +22,7 @@ ODD_TEXTS = (None, "", " \n\t ", "7", "?!", "x", "same words again", "same words
 AWKWARD = (
     *(" ", "  ", "\t", "\n", "\r\n", "\x0b", "\x1c", "\x85", "\xa0", "\u2003", "\u2028", "\u3000", "▁", "\u200b"),
     *("İ", "Σ", "ß", "é", "à", "\u0301", "\u0323", "ᄀ", "ᅡ", "東", "🙂", "the", " the", " qzxv", "A", "7"),
-    *(".", ",", "'", "'s", "!", "<|endoftext|>", "<s>", "<0x41>", "\x00"),
+    *(".", ",", "'", "'s", "!", "=", "\u0338", "<|endoftext|>", "<s>", "<0x41>", "\x00"),
 )
 
 

@@ -1,6 +1,7 @@
 """Cutting, remembering and splicing never change what a tokenizer library gives for the whole text."""
 
 import random
+import string
 from functools import cache
 
 import numpy as np
@@ -38,6 +39,12 @@ def test_any_text_gets_the_ids_of_the_library(name, texts):
     assert_as_the_library(name, texts)
 
 
+@each_vocabulary
+def test_every_latin_character_before_every_mark(name):
+    characters = list(map(chr, range(0x20, 0x250)))
+    assert_as_the_library(name, ["".join(f" a{c}{mark}s{c}" for c in characters) for mark in string.punctuation])
+
+
 @each_vocabulary
 def test_spliced_windows_get_the_ids_of_the_library(name, monkeypatch):
     monkeypatch.setattr(encoders, "WINDOW_CHARACTERS", 300)

@@ -1,7 +1,8 @@
 """Run a tokenizer library over a corpus quickly and in bounded memory, with exactly the library's ids.
 
-- Texts are cut where white space begins, and a worker encodes a word only if it does not remember it.
-- A new word of plain small letters needs no normalising or splitting, and goes straight to the vocabulary's model.
+- Texts are cut where white space begins and where an ASCII mark follows an ASCII letter, as far as the vocabulary
+  allows. A worker encodes such a word only if it does not remember it.
+- A new word of Latin letters needs no splitting. It is normalised by table and goes straight to the vocabulary's model.
 - A library needs over a hundred bytes for each character of its input, so a long run without white space is encoded
   in overlapping windows. A sequence of byte-pair tokens is the encoding of its text exactly if each two neighbours
   are the encoding of theirs, so two windows can be spliced wherever they agree on some tokens.
@@ -34,19 +35,18 @@ AGREEING_TOKENS = 32
 SPLICE_TRIES = 64
 IDS = pa.list_(pa.int32())
 
-WHITE_SPACE = b" \t\n\r"
+WHITE_SPACE, MARKS = b" \t\n\r", string.punctuation.encode()
+LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
 # The last one or two bytes of every character that some tokenizer may take for white space.
 SPACE_ENDINGS = sorted({space.encode()[-2:] for space in [SPACE_MARK, *filter(str.isspace, map(chr, range(0x3001)))]})
 
-PLAIN_WORD = re.compile(" ([a-z]{1,52})([.,]?)")
-
 # A made-up text that shows whether a vocabulary treats words apart from their neighbours.
 EDGES = ("a", "İ", "Σ", "7", ".", "'s", "\u0301", "東", "\xa0")
 PROBE = "".join(chain.from_iterable(product(EDGES, (" ", "  ", "\t", "\n", "\r\n", " \n "), EDGES)))
 
 
 class Library(Protocol):
-    """A tokenizer whose tokens never cross from a word into a following one of ``separators``."""
+    """A tokenizer whose tokens never cross the cuts that ``split_words`` makes at its ``separators``."""
 
     separators: bytes
     splices: bool
@@ -68,24 +68,18 @@ class TokenizersLibrary:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = plain
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        spanning = any(token.rstrip or len(token.content.split()) != 1 for token in added)
-        words = split_at_spaces(pa.array([PROBE]), WHITE_SPACE)[0].to_pylist()
-        by_word = not spanning and self._pre_tokens([PROBE]) == self._pre_tokens(words)
-        self.separators = WHITE_SPACE if by_word else b""
         self.splices = isinstance(self.tokenizer.model, BPE)
-        hides_in_words = any(re.fullmatch("[ a-z.,]+", token.content.lower()) for token in added)
-        self.word_prefix = self._word_prefix() if by_word and not hides_in_words else None
+        self.separators = self._separators()
+        self.letters = self._letter_table() if b" " in self.separators else {}
+        self.plain_word = re.compile(f" ?[{LATIN_LETTERS}]{{1,{len(LATIN_LETTERS)}}}" if self.letters else "(?!)")
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        plain = [self.word_prefix is not None and PLAIN_WORD.fullmatch(text) for text in texts]
-        others = [text for text, word in zip(texts, plain, strict=True) if not word]
+        plain, tokens_of = list(map(self.plain_word.fullmatch, texts)), self.tokenizer.model.tokenize
+        others = [text for text, is_plain in zip(texts, plain, strict=True) if not is_plain]
         encodings = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
-        tokens_of, prefix = self.tokenizer.model.tokenize, self.word_prefix
-        marks = {"": [], **{mark: [token.id for token in tokens_of(mark)] for mark in ".," if any(plain)}}
         return [
-            [token.id for token in tokens_of(prefix + word[1])] + marks[word[2]] if word else next(encodings).ids
-            for word in plain
+            [token.id for token in tokens_of(text.translate(self.letters))] if is_plain else next(encodings).ids
+            for text, is_plain in zip(texts, plain, strict=True)
         ]
 
     def locate(self, text: str) -> tuple[list[int], Callable[[int], int | None]]:
@@ -93,12 +87,28 @@ class TokenizersLibrary:
         span = encoding.token_to_chars
         return encoding.ids, lambda token: span(token)[0] if span(token)[0] >= span(token - 1)[1] else None
 
-    def _word_prefix(self) -> str | None:
-        """What the space of a ``PLAIN_WORD`` becomes, if its letters and its mark reach the model as they are."""
-        prefix = "".join(self._pre_tokens([" a"])).removesuffix("a")
-        words = product([*string.ascii_lowercase, 2 * string.ascii_lowercase], ["", ".", ","])
-        unchanged = all(self._pre_tokens([f" {word}{mark}"]) == [prefix + word, *mark] for word, mark in words)
-        return prefix if unchanged else None
+    def _separators(self) -> bytes:
+        """The white space and the marks at which a cut changes neither a pre-token nor an added token."""
+        added = self.tokenizer.get_added_tokens_decoder().values()
+
+        def is_safe(separators: bytes, probe: str) -> bool:
+            words, counts = split_words(pa.array([probe, *(token.content for token in added)]), separators)
+            cut_probe = words[: counts[0]].to_pylist()
+            return all(counts[1:] == 1) and self._pre_tokens([probe]) == self._pre_tokens(cut_probe)
+
+        if any(token.rstrip or token.single_word for token in added) or not is_safe(WHITE_SPACE, PROBE):
+            return b""
+        probes = {mark: "".join(chain(*product(("a", "Z", " 's"), chr(mark), EDGES))) for mark in MARKS}
+        return WHITE_SPACE + bytes(mark for mark, probe in probes.items() if is_safe(bytes([mark]), probe))
+
+    def _letter_table(self) -> dict[int, str]:
+        """How a leading space and each Latin letter reach the model; empty unless any word of them stays whole."""
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        table = {ord(letter): "".join(self._pre_tokens([letter])) for letter in LATIN_LETTERS}
+        table[ord(" ")] = "".join(self._pre_tokens([" a"])).removesuffix(table[ord("a")])
+        words = [LATIN_LETTERS, f" {LATIN_LETTERS[::-1]}", *(f" {letter}" for letter in LATIN_LETTERS)]
+        whole = all(self._pre_tokens([word]) == [word.translate(table)] for word in words)
+        return table if whole and not any(set(token.content) <= {" ", *LATIN_LETTERS} for token in added) else {}
 
     def _pre_tokens(self, texts: list[str]) -> list[str]:
         """The stretches of normalised text that the vocabulary's model would encode one at a time."""
@@ -114,16 +124,17 @@ class Encoder:
 
     def __init__(self, libraries: Mapping[str, Library]) -> None:
         self.libraries = libraries
-        self.separators = bytes(set(WHITE_SPACE).intersection(*(library.separators for library in libraries.values())))
+        self.separators = bytes(set.intersection(*(set(library.separators) for library in libraries.values())))
+        spaces = bytes(set(WHITE_SPACE).intersection(self.separators))
         after_space = b"".join(b"(?<!%s.)" % re.escape(ending) for ending in SPACE_ENDINGS)
-        self.cut = re.compile(b"[%s]%s" % (self.separators, after_space) if self.separators else b"(?!)", re.DOTALL)
+        self.cut = re.compile(b"[%s]%s" % (spaces, after_space) if spaces else b"(?!)", re.DOTALL)
         self.known, self.reused = self._encode_each(pa.array([], pa.string())), np.zeros(0, bool)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.StringArray, dict[str, pa.ListArray]]]:
         """Some parts of the texts at a time, in order: their texts' numbers, the parts, and their ids by library."""
         owners, parts = split_long(texts, self.cut)
         for rows in chunk_slices(pc.binary_length(parts).to_numpy(), 2 * BATCH_BYTES):
-            words, counts = split_at_spaces(parts[rows], self.separators)
+            words, counts = split_words(parts[rows], self.separators)
             coded = words.dictionary_encode()
             encoded, places = self._look_up(coded.dictionary)
             slots = places[coded.indices.to_numpy()]
@@ -161,16 +172,20 @@ class Encoder:
         return pa.table({"word": words, **{name: pa.concat_arrays(parts) for name, parts in ids.items()}})
 
 
-def split_at_spaces(texts: pa.Array, separators: bytes) -> tuple[pa.StringArray, np.ndarray]:
-    """The words of all texts, and how many each has. One begins at each separator that follows no white space."""
+def split_words(texts: pa.Array, separators: bytes) -> tuple[pa.StringArray, np.ndarray]:
+    """The words of all texts, and how many each has.
+
+    A word begins at each of ``separators`` that is white space and follows none, or is a mark after an ASCII letter.
+    """
     data, offsets = utf8_bytes(texts)
-    low = np.flatnonzero(data <= ord(" "))
-    spaces = low[np.isin(data[low], list(separators))]
-    ends_space = np.zeros((256, 256), bool)
+    begins = np.append(np.isin(np.arange(256), list(separators)).take(data), True)
+    places = np.flatnonzero(begins[:-1])
+    last_two = data.take(places - 2, mode="clip").astype(np.intp) << 8 | data.take(places - 1, mode="clip")
+    allowed = np.zeros((2, 256, 256), bool)
+    allowed[0], allowed[1, :, list(string.ascii_letters.encode())] = True, True
     for ending in SPACE_ENDINGS:
-        ends_space[..., *ending] = True
-    begins = np.zeros(len(data) + 1, bool)
-    begins[spaces] = ~ends_space[data.take(spaces - 2, mode="clip"), data.take(spaces - 1, mode="clip")]
+        allowed[0, ..., *ending] = False
+    begins[places] = allowed.take((data.take(places) > ord(" ")) << 16 | last_two)
     begins[offsets] = True
     starts = np.flatnonzero(begins)
     return as_texts(data, starts), np.diff(np.searchsorted(starts, offsets))

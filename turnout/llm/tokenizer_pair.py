@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from turnout.errors import SettingsError
-from turnout.llm.encoders import WHITE_SPACE, Encoder, TokenizersLibrary
+from turnout.llm.encoders import MARKS, WHITE_SPACE, Encoder, TokenizersLibrary
 from turnout.llm.piece_model import SPACE_MARK, PieceModel
 from turnout.llm.text import CHUNK_BYTES, as_lists, chunk_slices
 
@@ -52,8 +53,8 @@ class PieceLibrary:
         if (first_byte := model.first_byte_id()) is not None:
             spelled[first_byte : first_byte + 256] = [bytes([byte]) for byte in range(256)]
         self.spellings = pa.array(spelled, pa.binary())
-        inside_pieces = b"".join(space for piece in spelled for space in re.findall(rb"(?<=\S)\s", piece))
-        self.separators = bytes(set(WHITE_SPACE) - set(inside_pieces))
+        inside_pieces = (re.findall(rb"(?<=\S)\s|(?<=[A-Za-z])[^A-Za-z]", piece) for piece in spelled)
+        self.separators = bytes(set(WHITE_SPACE + MARKS) - set(b"".join(chain(*inside_pieces))))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return self.processor.encode(texts, num_threads=1)
