@@ -62,6 +62,15 @@ def test_every_feature_with_enough_evidence_is_used(spark):
     assert len(model.features) == 5_000 and (model.weights[::2] > 0).all()
 
 
+def test_taking_in_columns_a_few_at_a_time_reaches_the_same_fit(spark, monkeypatch):
+    chance = random.Random(1)
+    texts = [" ".join(chance.sample("abcdefgh", 3)) for _ in range(1_500)]
+    rows = examples(spark, [(text, int(chance.random() < 0.05 + 0.3 * len({*text} & {*"abc"}))) for text in texts])
+    at_once = train_toxicity(rows)
+    monkeypatch.setattr("turnout.llm.toxicity.ENTRIES_PER_ROUND", 1)
+    assert train_toxicity(rows).weights == pytest.approx(at_once.weights, abs=0.02) and len(at_once.features) == 3
+
+
 def test_a_fit_that_does_not_settle_fails(monkeypatch):
     monkeypatch.setattr("turnout.llm.training.MAX_STEPS", 3)
     with pytest.raises(ConvergenceError):

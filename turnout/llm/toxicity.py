@@ -51,6 +51,7 @@ IDENTITY_TERMS = (
     ("deaf", "blind", "disabled", "autistic", "elderly", "teenage"),
 )
 
+ENTRIES_PER_ROUND = 1 << 18
 PREFIX_LENGTHS = (4, 5, 6, 7)
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W_]+")
@@ -248,27 +249,41 @@ def _fit(
     """Weights and bias. A weight is a square, which keeps it from being negative, times its feature's strength.
 
     A ridge penalty on the roots is then a lasso on the weights that bears hardest on the least proven features.
+
+    Most weights end at zero, and those of common words cost the most to carry along. So the fit takes in the most
+    promising columns, about ``ENTRIES_PER_ROUND`` ones at a time, until no other column could lower the loss.
     """
     strength = np.repeat(1 - settings.min_evidence / (evidence + 1), 2)
-    present, original, swapped = (
-        Incidence(lists, len(strength)) for lists in (texts["present"], pairs["present"], pairs["swapped"])
-    )
+    sides = (texts["present"], pairs["present"], pairs["swapped"])
     labels, counts, pair_counts = texts["label"].to_numpy(), texts["count"].to_numpy(), pairs["count"].to_numpy()
 
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        bias, roots = point[0], point[1:]
-        weights = strength * roots**2
-        log_odds = bias + present.times(weights)
-        errors = counts * (sigmoid(log_odds) - labels)
-        gaps = original.times(weights) - swapped.times(weights)
-        pulls = settings.pairing * pair_counts * gaps
-        loss = counts @ (np.logaddexp(0, log_odds) - labels * log_odds) + pulls @ gaps
-        slopes = present.column_sums(errors) + 2 * (original.column_sums(pulls) - swapped.column_sums(pulls))
-        gradient = np.append(errors.sum(), 2 * strength * roots * slopes)
+    def loss_and_pulls(point: np.ndarray, matrices: list[Incidence]) -> tuple[float, list[np.ndarray]]:
+        """The loss, and its slope along each row's sum of weights in each of the matrices."""
+        log_odds, original, swapped = (matrix.times(strength * point[1:] ** 2) for matrix in matrices)
+        log_odds, pulls = log_odds + point[0], settings.pairing * pair_counts * (original - swapped)
+        loss = counts @ (np.logaddexp(0, log_odds) - labels * log_odds) + pulls @ (original - swapped)
+        return loss, [counts * (sigmoid(log_odds) - labels), 2 * pulls, -2 * pulls]
+
+    def objective(point: np.ndarray, matrices: list[Incidence]) -> tuple[float, np.ndarray]:
+        loss, pulls = loss_and_pulls(point, matrices)
+        slopes = sum(map(Incidence.column_sums, matrices, pulls))
+        gradient = np.append(pulls[0].sum(), 2 * strength * point[1:] * slopes)
         return loss + settings.sparsity * point @ point, gradient + 2 * settings.sparsity * point
 
-    point = minimise(objective, np.append(0.0, np.full(len(strength), 0.3)))
-    return strength * point[1:] ** 2, float(point[0])
+    entries = 1 + Incidence.all_column_sums(sides[0], np.ones(len(labels)), len(strength))
+    promise = (entries > 1) * (1 + np.repeat(evidence, 2)) / entries
+    active, point = np.zeros(len(entries), bool), np.zeros(len(entries) + 1)
+    while True:
+        waiting = np.argsort(-promise, kind="stable")[: np.count_nonzero(promise > 0)]
+        joining = waiting[np.cumsum(entries[waiting]) - entries[waiting] < ENTRIES_PER_ROUND]
+        point[1 + joining], active[joining] = 0.3, True
+        matrices = [Incidence.of_columns(lists, active) for lists in sides]
+        point = minimise(partial(objective, matrices=matrices), point)
+        pulls = loss_and_pulls(point, matrices)[1]
+        slopes = sum(map(partial(Incidence.all_column_sums, width=len(strength)), sides, pulls))
+        promise = ~active * -(strength * slopes + settings.sparsity) / np.sqrt(entries)
+        if not (promise > 0).any():
+            return strength * point[1:] ** 2, float(point[0])
 
 
 def _score(texts: Chunk, model: ToxicityModel) -> pa.Array:

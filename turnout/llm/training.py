@@ -1,7 +1,7 @@
 """What the classifiers share: a bounded sample of labelled texts, and a minimiser for their small models."""
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from copy import copy
 
 import numpy as np
@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.errors import ConvergenceError
-from turnout.llm.text import whole_text
+from turnout.llm.text import as_lists, whole_text
 
 MAX_STEPS = 100_000
+ROWS_AT_ONCE = 2_048
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
@@ -52,6 +53,25 @@ class Incidence:
         self.rows, self.columns = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
         self.height, self.width = len(lists), width
 
+    @classmethod
+    def of_columns(cls, lists: pa.ChunkedArray, wanted: np.ndarray) -> "Incidence":
+        """The matrix with only the ones of the columns that ``wanted`` marks. The whole one is never unfolded."""
+        parts = []
+        for _, part in cls._in_parts(lists, len(wanted)):
+            kept = wanted[part.columns]
+            parts.append(as_lists(part.columns[kept], np.bincount(part.rows[kept], minlength=part.height)))
+        return cls(pa.chunked_array(parts, pa.list_(pa.int32())), len(wanted))
+
+    @classmethod
+    def all_column_sums(cls, lists: pa.ChunkedArray, values: np.ndarray, width: int) -> np.ndarray:
+        """``column_sums`` of the whole matrix, which is unfolded a few rows at a time."""
+        return sum((part.column_sums(values[rows]) for rows, part in cls._in_parts(lists, width)), np.zeros(width))
+
+    @classmethod
+    def _in_parts(cls, lists: pa.ChunkedArray, width: int) -> Iterator[tuple[slice, "Incidence"]]:
+        for first in range(0, len(lists), ROWS_AT_ONCE):
+            yield slice(first, first + ROWS_AT_ONCE), cls(lists.slice(first, ROWS_AT_ONCE).combine_chunks(), width)
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, weights[self.columns], self.height)
 
