@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from tests.llm.corpus import smallest_linked
 from turnout.llm import range_search

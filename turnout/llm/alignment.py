@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.llm.encoders import per_worker
+from turnout.llm.encoders import gathered, per_worker
 from turnout.llm.sparse import Csr
 from turnout.llm.text import span_sums, utf8_bytes, whole_text
 from turnout.llm.tokenizer_pair import PairEncoder, TokenizerPair, Tokens
@@ -129,7 +129,7 @@ def _map_documents(docs: DataFrame, pair: TokenizerPair, task: Callable[..., Bat
 
 
 def _list_links(batches: Batches, encoder: Callable[[], PairEncoder], kind: LinkKind) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in gathered(batches):
         a_before, b_before = np.zeros((2, batch.num_rows), np.int64)
         for owners, a, b in encoder().encode(batch["text"]):
             links = Alignment(a, b).links(kind)
@@ -159,7 +159,7 @@ def _id_labels(size: int) -> pa.StringArray:
 
 def _tally_documents(batches: Batches, encoder: Callable[[], PairEncoder]) -> Iterator[pa.RecordBatch]:
     labels = _id_labels(max(map(len, encoder().spellings.values())))
-    for batch in batches:
+    for batch in gathered(batches):
         n_a, n_b, n_groups = np.zeros((3, batch.num_rows), np.int64)
         digests, tallies = [hashlib.sha256() for _ in n_a], [np.zeros(0, TALLY)] * batch.num_rows
         for owners, a, b in encoder().encode(batch["text"]):

@@ -25,11 +25,13 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 from turnout.llm.piece_model import SPACE_MARK
-from turnout.llm.text import BATCH_BYTES, as_lists, as_texts, chunk_slices, split_long, utf8_bytes
+from turnout.llm.text import as_lists, as_texts, chunk_slices, split_long, utf8_bytes
 from turnout.llm.words import join_words
+from turnout.scale.batches import Batches
 
 CACHE_BYTES = 32 << 20
 CACHE_CHUNKS = 128
+LOOKUP_BYTES = 5 << 20
 WINDOW_CHARACTERS = 16_384
 AGREEING_TOKENS = 32
 SPLICE_TRIES = 64
@@ -133,7 +135,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.StringArray, dict[str, pa.ListArray]]]:
         """Some parts of the texts at a time, in order: their texts' numbers, the parts, and their ids by library."""
         owners, parts = split_long(texts, self.cut)
-        for rows in chunk_slices(pc.binary_length(parts).to_numpy(), 2 * BATCH_BYTES):
+        for rows in chunk_slices(pc.binary_length(parts).to_numpy(), 2 * LOOKUP_BYTES):
             words, counts = split_words(parts[rows], self.separators)
             coded = words.dictionary_encode()
             encoded, places = self._look_up(coded.dictionary)
@@ -172,6 +174,18 @@ class Encoder:
         return pa.table({"word": words, **{name: pa.concat_arrays(parts) for name, parts in ids.items()}})
 
 
+def gathered(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Batches of at least ``LOOKUP_BYTES``, as each call of an encoder goes through all the words it remembers."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + batch.nbytes) >= LOOKUP_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def split_words(texts: pa.Array, separators: bytes) -> tuple[pa.StringArray, np.ndarray]:
     """The words of all texts, and how many each has.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from turnout.errors import SettingsError
-from turnout.llm.encoders import Encoder, TokenizersLibrary, per_worker
+from turnout.llm.encoders import Encoder, TokenizersLibrary, gathered, per_worker
 from turnout.llm.records import RecordStore
 from turnout.llm.text import whole_text
 from turnout.scale.batches import Batches
@@ -83,7 +83,7 @@ def _key_bounds(rows: DataFrame, shards: int) -> np.ndarray:
 def _serialise(
     batches: Batches, encoder: Callable[[], Encoder], end_id: np.unsignedinteger, bounds: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in gathered(batches):
         keys, ties = batch["key"].fill_null(LEAST_KEY).to_numpy().astype(np.float64), batch["tie"].to_numpy()
         first, last = np.searchsorted(bounds, keys, "left"), np.searchsorted(bounds, keys, "right")
         shards = (first + (((ties >> 32) + 2**31) * (last - first + 1) >> 32)).astype(np.int32)
