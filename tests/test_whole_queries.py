@@ -70,7 +70,7 @@ def test_rare_rooms_get_the_weights_of_a_poisson_law_given_a_hit(spark, tmp_path
     mistyped = booked[::140]
     for years, row in enumerate(mistyped):
         row["start_time_local"] = datetime(2030 + years // 2, 1, 8, 9)
-    popups = [row | {"booking_id": number} for number, row in enumerate(booked)]
+    popups = [row | {"booking_id": number, "head_count": 1.0 + number % 20} for number, row in enumerate(booked)]
     # Far more tries are needed than these settings allow.
     settings = replace(DEFAULT_RUN, resampling=Resampling(100, max_tries=100))
     drawn = resampling.bootstrap_weights_many_rare_rooms(spark, write_folder(tmp_path, popup_sessions=popups), settings)
