@@ -57,7 +57,7 @@ def test_spliced_windows_get_the_ids_of_the_library(name, monkeypatch):
 
 def test_the_library_never_sees_much_of_a_text_without_spaces(monkeypatch):
     (encoder, tokenizer), seen = both("word_bpe_49k.json"), []
-    library, unit = encoder.libraries["ids"], "".join(prose(0, 2_000).split())
+    library, unit = encoder.libraries["ids"], "".join(prose(0, 2_000).split()).replace(".", "。")
     locate, repeats = library.locate, 5_000_000 // len(unit) + 1
     monkeypatch.setattr(library, "encode", None)
     monkeypatch.setattr(library, "locate", lambda text: seen.append(len(text)) or locate(text))
