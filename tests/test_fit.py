@@ -116,13 +116,36 @@ def test_each_branch_gets_the_fit_it_would_get_alone(spark, request, huge):
         assert found.observed_total[branch].tolist() == own.groupby("model_month").head_count.sum().tolist()
 
 
-def test_hopeless_branches_do_not_stop_the_others(spark):
+@pytest.mark.parametrize("across_tasks", [False, True])
+def test_hopeless_branches_do_not_stop_the_others(spark, monkeypatch, across_tasks):
+    if across_tasks:
+        monkeypatch.setattr("turnout.model.branches.MAX_TOTALS_IN_TASK", 0)
     rows = [("a", "Noon", "1", 0), ("a", "Noon", "2", 4), ("a", "Noon", "3", 6), ("b", "Noon", "1", 0)]
     unbounded = [("c", "Noon", "1", 0), ("c", "Noon", "2", 8), ("c", "Night", "1", 5)]
     overflowing = [("d", "Noon", "1", 1e308), ("d", "Noon", "1", 1e308), ("d", "Noon", "2", 3)]
     sessions = tiny(spark, *rows, *unbounded, *overflowing)
     effects = fit_poisson_by_branch(sessions).orderBy("branch_id", "model_month").collect()
     assert [row.month_effect for row in effects[:5]] == [0, 1, pytest.approx(1.5), None, 1]
+    assert [row.converged for row in effects[:4] + effects[-2:]] == [True] * 4 + [False] * 2
+
+
+def test_large_branches_are_fitted_without_collecting_more_than_single_rows(spark, monkeypatch):
+    sessions = modelled(spark, chain())
+    in_tasks = fit_poisson_by_branch(sessions).orderBy("branch_id", "model_month").toPandas()
+    collect, collected = type(sessions).collect, []
+
+    def recorded(rows):
+        collected.append(collect(rows))
+        return collected[-1]
+
+    with monkeypatch.context() as patch:
+        patch.setattr("turnout.model.branches.MAX_TOTALS_IN_TASK", 0)
+        patch.setattr(type(sessions), "collect", recorded)
+        for fetch in ("toArrow", "toPandas", "toLocalIterator"):
+            patch.setattr(type(sessions), fetch, None)
+        across_tasks = fit_poisson_by_branch(sessions).orderBy("branch_id", "model_month")
+    assert max(map(len, collected)) == 1
+    pd.testing.assert_frame_equal(across_tasks.toPandas(), in_tasks, rtol=1e-7)
 
 
 @pytest.mark.parametrize("huge", [False, True])

@@ -2,24 +2,25 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from turnout.model import likelihood
 from turnout.model.design import Design, ModelSpec
-from turnout.model.fit import attempt_fit
-from turnout.model.totals import clustered, plain_totals
+from turnout.model.totals import plain_totals
 from turnout.scale.batches import Batches, single_groups, whole_groups
-from turnout.scale.joins import lookup_join
+from turnout.scale.joins import is_small, lookup_join
 from turnout.scale.workspace import checkpoint
-from turnout.schemas import DOUBLE, FLAG, LONG, TEXT, declare
+from turnout.schemas import DOUBLE, DOUBLES, FLAG, LONG, TEXT, declare
 
 PER_BRANCH = ModelSpec(by="branch_id")
 MONTH_EFFECTS = declare(branch_id=LONG, model_month=TEXT, month_effect=DOUBLE, converged=FLAG)
+ESTIMATES = declare(branch_id=LONG, months=ArrayType(TEXT), log_effects=DOUBLES, converged=FLAG, moving=FLAG)
+MOMENTS = declare(branch_id=LONG, place=LONG, value=DOUBLE)
 
 MAX_TOTALS_IN_TASK = 20_000
 USUAL_PASSES = 12
@@ -28,8 +29,8 @@ USUAL_PASSES = 12
 def fit_poisson_by_branch(sessions: DataFrame) -> DataFrame:
     """Per branch and month: sessions, attendance and the ``month_effect`` relative to the first attended month.
 
-    Ordinary branches are fitted inside the task that holds them, many at a time. A branch with too many
-    cells for that goes through the distributed fit. A branch whose data settle no finite effect keeps its
+    Ordinary branches are fitted inside the task that holds them, many at a time. Those with too many cells for
+    that are fitted across tasks, all in the same passes. A branch whose data settle no finite effect keeps its
     last estimate and does not stop the others; ``converged`` is false where that estimate was still moving.
     """
     totals = checkpoint(plain_totals(sessions, PER_BRANCH))
@@ -40,12 +41,9 @@ def fit_poisson_by_branch(sessions: DataFrame) -> DataFrame:
         .sortWithinPartitions(*PER_BRANCH.keys)
         .mapInArrow(_fit_whole_branches, MONTH_EFFECTS)
     )
-    months = totals.select("model_month").distinct().count()
-    for page in batched(large.toLocalIterator(), max(1, likelihood.DENSE_ENTRIES // max(months, 64) ** 2)):
-        chosen = totals.where(F.col("branch_id").isin([row.branch_id for row in page]))
-        fit, converged = attempt_fit(checkpoint(clustered(chosen, PER_BRANCH)), PER_BRANCH, width=1)
-        fitted = pa.Table.from_batches([_month_effects(fit.design, fit.log_effects, converged)])
-        effects = effects.unionByName(checkpoint(sessions.sparkSession.createDataFrame(fitted)))
+    if not large.isEmpty():
+        of_large = lookup_join(totals, large, ["branch_id"], "left_semi", spread_by=["room"])
+        effects = effects.unionByName(_fit_across_tasks(of_large))
 
     volumes = totals.groupBy("branch_id", "model_month").agg(
         F.expr("sum(sessions) AS sessions"), F.expr("sum(observed) AS observed_total")
@@ -74,6 +72,74 @@ def _fit_together(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             yield from _fit_together(branch)
 
 
+def _fit_across_tasks(totals: DataFrame) -> DataFrame:
+    """Newton's method with the estimates in a table, so that neither a branch nor the list of branches is collected.
+
+    A pass joins the estimates that are still moving to their rooms, adds up the rooms' moments by branch, and takes
+    each branch's step in a task. Only the calendar bounds the arrays: a room has a total per time group and month.
+    """
+    rooms = checkpoint(
+        totals.repartitionByRange(*PER_BRANCH.pool_keys)
+        .groupBy(*PER_BRANCH.pool_keys)
+        .agg(F.sort_array(F.collect_list(F.struct(*totals.columns))).alias("totals"))
+        .sortWithinPartitions("branch_id")
+    )
+    months = totals.groupBy("branch_id").agg(F.expr("sort_array(collect_set(model_month)) AS months"))
+    estimates = checkpoint(
+        months.selectExpr("*", "array_repeat(0D, size(months)) AS log_effects", "false AS converged", "true AS moving")
+    )
+    size = estimates.selectExpr("sum(96L + 32 * size(months) + octet_length(array_join(months, '')))").first()[0]
+    for number in range(1 + likelihood.MAX_PASSES):
+        summed = (
+            lookup_join(rooms, estimates.where("moving"), ["branch_id"], "inner", ["room"], small=is_small(size))
+            .mapInArrow(_room_moments, MOMENTS)
+            .groupBy("branch_id", "place")
+            .agg(F.expr("sum(value) AS value"))
+            .groupBy("branch_id")
+            .agg(F.expr("sort_array(collect_list(struct(place, value))).value AS moments"))
+        )
+        measured = estimates.join(summed.hint("merge"), "branch_id", "left")
+        estimates = checkpoint(measured.mapInArrow(partial(_take_steps, first=number == 0), ESTIMATES))
+        if estimates.where("moving").isEmpty():
+            break
+    return estimates.mapInArrow(_final_effects, MONTH_EFFECTS)
+
+
+def _by_branch(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Design, np.ndarray]]:
+    """The rows that one batch holds of one branch, with the design and the log effects that they carry."""
+    for batch in batches:
+        for rows in single_groups([batch.sort_by("branch_id")], ["branch_id"]):
+            branch, months, log_effects = (rows[name][0].as_py() for name in ("branch_id", "months", "log_effects"))
+            design = Design(PER_BRANCH, {"branch_id": [branch], "model_month": months})
+            yield rows, design, np.reshape(log_effects, (1, -1, 1))
+
+
+def _room_moments(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for rooms, design, log_effects in _by_branch(batches):
+        totals = design.encode(pa.RecordBatch.from_struct_array(rooms["totals"].flatten()))
+        values = likelihood.moments(totals, log_effects).ravel()
+        branch = pa.repeat(rooms["branch_id"][0], len(values))
+        yield pa.record_batch({"branch_id": branch, "place": np.arange(len(values)), "value": values})
+
+
+def _take_steps(batches: Batches, first: bool) -> Iterator[pa.RecordBatch]:
+    for branch, design, log_effects in _by_branch(batches):
+        converged, moving = branch["converged"], branch["moving"]
+        if moving[0].as_py():
+            summed = branch["moments"].flatten().to_numpy().reshape(1, len(design.terms), -1, 1)
+            if first:
+                log_effects = likelihood.first_estimate(summed)
+            else:
+                log_effects, converged, moving = likelihood.newton_step(summed, log_effects, factors=1)
+        columns = [branch["branch_id"], branch["months"], [log_effects.ravel()], converged, moving]
+        yield pa.record_batch(columns, names=ESTIMATES.names)
+
+
+def _final_effects(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for branch, design, log_effects in _by_branch(batches):
+        yield _month_effects(design, design.rebased(log_effects), np.asarray(branch["converged"]))
+
+
 def _month_effects(design: Design, log_effects: np.ndarray, converged: np.ndarray) -> pa.RecordBatch:
     """Effects as rows; null throughout for a branch without any attendance."""
     effects = np.exp(log_effects[:, :, 0])

@@ -116,6 +116,27 @@ def invert(information: np.ndarray, observed: np.ndarray) -> np.ndarray:
     return (directions * reciprocals[..., None, :]) @ directions.swapaxes(-1, -2) * scale
 
 
+def first_estimate(summed: np.ndarray) -> np.ndarray:
+    """Log effects to start from, given the ``moments`` without any effect."""
+    observed, fitted, _ = unpack(summed)
+    with np.errstate(divide="ignore"):
+        return np.log(ratio(observed, fitted)).swapaxes(1, 2)
+
+
+def newton_step(summed: np.ndarray, log_effects: np.ndarray, factors: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The next log effects, and per fit whether it has converged and whether another step could still help it."""
+    observed, fitted, information = unpack(summed)
+    gap = observed - fitted
+    step = np.einsum("...st,...t->...s", invert(information, observed), gap)
+    reach = factors * np.ptp(step, axis=-1)
+    safe_reach = SAFE_MARGIN + np.log1p(reach)
+    taken = step * (safe_reach / np.maximum(reach, safe_reach))[..., None]
+
+    settled = (reach < STEP_TOLERANCE) | ((gap * step).sum(axis=-1) < GAIN_TOLERANCE)
+    converged = settled & (np.abs(gap) <= GAP_TOLERANCE * np.maximum(observed, 1)).all(axis=-1)
+    return log_effects + taken.swapaxes(1, 2), converged.all(axis=1), ~(converged | np.isnan(reach)).all(axis=1)
+
+
 def maximise(
     summed_moments: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int, int], factors: int, passes: int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -124,19 +145,9 @@ def maximise(
     A fit whose sums overflow ends as NaN and unconverged, without disturbing the others. ``passes`` is
     a lower limit than the usual ``MAX_PASSES``.
     """
-    observed, fitted, _ = unpack(summed_moments(np.zeros(shape)))
-    with np.errstate(divide="ignore"):
-        estimate = np.log(ratio(observed, fitted))
+    estimate = first_estimate(summed_moments(np.zeros(shape)))
     for _ in range(passes or MAX_PASSES):
-        observed, fitted, information = unpack(summed_moments(estimate.swapaxes(1, 2)))
-        gap = observed - fitted
-        step = np.einsum("...st,...t->...s", invert(information, observed), gap)
-        reach = factors * np.ptp(step, axis=-1)
-        safe_reach = SAFE_MARGIN + np.log1p(reach)
-        estimate += step * (safe_reach / np.maximum(reach, safe_reach))[..., None]
-
-        settled = (reach < STEP_TOLERANCE) | ((gap * step).sum(axis=-1) < GAIN_TOLERANCE)
-        converged = settled & (np.abs(gap) <= GAP_TOLERANCE * np.maximum(observed, 1)).all(axis=-1)
-        if (converged | np.isnan(reach)).all():
+        estimate, converged, moving = newton_step(summed_moments(estimate), estimate, factors)
+        if not moving.any():
             break
-    return estimate.swapaxes(1, 2), converged.all(axis=1)
+    return estimate, converged
