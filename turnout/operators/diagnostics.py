@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.model.design import CELL
-from turnout.scale.joins import salted_join
-from turnout.scale.workspace import checkpoint
+from turnout.model.fit import fit_poisson, select_replicate
+from turnout.scale.joins import lookup_join, salted_join
+from turnout.scale.workspace import checkpoint, scratch_table
+
+SOMEONE_EXPECTED = "expected >= 1e-6"
 
 
 def branch_dispersion(scored: DataFrame) -> DataFrame:
@@ -15,7 +18,7 @@ def branch_dispersion(scored: DataFrame) -> DataFrame:
     errors assume 1 and should be widened by its square root. Sessions where nobody is expected are skipped.
     """
     return (
-        scored.where("expected >= 1e-6")
+        scored.where(SOMEONE_EXPECTED)
         .groupBy("branch_id", *CELL)
         .agg(F.expr("count(*) AS sessions"), F.expr("sum(residual * residual / expected) AS chi2"))
         .groupBy("branch_id")
@@ -39,3 +42,18 @@ def suspect_head_counts(scored: DataFrame, times: float = 4.0, excess: float = 2
         .selectExpr(*described, f"{usual} AS usual", "peers")
         .where(f"head_count > {times!r}D * usual AND head_count > usual + {excess!r}D")
     )
+
+
+def score_without_typos(sessions: DataFrame, times: float = 4.0, excess: float = 20.0, min_peers: int = 3) -> DataFrame:
+    """Drop the likely typos among stored sessions, fit the others, and add their ``expected`` and ``residual``.
+
+    The report's medians shrug a typo off, but sums and variances need it gone. The limits are those of
+    ``suspect_head_counts``, held against the plain mean of the cell's other sessions: in a fit, one wild count
+    would bend the month effects and so cast doubt on sound sessions everywhere.
+    """
+    cells = sessions.groupBy(*CELL).agg(F.expr("count(*) - 1 AS _peers"), F.expr("sum(head_count) AS _attendance"))
+    others = "(_attendance - head_count)"
+    plausible = f"head_count * _peers <= greatest({times!r}D * {others}, {others} + {excess!r}D * _peers)"
+    judged = lookup_join(sessions, checkpoint(cells), CELL, "inner")
+    sound = scratch_table(judged.where(f"_peers < {min_peers} OR {plausible}").select(*sessions.columns), "sound")
+    return select_replicate(sound, fit_poisson(sound))

@@ -149,3 +149,12 @@ WINDOW rest AS (
 )
 QUALIFY peers >= 3 AND head_count > 4 * usual AND head_count > usual + 20
 """
+
+FITTED_WITHOUT_TYPOS = f"""RECURSIVE {MODELLED},
+plausible AS MATERIALIZED (
+    SELECT * FROM modelled
+    WINDOW rest AS (PARTITION BY {CELL} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
+    QUALIFY count(*) OVER rest < 3
+        OR head_count <= 4 * avg(head_count) OVER rest OR head_count <= avg(head_count) OVER rest + 20
+),
+{scored("fitted", "plausible")}"""

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.operators import reliability
+from turnout.operators import credibility, reliability
+from turnout.operators.diagnostics import score_without_typos
 from turnout.queries.folder import DEFAULT_RUN, modelled
 from turnout.settings import RunSettings
 
@@ -15,3 +16,8 @@ def rating_reliability(spark: SparkSession, folder: str, settings: RunSettings =
 def instructor_comparison_groups(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
     """Which instructors the model compares through shared rooms and times, and which mostly with themselves."""
     return reliability.instructor_comparison_groups(modelled(spark, folder, settings))
+
+
+def credible_ratings(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
+    """Each class's and instructor's lift, moved towards the chain's as far as their few sessions leave it in doubt."""
+    return credibility.credible_ratings(score_without_typos(modelled(spark, folder, settings)))

@@ -1,7 +1,7 @@
 """The reliability queries in DuckDB SQL."""
 
 from turnout.queries.cleaning_sql import MODELLED
-from turnout.queries.fitting_sql import CELL, scored
+from turnout.queries.fitting_sql import CELL, FITTED_WITHOUT_TYPOS, scored
 
 SPLIT_HALF_AGREEMENT = f"""
 WITH RECURSIVE {MODELLED},
@@ -49,3 +49,43 @@ SELECT branch_id, instructor, count(*) AS sessions, avg(share) AS own_share,
     count(*) FILTER (share = 1) AS solo_sessions, comparison_group, group_size
 FROM shares JOIN circles USING (branch_id, instructor) GROUP BY ALL
 """
+
+CREDIBLE_LIFTS = f"""
+WITH {FITTED_WITHOUT_TYPOS},
+members AS (
+    SELECT 'classDetail' AS report_type, branch_id, slot, class_name, class_type, instructor, head_count, expected
+    FROM fitted WHERE slot || class_name || class_type || instructor IS NOT NULL
+    UNION ALL BY NAME
+    SELECT 'instructor' AS report_type, branch_id, instructor, head_count, expected
+    FROM fitted WHERE instructor IS NOT NULL
+    UNION ALL BY NAME
+    SELECT 'class' AS report_type, branch_id, class_name, head_count, expected
+    FROM fitted WHERE class_name IS NOT NULL
+),
+centred AS (
+    SELECT *, head_count / expected - sum(head_count) OVER unit / sum(expected) OVER unit AS deviation
+    FROM members WHERE expected >= 1e-6
+    WINDOW unit AS (PARTITION BY report_type, branch_id, slot, class_name, class_type, instructor)
+),
+units AS MATERIALIZED (
+    SELECT report_type, branch_id, slot, class_name, class_type, instructor, count(*) AS sessions,
+        sum(head_count) AS observed_total, sum(expected) AS expected_total, sum(head_count) / sum(expected) AS lift,
+        sum(expected * deviation * deviation) AS scatter
+    FROM centred GROUP BY ALL
+),
+pooled AS (
+    SELECT report_type, sum(observed_total) / sum(expected_total) AS chain_lift, sum(expected_total) AS weight,
+        sum(scatter) / nullif(sum(sessions - 1), 0) AS noise
+    FROM units GROUP BY ALL
+),
+variances AS (
+    SELECT report_type, chain_lift, noise,
+        sum(expected_total * pow(lift - chain_lift, 2)) - (count(*) - 1) * noise AS surplus,
+        CASE WHEN surplus > 1e-6 THEN surplus / sum(expected_total * (1 - expected_total / weight)) END AS signal
+    FROM units JOIN pooled USING (report_type) GROUP BY report_type, chain_lift, noise
+)
+SELECT units.* EXCLUDE (scatter), coalesce(expected_total / (expected_total + noise / signal), 0) AS credibility,
+    credibility * lift + (1 - credibility) * chain_lift AS credible_lift,
+    sqrt(signal * (1 - credibility)) AS standard_error
+FROM units JOIN variances USING (report_type)
+"""
