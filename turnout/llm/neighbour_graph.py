@@ -28,7 +28,7 @@ from turnout.scale.batches import Batches, run_starts, single_groups, to_arrays,
 from turnout.scale.components import smallest_reachable
 from turnout.scale.joins import fits_broadcast, lookup_join, salted_join
 from turnout.scale.ranking import number_rows
-from turnout.scale.workspace import checkpoint, task_count
+from turnout.scale.workspace import checkpoint, scratch_table, task_count
 
 SIGNATURE_BITS = 62
 REVERSE_PER_JOIN = 96
@@ -168,7 +168,9 @@ class NeighbourGraph:
         if self.lists is not None:
             offers = offers.union(self.lists.select("id", "entries", F.lit(followed_up)))
         by_owner = offers.repartition(task_count(offers.sparkSession, self.count), "id").sortWithinPartitions("id")
-        return replace(self, lists=checkpoint(by_owner.mapInArrow(partial(_merge, rules=self.rules), LIST_COLUMNS)))
+        merged = by_owner.mapInArrow(partial(_merge, rules=self.rules), LIST_COLUMNS)
+        # A checkpoint would keep Spark's size estimate, which each step's joins multiply until planning stalls on it.
+        return replace(self, lists=scratch_table(merged, "neighbours"))
 
     def crowded(self) -> DataFrame:
         """The ``id`` of each vector whose list is full of links even at its largest."""
