@@ -14,7 +14,7 @@ from turnout.model.design import Design, ModelSpec
 from turnout.model.totals import plain_totals
 from turnout.scale.batches import Batches, single_groups, whole_groups
 from turnout.scale.joins import is_small, lookup_join
-from turnout.scale.workspace import checkpoint
+from turnout.scale.workspace import checkpoint, scratch_table
 from turnout.schemas import DOUBLE, DOUBLES, FLAG, LONG, TEXT, declare
 
 PER_BRANCH = ModelSpec(by="branch_id")
@@ -99,7 +99,8 @@ def _fit_across_tasks(totals: DataFrame) -> DataFrame:
             .agg(F.expr("sort_array(collect_list(struct(place, value))).value AS moments"))
         )
         measured = estimates.join(summed.hint("merge"), "branch_id", "left")
-        estimates = checkpoint(measured.mapInArrow(partial(_take_steps, first=number == 0), ESTIMATES))
+        # A checkpoint would keep Spark's size estimate, which each pass squares until planning stalls on it.
+        estimates = scratch_table(measured.mapInArrow(partial(_take_steps, first=number == 0), ESTIMATES), "estimates")
         if estimates.where("moving").isEmpty():
             break
     return estimates.mapInArrow(_final_effects, MONTH_EFFECTS)
