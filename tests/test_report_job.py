@@ -1,12 +1,13 @@
 from dataclasses import replace
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 
 from tests.building import frame, report_row, session, timetable, update, write_folder
 from tests.comparing import assert_same_rows
 from turnout.errors import NoSessionsError, SettingsError
-from turnout.plans import report_job
+from turnout.plans import modelling, report_job
 from turnout.plans.modelling import attendance_report
 from turnout.plans.report_job import PublishMode, catch_up, run_report
 from turnout.queries.folder import DataFolder
@@ -154,3 +155,14 @@ def test_hundreds_of_mistyped_months_do_not_stop_the_report(spark, tmp_path):
     data = DataFolder(spark, write_folder(tmp_path, class_sessions=[*timetable(5), *strays]))
     report = attendance_report(data.schedule(), data.controls(), replace(SETTINGS, resampling=Resampling(20)))
     assert report.where("report_type = 'class' AND abs(mar) < 20").selectExpr("sum(num_classes)").first()[0] == 710
+
+
+@pytest.mark.parametrize(("weeks", "cleanings"), [(1, 2), (4, 1)])
+def test_windows_that_overlap_are_cleaned_once(data, monkeypatch, weeks, cleanings):
+    windows = [RunWindow("20250206", weeks), RunWindow("20250216", weeks)]
+    prepare = Mock(wraps=modelling.prepare_sessions)
+    monkeypatch.setattr(modelling, "prepare_sessions", prepare)
+    cleaned = modelling.prepare_windows(data.schedule(), data.controls(), SETTINGS, windows)
+    assert prepare.call_count == cleanings
+    for window, sessions in zip(windows, cleaned, strict=True):
+        assert_same_rows(sessions, data.prepared(replace(SETTINGS, window=window)))
