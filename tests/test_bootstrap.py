@@ -6,11 +6,14 @@ import numpy as np
 import pytest
 
 from tests.building import by_id, chain, modelled, table
+from tests.comparing import assert_same_rows
 from turnout.errors import ResamplingError
 from turnout.model import bootstrap, knots, lanes
 from turnout.model.bootstrap import bootstrap_weights
 from turnout.model.design import BASE_MODEL
 from turnout.model.totals import require_every_level, resampled_totals
+from turnout.plans.modelling import fit_model
+from turnout.scale.workspace import checkpoint
 from turnout.settings import Resampling
 
 
@@ -150,3 +153,18 @@ def test_totals_that_lack_a_level_are_refused(spark):
     )
     with pytest.raises(ResamplingError, match="2 times, for example hour_group=null"):
         require_every_level(resampled_totals(weighted, BASE_MODEL), BASE_MODEL)
+
+
+def test_a_fit_adds_up_its_weights_in_the_worker_that_draws_them(spark, small_blocks, monkeypatch):
+    sessions, plans = modelled(spark, chain()), []
+    wanted = resampled_totals(bootstrap_weights(sessions, Resampling(5)), BASE_MODEL)
+
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return checkpoint(rows)
+
+    monkeypatch.setattr("turnout.model.totals.checkpoint", recorded)
+    found = fit_model(sessions, Resampling(5)).totals
+    assert {plan.count("MapInArrow") for plan in plans} == {1}
+    columns = (*BASE_MODEL.keys, "sessions", "hex(drawn) AS drawn", "hex(observed) AS observed")
+    assert_same_rows(found.selectExpr(*columns), wanted.selectExpr(*columns))

@@ -19,7 +19,7 @@ from turnout.model.design import BASE_MODEL
 from turnout.model.draws import Sampler
 from turnout.model.factors import factor_levels
 from turnout.model.knots import Levels, tie_knots, without_knots
-from turnout.model.lanes import Candidate, Lanes
+from turnout.model.lanes import Candidate, Lanes, Tally
 from turnout.scale.stacking import stack_columns
 from turnout.settings import Resampling
 
@@ -34,13 +34,17 @@ LEAST_INTENSITY = 0.05
 
 
 def bootstrap_weights(
-    sessions: DataFrame, resampling: Resampling, factors: Sequence[str] = BASE_MODEL.keys, packed: bool = False
+    sessions: DataFrame,
+    resampling: Resampling,
+    factors: Sequence[str] = BASE_MODEL.keys,
+    packed: bool = False,
+    tally: Tally | None = None,
 ) -> DataFrame:
     """Add ``weights``: how often the session is drawn in each resample.
 
     The first of ``factors`` is the room. ``sessions`` is read several times and should be stored. Under
     one seed, fewer resamples are the first of more. The weights are an array, or with ``packed`` the bytes
-    of one, which is faster if they only go on into a fit.
+    of one. If they only go on into sums, give a ``tally``: it is taken as they are drawn, and returned instead.
     """
     sessions = sessions.dropna(subset=list(factors))
     room, levels = factors[0], factor_levels(sessions, factors)
@@ -68,7 +72,7 @@ def bootstrap_weights(
     if len(accepted) < resampling.replicates:
         found = f"only {len(accepted)} of {resampling.max_tries} resamples held every factor level"
         raise _give_up(found, levels)
-    return laid_out.draw(accepted, packed)
+    return laid_out.draw(accepted, packed, tally)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ gives the same weights under any partitioning.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from turnout.model.draws import Block, Budget, Sampler
 from turnout.scale.batches import Batches, run_starts, single_groups, to_arrays, to_matrix, to_packed
@@ -45,6 +45,18 @@ class Candidate:
         return Budget(self.number, self.draws[place], self.exposure[place], self.last_block[place])
 
 
+@dataclass(frozen=True)
+class Tally:
+    """A summary, with the columns of ``schema``, that leaves the drawing task in place of the weighted sessions.
+
+    ``of_block`` gets a block's sessions, their weights as sessions x resamples, and whether each one's room lies
+    wholly in that block.
+    """
+
+    schema: StructType
+    of_block: Callable[[pa.RecordBatch, np.ndarray, pa.BooleanArray], pa.RecordBatch]
+
+
 @dataclass(frozen=True)
 class Lanes:
     """Sessions with the columns of ``LAYOUT``, and the sampler that draws from them."""
@@ -96,8 +108,8 @@ class Lanes:
             if (draws := sampler.share_out(number, guarded, exposure)) is not None
         ]
 
-    def draw(self, candidates: Sequence[Candidate], packed: bool = False) -> DataFrame:
-        """The sessions with their ``weights`` under each candidate."""
+    def draw(self, candidates: Sequence[Candidate], packed: bool = False, tally: Tally | None = None) -> DataFrame:
+        """The sessions with their ``weights`` under each candidate, or the ``tally`` of these."""
         sampler = self.sampler.for_tasks()
         encode, weights_type = (to_packed, PACKED) if packed else (to_arrays, ArrayType(INT))
         columns = [column for column in self.sessions.columns if column not in LAYOUT]
@@ -110,9 +122,12 @@ class Lanes:
                     runs = rows.select([*LAYOUT, "_hits"]).take(starts)
                     block = _block(runs, np.diff(starts, append=rows.num_rows), len(budgets))
                     weights = np.array([sampler.spend(budget, place, block) for place, budget in enumerate(budgets)])
-                    yield rows.select(columns).append_column("weights", encode(weights.T))
+                    if tally:
+                        yield tally.of_block(rows.select(columns), weights.T, rows["_guarded"])
+                    else:
+                        yield rows.select(columns).append_column("weights", encode(weights.T))
 
-        schema = declare(pick(self.sessions.schema, columns), weights=weights_type)
+        schema = tally.schema if tally else declare(pick(self.sessions.schema, columns), weights=weights_type)
         numbers = [candidate.number for candidate in candidates]
         return self._in_order(self.sessions, numbers, "session_id").mapInArrow(weigh, schema)
 

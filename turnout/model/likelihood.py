@@ -72,10 +72,16 @@ class Totals:
 
 
 def sum_by(groups: np.ndarray, values: np.ndarray, size: int = 0) -> np.ndarray:
-    """Sum the rows of a matrix by group number."""
-    width = values.shape[1]
-    places = groups[:, None] * width + np.arange(width)
-    return np.bincount(places.ravel(), values.ravel(), size * width).reshape(-1, width)
+    """Sum the rows of a matrix by group number. Groups of equal size are added up together, whole rows at a time."""
+    if values.shape[1] == 1:
+        return np.bincount(groups, values[:, 0], size)[:, None]
+    counts = np.bincount(groups, minlength=size)
+    order, starts = np.argsort(groups, kind="stable"), np.cumsum(counts) - counts
+    sums = np.zeros((len(counts), values.shape[1]))
+    for count in np.unique(counts[counts > 0]):
+        alike = np.flatnonzero(counts == count)
+        sums[alike] = values[order[starts[alike, None] + np.arange(count)]].sum(axis=1)
+    return sums
 
 
 def ratio(numerator: np.ndarray | float, denominator: np.ndarray) -> np.ndarray:

@@ -2,24 +2,27 @@
 
 A totals table has a row per combination of the model's keys, with the number of ``sessions`` and two
 vectors with an entry per resample: how often these sessions were ``drawn``, and the attendance
-``observed`` in those draws. Each pool (room) lies in one partition, sorted by the keys. However busy a
-room is, it has only as many rows as there are time groups and shared levels.
+``observed`` in those draws. Each pool (room) is one run of rows in one partition, sorted by the keys.
+However busy a room is, it has only as many rows as there are time groups and shared levels.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from turnout.errors import ResamplingError
 from turnout.model.design import ModelSpec
 from turnout.model.draws import WEIGHT_TYPE
+from turnout.model.lanes import Tally
 from turnout.model.likelihood import sum_by
-from turnout.scale.batches import Batches, add_up_stream, to_arrays, to_matrix, to_packed, whole_groups
+from turnout.scale.batches import Batches, add_up_stream, run_starts, to_arrays, to_matrix, to_packed, whole_groups
 from turnout.scale.workspace import checkpoint
-from turnout.schemas import LONG, PACKED, declare, pick
+from turnout.schemas import FLAG, LONG, PACKED, declare, pick
 
 HEAVY_KEYS_PER_TASK = 512
 
@@ -47,14 +50,47 @@ def clustered(totals: DataFrame, spec: ModelSpec) -> DataFrame:
     return totals.repartition(*spec.pool_keys).sortWithinPartitions(*spec.keys)
 
 
+def block_totals(sessions: DataFrame, spec: ModelSpec) -> Tally:
+    """The tally that adds up each block of sessions as it is drawn, and marks the rooms that it holds ``whole``."""
+    keys = spec.keys
+
+    def of_block(rows: pa.RecordBatch, weights: np.ndarray, whole: pa.BooleanArray) -> pa.RecordBatch:
+        order = pc.sort_indices(rows, [(key, "ascending") for key in keys]).to_numpy()
+        rows, weights = rows.select([*keys, "head_count"]).take(order), weights[order]
+        starts = run_starts(rows, keys)
+        sizes = np.diff(starts, append=rows.num_rows)
+        runs = np.repeat(np.arange(len(starts)), sizes)
+        return (
+            rows.select(keys)
+            .take(starts)
+            .append_column("sessions", pa.array(sizes))
+            .append_column("drawn", to_packed(sum_by(runs, weights)))
+            .append_column("observed", to_packed(sum_by(runs, weights * rows["head_count"].to_numpy()[:, None])))
+            .append_column("whole", whole.take(order[starts]))
+        )
+
+    return Tally(declare(_totals_schema(sessions, spec), whole=FLAG), of_block)
+
+
 def resampled_totals(weighted: DataFrame, spec: ModelSpec) -> DataFrame:
-    """Stored totals of sessions that carry ``weights``, as an array or packed.
+    """Stored totals of sessions that carry ``weights``, as an array or packed, or of their ``block_totals``.
 
-    Tasks add up before the shuffle and keep their heaviest keys in hand from batch to batch, so a hot
-    cell leaves each task as one row.
+    Of the latter, only the rooms that span several blocks are shuffled.
     """
+    if "weights" in weighted.columns:
+        return _add_across_tasks(_task_totals(weighted, spec), spec)
+    blocks = checkpoint(weighted)
+    whole, spanning = (blocks.where(test).drop("whole") for test in ("whole", "NOT whole"))
+    return whole.unionByName(_add_across_tasks(spanning, spec))
+
+
+def _totals_schema(sessions: DataFrame, spec: ModelSpec) -> StructType:
+    return declare(pick(sessions.schema, spec.keys), sessions=LONG, drawn=PACKED, observed=PACKED)
+
+
+def _task_totals(weighted: DataFrame, spec: ModelSpec) -> DataFrame:
+    """Tasks keep their heaviest keys in hand from batch to batch, so a hot cell leaves each task as one row."""
     keys = spec.keys
-    schema = declare(pick(weighted.schema, keys), sessions=LONG, drawn=PACKED, observed=PACKED)
 
     def weigh(batch: pa.RecordBatch) -> pa.RecordBatch:
         drawn = to_matrix(batch["weights"], WEIGHT_TYPE).astype(np.float64)
@@ -71,12 +107,15 @@ def resampled_totals(weighted: DataFrame, spec: ModelSpec) -> DataFrame:
     def add_in_task(batches: Batches) -> Iterator[pa.RecordBatch]:
         return add_up_stream((weigh(batch) for batch in batches if batch.num_rows), keys, heaviest)
 
-    def add_across_tasks(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return add_up_stream(batches, keys, lambda sums: np.array([sums.num_rows - 1]))
-
     needed = with_all_factors(weighted, spec).selectExpr(*keys, "head_count", "weights")
-    partial = needed.mapInArrow(add_in_task, schema)
-    return checkpoint(clustered(partial, spec).mapInArrow(add_across_tasks, schema))
+    return needed.mapInArrow(add_in_task, _totals_schema(weighted, spec))
+
+
+def _add_across_tasks(partial: DataFrame, spec: ModelSpec) -> DataFrame:
+    def add_sorted(batches: Batches) -> Iterator[pa.RecordBatch]:
+        return add_up_stream(batches, spec.keys, lambda sums: np.array([sums.num_rows - 1]))
+
+    return checkpoint(clustered(partial, spec).mapInArrow(add_sorted, partial.schema))
 
 
 def require_every_level(totals: DataFrame, spec: ModelSpec) -> None:

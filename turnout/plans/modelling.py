@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from turnout.model.bootstrap import bootstrap_weights
 from turnout.model.design import ADJUSTED_MODEL, BASE_MODEL, ModelSpec
 from turnout.model.fit import PoissonFit, fit_poisson, fit_totals
-from turnout.model.totals import require_every_level, resampled_totals
+from turnout.model.totals import block_totals, require_every_level, resampled_totals
 from turnout.operators.bias import assign_adjustment_group, class_bias_profile, refit_decision
 from turnout.operators.cleaning import SCORABLE, Controls, prepare_sessions, scan_schedule_window
 from turnout.operators.outliers import drop_removed_classes, vote_removal
@@ -85,7 +85,7 @@ def fit_model(sessions: DataFrame, resampling: Resampling | None, spec: ModelSpe
     if resampling is None:
         return fit_poisson(sessions, spec)
     needed = sessions.selectExpr("session_id", "head_count", *spec.keys)
-    weighted = bootstrap_weights(needed, resampling, spec.keys, packed=True)
+    weighted = bootstrap_weights(needed, resampling, spec.keys, tally=block_totals(needed, spec))
     totals = resampled_totals(weighted, spec)
     steps = [lambda: require_every_level(totals, spec), lambda: fit_totals(totals, spec, resampling.replicates)]
     _, fit = side_by_side(sessions.sparkSession, steps)
