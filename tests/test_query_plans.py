@@ -4,7 +4,10 @@ import re
 
 import pytest
 
-from tests.building import frame, session, update
+from tests.building import chain, frame, modelled, session, update
+from turnout.model.design import CELL
+from turnout.model.fit import fit_poisson
+from turnout.operators.reports import union_reports
 from turnout.plans.ingest import merge_session_updates
 from turnout.queries import cleaning, features
 from turnout.queries.folder import read
@@ -58,3 +61,13 @@ def test_filters_on_a_merged_schedule_reach_its_base(spark, tmp_path, plan_of):
     base = next(iter(table.storage.snapshot().parts.values()))
     plan = plan_of(table.read().where("branch_id = 7"))
     assert re.search(rf"{base}\]\nPushedFilters: .*EqualTo\(branch_id,7\)", plan)
+
+
+def test_a_report_shuffles_one_vector_per_cell_whatever_its_months(spark, monkeypatch):
+    local, dealt = chain(), []
+    sessions = modelled(spark, local)
+    fit, deal = fit_poisson(sessions), type(sessions).repartitionById
+    monkeypatch.setattr(type(sessions), "repartitionById", lambda rows, *how: dealt.append(rows) or deal(rows, *how))
+    union_reports(sessions, fit)
+    vectors = [rows.count() for rows in dealt if "binary" in dict(rows.dtypes).values()]
+    assert vectors == [local.groupby(list(CELL)).ngroups]

@@ -70,21 +70,33 @@ class Design:
 
     def encode(self, batch: pa.RecordBatch) -> Totals:
         """A sorted batch of whole cells as numbers."""
-
-        def positions(column: str) -> np.ndarray:
-            known = pa.array(self.levels[column], batch[column].type)
-            return pc.index_in(batch[column], known).to_numpy().astype(np.int64)
-
-        spans = zip(self.spec.shared, self.factor_spans, strict=True)
         return Totals(
-            fit=positions(self.spec.by) if self.spec.by else np.zeros(batch.num_rows, np.int64),
+            fit=self._fits(batch),
             cell=run_numbers(batch, self.spec.cell_keys),
-            terms=np.column_stack([positions(factor) + span.start for factor, span in spans]),
+            terms=self._terms(batch),
             sessions=batch["sessions"].to_numpy(),
             drawn=to_matrix(batch["drawn"])[:, self.resamples],
             observed=to_matrix(batch["observed"])[:, self.resamples],
         )
 
+    def shared_effects(self, rows: pa.Table, log_effects: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The product of the effects for each combination of shared levels among ``rows``, and which each row has."""
+        codes = np.column_stack([self._fits(rows), self._terms(rows)])
+        combined = np.ravel_multi_index(codes.T, codes.max(axis=0, initial=0) + 1)
+        _, firsts, combination = np.unique(combined, return_index=True, return_inverse=True)
+        return np.exp(log_effects)[codes[firsts, :1], codes[firsts, 1:]].prod(axis=1), combination
+
+    def _fits(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+        return self._positions(rows, self.spec.by) if self.spec.by else np.zeros(rows.num_rows, np.int64)
+
+    def _terms(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+        spans = zip(self.spec.shared, self.factor_spans, strict=True)
+        return np.column_stack([self._positions(rows, factor) + span.start for factor, span in spans])
+
+    def _positions(self, rows: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
+        known = pa.array(self.levels[column], rows[column].type)
+        return pc.index_in(rows[column], known).to_numpy().astype(np.int64)
+
     def row_rates(self, batch: pa.RecordBatch, totals: Totals, multipliers: np.ndarray) -> np.ndarray:
         """Each row's cell rate, or the pooled rate where a resample missed the cell. Needs whole pools."""
         pool = run_numbers(batch, self.spec.pool_keys)

@@ -70,6 +70,19 @@ class PoissonFit:
 
         return self.totals.mapInArrow(predict, declare(pick(self.totals.schema, keys), expected=vector_type))
 
+    def cell_rates(self) -> DataFrame:
+        """Per cell, its packed ``rates`` under each resample's fit. Times the shared effects they give ``expected``."""
+        design, log_effects, keys = self.design, self.log_effects, self.spec.cell_keys
+
+        def rate(batches: Batches) -> Iterator[pa.RecordBatch]:
+            for batch in whole_groups(batches, design.spec.pool_keys):
+                totals = design.encode(batch)
+                firsts = np.flatnonzero(np.diff(totals.cell, prepend=-1))
+                rates = design.row_rates(batch, totals, totals.multipliers(log_effects))[firsts]
+                yield batch.select(keys).take(firsts).append_column("rates", to_packed(rates))
+
+        return self.totals.mapInArrow(rate, declare(pick(self.totals.schema, keys), rates=PACKED))
+
 
 def fit_poisson(sessions: DataFrame, spec: ModelSpec = BASE_MODEL) -> PoissonFit:
     """One fit, with every session counted once. Head counts must be finite and not negative."""

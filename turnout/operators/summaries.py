@@ -10,12 +10,13 @@ The measures of a group:
 - ``mar_range``: largest minus smallest residual, averaged over the resamples
 
 There are a hundred residuals to a session, so they are not shuffled. Ordinary groups are hashed into
-shards; a shard receives its sessions and one copy of each prediction they need, and a task works out
-the residuals and the measures together. Groups too large for a task are summarised in parts.
+shards; a shard receives its sessions and one copy of the rates of each of their cells, and a task works
+out the predictions, residuals and measures together. Groups too large for a task are summarised in parts.
 """
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 import numpy as np
@@ -29,7 +30,7 @@ from turnout.model.fit import PoissonFit, attach_expected, select_replicate
 from turnout.model.totals import with_all_factors
 from turnout.operators.large_groups import summarise_large_groups
 from turnout.scale.batches import run_starts, to_matrix
-from turnout.scale.joins import ROWS_PER_SALT, lookup_join, salted_join
+from turnout.scale.joins import ROWS_PER_SALT, lookup_join, salted_join, split_by_keys
 from turnout.scale.stacking import Grains, grain_keys, stack_grains
 from turnout.scale.workspace import checkpoint, task_count
 from turnout.schemas import DOUBLE, REPORT_MEASURES, declare, pick
@@ -53,7 +54,7 @@ def summarise_residuals(sessions: DataFrame, fit: PoissonFit, grains: Grains) ->
     sharded, rows = [], 0
 
     # An ordinary branch goes to one shard as a whole: each session is sent once for all grains, with a
-    # null grain, and so is each prediction. Other sessions are sent once per grain, group by group.
+    # null grain, and so is each cell. Other sessions are sent once per grain, group by group.
     if all("branch_id" in keys for keys in grains.values()):
         branches, rows, left = _set_crowded_aside(left, ["branch_id"])
         sharded.append(branches.selectExpr("*", "string(NULL) AS grain"))
@@ -92,50 +93,57 @@ def _summarise_in_shards(members: DataFrame, fit: PoissonFit, grains: Grains, ro
     tasks = task_count(members.sparkSession, rows)
     shards = tasks * math.ceil(rows / (tasks * SHARD_ROWS))
     shard = f"int(pmod(_home, {shards}L))"
-    needs = members.selectExpr(f"{shard} AS _for_shard", *factors).distinct()
-    expected = fit.expected(packed=True).toDF(*factors, "expected")
+    cell = factors[: len(fit.spec.cell_keys)]
+    needs = members.selectExpr(f"{shard} AS _for_shard", *cell).distinct()
+    rates = fit.cell_rates().toDF(*cell, "rates")
     # A cell is needed once per shard at most, so it can be hot only where the shards are very many.
     if shards > ROWS_PER_SALT:
-        predictions = salted_join(needs, expected, factors, "inner", ["_for_shard"])
+        cells = salted_join(needs, rates, cell, "inner", ["_for_shard"])
     else:
-        predictions = needs.join(expected.hint("merge"), factors)
-    predictions = predictions.toDF(*factors, "_for_shard", "expected")
+        cells = needs.join(rates.hint("merge"), cell)
+    cells = cells.toDF(*cell, "_for_shard", "rates")
     return (
         members.selectExpr(f"{shard} AS _shard", *keys, *factors, "head_count")
         .repartitionById(tasks, "_shard")
         .groupBy("_shard")
-        .cogroup(predictions.repartitionById(tasks, "_for_shard").groupBy("_for_shard"))
-        .applyInArrow(_shard_summary(grains, factors, to_arrow_schema(schema)), schema)
+        .cogroup(cells.repartitionById(tasks, "_for_shard").groupBy("_for_shard"))
+        .applyInArrow(_shard_summary(grains, fit, to_arrow_schema(schema)), schema)
     )
 
 
-def _shard_summary(grains: Grains, factors: list[str], schema: pa.Schema) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def summarise(sessions: pa.Table, predictions: pa.Table) -> pa.Table:
-        numbered = predictions.select(factors).append_column("prediction", pa.array(np.arange(predictions.num_rows)))
-        sessions, expected = sessions.join(numbered, factors, use_threads=False), to_matrix(predictions["expected"])
+def _shard_summary(grains: Grains, fit: PoissonFit, schema: pa.Schema) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    design, log_effects, factors = fit.design, fit.log_effects, _factor_columns(fit)
+    cell = factors[: len(fit.spec.cell_keys)]
+
+    def summarise(sessions: pa.Table, cells: pa.Table) -> pa.Table:
+        numbered = cells.select(cell).append_column("_cell", pa.array(np.arange(cells.num_rows)))
+        sessions, rates = sessions.join(numbered, cell, join_type="inner", use_threads=False), to_matrix(cells["rates"])
+        levels = sessions.select(factors).rename_columns(design.spec.keys)
+        effects, combination = design.shared_effects(levels, log_effects)
+        sessions = sessions.append_column("_effect", pa.array(combination))
         summaries = []
         for grain, keys in grains.items():
             sent_for_grain = pc.equal(sessions["grain"], grain).fill_null(True)
-            members = sessions.select([*keys, "head_count", "prediction"]).filter(sent_for_grain).drop_null()
-            summary = _summarise_groups(members, keys, expected)
+            members = sessions.select([*keys, "head_count", "_cell", "_effect"]).filter(sent_for_grain).drop_null()
+            summary = _summarise_groups(members, keys, rates, effects)
             summaries.append(summary.append_column("grain", pa.repeat(grain, len(summary))))
         return pa.concat_tables(summaries, promote_options="default").select(schema.names).cast(schema)
 
     return summarise
 
 
-def _summarise_groups(members: pa.Table, keys: Sequence[str], expected: np.ndarray) -> pa.Table:
+def _summarise_groups(members: pa.Table, keys: Sequence[str], rates: np.ndarray, effects: np.ndarray) -> pa.Table:
     """The keys and measures of whole groups. Groups of equal size are worked out together."""
     members = members.sort_by([(key, "ascending") for key in keys])
     members = pa.record_batch({name: members[name].combine_chunks() for name in members.column_names})
-    head_counts, prediction = members["head_count"].to_numpy(), members["prediction"].to_numpy()
+    head_counts, cell, effect = (members[name].to_numpy() for name in ("head_count", "_cell", "_effect"))
     starts = run_starts(members, keys)
     sizes = np.diff(starts, append=members.num_rows)
     measures = {name: np.empty(len(starts)) for name in MEASURES.names} | {"num_classes": sizes}
     for size in np.unique(sizes):
         groups = np.flatnonzero(sizes == size)
         rows = starts[groups, None] + np.arange(size)
-        for name, values in _measures(head_counts[rows], expected[prediction[rows]]).items():
+        for name, values in _measures(head_counts[rows], rates[cell[rows]] * effects[effect[rows]]).items():
             measures[name][groups] = values
     return pa.table({key: members[key].take(starts) for key in keys} | measures)
 
@@ -174,6 +182,8 @@ def _summarise_across_tasks(members: DataFrame, fit: PoissonFit, grains: Grains)
         .selectExpr("group_no", "session_id", "head_count", *_factor_columns(fit))
         .toDF("group_no", "session_id", "head_count", *fit.spec.keys)
     )
+    # Large groups often lie in a few busy rooms, and the other rooms' predictions would be shuffled for nothing.
+    fit = replace(fit, totals=split_by_keys(fit.totals, sessions, fit.spec.pool_keys)[0])
     residuals = select_replicate(sessions, fit) if fit.width == 1 else None
     summary = summarise_large_groups(sessions, INTERVAL, partial(attach_expected, fit=fit, packed=True), residuals)
     return summary.join(groups, "group_no").selectExpr("_keys.*", *MEASURES.names)
