@@ -1,11 +1,14 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
 from tests.building import by_id, chain, modelled, table
 from tests.comparing import assert_same_rows
 from turnout.model.fit import attach_expected
-from turnout.operators import reports
+from turnout.operators import reports, summaries
 from turnout.operators.large_groups import summarise_large_groups
 from turnout.operators.performance import report_overall_approx
 from turnout.operators.summaries import INTERVAL, MEASURES, summarise_residuals
@@ -79,3 +82,15 @@ def test_estimated_weekly_quantiles_are_within_one_percent_of_rank(resampled):
         assert (row.num_classes, row.total_attendance) == (own.sum(), local.head_count[own].sum())
         for share, estimate in ((0.1, row.residual_p10), (0.5, row.mar), (0.9, row.residual_p90)):
             assert np.quantile(residuals[own], share - 0.01) <= estimate <= np.quantile(residuals[own], share + 0.01)
+
+
+def test_a_shard_never_holds_all_its_residuals_at_once():
+    size, random = summaries.MAX_SESSIONS_TOGETHER, np.random.default_rng(0)
+    rates, numbers = random.random((size, 100)), np.arange(size)
+    members = pa.table({"key": numbers, "head_count": np.ones(size), "_cell": numbers, "_effect": numbers * 0})
+    tracemalloc.start()
+    found = summaries._summarise_groups(members, ["key"], rates, np.ones((1, 100)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < rates.nbytes / 2
+    assert found["mar"].to_numpy() == pytest.approx(1 - np.median(rates, axis=1))

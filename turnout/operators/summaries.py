@@ -40,6 +40,7 @@ MEASURES = declare(REPORT_MEASURES, mar_mean=DOUBLE, expected_total=DOUBLE)
 
 SHARD_ROWS = 8_192
 MAX_SESSIONS_TOGETHER = 16_384
+RESIDUALS_AT_ONCE = 65_536
 
 
 def summarise_residuals(sessions: DataFrame, fit: PoissonFit, grains: Grains) -> DataFrame:
@@ -133,7 +134,7 @@ def _shard_summary(grains: Grains, fit: PoissonFit, schema: pa.Schema) -> Callab
 
 
 def _summarise_groups(members: pa.Table, keys: Sequence[str], rates: np.ndarray, effects: np.ndarray) -> pa.Table:
-    """The keys and measures of whole groups. Groups of equal size are worked out together."""
+    """The keys and measures of whole groups. Groups of equal size are worked out several at a time."""
     members = members.sort_by([(key, "ascending") for key in keys])
     members = pa.record_batch({name: members[name].combine_chunks() for name in members.column_names})
     head_counts, cell, effect = (members[name].to_numpy() for name in ("head_count", "_cell", "_effect"))
@@ -141,10 +142,12 @@ def _summarise_groups(members: pa.Table, keys: Sequence[str], rates: np.ndarray,
     sizes = np.diff(starts, append=members.num_rows)
     measures = {name: np.empty(len(starts)) for name in MEASURES.names} | {"num_classes": sizes}
     for size in np.unique(sizes):
-        groups = np.flatnonzero(sizes == size)
-        rows = starts[groups, None] + np.arange(size)
-        for name, values in _measures(head_counts[rows], rates[cell[rows]] * effects[effect[rows]]).items():
-            measures[name][groups] = values
+        alike = np.flatnonzero(sizes == size)
+        step = max(1, RESIDUALS_AT_ONCE // (size * rates.shape[1]))
+        for groups in np.split(alike, range(step, len(alike), step)):
+            rows = starts[groups, None] + np.arange(size)
+            for name, values in _measures(head_counts[rows], rates[cell[rows]] * effects[effect[rows]]).items():
+                measures[name][groups] = values
     return pa.table({key: members[key].take(starts) for key in keys} | measures)
 
 
