@@ -17,7 +17,7 @@ from turnout.errors import ConvergenceError, SettingsError
 from turnout.model import likelihood
 from turnout.model.design import BASE_MODEL, Design, ModelSpec
 from turnout.model.totals import clustered, plain_totals, resampled_totals
-from turnout.scale.batches import Batches, to_arrays, to_packed, whole_groups
+from turnout.scale.batches import Batches, in_pieces, to_arrays, to_packed, whole_groups
 from turnout.scale.joins import is_small, lookup_join, row_bytes
 from turnout.scale.workspace import checkpoint
 from turnout.schemas import DOUBLE, DOUBLES, LONG, PACKED, declare, pick
@@ -62,7 +62,7 @@ class PoissonFit:
         encode, vector_type = (to_packed, PACKED) if packed else (to_arrays, DOUBLES)
 
         def predict(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for batch in whole_groups(batches, design.spec.pool_keys):
+            for batch in whole_groups(in_pieces(batches), design.spec.pool_keys):
                 totals = design.encode(batch)
                 multipliers = totals.multipliers(log_effects)
                 means = design.row_rates(batch, totals, multipliers) * multipliers
@@ -75,7 +75,7 @@ class PoissonFit:
         design, log_effects, keys = self.design, self.log_effects, self.spec.cell_keys
 
         def rate(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for batch in whole_groups(batches, design.spec.pool_keys):
+            for batch in whole_groups(in_pieces(batches), design.spec.pool_keys):
                 totals = design.encode(batch)
                 firsts = np.flatnonzero(np.diff(totals.cell, prepend=-1))
                 rates = design.row_rates(batch, totals, totals.multipliers(log_effects))[firsts]
@@ -132,7 +132,7 @@ def sum_over_cells(
     """Sum an array of fixed ``shape`` over all batches of cells. Spark adds up the tasks' parts."""
 
     def task_sum(batches: Batches) -> Iterator[pa.RecordBatch]:
-        cells = whole_groups(batches, design.spec.cell_keys)
+        cells = whole_groups(in_pieces(batches), design.spec.cell_keys)
         flat = sum((summand(design.encode(batch)) for batch in cells), np.zeros(shape)).ravel()
         places = np.flatnonzero(flat)
         yield pa.record_batch({"place": places, "value": flat[places]})

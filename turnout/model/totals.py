@@ -20,7 +20,16 @@ from turnout.model.design import ModelSpec
 from turnout.model.draws import WEIGHT_TYPE
 from turnout.model.lanes import Tally
 from turnout.model.likelihood import sum_by
-from turnout.scale.batches import Batches, add_up_stream, run_starts, to_arrays, to_matrix, to_packed, whole_groups
+from turnout.scale.batches import (
+    Batches,
+    add_up_stream,
+    in_pieces,
+    run_starts,
+    to_arrays,
+    to_matrix,
+    to_packed,
+    whole_groups,
+)
 from turnout.scale.workspace import checkpoint
 from turnout.schemas import FLAG, LONG, PACKED, declare, pick
 
@@ -105,7 +114,7 @@ def _task_totals(weighted: DataFrame, spec: ModelSpec) -> DataFrame:
         return np.argsort(sums["sessions"].to_numpy(), kind="stable")[-HEAVY_KEYS_PER_TASK:]
 
     def add_in_task(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return add_up_stream((weigh(batch) for batch in batches if batch.num_rows), keys, heaviest)
+        return add_up_stream(map(weigh, in_pieces(batches)), keys, heaviest)
 
     needed = with_all_factors(weighted, spec).selectExpr(*keys, "head_count", "weights")
     return needed.mapInArrow(add_in_task, _totals_schema(weighted, spec))
@@ -113,7 +122,7 @@ def _task_totals(weighted: DataFrame, spec: ModelSpec) -> DataFrame:
 
 def _add_across_tasks(partial: DataFrame, spec: ModelSpec) -> DataFrame:
     def add_sorted(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return add_up_stream(batches, spec.keys, lambda sums: np.array([sums.num_rows - 1]))
+        return add_up_stream(in_pieces(batches), spec.keys, lambda sums: np.array([sums.num_rows - 1]))
 
     return checkpoint(clustered(partial, spec).mapInArrow(add_sorted, partial.schema))
 
@@ -123,7 +132,7 @@ def require_every_level(totals: DataFrame, spec: ModelSpec) -> None:
 
     def misses(batches: Batches) -> Iterator[pa.RecordBatch]:
         """Per level, a bit for each resample that misses it here. Pools are whole, so sound ones need no mention."""
-        for batch in whole_groups(batches, spec.pool_keys):
+        for batch in whole_groups(in_pieces(batches), spec.pool_keys):
             for factor in spec.keys:
                 levels = batch[factor].dictionary_encode()
                 missed = sum_by(levels.indices.to_numpy().astype(np.int64), to_matrix(batch["drawn"])) == 0

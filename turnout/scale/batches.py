@@ -19,6 +19,8 @@ cloudpickle.register_pickle_by_value(turnout)
 
 Batches = Iterable[pa.RecordBatch]
 
+PIECE_BYTES = 2 * 1024 * 1024
+
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, packed_as: type = np.float64) -> np.ndarray:
     """A non-empty column of arrays, packed vectors or single numbers as a rows x entries matrix."""
@@ -65,6 +67,14 @@ def run_numbers(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return np.repeat(np.arange(len(starts)), np.diff(starts, append=batch.num_rows))
 
 
+def in_pieces(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Slice batches to about ``PIECE_BYTES``. Arithmetic on vectors makes many temporaries as large as its input."""
+    for batch in batches:
+        step = max(1, batch.num_rows * PIECE_BYTES // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, step):
+            yield batch.slice(start, step)
+
+
 def whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Cut sorted batches anew so that none ends inside a group. Groups must be small enough to hold."""
     held = []
