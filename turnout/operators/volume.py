@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from turnout.functions.dates import week_key
 from turnout.functions.numbers import is_finite
 from turnout.operators.cleaning import LIVE, filter_live_sessions
+from turnout.scale.joins import split_by_keys
 from turnout.scale.quantiles import exact_quantiles, has_few_values
 from turnout.scale.ranking import latest_versions
 from turnout.scale.stacking import grain_keys, stack_grains
@@ -64,10 +65,14 @@ def late_update_impact(schedule: DataFrame, updates: DataFrame, noise: float = 1
 
 
 def weeks_changed_by(schedule: DataFrame, updates: DataFrame, week_mode: WeekMode = WeekMode.CALENDAR) -> list[str]:
-    """The weeks that held, or now hold, a session which its latest version changes. The calendar bounds the list."""
+    """The weeks that held, or now hold, a session which its latest version changes. The calendar bounds the list.
+
+    Sessions that surely have no update are left out before the join, so the wide schedule is not shuffled whole.
+    """
     columns = SESSION_DOCUMENT.names
     latest = latest_versions(updates, ["session_id"], UPDATE_VERSION.names).selectExpr(*columns)
-    replaced = schedule.join(updates.select("session_id").distinct(), "session_id", "left_semi").selectExpr(*columns)
+    contested, _ = split_by_keys(schedule, updates, ["session_id"])
+    replaced = contested.join(updates.select("session_id").distinct(), "session_id", "left_semi").selectExpr(*columns)
     changed = latest.union(replaced).groupBy(*columns).count().where("count = 1")
     return changed.select(F.sort_array(F.collect_set(week_key("start_time_local", week_mode)))).collect()[0][0]
 
