@@ -155,3 +155,17 @@ def test_appended_parts_stay_few(spark, tmp_path, monkeypatch):
         numbers.append(table(spark, "n long", (number,)))
         parts.append(len(numbers.snapshot().parts))
     assert parts == [1, 1, 2, 1, 2] and sorted(numbers.read().collect()) == [(number,) for number in range(5)]
+
+
+def test_a_small_batch_shuffles_only_the_rows_that_it_or_a_pending_change_replaces(spark, tmp_path, monkeypatch):
+    storage = SnapshotTable(spark, str(tmp_path), schemas.declare(id=schemas.LONG, version=schemas.LONG))
+    versions, start = UpsertTable(storage, ("id",), ("version",)), spark.range(1_000).selectExpr("id", "5L AS version")
+    versions.replace(start)
+    versions.upsert(table(spark, "id long, version long", (1, 6), (2, 4), (None, 1)), FOLD_SHARE)
+    deal, dealt = type(start).repartitionById, []
+    monkeypatch.setattr(type(start), "repartitionById", lambda rows, *how: dealt.append(rows) or deal(rows, *how))
+    versions.upsert(table(spark, "id long, version long", (3, 7), (4, 3), (2_000, 1), (None, 2)))
+    assert [rows.count() for rows in dealt] == [11]
+    assert list(storage.snapshot().parts) == ["0"]
+    wanted = dict.fromkeys(range(1_000), 5) | {1: 6, 3: 7, 2_000: 1, None: 2}
+    assert by_id(versions.read(), "version", key="id") == wanted

@@ -71,17 +71,25 @@ class UpsertTable:
         """Write ``rows``, one per key, with the layers they fold into. Returns ``base`` as it then is, uncommitted."""
         parts, counted = base.notes.get(PART_COUNT, 0), base.notes.get(LAYER_ROWS, {})
         kept, sizes = {name: counted.get(name, 0) for name in base.parts}, self._sizes(rows, parts or 1)
-        total = sum(kept.values()) + sum(sizes.values())
-        if (needed := task_count(rows.sparkSession, total)) >= OUTGROWN * parts:
+        arriving = sum(sizes.values())
+        total = sum(kept.values()) + arriving
+        needed = task_count(rows.sparkSession, total)
+        if outgrown := needed >= OUTGROWN * parts:
             parts, kept, sizes = needed, {}, {str(part): total // needed for part in range(needed)}
         else:
             kept, sizes = _fold(kept, sizes, fold_share)
         folded = base.parts.keys() - kept.keys()
 
         held = self.storage.read(base.parts[name] for name in sorted(folded))
+        settled = None
+        # Rows that a small batch cannot replace already lie in their part, and are copied without a shuffle.
+        if not outgrown and arriving < FOLD_SHARE * sum(counted.get(name, 0) for name in folded):
+            held, settled = split_by_keys(held, self._newer_keys(base, folded, rows), self.key)
         versions = held.unionByName(rows.selectExpr(*held.columns))
         dealt = versions.withColumn("_part", self._part(parts)).repartitionById(parts, "_part")
         merged = latest_versions(dealt, ["_part", *self.key], self.version) if folded else dealt
+        if settled is not None:
+            merged = merged.unionByName(settled.withColumn("_part", self._part(parts)))
         written = self.storage.stage(merged, split_by="_part")
         # Sums overstate a layer whose keys came again. That would put off a stream's folds for longer and longer.
         if fold_share and (rebuilt := folded & written.keys()):
@@ -98,6 +106,11 @@ class UpsertTable:
         held = self.storage.read(folder for name, folder in base.parts.items() if name.rstrip("+") in touched)
         return self.newest(split_by_keys(held, rows, self.key)[0].join(rows, list(self.key), "left_semi"))
 
+    def _newer_keys(self, base: Snapshot, folded: set[str], rows: DataFrame) -> DataFrame:
+        """The keys that may come more than once in a fold: those of ``rows`` and of the ``folded`` changes."""
+        changes = self.storage.read(base.parts[name] for name in sorted(folded) if "+" in name)
+        return rows.select(*self.key).union(changes.select(*self.key))
+
     def _sizes(self, rows: DataFrame, parts: int) -> dict[str, int]:
         return dict(rows.groupBy(self._part(parts).cast("string")).count().collect())
 
