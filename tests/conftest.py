@@ -65,6 +65,7 @@ def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator
         "scale.workspace.MIN_TASK_ROWS": 100,
         "model.totals.HEAVY_KEYS_PER_TASK": 3,
         "model.branches.MAX_TOTALS_IN_TASK": 50,
+        "operators.clashes.MAX_USES_TOGETHER": 40,
         "operators.summaries.MAX_SESSIONS_TOGETHER": 8,
         "operators.summaries.SHARD_ROWS": 50,
         "operators.summaries.ROWS_PER_SALT": 0,

@@ -4,12 +4,14 @@ import math
 import random
 from datetime import datetime, timedelta
 
+import pytest
+
 from tests.building import by_id, frame, session, table, update, write_folder
 from tests.comparing import assert_same_rows, run_sql
 from turnout.operators.clashes import schedule_clashes
 from turnout.operators.edits import head_count_edits
 from turnout.plans.ingest import load_history, unify_spellings
-from turnout.queries.upkeep_sql import VERSION_HISTORY
+from turnout.queries.upkeep_sql import SCHEDULE_CLASHES, VERSION_HISTORY
 from turnout.schemas import SESSION_UPDATES
 from turnout.sources.inputs import Source
 
@@ -88,3 +90,18 @@ def test_clashes_equal_a_comparison_of_all_pairs_in_the_night_that_clocks_change
     }
     found = schedule_clashes(frame(spark, [row | {"instructor": None} for row in rows + ignored]))
     assert by_id(found, "clashes", "shared_minutes", "clash_group") == wanted and len(wanted) < len(rows)
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_ordinary_timelines_are_shuffled_once_and_agree_with_crowded_ones(spark, tmp_path, monkeypatch, crowded):
+    chance, rows = random.Random(2), []
+    for number in range(200):
+        start = datetime(2025, 3, 9) + timedelta(minutes=5 * chance.randrange(150))
+        end = start + timedelta(minutes=chance.choice([5, 5, 10, 35]), microseconds=chance.choice([0, 0, 1]))
+        names = {"classroom": chance.choice("AAAB"), "instructor": chance.choice(["Ada", "Bo", "", None])}
+        rows.append(session(f"s{number}", start, end_time_local=end, **names))
+    if crowded:
+        monkeypatch.setattr("turnout.operators.clashes.MAX_USES_TOGETHER", 100)
+    found = schedule_clashes(frame(spark, rows))
+    assert (found._jdf.queryExecution().executedPlan().toString().count("Exchange") > 1) == crowded
+    assert_same_rows(found, run_sql(SCHEDULE_CLASHES, write_folder(tmp_path, class_sessions=rows)))

@@ -3,22 +3,27 @@
 A head count taken while another class uses the room, or credited to someone who is teaching elsewhere, is suspect.
 
 No pair of sessions is ever formed, as a busy online room would have billions. Each resource's timeline is swept
-instead, with running totals that are spread over tasks. They give, for every moment at which a session starts or ends,
-how many have started and ended, how long at least two have been running, and how many chains of overlaps have begun.
-A session's figures are differences between the moments of its end and its start.
+instead, with running totals. They give, for every moment at which a session starts or ends, how many have started and
+ended, how long at least two have been running, and how many chains of overlaps have begun. A session's figures are
+differences between the moments of its end and its start.
+
+An ordinary timeline is shuffled once and swept within a task. The totals of a crowded one are spread over tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.scale.joins import fits_broadcast, lookup_join
 from turnout.scale.ranking import running_totals
 from turnout.scale.stacking import stack_columns
-from turnout.scale.workspace import checkpoint
+from turnout.scale.workspace import checkpoint, task_count
 
 RESOURCES = ("classroom", "instructor")
 TIMELINE = ("resource", "branch_id", "resource_name")
 STATE = ("starts", "started", "running", "chain", "shared")
+COLUMNS = ("session_id", *TIMELINE, "clashes", "shared_minutes", "clash_group")
+
+MAX_USES_TOGETHER = 20_000
 
 
 def schedule_clashes(sessions: DataFrame) -> DataFrame:
@@ -29,6 +34,63 @@ def schedule_clashes(sessions: DataFrame) -> DataFrame:
     nor do those without a branch or a positive length. Times are taken as they read, in no time zone.
     """
     uses = _resource_uses(sessions)
+    sizes = checkpoint(uses.groupBy(*TIMELINE).count())
+    total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    tasks = task_count(sessions.sparkSession, 2 * total)
+    if largest <= MAX_USES_TOGETHER:
+        return _clashes_in_tasks(uses, tasks)
+    crowded = sizes.where(f"count > {MAX_USES_TOGETHER}")
+    sized = lookup_join(uses, crowded, TIMELINE, "left", key_counts=crowded)
+    ordinary = _clashes_in_tasks(sized.where("count IS NULL").drop("count"), tasks)
+    return ordinary.unionByName(_clashes_across_tasks(checkpoint(sized.where("count IS NOT NULL").drop("count"))))
+
+
+def _clashes_in_tasks(uses: DataFrame, tasks: int) -> DataFrame:
+    """Every window here lies within a timeline, so they all share one shuffle. Uses that meet no other leave first."""
+    timeline = Window.partitionBy(*TIMELINE)
+    by_start = timeline.orderBy("start", "end")
+    neighbours = {
+        "place": F.row_number().over(by_start),
+        "reach": F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1)),
+        "next_start": F.lead("start").over(by_start),
+    }
+    clashing = uses.repartition(tasks, *TIMELINE).withColumns(neighbours).where("start < reach OR next_start < end")
+    events = clashing.selectExpr(*TIMELINE, "session_id", "place", "stack(2, start, 1, end, -1) AS (moment, step)")
+
+    # At one moment, ends come before starts.
+    by_moment = timeline.orderBy("moment", "step", "place")
+    so_far = by_moment.rowsBetween(Window.unboundedPreceding, 0)
+    swept = events.withColumns(
+        {
+            "running": F.sum("step").over(so_far),
+            "started": F.expr("count_if(step = 1)").over(so_far),
+            "previous": F.lag("moment").over(by_moment),
+        }
+    ).withColumns(
+        {
+            "chain": F.expr("count_if(step = 1 AND running = 1)").over(so_far),
+            "shared": F.expr("sum(moment - IF(running - step > 1, previous, moment))").over(so_far),
+        }
+    )
+
+    # In this order each start is followed by its own end, and a chain begins with its smallest id.
+    by_use = Window.partitionBy(*TIMELINE, "chain").orderBy(F.asc_nulls_last("session_id"), "place", "moment")
+    paired = swept.withColumns(
+        {
+            "at_end": F.lead(F.struct("started", "shared")).over(by_use),
+            "clash_group": F.first("session_id").over(by_use.rowsBetween(Window.unboundedPreceding, 0)),
+        }
+    )
+    figures = {
+        "clashes": F.expr("at_end.started - (started - running) - 1"),
+        "shared_minutes": F.expr("double(CAST(at_end.shared - shared AS decimal(20, 6))) / 60"),
+    }
+    return paired.where("step = 1").withColumns(figures).select(*COLUMNS)
+
+
+def _clashes_across_tasks(uses: DataFrame) -> DataFrame:
+    seconds = "CAST({} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS decimal(20, 6))"
+    uses = uses.withColumns({side: F.expr(seconds.format(side)) for side in ("start", "end")})
     moments = _sweep(uses)
     small = fits_broadcast(moments)
     for side in ("start", "end"):
@@ -46,16 +108,15 @@ def schedule_clashes(sessions: DataFrame) -> DataFrame:
     chains = moments.groupBy(chain).agg(F.expr("min(first_id) AS clash_group"), F.expr("sum(starts) AS count"))
     groups = chains.where("count > 1")
     grouped = lookup_join(measured.where("clashes > 0"), groups, chain, "inner", key_counts=groups, small=small)
-    return grouped.select("session_id", *TIMELINE, "clashes", "shared_minutes", "clash_group")
+    return grouped.select(*COLUMNS)
 
 
 def _resource_uses(sessions: DataFrame) -> DataFrame:
-    """A row per held session and resource, with its ``start`` and ``end`` in exact seconds."""
+    """A row per held session and resource, with its ``start`` and ``end``."""
     held = sessions.where(
         "canceled IS NOT TRUE AND deleted IS NOT TRUE AND branch_id IS NOT NULL AND end_time_local > start_time_local"
     )
-    seconds = "CAST({0}_time_local - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS decimal(20, 6)) AS {0}"
-    timed = held.selectExpr("session_id", "branch_id", *RESOURCES, seconds.format("start"), seconds.format("end"))
+    timed = held.selectExpr("session_id", "branch_id", *RESOURCES, "start_time_local AS start", "end_time_local AS end")
     return stack_columns(timed, RESOURCES, "resource", "resource_name", ["session_id", "branch_id", "start", "end"])
 
 
