@@ -1,8 +1,27 @@
 from datetime import datetime
 
-from tests.building import frame, session, update
+import pytest
+
+from tests.building import by_id, frame, report_row, session, update
 from turnout.operators.volume import weeks_changed_by
-from turnout.schemas import SESSION_UPDATES
+from turnout.plans.ingest import merge_session_updates
+from turnout.schemas import REPORT, SESSION_UPDATES
+from turnout.sources.report_store import ReportStore
+from turnout.sources.snapshots import SnapshotTable
+from turnout.sources.upserts import UpsertTable
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The rows of every write to a table."""
+    stage, writes = SnapshotTable.stage, []
+
+    def recorded(table, rows, split_by=None):
+        writes.append(rows)
+        return stage(table, rows, split_by)
+
+    monkeypatch.setattr(SnapshotTable, "stage", recorded)
+    return writes
 
 
 def test_only_sessions_with_updates_are_joined_to_find_the_changed_weeks(spark, monkeypatch):
@@ -18,3 +37,36 @@ def test_only_sessions_with_updates_are_joined_to_find_the_changed_weeks(spark,
     monkeypatch.setattr(type(schedule), "join", recorded)
     assert weeks_changed_by(schedule, frame(spark, updates, SESSION_UPDATES)) == ["202503", "202506"]
     assert joined == [2]
+
+
+def test_a_first_merge_writes_once_and_shuffles_only_updated_sessions(spark, tmp_path, monkeypatch, written, capsys):
+    newest, ranked = UpsertTable.newest, []
+    monkeypatch.setattr(UpsertTable, "newest", lambda table, rows: ranked.append(rows.count()) or newest(table, rows))
+    start = frame(spark, [session(str(number)) for number in range(400)])
+    updates = [update(2, 5, "7"), update(2, 5, "7"), update(3, 1, "7"), update(4, 0, "new"), update(5, 0, None)]
+    merged = merge_session_updates(start, frame(spark, updates, SESSION_UPDATES), str(tmp_path))
+    assert len(written) == 1 and ranked == [6]
+    written[0].explain()
+    assert "REPARTITION" not in capsys.readouterr().out
+    assert merged.read().count() == 402
+    assert by_id(merged.read(), "update_id") == dict.fromkeys(map(str, range(400))) | {"7": 2, "new": 4, None: 5}
+
+
+def test_a_later_merge_deals_a_large_schedule_into_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("turnout.scale.workspace.MAX_TASK_ROWS", 100)
+    start, parts = frame(spark, [session(str(number)) for number in range(399)]), []
+    for number in (7, 8):
+        updates = frame(spark, [update(number, 0, str(number))], SESSION_UPDATES)
+        merged = merge_session_updates(start, updates, str(tmp_path))
+        parts.append(len(merged.storage.snapshot().parts))
+    assert parts == [1, 4] and merged.read().count() == 399
+    assert by_id(merged.read(), "update_id") == dict.fromkeys(map(str, range(399))) | {"7": 7, "8": 8}
+
+
+def test_replaced_weeks_are_written_without_a_shuffle(spark, tmp_path, written, capsys):
+    weeks, store = ["202506", "202507"], ReportStore(spark, str(tmp_path))
+    report = frame(spark, [report_row("", "class", week) for week in weeks * 3], REPORT)
+    store.write_report_weeks(report, weeks, "20250216")
+    written[0].explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert sorted(row.week_key for row in store.read().collect()) == sorted(weeks * 3)

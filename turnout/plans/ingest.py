@@ -44,8 +44,11 @@ def open_schedule(starting_sessions: DataFrame, schedule_path: str) -> UpsertTab
 
 def merge_session_updates(starting_sessions: DataFrame, updates: DataFrame, schedule_path: str) -> UpsertTable:
     """Upsert whole session versions. Running it again, or with older updates, changes nothing."""
-    table = open_schedule(starting_sessions, schedule_path)
-    table.upsert(as_versions(updates))
+    table = schedule_table(starting_sessions.sparkSession, schedule_path)
+    if table.exists():
+        table.upsert(as_versions(updates))
+    else:
+        table.create(as_versions(starting_sessions), as_versions(updates))
     return table
 
 

@@ -56,12 +56,12 @@ class ReportStore:
     def write_report_weeks(self, report: DataFrame, week_keys: Sequence[str], run_date: str) -> None:
         """Replace the given weeks in all branches and row types; a week without new rows is cleared.
 
-        The run date is recorded in the same commit as the rows, so neither can be there without the other.
+        The run date is recorded in the same commit as the rows, so neither can be there without the other. The weeks
+        are few, so each task writes its own file of each, and the rows are not shuffled.
         """
         base = self._matching_snapshot()
         kept = {week: folder for week, folder in base.parts.items() if week not in week_keys}
-        rows = report.where(F.col("week_key").isin(*week_keys)).hint("rebalance", "week_key")
-        new = self.table.stage(rows, split_by="week_key")
+        new = self.table.stage(report.where(F.col("week_key").isin(*week_keys)), split_by="week_key")
         run_dates = base.notes.get(RUN_DATES, {}) | dict.fromkeys(week_keys, run_date)
         owed = sorted({*base.notes.get(UNDELIVERED, []), *(week_keys if self.documents else [])})
         self.table.commit(base, kept | new, {COLUMNS: self.table.schema.names, RUN_DATES: run_dates, UNDELIVERED: owed})

@@ -42,9 +42,7 @@ class UpsertTable:
         base = self.storage.read(folder for name, folder in layers.items() if "+" not in name)
         if not (folders := [folder for name, folder in layers.items() if "+" in name]):
             return base
-        changes = self.storage.read(folders)
-        contested, settled = split_by_keys(base, changes, self.key)
-        return settled.unionByName(self.newest(contested.unionByName(changes)))
+        return self._overlaid(base, self.storage.read(folders))
 
     def newest(self, versions: DataFrame) -> DataFrame:
         """The winning version of each key."""
@@ -54,6 +52,17 @@ class UpsertTable:
         """Start over from ``rows``, which have one row per key and are read twice."""
         self._commit(self.staged(Snapshot(self.storage.snapshot().version), rows))
 
+    def create(self, rows: DataFrame, changes: DataFrame) -> None:
+        """Start from ``rows``, which have one row per key, and any number of further versions in ``changes``.
+
+        The table is written once, by all tasks, as a single part, so rows without a change are not shuffled. It is
+        dealt into more parts by the first later upsert or compaction that finds it too large for one.
+        """
+        base = self.storage.snapshot()
+        (folder,) = self.storage.stage(self._overlaid(rows, changes)).values()
+        notes = {PART_COUNT: 1, LAYER_ROWS: {"0": self.storage.read([folder]).count()}}
+        self.storage.commit(base, {"0": folder}, notes)
+
     def upsert(self, rows: DataFrame, fold_share: float = 0) -> None:
         """Add versions, any number of them for one key.
 
@@ -106,6 +115,10 @@ class UpsertTable:
         held = self.storage.read(folder for name, folder in base.parts.items() if name.rstrip("+") in touched)
         return self.newest(split_by_keys(held, rows, self.key)[0].join(rows, list(self.key), "left_semi"))
 
+    def _overlaid(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        contested, settled = split_by_keys(rows, changes, self.key)
+        return settled.unionByName(self.newest(contested.unionByName(changes)))
+
     def _newer_keys(self, base: Snapshot, folded: set[str], rows: DataFrame) -> DataFrame:
         """The keys that may come more than once in a fold: those of ``rows`` and of the ``folded`` changes."""
         changes = self.storage.read(base.parts[name] for name in sorted(folded) if "+" in name)
