@@ -94,3 +94,17 @@ def test_a_shard_never_holds_all_its_residuals_at_once():
     tracemalloc.stop()
     assert peak < rates.nbytes / 2
     assert found["mar"].to_numpy() == pytest.approx(1 - np.median(rates, axis=1))
+
+
+def test_the_residuals_of_a_busy_group_are_held_only_once():
+    size, random = summaries.MAX_SESSIONS_TOGETHER, np.random.default_rng(0)
+    rates, effects, numbers = random.random((size, 100)), random.random((3, 100)), np.arange(size)
+    members = pa.table({"key": numbers * 0, "head_count": np.ones(size), "_cell": numbers, "_effect": numbers % 3})
+    tracemalloc.start()
+    (found,) = summaries._summarise_groups(members, ["key"], rates, effects).to_pylist()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.5 * rates.nbytes
+    expected = rates * effects[numbers % 3]
+    wanted = (1 - np.median(expected), np.ptp(expected, axis=0).mean(), expected.sum() / 100)
+    assert (found["mar"], found["mar_range"], found["expected_total"]) == pytest.approx(wanted, rel=1e-12)

@@ -146,32 +146,43 @@ def _summarise_groups(members: pa.Table, keys: Sequence[str], rates: np.ndarray,
         step = max(1, RESIDUALS_AT_ONCE // (size * rates.shape[1]))
         for groups in np.split(alike, range(step, len(alike), step)):
             rows = starts[groups, None] + np.arange(size)
-            for name, values in _measures(head_counts[rows], rates[cell[rows]] * effects[effect[rows]]).items():
+            found = _measures(head_counts[rows], _expected(rates, cell[rows], effects, effect[rows]))
+            for name, values in found.items():
                 measures[name][groups] = values
     return pa.table({key: members[key].take(starts) for key in keys} | measures)
 
 
+def _expected(rates: np.ndarray, cell: np.ndarray, effects: np.ndarray, effect: np.ndarray) -> np.ndarray:
+    """Rates times effects, as groups x sessions x resamples, without a second array of that size."""
+    expected, step = rates[cell], max(1, RESIDUALS_AT_ONCE // rates.shape[1])
+    for start in range(0, cell.shape[1], step):
+        expected[:, start : start + step] *= effects[effect[:, start : start + step]]
+    return expected
+
+
 def _measures(head_counts: np.ndarray, expected: np.ndarray) -> dict[str, np.ndarray]:
-    """The measures of equally large groups. ``expected`` is groups x sessions x resamples."""
-    residuals = head_counts[:, :, None] - expected
-    means = residuals.mean(axis=1)
-    low, high = _quantiles(means, INTERVAL)
+    """The measures of equally large groups. ``expected`` is overwritten, so that a busy group is held only once."""
+    expected_total = expected.sum(axis=(1, 2)) / expected.shape[2]
+    residuals = np.subtract(head_counts[:, :, None], expected, out=expected)
+    means, ranges = residuals.mean(axis=1), np.ptp(residuals, axis=1)
+    low, high = _quantiles(np.sort(means), INTERVAL)
+    pooled = residuals.reshape(len(residuals), -1)
+    pooled.sort()
     return {
-        "median_attendance": _quantiles(head_counts, [0.5])[0],
-        "mar": _quantiles(residuals.reshape(len(residuals), -1), [0.5])[0],
+        "median_attendance": _quantiles(np.sort(head_counts), [0.5])[0],
+        "mar": _quantiles(pooled, [0.5])[0],
         "mar_mean": means.mean(axis=1),
         "mar_p05": low,
         "mar_p95": high,
-        "mar_range": np.ptp(residuals, axis=1).mean(axis=1),
+        "mar_range": ranges.mean(axis=1),
         "total_attendance": head_counts.sum(axis=1),
-        "expected_total": expected.sum(axis=(1, 2)) / expected.shape[2],
+        "expected_total": expected_total,
     }
 
 
-def _quantiles(values: np.ndarray, shares: Sequence[float]) -> list[np.ndarray]:
-    """Interpolated quantiles of each row. For short rows a full sort is several times faster than selection."""
-    ordered = np.sort(values, axis=1)
-    ranks = [share * (values.shape[1] - 1) for share in shares]
+def _quantiles(ordered: np.ndarray, shares: Sequence[float]) -> list[np.ndarray]:
+    """Interpolated quantiles of each sorted row. For short rows a full sort is several times faster than selection."""
+    ranks = [share * (ordered.shape[1] - 1) for share in shares]
     below, above = (ordered[:, [nearest(rank) for rank in ranks]] for nearest in (math.floor, math.ceil))
     return list((below + (above - below) * np.mod(ranks, 1)).T)
 
