@@ -1,11 +1,14 @@
 """Tasks work on a bounded piece of their vectors at a time."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.building import by_id, chain, modelled
 from turnout.model.fit import attach_expected, sum_over_cells
+from turnout.operators import large_groups
 from turnout.plans.modelling import fit_model
 from turnout.scale import batches
 from turnout.settings import Resampling
@@ -26,3 +29,20 @@ def test_a_fit_in_small_pieces_gives_the_same_predictions(spark, monkeypatch):
     assert sum_over_cells(fit.totals, fit.design, lambda totals: np.array([len(totals.cell) > 8]), (1,)) == 0
     found = by_id(attach_expected(sessions, fit), "expected")
     assert found == {name: pytest.approx(means, rel=1e-10) for name, means in wanted.items()}
+
+
+def test_large_groups_are_summarised_without_copying_a_whole_batch():
+    groups, expected = np.minimum(np.arange(40_000) % 10, 2), np.random.default_rng(0).random((40_000, 100))
+    batch = pa.record_batch({"group_no": groups, "head_count": groups * 1.0, "expected": batches.to_packed(expected)})
+    sessions, sums, held, idle = np.zeros(3), np.zeros((3, 100)), 0, pa.total_allocated_bytes()
+    tracemalloc.start()
+    for summary in large_groups._summarise_parts([batch.slice(0, 0), batch]):
+        (part,) = summary.to_pylist()
+        sessions[part["group_no"]] += part["sessions"]
+        sums[part["group_no"]] += part["residual_sum"]
+        held = max(held, pa.total_allocated_bytes() - idle)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held + peak < batch.nbytes / 2
+    assert sessions.tolist() == [4_000, 4_000, 32_000]
+    assert sums == pytest.approx(np.array([(group - expected[groups == group]).sum(axis=0) for group in range(3)]))

@@ -7,7 +7,7 @@ import pytest
 from tests.building import chain, frame, modelled, session, update
 from turnout.model.design import CELL
 from turnout.model.fit import fit_poisson
-from turnout.operators.reports import union_reports
+from turnout.operators.reports import report_overall, union_reports
 from turnout.plans.ingest import merge_session_updates
 from turnout.queries import cleaning, features
 from turnout.queries.folder import read
@@ -71,3 +71,12 @@ def test_a_report_shuffles_one_vector_per_cell_whatever_its_months(spark, monkey
     union_reports(sessions, fit)
     vectors = [rows.count() for rows in dealt if "binary" in dict(rows.dtypes).values()]
     assert vectors == [local.groupby(list(CELL)).ngroups]
+
+
+def test_a_report_of_large_groups_only_starts_no_second_pool_of_workers(spark, monkeypatch):
+    monkeypatch.setattr("turnout.operators.summaries.MAX_SESSIONS_TOGETHER", 0)
+    local = chain()
+    sessions = modelled(spark, local)
+    weeks = report_overall(sessions, fit_poisson(sessions)).rdd
+    assert b"PythonRDD" not in weeks.toDebugString()
+    assert {row.week_key: row.num_classes for row in weeks.collect()} == local.week_key.value_counts().to_dict()

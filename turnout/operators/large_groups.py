@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from turnout.scale.batches import Batches, single_groups, to_arrays, to_matrix
+from turnout.scale.batches import Batches, pieces_by_key, to_arrays, to_matrix
 from turnout.scale.joins import lookup_join
 from turnout.scale.quantiles import exact_quantiles, order_statistics
 from turnout.scale.workspace import checkpoint
@@ -76,10 +76,9 @@ def estimate_residual_quantiles(scored: DataFrame, key: str, quantiles: Mapping[
 
 
 def _parts(batches: Batches, key: str = "group_no") -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """The rows that one batch holds of one group, with their residuals as sessions x resamples."""
-    for batch in batches:
-        for rows in single_groups([batch.sort_by(key)], [key]):
-            yield rows, rows["head_count"].to_numpy()[:, None] - to_matrix(rows["expected"])
+    """A bounded number of rows of one group at a time, with their residuals as sessions x resamples."""
+    for rows in pieces_by_key(batches, key):
+        yield rows, rows["head_count"].to_numpy()[:, None] - to_matrix(rows["expected"])
 
 
 def _samples(residuals: np.ndarray) -> dict[str, np.ndarray]:

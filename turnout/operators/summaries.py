@@ -34,6 +34,7 @@ from turnout.scale.joins import ROWS_PER_SALT, lookup_join, salted_join, split_b
 from turnout.scale.stacking import Grains, grain_keys, stack_grains
 from turnout.scale.workspace import checkpoint, task_count
 from turnout.schemas import DOUBLE, REPORT_MEASURES, declare, pick
+from turnout.sources.tables import empty_table
 
 INTERVAL = (0.05, 0.95)
 MEASURES = declare(REPORT_MEASURES, mar_mean=DOUBLE, expected_total=DOUBLE)
@@ -89,7 +90,7 @@ def _summarise_in_shards(members: DataFrame, fit: PoissonFit, grains: Grains, ro
     keys, factors = ["grain", *grain_keys(grains)], _factor_columns(fit)
     schema = declare(pick(members.schema, keys), MEASURES)
     if rows == 0:
-        return members.sparkSession.createDataFrame([], schema)
+        return empty_table(members.sparkSession, schema)
 
     tasks = task_count(members.sparkSession, rows)
     shards = tasks * math.ceil(rows / (tasks * SHARD_ROWS))

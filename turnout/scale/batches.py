@@ -70,11 +70,25 @@ def run_numbers(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
 def in_pieces(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Slice batches to about ``PIECE_BYTES``. Arithmetic on vectors makes many temporaries as large as its input."""
     for batch in batches:
-        step = max(1, batch.num_rows * PIECE_BYTES // max(1, batch.nbytes))
+        step = _piece_rows(batch)
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)
 
 
+def pieces_by_key(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
+    """Cut unsorted batches into pieces of one key and up to about ``PIECE_BYTES``. No batch is copied as a whole."""
+    for batch in batches:
+        places = batch.select([key]).append_column("_place", pa.array(np.arange(batch.num_rows)))
+        step = _piece_rows(batch)
+        for group in single_groups([places.sort_by(key)], [key]):
+            for start in range(0, group.num_rows, step):
+                yield batch.take(group["_place"].slice(start, step))
+
+
+def _piece_rows(batch: pa.RecordBatch) -> int:
+    return max(1, batch.num_rows * PIECE_BYTES // max(1, batch.nbytes))
+
+
 def whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Cut sorted batches anew so that none ends inside a group. Groups must be small enough to hold."""
     held = []
